@@ -63,8 +63,8 @@ def apply_load(
         log.info("Load %s was applied before", load_id)
         return False
     totals = _load_totals(orders, items, products, geography)
-    notes = {"loads": [*applied, load_id]}
-    table.accumulate(totals, ["month_end", "region"], "month_end", _FOLDS, notes)
+    table.create_if_missing(totals.schema, "month_end")
+    table.accumulate(totals, ["month_end", "region"], _FOLDS, {"loads": [*applied, load_id]})
     log.info("Applied load %s", load_id)
     return True
 
@@ -73,7 +73,8 @@ def merge_load(
     spark: SparkSession, data_dir: str, load_dir: str, load_id: str, output_dir: str
 ) -> DataFrame:
     """Apply the orders and lines in ``load_dir``; products and zip codes come from ``data_dir``."""
-    table, load, catalog = monthly_sales_table(spark, output_dir), Catalog(spark, load_dir), Catalog(spark, data_dir)
+    load, catalog = Catalog(spark, load_dir), Catalog(spark, data_dir)
+    table = monthly_sales_table(spark, output_dir)
     dimensions = catalog.raw("products"), catalog.raw("zip_areas")
     apply_load(table, load_id, load.raw("shop_orders"), load.raw("order_items"), *dimensions)
     return table.read()
@@ -91,11 +92,11 @@ def backfill_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     orders.replace(catalog.lookup("shop_orders", "order_date", "zip", "loaded_at"), "loaded_at")
     load_times = orders.read().select("order_id", "loaded_at")
     lines.replace(catalog.raw("order_items").join(load_times, "order_id"), "loaded_at")
+    schema = _load_totals(orders.read(), lines.read(), *dimensions).schema
+    table.create_if_missing(schema, "month_end")
     for year in orders.years():
         period = Period.of_year(year)
         apply_load(table, str(year), orders.read(period), lines.read(period), *dimensions)
-    if not table.exists():
-        table.replace(_load_totals(orders.read(), lines.read(), *dimensions), "month_end")
     return table.read()
 
 

@@ -1,6 +1,5 @@
 """Gradient-boosted trees from Spark ML, behind an interface of column expressions."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,15 +8,12 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import materialize
+from tillcast.models.layout import shuffled_for_training
 
 # Stands in for a missing feature. It lies below all real values, so one split can set it apart.
 MISSING = -1e6
 
-# A level of a tree is one pass over the training rows. Tiny partitions only add overhead to it,
-# and beyond one partition per core their size is capped.
-_MIN_PARTITION_ROWS = 40_000
-_MAX_PARTITION_ROWS = 2_000_000
+_PARTITION_ROWS = (40_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -65,18 +61,10 @@ class BoostedTrees:
     ) -> "BoostedTrees":
         """Train on all rows that have a label."""
         labelled = training.withColumn("label", label).where(F.col("label").isNotNull())
-        rows = materialize(features.assemble(labelled).select("features", "label"))
-        row_count = rows.count()
-        if row_count == 0:
+        examples = features.assemble(labelled).select("features", "label")
+        rows = shuffled_for_training(examples, *_PARTITION_ROWS)
+        if rows is None:
             return cls(features, None)
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(math.ceil(row_count / _MIN_PARTITION_ROWS), cores),
-            math.ceil(row_count / _MAX_PARTITION_ROWS),
-        )
-        # Candidate splits are sampled by position. Laying the rows out by their content makes
-        # the model depend on the training rows alone, and not on how they happened to be stored.
-        content = F.xxhash64("features", "label")
         regressor = GBTRegressor(
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
@@ -85,8 +73,7 @@ class BoostedTrees:
             minInstancesPerNode=boosting.min_leaf_rows,
             seed=boosting.seed,
         )
-        laid_out = rows.repartition(partitions, content).sortWithinPartitions(content)
-        return cls(features, regressor.fit(laid_out))
+        return cls(features, regressor.fit(rows))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``."""

@@ -1,0 +1,25 @@
+"""How training rows are spread over partitions."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.sources.scratch import materialize
+
+
+def shuffled_for_training(rows: DataFrame, min_rows: int, max_rows: int) -> DataFrame | None:
+    """The rows in a pseudo-random order and in partitions of a useful size; none without rows.
+
+    Training makes many passes, so tiny partitions only add overhead: the cores are used as far as
+    each gets ``min_rows``, and no partition gets much more than ``max_rows``. The order comes from
+    the rows' content, so a model doesn't depend on how its input happened to be stored.
+    """
+    stored = materialize(rows)
+    count = stored.count()
+    if count == 0:
+        return None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(math.ceil(count / min_rows), cores), math.ceil(count / max_rows))
+    content = F.xxhash64(*rows.columns)
+    return stored.repartition(partitions, content).sortWithinPartitions(content)

@@ -17,6 +17,23 @@ SETTINGS = {
 }
 
 
+def single_machine_settings(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Extra settings for tables of megabytes on one machine, where fixed costs dominate."""
+    return {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory} -XX:+UseParallelGC"
+            " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
+        "spark.sql.shuffle.partitions": str(cores),
+        # Let the row groups of a small file go to different cores.
+        "spark.sql.files.openCostInBytes": "256k",
+        # Compile each piece of generated code once, and keep it.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

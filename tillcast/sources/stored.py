@@ -90,6 +90,11 @@ class StoredTable:
         written = filesystem.find(self.spark, self.path, "data-*")
         return [e.path for e in written if not any(folder.startswith(e.path) for folder in in_use)]
 
+    def create_if_missing(self, schema: StructType, date_column: str) -> None:
+        """Start an empty table, laid out by year, for ``upsert`` and ``accumulate`` to fill."""
+        if not self.exists():
+            self._commit(_Commit(1, schema.jsonValue(), date_column, folders={}, notes={}))
+
     def replace(
         self, df: DataFrame, date_column: str | None = None, notes: Notes | None = None
     ) -> "StoredTable":
@@ -102,22 +107,19 @@ class StoredTable:
         current = self._finished()
         self._commit(replace(current, number=current.number + 1, notes=dict(notes)))
 
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], date_column: str, notes: Notes | None = None
-    ) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
         """Insert the rows of ``changes``, each taking the place of a stored row with its key."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new)
 
-        self._merge(changes, combine, date_column, notes)
+        self._merge(changes, combine, notes)
 
     def accumulate(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        date_column: str,
         aggregates: Mapping[str, Callable[[str], Column]],
         notes: Notes | None = None,
     ) -> None:
@@ -130,24 +132,20 @@ class StoredTable:
             ]
             return stored.unionByName(new).groupBy(*keys).agg(*folded).select(new.columns)
 
-        self._merge(changes, combine, date_column, notes)
+        self._merge(changes, combine, notes)
 
     def _merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        date_column: str,
         notes: Notes | None,
     ) -> None:
         """Rewrite the years that ``changes`` touches, and keep the folders of all others."""
-        previous = self._latest()
-        if previous is None:
-            self._publish(changes, date_column, notes, previous, kept={})
-            return
+        previous = self._finished()
         with _cached(changes) as new:
-            touched = new.agg(F.collect_set(_period_of(date_column))).first()[0]
+            touched = new.agg(F.collect_set(_period_of(previous.date_column))).first()[0]
             merged = combine(self._read_periods(previous, touched), new)
-            self._publish(merged, date_column, notes, previous, kept=previous.folders)
+            self._publish(merged, previous.date_column, notes, previous, kept=previous.folders)
 
     def _publish(
         self,

@@ -8,9 +8,9 @@ from tillcast.operators import sales, star
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import Notes, StoredTable
+from tillcast.sources.stored import StoredTable
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, maintain_table, output_table, read_inbox
+from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
 
 _KEYS = ("order_date", "region", "category")
 
@@ -22,10 +22,6 @@ def _order_places(catalog: Catalog) -> DataFrame:
     return StoredTable(catalog.spark, fresh_folder(catalog.spark, "order-places")).replace(places).read()
 
 
-def _upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
-    table.upsert(changed, _KEYS, "order_date", notes)
-
-
 def start_daily_sales(
     spark: SparkSession,
     inbox: str,
@@ -42,7 +38,7 @@ def start_daily_sales(
     categories = catalog.lookup("products", "category").where(filled("category"))
     placed = star.items_with_products(lines, categories).join(_order_places(catalog), "order_id")
     totals = sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
-    return maintain_table(totals, "update", _upsert, output_dir, options)
+    return keep_upserted(totals, _KEYS, "order_date", output_dir, options)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import Notes, StoredTable
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, maintain_table, output_table, read_inbox
+from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
 
 _KEYS = (*STORE, "month_end")
 
@@ -29,10 +28,6 @@ def store_baseline(
     model.save(model_dir)
 
 
-def _upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
-    table.upsert(changed, _KEYS, "month_end", notes)
-
-
 def start_forecast_error_monitor(
     spark: SparkSession,
     inbox: str,
@@ -50,7 +45,7 @@ def start_forecast_error_monitor(
     )
     scored = model.predict(actuals, "sale_date").withColumn("month_end", F.last_day("sale_date"))
     errors = mape(scored, "revenue", "revenue_predicted", _KEYS).select(*_KEYS, "scored_days", "mape")
-    return maintain_table(errors, "update", _upsert, output_dir, options)
+    return keep_upserted(errors, _KEYS, "month_end", output_dir, options)
 
 
 def stream_forecast_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """What all streams share: reading an inbox, starting with durable state, and applying batches once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.sources.filesystem import child
@@ -81,14 +82,10 @@ def start(
         return writer.start()
 
 
-def maintain_table(
-    changes: DataFrame,
-    output_mode: str,
-    merge: Callable[[StoredTable, DataFrame, Notes], None],
-    output_dir: str,
-    options: StreamOptions,
-) -> StreamingQuery:
-    """Start a stream that merges each batch of ``changes`` into its table exactly once.
+def _once_per_batch(
+    output_dir: str, merge: Callable[[StoredTable, DataFrame, Notes], None]
+) -> Callable[[DataFrame, int], None]:
+    """Wrap ``merge`` so that it applies each batch to the table exactly once.
 
     Spark replays the batch that was under way when a stream stopped. The table notes each batch
     in the step that publishes its rows, so a replay can tell whether it is still needed.
@@ -108,5 +105,41 @@ def maintain_table(
                 f"{batch_id}; they don't belong together"
             )
 
-    writer = changes.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
-    return start(changes.sparkSession, writer, output_dir, options)
+    return apply_batch
+
+
+def keep_upserted(
+    totals: DataFrame, keys: Sequence[str], date: str, output_dir: str, options: StreamOptions
+) -> StreamingQuery:
+    """Start a stream that upserts the changed rows of a streaming aggregate into its table."""
+    spark = totals.sparkSession
+    output_table(spark, output_dir).create_if_missing(totals.schema, date)
+
+    def upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
+        table.upsert(changed, keys, notes)
+
+    writer = totals.writeStream.outputMode("update")
+    return start(spark, writer.foreachBatch(_once_per_batch(output_dir, upsert)), output_dir, options)
+
+
+def keep_summed(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    date: str,
+    output_dir: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Start a stream that adds the sums per ``date`` of each batch of new rows to its table.
+
+    This is for rows that come out of a join of two streams, which Spark can't aggregate further
+    without a watermark.
+    """
+    spark, schema = rows.sparkSession, summarize(rows).schema
+    output_table(spark, output_dir).create_if_missing(schema, date)
+    sums = {name: F.sum for name in schema.names if name != date}
+
+    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        table.accumulate(summarize(batch), [date], sums, notes)
+
+    writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
+    return start(spark, writer, output_dir, options)

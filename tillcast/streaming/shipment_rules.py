@@ -8,18 +8,15 @@ from tillcast.operators.rules import PARCEL_RULES, dated_parcels
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import Notes, StoredTable
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, maintain_table, output_table, read_inbox
+from tillcast.streaming.runtime import StreamOptions, keep_summed, output_table, read_inbox
 
 
-def _add_counts(table: StoredTable, parcels: DataFrame, notes: Notes) -> None:
-    """The join emits each parcel once, so the counts of a batch add to the stored ones."""
-    counts = {"checked": F.count("*")} | {r.name: F.count_if(r.is_broken()) for r in PARCEL_RULES}
-    months = parcels.groupBy(F.last_day("order_date").alias("month_end")).agg(
-        *[count.alias(name) for name, count in counts.items()]
+def _monthly_counts(parcels: DataFrame) -> DataFrame:
+    return parcels.groupBy(F.last_day("order_date").alias("month_end")).agg(
+        F.count("*").alias("checked"),
+        *[F.count_if(rule.is_broken()).alias(rule.name) for rule in PARCEL_RULES],
     )
-    table.accumulate(months, ["month_end"], "month_end", dict.fromkeys(counts, F.sum), notes)
 
 
 def start_shipment_rule_monitor(
@@ -33,7 +30,7 @@ def start_shipment_rule_monitor(
     shipments = read_inbox(spark, shipment_inbox, "shipments", options).distinct()
     orders = read_inbox(spark, order_inbox, "shop_orders", options).select("order_id", "order_date")
     parcels = dated_parcels(shipments, orders.dropDuplicates(["order_id"]))
-    return maintain_table(parcels, "append", _add_counts, output_dir, options)
+    return keep_summed(parcels, _monthly_counts, "month_end", output_dir, options)
 
 
 def stream_shipment_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,8 @@ from tillcast.functions.numbers import money_total
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import Notes, StoredTable
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, maintain_table, output_table, read_inbox
-
-
-def _upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
-    table.upsert(changed, ["store_id", "week_end"], "week_end", notes)
+from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
 
 
 def start_weekly_revenue(
@@ -32,7 +27,7 @@ def start_weekly_revenue(
             *[money_total(measure).alias(measure) for measure in LEDGER_MEASURES],
         )
     )
-    return maintain_table(weeks, "update", _upsert, output_dir, options)
+    return keep_upserted(weeks, ["store_id", "week_end"], "week_end", output_dir, options)
 
 
 def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
