@@ -25,6 +25,7 @@ TEXTS = ("plain", "a, b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", "\r",
 HEADER = "visit_date,traffic_source,sessions,visitors,page_views,bounce_rate,avg_seconds"
 
 HOT_PRODUCT, HOT_ORDER, HOT_CUSTOMER = 1, 1, 1
+LOAD_YEARS = (2020, 2022, 2023)
 
 
 def money(value: float | str | None) -> Decimal | None:
@@ -102,7 +103,7 @@ def _orders(random: Random) -> Rows:
             random.choice(("completed", "cancelled", None)),
             "card",
             None,
-            datetime(random.choice((2020, 2022, 2023)), 12, 31, 23, 59, 59, random.randrange(10**6)),
+            datetime(random.choice(LOAD_YEARS), 12, 31, 23, 59, 59, random.randrange(10**6)),
         )
         for order_id in range(1, 260)
     ]

@@ -30,5 +30,6 @@ def record_checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
 
 def unscalable_steps(plan: str) -> list[str]:
     """All-pairs joins, row-by-row Python, and windows that gather their input in one task."""
-    single_task_window = r"Window .*\n(?:.*(?:Sort|ShuffleQueryStage).*\n)*.*Exchange SinglePartition"
+    sorting = r"(?:.*(?:Sort|ShuffleQueryStage).*\n)*"
+    single_task_window = rf"Window .*\n{sorting}.*Exchange SinglePartition"
     return re.findall(f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{single_task_window}", plan)

@@ -17,7 +17,8 @@ from tillcast.models.baseline import SeasonalBaseline
 from tillcast.sources.stored import StoredTable
 
 TEN_PERCENT_UP = [
-    (day, 100.0 if day.year == 2021 else 110.0) for day in days(date(2021, 1, 1), date(2022, 12, 31))
+    (day, 100.0 if day.year == 2021 else 110.0)
+    for day in days(date(2021, 1, 1), date(2022, 12, 31))
 ]
 
 
@@ -26,7 +27,8 @@ def test_steady_growth_is_continued_and_an_unseen_day_has_factor_one(spark, keys
     history = spark.createDataFrame(TEN_PERCENT_UP, "day date, y double")
     history = history.withColumn("store", F.lit(None).cast("string"))
     model = SeasonalBaseline.fit(history, "day", ["y"], 2021, 2022, keys)
-    forecast = {row.forecast_date: row.y for row in baseline.seasonal_forecast(model, HORIZON).collect()}
+    rows = baseline.seasonal_forecast(model, HORIZON).collect()
+    forecast = {row.forecast_date: row.y for row in rows}
     assert len(forecast) == 548
     assert (forecast[date(2023, 1, 1)], forecast[date(2024, 2, 29)]) == (121.0, 133.1)
     fitted = baseline.backcast(model, history, "day", [2021, 2022])
@@ -59,7 +61,8 @@ def test_the_submission_is_one_plain_file_that_a_rerun_replaces(spark, tmp_path,
         write_submission(spark, str(history), HORIZON, str(output))
     written = output.read_text().splitlines()
     assert written[:2] == ["Date,Revenue,COGS", "2023-01-01,121000000.00,1.21"]
-    assert [line[:10] for line in written[1:]] == [str(d) for d in days(HORIZON.first, HORIZON.last)]
+    iso_dates = [day.isoformat() for day in days(HORIZON.first, HORIZON.last)]
+    assert [line[:10] for line in written[1:]] == iso_dates
     assert "History: 730 days from 2021-01-01 to 2022-12-31" in caplog.text
     assert "Horizon: 548 days from 2023-01-01 to 2024-07-01" in caplog.text
     assert "MAPE of revenue in 2021-2022" in caplog.text and "MAPE of cogs" in caplog.text

@@ -16,7 +16,7 @@ from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.functions.dates import Period
 from tillcast.jobs import analysis_run, cleaning, incremental_sales, overview, sales_master, traffic
 from tillcast.reports import all_reports, equivalent_sql
-from tillcast.sources.catalog import Catalog, MissingInputError
+from tillcast.sources.catalog import MissingInputError
 from tillcast.sources.schemas import BUSINESS_TABLES, TABLES
 from tillcast.sources.stored import StoredTable
 

@@ -97,7 +97,11 @@ def test_fences_whiskers_and_outliers_of_a_known_sample(spark):
 def test_the_last_bin_holds_the_maximum_and_a_constant_has_one_bin(spark):
     values = [("spread", float(x)) for x in range(5)] + [("constant", 7.0)] * 2
     table = spark.createDataFrame(values, "g string, x double")
-    expected = [("spread", 1, 0.0, 2.0, 2), ("spread", 2, 2.0, 4.0, 3), ("constant", 1, 7.0, 7.0, 2)]
+    expected = [
+        ("spread", 1, 0.0, 2.0, 2),
+        ("spread", 2, 2.0, 4.0, 3),
+        ("constant", 1, 7.0, 7.0, 2),
+    ]
     assert_rows(distributions.histogram(table, "x", 2, ["g"]), expected)
     curves = distributions.density_curve(table, "x", keys=["g"])
     assert_rows(curves.groupBy("g").count(), [("spread", 200)])

@@ -23,7 +23,7 @@ OLD, NEW = date(2020, 5, 1), date(2021, 5, 1)
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes(
-        "﻿n,x.y,day,at,flag,late,none\r\n"
+        "\ufeffn,x.y,day,at,flag,late,none\r\n"
         "1,1,2020-05-01,2020-05-01 10:00:00,true,1,\r\n"
         ",,,,,,\r\n"
         "NA,2.5e1,5/1/2021,NULL,False,x,NaN\r\n".encode()
@@ -50,7 +50,8 @@ def test_a_declared_schema_finds_columns_by_name_and_rejects_bad_values(spark, t
 
 
 def test_awkward_text_comes_back_unchanged(spark, tmp_path):
-    csv_files.write_csv(spark.createDataFrame(enumerate(TEXTS), "id long, t string"), tmp_path / "t")
+    table = spark.createDataFrame(enumerate(TEXTS), "id long, t string")
+    csv_files.write_csv(table, tmp_path / "t")
     expected = [(i, None if text in MISSING_MARKERS else text) for i, text in enumerate(TEXTS)]
     assert_rows(csv_files.read_table(spark, tmp_path / "t"), expected)
 

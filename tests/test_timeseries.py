@@ -16,6 +16,7 @@ from tillcast.operators import campaigns, features, reshape, seasonality, timese
 from tillcast.plans.ledger import revenue_autocorrelation
 
 START = date(2024, 1, 1)
+NEAR_THE_EPOCH = st.dates(date(1969, 11, 1), date(1970, 3, 1))
 
 
 def daily(spark, values):
@@ -24,7 +25,7 @@ def daily(spark, values):
 
 
 @settings(max_examples=6, deadline=None, database=None)
-@given(st.dictionaries(st.dates(date(1969, 11, 1), date(1970, 3, 1)), st.integers(-9, 9), min_size=1))
+@given(st.dictionaries(NEAR_THE_EPOCH, st.integers(-9, 9), min_size=1))
 def test_weekly_sums_agree_with_pandas(spark, values):
     weeks = pd.Series(list(values.values()), pd.to_datetime(list(values))).resample("W").sum()
     table = spark.createDataFrame(list(values.items()), "day date, y long")
@@ -44,7 +45,8 @@ def test_a_panel_gives_every_member_every_month_end(spark):
 def test_a_repeated_date_does_not_hide_a_gap(spark):
     table = daily(spark, [1, None, 1]).union(daily(spark, [1]))
     coverage = timeseries.date_coverage(table, "day").first()
-    assert (coverage.rows_match_span, coverage.is_complete, coverage.longest_gap) == (True, False, 1)
+    assert coverage.rows_match_span and not coverage.is_complete
+    assert coverage.longest_gap == 1
 
 
 @pytest.mark.parametrize("season", [(3, -1, -4, 2), (2, -3, 1)])
@@ -55,7 +57,8 @@ def test_decomposition_recovers_a_line_plus_a_season(spark, season):
     for t, row in enumerate(parts):
         has_trend = half <= t < 12 - half
         assert row.seasonal == pytest.approx(season[t % period])
-        assert (row.trend, row.residual) == pytest.approx((10 + t, 0) if has_trend else (None, None))
+        expected = (10 + t, 0) if has_trend else (None, None)
+        assert (row.trend, row.residual) == pytest.approx(expected)
 
 
 def brute_force_correlations(revenue):

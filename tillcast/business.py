@@ -6,7 +6,7 @@ from tillcast.functions.dates import Period
 
 FIRST_TRADING_DAY = date(2012, 7, 1)
 
-# Growth is measured between the first and the last fully traded year; forecasts start from the last.
+# Growth is measured from the first to the last fully traded year; forecasts start from the last.
 FIRST_FULL_YEAR = 2013
 BASE_YEAR = 2022
 BACKCAST_YEARS = (2021, 2022)

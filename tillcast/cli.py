@@ -90,6 +90,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--interval", help='keep running, for example every "5 minutes"')
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name)
+    elif parameter.annotation is bool:
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(option, action=switch, default=parameter.default)
     else:
         command.add_argument(option, type=parameter.annotation, default=parameter.default)
 

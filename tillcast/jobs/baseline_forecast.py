@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from tillcast.business import BASE_YEAR, FIRST_FULL_YEAR, HORIZON, LEDGER_MEASURES
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
-from tillcast.functions.numbers import MONEY
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
 from tillcast.operators import cleaning
-from tillcast.plans.forecasting import fit_stores
+from tillcast.plans.forecasting import company_days, fit_stores
 from tillcast.plans.ledger import clean_ledger
 from tillcast.sources import csv_files
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder, materialize
+from tillcast.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +39,7 @@ def company_history(spark: SparkSession, history: DataFrame | str) -> DataFrame:
     """
     rows = history if isinstance(history, DataFrame) else _read_history(spark, str(history))
     ledger = cleaning.parse_dates(rows.withColumnRenamed("Date", "sale_date"), ["sale_date"])
-    sums = [F.sum(F.col(measure).cast(MONEY)).alias(measure) for measure in LEDGER_MEASURES]
-    return cleaning.drop_duplicate_rows(ledger.where(filled("sale_date"))).groupBy("sale_date").agg(*sums)
+    return company_days(cleaning.drop_duplicate_rows(ledger.where(filled("sale_date"))))
 
 
 def _report(model: SeasonalBaseline, days: DataFrame, horizon: Period) -> None:
@@ -66,10 +64,11 @@ def write_submission(
 
     Logs the extent of history and horizon, and the model's error on the last two fitted years.
     """
-    days = materialize(company_history(spark, history))
+    days = company_history(spark, history)
     model = SeasonalBaseline.fit(days, "sale_date", LEDGER_MEASURES, first_year, base_year)
     _report(model, days, horizon)
-    submission = cleaning.select_rename(baseline.seasonal_forecast(model, horizon), SUBMISSION_HEADER)
+    forecast = baseline.seasonal_forecast(model, horizon)
+    submission = cleaning.select_rename(forecast, SUBMISSION_HEADER)
     csv_files.write_forecast(submission, output_path)
     return csv_files.read_export(spark, output_path, submission.schema).toDF(*SUBMISSION_HEADER)
 

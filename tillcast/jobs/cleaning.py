@@ -100,7 +100,8 @@ def prune_sparse_columns(
     those columns. Returns the counts.
     """
     tables = Catalog(spark, data_dir).raw_tables()
-    counts = cleaning.sparse_columns(profiling.per_table(tables, profiling.null_counts), max_null_pct)
+    nulls = profiling.per_table(tables, profiling.null_counts)
+    counts = cleaning.sparse_columns(nulls, max_null_pct)
     report = StoredTable(spark, child(output_dir, "null_counts")).replace(counts).read()
     sparse: dict[str, list[str]] = {}
     for column in report.where("dropped").collect():

@@ -55,7 +55,10 @@ def _hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     )
     # Whatever is this old is known at the origin, even for the last day of a forecast.
     lagged = features.lag_features(levels, _DATE, ["actual", "stockouts"], [FUTURE_DAYS], _KEYS)
-    names = {f"actual_lag_{FUTURE_DAYS}": "naive", f"stockouts_lag_{FUTURE_DAYS}": "known_stockouts"}
+    names = {
+        f"actual_lag_{FUTURE_DAYS}": "naive",
+        f"stockouts_lag_{FUTURE_DAYS}": "known_stockouts",
+    }
     return materialize(lagged.withColumnsRenamed(names)), last_day
 
 
@@ -112,5 +115,5 @@ def write_deep_forecast(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def deep_hierarchical_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily net sales with bands from one neural model, for a held-out year and four weeks ahead."""
+    """Daily net sales with bands from one neural model: a held-out year and four weeks ahead."""
     return write_deep_forecast(spark, data_dir, fresh_folder(spark, "deep-forecast"))

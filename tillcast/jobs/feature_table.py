@@ -45,5 +45,5 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily net sales with lags, means, calendar, campaigns and last month's stockouts, as stored."""
+    """Daily net sales with lags, means, calendar, campaigns and last month's stockouts."""
     return build_feature_table(spark, data_dir, fresh_folder(spark, "features"))

@@ -24,7 +24,7 @@ TEST_START = date(BASE_YEAR, 1, 1)
 
 
 def boosted_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's revenue in the last year, predicted a day ahead by a model of the years before."""
+    """Each store's revenue in the last year, predicted a day ahead by a model of earlier years."""
     days, campaigns = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
     tested = materialize(
         boosted_revenue.next_day_forecast(
@@ -42,11 +42,11 @@ def boosted_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's units in the months of the last year, predicted by a model of earlier years."""
+    """Each product's monthly units in the last year, predicted by a model of earlier years."""
     table = Catalog(spark, data_dir).distinct
     tested = materialize(product_demand_forecast(table("inventory"), table("products"), TEST_START))
     errors = evaluation.versus_benchmark(tested, "actual", "predicted", "naive").first()
-    log.info("Mean error on %d product months: %s units, against %s for last month's sales", *errors)
+    log.info("Mean error on %d product months: %s, against %s for last month's sales", *errors)
     return tested
 
 

@@ -1,6 +1,7 @@
 """A first look at a folder of CSV tables that nothing is known about."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,28 @@ PREVIEW_ROWS = 3
 def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
     """Write the raw tables unchanged as ``<name>.csv`` folders, for tools that want CSV."""
     tables = Catalog(spark, data_dir).raw_tables()
-    for_each(spark, lambda name: csv_files.write_csv(tables[name], child(csv_dir, f"{name}.csv")), tables)
+
+    def export(name: str) -> None:
+        csv_files.write_csv(tables[name], child(csv_dir, f"{name}.csv"))
+
+    for_each(spark, export, tables)
+
+
+def _sizes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    size = total("length").alias("bytes")
+    sizes = {name: list_files(spark, path).agg(size) for name, path in paths.items()}
+    return labelled_union(sizes, "table_name")
+
+
+def _detail_reports(tables: profiling.Tables, columns: DataFrame) -> dict[str, DataFrame]:
+    # One row per column: small enough for one file, in the order of the tables' own columns.
+    in_order = columns.coalesce(1).sortWithinPartitions("column_id")
+    schemas = profiling.schema_report(in_order)
+    reports = {"missing_values": profiling.missing_columns(in_order)}
+    for name, table in tables.items():
+        reports[f"schemas/{name}"] = schemas.where(schemas.table_name == name)
+        reports[f"previews/{name}"] = table.limit(PREVIEW_ROWS)
+    return reports
 
 
 def describe_folder(
@@ -36,18 +58,15 @@ def describe_folder(
     if not paths:
         raise FileNotFoundError(f"{csv_dir} holds no CSV tables")
     tables = csv_files.discover_tables(spark, csv_dir, names=list(paths), multiline=multiline)
-    columns = materialize(profiling.classify_columns(tables))
-    sizes = {name: list_files(spark, path).agg(total("length").alias("bytes")) for name, path in paths.items()}
-    overview = materialize(profiling.table_overview(columns, labelled_union(sizes, "table_name")))
-
-    # One row per column: small enough for one file, in the order of the tables' own columns.
-    in_order = columns.coalesce(1).sortWithinPartitions("column_id")
-    reports = {"sizes": overview.coalesce(1), "missing_values": profiling.missing_columns(in_order)}
-    for name, table in tables.items():
-        reports[f"schemas/{name}"] = profiling.schema_report(in_order.where(in_order.table_name == name))
-        reports[f"previews/{name}"] = table.limit(PREVIEW_ROWS)
+    columns = profiling.classify_columns(tables)
+    overview = materialize(profiling.table_overview(columns, _sizes(spark, paths)))
+    reports = {"sizes": overview.coalesce(1), **_detail_reports(tables, columns)}
     report_dir = csv_files.export_folder(output_dir, "overview")
-    for_each(spark, lambda name: csv_files.write_csv(reports[name], child(report_dir, name)), reports)
+
+    def write(name: str) -> None:
+        csv_files.write_csv(reports[name], child(report_dir, name))
+
+    for_each(spark, write, reports)
     log.info("Wrote reports on %d tables to %s", len(tables), report_dir)
     return overview
 

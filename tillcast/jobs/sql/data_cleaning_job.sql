@@ -62,8 +62,9 @@ SELECT table_name,
     coalesce(sum(filled) FILTER (NOT is_empty), 0)::BIGINT AS cells_filled,
     (table_name = 'order_items')::INT AS columns_dropped,
     count(*) FILTER (NOT is_empty) AS rows_out,
-    coalesce(sum(len(cells) - list_count(cells) - filled - dropped) FILTER (NOT is_empty), 0)::BIGINT
-        AS nulls_left
+    coalesce(
+        sum(len(cells) - list_count(cells) - filled - dropped) FILTER (NOT is_empty), 0
+    )::BIGINT AS nulls_left
 FROM (SELECT DISTINCT table_name FROM declared)
 LEFT JOIN (SELECT *, list_count(cells) = 0 AS is_empty FROM piles) USING (table_name)
 GROUP BY table_name

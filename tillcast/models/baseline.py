@@ -82,7 +82,9 @@ def normalize_by_year(
         f"{v}_norm": ratio(v, ratio(F.sum(v).over(own_year), F.count(v).over(own_year)))
         for v in values
     }
-    return history.withColumn("_year", F.year(date)).withColumns(norms).drop("_year")
+    # With whole series in a partition, averaging the norms over the years needs no further shuffle.
+    by_series = history.repartition(*keys) if keys else history
+    return by_series.withColumn("_year", F.year(date)).withColumns(norms).drop("_year")
 
 
 def _mean_by_calendar_day(
@@ -141,7 +143,8 @@ class SeasonalBaseline:
         notes = levels.notes()
         if not notes or notes != profile.notes():
             raise FileNotFoundError(f"No complete model in {model_dir}")
-        return cls(levels.read(), profile.read(), notes["values"], notes["base_year"], notes["keys"])
+        values, base_year, keys = notes["values"], notes["base_year"], notes["keys"]
+        return cls(levels.read(), profile.read(), values, base_year, keys)
 
     def save(self, model_dir: str) -> None:
         """Write the model as two tables, both marked as belonging to this fit."""
@@ -167,10 +170,10 @@ class SeasonalBaseline:
 
     def _apply(self, days: DataFrame, date: str) -> DataFrame:
         years_ahead = F.year(date) - self.base_year
-        predictions = {
-            f"{v}_predicted": F.col(f"{v}_base") * F.pow(f"{v}_growth", years_ahead) * F.col(f"{v}_factor")
-            for v in self.values
-        }
+        predictions = {}
+        for value in self.values:
+            level = F.col(f"{value}_base") * F.pow(f"{value}_growth", years_ahead)
+            predictions[f"{value}_predicted"] = level * F.col(f"{value}_factor")
         return attach_profile(days, date, self.profile, self.keys).withColumns(predictions)
 
 
@@ -179,7 +182,9 @@ def seasonal_forecast(model: SeasonalBaseline, horizon: Period) -> DataFrame:
     return model.forecast(horizon).withColumns({value: to_cents(value) for value in model.values})
 
 
-def backcast(model: SeasonalBaseline, history: DataFrame, date: str, years: Sequence[int]) -> DataFrame:
+def backcast(
+    model: SeasonalBaseline, history: DataFrame, date: str, years: Sequence[int]
+) -> DataFrame:
     """The history of some years beside the model's values for them: a check within the sample."""
     return model.predict(filter_years(history, date, years), date)
 
@@ -200,7 +205,8 @@ def holdout_predictions(
     test_year, folds = F.col("test_year"), [*keys, "test_year"]
 
     def before_each_test_year(df: DataFrame, year: Column) -> DataFrame:
-        return df.withColumn("test_year", F.explode(F.lit(list(test_years)))).where(year < test_year)
+        repeated = df.withColumn("test_year", F.explode(F.lit(list(test_years))))
+        return repeated.where(year < test_year)
 
     annual = before_each_test_year(annual_totals(history, date, values, keys), F.col("sale_year"))
     norms = before_each_test_year(normalize_by_year(history, date, values, keys), F.year(date))

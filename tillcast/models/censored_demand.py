@@ -15,36 +15,39 @@ from tillcast.sources.scratch import materialize
 
 ITERATIONS = 20
 
-_MONTHS = range(12)
+_MONTHS = range(1, 13)
+_FACTORS = [f"factor_{month}" for month in _MONTHS]
 
 
-def _by_month(value: Column) -> Column:
-    """Aggregate: an array of the value's twelve sums, from January to December."""
-    month = F.month("month_end") - 1
-    return F.array(*[total(F.when(month == m, value)).cast("double") for m in _MONTHS])
+def _by_month(value: Column, name: str) -> list[Column]:
+    """Aggregates: the value's sum in each month of the year, as ``<name>_1`` to ``<name>_12``."""
+    month = F.month("month_end")
+    return [total(F.when(month == m, value)).cast("double").alias(f"{name}_{m}") for m in _MONTHS]
 
 
 def _fit_levels(exposure: DataFrame, iterations: int) -> DataFrame:
     """Each product with its final ``level`` and its category's final ``factors``.
 
-    An iteration is one scan of the product rows, and it shuffles twelve sums per category and task.
+    An iteration scans one row per product, and shuffles one row of sums per category and task.
     """
-    expected_days = sum(F.col("open")[m] * F.col("factors")[m] for m in _MONTHS)
-    level = F.zeroifnull(ratio("all_sold", expected_days))
-    matched = [ratio(F.sum(F.col("sold")[m]), F.sum(F.col("open")[m] * F.col("level"))) for m in _MONTHS]
-    new_factors = F.array(*[F.coalesce(factor, F.lit(1.0)) for factor in matched]).alias("factors")
-
-    flat = F.array_repeat(F.lit(1.0), len(_MONTHS))
-    seasons = materialize(exposure.select("category").distinct().withColumn("factors", flat))
-    few_categories = seasons.count() <= BROADCAST_ROWS
+    weighted_days = sum(F.col(f"open_{m}") * F.col(f"factor_{m}") for m in _MONTHS)
+    level = F.zeroifnull(ratio("all_sold", weighted_days))
+    factors = [
+        ratio(F.sum(f"sold_{m}"), F.sum(F.col(f"open_{m}") * F.col("level"))).alias(f"factor_{m}")
+        for m in _MONTHS
+    ]
+    categories = materialize(exposure.select("category").distinct())
+    few_categories = categories.count() <= BROADCAST_ROWS
 
     def with_factors(products: DataFrame, seasons: DataFrame) -> DataFrame:
         return products.join(F.broadcast(seasons) if few_categories else seasons, "category")
 
+    seasons = categories.withColumns(dict.fromkeys(_FACTORS, F.lit(1.0)))
     for _ in range(iterations):
-        levels = with_factors(exposure, seasons).withColumn("level", level).drop("factors")
-        seasons = materialize(levels.groupBy("category").agg(new_factors))
-    return with_factors(levels, seasons).select("product_id", "level", "factors")
+        levels = with_factors(exposure, seasons).withColumn("level", level).drop(*_FACTORS)
+        seasons = materialize(levels.groupBy("category").agg(*factors)).fillna(1.0)
+    fitted = with_factors(levels, seasons)
+    return fitted.select("product_id", "level", F.array(*_FACTORS).alias("factors"))
 
 
 def fit_censored_demand(
@@ -56,8 +59,8 @@ def fit_censored_demand(
     months = plausible_months(inventory)
     per_product = months.groupBy("product_id").agg(
         F.sum("units_sold").alias("all_sold"),
-        _by_month(F.col("units_sold")).alias("sold"),
-        _by_month(open_days()).alias("open"),
+        *_by_month(F.col("units_sold"), "sold"),
+        *_by_month(open_days(), "open"),
     )
     fitted = _fit_levels(materialize(with_category(per_product, products)), iterations)
     daily_demand = F.col("level") * F.element_at("factors", F.month("month_end"))

@@ -33,7 +33,8 @@ def mape(df: DataFrame, actual: str, predicted: str, keys: Sequence[str] = ()) -
 def mape_by_measure(df: DataFrame, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``mape`` of each value against ``<value>_predicted``, one row per group and ``measure``."""
     pairs = {v: {"actual": F.col(v), "predicted": F.col(f"{v}_predicted")} for v in values}
-    return mape(df.select(*keys, stack("measure", pairs)), "actual", "predicted", [*keys, "measure"])
+    stacked = df.select(*keys, stack("measure", pairs))
+    return mape(stacked, "actual", "predicted", [*keys, "measure"])
 
 
 def versus_benchmark(

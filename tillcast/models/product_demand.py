@@ -21,7 +21,12 @@ from tillcast.sources.scratch import materialize
 CATEGORY_CODES = 31
 
 # The months, counted back from the predicted one, over which sales per day in stock are taken.
-_SPANS = {"last_month": (-1, -1), "last_quarter": (-3, -1), "last_year": (-12, -1), "year_ago": (-12, -12)}
+_SPANS = {
+    "last_month": (-1, -1),
+    "last_quarter": (-3, -1),
+    "last_year": (-12, -1),
+    "year_ago": (-12, -12),
+}
 
 
 def _with_history(months: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Train on the months before ``test_start``, and predict each later month from its past.
 
-    Each such month has its ``actual``, ``predicted`` and ``naive`` units, those of the month before.
+    Each such month has its ``actual``, ``predicted`` and ``naive`` units, the previous month's.
     """
     catalogue = log_transform(products.select("product_id", "category", "price"), "price")
     sold = inventory.where(F.col("units_sold") >= 0).drop("stock_on_hand", "units_received")

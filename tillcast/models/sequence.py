@@ -69,7 +69,8 @@ def cut_windows(
         F.collect_list(F.flatten("days.figures")).over(span).alias("figures"),
     )
     whole = windows.where(F.size("figures") == PAST_WEEKS + FUTURE_WEEKS)
-    return whole.withColumns({"figures": F.flatten("figures"), "origin": F.unix_date("origin_date")})
+    flat = whole.withColumn("figures", F.flatten("figures"))
+    return flat.withColumn("origin", F.unix_date("origin_date"))
 
 
 def _tensors(figures: pd.Series, scale: pd.Series, origin: pd.Series) -> list[np.ndarray]:
@@ -133,7 +134,9 @@ class SequenceModel:
         )
 
 
-def _epoch(windows: DataFrame, net: network.Network, weights: np.ndarray, rate: float) -> np.ndarray:
+def _epoch(
+    windows: DataFrame, net: network.Network, weights: np.ndarray, rate: float
+) -> np.ndarray:
     def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         optimiser, seen = network.Adam(weights, rate), 0
         for batch in batches:

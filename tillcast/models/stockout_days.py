@@ -33,7 +33,7 @@ def _every_day(by_day: str) -> Column:
 
 
 def _during_stockout(values: str) -> Column:
-    return _array_sum(F.slice(values, F.col("first_day"), F.col("stockout_days")))
+    return F.zeroifnull(_array_sum(F.slice(values, F.col("first_day"), F.col("stockout_days"))))
 
 
 def _quietest_run() -> Column:
@@ -46,7 +46,7 @@ def _quietest_run() -> Column:
             start.alias("start"),
         ),
     )
-    return F.when(F.col("stockout_days") > 0, F.array_max(runs)["start"]).otherwise(1)
+    return F.array_max(runs)["start"]
 
 
 def _shop_activity(daily: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _shop_activity(daily: DataFrame) -> DataFrame:
 
 
 def _product_months(daily: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each listed or sold product and month, with its daily ``units`` and its stockout's place."""
+    """Each listed or sold product and month. Only one with a stockout is laid out day by day."""
     month = F.last_day("month_end").alias("month_end")
     stockouts = inventory.groupBy("product_id", month).agg(
         F.max(F.when(has_plausible_stockout(), F.col("stockout_days"))).alias("stockout_days")
@@ -72,11 +72,31 @@ def _product_months(daily: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(_by_day("units").alias("by_day"), F.sum("units").alias("month_units"))
         .join(stockouts, ["product_id", "month_end"], "full")
         .fillna(0, ["stockout_days", "month_units"])
-        .withColumn("units", _every_day("by_day"))
+        .withColumn("units", F.when(F.col("stockout_days") > 0, _every_day("by_day")))
         .withColumn("first_day", _quietest_run())
     )
 
 
+def _days_of(months: DataFrame) -> DataFrame:
+    """The days with sales or a stockout, with demand at the month's ``share`` on the latter."""
+    first, day, no_days = F.col("first_day"), F.col("day"), F.array().cast("array<int>")
+    last = first + F.col("stockout_days") - 1
+    days = F.array_union(
+        F.coalesce(F.map_keys("by_day"), no_days), F.coalesce(F.sequence(first, last), no_days)
+    )
+    is_stockout = first.isNotNull() & day.between(first, last)
+    observed = F.zeroifnull(F.try_element_at("by_day", day))
+    demand = F.when(is_stockout, F.col("share") * F.element_at("activity", day))
+    return months.withColumn("day", F.explode(days)).select(
+        "product_id",
+        F.date_add(F.trunc("month_end", "month"), day - 1).alias("sale_date"),
+        is_stockout.alias("is_stockout"),
+        observed.alias("observed_units"),
+        demand.alias("estimated_demand"),
+        F.greatest(observed, demand).alias("adjusted_units"),
+    )
+
+
 def impute_stockout_days(inventory: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per product and ``sale_date`` with orders or a stockout; all other days are zeros.
 
@@ -101,20 +121,4 @@ def impute_stockout_days(inventory: DataFrame, items: DataFrame, orders: DataFra
     long_run_share = ratio(F.sum("open_units").over(product), F.sum("open_activity").over(product))
     prior = F.col("month_activity") * PRIOR_DAYS / days_in_month("month_end")
     share = ratio(F.col("open_units") + prior * long_run_share, F.col("open_activity") + prior)
-
-    day = F.col("position") + 1
-    is_stockout = (day >= F.col("first_day")) & (day < F.col("first_day") + F.col("stockout_days"))
-    demand = F.when(is_stockout, F.col("share") * F.element_at("activity", day))
-    return (
-        months.withColumn("share", share)
-        .select("*", F.posexplode("units").alias("position", "observed_units"))
-        .where(is_stockout | (F.col("observed_units") > 0))
-        .select(
-            "product_id",
-            F.date_add(F.trunc("month_end", "month"), "position").alias("sale_date"),
-            is_stockout.alias("is_stockout"),
-            "observed_units",
-            demand.alias("estimated_demand"),
-            F.greatest("observed_units", demand).alias("adjusted_units"),
-        )
-    )
+    return _days_of(months.withColumn("share", share))

@@ -101,7 +101,11 @@ def event_study(
     """
     start, end, day = F.col("start_date"), F.col("end_date"), F.col(date)
     padded = events.where(filled(event) & (start <= end)).select(
-        event, start, end, F.date_sub(start, days).alias("_from"), F.date_add(end, days).alias("_to")
+        event,
+        start,
+        end,
+        F.date_sub(start, days).alias("_from"),
+        F.date_add(end, days).alias("_to"),
     )
     during = F.when(day.between(start, end), F.col(value))
     return (

@@ -70,7 +70,8 @@ def infer_line_types(lines: DataFrame) -> DataFrame:
     shuffled and joined, never the lines.
     """
     place = ["file_name", "width", "position"]
-    values = _fields(lines, headers=False).withColumn("text", csv_text.missing_to_null(F.col("text")))
+    value = csv_text.missing_to_null(F.col("text"))
+    values = _fields(lines, headers=False).withColumn("text", value)
     tallies = values.groupBy(*place).agg(
         F.count_if(F.col("text").isNull()).alias("missing"),
         F.count("text").alias("values"),

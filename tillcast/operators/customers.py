@@ -57,7 +57,11 @@ def order_gaps(orders: DataFrame) -> DataFrame:
 def segment_performance(
     items: DataFrame, orders: DataFrame, customers: DataFrame, dims: Sequence[str]
 ) -> DataFrame:
-    """Buyers, repeat rate, spend and quartiles of order value for each segment of each dimension."""
+    """Buyers, repeat rate, spend and quartiles of order value per segment of each dimension.
+
+    A segment may hold any number of buyers. The final ranking sorts one row per segment, so the
+    dimensions should be labels and not free text.
+    """
     figures = ["order_count", "total_spend", "average_order_value"]
     buyers = (
         customer_totals(items, orders)

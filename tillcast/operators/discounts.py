@@ -31,9 +31,8 @@ def _totals_with_returns(items: DataFrame, returns: DataFrame) -> DataFrame:
     # Stored, so that it is shuffled afresh for the join and Spark can split a hot pair.
     returned = materialize(return_totals(returns, *pair).drop("refunds"))
     returned_order = F.when(filled("returned_units"), F.col("order_id")).alias("order_id")
-    totals = line_totals(
-        sold.join(returned, pair, "left"), "product_id", "promo_id", "returned_units", returned_order
-    )
+    lines = sold.join(returned, pair, "left")
+    totals = line_totals(lines, "product_id", "promo_id", "returned_units", returned_order)
     share = ratio("units", F.sum("units").over(Window.partitionBy(*pair)))
     return totals.withColumn("returned_units", F.zeroifnull("returned_units") * share)
 
@@ -51,7 +50,7 @@ def promo_comparison(
             F.sum("units").alias("units"),
             F.sum("net_sales").alias("revenue"),
             F.sum("discounts").alias("discounts"),
-            ratio(F.sum("discounts"), F.sum("net_sales") + F.sum("discounts")).alias("discount_rate"),
+            ratio(F.sum("discounts"), F.sum("gross_sales")).alias("discount_rate"),
             ratio(F.sum("gross_profit"), F.sum("net_sales")).alias("gross_margin"),
             ratio(F.sum("returned_units"), F.sum("units")).alias("return_rate"),
         )

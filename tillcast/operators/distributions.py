@@ -41,9 +41,8 @@ def histogram(
         *keys, "low", "high", bin_no.alias("bin_no"), F.lit(1).alias("value_count")
     )
     last_bin = F.when(F.col("low") < F.col("high"), bins).otherwise(1)
-    every_bin = ranges.select(
-        "*", F.explode(F.sequence(F.lit(1), last_bin)).alias("bin_no"), F.lit(0).alias("value_count")
-    )
+    each_bin = F.explode(F.sequence(F.lit(1), last_bin))
+    every_bin = ranges.select("*", each_bin.alias("bin_no"), F.lit(0).alias("value_count"))
     return (
         counted.unionByName(every_bin)
         .groupBy(*keys, "low", "high", "bin_no")
@@ -71,8 +70,8 @@ def density_curve(
     value is evaluated once, and its terms are summed before the shuffle. A constant has no curve.
     """
     values = df.where(filled(col)).select(*keys, F.col(col).cast("double").alias(col))
-    n = F.count("*")
-    shapes = _ranges(values, col, keys, n.alias("n"), (F.stddev_samp(col) * n**-0.2).alias("bandwidth"))
+    bandwidth = F.stddev_samp(col) * F.count("*") ** -0.2
+    shapes = _ranges(values, col, keys, F.count("*").alias("n"), bandwidth.alias("bandwidth"))
     terms = (
         attach(values.groupBy(*keys, col).count(), broadcast_if_small(shapes), keys)
         .where(F.col("low") < F.col("high"))

@@ -91,12 +91,14 @@ def inventory_matrix(inventory: DataFrame) -> DataFrame:
         )
     )
     figures, sells = ["daily_units", "days_of_supply"], filled("days_of_supply")
-    halves = quartiles(turnover.where(sells).unpivot([], figures, "figure", "value"), "value", ["figure"])
+    values = turnover.where(sells).unpivot([], figures, "figure", "value")
+    halves = quartiles(values, "value", ["figure"])
     medians = halves.agg(
         *[F.max(F.when(F.col("figure") == f, F.col("q2"))).alias(f"median_{f}") for f in figures]
     )
     is_fast, is_deep = (F.col(figure) > F.col(f"median_{figure}") for figure in figures)
-    speed, depth = F.when(is_fast, "fast").otherwise("slow"), F.when(is_deep, "deep").otherwise("lean")
+    speed = F.when(is_fast, "fast").otherwise("slow")
+    depth = F.when(is_deep, "deep").otherwise("lean")
     stock_class = F.when(sells, F.concat_ws("_", speed, depth)).otherwise("no_sales")
     return attach(turnover, medians).select(*turnover.columns, stock_class.alias("stock_class"))
 
@@ -130,7 +132,8 @@ def stockout_sales_impact(inventory: DataFrame, items: DataFrame, orders: DataFr
         .groupBy("product_id", F.last_day("order_date").alias("month"))
         .agg(F.sum(net_amount()).alias("sales"))
     )
-    out, stocked = (F.when(F.col("stockout_flag") == flag, F.zeroifnull("sales")) for flag in (1, 0))
+    out = F.when(F.col("stockout_flag") == 1, F.zeroifnull("sales"))
+    stocked = F.when(F.col("stockout_flag") == 0, F.zeroifnull("sales"))
     return (
         inventory.withColumn("month", F.last_day("month_end"))
         .join(sales, ["product_id", "month"], "left")

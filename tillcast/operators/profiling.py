@@ -1,8 +1,9 @@
 """What is in a table: nulls, distinct values, kinds of columns, copies and keys."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -14,9 +15,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillcast.concurrency import for_each
 from tillcast.functions.columns import any_null, filled, named
 from tillcast.functions.dates import parse_date
 from tillcast.functions.numbers import percent, ratio, total
+from tillcast.operators.ordering import sort_rows
 from tillcast.operators.ranking import number_rows
 from tillcast.operators.reshape import labelled_union, stack, union_all
 from tillcast.sources.scratch import materialize
@@ -95,6 +98,31 @@ def approximate_profile(df: DataFrame) -> DataFrame:
     ).select("column_name", "row_count", "null_count", "distinct_estimate")
 
 
+def _column_list(tables: Tables) -> pa.Table:
+    fields = [(table, field) for table, df in tables.items() for field in df.schema]
+    return pa.Table.from_pylist(
+        [
+            {
+                "column_id": column_id,
+                "table_name": table,
+                "column_name": field.name,
+                "storage_type": field.dataType.simpleString(),
+                "family": _family(field.dataType),
+            }
+            for column_id, (table, field) in enumerate(fields)
+        ]
+    )
+
+
+def _cells(tables: Tables) -> Iterator[DataFrame]:
+    first_id = 0
+    for df in tables.values():
+        texts = F.array(*[named(name).cast("string") for name in df.columns])
+        numbered = df.select(F.posexplode(texts).alias("position", "text"))
+        yield numbered.select((F.col("position") + first_id).alias("column_id"), "text")
+        first_id += len(df.columns)
+
+
 def column_profile(tables: Tables) -> DataFrame:
     """Exact statistics of every column of every table, one row per column.
 
@@ -102,75 +130,78 @@ def column_profile(tables: Tables) -> DataFrame:
     of a column over the cluster, and its cost grows with the cells, where one distinct count per
     column would grow with the square of the table's width. The sample is the lowest value as text.
     """
-    fields, cells = [], []
-    for table, df in tables.items():
-        texts = F.array(*[named(name).cast("string") for name in df.columns])
-        numbered = df.select(F.posexplode(texts).alias("position", "text"))
-        cells.append(numbered.select((F.col("position") + len(fields)).alias("column_id"), "text"))
-        fields += [(table, field) for field in df.schema]
-    occurrences = union_all(cells).groupBy("column_id", "text").count()
+    occurrences = union_all(_cells(tables)).groupBy("column_id", "text").count()
     stats = occurrences.groupBy("column_id").agg(
         F.sum("count").alias("rows"),
         F.sum(F.when(filled("text"), F.col("count"))).alias("values"),
         F.count("text").alias("distinct"),
+        F.count(parse_date(F.col("text"))).alias("dates"),
         F.sum(F.length("text") * F.col("count")).alias("characters"),
         F.min("text").alias("lowest"),
     )
-    columns = cells[0].sparkSession.createDataFrame(
-        [
-            (column_id, table, field.name, field.dataType.simpleString(), _family(field.dataType))
-            for column_id, (table, field) in enumerate(fields)
-        ],
-        "column_id int, table_name string, column_name string, storage_type string, family string",
-    )
+    columns = stats.sparkSession.createDataFrame(_column_list(tables))
     # ``stats`` has one row per column, so the schemas bound its size.
     return columns.join(F.broadcast(stats), "column_id", "left").select(
         *columns.columns,
         F.zeroifnull("rows").alias("row_count"),
         (F.zeroifnull("rows") - F.zeroifnull("values")).alias("null_count"),
         F.zeroifnull("distinct").alias("distinct_count"),
+        F.zeroifnull("dates").alias("distinct_dates"),
         ratio("characters", "values").alias("mean_length"),
         F.coalesce(F.substring("lowest", 1, SAMPLE_LENGTH), F.lit("None")).alias("sample_value"),
     )
 
 
 def detect_time_columns(
-    df: DataFrame, order_by: str | None = None, sample: int = TIME_SAMPLE
-) -> DataFrame:
-    """For each text column, ``holds_dates``: whether its first ``sample`` values are all dates.
+    df: DataFrame,
+    cols: Sequence[str] | None = None,
+    order_by: str | None = None,
+    sample: int = TIME_SAMPLE,
+) -> list[str]:
+    """The text columns, of ``cols`` or of all, whose first ``sample`` values are all dates.
 
     Rows are ordered by ``order_by``, the first column unless given, and then by the value.
     """
     position = named(order_by or df.columns[0])
-    verdicts = {}
-    for name in (field.name for field in df.schema if _family(field.dataType) == "text"):
+
+    def starts_with_dates(name: str) -> bool | None:
         values = df.where(filled(name)).select(position.alias("at"), named(name).alias("text"))
         first = values.orderBy(F.asc_nulls_last("at"), "text").limit(sample)
-        all_dates = F.bool_and(parse_date(F.col("text")).isNotNull())
-        verdicts[name] = first.agg(F.coalesce(all_dates, F.lit(False)).alias("holds_dates"))
-    if not verdicts:
-        return df.limit(0).select(F.lit("").alias("column_name"), F.lit(False).alias("holds_dates"))
-    return labelled_union(verdicts, "column_name")
+        return first.agg(F.bool_and(parse_date(F.col("text")).isNotNull())).first()[0]
+
+    texts = [name for name, kind in df.dtypes if kind == "string"] if cols is None else cols
+    verdicts = for_each(df.sparkSession, starts_with_dates, texts)
+    return [name for name in texts if verdicts[name]]
+
+
+def _mixed_time_columns(tables: Tables, profile: DataFrame) -> list[int]:
+    """Row order matters only in columns that mix dates with other text; only those are reread."""
+
+    def is_time(column: Row) -> bool:
+        return bool(detect_time_columns(tables[column.table_name], [column.column_name]))
+
+    mixed = profile.where(F.col("distinct_dates").between(1, F.col("distinct_count") - 1)).collect()
+    verdicts = for_each(profile.sparkSession, is_time, mixed)
+    return [column.column_id for column in mixed if verdicts[column]]
 
 
 def classify_columns(tables: Tables) -> DataFrame:
     """``column_profile`` with ``null_pct`` and ``inferred_type``, the role of each column."""
+    profile = materialize(column_profile(tables))
     family, distinct = F.col("family"), F.col("distinct_count")
+    only_dates = (distinct > 0) & (F.col("distinct_dates") == distinct)
+    starts_with_dates = F.col("column_id").isin(_mixed_time_columns(tables, profile))
     free_text = (distinct > MAX_TEXT_CATEGORIES) | (F.col("mean_length") > MAX_CATEGORY_LENGTH)
     role = (
-        F.when((family == "time") | F.col("holds_dates"), "Time")
+        F.when((family == "time") | only_dates | starts_with_dates, "Time")
         .when((family == "number") & (distinct <= MAX_NUMERIC_CATEGORIES), "Categorical (Numeric)")
         .when(family == "number", "Numerical")
         .when((family == "text") & free_text, "Text/ID")
         .when(family == "text", "Categorical")
         .otherwise(F.col("storage_type"))
     )
-    one_per_text_column = F.broadcast(per_table(tables, detect_time_columns))
-    return (
-        column_profile(tables)
-        .join(one_per_text_column, ["table_name", "column_name"], "left")
-        .withColumns({"inferred_type": role, "null_pct": percent("null_count", "row_count")})
-    )
+    null_pct = percent("null_count", "row_count")
+    return profile.withColumns({"inferred_type": role, "null_pct": null_pct})
 
 
 def schema_report(classified: DataFrame) -> DataFrame:
@@ -199,7 +230,7 @@ def table_overview(counts: DataFrame, sizes: DataFrame) -> DataFrame:
         F.count_if(F.col("null_count") > 0).cast("int").alias("columns_with_missing"),
     )
     megabytes = sizes.select("table_name", F.round(F.col("bytes") / 1024**2, 2).alias("size_mb"))
-    return shapes.join(megabytes, "table_name", "left").orderBy(F.desc("row_count"), "table_name")
+    return sort_rows(shapes.join(megabytes, "table_name", "left"), ["row_count"], descending=True)
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -254,7 +285,8 @@ def _grain(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def grain_report(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Whether each table really has one row per supposed key, and which columns hold its time."""
-    return labelled_union({name: _grain(df, keys[name]) for name, df in tables.items()}, "table_name")
+    grains = {name: _grain(df, keys[name]) for name, df in tables.items()}
+    return labelled_union(grains, "table_name")
 
 
 def value_counts(columns: Tables) -> DataFrame:

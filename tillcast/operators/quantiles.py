@@ -16,6 +16,7 @@ from tillcast.functions.numbers import total
 from tillcast.operators.joins import attach, broadcast_if_small
 from tillcast.operators.ranking import running_total
 from tillcast.operators.reshape import stack
+from tillcast.sources.scratch import materialize
 
 FENCE_FACTOR = 1.5
 
@@ -72,8 +73,9 @@ def quartiles(df: DataFrame, col: str, keys: Sequence[str] = (), approx: bool =
 
 
 def _with_fences(stats: DataFrame, k: float) -> DataFrame:
-    reach = (F.col("q3") - F.col("q1")) * F.lit(Decimal(str(k)))
-    return stats.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * F.lit(Decimal(str(k)))
+    return stats.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach})
 
 
 def iqr_bounds(
@@ -87,7 +89,9 @@ def _is_outside(col: str) -> Column:
     return (F.col(col) < F.col("lower_fence")) | (F.col(col) > F.col("upper_fence"))
 
 
-def outside_fences(df: DataFrame, col: str, bounds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def outside_fences(
+    df: DataFrame, col: str, bounds: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
     """The rows strictly outside the given fences of their group, with both fences."""
     fences = bounds.select(*keys, "lower_fence", "upper_fence")
     return attach(df, fences, keys).where(_is_outside(col))
@@ -109,6 +113,16 @@ def flag_outliers(
     return fenced.withColumn("is_outlier", F.coalesce(_is_outside(col), F.lit(False)))
 
 
+def outlier_counts(
+    df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = (), approx: bool = False
+) -> DataFrame:
+    """``iqr_bounds`` with the exact number of values strictly outside the reported fences."""
+    values = materialize(df.where(filled(col)).select(*keys, col))
+    bounds = broadcast_if_small(iqr_bounds(values, col, k, keys, approx))
+    outliers = F.count_if(_is_outside(col)).alias("outlier_count")
+    return attach(values, bounds, keys).groupBy(*bounds.columns).agg(outliers)
+
+
 def box_stats(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
     """The figures of a box plot: quartiles, the extreme values within the fences, outliers."""
     distribution = value_distribution(df, col, keys)
@@ -142,5 +156,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     one_per_column = quartiles(cells, "value", ["column_name"]).drop("value_count")
     summary = df.agg(stack("column_name", moments))
     return summary.join(F.broadcast(one_per_column), "column_name", "left").select(
-        "column_name", "value_count", "mean_value", "std_dev", "min_value", "q1", "q2", "q3", "max_value"
+        "column_name",
+        "value_count",
+        "mean_value",
+        "std_dev",
+        "min_value",
+        "q1",
+        "q2",
+        "q3",
+        "max_value",
     )

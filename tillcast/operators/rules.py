@@ -72,7 +72,9 @@ def delivered_before_ship(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def parcel_violations(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per parcel and date rule that it breaks, with ``days_early``, from a single join."""
-    checks = {rule.name: {"days_early": F.datediff(rule.floor, rule.value)} for rule in PARCEL_RULES}
+    checks = {
+        rule.name: {"days_early": F.datediff(rule.floor, rule.value)} for rule in PARCEL_RULES
+    }
     return (
         dated_parcels(shipments, orders)
         .select("*", stack("rule_name", checks))
@@ -87,7 +89,9 @@ def rule_summary(subjects: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     for rule in rules:
         tally = {"checked": F.count("*"), "violations": F.count_if(rule.is_broken())}
         counts.setdefault(rule.subject, {})[rule.name] = tally
-    summary = union_all(subjects[name].agg(stack("rule_name", rows)) for name, rows in counts.items())
+    summary = union_all(
+        subjects[subject].agg(stack("rule_name", rows)) for subject, rows in counts.items()
+    )
     passed = F.col("checked") - F.col("violations")
     return summary.withColumn("pass_pct", ratio(100 * passed, "checked"))
 

@@ -110,7 +110,10 @@ def region_comovement(master: DataFrame) -> DataFrame:
         first.join(second, "month_end")
         .where(F.col("region_a") < F.col("region_b"))
         .groupBy("region_a", "region_b")
-        .agg(F.count("*").alias("month_count"), correlation("sales_a", "sales_b").alias("correlation"))
+        .agg(
+            F.count("*").alias("month_count"),
+            correlation("sales_a", "sales_b").alias("correlation"),
+        )
     )
 
 
@@ -128,7 +131,8 @@ def profit_trend(ledger: DataFrame, date: str, keys: Sequence[str] = ()) -> Data
     )
     own_months = Window.partitionBy(*keys)
     revenue, margin = F.col("revenue").cast("double"), F.col("gross_margin")
-    flag = (revenue > F.median(revenue).over(own_months)) & (margin < F.median(margin).over(own_months))
+    is_high = revenue > F.median(revenue).over(own_months)
+    flag = is_high & (margin < F.median(margin).over(own_months))
     return months.withColumn("high_revenue_low_margin", F.coalesce(flag, F.lit(False)))
 
 
@@ -150,7 +154,8 @@ def order_kpis(
 def _category_years(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per year and category. An order is counted under its first category only."""
     categories = products.where(filled("category")).select("product_id", "category")
-    baskets = line_totals(regular_lines(items).join(categories, "product_id"), "order_id", "category")
+    lines = regular_lines(items).join(categories, "product_id")
+    baskets = line_totals(lines, "order_id", "category")
     dated = baskets.join(orders.where(filled("order_date")), "order_id")
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     return (
@@ -190,7 +195,8 @@ def revenue_drivers(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         *[F.sum(name).alias(name) for name in figures],
         F.sum(F.coalesce(at_old_price, F.col("gross_now").cast("double"))).alias("gross_at_old"),
     )
-    net_before, kept_before = F.col("net_before").cast("double"), ratio("net_before", "gross_before")
+    net_before = F.col("net_before").cast("double")
+    kept_before = ratio("net_before", "gross_before")
     net_after = {
         "start": net_before,
         "orders": net_before * ratio("orders_now", "orders_before"),

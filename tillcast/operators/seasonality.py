@@ -49,7 +49,9 @@ def decompose_additive(
     )
 
 
-def seasonality_index(series: DataFrame, date: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def seasonality_index(
+    series: DataFrame, date: str, value: str, keys: Sequence[str] = ()
+) -> DataFrame:
     """The mean of each month (1-12) and weekday (Monday is 0) over the mean of all days."""
     slots = {"month": {"slot": F.month(date)}, "weekday": {"slot": F.weekday(date)}}
     sums = (
@@ -99,7 +101,9 @@ def _partial_autocorrelations(acf: Column) -> Column:
         )
 
     nothing = F.array().cast("array<double>")
-    start = F.struct(nothing.alias("weights"), F.lit(1.0).alias("variance"), nothing.alias("partials"))
+    start = F.struct(
+        nothing.alias("weights"), F.lit(1.0).alias("variance"), nothing.alias("partials")
+    )
     return F.aggregate(acf, start, extend, lambda state: state["partials"])
 
 

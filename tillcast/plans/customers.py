@@ -10,8 +10,8 @@ SEGMENT_DIMENSIONS = ("age_group", "gender", "acquisition_channel")
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's orders, spend and average order value, ranked by spend."""
-    catalog = Catalog(spark, data_dir)
-    return customers.customer_value(catalog.distinct("order_items"), catalog.distinct("shop_orders"))
+    table = Catalog(spark, data_dir).distinct
+    return customers.customer_value(table("order_items"), table("shop_orders"))
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,10 @@ def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value, repeat rate and spend by age group, gender and acquisition channel."""
-    tables = map(Catalog(spark, data_dir).distinct, ("order_items", "shop_orders", "shop_customers"))
-    return customers.segment_performance(*tables, SEGMENT_DIMENSIONS)
+    table = Catalog(spark, data_dir).distinct
+    return customers.segment_performance(
+        table("order_items"), table("shop_orders"), table("shop_customers"), SEGMENT_DIMENSIONS
+    )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

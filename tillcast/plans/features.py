@@ -23,10 +23,12 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_features(days, "sale_date", "revenue", keys=STORE)
 
 
-def calendar_features(spark: SparkSession, data_dir: str, holidays: Holidays = HOLIDAYS) -> DataFrame:
+def calendar_features(
+    spark: SparkSession, data_dir: str, holidays: Holidays = HOLIDAYS
+) -> DataFrame:
     """Each store's day with its calendar fields and its weekend and holiday flags."""
-    days = features.calendar_features(clean_ledger(spark, data_dir), "sale_date", holidays, BASE_YEAR)
-    return days.select(
+    days = clean_ledger(spark, data_dir)
+    return features.calendar_features(days, "sale_date", holidays, BASE_YEAR).select(
         *STORE,
         "sale_date",
         "revenue",
@@ -47,4 +49,5 @@ def promo_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     products = Catalog(spark, data_dir).raw("products")
     categories = products.where(filled("category")).select("category").distinct()
     days = categories.withColumn("feature_date", Period(FIRST_TRADING_DAY, HORIZON.last).each_day())
-    return campaigns.promo_features(days, "feature_date", clean_promotions(spark, data_dir), "category")
+    campaign_list = clean_promotions(spark, data_dir)
+    return campaigns.promo_features(days, "feature_date", campaign_list, "category")

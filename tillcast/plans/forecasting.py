@@ -11,6 +11,7 @@ from tillcast.business import (
     HORIZON,
     LEDGER_MEASURES,
 )
+from tillcast.functions.numbers import MONEY
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
 from tillcast.operators.reshape import stack
@@ -18,11 +19,20 @@ from tillcast.operators.sales import daily_panel
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
+from tillcast.sources.scratch import materialize
+
+
+def company_days(days: DataFrame) -> DataFrame:
+    """Revenue and cost per date over all stores, stored because a fit reads it several times."""
+    sums = [F.sum(F.col(measure).cast(MONEY)).alias(measure) for measure in LEDGER_MEASURES]
+    return materialize(days.groupBy("sale_date").agg(*sums))
 
 
 def fit_stores(days: DataFrame) -> SeasonalBaseline:
     """The baseline of each store's revenue and cost."""
-    return SeasonalBaseline.fit(days, "sale_date", LEDGER_MEASURES, FIRST_FULL_YEAR, BASE_YEAR, STORE)
+    return SeasonalBaseline.fit(
+        days, "sale_date", LEDGER_MEASURES, FIRST_FULL_YEAR, BASE_YEAR, STORE
+    )
 
 
 def growth_and_base_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +46,12 @@ def growth_and_base_level(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for measure in LEDGER_MEASURES
     }
-    return fit_stores(clean_ledger(spark, data_dir)).levels.select(*STORE, stack("measure", figures))
+    model = fit_stores(clean_ledger(spark, data_dir))
+    return model.levels.select(*STORE, stack("measure", figures))
 
 
 def normalized_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's day relative to the mean of its year, which makes stores and years comparable."""
+    """Each store's day over the mean of its year, which makes stores and years comparable."""
     days = clean_ledger(spark, data_dir)
     return baseline.normalize_by_year(days, "sale_date", LEDGER_MEASURES, STORE)
 
@@ -62,10 +73,19 @@ def baseline_backcast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.drop("mae")
 
 
+def company_backcast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same error for the baseline of the company's total, the model behind the submission."""
+    days = company_days(clean_ledger(spark, data_dir))
+    model = SeasonalBaseline.fit(days, "sale_date", LEDGER_MEASURES, FIRST_FULL_YEAR, BASE_YEAR)
+    fitted = baseline.backcast(model, days, "sale_date", BACKCAST_YEARS)
+    return evaluation.mape_by_measure(fitted, LEDGER_MEASURES)
+
+
 def forecast_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's error on each of four years, fitted on the store's earlier years alone."""
+    days = clean_ledger(spark, data_dir)
     predictions = baseline.holdout_predictions(
-        clean_ledger(spark, data_dir), "sale_date", ["revenue"], FIRST_FULL_YEAR, HOLDOUT_YEARS, STORE
+        days, "sale_date", ["revenue"], FIRST_FULL_YEAR, HOLDOUT_YEARS, STORE
     )
     errors = evaluation.mape(predictions, "revenue", "revenue_predicted", [*STORE, "test_year"])
     return errors.where(F.col("scored_days") > 0).drop("zero_days")
@@ -75,5 +95,7 @@ def hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net sales forecast per region and category, with totals that are the sums of those."""
     keys = ("region", "category")
     panel = daily_panel(sales_lines(Catalog(spark, data_dir)), *keys)
-    model = SeasonalBaseline.fit(panel, "order_date", ["net_sales"], FIRST_FULL_YEAR, BASE_YEAR, keys)
+    model = SeasonalBaseline.fit(
+        panel, "order_date", ["net_sales"], FIRST_FULL_YEAR, BASE_YEAR, keys
+    )
     return baseline.bottom_up_forecast(model, HORIZON).withColumnRenamed("net_sales", "forecast")

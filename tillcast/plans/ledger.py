@@ -22,7 +22,8 @@ def decompose_store_revenue(days: DataFrame) -> DataFrame:
 
 def ledger_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each store's series lacks. Here copies count, because they can hide a gap."""
-    return timeseries.date_coverage(Catalog(spark, data_dir).raw("daily_ledger"), "sale_date", STORE)
+    delivered = Catalog(spark, data_dir).raw("daily_ledger")
+    return timeseries.date_coverage(delivered, "sale_date", STORE)
 
 
 def ledger_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def ledger_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue and cost per week, with 0 for a week without bookings."""
-    return timeseries.resample_weekly(clean_ledger(spark, data_dir), "sale_date", LEDGER_MEASURES, STORE)
+    days = clean_ledger(spark, data_dir)
+    return timeseries.resample_weekly(days, "sale_date", LEDGER_MEASURES, STORE)
 
 
 def weekly_revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def weekly_revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 
 def company_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, yearly season and residual of weekly revenue and cost, summed over all stores."""
-    amounts = clean_ledger(spark, data_dir).unpivot("sale_date", LEDGER_MEASURES, "measure", "amount")
+    days = clean_ledger(spark, data_dir)
+    amounts = days.unpivot("sale_date", LEDGER_MEASURES, "measure", "amount")
     weekly = timeseries.resample_weekly(amounts, "sale_date", ["amount"], ["measure"])
     return seasonality.decompose_additive(weekly, "week_end", "amount", keys=["measure"])
 
@@ -62,7 +65,8 @@ def monthly_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month and weekday compares with the store's mean day."""
-    return seasonality.seasonality_index(clean_ledger(spark, data_dir), "sale_date", "revenue", STORE)
+    days = clean_ledger(spark, data_dir)
+    return seasonality.seasonality_index(days, "sale_date", "revenue", STORE)
 
 
 def weekday_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

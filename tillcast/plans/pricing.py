@@ -52,6 +52,12 @@ def review_prices(products: DataFrame) -> DataFrame:
     return cleaning.log_transform(flagged, "price")
 
 
+def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose price is unusual for their own category, if not for the whole range."""
+    products = _price_list(spark, data_dir).where(filled("category"))
+    return _as_doubles(quantiles.iqr_outliers(products, "price", keys=["category"]), *_FENCES)
+
+
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the list prices per category and, under null, of all products."""
     products = with_overall(_price_list(spark, data_dir), "category")
@@ -92,18 +98,6 @@ def approx_line_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of line values per category, and the exact count outside their fences."""
     catalog, keys = Catalog(spark, data_dir), ["category"]
     categories = catalog.lookup("products", "category").where(filled("category"))
-    lines, delivered = (
-        items_with_products(_with_net(items), categories)
-        for items in (catalog.distinct("order_items"), catalog.raw("order_items"))
-    )
-    # Stored once: a second run of the sketch could give other fences than the ones reported.
-    bounds = broadcast_if_small(quantiles.iqr_bounds(lines, "net", keys=keys, approx=True))
-    outliers = quantiles.outside_fences(delivered, "net", bounds, keys).distinct()
-    counts = outliers.groupBy(*keys).count()
-    return _as_doubles(bounds.join(counts, keys, "left"), *_QUARTILES, *_FENCES).select(
-        *keys,
-        F.col("value_count").alias("line_count"),
-        *_QUARTILES,
-        *_FENCES,
-        F.zeroifnull("count").alias("outlier_count"),
-    )
+    lines = items_with_products(_with_net(catalog.distinct("order_items")), categories)
+    counts = quantiles.outlier_counts(lines, "net", keys=keys, approx=True)
+    return _as_doubles(counts, *_QUARTILES, *_FENCES).withColumnRenamed("value_count", "line_count")

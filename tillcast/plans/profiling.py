@@ -32,7 +32,8 @@ LINKS = (
 
 def table_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's nulls, distinct values and role: time, number, category or free text."""
-    return profiling.schema_report(profiling.classify_columns(Catalog(spark, data_dir).raw_tables()))
+    tables = Catalog(spark, data_dir).raw_tables()
+    return profiling.schema_report(profiling.classify_columns(tables))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

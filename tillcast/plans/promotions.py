@@ -13,7 +13,9 @@ from tillcast.plans.quality import clean_promotions
 from tillcast.sources.catalog import Catalog
 
 
-def overlay_campaigns(days: DataFrame, campaign_list: DataFrame, year: int = BASE_YEAR) -> DataFrame:
+def overlay_campaigns(
+    days: DataFrame, campaign_list: DataFrame, year: int = BASE_YEAR
+) -> DataFrame:
     """The stores' days of one year, each with the campaigns of that year that cover it."""
     tagged = campaigns.promo_overlay(days, "sale_date", campaign_list, Period.of_year(year))
     return tagged.select(*STORE, "sale_date", "promo_id", "promo_name", "revenue")

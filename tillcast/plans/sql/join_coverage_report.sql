@@ -26,7 +26,8 @@ UNION ALL
 SELECT 'order_items' AS child_table, 'product_id' AS key_column, 'products' AS parent_table,
     count(*) AS child_rows,
     count(*) FILTER (product_id IS NULL) AS null_key_rows,
-    count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM products)) AS unmatched_rows,
+    count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM products))
+        AS unmatched_rows,
     count(*) FILTER (product_id IN (SELECT product_id FROM products)) AS matched_rows,
     (SELECT count(*) FROM order_items JOIN products USING (product_id)) AS joined_rows
 FROM order_items
@@ -34,7 +35,8 @@ UNION ALL
 SELECT 'inventory' AS child_table, 'product_id' AS key_column, 'products' AS parent_table,
     count(*) AS child_rows,
     count(*) FILTER (product_id IS NULL) AS null_key_rows,
-    count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM products)) AS unmatched_rows,
+    count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM products))
+        AS unmatched_rows,
     count(*) FILTER (product_id IN (SELECT product_id FROM products)) AS matched_rows,
     (SELECT count(*) FROM inventory JOIN products USING (product_id)) AS joined_rows
 FROM inventory
@@ -50,7 +52,8 @@ UNION ALL
 SELECT 'shop_orders' AS child_table, 'customer_id' AS key_column, 'shop_customers' AS parent_table,
     count(*) AS child_rows,
     count(*) FILTER (customer_id IS NULL) AS null_key_rows,
-    count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM shop_customers)) AS unmatched_rows,
+    count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM shop_customers))
+        AS unmatched_rows,
     count(*) FILTER (customer_id IN (SELECT customer_id FROM shop_customers)) AS matched_rows,
     (SELECT count(*) FROM shop_orders JOIN shop_customers USING (customer_id)) AS joined_rows
 FROM shop_orders

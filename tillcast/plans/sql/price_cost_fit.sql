@@ -1,6 +1,7 @@
 -- The least-squares line of price on cost per category and, under null, overall.
 WITH priced AS (
-    SELECT category, price, cogs FROM products WHERE price + cogs IS NOT NULL AND category IS NOT NULL
+    SELECT category, price, cogs FROM products
+    WHERE price + cogs IS NOT NULL AND category IS NOT NULL
     UNION ALL
     SELECT NULL, price, cogs FROM products WHERE price + cogs IS NOT NULL
 )

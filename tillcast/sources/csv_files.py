@@ -44,7 +44,7 @@ def read_text_columns(spark: SparkSession, path: str, multiline: bool = True) ->
 def infer_types(texts: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that fits all of its values."""
     types = _INFERRED_TYPES
-    bits = [F.coalesce(F.bit_or(csv_text.type_bit(named(c), types)), F.lit(0)) for c in texts.columns]
+    bits = [F.zeroifnull(F.bit_or(csv_text.type_bit(named(c), types))) for c in texts.columns]
     names = texts.agg(F.array(*bits).alias("bits")).select(
         F.transform("bits", lambda column_bits: csv_text.common_type(column_bits, types))
     )
@@ -80,7 +80,7 @@ def read_table(
 
 
 def read_series(spark: SparkSession, path: str, date_col: str) -> DataFrame:
-    """Read a CSV of dated values: ``date_col`` must hold dates, and the other types are inferred."""
+    """Read a CSV of dated values: ``date_col`` must hold dates; the other types are inferred."""
     table = read_table(spark, path, multiline=False)
     if dict(table.dtypes).get(date_col) in ("date", "timestamp_ntz"):
         return table.withColumn(date_col, named(date_col).cast("date"))
@@ -119,7 +119,7 @@ def discover_tables(
 
 
 def export_folder(output_dir: str, name: str) -> str:
-    """A new, time-stamped path in ``output_dir``, so that an export never disturbs an earlier one."""
+    """A new, time-stamped path in ``output_dir``, so that no export disturbs an earlier one."""
     stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%SZ")
     return filesystem.child(output_dir, f"{name}-{stamp}-{uuid4().hex[:8]}")
 

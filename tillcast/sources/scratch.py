@@ -3,6 +3,7 @@
 import re
 import tempfile
 from threading import Lock
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if context.getCheckpointDir() is None:
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        registered = context.getCheckpointDir()
+        if configured:
+            if not registered or urlsplit(configured).path.strip("./") not in registered:
+                context.setCheckpointDir(configured)
+            return configured
+        if not registered:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillcast-"))
-        return configured or context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,7 +10,13 @@ from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.sources.stored import StoredTable
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
+from tillcast.streaming.runtime import (
+    StreamOptions,
+    first_arrivals,
+    keep_summed,
+    output_table,
+    read_inbox,
+)
 
 _KEYS = ("order_date", "region", "category")
 
@@ -18,8 +24,9 @@ _KEYS = ("order_date", "region", "category")
 def _order_places(catalog: Catalog) -> DataFrame:
     """Each order's date and region, written once so that no batch has to derive them again."""
     located = star.orders_with_geography(catalog.distinct("shop_orders"), catalog.raw("zip_areas"))
-    places = located.select("order_id", "order_date", "region").where(filled("order_date", "region"))
-    return StoredTable(catalog.spark, fresh_folder(catalog.spark, "order-places")).replace(places).read()
+    places = located.select("order_id", "order_date", "region")
+    table = StoredTable(catalog.spark, fresh_folder(catalog.spark, "order-places"))
+    return table.replace(places.where(filled(*places.columns))).read()
 
 
 def start_daily_sales(
@@ -34,11 +41,15 @@ def start_daily_sales(
     Orders, products and zip codes are taken from ``data_dir`` as they are at the start.
     """
     catalog = Catalog(spark, data_dir)
-    lines = sales.valued_lines(read_inbox(spark, inbox, "order_items", options)).distinct()
     categories = catalog.lookup("products", "category").where(filled("category"))
-    placed = star.items_with_products(lines, categories).join(_order_places(catalog), "order_id")
-    totals = sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
-    return keep_upserted(totals, _KEYS, "order_date", output_dir, options)
+    places = _order_places(catalog)
+
+    def totals(lines: DataFrame) -> DataFrame:
+        placed = star.items_with_products(lines, categories).join(places, "order_id")
+        return sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
+
+    lines = first_arrivals(sales.valued_lines(read_inbox(spark, inbox, "order_items", options)))
+    return keep_summed(lines, totals, _KEYS, "order_date", output_dir, options)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
+from tillcast.streaming.runtime import (
+    StreamOptions,
+    first_arrivals,
+    keep_upserted,
+    output_table,
+    read_inbox,
+)
 
 _KEYS = (*STORE, "month_end")
 
@@ -24,7 +30,9 @@ def store_baseline(
 ) -> None:
     """Fit each store's revenue on its days up to the end of ``base_year``, and save the model."""
     history = clean_ledger(spark, data_dir).where(F.col("sale_date") <= date(base_year, 12, 31))
-    model = SeasonalBaseline.fit(history, "sale_date", ["revenue"], FIRST_FULL_YEAR, base_year, STORE)
+    model = SeasonalBaseline.fit(
+        history, "sale_date", ["revenue"], FIRST_FULL_YEAR, base_year, STORE
+    )
     model.save(model_dir)
 
 
@@ -41,10 +49,10 @@ def start_forecast_error_monitor(
         read_inbox(spark, inbox, "daily_ledger", options)
         .where((F.col("sale_date") > date(model.base_year, 12, 31)) & (F.col("revenue") != 0))
         .select(*STORE, "sale_date", "revenue")
-        .dropDuplicates([*STORE, "sale_date"])
+        .transform(first_arrivals, [*STORE, "sale_date"])
     )
     scored = model.predict(actuals, "sale_date").withColumn("month_end", F.last_day("sale_date"))
-    errors = mape(scored, "revenue", "revenue_predicted", _KEYS).select(*_KEYS, "scored_days", "mape")
+    errors = mape(scored, "revenue", "revenue_predicted", _KEYS).drop("zero_days", "mae")
     return keep_upserted(errors, _KEYS, "month_end", output_dir, options)
 
 

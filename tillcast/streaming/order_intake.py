@@ -10,7 +10,7 @@ from tillcast.sources.filesystem import child
 from tillcast.sources.schemas import TABLES
 from tillcast.sources.scratch import fresh_folder
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, read_inbox, start
+from tillcast.streaming.runtime import StreamOptions, first_arrivals, read_inbox, start
 
 _SCHEMA = StructType([*TABLES["shop_orders"].schema, StructField("delay_days", IntegerType())])
 
@@ -19,8 +19,9 @@ def start_order_intake(
     spark: SparkSession, inbox: str, output_dir: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Append the orders not seen before to a Parquet table, through Spark's exactly-once sink."""
-    orders = read_inbox(spark, inbox, "shop_orders", options).dropDuplicates(["order_id"])
-    delayed = orders.withColumn("delay_days", F.datediff(F.col("loaded_at").cast("date"), "order_date"))
+    orders = first_arrivals(read_inbox(spark, inbox, "shop_orders", options), ["order_id"])
+    delay = F.datediff(F.col("loaded_at").cast("date"), "order_date")
+    delayed = orders.withColumn("delay_days", delay)
     writer = delayed.writeStream.format("parquet").option("path", child(output_dir, "table"))
     return start(spark, writer, output_dir, options)
 

@@ -32,6 +32,6 @@ def replay(catalog: Catalog, tables: Sequence[str], folder: str) -> StreamOption
         files, rows = max(files, len(delivered.inputFiles())), max(rows, delivered.count())
     most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return StreamOptions(
-        files_per_batch=math.ceil(files / DELIVERIES),
+        files_per_batch=min(math.ceil(files / DELIVERIES), StreamOptions.files_per_batch),
         state_partitions=min(math.ceil(rows / ROWS_PER_STATE_PARTITION), most_partitions),
     )

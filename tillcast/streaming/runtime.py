@@ -1,13 +1,15 @@
-"""What all streams share: reading an inbox, starting with durable state, and applying batches once."""
+"""What all streams share: reading an inbox, durable state, and applying each batch once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
 from tillcast.sources.schemas import TABLES
 from tillcast.sources.stored import Notes, StoredTable
@@ -48,11 +50,34 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, options: StreamOptio
     )
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream that have not come before, judged by ``key`` or by all columns.
+
+    Unlike its batch form, streaming deduplication shuffles every copy to the task that holds its
+    state. So copies are first dropped within each Arrow batch, and a flood of them stays spread.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(list(key or rows.columns))
+
+
 def output_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table that the stream writing to ``output_dir`` keeps up to date."""
     return StoredTable(spark, child(output_dir, "table"))
 
 
+def fixed_at_first_start(spark: SparkSession, output_dir: str, name: str, value: int) -> int:
+    """A number that shapes a stream's state: ``value`` at the first start, and that ever after."""
+    path = child(output_dir, "settings", name)
+    if not filesystem.exists(spark, path):
+        filesystem.create_text(spark, path, str(value))
+    return int(filesystem.read_text(spark, path))
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -95,7 +120,9 @@ def _once_per_batch(
         table = output_table(batch.sparkSession, output_dir)
         last_applied = table.notes().get("batch_id", -1)
         if batch_id == last_applied + 1:
-            merge(table, batch, {"batch_id": batch_id})
+            # Spark turns adaptive execution off for a stateful stream, but the merge has no state.
+            with _session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                merge(table, batch, {"batch_id": batch_id})
         elif batch_id == last_applied:
             # The rows are in the table, but the stream's state advances only if they are read.
             batch.write.format("noop").mode("append").save()
@@ -118,28 +145,30 @@ def keep_upserted(
     def upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
         table.upsert(changed, keys, notes)
 
-    writer = totals.writeStream.outputMode("update")
-    return start(spark, writer.foreachBatch(_once_per_batch(output_dir, upsert)), output_dir, options)
+    apply_batch = _once_per_batch(output_dir, upsert)
+    writer = totals.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return start(spark, writer, output_dir, options)
 
 
 def keep_summed(
     rows: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     date: str,
     output_dir: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Start a stream that adds the sums per ``date`` of each batch of new rows to its table.
+    """Start a stream that adds the sums per key of each batch of new rows to its table.
 
-    This is for rows that come out of a join of two streams, which Spark can't aggregate further
-    without a watermark.
+    ``summarize`` runs as a batch query. So it may follow a join of two streams, and its own joins
+    get adaptive execution, which splits hot keys.
     """
     spark, schema = rows.sparkSession, summarize(rows).schema
     output_table(spark, output_dir).create_if_missing(schema, date)
-    sums = {name: F.sum for name in schema.names if name != date}
+    sums = {name: F.sum for name in schema.names if name not in keys}
 
     def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        table.accumulate(summarize(batch), [date], sums, notes)
+        table.accumulate(summarize(batch), keys, sums, notes)
 
     writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
     return start(spark, writer, output_dir, options)

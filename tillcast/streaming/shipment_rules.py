@@ -4,12 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.rules import PARCEL_RULES, dated_parcels
+from tillcast.operators.cleaning import parse_dates
+from tillcast.operators.rules import PARCEL_RULES, SHIPMENT_DATES
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, keep_summed, output_table, read_inbox
+from tillcast.streaming.runtime import (
+    StreamOptions,
+    first_arrivals,
+    fixed_at_first_start,
+    keep_summed,
+    output_table,
+    read_inbox,
+)
+
+SALTS = 4
+
+
+def _salted_join(shipments: DataFrame, orders: DataFrame, salts: int) -> DataFrame:
+    """Deal each order's parcels out to ``salts`` join keys, and offer the order under each."""
+    dealt = shipments.withColumn("salt", F.pmod(F.xxhash64(*shipments.columns), salts).cast("int"))
+    offered = orders.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    parcels = parse_dates(dealt, SHIPMENT_DATES, strict=False).drop("shipping_fee")
+    return parcels.join(offered, ["order_id", "salt"])
 
 
 def _monthly_counts(parcels: DataFrame) -> DataFrame:
@@ -25,12 +43,18 @@ def start_shipment_rule_monitor(
     order_inbox: str,
     output_dir: str,
     options: StreamOptions = StreamOptions(),
+    salts: int = SALTS,
 ) -> StreamingQuery:
-    """Count checked parcels and violations per order month. Either side may wait for the other."""
-    shipments = read_inbox(spark, shipment_inbox, "shipments", options).distinct()
+    """Count checked parcels and violations per order month. Either side may wait for the other.
+
+    The parcels of a giant order spread over ``salts`` tasks, at the price of keeping every order
+    that many times. Like the state partitions, the number is fixed at the first start.
+    """
+    salts = fixed_at_first_start(spark, output_dir, "salts", salts)
+    shipments = first_arrivals(read_inbox(spark, shipment_inbox, "shipments", options))
     orders = read_inbox(spark, order_inbox, "shop_orders", options).select("order_id", "order_date")
-    parcels = dated_parcels(shipments, orders.dropDuplicates(["order_id"]))
-    return keep_summed(parcels, _monthly_counts, "month_end", output_dir, options)
+    parcels = _salted_join(shipments, first_arrivals(orders, ["order_id"]), salts)
+    return keep_summed(parcels, _monthly_counts, ["month_end"], "month_end", output_dir, options)
 
 
 def stream_shipment_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.streaming.replay import replay
-from tillcast.streaming.runtime import StreamOptions, keep_upserted, output_table, read_inbox
+from tillcast.streaming.runtime import (
+    StreamOptions,
+    first_arrivals,
+    keep_upserted,
+    output_table,
+    read_inbox,
+)
 
 
 def start_weekly_revenue(
@@ -20,7 +26,7 @@ def start_weekly_revenue(
     """Upsert the Monday-to-Sunday weeks that each delivery changes, however old they are."""
     weeks = (
         read_inbox(spark, inbox, "daily_ledger", options)
-        .dropDuplicates(["store_id", "sale_date"])
+        .transform(first_arrivals, ["store_id", "sale_date"])
         .groupBy("store_id", week_end("sale_date").alias("week_end"))
         .agg(
             F.count("*").alias("day_count"),
