@@ -71,3 +71,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLES})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(awkward_dir: str, retail_dir: str, empty_dir: str) -> list[str]:
+    """All three sets of tables, for tests that go through them side by side."""
+    return [awkward_dir, retail_dir, empty_dir]
+
+
+@pytest.fixture(params=["awkward_dir", "retail_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of tables in turn."""
+    return request.getfixturevalue(request.param)

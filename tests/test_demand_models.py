@@ -37,9 +37,8 @@ def brute_force_effect(days, periods):
     return len(dates), int(flag.sum()), effect, 100 * float(np.expm1(effect))
 
 
-@pytest.mark.parametrize("tables", ["retail_dir", "awkward_dir", "empty_dir"])
-def test_campaign_effect_agrees_with_least_squares_on_all_days(spark, request, tables):
-    data_dir, stores = request.getfixturevalue(tables), defaultdict(list)
+def test_campaign_effect_agrees_with_least_squares_on_all_days(spark, data_dir):
+    stores = defaultdict(list)
     campaigns = query(data_dir, equivalent_sql(clean_promotions))
     periods = [(row[4], row[5]) for row in campaigns if row[-1] == "ok"]
     for store, day, revenue, _ in query(data_dir, "SELECT DISTINCT * FROM daily_ledger"):
@@ -85,9 +84,7 @@ def brute_force_demand(rows):
         yield product, day, demand, units + demand * out
 
 
-@pytest.mark.parametrize("tables", ["retail_dir", "awkward_dir"])
-def test_censored_demand_agrees_with_a_plain_loop(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_censored_demand_agrees_with_a_plain_loop(spark, data_dir):
     rows = query(
         data_dir,
         """SELECT DISTINCT product_id, category, month_end, units_sold, stockout_days
@@ -114,9 +111,7 @@ def test_hidden_stockout_days_are_found_and_their_demand_recovered(spark):
     assert {row[:2]: row.adjusted_units for row in rows} == pytest.approx(demand, rel=0.02)
 
 
-@pytest.mark.parametrize("tables", ["retail_dir", "awkward_dir", "empty_dir"])
-def test_imputation_keeps_every_sale_and_every_recorded_stockout_day(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_imputation_keeps_every_sale_and_every_recorded_stockout_day(spark, data_dir):
     rows = daily_stockout_imputation(spark, data_dir).collect()
     sales = query(
         data_dir,

@@ -14,11 +14,6 @@ from tillcast.plans.profiling import LARGE_TABLES, approx_distinct_profile, tabl
 from tillcast.sources.schemas import BUSINESS_TABLES, TABLES
 
 
-@pytest.fixture(params=["retail_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def columns_of(tables):
     return sorted((table, column) for table in tables for column in TABLES[table].schema.names)
 

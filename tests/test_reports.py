@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints, unscalable_steps
+from tillcast.concurrency import for_each
 from tillcast.reports import all_reports, equivalent_sql
 
 REPORTS = all_reports()
@@ -11,21 +12,17 @@ WITH_SQL = [name for name, report in REPORTS.items() if equivalent_sql(report)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_match_sql_with_a_plan_that_scales(spark, awkward_dir, monkeypatch, name):
-    checkpointed = record_checkpoints(monkeypatch)
-    result = REPORTS[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, equivalent_sql(REPORTS[name]))
-    assert [step for df in (*checkpointed, result) for step in unscalable_steps(plan_of(df))] == []
+def test_report_matches_its_sql_with_a_plan_that_scales(spark, data_dirs, monkeypatch, name):
+    report, checkpointed = REPORTS[name], record_checkpoints(monkeypatch)
 
+    def check(data_dir):
+        result = report(spark, data_dir)
+        assert_matches_sql(result, data_dir, equivalent_sql(report))
+        return result
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_retail_tables_match_sql(spark, retail_dir, name):
-    assert_matches_sql(REPORTS[name](spark, retail_dir), retail_dir, equivalent_sql(REPORTS[name]))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables_match_sql(spark, empty_dir, name):
-    assert_matches_sql(REPORTS[name](spark, empty_dir), empty_dir, equivalent_sql(REPORTS[name]))
+    results = for_each(spark, check, data_dirs).values()
+    plans = [plan_of(df) for df in (*checkpointed, *results)]
+    assert [step for plan in plans for step in unscalable_steps(plan)] == []
 
 
 def test_the_plan_check_notices_what_does_not_scale(spark):

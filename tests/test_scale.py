@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints
-from tillcast.operators.joins import attach, broadcast_if_small
+from tillcast.operators.joins import attach_stats
 from tillcast.plans.ledger import seasonality_index
 from tillcast.plans.promotions import promo_revenue_overlay
 from tillcast.plans.sales import monthly_sales_by_region
@@ -83,7 +83,7 @@ def test_statistics_are_broadcast_only_up_to_the_checked_size(spark, configure):
     configure(NO_BROADCAST)
     stats = spark.range(100).withColumn("mean", F.lit(1.0))
     for limit, is_broadcast in ((100, True), (99, False)):
-        joined = attach(spark.range(1000), broadcast_if_small(stats, limit), ["id"])
+        joined = attach_stats(spark.range(1000), stats, ["id"], limit)
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 

@@ -1,7 +1,6 @@
 """CSV files, the catalog, the shared folder and stored tables."""
 
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -112,12 +111,11 @@ def test_reading_a_period_opens_only_its_years(table):
 
 
 def test_replacing_adds_no_rows_and_deletes_nothing(table, amounts):
-    earlier_reader = table.read()
+    earlier_reader, earlier_folders = table.read(), table.folders()
     table.replace(amounts((NEW, 9)), "day")
     assert_rows(table.read(), [(NEW, 9)])
     assert earlier_reader.count() == 3
-    (superseded,) = table.superseded()
-    assert all(Path(superseded).name in path for path in earlier_reader.inputFiles())
+    assert sorted(table.superseded()) == sorted(earlier_folders)
 
 
 def test_merges_rewrite_only_the_years_they_touch(table, amounts):
@@ -126,6 +124,7 @@ def test_merges_rewrite_only_the_years_they_touch(table, amounts):
     table.accumulate(amounts((NEW, 5), (None, 5)), ["day"], {"amount": F.sum})
     assert_rows(table.read(), [(OLD, 1), (NEW, 25), (None, 35), (date(2022, 1, 1), 40)])
     assert table.read(Period.of_year(2020)).inputFiles() == untouched
+    assert not any(folder.endswith("=2020") for folder in table.superseded())
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(table, amounts):

@@ -78,9 +78,8 @@ def brute_force_correlations(revenue):
             yield k, len(pairs[k]), float(acf[k]), float(pacf)
 
 
-@pytest.mark.parametrize("tables", ["retail_dir", "awkward_dir", "empty_dir"])
-def test_autocorrelation_agrees_with_solving_the_equations(spark, request, tables):
-    data_dir, stores = request.getfixturevalue(tables), defaultdict(dict)
+def test_autocorrelation_agrees_with_solving_the_equations(spark, data_dir):
+    stores = defaultdict(dict)
     for store, day, revenue, _ in query(data_dir, "FROM daily_ledger WHERE revenue IS NOT NULL"):
         stores[store][day] = revenue
     expected = [(s, *row) for s, days in stores.items() for row in brute_force_correlations(days)]

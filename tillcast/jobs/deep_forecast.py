@@ -12,8 +12,8 @@ from tillcast.models import sequence
 from tillcast.models.sequence import FUTURE_DAYS, FUTURE_WEEKS, SequenceModel
 from tillcast.operators import campaigns, features, inventory, sales
 from tillcast.operators.joins import attach
-from tillcast.operators.timeseries import fill_gaps
-from tillcast.plans.quality import clean_promotions
+from tillcast.operators.timeseries import date_span, fill_gaps
+from tillcast.plans.promotions import campaigns_between
 from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
@@ -35,13 +35,14 @@ def _hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     """The daily series of every level, running on past the last order date, and that date."""
     catalog = Catalog(spark, data_dir)
     sold = materialize(sales.daily_by_dimension(sales_lines(catalog), *_KEYS))
-    span = sold.agg(F.min("order_date"), F.max("order_date")).first()
-    first_day, last_day = (F.lit(day).cast("date") for day in span)
+    first_day, last_day = date_span(sold, "order_date")
+    span = first_day, F.date_add(last_day, FUTURE_DAYS)
+    campaign_list = campaigns_between(spark, data_dir, *span)
     stock, products = catalog.distinct("inventory"), catalog.distinct("products")
     leaves = (
         sold.withColumnRenamed("order_date", _DATE)
-        .transform(fill_gaps, _DATE, DAY, _KEYS, first_day, F.date_add(last_day, FUTURE_DAYS))
-        .transform(campaigns.promo_features, _DATE, clean_promotions(spark, data_dir), "category")
+        .transform(fill_gaps, _DATE, DAY, _KEYS, *span)
+        .transform(campaigns.promo_features, _DATE, campaign_list, "category")
         .transform(inventory.previous_month_stockouts, _DATE, stock, products)
     )
     levels = sales.hierarchy_totals(

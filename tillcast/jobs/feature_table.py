@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import campaigns, features, inventory, sales
-from tillcast.plans.quality import clean_promotions
+from tillcast.operators.timeseries import date_span
+from tillcast.plans.promotions import campaigns_between
 from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
@@ -18,11 +19,12 @@ _DATE = "feature_date"
 def _demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     days = sales.daily_panel(sales_lines(catalog), *_KEYS).withColumnRenamed("order_date", _DATE)
+    campaign_list = campaigns_between(spark, data_dir, *date_span(days, _DATE))
     stock, products = catalog.distinct("inventory"), catalog.distinct("products")
     return (
         days.transform(features.lag_features, _DATE, ["net_sales"], keys=_KEYS)
         .transform(features.rolling_features, _DATE, "net_sales", keys=_KEYS)
-        .transform(campaigns.promo_features, _DATE, clean_promotions(spark, data_dir), "category")
+        .transform(campaigns.promo_features, _DATE, campaign_list, "category")
         .transform(inventory.previous_month_stockouts, _DATE, stock, products)
         .select(
             *_KEYS,

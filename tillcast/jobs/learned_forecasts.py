@@ -4,6 +4,7 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.business import BASE_YEAR, HOLIDAYS, HORIZON, LEDGER_MEASURES
 from tillcast.concurrency import for_each
@@ -12,8 +13,9 @@ from tillcast.models import boosted_revenue, evaluation
 from tillcast.models.product_demand import product_demand_forecast
 from tillcast.operators.cleaning import slice_range
 from tillcast.operators.reshape import labelled_union
+from tillcast.operators.timeseries import date_span
 from tillcast.plans.ledger import STORE, clean_ledger
-from tillcast.plans.quality import clean_promotions
+from tillcast.plans.promotions import campaigns_between
 from tillcast.sources import csv_files
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.scratch import fresh_folder, materialize
@@ -25,7 +27,8 @@ TEST_START = date(BASE_YEAR, 1, 1)
 
 def boosted_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue in the last year, predicted a day ahead by a model of earlier years."""
-    days, campaigns = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
+    days = clean_ledger(spark, data_dir)
+    campaigns = campaigns_between(spark, data_dir, *date_span(days, "sale_date"))
     tested = materialize(
         boosted_revenue.next_day_forecast(
             days, "sale_date", "revenue", campaigns, HOLIDAYS, TEST_START, STORE
@@ -58,7 +61,9 @@ def write_boosted_forecast(
     The method is also tried on an equally long period that ends just before the horizon, with
     models that have not seen it. Returns that trial, and logs its MAPE.
     """
-    days, campaigns = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
+    days = clean_ledger(spark, data_dir)
+    first_day, _ = date_span(days, "sale_date")
+    campaigns = campaigns_between(spark, data_dir, first_day, F.lit(horizon.last))
     held_out = Period(horizon.first - timedelta(horizon.length), horizon.first - timedelta(1))
 
     def forecast(task: tuple[Period, str]) -> DataFrame:

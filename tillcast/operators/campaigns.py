@@ -44,6 +44,15 @@ def promo_overlay(series: DataFrame, date: str, campaigns: DataFrame, period: Pe
     return tagged.drop("start_date", "end_date")
 
 
+def clip_campaigns(campaigns: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The part of each campaign that lies between two days.
+
+    ``promo_features`` lists campaigns day by day, and an open-ended one may run to the year 9999.
+    """
+    ends = {"start_date": F.greatest("start_date", first), "end_date": F.least("end_date", last)}
+    return campaigns.where(filled(*ends)).withColumns(ends)
+
+
 def _campaign_days(campaigns: DataFrame, date: str, name: str, *by: Column) -> DataFrame:
     """One row per covered day and group, with the campaigns' figures in the struct ``name``."""
     largest = [

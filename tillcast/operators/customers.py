@@ -17,7 +17,7 @@ from tillcast.operators.profiling import distinct_sketch
 from tillcast.operators.quantiles import quartile, value_distribution
 from tillcast.operators.ranking import link_rows, rank_rows
 from tillcast.operators.sales import line_totals
-from tillcast.operators.timeseries import fill_gaps
+from tillcast.operators.timeseries import date_span, fill_gaps
 from tillcast.sources.scratch import materialize
 
 
@@ -108,7 +108,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .groupBy("cohort", "month_end")
         .agg(F.count("*").alias("active_customers"))
     )
-    last_month = scalar(activity, F.max("month_end"))
+    _, last_month = date_span(activity, "month_end")
     # Everyone is active in the month of their first order, so no month has more.
     size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return fill_gaps(activity, "month_end", MONTH, ["cohort"], last=last_month).select(

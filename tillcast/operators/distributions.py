@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
 from tillcast.functions.numbers import correlation, money_ratio, varies
-from tillcast.operators.joins import attach, broadcast_if_small
+from tillcast.operators.joins import attach_stats
 from tillcast.operators.reshape import with_overall
 
 HISTOGRAM_BINS = 30
@@ -34,26 +34,22 @@ def histogram(
     A bin holds its lower edge, and the last bin its upper edge too. A constant has one bin.
     """
     values = df.where(filled(col)).select(*keys, col)
-    ranges = broadcast_if_small(_ranges(values, col, keys))
     offset = money_ratio((F.col(col) - F.col("low")) * bins, F.col("high") - F.col("low"))
-    bin_no = F.least(F.floor(F.zeroifnull(offset)) + 1, F.lit(bins)).cast("int")
-    counted = attach(values, ranges, keys).select(
-        *keys, "low", "high", bin_no.alias("bin_no"), F.lit(1).alias("value_count")
+    own_bin = F.least(F.floor(F.zeroifnull(offset)) + 1, F.lit(bins)).cast("int")
+    counts = (
+        attach_stats(values, _ranges(values, col, keys), keys)
+        .groupBy(*keys, "low", "high", own_bin.alias("bin_no"))
+        .count()
+        .groupBy(*keys, "low", "high")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("by_bin"))
     )
-    last_bin = F.when(F.col("low") < F.col("high"), bins).otherwise(1)
-    each_bin = F.explode(F.sequence(F.lit(1), last_bin))
-    every_bin = ranges.select("*", each_bin.alias("bin_no"), F.lit(0).alias("value_count"))
-    return (
-        counted.unionByName(every_bin)
-        .groupBy(*keys, "low", "high", "bin_no")
-        .agg(F.sum("value_count").alias("value_count"))
-        .select(
-            *keys,
-            "bin_no",
-            _along_range(F.col("bin_no") - 1, bins).alias("lower_edge"),
-            _along_range(F.col("bin_no"), bins).alias("upper_edge"),
-            "value_count",
-        )
+    bin_no, last_bin = F.col("bin_no"), F.when(F.col("low") < F.col("high"), bins).otherwise(1)
+    return counts.withColumn("bin_no", F.explode(F.sequence(F.lit(1), last_bin))).select(
+        *keys,
+        bin_no,
+        _along_range(bin_no - 1, bins).alias("lower_edge"),
+        _along_range(bin_no, bins).alias("upper_edge"),
+        F.zeroifnull(F.try_element_at("by_bin", bin_no)).alias("value_count"),
     )
 
 
@@ -73,7 +69,7 @@ def density_curve(
     bandwidth = F.stddev_samp(col) * F.count("*") ** -0.2
     shapes = _ranges(values, col, keys, F.count("*").alias("n"), bandwidth.alias("bandwidth"))
     terms = (
-        attach(values.groupBy(*keys, col).count(), broadcast_if_small(shapes), keys)
+        attach_stats(values.groupBy(*keys, col).count(), shapes, keys)
         .where(F.col("low") < F.col("high"))
         .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
     )

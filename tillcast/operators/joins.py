@@ -13,15 +13,6 @@ from tillcast.sources.scratch import materialize
 BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(stats: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute per-group statistics once, count them, and broadcast them only if they are few.
-
-    Beyond the limit they are joined by a shuffle, in which Spark splits hot keys.
-    """
-    stored = materialize(stats)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def scalar(df: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole frame, as a column that any other frame can use."""
     return df.agg(aggregate).scalar()
@@ -41,6 +32,20 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFra
     return df.join(stats.withColumnsRenamed(theirs), same_group, "left").drop(*theirs.values())
 
 
+def attach_stats(
+    df: DataFrame, stats: DataFrame, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """``attach`` for a large ``df`` and an aggregate whose size Spark can't foresee.
+
+    The aggregate is computed once, counted, and broadcast only up to ``max_rows``. Beyond that it
+    is joined by a shuffle, in which Spark splits hot keys.
+    """
+    stored = materialize(stats)
+    if keys and stored.count() <= max_rows:
+        stored = F.broadcast(stored)
+    return attach(df, stored, keys)
+
+
 def join_intervals(
     df: DataFrame, date: str, intervals: DataFrame, start: str, end: str, how: str = "inner"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.amounts import net_amount
 from tillcast.functions.columns import filled
 from tillcast.functions.numbers import MONEY_TOTAL, money_ratio, money_total, ratio, total
-from tillcast.operators.joins import attach, broadcast_if_small
+from tillcast.operators.joins import attach_stats
 from tillcast.operators.ranking import rank_rows
 from tillcast.operators.sales import line_totals
 from tillcast.sources.scratch import materialize
@@ -99,7 +99,7 @@ def return_reasons(returns: DataFrame, products: DataFrame, by: Sequence[str]) -
     # Reasons may be free text, so a segment's total is joined back and not taken from a window.
     segment = ["dimension", "segment"]
     totals = reasons.groupBy(*segment).agg(F.sum("return_count").alias("all_returns"))
-    return attach(reasons, broadcast_if_small(totals), segment).select(
+    return attach_stats(reasons, totals, segment).select(
         *reasons.columns, ratio("return_count", "all_returns").alias("share")
     )
 

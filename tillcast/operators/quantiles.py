@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled, named
 from tillcast.functions.numbers import total
-from tillcast.operators.joins import attach, broadcast_if_small
+from tillcast.operators.joins import attach_stats
 from tillcast.operators.ranking import running_total
 from tillcast.operators.reshape import stack
 from tillcast.sources.scratch import materialize
@@ -94,14 +94,14 @@ def outside_fences(
 ) -> DataFrame:
     """The rows strictly outside the given fences of their group, with both fences."""
     fences = bounds.select(*keys, "lower_fence", "upper_fence")
-    return attach(df, fences, keys).where(_is_outside(col))
+    return attach_stats(df, fences, keys).where(_is_outside(col))
 
 
 def iqr_outliers(
     df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = ()
 ) -> DataFrame:
     """The rows strictly outside the exact fences of their own group."""
-    return outside_fences(df, col, broadcast_if_small(iqr_bounds(df, col, k, keys)), keys)
+    return outside_fences(df, col, iqr_bounds(df, col, k, keys), keys)
 
 
 def flag_outliers(
@@ -109,7 +109,7 @@ def flag_outliers(
 ) -> DataFrame:
     """Every row with its group's fences and ``is_outlier``, which is false for a null value."""
     fences = iqr_bounds(df, col, k, keys).select(*keys, "lower_fence", "upper_fence")
-    fenced = attach(df, broadcast_if_small(fences), keys)
+    fenced = attach_stats(df, fences, keys)
     return fenced.withColumn("is_outlier", F.coalesce(_is_outside(col), F.lit(False)))
 
 
@@ -118,18 +118,18 @@ def outlier_counts(
 ) -> DataFrame:
     """``iqr_bounds`` with the exact number of values strictly outside the reported fences."""
     values = materialize(df.where(filled(col)).select(*keys, col))
-    bounds = broadcast_if_small(iqr_bounds(values, col, k, keys, approx))
+    bounds = iqr_bounds(values, col, k, keys, approx)
     outliers = F.count_if(_is_outside(col)).alias("outlier_count")
-    return attach(values, bounds, keys).groupBy(*bounds.columns).agg(outliers)
+    return attach_stats(values, bounds, keys).groupBy(*bounds.columns).agg(outliers)
 
 
 def box_stats(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
     """The figures of a box plot: quartiles, the extreme values within the fences, outliers."""
     distribution = value_distribution(df, col, keys)
-    bounds = broadcast_if_small(_with_fences(_quartiles(distribution, col, keys), FENCE_FACTOR))
+    bounds = _with_fences(_quartiles(distribution, col, keys), FENCE_FACTOR)
     inside = F.when(~_is_outside(col), F.col(col))
     return (
-        attach(distribution.select(*keys, col, "frequency"), bounds, keys)
+        attach_stats(distribution.select(*keys, col, "frequency"), bounds, keys)
         .groupBy(*keys, "value_count", "q1", "q2", "q3")
         .agg(
             F.min(inside).alias("whisker_low"),

@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import WEEK, Grain
 from tillcast.functions.numbers import money_ratio, total
-from tillcast.operators.joins import scalar
 from tillcast.sources.scratch import materialize
 
 
@@ -37,6 +36,13 @@ def totals_by(
     )
 
 
+def date_span(df: DataFrame, date: str) -> tuple[Column, Column]:
+    """The first and the last date of a frame, as constants; both are null without any date."""
+    ends = df.agg(F.unix_date(F.min(date)), F.unix_date(F.max(date))).first()
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in ends)
+    return first, last
+
+
 def fill_gaps(
     series: DataFrame,
     date: str,
@@ -74,8 +80,7 @@ def fill_gaps(
 def fill_panel(series: DataFrame, date: str, grain: Grain, keys: Sequence[str]) -> DataFrame:
     """``fill_gaps`` from the earliest to the latest date of all series, so that they line up."""
     stored = materialize(series)
-    first, last = scalar(stored, F.min(date)), scalar(stored, F.max(date))
-    return fill_gaps(stored, date, grain, keys, first, last)
+    return fill_gaps(stored, date, grain, keys, *date_span(stored, date))
 
 
 def resample_weekly(

@@ -1,13 +1,14 @@
 """Inputs for forecasting models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.business import BASE_YEAR, FIRST_TRADING_DAY, HOLIDAYS, HORIZON, LEDGER_MEASURES
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Holidays, Period
 from tillcast.operators import campaigns, features
 from tillcast.plans.ledger import STORE, clean_ledger
-from tillcast.plans.quality import clean_promotions
+from tillcast.plans.promotions import campaigns_between
 from tillcast.sources.catalog import Catalog
 
 
@@ -48,6 +49,7 @@ def promo_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that apply to each category on each day of the history and the horizon."""
     products = Catalog(spark, data_dir).raw("products")
     categories = products.where(filled("category")).select("category").distinct()
-    days = categories.withColumn("feature_date", Period(FIRST_TRADING_DAY, HORIZON.last).each_day())
-    campaign_list = clean_promotions(spark, data_dir)
+    period = Period(FIRST_TRADING_DAY, HORIZON.last)
+    days = categories.withColumn("feature_date", period.each_day())
+    campaign_list = campaigns_between(spark, data_dir, F.lit(period.first), F.lit(period.last))
     return campaigns.promo_features(days, "feature_date", campaign_list, "category")

@@ -9,7 +9,6 @@ from tillcast.functions.amounts import net_amount
 from tillcast.functions.columns import filled
 from tillcast.functions.numbers import MONEY_TOTAL
 from tillcast.operators import cleaning, distributions, ordering, quantiles
-from tillcast.operators.joins import broadcast_if_small
 from tillcast.operators.reshape import labelled_union, with_overall
 from tillcast.operators.star import items_with_products
 from tillcast.sources.catalog import Catalog
@@ -90,7 +89,7 @@ def line_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = quantiles.iqr_bounds(_with_net(catalog.distinct("order_items")), "net", keys=keys)
     # The second pass removes copies after its filter, so that it shuffles only the outliers.
     lines = _with_net(catalog.raw("order_items"))
-    outliers = quantiles.outside_fences(lines, "net", broadcast_if_small(bounds), keys).distinct()
+    outliers = quantiles.outside_fences(lines, "net", bounds, keys).distinct()
     return _as_doubles(outliers, *_FENCES).select("order_id", *keys, "quantity", "net", *_FENCES)
 
 

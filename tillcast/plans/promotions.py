@@ -1,6 +1,6 @@
 """Whether campaigns and holidays bring revenue, and at what margin. Copies count once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.business import BASE_YEAR, HOLIDAYS, NO_PROMO
@@ -8,11 +8,17 @@ from tillcast.functions.columns import filled
 from tillcast.functions.dates import Holidays, Period
 from tillcast.models.promo_effect import fit_promo_effect
 from tillcast.operators import campaigns, discounts
+from tillcast.operators.timeseries import date_span
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
 from tillcast.sources.catalog import Catalog
 
 
+def campaigns_between(spark: SparkSession, data_dir: str, first: Column, last: Column) -> DataFrame:
+    """The cleaned campaigns, cut to the days from ``first`` to ``last``."""
+    return campaigns.clip_campaigns(clean_promotions(spark, data_dir), first, last)
+
+
 def overlay_campaigns(
     days: DataFrame, campaign_list: DataFrame, year: int = BASE_YEAR
 ) -> DataFrame:
@@ -41,7 +47,8 @@ def holiday_uplift(spark: SparkSession, data_dir: str, holidays: Holidays = HOLI
 
 def promo_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift that a running campaign gives each store, net of trend, weekday and month."""
-    days, campaign_list = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
+    days = clean_ledger(spark, data_dir)
+    campaign_list = campaigns_between(spark, data_dir, *date_span(days, "sale_date"))
     flagged = campaigns.promo_features(days, "sale_date", campaign_list)
     return fit_promo_effect(flagged, "sale_date", "revenue", "has_promo", STORE)
 

@@ -7,8 +7,7 @@ rows. Nothing is ever deleted: ``superseded`` tells a retention job what may go.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.dates import Period
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
+from tillcast.sources.scratch import materialize
 
 Notes = Mapping[str, Any]
 
@@ -36,14 +36,6 @@ class _Commit:
     notes: dict[str, Any]
 
 
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def _period_of(date_column: str) -> Column:
     return F.coalesce(F.year(date_column).cast("string"), F.lit(_UNDATED))
 
@@ -86,9 +78,10 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that the table no longer uses. Ask only while no write is under way."""
-        in_use = self.folders()
-        written = filesystem.find(self.spark, self.path, "data-*")
-        return [e.path for e in written if not any(folder.startswith(e.path) for folder in in_use)]
+        in_use, written = set(self.folders()), []
+        for write in filesystem.find(self.spark, self.path, "data-*"):
+            written += filesystem.find(self.spark, write.path, f"{_PERIOD}=*") or [write]
+        return [folder.path for folder in written if folder.path not in in_use]
 
     def create_if_missing(self, schema: StructType, date_column: str) -> None:
         """Start an empty table, laid out by year, for ``upsert`` and ``accumulate`` to fill."""
@@ -141,11 +134,10 @@ class StoredTable:
         notes: Notes | None,
     ) -> None:
         """Rewrite the years that ``changes`` touches, and keep the folders of all others."""
-        previous = self._finished()
-        with _cached(changes) as new:
-            touched = new.agg(F.collect_set(_period_of(previous.date_column))).first()[0]
-            merged = combine(self._read_periods(previous, touched), new)
-            self._publish(merged, previous.date_column, notes, previous, kept=previous.folders)
+        previous, new = self._finished(), materialize(changes)
+        touched = new.agg(F.collect_set(_period_of(previous.date_column))).first()[0]
+        merged = combine(self._read_periods(previous, touched), new)
+        self._publish(merged, previous.date_column, notes, previous, kept=previous.folders)
 
     def _publish(
         self,
@@ -185,7 +177,11 @@ class StoredTable:
 
     def _read_periods(self, commit: _Commit, periods: Sequence[str]) -> DataFrame:
         folders = [child(self.path, commit.folders[p]) for p in periods if p in commit.folders]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit_path(self, number: int) -> str:
         return child(self.path, "_commits", f"{number:010d}.json")

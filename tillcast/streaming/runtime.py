@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -103,7 +106,7 @@ def start(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", child(output_dir, "checkpoint")).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    with _session_settings(spark, settings):
+    with _starting, _session_settings(spark, settings):
         return writer.start()
 
 
