@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints
 from tillcast.operators.joins import attach_stats
+from tillcast.operators.skew import HotKeys, join_lookup
 from tillcast.plans.ledger import seasonality_index
 from tillcast.plans.promotions import promo_revenue_overlay
-from tillcast.plans.sales import monthly_sales_by_region
 from tillcast.reports import all_reports, equivalent_sql
 from tillcast.sources.schemas import TABLES
 
@@ -26,38 +26,65 @@ def generate(spark, folder, name, rows, **columns):
     spark.range(rows).select(fields).write.parquet(f"{folder}/{name}.parquet")
 
 
-def test_a_hot_product_and_a_hot_order_are_both_split(spark, tmp_path, configure, monkeypatch):
-    generate(
-        spark,
-        tmp_path,
-        "order_items",
-        90_000,
-        order_id="if(id % 3 = 0, 0, id % 5000)",
-        product_id="if(id % 3 = 1, 0, id % 5000)",
-        quantity="1 + id % 5",
-        unit_price="abs(hash(id))",
-        discount_amount="id",
-    )
-    generate(spark, tmp_path, "products", 5000, product_id="id")
-    order_date = "date '2020-01-01' + int(id % 400)"
-    generate(spark, tmp_path, "shop_orders", 5000, order_id="id", order_date=order_date, zip="id")
-    generate(spark, tmp_path, "zip_areas", 5000, zip="id", region="id % 3")
-    # Spark's size limits are scaled down with the data; the rule that forces a split is off.
-    configure(
-        {
-            **NO_BROADCAST,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        }
-    )
-    checkpointed = record_checkpoints(monkeypatch)
-    result = monthly_sales_by_region(spark, tmp_path)
-    assert_matches_sql(result, tmp_path, equivalent_sql(monthly_sales_by_region))
-    split_on = re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(checkpointed[0]))
-    assert sorted(split_on) == ["order_id", "product_id"]
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """Tables in which a third of the lines are one product of one order, which has most parcels."""
+    folder = tmp_path_factory.mktemp("skewed")
+    pair = {"order_id": "if(id % 3 = 0, 0, id % 5000)", "product_id": "if(id % 3 = 0, 0, id % 700)"}
+    amounts = {"quantity": "1 + id % 5", "unit_price": "id % 97", "discount_amount": "id / 100"}
+    day = "date '2020-01-01' + int(id % 400)"
+    generate(spark, folder, "order_items", 60_000, **pair, **amounts, promo_id="id % 4")
+    generate(spark, folder, "order_returns", 900, **pair, return_id="id", return_quantity="1")
+    generate(spark, folder, "shipments", 30_000, order_id="3", ship_date=day, shipping_fee="id")
+    generate(spark, folder, "products", 700, product_id="id", category="id % 4", cogs="5")
+    generate(spark, folder, "shop_orders", 5000, order_id="id", order_date=day, zip="id % 9")
+    generate(spark, folder, "zip_areas", 9, zip="id", region="id % 3")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("name", "salted_keys"),
+    [
+        ("monthly_sales_by_region", {"order_id", "product_id"}),
+        ("revenue_drivers", {"product_id"}),
+        ("promo_vs_plain", {"order_id"}),
+        ("shipment_date_violations", {"order_id"}),
+    ],
+)
+def test_hot_keys_are_salted_without_changing_the_result(
+    spark, skewed_dir, configure, monkeypatch, name, salted_keys
+):
+    configure(NO_BROADCAST)
+    report, checkpointed = all_reports()[name], record_checkpoints(monkeypatch)
+    result = report(spark, skewed_dir)
+    assert_matches_sql(result, skewed_dir, equivalent_sql(report))
+    plans = "".join(map(plan_of, (*checkpointed, result)))
+    assert set(re.findall(r"Join\S* \[(\w+)#[^]]*_salt", plans)) == salted_keys
+
+
+@pytest.fixture
+def facts(spark):
+    """A third of the rows have key 7, and another third have no key."""
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id % 1000) END AS key"
+    return spark.range(60_000).selectExpr("id", key)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, facts, configure, how):
+    configure(NO_BROADCAST)
+    lookup = spark.range(500).selectExpr("id AS key", "-id AS value")
+    salted, plain = join_lookup(facts, lookup, "key", how=how), facts.join(lookup, "key", how)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).union(plain.exceptAll(salted)).isEmpty()
+
+
+def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(spark, facts, configure):
+    lookup = spark.range(500).toDF("key")
+    assert HotKeys(facts).salt(facts, lookup, ["key"]) == (facts, lookup, ["key"])
+    configure(NO_BROADCAST)
+    rows, repeated, keys = HotKeys(facts).salt(facts, lookup, ["key"])
+    assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] < 3000
+    assert repeated.count() == 499 + 8
 
 
 @pytest.mark.parametrize(
@@ -79,12 +106,13 @@ def test_results_hold_with_shuffled_joins_and_many_partitions(
     assert_matches_sql(report(spark, awkward_dir), awkward_dir, equivalent_sql(report))
 
 
-def test_statistics_are_broadcast_only_up_to_the_checked_size(spark, configure):
+def test_statistics_are_broadcast_up_to_a_checked_size_and_salted_beyond(facts, configure):
     configure(NO_BROADCAST)
-    stats = spark.range(100).withColumn("mean", F.lit(1.0))
-    for limit, is_broadcast in ((100, True), (99, False)):
-        joined = attach_stats(spark.range(1000), stats, ["id"], limit)
-        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    stats = facts.groupBy("key").count()
+    few, many = (attach_stats(facts, stats, ["key"], max_rows) for max_rows in (1001, 1000))
+    assert "BroadcastHashJoin" in plan_of(few)
+    assert "BroadcastHashJoin" not in plan_of(many) and "_salt" in plan_of(many)
+    assert few.exceptAll(many).union(many.exceptAll(few)).isEmpty()
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, retail_dir, configure):

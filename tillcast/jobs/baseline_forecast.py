@@ -38,7 +38,8 @@ def company_history(spark: SparkSession, history: DataFrame | str) -> DataFrame:
     columns or those of the submission file.
     """
     rows = history if isinstance(history, DataFrame) else _read_history(spark, str(history))
-    ledger = cleaning.parse_dates(rows.withColumnRenamed("Date", "sale_date"), ["sale_date"])
+    names = dict(zip(SUBMISSION_HEADER.values(), ("sale_date", *LEDGER_MEASURES), strict=True))
+    ledger = cleaning.parse_dates(rows.withColumnsRenamed(names), ["sale_date"])
     return company_days(cleaning.drop_duplicate_rows(ledger.where(filled("sale_date"))))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.operators import sales, star
+from tillcast.operators.skew import join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
@@ -30,8 +31,9 @@ def monthly_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
 def _load_totals(
     orders: DataFrame, items: DataFrame, products: DataFrame, geography: DataFrame
 ) -> DataFrame:
-    lines = items.distinct().join(products, "product_id", "left_semi")
-    located = star.orders_with_geography(orders.dropDuplicates(["order_id"]), geography)
+    lines = star.items_with_products(items.distinct(), products.select("product_id"))
+    regions = geography.select("zip", "region")
+    located = star.orders_with_geography(orders.dropDuplicates(["order_id"]), regions)
     return (
         sales.line_totals(lines, "order_id")
         .join(located.where(filled("order_date", "region")), "order_id")
@@ -89,9 +91,10 @@ def backfill_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     dimensions = catalog.raw("products"), catalog.raw("zip_areas")
     staging = fresh_folder(spark, "loads")
     orders, lines = (StoredTable(spark, child(staging, name)) for name in ("orders", "lines"))
-    orders.replace(catalog.lookup("shop_orders", "order_date", "zip", "loaded_at"), "loaded_at")
+    needed = ("order_id", "order_date", "zip", "loaded_at")
+    orders.replace(catalog.distinct("shop_orders").select(*needed), "loaded_at")
     load_times = orders.read().select("order_id", "loaded_at")
-    lines.replace(catalog.raw("order_items").join(load_times, "order_id"), "loaded_at")
+    lines.replace(join_lookup(catalog.distinct("order_items"), load_times, "order_id"), "loaded_at")
     schema = _load_totals(orders.read(), lines.read(), *dimensions).schema
     table.create_if_missing(schema, "month_end")
     for year in orders.years():

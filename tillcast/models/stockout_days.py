@@ -12,6 +12,7 @@ from tillcast.functions.columns import filled
 from tillcast.functions.dates import days_in_month
 from tillcast.functions.numbers import ratio
 from tillcast.operators.inventory import has_plausible_stockout
+from tillcast.operators.star import items_with_dates
 from tillcast.sources.scratch import materialize
 
 # A month's own rate of sales is blended with this many days at the product's long-run rate.
@@ -106,7 +107,7 @@ def impute_stockout_days(inventory: DataFrame, items: DataFrame, orders: DataFra
     """
     daily = materialize(
         items.where(filled("product_id") & (F.col("quantity") > 0))
-        .join(orders.where(filled("order_date")), "order_id")
+        .transform(items_with_dates, orders)
         .groupBy("product_id", F.col("order_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("units"))
     )

@@ -13,7 +13,7 @@ from tillcast.functions.numbers import ratio
 from tillcast.operators.cleaning import fill_defaults
 from tillcast.operators.products import return_totals, with_profit
 from tillcast.operators.sales import line_totals, regular_lines
-from tillcast.sources.scratch import materialize
+from tillcast.operators.skew import join_lookup
 
 # The upper ends of the bands of discount depth; one more band takes everything above.
 DEPTH_EDGES = ("0", "0.1", "0.2", "0.3", "0.5")
@@ -27,11 +27,9 @@ def _totals_with_returns(items: DataFrame, returns: DataFrame) -> DataFrame:
     row per product and code before the shuffle.
     """
     pair = ["order_id", "product_id"]
-    sold = fill_defaults(items.where(F.col("quantity") > 0), {"promo_id": NO_PROMO})
-    # Stored, so that it is shuffled afresh for the join and Spark can split a hot pair.
-    returned = materialize(return_totals(returns, *pair).drop("refunds"))
+    sold, returned = items.where(F.col("quantity") > 0), return_totals(returns, *pair)
+    lines = fill_defaults(join_lookup(sold, returned, *pair, how="left"), {"promo_id": NO_PROMO})
     returned_order = F.when(filled("returned_units"), F.col("order_id")).alias("order_id")
-    lines = sold.join(returned, pair, "left")
     totals = line_totals(lines, "product_id", "promo_id", "returned_units", returned_order)
     share = ratio("units", F.sum("units").over(Window.partitionBy(*pair)))
     return totals.withColumn("returned_units", F.zeroifnull("returned_units") * share)

@@ -12,6 +12,7 @@ from tillcast.functions.dates import days_in_month
 from tillcast.functions.numbers import exact_mean, ratio, total
 from tillcast.operators.joins import attach
 from tillcast.operators.quantiles import quartiles
+from tillcast.operators.star import items_with_dates, product_categories
 from tillcast.sources.scratch import materialize
 
 OVERSTOCK_DAYS = 90
@@ -34,8 +35,7 @@ def plausible_months(inventory: DataFrame) -> DataFrame:
 
 def with_category(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of products that have a category, with that category."""
-    categories = products.where(filled("category")).select("product_id", "category")
-    return inventory.join(categories, "product_id")
+    return inventory.join(product_categories(products), "product_id")
 
 
 def stockout_trend(inventory: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def stockout_adjust(inventory: DataFrame, products: DataFrame) -> DataFrame:
 def stockout_sales_impact(inventory: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean monthly order revenue with and without a stockout, for products that have had both."""
     sales = (
-        items.join(orders.where(filled("order_date")), "order_id")
+        items_with_dates(items, orders)
         .groupBy("product_id", F.last_day("order_date").alias("month"))
         .agg(F.sum(net_amount()).alias("sales"))
     )

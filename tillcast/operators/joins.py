@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_index
 from tillcast.functions.numbers import total
+from tillcast.operators.skew import SALT, HotKeys
 from tillcast.sources.scratch import materialize
 
 # Rows of a key and a few statistics: this many come to some tens of megabytes.
@@ -38,12 +39,14 @@ def attach_stats(
     """``attach`` for a large ``df`` and an aggregate whose size Spark can't foresee.
 
     The aggregate is computed once, counted, and broadcast only up to ``max_rows``. Beyond that it
-    is joined by a shuffle, in which Spark splits hot keys.
+    is joined by a shuffle, with hot keys salted.
     """
     stored = materialize(stats)
-    if keys and stored.count() <= max_rows:
-        stored = F.broadcast(stored)
-    return attach(df, stored, keys)
+    if not keys:
+        return attach(df, stored)
+    if stored.count() <= max_rows:
+        return attach(df, F.broadcast(stored), keys)
+    return attach(*HotKeys(df).salt(df, stored, keys)).drop(SALT)
 
 
 def join_intervals(

@@ -89,21 +89,6 @@ def _is_outside(col: str) -> Column:
     return (F.col(col) < F.col("lower_fence")) | (F.col(col) > F.col("upper_fence"))
 
 
-def outside_fences(
-    df: DataFrame, col: str, bounds: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The rows strictly outside the given fences of their group, with both fences."""
-    fences = bounds.select(*keys, "lower_fence", "upper_fence")
-    return attach_stats(df, fences, keys).where(_is_outside(col))
-
-
-def iqr_outliers(
-    df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The rows strictly outside the exact fences of their own group."""
-    return outside_fences(df, col, iqr_bounds(df, col, k, keys), keys)
-
-
 def flag_outliers(
     df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -113,6 +98,13 @@ def flag_outliers(
     return fenced.withColumn("is_outlier", F.coalesce(_is_outside(col), F.lit(False)))
 
 
+def iqr_outliers(
+    df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The rows strictly outside the exact fences of their own group, with both fences."""
+    return flag_outliers(df, col, k, keys).where("is_outlier").drop("is_outlier")
+
+
 def outlier_counts(
     df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = (), approx: bool = False
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from tillcast.functions.numbers import (
     varies,
 )
 from tillcast.operators.joins import scalar
+from tillcast.operators.star import items_with_products, product_categories
 from tillcast.operators.timeseries import fill_panel, totals_by
 
 
@@ -153,8 +154,7 @@ def order_kpis(
 
 def _category_years(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per year and category. An order is counted under its first category only."""
-    categories = products.where(filled("category")).select("product_id", "category")
-    lines = regular_lines(items).join(categories, "product_id")
+    lines = items_with_products(regular_lines(items), product_categories(products))
     baskets = line_totals(lines, "order_id", "category")
     dated = baskets.join(orders.where(filled("order_date")), "order_id")
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1

@@ -1,0 +1,90 @@
+"""Joins of a large table to a lookup, where one key may hold a third of the large table.
+
+Adaptive execution splits a skewed partition only above a size limit, only if the join reads
+straight from two shuffles, and only if the shuffle's statistics are fine enough to show it. So
+the hottest keys are found in a sample and salted here, and the milder ones are left to Spark.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.functions.columns import named
+from tillcast.sources.scratch import materialize
+
+SALT = "_salt"
+
+# One row in this many is sampled.
+SAMPLE_STEP = 100
+# The most frequent keys, which include every key with over 3% of the rows, are salted if they
+# have about this many rows or more.
+MAX_HOT_KEYS = 32
+MIN_HOT_ROWS = 10_000
+
+
+def _fits_one_task(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+class HotKeys:
+    """The most frequent keys of a table without copies. One sample serves all of its joins.
+
+    Sample and salt both come from a hash of the row. So a retried task sends each row to the same
+    place, and Spark can take the sample before a ``distinct``, without running its shuffle.
+    """
+
+    def __init__(self, facts: DataFrame) -> None:
+        self._facts = facts
+        self._row_hash = F.xxhash64(*map(named, facts.columns))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return _fits_one_task(self._facts)
+
+    @cached_property
+    def _sample(self) -> DataFrame:
+        return materialize(self._facts.where(self._row_hash % SAMPLE_STEP == 0))
+
+    def _tests_for(self, keys: Sequence[str]) -> list[Column]:
+        counts = self._sample.groupBy(*keys).count()
+        frequent = counts.where(F.col("count") * SAMPLE_STEP >= MIN_HOT_ROWS)
+        return [
+            reduce(and_, (F.col(key).eqNullSafe(hot[key]) for key in keys))
+            for hot in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        ]
+
+    def salt(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and the keys of a join that has the same result and no hot key.
+
+        ``rows`` are the facts, perhaps with more columns. A hot key's rows are dealt out to as many
+        salts as there are partitions, and its lookup row is repeated under each.
+        """
+        tests = [] if self._is_small or _fits_one_task(lookup) else self._tests_for(keys)
+        if not tests:
+            return rows, lookup, list(keys)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(reduce(or_, tests), partitions).otherwise(1)
+        return (
+            rows.withColumn(SALT, F.pmod(self._row_hash, salts).cast("int")),
+            lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+            [*keys, SALT],
+        )
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to ``lookup``, salted where needed."""
+        left, right, on = self.salt(rows, lookup, keys)
+        return left.join(right, on, how).drop(SALT)
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """``HotKeys.join`` for a table that is joined only once."""
+    return HotKeys(facts).join(facts, lookup, keys, how)

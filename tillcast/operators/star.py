@@ -1,9 +1,8 @@
 """The sales star: order lines joined to their product, order and region.
 
 Products and orders grow with the business, so no broadcast is forced: Spark broadcasts a side
-whose measured size allows it. Otherwise it shuffles, and adaptive execution splits the partition
-of a best-selling product or a giant order over many tasks. All joins are inner joins, and the
-tables joined to must have one row per key.
+whose measured size allows it. Otherwise it shuffles, with a best-selling product or a giant order
+salted over many tasks. All joins are inner joins, and the tables joined to have one row per key.
 """
 
 from pyspark.sql import DataFrame
@@ -11,22 +10,35 @@ from pyspark.sql import functions as F
 
 from tillcast.business import NO_PROMO
 from tillcast.functions.amounts import cost_amount, net_amount
+from tillcast.functions.columns import filled
 from tillcast.functions.numbers import MONEY_TOTAL
+from tillcast.operators.skew import HotKeys, join_lookup
+
+
+def product_categories(products: DataFrame) -> DataFrame:
+    """The id and category of each product that has a category."""
+    return products.where(filled("category")).select("product_id", "category")
 
 
 def orders_with_geography(orders: DataFrame, geography: DataFrame) -> DataFrame:
     """The orders whose zip code is known, with its place and region."""
-    return orders.join(geography, "zip")
+    return join_lookup(orders, geography, "zip")
 
 
 def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose product is known, with its catalogue entry."""
-    return items.join(products, "product_id")
+    return join_lookup(items, products, "product_id")
+
+
+def items_with_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines whose order is known and dated, with its ``order_date``."""
+    dates = orders.where(filled("order_date")).select("order_id", "order_date")
+    return join_lookup(items, dates, "order_id")
 
 
 def shipments_with_orders(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """The parcels whose order is known, with that order."""
-    return shipments.join(orders, "order_id")
+    return join_lookup(shipments, orders, "order_id")
 
 
 def sales_master(
@@ -36,22 +48,23 @@ def sales_master(
 
     Every order status counts, and returns are not deducted.
     """
-    located = orders_with_geography(orders, geography)
-    return (
-        items_with_products(items, products)
-        .join(located, "order_id")
-        .select(
-            "order_id",
-            "product_id",
-            "order_date",
-            "customer_id",
-            "region",
-            "category",
-            "quantity",
-            "unit_price",
-            "discount_amount",
-            F.coalesce("promo_id", F.lit(NO_PROMO)).alias("promo_id"),
-            net_amount().cast(MONEY_TOTAL).alias("sales_amount"),
-            cost_amount().cast(MONEY_TOTAL).alias("cost_amount"),
-        )
+    located = orders_with_geography(
+        orders.select("order_id", "order_date", "customer_id", "zip"),
+        geography.select("zip", "region"),
+    )
+    hot_keys = HotKeys(items)
+    lines = hot_keys.join(items, products.select("product_id", "category", "cogs"), ["product_id"])
+    return hot_keys.join(lines, located, ["order_id"]).select(
+        "order_id",
+        "product_id",
+        "order_date",
+        "customer_id",
+        "region",
+        "category",
+        "quantity",
+        "unit_price",
+        "discount_amount",
+        F.coalesce("promo_id", F.lit(NO_PROMO)).alias("promo_id"),
+        net_amount().cast(MONEY_TOTAL).alias("sales_amount"),
+        cost_amount().cast(MONEY_TOTAL).alias("cost_amount"),
     )

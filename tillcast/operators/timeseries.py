@@ -53,19 +53,16 @@ def fill_gaps(
 ) -> DataFrame:
     """Add a row of zeros for every step that a series lacks.
 
-    A series runs from ``first`` to ``last``, or where these are not given, from its own first or
-    to its own last row. Each row emits the gap that follows it, so no calendar is joined.
+    A series runs from its own first to its own last row, and is extended back to ``first`` and on
+    to ``last`` if given. Each row emits the gap that follows it, so no calendar is joined.
     """
     in_time, day = Window.partitionBy(*keys).orderBy(date), F.col(date)
-    bounded = series.withColumns(
-        {"_first": day if first is None else first, "_last": day if last is None else last}
-    )
-    is_first = F.row_number().over(in_time) == 1
-    to_next = grain.between(day, F.lead(date).over(in_time))
-    reach = bounded.withColumns(
+    back = F.lit(0) if first is None else F.least(grain.between(day, first), F.lit(0))
+    onward = F.lit(0) if last is None else F.greatest(grain.between(day, last), F.lit(0))
+    reach = series.withColumns(
         {
-            "_from": F.when(is_first, grain.between(day, F.col("_first"))).otherwise(0),
-            "_to": F.coalesce(to_next - 1, grain.between(day, F.col("_last"))),
+            "_from": F.when(F.row_number().over(in_time) == 1, back).otherwise(0),
+            "_to": F.coalesce(grain.between(day, F.lead(date).over(in_time)) - 1, onward),
         }
     )
     step = F.col("_step")

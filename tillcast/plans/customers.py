@@ -40,5 +40,5 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per month and region, with totals over each and over both."""
     catalog = Catalog(spark, data_dir)
-    orders, regions = catalog.distinct("shop_orders"), catalog.lookup("zip_areas", "region")
+    orders, regions = catalog.distinct("shop_orders"), catalog.distinct("zip_areas")
     return customers.active_customers(star.orders_with_geography(orders, regions))

@@ -33,11 +33,9 @@ def stockout_adjusted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's order revenue in months with a stockout against months without one."""
-    catalog = Catalog(spark, data_dir)
+    table = Catalog(spark, data_dir).distinct
     return inventory.stockout_sales_impact(
-        catalog.distinct("inventory"),
-        catalog.distinct("order_items"),
-        catalog.lookup("shop_orders", "order_date"),
+        table("inventory"), table("order_items"), table("shop_orders")
     )
 
 
@@ -49,9 +47,5 @@ def censored_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily ordered units, with estimated demand on its likely stockout days."""
-    catalog = Catalog(spark, data_dir)
-    return impute_stockout_days(
-        catalog.distinct("inventory"),
-        catalog.distinct("order_items"),
-        catalog.lookup("shop_orders", "order_date"),
-    )
+    table = Catalog(spark, data_dir).distinct
+    return impute_stockout_days(table("inventory"), table("order_items"), table("shop_orders"))

@@ -10,17 +10,20 @@ from tillcast.functions.columns import filled
 from tillcast.functions.numbers import MONEY_TOTAL
 from tillcast.operators import cleaning, distributions, ordering, quantiles
 from tillcast.operators.reshape import labelled_union, with_overall
-from tillcast.operators.star import items_with_products
+from tillcast.operators.star import items_with_products, product_categories
 from tillcast.sources.catalog import Catalog
+from tillcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+PRICE_LIST = ("product_id", "product_name", "category", "price", "cogs")
+
 _QUARTILES = ("q1", "q2", "q3")
 _FENCES = ("lower_fence", "upper_fence")
 
 
 def _price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog(spark, data_dir).lookup("products", "product_name", "category", "price", "cogs")
+    return Catalog(spark, data_dir).distinct("products").select(*PRICE_LIST)
 
 
 def _as_doubles(df: DataFrame, *names: str) -> DataFrame:
@@ -44,8 +47,7 @@ def price_outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_prices(products: DataFrame) -> DataFrame:
     """Flag unusual prices and log how many there are. They stay: premium goods are real sales."""
-    listed = products.select("product_id", "product_name", "category", "price", "cogs")
-    flagged = _as_doubles(quantiles.flag_outliers(listed, "price"), *_FENCES)
+    flagged = _as_doubles(quantiles.flag_outliers(products.select(*PRICE_LIST), "price"), *_FENCES)
     summary = flagged.agg(F.count_if("is_outlier"), F.count("*"), F.max("upper_fence")).first()
     log.info("%d of %d products have an outlying price; the upper fence is %s", *summary)
     return cleaning.log_transform(flagged, "price")
@@ -85,18 +87,16 @@ def price_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines whose net value is unusual for their own product."""
-    catalog, keys = Catalog(spark, data_dir), ["product_id"]
-    bounds = quantiles.iqr_bounds(_with_net(catalog.distinct("order_items")), "net", keys=keys)
-    # The second pass removes copies after its filter, so that it shuffles only the outliers.
-    lines = _with_net(catalog.raw("order_items"))
-    outliers = quantiles.outside_fences(lines, "net", bounds, keys).distinct()
-    return _as_doubles(outliers, *_FENCES).select("order_id", *keys, "quantity", "net", *_FENCES)
+    lines = _with_net(Catalog(spark, data_dir).distinct("order_items"))
+    # Read twice, for the fences and against them, but rid of their copies only once.
+    stored = materialize(lines.select("order_id", "product_id", "quantity", "net"))
+    return _as_doubles(quantiles.iqr_outliers(stored, "net", keys=["product_id"]), *_FENCES)
 
 
 def approx_line_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of line values per category, and the exact count outside their fences."""
     catalog, keys = Catalog(spark, data_dir), ["category"]
-    categories = catalog.lookup("products", "category").where(filled("category"))
+    categories = product_categories(catalog.distinct("products"))
     lines = items_with_products(_with_net(catalog.distinct("order_items")), categories)
     counts = quantiles.outlier_counts(lines, "net", keys=keys, approx=True)
     return _as_doubles(counts, *_QUARTILES, *_FENCES).withColumnRenamed("value_count", "line_count")

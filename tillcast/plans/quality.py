@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.business import NO_PROMO
 from tillcast.operators import campaigns, cleaning, csv_lines, rules
+from tillcast.plans.pricing import PRICE_LIST
 from tillcast.sources.catalog import Catalog
 
 
@@ -32,19 +33,15 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct rows each rule on prices, discounts and parcel dates checks and fails."""
-    catalog = Catalog(spark, data_dir)
+    table = Catalog(spark, data_dir).distinct
     return rules.audit_rules(
-        catalog.distinct("products"),
-        catalog.distinct("order_items"),
-        catalog.distinct("shipments"),
-        catalog.lookup("shop_orders", "order_date"),
+        table("products"), table("order_items"), table("shipments"), table("shop_orders")
     )
 
 
 def products_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that lose money on every unit at their list price."""
-    catalog = Catalog(spark, data_dir)
-    return rules.below_cost(catalog.lookup("products", "product_name", "category", "price", "cogs"))
+    return rules.below_cost(Catalog(spark, data_dir).distinct("products").select(*PRICE_LIST))
 
 
 def excess_discount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +53,5 @@ def excess_discount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct parcels that left before their order or arrived before they left."""
-    catalog = Catalog(spark, data_dir)
-    orders = catalog.lookup("shop_orders", "order_date")
-    return rules.parcel_violations(catalog.distinct("shipments"), orders)
+    table = Catalog(spark, data_dir).distinct
+    return rules.parcel_violations(table("shipments"), table("shop_orders"))

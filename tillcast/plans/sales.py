@@ -9,12 +9,8 @@ from tillcast.sources.catalog import Catalog
 
 def sales_lines(catalog: Catalog) -> DataFrame:
     """The sales master over the distinct rows of the raw tables."""
-    return star.sales_master(
-        catalog.distinct("order_items"),
-        catalog.lookup("products", "category", "cogs"),
-        catalog.lookup("shop_orders", "order_date", "customer_id", "zip"),
-        catalog.lookup("zip_areas", "region"),
-    )
+    tables = map(catalog.distinct, ("order_items", "products", "shop_orders", "zip_areas"))
+    return star.sales_master(*tables)
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +44,11 @@ def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, average order value and discount rate per month."""
-    catalog = Catalog(spark, data_dir)
-    return sales.order_kpis(catalog.distinct("order_items"), catalog.distinct("shop_orders"))
+    table = Catalog(spark, data_dir).distinct
+    return sales.order_kpis(table("order_items"), table("shop_orders"))
 
 
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's change came from orders, basket size, mix, price and discount."""
-    catalog = Catalog(spark, data_dir)
-    return sales.revenue_drivers(*map(catalog.distinct, ("order_items", "shop_orders", "products")))
+    table = Catalog(spark, data_dir).distinct
+    return sales.revenue_drivers(table("order_items"), table("shop_orders"), table("products"))

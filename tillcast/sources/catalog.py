@@ -55,18 +55,6 @@ class Catalog:
             return rows.where(filled(*spec.key)).dropDuplicates(list(spec.key))
         return rows.distinct()
 
-    def lookup(self, name: str, *columns: str) -> DataFrame:
-        """One row per key with the given columns, to be joined to facts that may have a hot key.
-
-        Spark splits a hot key only if both sides of the join come straight from a shuffle. The
-        rows of ``distinct`` are already partitioned by their key, which would rule that out.
-        """
-        spec = TABLES[name]
-        if spec.key_rule is KeyRule.NONE:
-            raise ValueError(f"The key of {name} doesn't identify its rows")
-        rows = self.raw(name).select(*spec.key, *columns)
-        return rows if spec.key_rule is KeyRule.UNIQUE else rows.distinct()
-
     def require(self, names: Iterable[str] = BUSINESS_TABLES) -> None:
         """Fail, naming every missing table and column. Reads only footers and headers."""
         findings = for_each(self.spark, self._problem, names)

@@ -85,7 +85,7 @@ def copy_file(spark: SparkSession, source: str, path: str) -> None:
     if system.exists(target) and system.getFileStatus(target).isDirectory():
         raise IsADirectoryError(f"{path} is a folder, not a file")
     configuration = spark._jsc.hadoopConfiguration()
-    keep_source, overwrite = True, True
+    delete_source, overwrite = False, True
     _hadoop(spark, "FileUtil").copy(
-        source_system, origin, system, target, not keep_source, overwrite, configuration
+        source_system, origin, system, target, delete_source, overwrite, configuration
     )

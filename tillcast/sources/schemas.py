@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from enum import Enum, auto
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -160,3 +162,8 @@ TABLES = {
 
 # The tables of business records; the traffic lines are raw text that still has to be parsed.
 BUSINESS_TABLES = tuple(name for name in TABLES if name != "traffic_csv_lines")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that the optimiser knows to be empty."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.dates import Period
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
+from tillcast.sources.schemas import empty_frame
 from tillcast.sources.scratch import materialize
 
 Notes = Mapping[str, Any]
@@ -179,8 +180,7 @@ class StoredTable:
         folders = [child(self.path, commit.folders[p]) for p in periods if p in commit.folders]
         schema = StructType.fromJson(commit.schema)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit_path(self, number: int) -> str:

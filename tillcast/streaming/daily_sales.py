@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.columns import filled
 from tillcast.operators import sales, star
+from tillcast.operators.skew import HotKeys
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
@@ -41,11 +42,13 @@ def start_daily_sales(
     Orders, products and zip codes are taken from ``data_dir`` as they are at the start.
     """
     catalog = Catalog(spark, data_dir)
-    categories = catalog.lookup("products", "category").where(filled("category"))
+    categories = star.product_categories(catalog.distinct("products"))
     places = _order_places(catalog)
 
     def totals(lines: DataFrame) -> DataFrame:
-        placed = star.items_with_products(lines, categories).join(places, "order_id")
+        hot_keys = HotKeys(lines)
+        with_category = hot_keys.join(lines, categories, ["product_id"])
+        placed = hot_keys.join(with_category, places, ["order_id"])
         return sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
 
     lines = first_arrivals(sales.valued_lines(read_inbox(spark, inbox, "order_items", options)))

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
-from tillcast.sources.schemas import TABLES
+from tillcast.sources.schemas import TABLES, empty_frame
+from tillcast.sources.scratch import materialize
 from tillcast.sources.stored import Notes, StoredTable
 
 _STATE_SETTINGS = {
@@ -163,15 +164,17 @@ def keep_summed(
 ) -> StreamingQuery:
     """Start a stream that adds the sums per key of each batch of new rows to its table.
 
-    ``summarize`` runs as a batch query. So it may follow a join of two streams, and its own joins
-    get adaptive execution, which splits hot keys.
+    ``summarize`` runs as a batch query, so it may follow a join of two streams and salt the hot
+    keys of its own joins.
     """
-    spark, schema = rows.sparkSession, summarize(rows).schema
+    spark = rows.sparkSession
+    schema = summarize(empty_frame(spark, rows.schema)).schema
     output_table(spark, output_dir).create_if_missing(schema, date)
     sums = {name: F.sum for name in schema.names if name not in keys}
 
     def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        table.accumulate(summarize(batch), keys, sums, notes)
+        # Reading a batch advances the stream's state, so it is read exactly once, and in full.
+        table.accumulate(summarize(materialize(batch)), keys, sums, notes)
 
     writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
     return start(spark, writer, output_dir, options)
