@@ -11,9 +11,6 @@ from tests import awkward_tables
 from tillcast.session import build_session, single_machine_settings
 from tillcast.sources.schemas import TABLES
 
-# The data are tiny, so the JVM's optimising compiler would cost more time than it saves.
-_JAVA_OPTIONS = " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.ui.showConsoleProgress": "false",
     }
-    settings["spark.driver.extraJavaOptions"] += _JAVA_OPTIONS
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -73,12 +69,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLES})
 
 
-@pytest.fixture(scope="session")
-def data_dirs(awkward_dir: str, retail_dir: str, empty_dir: str) -> list[str]:
-    """All three sets of tables, for tests that go through them side by side."""
-    return [awkward_dir, retail_dir, empty_dir]
-
-
 @pytest.fixture(params=["awkward_dir", "retail_dir", "empty_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each set of tables in turn."""

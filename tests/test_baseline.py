@@ -11,7 +11,7 @@ from tests.awkward_tables import days
 from tests.comparison import assert_rows
 from tillcast.business import HORIZON
 from tillcast.functions.dates import Period
-from tillcast.jobs.baseline_forecast import write_store_forecasts, write_submission
+from tillcast.jobs.baseline_forecast import read_horizon, write_store_forecasts, write_submission
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
 from tillcast.sources.stored import StoredTable
@@ -73,6 +73,15 @@ def test_the_submission_is_one_plain_file_that_a_rerun_replaces(spark, tmp_path,
     assert_rows(rows, [(leap_day, 133100000.0, 1.33)])
 
 
+def test_a_horizon_file_must_list_days_without_gaps(spark, tmp_path):
+    path = tmp_path / "horizon.csv"
+    path.write_text("Date,Revenue\n2023-01-02,\n2023-01-01,\n")
+    assert read_horizon(spark, path) == Period(date(2023, 1, 1), date(2023, 1, 2))
+    path.write_text("Date\n2023-01-01\n2023-01-03\n")
+    with pytest.raises(ValueError, match="without gaps"):
+        read_horizon(spark, path)
+
+
 def test_a_store_that_cannot_be_fitted_is_exported_with_empty_fields(spark, awkward_dir, tmp_path):
     write_store_forecasts(spark, awkward_dir, tmp_path, Period(HORIZON.first, HORIZON.first))
     files = [part.read_text().splitlines() for part in tmp_path.glob("store_forecast-*/*.csv")]

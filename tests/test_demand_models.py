@@ -107,7 +107,7 @@ def test_hidden_stockout_days_are_found_and_their_demand_recovered(spark):
         spark.createDataFrame(lines, "order_id long, product_id long, quantity int"),
         spark.createDataFrame([(d.toordinal(), d) for d in days], "order_id long, order_date date"),
     ).collect()
-    assert {row[:2] for row in rows if row.is_stockout} == hidden
+    assert {row[:2]: row.certainty for row in rows if row.is_stockout} == dict.fromkeys(hidden, 1)
     assert {row[:2]: row.adjusted_units for row in rows} == pytest.approx(demand, rel=0.02)
 
 
@@ -131,4 +131,4 @@ def test_imputation_keeps_every_sale_and_every_recorded_stockout_day(spark, data
     assert {(*month, count) for month, count in marked.items()} == set(stockouts)
     for row in rows:
         assert row.adjusted_units == max(row.observed_units, row.estimated_demand or 0)
-        assert row.is_stockout or row.estimated_demand is None
+        assert 0 < row.certainty <= 1 if row.is_stockout else row.estimated_demand is None

@@ -70,6 +70,14 @@ def test_only_tables_with_sparse_columns_are_rewritten(spark, retail_dir, tmp_pa
     assert_matches_sql(pruned, retail_dir, "SELECT * EXCLUDE (promo_id_2) FROM order_items")
 
 
+def test_a_table_that_loses_every_column_does_not_stop_the_pruning(spark, tmp_path, caplog):
+    tables = dict.fromkeys(BUSINESS_TABLES, ()) | {"promotions": [(None,) * 10]}
+    data_dir = awkward_tables.write(tmp_path / "in", tables)
+    report = cleaning.prune_sparse_columns(spark, data_dir, tmp_path / "out")
+    assert_rows(report.where("dropped").groupBy("table_name").count(), [("promotions", 10)])
+    assert "Every column of promotions" in caplog.text
+
+
 def test_bad_traffic_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):
     traffic.load_traffic(spark, awkward_dir, tmp_path)
     expected = f"""SELECT file_name, line_no, line, status FROM ({sql_of("traffic_csv_ingest")})
@@ -150,3 +158,5 @@ def test_the_command_line_passes_options_to_a_job(spark, awkward_dir, tmp_path):
     options = ["--horizon", "2022-01-01..2022-01-03", "--base-year", "2021"]
     cli.main(["submission", ledger, str(output), *options])
     assert len(output.read_text().splitlines()) == 4
+    cli.main(["submission", ledger, str(tmp_path / "again.csv"), "--horizon", str(output)])
+    assert len((tmp_path / "again.csv").read_text().splitlines()) == 4

@@ -140,9 +140,9 @@ def test_product_demand_ignores_the_amounts_of_its_own_and_later_months(spark, a
     assert_same_finite_predictions(predictions(stock), predictions(changed))
 
 
-def test_without_training_rows_the_first_guess_stands(spark, awkward_dir):
+def test_with_a_handful_of_training_rows_the_first_guess_stands(spark, awkward_dir):
     stock, products = map(Catalog(spark, awkward_dir).distinct, ("inventory", "products"))
-    rows = product_demand_forecast(stock, products, date(2000, 1, 1)).collect()
+    rows = product_demand_forecast(stock, products, date(2020, 2, 1)).collect()
     assert rows and all(0 <= row.predicted < math.inf for row in rows)
 
 
@@ -189,7 +189,7 @@ def test_the_sequence_model_ignores_values_after_a_windows_origin(spark):
 def test_the_deep_forecast_adds_up_beats_naive_and_has_honest_bands(spark, retail_dir):
     rows = deep_forecast.deep_hierarchical_forecast(spark, retail_dir).collect()
     assert len({(row.region, row.category, row.forecast_date) for row in rows}) == len(rows)
-    assert all(row.lower <= row.forecast <= row.upper for row in rows)
+    assert all(0 <= row.lower <= row.forecast <= row.upper for row in rows)
     assert len({row.forecast_date for row in rows if row.actual is None}) == 28
 
     sums = defaultdict(float)

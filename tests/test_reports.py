@@ -1,28 +1,55 @@
 """Every report that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints, unscalable_steps
-from tillcast.concurrency import for_each
 from tillcast.reports import all_reports, equivalent_sql
 
 REPORTS = all_reports()
 WITH_SQL = [name for name, report in REPORTS.items() if equivalent_sql(report)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_report_matches_its_sql_with_a_plan_that_scales(spark, data_dirs, monkeypatch, name):
-    report, checkpointed = REPORTS[name], record_checkpoints(monkeypatch)
+@pytest.fixture(scope="module")
+def checkpointed():
+    """Every frame that a report stores on the way to its result."""
+    with pytest.MonkeyPatch.context() as patch:
+        yield record_checkpoints(patch)
+
 
-    def check(data_dir):
-        result = report(spark, data_dir)
-        assert_matches_sql(result, data_dir, equivalent_sql(report))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, checkpointed):
+    """The selected comparisons, started side by side: each one mostly waits for tiny Spark jobs."""
+
+    def compare(name, data_dir):
+        result = REPORTS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, equivalent_sql(REPORTS[name]))
         return result
 
-    results = for_each(spark, check, data_dirs).values()
-    plans = [plan_of(df) for df in (*checkpointed, *results)]
-    assert [step for plan in plans for step in unscalable_steps(plan)] == []
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_report_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "retail_dir", "empty_dir"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_report_matches_its_sql(comparisons, name, tables):
+    assert unscalable_steps(plan_of(comparisons[name, tables].result())) == []
+
+
+def test_the_intermediate_plans_scale_too(comparisons, checkpointed):
+    wait(comparisons.values())
+    assert [plan for plan in map(plan_of, checkpointed) if unscalable_steps(plan)] == []
 
 
 def test_the_plan_check_notices_what_does_not_scale(spark):

@@ -80,10 +80,17 @@ def _period(text: str) -> Period:
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 
 
+def _period_or_file(text: str) -> Period | str:
+    return text if text.endswith(".csv") else _period(text)
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
     if parameter.annotation is Period:
         command.add_argument(option, type=_period, default=HORIZON, metavar="FIRST..LAST")
+    elif parameter.annotation == Period | str:
+        metavar = "FIRST..LAST|FILE.csv"
+        command.add_argument(option, type=_period_or_file, default=HORIZON, metavar=metavar)
     elif parameter.annotation is StreamOptions:
         command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch)
         command.add_argument("--state-partitions", type=int)

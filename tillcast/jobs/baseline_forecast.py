@@ -10,7 +10,7 @@ from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
-from tillcast.operators import cleaning
+from tillcast.operators import cleaning, timeseries
 from tillcast.plans.forecasting import company_days, fit_stores
 from tillcast.plans.ledger import clean_ledger
 from tillcast.sources import csv_files
@@ -43,6 +43,14 @@ def company_history(spark: SparkSession, history: DataFrame | str) -> DataFrame:
     return company_days(cleaning.drop_duplicate_rows(ledger.where(filled("sale_date"))))
 
 
+def read_horizon(spark: SparkSession, path: str) -> Period:
+    """The period that the ``Date`` column of a CSV file lists, such as an earlier submission's."""
+    days = timeseries.date_coverage(csv_files.read_series(spark, path, "Date"), "Date").first()
+    if not days.is_complete:
+        raise ValueError(f"{path} must list a run of days without gaps")
+    return Period(days.first_date, days.last_date)
+
+
 def _report(model: SeasonalBaseline, days: DataFrame, horizon: Period) -> None:
     extent = days.agg(F.count("*"), F.min("sale_date"), F.max("sale_date")).first()
     log.info("History: %d days from %s to %s", *extent)
@@ -56,15 +64,18 @@ def _report(model: SeasonalBaseline, days: DataFrame, horizon: Period) -> None:
 def write_submission(
     spark: SparkSession,
     history: DataFrame | str,
-    horizon: Period,
+    horizon: Period | str,
     output_path: str,
     first_year: int = FIRST_FULL_YEAR,
     base_year: int = BASE_YEAR,
 ) -> DataFrame:
     """Forecast the company's revenue and cost into one CSV file, and return that file's rows.
 
-    Logs the extent of history and horizon, and the model's error on the last two fitted years.
+    ``horizon`` is a period or the path of a CSV file that lists its days. The job logs the extent
+    of history and horizon, and the model's error on the last two fitted years.
     """
+    if not isinstance(horizon, Period):
+        horizon = read_horizon(spark, horizon)
     days = company_history(spark, history)
     model = SeasonalBaseline.fit(days, "sale_date", LEDGER_MEASURES, first_year, base_year)
     _report(model, days, horizon)

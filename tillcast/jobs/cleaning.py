@@ -1,5 +1,6 @@
 """Write cleaned copies of the raw tables, and account for every row that was removed."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +19,8 @@ from tillcast.sources.schemas import BUSINESS_TABLES
 from tillcast.sources.scratch import fresh_folder
 from tillcast.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Repairs:
@@ -96,8 +99,9 @@ def run_cleaning(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 def prune_sparse_columns(
     spark: SparkSession, data_dir: str, output_dir: str, max_null_pct: float = cleaning.SPARSE_PCT
 ) -> DataFrame:
-    """Write the null counts of all columns, and each table that is too null somewhere without
-    those columns. Returns the counts.
+    """Write each table that has nearly empty columns without them, and return all null counts.
+
+    Parquet can't hold a table without columns, so one that loses all of them is only reported.
     """
     tables = Catalog(spark, data_dir).raw_tables()
     nulls = profiling.per_table(tables, profiling.null_counts)
@@ -109,7 +113,10 @@ def prune_sparse_columns(
 
     def write(name: str) -> None:
         narrowed = cleaning.drop_sparse_columns(tables[name], sparse[name])
-        StoredTable(spark, child(output_dir, "pruned", name)).replace(narrowed)
+        if narrowed.columns:
+            StoredTable(spark, child(output_dir, "pruned", name)).replace(narrowed)
+        else:
+            log.warning("Every column of %s is nearly empty, so nothing is left to write", name)
 
     for_each(spark, write, sparse)
     return report

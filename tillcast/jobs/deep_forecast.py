@@ -69,10 +69,16 @@ def _known_ahead() -> list[Column]:
 
 
 def _reconcile(predictions: DataFrame) -> DataFrame:
-    """Make each total the sum of its parts. Quantiles don't add, so a total keeps its own band."""
-    leaves = predictions.where(filled(*_KEYS))
+    """Keep demand from going below zero, and make each total the sum of its parts.
+
+    Quantiles don't add up, so a total keeps the band that the model gave it directly.
+    """
+    demand = predictions.withColumns(
+        {name: F.greatest(name, F.lit(0.0)) for name in ("mean", "lower", "upper")}
+    )
+    leaves = demand.where(filled(*_KEYS))
     sums = sales.hierarchy_totals(leaves, _DATE, _KEYS, F.sum("mean").alias("forecast"))
-    return attach(predictions, sums, [_DATE, *_KEYS]).withColumns(
+    return attach(demand, sums, [_DATE, *_KEYS]).withColumns(
         {"lower": F.least("lower", "forecast"), "upper": F.greatest("upper", "forecast")}
     )
 

@@ -8,6 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
@@ -20,12 +21,16 @@ from tillcast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_COLUMNS = """month_end date, region string, order_count bigint, net_sales decimal(38,2),
+    load_count int, last_loaded_at timestamp_ntz"""
 _FOLDS = {"order_count": F.sum, "net_sales": F.sum, "load_count": F.sum, "last_loaded_at": F.max}
 
 
 def monthly_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table that loads are merged into. Its notes list the applied ``loads``."""
-    return StoredTable(spark, child(output_dir, "monthly_sales"))
+    """The table that loads are merged into, empty at first. Its notes list the applied loads."""
+    table = StoredTable(spark, child(output_dir, "monthly_sales"))
+    table.create_if_missing(StructType.fromDDL(_COLUMNS), "month_end")
+    return table
 
 
 def _load_totals(
@@ -65,7 +70,6 @@ def apply_load(
         log.info("Load %s was applied before", load_id)
         return False
     totals = _load_totals(orders, items, products, geography)
-    table.create_if_missing(totals.schema, "month_end")
     table.accumulate(totals, ["month_end", "region"], _FOLDS, {"loads": [*applied, load_id]})
     log.info("Applied load %s", load_id)
     return True
@@ -95,8 +99,6 @@ def backfill_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     orders.replace(catalog.distinct("shop_orders").select(*needed), "loaded_at")
     load_times = orders.read().select("order_id", "loaded_at")
     lines.replace(join_lookup(catalog.distinct("order_items"), load_times, "order_id"), "loaded_at")
-    schema = _load_totals(orders.read(), lines.read(), *dimensions).schema
-    table.create_if_missing(schema, "month_end")
     for year in orders.years():
         period = Period.of_year(year)
         apply_load(table, str(year), orders.read(period), lines.read(period), *dimensions)

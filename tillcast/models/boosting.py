@@ -50,7 +50,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble. Without training rows there are no trees, and every prediction is 0."""
+    """A fitted ensemble. With too few training rows it has no trees, and predicts 0."""
 
     features: Features
     ensemble: GBTRegressionModel | None
@@ -62,7 +62,8 @@ class BoostedTrees:
         """Train on all rows that have a label."""
         labelled = training.withColumn("label", label).where(F.col("label").isNotNull())
         examples = features.assemble(labelled).select("features", "label")
-        rows = shuffled_for_training(examples, *_PARTITION_ROWS)
+        # Spark refuses to train on fewer rows than a category has codes, and ``bins`` covers those.
+        rows = shuffled_for_training(examples, *_PARTITION_ROWS, needed_rows=boosting.bins)
         if rows is None:
             return cls(features, None)
         regressor = GBTRegressor(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.sources.scratch import materialize
 
 
-def shuffled_for_training(rows: DataFrame, min_rows: int, max_rows: int) -> DataFrame | None:
-    """The rows in a pseudo-random order and in partitions of a useful size; none without rows.
+def shuffled_for_training(
+    rows: DataFrame, min_rows: int, max_rows: int, needed_rows: int = 1
+) -> DataFrame | None:
+    """The rows in a pseudo-random order and in partitions of a useful size; none if too few.
 
     Training makes many passes, so tiny partitions only add overhead: the cores are used as far as
     each gets ``min_rows``, and no partition gets much more than ``max_rows``. The order comes from
@@ -17,7 +19,7 @@ def shuffled_for_training(rows: DataFrame, min_rows: int, max_rows: int) -> Data
     """
     stored = materialize(rows)
     count = stored.count()
-    if count == 0:
+    if count < needed_rows:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(math.ceil(count / min_rows), cores), math.ceil(count / max_rows))

@@ -37,17 +37,20 @@ def _during_stockout(values: str) -> Column:
     return F.zeroifnull(_array_sum(F.slice(values, F.col("first_day"), F.col("stockout_days"))))
 
 
-def _quietest_run() -> Column:
-    """The first day of the run with the fewest units; the latest one, as stock runs out late."""
-    starts = F.sequence(F.lit(1), F.size("units") - F.col("stockout_days") + 1)
-    runs = F.transform(
-        starts,
-        lambda start: F.struct(
-            (-_array_sum(F.slice("units", start, F.col("stockout_days")))).alias("quietness"),
-            start.alias("start"),
-        ),
+def _with_quietest_runs(months: DataFrame) -> DataFrame:
+    """Add ``starts``, the first days of the runs with the fewest units, and the chosen one.
+
+    Of equally quiet runs the last is chosen, because stock runs out late in a month.
+    """
+    length = F.col("stockout_days")
+    possible = F.sequence(F.lit(1), F.array_size("units") - length + 1)
+    sums = F.transform(possible, lambda start: _array_sum(F.slice("units", start, length)))
+    quietest = F.filter(possible, lambda start: F.element_at("sums", start) == F.array_min("sums"))
+    return (
+        months.withColumn("sums", sums)
+        .withColumn("starts", quietest)
+        .withColumn("first_day", F.array_max("starts"))
     )
-    return F.array_max(runs)["start"]
 
 
 def _shop_activity(daily: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def _product_months(daily: DataFrame, inventory: DataFrame) -> DataFrame:
         .join(stockouts, ["product_id", "month_end"], "full")
         .fillna(0, ["stockout_days", "month_units"])
         .withColumn("units", F.when(F.col("stockout_days") > 0, _every_day("by_day")))
-        .withColumn("first_day", _quietest_run())
+        .transform(_with_quietest_runs)
     )
 
 
@@ -88,10 +91,13 @@ def _days_of(months: DataFrame) -> DataFrame:
     is_stockout = first.isNotNull() & day.between(first, last)
     observed = F.zeroifnull(F.try_element_at("by_day", day))
     demand = F.when(is_stockout, F.col("share") * F.element_at("activity", day))
+    covering = F.filter("starts", lambda start: day.between(start, start + last - first))
+    certainty = F.when(is_stockout, ratio(F.array_size(covering), F.array_size("starts")))
     return months.withColumn("day", F.explode(days)).select(
         "product_id",
         F.date_add(F.trunc("month_end", "month"), day - 1).alias("sale_date"),
         is_stockout.alias("is_stockout"),
+        certainty.alias("certainty"),
         observed.alias("observed_units"),
         demand.alias("estimated_demand"),
         F.greatest(observed, demand).alias("adjusted_units"),
@@ -104,6 +110,8 @@ def impute_stockout_days(inventory: DataFrame, items: DataFrame, orders: DataFra
     ``adjusted_units`` is ``observed_units``, except that on a stockout day it is at least
     ``estimated_demand``: the product's share of the shop's units on its days with stock, applied
     to the shop's units on that day. A product that was never in stock has no estimate.
+
+    A slow seller has many quiet runs. ``certainty`` is the share of them that cover the day.
     """
     daily = materialize(
         items.where(filled("product_id") & (F.col("quantity") > 0))
