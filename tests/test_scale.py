@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints
 from tillcast.operators.joins import attach_stats
-from tillcast.operators.skew import HotKeys, join_lookup
 from tillcast.plans.ledger import seasonality_index
 from tillcast.plans.promotions import promo_revenue_overlay
 from tillcast.reports import all_reports, equivalent_sql
+from tillcast.skew import HotKeys, join_lookup, partition_if_even
+from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -80,9 +81,9 @@ def test_a_salted_join_equals_a_plain_one(spark, facts, configure, how):
 
 def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(spark, facts, configure):
     lookup = spark.range(500).toDF("key")
-    assert HotKeys(facts).salt(facts, lookup, ["key"]) == (facts, lookup, ["key"])
+    assert "_salt" not in plan_of(join_lookup(facts, lookup, "key"))
     configure(NO_BROADCAST)
-    rows, repeated, keys = HotKeys(facts).salt(facts, lookup, ["key"])
+    rows, repeated, keys = HotKeys(facts).balance(facts, lookup, ["key"])
     assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] < 3000
     assert repeated.count() == 499 + 8
 
@@ -115,6 +116,19 @@ def test_statistics_are_broadcast_up_to_a_checked_size_and_salted_beyond(facts,
     assert few.exceptAll(many).union(many.exceptAll(few)).isEmpty()
 
 
+def test_one_shuffle_serves_copies_and_windows_unless_a_key_is_hot(spark, retail_dir, skewed_dir):
+    for name in ("rolling_features", "weekly_revenue_decomposition", "seasonal_profile"):
+        assert plan_of(all_reports()[name](spark, retail_dir)).count("Exchange") == 1
+    by_order = re.compile(r"hashpartitioning\(order_id#\w+, \d+\)")
+    assert by_order.search(plan_of(Catalog(spark, retail_dir).clustered("order_items")))
+    assert not by_order.search(plan_of(Catalog(spark, skewed_dir).clustered("order_items")))
+
+
+def test_a_flood_of_copies_counts_as_a_hot_key(spark):
+    copies = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    assert partition_if_even(copies, "key") is copies
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, retail_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     overlay = plan_of(promo_revenue_overlay(spark, retail_dir))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.operators import sales, star
-from tillcast.operators.skew import join_lookup
+from tillcast.skew import join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder

@@ -14,6 +14,7 @@ from tillcast.models.product_demand import product_demand_forecast
 from tillcast.operators.cleaning import slice_range
 from tillcast.operators.reshape import labelled_union
 from tillcast.operators.timeseries import date_span
+from tillcast.plans.inventory import stock_and_products
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.promotions import campaigns_between
 from tillcast.sources import csv_files
@@ -46,8 +47,8 @@ def boosted_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly units in the last year, predicted by a model of earlier years."""
-    table = Catalog(spark, data_dir).distinct
-    tested = materialize(product_demand_forecast(table("inventory"), table("products"), TEST_START))
+    stock, products = stock_and_products(Catalog(spark, data_dir))
+    tested = materialize(product_demand_forecast(stock, products, TEST_START))
     errors = evaluation.versus_benchmark(tested, "actual", "predicted", "naive").first()
     log.info("Mean error on %d product months: %s, against %s for last month's sales", *errors)
     return tested

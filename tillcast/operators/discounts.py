@@ -13,7 +13,7 @@ from tillcast.functions.numbers import ratio
 from tillcast.operators.cleaning import fill_defaults
 from tillcast.operators.products import return_totals, with_profit
 from tillcast.operators.sales import line_totals, regular_lines
-from tillcast.operators.skew import join_lookup
+from tillcast.skew import join_lookup
 
 # The upper ends of the bands of discount depth; one more band takes everything above.
 DEPTH_EDGES = ("0", "0.1", "0.2", "0.3", "0.5")

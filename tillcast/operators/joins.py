@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_index
 from tillcast.functions.numbers import total
-from tillcast.operators.skew import SALT, HotKeys
+from tillcast.skew import SALT, HotKeys
 from tillcast.sources.scratch import materialize
 
 # Rows of a key and a few statistics: this many come to some tens of megabytes.
@@ -46,7 +46,7 @@ def attach_stats(
         return attach(df, stored)
     if stored.count() <= max_rows:
         return attach(df, F.broadcast(stored), keys)
-    return attach(*HotKeys(df).salt(df, stored, keys)).drop(SALT)
+    return attach(*HotKeys(df).balance(df, stored, keys)).drop(SALT)
 
 
 def join_intervals(

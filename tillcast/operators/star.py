@@ -1,8 +1,8 @@
 """The sales star: order lines joined to their product, order and region.
 
-Products and orders grow with the business, so no broadcast is forced: Spark broadcasts a side
-whose measured size allows it. Otherwise it shuffles, with a best-selling product or a giant order
-salted over many tasks. All joins are inner joins, and the tables joined to have one row per key.
+Products and orders grow with the business, so they are broadcast only while their files are small.
+Beyond that the join shuffles, with a best-selling product or a giant order salted over many tasks.
+All joins are inner joins, and the tables joined to have one row per key.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tillcast.business import NO_PROMO
 from tillcast.functions.amounts import cost_amount, net_amount
 from tillcast.functions.columns import filled
 from tillcast.functions.numbers import MONEY_TOTAL
-from tillcast.operators.skew import HotKeys, join_lookup
+from tillcast.skew import HotKeys, join_lookup
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -52,9 +52,11 @@ def sales_master(
         orders.select("order_id", "order_date", "customer_id", "zip"),
         geography.select("zip", "region"),
     )
+    costs = products.select("product_id", "category", "cogs")
+    # Orders come first, so that lines which are partitioned by order need no shuffle to meet them.
     hot_keys = HotKeys(items)
-    lines = hot_keys.join(items, products.select("product_id", "category", "cogs"), ["product_id"])
-    return hot_keys.join(lines, located, ["order_id"]).select(
+    lines = hot_keys.join(items, located, ["order_id"])
+    return hot_keys.join(lines, costs, ["product_id"]).select(
         "order_id",
         "product_id",
         "order_date",

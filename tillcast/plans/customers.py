@@ -10,8 +10,9 @@ SEGMENT_DIMENSIONS = ("age_group", "gender", "acquisition_channel")
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's orders, spend and average order value, ranked by spend."""
-    table = Catalog(spark, data_dir).distinct
-    return customers.customer_value(table("order_items"), table("shop_orders"))
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    return customers.customer_value(items, orders)
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +27,10 @@ def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value, repeat rate and spend by age group, gender and acquisition channel."""
-    table = Catalog(spark, data_dir).distinct
-    return customers.segment_performance(
-        table("order_items"), table("shop_orders"), table("shop_customers"), SEGMENT_DIMENSIONS
-    )
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    people = catalog.distinct("shop_customers")
+    return customers.segment_performance(items, orders, people, SEGMENT_DIMENSIONS)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

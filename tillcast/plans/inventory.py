@@ -8,44 +8,45 @@ from tillcast.operators import inventory
 from tillcast.sources.catalog import Catalog
 
 
+def stock_and_products(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The distinct inventory rows, laid out for a join by product, and the products."""
+    return catalog.clustered("inventory"), catalog.distinct("products")
+
+
 def stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout days and the share of products affected, per month and category."""
-    table = Catalog(spark, data_dir).distinct
-    return inventory.stockout_trend(table("inventory"), table("products"))
+    return inventory.stockout_trend(*stock_and_products(Catalog(spark, data_dir)))
 
 
 def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well stock matches demand, per month and category."""
-    table = Catalog(spark, data_dir).distinct
-    return inventory.inventory_kpis(table("inventory"), table("products"))
+    return inventory.inventory_kpis(*stock_and_products(Catalog(spark, data_dir)))
 
 
 def inventory_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's class by sales speed and depth of stock; slow and deep ties up money."""
-    return inventory.inventory_matrix(Catalog(spark, data_dir).distinct("inventory"))
+    return inventory.inventory_matrix(Catalog(spark, data_dir).clustered("inventory"))
 
 
 def stockout_adjusted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly demand had it never run out, and the revenue that was lost."""
-    table = Catalog(spark, data_dir).distinct
-    return inventory.stockout_adjust(table("inventory"), table("products"))
+    return inventory.stockout_adjust(*stock_and_products(Catalog(spark, data_dir)))
 
 
 def stockout_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's order revenue in months with a stockout against months without one."""
-    table = Catalog(spark, data_dir).distinct
-    return inventory.stockout_sales_impact(
-        table("inventory"), table("order_items"), table("shop_orders")
-    )
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    return inventory.stockout_sales_impact(catalog.distinct("inventory"), items, orders)
 
 
 def censored_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand from product levels and category seasons, also for months without stock."""
-    table = Catalog(spark, data_dir).distinct
-    return fit_censored_demand(table("inventory"), table("products"))
+    return fit_censored_demand(*stock_and_products(Catalog(spark, data_dir)))
 
 
 def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily ordered units, with estimated demand on its likely stockout days."""
-    table = Catalog(spark, data_dir).distinct
-    return impute_stockout_days(table("inventory"), table("order_items"), table("shop_orders"))
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    return impute_stockout_days(catalog.distinct("inventory"), items, orders)

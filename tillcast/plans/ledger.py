@@ -11,7 +11,7 @@ STORE = ("store_id",)
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger without its copies: one row per store and day, as the series operators need it."""
-    return Catalog(spark, data_dir).distinct("daily_ledger")
+    return Catalog(spark, data_dir).clustered("daily_ledger")
 
 
 def decompose_store_revenue(days: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def decompose_store_revenue(days: DataFrame) -> DataFrame:
 
 def ledger_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each store's series lacks. Here copies count, because they can hide a gap."""
-    delivered = Catalog(spark, data_dir).raw("daily_ledger")
+    delivered = Catalog(spark, data_dir).clustered("daily_ledger", keep_copies=True)
     return timeseries.date_coverage(delivered, "sale_date", STORE)
 
 

@@ -1,5 +1,7 @@
 """Get to know the tables before using them. Unless a report says otherwise, copies count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillcast.concurrency import for_each
 from tillcast.operators import cleaning, joins, profiling, quantiles
 from tillcast.operators.reshape import labelled_union, union_all
 from tillcast.sources.catalog import Catalog
-from tillcast.sources.schemas import TABLES
+from tillcast.sources.schemas import BUSINESS_TABLES, TABLES
 
 LARGE_TABLES = (
     "order_items",
@@ -48,8 +50,9 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table has one row per supposed key; joining at the wrong grain inflates sums."""
-    keys = {name: spec.key for name, spec in TABLES.items()}
-    return profiling.grain_report(Catalog(spark, data_dir).raw_tables(), keys)
+    catalog = Catalog(spark, data_dir)
+    tables = for_each(spark, partial(catalog.clustered, keep_copies=True), BUSINESS_TABLES)
+    return profiling.grain_report(tables, {name: TABLES[name].key for name in tables})
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

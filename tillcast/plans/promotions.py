@@ -29,7 +29,8 @@ def overlay_campaigns(
 
 def promo_revenue_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's daily revenue tagged with its campaigns, to see which peaks they explain."""
-    return overlay_campaigns(clean_ledger(spark, data_dir), clean_promotions(spark, data_dir))
+    days = Catalog(spark, data_dir).distinct("daily_ledger")
+    return overlay_campaigns(days, clean_promotions(spark, data_dir))
 
 
 def promo_event_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct rows each rule on prices, discounts and parcel dates checks and fails."""
-    table = Catalog(spark, data_dir).distinct
-    return rules.audit_rules(
-        table("products"), table("order_items"), table("shipments"), table("shop_orders")
-    )
+    catalog = Catalog(spark, data_dir)
+    products, items, orders = map(catalog.distinct, ("products", "order_items", "shop_orders"))
+    return rules.audit_rules(products, items, catalog.clustered("shipments"), orders)
 
 
 def products_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +52,5 @@ def excess_discount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct parcels that left before their order or arrived before they left."""
-    table = Catalog(spark, data_dir).distinct
-    return rules.parcel_violations(table("shipments"), table("shop_orders"))
+    catalog = Catalog(spark, data_dir)
+    return rules.parcel_violations(catalog.clustered("shipments"), catalog.distinct("shop_orders"))

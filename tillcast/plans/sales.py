@@ -9,8 +9,8 @@ from tillcast.sources.catalog import Catalog
 
 def sales_lines(catalog: Catalog) -> DataFrame:
     """The sales master over the distinct rows of the raw tables."""
-    tables = map(catalog.distinct, ("order_items", "products", "shop_orders", "zip_areas"))
-    return star.sales_master(*tables)
+    dimensions = map(catalog.distinct, ("products", "shop_orders", "zip_areas"))
+    return star.sales_master(catalog.clustered("order_items"), *dimensions)
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,13 @@ def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, average order value and discount rate per month."""
-    table = Catalog(spark, data_dir).distinct
-    return sales.order_kpis(table("order_items"), table("shop_orders"))
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    return sales.order_kpis(items, orders)
 
 
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's change came from orders, basket size, mix, price and discount."""
-    table = Catalog(spark, data_dir).distinct
-    return sales.revenue_drivers(table("order_items"), table("shop_orders"), table("products"))
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    return sales.revenue_drivers(items, orders, catalog.distinct("products"))

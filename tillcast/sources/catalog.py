@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
+from tillcast.skew import partition_if_even
 from tillcast.sources import csv_files, filesystem
-from tillcast.sources.schemas import BUSINESS_TABLES, TABLES, KeyRule
+from tillcast.sources.schemas import BUSINESS_TABLES, TABLES, KeyRule, TableSpec
 
 
 class MissingInputError(ValueError):
     """A table or a column that a job needs is not there."""
 
 
+def _without_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec.key_rule is KeyRule.UNIQUE:
+        return rows
+    if spec.key_rule is KeyRule.COPIES:
+        # Such keys are never null. Saying so here keeps a later join from adding the filter to
+        # just one branch of a plan, which would stop the branches from sharing this shuffle.
+        return rows.where(filled(*spec.key)).dropDuplicates(list(spec.key))
+    return rows.distinct()
+
+
 class Catalog:
     """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
 
@@ -46,14 +57,16 @@ class Catalog:
         Where the key identifies copies, only the key is compared, so the columns that a query
         doesn't use are neither read nor shuffled. Copies collapse before the shuffle.
         """
-        spec, rows = TABLES[name], self.raw(name)
-        if spec.key_rule is KeyRule.UNIQUE:
-            return rows
-        if spec.key_rule is KeyRule.COPIES:
-            # Such keys are never null. Saying so here keeps a later join from adding the filter
-            # to just one branch of a plan, which would stop the branches sharing this shuffle.
-            return rows.where(filled(*spec.key)).dropDuplicates(list(spec.key))
-        return rows.distinct()
+        return _without_copies(self.raw(name), TABLES[name])
+
+    def clustered(self, name: str, keep_copies: bool = False) -> DataFrame:
+        """``distinct``, for work per order, product or store: the first column of the table's key.
+
+        If no value of that column is hot, one shuffle by it serves both to find the copies and
+        for the joins, windows and sums that follow.
+        """
+        rows = partition_if_even(self.raw(name), TABLES[name].key[0])
+        return rows if keep_copies else _without_copies(rows, TABLES[name])
 
     def require(self, names: Iterable[str] = BUSINESS_TABLES) -> None:
         """Fail, naming every missing table and column. Reads only footers and headers."""

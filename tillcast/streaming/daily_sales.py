@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.columns import filled
 from tillcast.operators import sales, star
-from tillcast.operators.skew import HotKeys
+from tillcast.skew import HotKeys
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
