@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import days_in_month
-from tillcast.functions.numbers import ratio
+from tillcast.functions.numbers import ratio, total
 from tillcast.operators.inventory import has_plausible_stockout
 from tillcast.operators.star import items_with_dates
 from tillcast.sources.scratch import materialize
@@ -25,7 +25,8 @@ def _array_sum(values: Column) -> Column:
 
 def _by_day(units: str) -> Column:
     """Aggregate: a map from the day of the month to its units, so of at most 31 entries."""
-    return F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("sale_date"), units)))
+    entry = F.when(filled("sale_date"), F.struct(F.dayofmonth("sale_date"), units))
+    return F.map_from_entries(F.collect_list(entry))
 
 
 def _every_day(by_day: str) -> Column:
@@ -67,15 +68,21 @@ def _shop_activity(daily: DataFrame) -> DataFrame:
 
 def _product_months(daily: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each listed or sold product and month. Only one with a stockout is laid out day by day."""
-    month = F.last_day("month_end").alias("month_end")
-    stockouts = inventory.groupBy("product_id", month).agg(
-        F.max(F.when(has_plausible_stockout(), F.col("stockout_days"))).alias("stockout_days")
+    stockouts = inventory.select(
+        "product_id",
+        "month_end",
+        F.when(has_plausible_stockout(), F.col("stockout_days")).alias("stockout_days"),
     )
     return (
-        daily.groupBy("product_id", F.last_day("sale_date").alias("month_end"))
-        .agg(_by_day("units").alias("by_day"), F.sum("units").alias("month_units"))
-        .join(stockouts, ["product_id", "month_end"], "full")
-        .fillna(0, ["stockout_days", "month_units"])
+        daily.unionByName(stockouts, allowMissingColumns=True)
+        # A product has a row or two per day at most, and all that follows is per product.
+        .repartition("product_id")
+        .groupBy("product_id", F.last_day(F.coalesce("sale_date", "month_end")).alias("month_end"))
+        .agg(
+            _by_day("units").alias("by_day"),
+            total("units").alias("month_units"),
+            F.zeroifnull(F.max("stockout_days")).alias("stockout_days"),
+        )
         .withColumn("units", F.when(F.col("stockout_days") > 0, _every_day("by_day")))
         .transform(_with_quietest_runs)
     )

@@ -128,7 +128,7 @@ def column_profile(tables: Tables) -> DataFrame:
 
     All cells go through one aggregation as (column, text) pairs. That spreads the distinct values
     of a column over the cluster, and its cost grows with the cells, where one distinct count per
-    column would grow with the square of the table's width. The sample is the lowest value as text.
+    column would grow with the square of the table's width. The sample is the most frequent value.
     """
     occurrences = union_all(_cells(tables)).groupBy("column_id", "text").count()
     stats = occurrences.groupBy("column_id").agg(
@@ -137,7 +137,7 @@ def column_profile(tables: Tables) -> DataFrame:
         F.count("text").alias("distinct"),
         F.count(parse_date(F.col("text"))).alias("dates"),
         F.sum(F.length("text") * F.col("count")).alias("characters"),
-        F.min("text").alias("lowest"),
+        F.max(F.when(filled("text"), F.struct("count", "text")))["text"].alias("mode"),
     )
     columns = stats.sparkSession.createDataFrame(_column_list(tables))
     # ``stats`` has one row per column, so the schemas bound its size.
@@ -148,7 +148,7 @@ def column_profile(tables: Tables) -> DataFrame:
         F.zeroifnull("distinct").alias("distinct_count"),
         F.zeroifnull("dates").alias("distinct_dates"),
         ratio("characters", "values").alias("mean_length"),
-        F.coalesce(F.substring("lowest", 1, SAMPLE_LENGTH), F.lit("None")).alias("sample_value"),
+        F.coalesce(F.substring("mode", 1, SAMPLE_LENGTH), F.lit("None")).alias("sample_value"),
     )
 
 
