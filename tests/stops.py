@@ -1,9 +1,11 @@
-"""Stop a job at its most delicate moment: just before or just after it publishes a table."""
+"""Things that go wrong on a cluster: a job is stopped as it publishes, or executors are lost."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tillcast.sources import filesystem
 
@@ -26,3 +28,29 @@ def stop_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(filesystem, "create_text", interrupted)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Once in the middle of each job, make Spark forget all shuffle output, as if its host died.
+
+    Yields the ids of the jobs that were hit.
+    """
+    environment, status = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
+    done, hit = Event(), set()
+
+    def watch() -> None:
+        while not done.wait(0.01):
+            for job in filter(None, map(status.getJobInfo, set(status.getActiveJobsIds()) - hit)):
+                stage = status.getStageInfo(max(job.stageIds))
+                if stage and 0 < stage.numCompletedTasks < stage.numTasks - stage.numActiveTasks:
+                    hit.add(job.jobId)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    watcher = Thread(target=watch)
+    watcher.start()
+    try:
+        yield hit
+    finally:
+        done.set()
+        watcher.join()

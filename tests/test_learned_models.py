@@ -37,8 +37,10 @@ def error_ratio(rows, predicted, benchmark):
 
 
 def multiplied_from(df, date_column, first_day, columns):
+    """The rows in another order, and with other values from a day on."""
     is_later = F.col(date_column) >= first_day
-    return df.withColumns({c: F.when(is_later, df[c] * 7).otherwise(df[c]) for c in columns})
+    changed = df.withColumns({c: F.when(is_later, df[c] * 7).otherwise(df[c]) for c in columns})
+    return changed.orderBy(F.xxhash64(*df.columns)).checkpoint()
 
 
 def assert_same_finite_predictions(first, second):
@@ -97,8 +99,9 @@ def test_the_long_forecast_beats_a_flat_one_and_is_exported(spark, retail_dir, t
     assert (len(dates), dates[0], dates[-1]) == (548, "2023-01-01", "2024-07-01")
 
 
-def test_the_long_forecast_ignores_values_inside_its_horizon(spark, awkward_dir):
-    ledger, campaigns = clean_ledger(spark, awkward_dir), clean_promotions(spark, awkward_dir)
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "retail_dir"], indirect=True)
+def test_the_long_forecast_ignores_values_inside_its_horizon(spark, data_dir):
+    ledger, campaigns = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
     year = Period.of_year(2022)
 
     def predictions(days):
@@ -186,8 +189,32 @@ def test_the_sequence_model_ignores_values_after_a_windows_origin(spark):
     assert predictions(multiplied_from(series, "day", origin, ["y"])).collect() != rows
 
 
-def test_the_deep_forecast_adds_up_beats_naive_and_has_honest_bands(spark, retail_dir):
-    rows = deep_forecast.deep_hierarchical_forecast(spark, retail_dir).collect()
+@pytest.fixture(scope="module")
+def deep(spark, retail_dir):
+    return deep_forecast.deep_hierarchical_forecast(spark, retail_dir)
+
+
+def test_held_out_deep_forecasts_ignore_the_last_four_weeks(spark, retail_dir, deep, tmp_path):
+    catalog, first_changed = Catalog(spark, retail_dir), date(2022, 12, 4)
+    tables = catalog.raw_tables(["shop_orders", "products", "zip_areas", "promotions"])
+    dates = catalog.distinct("shop_orders").select("order_id", "order_date")
+    lines = catalog.raw("order_items").join(dates, "order_id", "left")
+    tables["order_items"] = multiplied_from(lines, "order_date", first_changed, ["quantity"])
+    stock = catalog.raw("inventory")
+    tables["inventory"] = multiplied_from(stock, "month_end", first_changed, ["stockout_flag"])
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    changed = deep_forecast.deep_hierarchical_forecast(spark, tmp_path)
+
+    held_out = F.col("origin_date") < first_changed
+    expected = deep.where(held_out).drop("actual").collect()
+    assert_rows(changed.where(held_out).drop("actual"), expected, tolerance=1e-6)
+    ahead = F.sum(F.when(~held_out, F.col("forecast")))
+    assert changed.agg(ahead).first()[0] > 1.2 * deep.agg(ahead).first()[0]
+
+
+def test_the_deep_forecast_adds_up_beats_naive_and_has_honest_bands(deep):
+    rows = deep.collect()
     assert len({(row.region, row.category, row.forecast_date) for row in rows}) == len(rows)
     assert all(0 <= row.lower <= row.forecast <= row.upper for row in rows)
     assert len({row.forecast_date for row in rows if row.actual is None}) == 28

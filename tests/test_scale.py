@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints
+from tests.stops import losing_shuffles
 from tillcast.operators.joins import attach_stats
 from tillcast.plans.ledger import seasonality_index
 from tillcast.plans.promotions import promo_revenue_overlay
@@ -16,6 +17,7 @@ from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def generate(spark, folder, name, rows, **columns):
@@ -99,14 +101,22 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(spark, facts
         "promo_event_study",
     ],
 )
-def test_results_hold_with_shuffled_joins_and_many_partitions(
-    spark, awkward_dir, configure, many_partitions, name
-):
-    configure(NO_BROADCAST)
+def test_results_hold_with_shuffled_joins_and_many_partitions(spark, awkward_dir, configure, name):
+    configure({**NO_BROADCAST, **UNMERGED})
     report = all_reports()[name]
     assert_matches_sql(report(spark, awkward_dir), awkward_dir, equivalent_sql(report))
 
 
+@pytest.mark.parametrize("name", ["monthly_sales_by_region", "line_value_outliers"])
+def test_salts_and_slices_survive_lost_executors(spark, skewed_dir, configure, name):
+    configure({**NO_BROADCAST, **UNMERGED, "spark.sql.shuffle.partitions": "64"})
+    report = all_reports()[name]
+    with losing_shuffles(spark) as hit_jobs:
+        assert_matches_sql(report(spark, skewed_dir), skewed_dir, equivalent_sql(report))
+    if not hit_jobs:
+        pytest.skip("Every job finished before it could be hit")
+
+
 def test_statistics_are_broadcast_up_to_a_checked_size_and_salted_beyond(facts, configure):
     configure(NO_BROADCAST)
     stats = facts.groupBy("key").count()

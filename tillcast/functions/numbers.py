@@ -1,6 +1,6 @@
 """Arithmetic. Money is added up as decimals and becomes a double only in the final ratio."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -49,9 +49,14 @@ def money_total(value: Column | str) -> Column:
     return total(value).cast(MONEY_TOTAL)
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean as a double. Spark's own mean of decimals keeps only six decimals."""
-    return ratio(F.sum(value), F.count(value))
+def exact_mean(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the mean as a double, from a sum that no row order can change.
+
+    Spark's own mean of decimals keeps only six decimals.
+    """
+    if over is None:
+        return ratio(F.sum(value), F.count(value))
+    return ratio(F.sum(value).over(over), F.count(value).over(over))
 
 
 def varies(value: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
-from tillcast.functions.numbers import money_ratio, ratio, to_cents
+from tillcast.functions.numbers import exact_mean, money_ratio, ratio, to_cents
 from tillcast.operators.cleaning import filter_years
 from tillcast.operators.joins import attach
 from tillcast.operators.sales import hierarchy_totals
@@ -78,10 +78,7 @@ def normalize_by_year(
 ) -> DataFrame:
     """Add ``<value>_norm``: the value over the mean of its series' year, null if that mean is 0."""
     own_year = Window.partitionBy(*keys, "_year")
-    norms = {
-        f"{v}_norm": ratio(v, ratio(F.sum(v).over(own_year), F.count(v).over(own_year)))
-        for v in values
-    }
+    norms = {f"{value}_norm": ratio(value, exact_mean(value, own_year)) for value in values}
     # With whole series in a partition, averaging the norms over the years needs no further shuffle.
     by_series = history.repartition(*keys) if keys else history
     return by_series.withColumn("_year", F.year(date)).withColumns(norms).drop("_year")
