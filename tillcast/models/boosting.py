@@ -57,11 +57,17 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, features: Features, label: Column, boosting: Boosting = Boosting()
+        cls,
+        training: DataFrame,
+        features: Features,
+        label: Column,
+        boosting: Boosting = Boosting(),
+        weight: str | None = None,
     ) -> "BoostedTrees":
-        """Train on all rows that have a label."""
-        labelled = training.withColumn("label", label).where(F.col("label").isNotNull())
-        examples = features.assemble(labelled).select("features", "label")
+        """Train on all rows that have a label, each counting ``weight`` times if that is given."""
+        targets = {"label": label, "weight": F.col(weight) if weight else F.lit(1)}
+        labelled = training.withColumns(targets).where(F.col("label").isNotNull())
+        examples = features.assemble(labelled).select("features", *targets)
         # Spark refuses to train on fewer rows than a category has codes, and ``bins`` covers those.
         rows = shuffled_for_training(examples, *_PARTITION_ROWS, needed_rows=boosting.bins)
         if rows is None:
@@ -73,6 +79,7 @@ class BoostedTrees:
             maxBins=boosting.bins,
             minInstancesPerNode=boosting.min_leaf_rows,
             seed=boosting.seed,
+            weightCol="weight",
         )
         return cls(features, regressor.fit(rows))
 
