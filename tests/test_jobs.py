@@ -101,6 +101,8 @@ def test_the_run_names_all_missing_inputs_before_it_writes(spark, awkward_dir, t
     with pytest.raises(MissingInputError, match="products lacks cogs.*shipments is missing"):
         analysis_run.run_analysis(spark, data, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+    with pytest.raises(MissingInputError, match="products lacks cogs$"):
+        cli.main(["report", "products_below_cost", str(data)])
 
 
 def test_a_stopped_run_resumes_and_new_inputs_redo_it(spark, tmp_path, caplog):

@@ -19,8 +19,10 @@ from tillcast.models import boosted_revenue, sequence
 from tillcast.models.boosting import Boosting
 from tillcast.models.network import Network
 from tillcast.models.product_demand import product_demand_forecast
+from tillcast.plans.forecasting import forecast_holdout_backtest, forecast_model_comparison
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
+from tillcast.reports import equivalent_sql
 from tillcast.sources.catalog import Catalog
 
 SMALL_ENSEMBLE = Boosting(trees=2, depth=3)
@@ -113,6 +115,32 @@ def test_the_long_forecast_ignores_values_inside_its_horizon(spark, data_dir):
     assert_same_finite_predictions(predictions(ledger), predictions(changed))
 
 
+def test_the_comparison_scores_every_model_on_the_same_days(spark, data_dir):
+    result = forecast_model_comparison(spark, data_dir).checkpoint()
+    scored = result.where("scored_days > 0").select(*STORE, "scored_days", "mape", "mae", "model")
+    backtest = equivalent_sql(forecast_holdout_backtest)
+    seasonal = f"SELECT * EXCLUDE (test_year), 'seasonal' FROM ({backtest}) WHERE test_year = 2022"
+    assert_rows(scored.where("model = 'seasonal'"), query(data_dir, seasonal))
+    flat = """WITH days AS (
+            SELECT *,
+                avg(revenue) FILTER (year(sale_date) = 2021) OVER (PARTITION BY store_id) AS flat
+            FROM (SELECT DISTINCT * FROM daily_ledger)
+        )
+        SELECT store_id, count(*), 100 * avg(abs(revenue - flat) / revenue),
+            avg(abs(revenue - flat)), 'flat'
+        FROM days WHERE year(sale_date) = 2022 AND revenue <> 0 GROUP BY store_id"""
+    assert_rows(scored.where("model = 'flat'"), query(data_dir, flat))
+
+    stores = defaultdict(list)
+    for row in result.collect():
+        stores[row.store_id].append(row)
+    for rows in stores.values():
+        assert sorted(row.model for row in rows) == ["boosted", "flat", "seasonal"]
+        assert len({row.scored_days for row in rows}) == 1
+        lowest = min((row.mae for row in rows if row.mae is not None), default=math.nan)
+        assert all(row.is_best == (row.mae == lowest) for row in rows)
+
+
 def test_product_demand_beats_the_month_before(spark, retail_dir, caplog):
     with caplog.at_level(logging.INFO, "tillcast"):
         result = learned_forecasts.product_demand_model(spark, retail_dir)

@@ -26,6 +26,7 @@ from tillcast.jobs import (
 )
 from tillcast.reports import all_reports
 from tillcast.session import build_session, single_machine_settings
+from tillcast.sources.catalog import Catalog
 from tillcast.sources.stored import StoredTable
 from tillcast.streaming import (
     daily_sales,
@@ -134,6 +135,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark = build_session("local[*]", single_machine_settings(os.cpu_count() or 1))
     else:
         spark = build_session()
+    if "data_dir" in arguments:
+        catalog = Catalog(spark, arguments["data_dir"])
+        catalog.require(catalog.names())
     result = COMMANDS[command](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

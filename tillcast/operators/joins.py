@@ -38,8 +38,8 @@ def attach_stats(
 ) -> DataFrame:
     """``attach`` for a large ``df`` and an aggregate whose size Spark can't foresee.
 
-    The aggregate is computed once, counted, and broadcast only up to ``max_rows``. Beyond that it
-    is joined by a shuffle, with hot keys salted.
+    The aggregate is computed once, counted, and broadcast up to ``max_rows``. Beyond that it is
+    joined like any other lookup, with hot keys salted.
     """
     stored = materialize(stats)
     if not keys:

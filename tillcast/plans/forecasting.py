@@ -1,6 +1,6 @@
 """The seasonal baseline: its fitted parts, its errors and its forecast for the hierarchy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.business import (
@@ -8,15 +8,20 @@ from tillcast.business import (
     BASE_YEAR,
     FIRST_FULL_YEAR,
     HOLDOUT_YEARS,
+    HOLIDAYS,
     HORIZON,
     LEDGER_MEASURES,
 )
+from tillcast.functions.dates import Period
 from tillcast.functions.numbers import MONEY
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
+from tillcast.models.boosted_revenue import horizon_forecast
 from tillcast.operators.reshape import stack
 from tillcast.operators.sales import daily_panel
+from tillcast.operators.timeseries import date_span
 from tillcast.plans.ledger import STORE, clean_ledger
+from tillcast.plans.promotions import campaigns_between
 from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.scratch import materialize
@@ -91,6 +96,28 @@ def forecast_holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.where(F.col("scored_days") > 0).drop("zero_days")
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's error on the last year under three models that have not seen it, to pick one.
+
+    The models are the seasonal baseline, boosted trees, and the flat mean of the year before.
+    ``is_best`` marks the lowest mean absolute error; a model that can't be fitted has none.
+    """
+    days, year = clean_ledger(spark, data_dir), Period.of_year(BASE_YEAR)
+    seasonal = baseline.holdout_predictions(
+        days, "sale_date", ["revenue"], FIRST_FULL_YEAR, [BASE_YEAR], STORE
+    )
+    campaigns = campaigns_between(spark, data_dir, *date_span(days, "sale_date"))
+    boosted = horizon_forecast(days, "sale_date", "revenue", campaigns, HOLIDAYS, year, STORE)
+    columns = {"seasonal": "revenue_predicted", "boosted": "predicted", "flat": "flat"}
+    by_model = stack("model", {name: {"forecast": F.col(c)} for name, c in columns.items()})
+    forecasts = seasonal.join(
+        boosted.withColumnRenamed("forecast_date", "sale_date"), [*STORE, "sale_date"], "left"
+    ).select(*STORE, "revenue", by_model)
+    errors = evaluation.mape(forecasts, "revenue", "forecast", [*STORE, "model"])
+    is_best = F.col("mae") == F.min("mae").over(Window.partitionBy(*STORE))
+    return errors.withColumn("is_best", F.coalesce(is_best, F.lit(False)))
+
+
 def hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net sales forecast per region and category, with totals that are the sums of those."""
     keys = ("region", "category")

@@ -32,16 +32,25 @@ class Catalog:
         self.spark = spark
         self.folder = str(folder)
 
+    def _find(self, name: str) -> str | None:
+        paths = (filesystem.child(self.folder, f"{name}.{kind}") for kind in ("parquet", "csv"))
+        return next((path for path in paths if filesystem.exists(self.spark, path)), None)
+
+    def names(self) -> list[str]:
+        """The tables that the folder holds."""
+        return [name for name in TABLES if self._find(name)]
+
     def path(self, name: str) -> str:
         """Where the table lies."""
-        for extension in ("parquet", "csv"):
-            path = filesystem.child(self.folder, f"{name}.{extension}")
-            if filesystem.exists(self.spark, path):
-                return path
+        if path := self._find(name):
+            return path
         raise MissingInputError(f"table {name} is missing from {self.folder}")
 
     def raw(self, name: str) -> DataFrame:
-        """The rows as they were delivered, copies included."""
+        """The rows as they were delivered, copies included.
+
+        Spark reads a column that a Parquet file lacks as null; ``require`` guards against that.
+        """
         path, schema = self.path(name), TABLES[name].schema
         if path.endswith(".csv"):
             return csv_files.read_table(self.spark, path, schema)
