@@ -70,6 +70,12 @@ def test_one_group_with_one_score_is_spread_evenly(spark, monkeypatch):
     assert len(sizes) == 8 and max(sizes) < 1500
 
 
+def test_each_slice_of_a_hot_group_gets_a_task_of_its_own(spark):
+    linked = ranking.link_rows(spark.range(8000).withColumn("g", F.lit("hot")), ["id"], ["g"])
+    tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    assert len(tasks) == 8 and max(rows for _, rows in tasks) < 1500
+
+
 @pytest.mark.parametrize("keys", [["g"], []])
 def test_quartiles_agree_with_numpy(table, rows, keys):
     groups = {}

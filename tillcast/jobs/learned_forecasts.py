@@ -62,7 +62,7 @@ def write_boosted_forecast(
     The method is also tried on an equally long period that ends just before the horizon, with
     models that have not seen it. Returns that trial, and logs its MAPE.
     """
-    days = clean_ledger(spark, data_dir)
+    days = materialize(clean_ledger(spark, data_dir))
     first_day, _ = date_span(days, "sale_date")
     campaigns = campaigns_between(spark, data_dir, first_day, F.lit(horizon.last))
     held_out = Period(horizon.first - timedelta(horizon.length), horizon.first - timedelta(1))

@@ -28,6 +28,11 @@ def _cut_into_slices(df: DataFrame, keys: Sequence[str], order_by: Order) -> Dat
     return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Pass each slice on whole. Hashing them for the window would pile several onto one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col(_SLICE))
+
+
 def _within_slice() -> WindowSpec:
     return Window.partitionBy(_GROUP, _SLICE)
 
@@ -59,7 +64,8 @@ def running_total(
     ordered = _within_slice().orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sliced.join(seams, [_GROUP, _SLICE], "left").select(
+    stitched = _one_task_per_slice(sliced).join(seams, [_GROUP, _SLICE], "left")
+    return stitched.select(
         *df.columns,
         (F.zeroifnull("_before") + F.sum(weight).over(so_far) - F.col(weight)).alias("preceding"),
         F.coalesce("_total", F.sum(weight).over(whole)).alias("group_total"),
@@ -84,7 +90,8 @@ def link_rows(df: DataFrame, order_by: Sequence[str], keys: Sequence[str] = ())
         _last=F.max(f"{_PIECE}.last").over(earlier),
     )
     ordered = _within_slice().orderBy(*order_by)
-    return sliced.join(seams, [_GROUP, _SLICE], "left").select(
+    stitched = _one_task_per_slice(sliced).join(seams, [_GROUP, _SLICE], "left")
+    return stitched.select(
         *df.columns,
         (F.zeroifnull("_before") + F.row_number().over(ordered)).alias("place"),
         F.coalesce(F.lag(position).over(ordered), "_last").alias("previous"),
@@ -102,7 +109,8 @@ def _rank_by(df: DataFrame, scores: Sequence[str], row_id: str, keys: Sequence[s
     ahead_elsewhere = F.zeroifnull("_before") - F.zeroifnull("_tied")
     rank = ahead_elsewhere + F.rank().over(_within_slice().orderBy(*falling))
     return (
-        sliced.join(group_seams, [_GROUP, _SLICE], "left")
+        _one_task_per_slice(sliced)
+        .join(group_seams, [_GROUP, _SLICE], "left")
         .join(tie_seams, [_TIE, _SLICE], "left")
         .select(*df.columns, rank.alias("_rank"))
     )
