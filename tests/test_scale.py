@@ -85,7 +85,7 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(spark, facts
     lookup = spark.range(500).toDF("key")
     assert "_salt" not in plan_of(join_lookup(facts, lookup, "key"))
     configure(NO_BROADCAST)
-    rows, repeated, keys = HotKeys(facts).balance(facts, lookup, ["key"])
+    rows, repeated, keys = HotKeys(facts, ["key"]).balance(facts, lookup, ["key"])
     assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] < 3000
     assert repeated.count() == 499 + 8
 

@@ -46,7 +46,7 @@ def attach_stats(
         return attach(df, stored)
     if stored.count() <= max_rows:
         return attach(df, F.broadcast(stored), keys)
-    return attach(*HotKeys(df).balance(df, stored, keys)).drop(SALT)
+    return attach(*HotKeys(df, keys).balance(df, stored, keys)).drop(SALT)
 
 
 def join_intervals(

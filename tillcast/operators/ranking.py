@@ -30,7 +30,8 @@ def _cut_into_slices(df: DataFrame, keys: Sequence[str], order_by: Order) -> Dat
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Pass each slice on whole. Hashing them for the window would pile several onto one task."""
-    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col(_SLICE))
+    (last,) = sliced.agg(F.zeroifnull(F.max(_SLICE))).first()
+    return sliced.repartitionById(last + 1, F.col(_SLICE))
 
 
 def _within_slice() -> WindowSpec:

@@ -54,7 +54,7 @@ def sales_master(
     )
     costs = products.select("product_id", "category", "cogs")
     # Orders come first, so that lines which are partitioned by order need no shuffle to meet them.
-    hot_keys = HotKeys(items)
+    hot_keys = HotKeys(items, ["order_id", "product_id"])
     lines = hot_keys.join(items, located, ["order_id"])
     return hot_keys.join(lines, costs, ["product_id"]).select(
         "order_id",

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,22 @@ def build_session(
     """Get or create a session; without ``master`` it is the one that spark-submit names."""
     builder = SparkSession.builder.appName("tillcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -1,45 +1,46 @@
-"""Hot keys: finding them in a sample, and keeping their rows from landing on one task.
+"""Hot keys: finding them in the key columns, and keeping their rows from landing on one task.
 
 Adaptive execution splits a skewed partition only above a size limit, only if a join reads
 straight from two shuffles, and only if the shuffle's statistics are fine enough to show it. So
-the hottest keys are handled here, and the milder ones are left to Spark.
+every key with more rows than an average partition is handled here, whatever the session's
+settings. There are fewer such keys than partitions, which bounds what is collected and broadcast.
 """
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import and_, or_
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
+from tillcast.session import shuffle_partitions
+from tillcast.sources.literals import literal_frame
 from tillcast.sources.scratch import materialize
 
 SALT = "_salt"
 
 # One row in this many is sampled.
 SAMPLE_STEP = 100
-# A key is hot if it has at least this many rows, and more than an average partition.
-MIN_HOT_ROWS = 10_000
-# Only the hottest keys are salted. These include every key with over 3% of the rows.
-MAX_HOT_KEYS = 33
+# A key with fewer rows than this in the sample is not worth splitting.
+MIN_SAMPLED_ROWS = 100
+# Salted pieces land on random partitions, so several of them must fit into one.
+PIECES_PER_PARTITION = 4
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[Row]:
-    frequent = sample.groupBy(*keys).count().where(F.col("count") * SAMPLE_STEP >= MIN_HOT_ROWS)
-    candidates = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    average_partition = sample.count() / _partitions(sample) if candidates else 0
-    return [key for key in candidates if key["count"] > average_partition]
+def _salt_counts(sample: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each hot key, with the number of pieces that its rows should be cut into."""
+    partitions, rows = shuffle_partitions(sample.sparkSession), F.col("count")
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    average = counts.agg(F.sum(rows) / partitions).scalar()
+    loads = counts.where(rows >= MIN_SAMPLED_ROWS).select("key", (rows / average).alias("load"))
+    hot = loads.where(F.col("load") > 1).select("key", F.ceil(F.col("load") * PIECES_PER_PARTITION))
+    return [tuple(row) for row in hot.collect()]
 
 
 def partition_if_even(df: DataFrame, key: str) -> DataFrame:
     """Partition the rows by ``key``, unless a scan of that one column finds a hot value."""
     sample = df.select(key).sample(1 / SAMPLE_STEP, seed=0)
-    return df if _hot_keys(sample, [key]) else df.repartition(key)
+    return df if _salt_counts(sample, [key]) else df.repartition(key)
 
 
 def _can_be_broadcast(lookup: DataFrame) -> bool:
@@ -53,42 +54,46 @@ def _can_be_broadcast(lookup: DataFrame) -> bool:
 
 
 class HotKeys:
-    """Joins of a large table without copies to lookups. One sample of it serves all of them.
+    """Joins of a large table to lookups. One pass over its key ``columns`` serves all of them.
 
-    Sample and salt both come from a hash of the row. So a retried task sends each row to the same
-    place, and Spark can take the sample before a ``distinct``, without running its shuffle.
+    ``table`` need only have about the keys of the rows that are joined, so a stored table can
+    stand in for a costly frame made from it. A ``sample_step`` of 1 counts every row.
     """
 
-    def __init__(self, facts: DataFrame) -> None:
-        self._facts = facts
-        self._row_hash = F.xxhash64(*map(named, facts.columns))
+    def __init__(
+        self, table: DataFrame, columns: Sequence[str], sample_step: int = SAMPLE_STEP
+    ) -> None:
+        self._keys, self._step = table.select(*columns), sample_step
 
     @cached_property
     def _sample(self) -> DataFrame:
-        return materialize(self._facts.where(self._row_hash % SAMPLE_STEP == 0))
+        if self._step == 1:
+            return self._keys
+        return materialize(self._keys.sample(1 / self._step, seed=0))
 
     def balance(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides and the keys of a join that has the same result and no overloaded task.
 
-        ``rows`` are the facts, perhaps with more columns. A small lookup is broadcast. Otherwise
-        a hot key's rows are dealt out to one salt per partition, and its lookup row goes to each.
+        A small lookup is broadcast. Otherwise a hot key's rows are dealt out to salts, and its
+        lookup rows go to each. The salt is a hash of the row, so a retried task deals alike.
         """
         if _can_be_broadcast(lookup):
             return rows, F.broadcast(lookup), list(keys)
-        matches = [
-            reduce(and_, (F.col(key).eqNullSafe(hot[key]) for key in keys))
-            for hot in _hot_keys(self._sample, keys)
-        ]
-        if not matches:
+        counts = _salt_counts(self._sample, keys)
+        if not counts:
             return rows, lookup, list(keys)
-        salts = F.when(reduce(or_, matches), _partitions(rows)).otherwise(1)
-        return (
-            rows.withColumn(SALT, F.pmod(F.hash(self._row_hash), salts)),
-            lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-            [*keys, SALT],
+        hot = F.broadcast(literal_frame(rows.sparkSession, counts, _hot="long", _salts="int"))
+        key_hash = F.xxhash64(*[F.col(k).try_cast(self._keys.schema[k].dataType) for k in keys])
+        salts = F.col("_salts")
+        own_salt = F.when(salts > 1, F.pmod(F.hash(*map(named, rows.columns)), salts)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
+        left, right = (
+            side.join(hot, key_hash == F.col("_hot"), "left").withColumn(SALT, salt)
+            for side, salt in ((rows, own_salt), (lookup, every_salt))
         )
+        return left.drop(*hot.columns), right.drop(*hot.columns), [*keys, SALT]
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -98,6 +103,12 @@ class HotKeys:
         return left.join(right, on, how).drop(SALT)
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    sample_step: int = SAMPLE_STEP,
+) -> DataFrame:
     """``HotKeys.join`` for a table that is joined only once."""
-    return HotKeys(facts).join(facts, lookup, keys, how)
+    return HotKeys(facts, keys, sample_step).join(facts, lookup, keys, how)

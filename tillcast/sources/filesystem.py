@@ -29,6 +29,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, target = _resolve(spark, path)
@@ -61,6 +67,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. It alone is removed when the application ends."""
+    path = child(parent, f"stage-{uuid4().hex}")
+    system, made = _resolve(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
+    return path
+
+
 def _draft_beside(spark: SparkSession, target: Any) -> Any:
     return _hadoop(spark, "Path")(target.getParent(), f"_draft-{uuid4().hex}")
 

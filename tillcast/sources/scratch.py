@@ -8,9 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.filesystem import child
+from tillcast.session import setting
+from tillcast.sources.filesystem import child, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = Lock()
 
@@ -45,3 +47,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows and partitions where they outlive any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet files that outlive any executor, but not the application.
+
+    Unlike a checkpoint, the files are compact, can be read column by column and have a size that
+    Spark knows. The shuffles that led to them are released at once.
+    """
+    spark = df.sparkSession
+    folder = temporary_folder(spark, shared_folder(spark))
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        df.write.parquet(folder, mode="append", compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)

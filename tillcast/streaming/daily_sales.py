@@ -46,7 +46,7 @@ def start_daily_sales(
     places = _order_places(catalog)
 
     def totals(lines: DataFrame) -> DataFrame:
-        hot_keys = HotKeys(lines)
+        hot_keys = HotKeys(lines, ["order_id", "product_id"])
         with_category = hot_keys.join(lines, categories, ["product_id"])
         placed = hot_keys.join(with_category, places, ["order_id"])
         return sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
