@@ -14,7 +14,7 @@ import random
 from collections.abc import Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import broadcast_parts, document_key, union_all, whole_text
@@ -89,10 +89,15 @@ def _spelled_out(words: str) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _template_index(templates: DataFrame, max_miss: float) -> tuple[DataFrame, DataFrame, int]:
+def _template_shingles(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    wordings = literal_frame(spark, numbered, template="int", license="string", text="string")
+    worded = wordings.select("template", "license", _words()).where(F.size("words") > 1)
+    return staged(_with_pair_hashes(_windows(worded, SHINGLE_WORDS, 1).distinct()))
+
+
+def _template_index(shingles: DataFrame, max_miss: float) -> tuple[DataFrame, DataFrame, int]:
     """The bands of all templates' shingles, each template's shingle count, and the band count."""
-    worded = templates.select("template", "license", _words()).where(F.size("words") > 1)
-    shingles = staged(_with_pair_hashes(_windows(worded, SHINGLE_WORDS, 1).distinct()))
     pairs = F.size(F.array_distinct(F.array_compact(F.array(*_PAIRS))))
     shapes = shingles.groupBy("template", "license").agg(F.collect_list(pairs).alias("pairs"))
     bands = bands_needed([shape.pairs for shape in shapes.collect()], max_miss)
@@ -103,6 +108,13 @@ def _template_index(templates: DataFrame, max_miss: float) -> tuple[DataFrame, D
     return staged(index), sizes, bands
 
 
+def _can_collide(shingles: DataFrame) -> Column:
+    """Whether a window has any word pair of a template. If not, none of its minima can agree."""
+    (known,) = shingles.select(F.explode(F.array(*_PAIRS))).agg(F.collect_set("col")).first()
+    listed = ", ".join(f"{pair}L" for pair in known) or "NULL"
+    return F.expr(" OR ".join(f"{name} IN ({listed})" for name in _PAIRS))
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
@@ -121,14 +133,11 @@ def scan_licenses(
     and ``containment`` of the best match, or nulls. Ties go to the longer template, then to the
     first name.
     """
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = literal_frame(
-        docs.sparkSession, numbered, template="int", license="string", text="string"
-    )
-    index, sizes, bands = _template_index(wordings, max_miss)
+    shingles = _template_shingles(docs.sparkSession, templates)
+    index, sizes, bands = _template_index(shingles, max_miss)
 
     windows = _windows(docs.select(document_key(), _words()), WINDOW_WORDS, _STRIDE)
-    probes = _with_bands(_with_pair_hashes(windows), bands)
+    probes = _with_bands(_with_pair_hashes(windows).where(_can_collide(shingles)), bands)
     contained = union_all(
         staged(
             probes.join(part, "band")
