@@ -76,6 +76,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name; fail if that is taken."""
+    system, source = _resolve(spark, draft)
+    _, target = _resolve(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
 def _draft_beside(spark: SparkSession, target: Any) -> Any:
     return _hadoop(spark, "Path")(target.getParent(), f"_draft-{uuid4().hex}")
 
@@ -89,8 +97,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was created by another writer")
+    publish(spark, draft.toString(), path)
 
 
 def copy_file(spark: SparkSession, source: str, path: str) -> None:
