@@ -1,6 +1,6 @@
 """Referring to documents from narrow tables, and bringing findings back to their rows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from math import ceil
 
@@ -13,15 +13,29 @@ from tillcast.skew import join_lookup
 BLANKS = r"\x20\x09-\x0D"
 
 
+def long_id() -> Column:
+    """The ``doc_id`` column as a 64-bit integer."""
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """``whole_text`` for Python, which needs any bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_key() -> Column:
     """A small ``document`` column that tells documents apart, also under null or reused ids."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash("text").alias("text_hash")).alias("document")
+    return F.struct(long_id(), F.hash("text").alias("text_hash")).alias("document")
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row even if ``use`` loops over an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

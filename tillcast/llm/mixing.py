@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.apportionment import sainte_lague, water_level
-from tillcast.llm.documents import BLANKS, document_key, keyed_rows, whole_text
+from tillcast.llm.documents import BLANKS, document_key, keyed_rows, whole_text, with_value
 from tillcast.operators.joins import attach, attach_stats
 from tillcast.operators.ranking import number_rows, running_total
 from tillcast.sources.literals import literal_frame
@@ -204,9 +204,8 @@ def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFr
         )
         return F.array_join(F.flatten(parts), "")
 
-    # Passing the words through a one-element array splits the text once, not once per span.
-    words = F.array(F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{BLANKS}]*"), 0))
-    text = F.when(taken == F.col("size"), F.col("row.text")).otherwise(F.transform(words, excerpt)[0])
+    words = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{BLANKS}]*"), 0)
+    text = F.when(taken == F.col("size"), F.col("row.text")).otherwise(with_value(words, excerpt))
     row = F.col("row").withField("text", text).withField("copy", F.col("copy"))
     rows = keyed_rows(docs).dropDuplicates(["document"])
     return rows.join(staged(readings), "document").select(row.alias("row")).select("row.*")

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import find_contamination
 from tillcast.llm.exact_dedup import DigestIndex
+from tillcast.llm.language_id import fit_languages
 from tillcast.llm.licenses import scan_licenses
 from tillcast.llm.mixing import Mix, cyclic_weights, plan_mix
+from tillcast.llm.near_dedup import near_duplicate_classes
+from tillcast.llm.substring_dedup import remove_repeats
+from tillcast.llm.token_counts import count_paragraph_tokens
+from tillcast.llm.toxicity import fit_toxicity
+from tillcast.llm.warc import read_warc, write_warc
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 
@@ -48,3 +54,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from a model fitted to the grades in ``labels.toxic``."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels, grade="toxic").score(docs)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and list the records that are read back from the files."""
+    folder = fresh_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return read_warc(spark, folder).select(*columns)
+
+
+def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and how many of them fall to each of its paragraphs."""
+    return count_paragraph_tokens(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_tokens",
+        "n_crossing",
+        F.col("sections.end").alias("paragraph_ends"),
+        F.col("sections.n_tokens").alias("paragraph_tokens"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of similar texts, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
