@@ -32,8 +32,9 @@ Rule = Literal["first", "last", "largest"]
 Spans = tuple[np.ndarray, np.ndarray]
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies split a text before they merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before they merge. A longer run of white space is
+# taken in parts, since it would overflow the stack of the matcher.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s"
 
 _SLICE_BYTES = 1 << 20
 _SCHEMA = (

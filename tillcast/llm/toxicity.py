@@ -20,6 +20,8 @@ from tillcast.llm.ordinal import OrdinalRegression, SparseRows
 from tillcast.sources.scratch import staged
 
 STEM_BYTES = (4, 6)
+# In a text of this many words, an occurrence of a cue counts exactly once.
+TYPICAL_WORDS = 150
 # The value of the G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
@@ -35,12 +37,15 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cue_matrix(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    """``log(1 + occurrences)`` per text and cue."""
+    """``log(1 + occurrences)`` per text and cue, where an occurrence counts less in a long text."""
     rows, features = _features(texts)
     columns = pc.index_in(features, pa.array(cues)).fill_null(-1).to_numpy()
     found = columns >= 0
     cells, counts = np.unique(rows[found] * len(cues) + columns[found], return_counts=True)
-    return SparseRows(*np.divmod(cells, len(cues)), np.log1p(counts), (len(texts), len(cues)))
+    words = np.bincount(rows, minlength=len(texts)) / (1 + len(STEM_BYTES))
+    rows, columns = np.divmod(cells, len(cues))
+    values = np.log1p(counts * np.sqrt(2 / (1 + words[rows] / TYPICAL_WORDS)))
+    return SparseRows(rows, columns, values, (len(texts), len(cues)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +156,7 @@ def fit_toxicity(
     grade: str = "grade",
     max_examples: int = 30_000,
     max_cues: int = 512,
-    l1: float = 0.5,
+    l1: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a row in ``labels``.
 
