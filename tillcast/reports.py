@@ -34,5 +34,7 @@ def equivalent_sql(report: Report) -> str | None:
     Reports whose result SQL can't state exactly, such as learned models, have none.
     """
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{report.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
