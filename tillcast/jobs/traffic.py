@@ -7,7 +7,7 @@ from tillcast.functions.csv_text import DATE, FLOAT, INTEGER, TEXT
 from tillcast.operators import csv_lines
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder, materialize
+from tillcast.sources.scratch import fresh_folder
 from tillcast.sources.stored import StoredTable
 
 TRAFFIC_COLUMNS = {
@@ -27,7 +27,7 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     Returns every line of both tables with its status.
     """
     lines = Catalog(spark, data_dir).raw("traffic_csv_lines")
-    parsed = materialize(csv_lines.parse_lines(lines, TRAFFIC_COLUMNS))
+    parsed = csv_lines.parse_lines(lines, TRAFFIC_COLUMNS)
     is_ok = F.col("status") == csv_lines.OK
     loaded = StoredTable(spark, child(output_dir, "traffic"))
     loaded.replace(parsed.where(is_ok).drop("line", "status"))

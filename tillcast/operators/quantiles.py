@@ -10,13 +10,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillcast.functions.columns import filled, named
 from tillcast.functions.numbers import total
 from tillcast.operators.joins import attach_stats
 from tillcast.operators.ranking import running_total
 from tillcast.operators.reshape import stack
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import staged
 
 FENCE_FACTOR = 1.5
 
@@ -85,8 +86,16 @@ def iqr_bounds(
     return _with_fences(quartiles(df, col, keys, approx), k)
 
 
-def _is_outside(col: str) -> Column:
-    return (F.col(col) < F.col("lower_fence")) | (F.col(col) > F.col("upper_fence"))
+def _is_outside(df: DataFrame, col: str) -> Column:
+    """Whether a value of ``df`` lies strictly beyond a fence.
+
+    Spark would round a fence to the nearest step of a wide decimal before comparing. Rounding it
+    inwards instead leaves every such value on the side where it is.
+    """
+    lower, upper, kind = F.col("lower_fence"), F.col("upper_fence"), df.schema[col].dataType
+    if isinstance(kind, DecimalType):
+        lower, upper = F.ceil(lower, kind.scale), F.floor(upper, kind.scale)
+    return (F.col(col) < lower) | (F.col(col) > upper)
 
 
 def flag_outliers(
@@ -95,7 +104,7 @@ def flag_outliers(
     """Every row with its group's fences and ``is_outlier``, which is false for a null value."""
     fences = iqr_bounds(df, col, k, keys).select(*keys, "lower_fence", "upper_fence")
     fenced = attach_stats(df, fences, keys)
-    return fenced.withColumn("is_outlier", F.coalesce(_is_outside(col), F.lit(False)))
+    return fenced.withColumn("is_outlier", F.coalesce(_is_outside(df, col), F.lit(False)))
 
 
 def iqr_outliers(
@@ -109,9 +118,9 @@ def outlier_counts(
     df: DataFrame, col: str, k: float = FENCE_FACTOR, keys: Sequence[str] = (), approx: bool = False
 ) -> DataFrame:
     """``iqr_bounds`` with the exact number of values strictly outside the reported fences."""
-    values = materialize(df.where(filled(col)).select(*keys, col))
+    values = staged(df.where(filled(col)).select(*keys, col))
     bounds = iqr_bounds(values, col, k, keys, approx)
-    outliers = F.count_if(_is_outside(col)).alias("outlier_count")
+    outliers = F.count_if(_is_outside(df, col)).alias("outlier_count")
     return attach_stats(values, bounds, keys).groupBy(*bounds.columns).agg(outliers)
 
 
@@ -119,14 +128,14 @@ def box_stats(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
     """The figures of a box plot: quartiles, the extreme values within the fences, outliers."""
     distribution = value_distribution(df, col, keys)
     bounds = _with_fences(_quartiles(distribution, col, keys), FENCE_FACTOR)
-    inside = F.when(~_is_outside(col), F.col(col))
+    inside = F.when(~_is_outside(df, col), F.col(col))
     return (
         attach_stats(distribution.select(*keys, col, "frequency"), bounds, keys)
         .groupBy(*keys, "value_count", "q1", "q2", "q3")
         .agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            total(F.when(_is_outside(col), F.col("frequency"))).alias("outlier_count"),
+            total(F.when(_is_outside(df, col), F.col("frequency"))).alias("outlier_count"),
         )
     )
 

@@ -12,7 +12,7 @@ from tillcast.operators import cleaning, distributions, ordering, quantiles
 from tillcast.operators.reshape import labelled_union, with_overall
 from tillcast.operators.star import items_with_products, product_categories
 from tillcast.sources.catalog import Catalog
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def line_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines whose net value is unusual for their own product."""
     lines = _with_net(Catalog(spark, data_dir).distinct("order_items"))
     # Read twice, for the fences and against them, but rid of their copies only once.
-    stored = materialize(lines.select("order_id", "product_id", "quantity", "net"))
+    stored = staged(lines.select("order_id", "product_id", "quantity", "net"))
     return _as_doubles(quantiles.iqr_outliers(stored, "net", keys=["product_id"]), *_FENCES)
 
 

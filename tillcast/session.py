@@ -51,14 +51,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block.
+
+    Only what this block changed is put back, so overlapping blocks leave nothing behind.
+    """
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if settings[name] != before[name]]
     try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

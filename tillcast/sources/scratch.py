@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.session import setting
+from tillcast.session import temporary_settings
 from tillcast.sources.filesystem import child, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,6 +57,6 @@ def staged(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = temporary_folder(spark, shared_folder(spark))
-    with setting(spark, _RELEASE_SHUFFLES, "true"):
+    with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         df.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)

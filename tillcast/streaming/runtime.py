@@ -1,7 +1,6 @@
 """What all streams share: reading an inbox, durable state, and applying each batch once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.session import temporary_settings
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
 from tillcast.sources.schemas import TABLES, empty_frame
@@ -82,21 +82,6 @@ def fixed_at_first_start(spark: SparkSession, output_dir: str, name: str, value:
     return int(filesystem.read_text(spark, path))
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, options: StreamOptions
 ) -> StreamingQuery:
@@ -107,7 +92,7 @@ def start(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", child(output_dir, "checkpoint")).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    with _starting, _session_settings(spark, settings):
+    with _starting, temporary_settings(spark, settings):
         return writer.start()
 
 
@@ -125,7 +110,7 @@ def _once_per_batch(
         last_applied = table.notes().get("batch_id", -1)
         if batch_id == last_applied + 1:
             # Spark turns adaptive execution off for a stateful stream, but the merge has no state.
-            with _session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 merge(table, batch, {"batch_id": batch_id})
         elif batch_id == last_applied:
             # The rows are in the table, but the stream's state advances only if they are read.
