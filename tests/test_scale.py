@@ -87,7 +87,26 @@ def test_salting_splits_hot_keys_and_repeats_only_their_lookup_rows(spark, facts
     configure(NO_BROADCAST)
     rows, repeated, keys = HotKeys(facts, ["key"]).balance(facts, lookup, ["key"])
     assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] < 3000
-    assert repeated.count() == 499 + 8
+    salts = rows.where("key = 7").select(*keys).distinct().count()
+    assert salts >= 8 and repeated.count() == 499 + salts
+
+
+def test_every_one_of_many_hot_keys_is_split(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "400"})
+    facts = spark.range(1_000_000).selectExpr("id", "id % 50 AS key")
+    rows, _, keys = HotKeys(facts, ["key"]).balance(facts, spark.range(50).toDF("key"), ["key"])
+    assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] < 1_000_000 / 400
+
+
+def test_the_star_reads_whole_lines_once_and_their_keys_once(
+    spark, skewed_dir, configure, monkeypatch
+):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    checkpointed = record_checkpoints(monkeypatch)
+    result = all_reports()["monthly_sales_by_region"](spark, skewed_dir)
+    plans = "".join(map(plan_of, (*checkpointed, result)))
+    scans = re.findall(r"FileScan parquet \[(order_id#\w+,product_id[^]]*)", plans)
+    assert sorted(len(columns.split(",")) for columns in scans) == [2, 7]
 
 
 @pytest.mark.parametrize(

@@ -13,13 +13,15 @@ from tillcast.functions.numbers import ratio
 from tillcast.operators.cleaning import fill_defaults
 from tillcast.operators.products import return_totals, with_profit
 from tillcast.operators.sales import line_totals, regular_lines
-from tillcast.skew import join_lookup
+from tillcast.skew import HotKeys, join_lookup
 
 # The upper ends of the bands of discount depth; one more band takes everything above.
 DEPTH_EDGES = ("0", "0.1", "0.2", "0.3", "0.5")
 
 
-def _totals_with_returns(items: DataFrame, returns: DataFrame) -> DataFrame:
+def _totals_with_returns(
+    items: DataFrame, returns: DataFrame, hot_keys: HotKeys | None
+) -> DataFrame:
     """Line totals by product and promo code, each with its share of the returned units.
 
     A return names an order and a product but no line, so it is shared among that pair's lines by
@@ -28,7 +30,8 @@ def _totals_with_returns(items: DataFrame, returns: DataFrame) -> DataFrame:
     """
     pair = ["order_id", "product_id"]
     sold, returned = items.where(F.col("quantity") > 0), return_totals(returns, *pair)
-    lines = fill_defaults(join_lookup(sold, returned, *pair, how="left"), {"promo_id": NO_PROMO})
+    joined = join_lookup(sold, returned, *pair, how="left", hot_keys=hot_keys)
+    lines = fill_defaults(joined, {"promo_id": NO_PROMO})
     returned_order = F.when(filled("returned_units"), F.col("order_id")).alias("order_id")
     totals = line_totals(lines, "product_id", "promo_id", "returned_units", returned_order)
     share = ratio("units", F.sum("units").over(Window.partitionBy(*pair)))
@@ -36,13 +39,17 @@ def _totals_with_returns(items: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def promo_comparison(
-    items: DataFrame, products: DataFrame, returns: DataFrame, by: Sequence[Column | str]
+    items: DataFrame,
+    products: DataFrame,
+    returns: DataFrame,
+    by: Sequence[Column | str],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Units, revenue, discount rate, margin and return rate, grouped by ``promo_id``,
     ``category`` or expressions on them.
     """
     return (
-        with_profit(_totals_with_returns(items, returns), products)
+        with_profit(_totals_with_returns(items, returns, hot_keys), products)
         .groupBy(*by)
         .agg(
             F.sum("units").alias("units"),

@@ -13,6 +13,7 @@ from tillcast.functions.numbers import exact_mean, ratio, total
 from tillcast.operators.joins import attach
 from tillcast.operators.quantiles import quartiles
 from tillcast.operators.star import items_with_dates, product_categories
+from tillcast.skew import HotKeys
 from tillcast.sources.scratch import materialize
 
 OVERSTOCK_DAYS = 90
@@ -125,10 +126,12 @@ def stockout_adjust(inventory: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def stockout_sales_impact(inventory: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+def stockout_sales_impact(
+    inventory: DataFrame, items: DataFrame, orders: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Mean monthly order revenue with and without a stockout, for products that have had both."""
     sales = (
-        items_with_dates(items, orders)
+        items_with_dates(items, orders, hot_keys)
         .groupBy("product_id", F.last_day("order_date").alias("month"))
         .agg(F.sum(net_amount()).alias("sales"))
     )

@@ -11,6 +11,7 @@ from tillcast.functions.numbers import MONEY_TOTAL, ratio
 from tillcast.operators.cleaning import parse_dates
 from tillcast.operators.reshape import stack, union_all
 from tillcast.operators.star import shipments_with_orders
+from tillcast.skew import HotKeys
 
 SHIPMENT_DATES = ("ship_date", "delivery_date")
 
@@ -42,10 +43,12 @@ def _with_gross(items: DataFrame) -> DataFrame:
     return items.withColumn("gross_amount", gross_amount().cast(MONEY_TOTAL))
 
 
-def dated_parcels(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def dated_parcels(
+    shipments: DataFrame, orders: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The parcels of known orders with all three dates as days; text that is no date is null."""
     parcels = parse_dates(shipments, SHIPMENT_DATES, strict=False)
-    return shipments_with_orders(parcels, orders.select("order_id", "order_date"))
+    return shipments_with_orders(parcels, orders.select("order_id", "order_date"), hot_keys)
 
 
 def below_cost(products: DataFrame) -> DataFrame:
@@ -70,13 +73,15 @@ def delivered_before_ship(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     return dated_parcels(shipments, orders).where(DELIVERED_BEFORE_SHIPPED.is_broken())
 
 
-def parcel_violations(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def parcel_violations(
+    shipments: DataFrame, orders: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """One row per parcel and date rule that it breaks, with ``days_early``, from a single join."""
     checks = {
         rule.name: {"days_early": F.datediff(rule.floor, rule.value)} for rule in PARCEL_RULES
     }
     return (
-        dated_parcels(shipments, orders)
+        dated_parcels(shipments, orders, hot_keys)
         .select("*", stack("rule_name", checks))
         .where(F.col("days_early") > 0)
         .select("order_id", "rule_name", "order_date", *SHIPMENT_DATES, "days_early")
@@ -97,12 +102,16 @@ def rule_summary(subjects: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 
 def audit_rules(
-    products: DataFrame, items: DataFrame, shipments: DataFrame, orders: DataFrame
+    products: DataFrame,
+    items: DataFrame,
+    shipments: DataFrame,
+    orders: DataFrame,
+    hot_parcel_keys: HotKeys | None = None,
 ) -> DataFrame:
     """``rule_summary`` of the retailer's rules on prices, discounts and parcel dates."""
     subjects = {
         "products": products,
         "lines": _with_gross(items),
-        "parcels": dated_parcels(shipments, orders),
+        "parcels": dated_parcels(shipments, orders, hot_parcel_keys),
     }
     return rule_summary(subjects, RULES)

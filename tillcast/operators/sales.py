@@ -21,6 +21,7 @@ from tillcast.functions.numbers import (
 from tillcast.operators.joins import scalar
 from tillcast.operators.star import items_with_products, product_categories
 from tillcast.operators.timeseries import fill_panel, totals_by
+from tillcast.skew import HotKeys
 
 
 def valued_lines(items: DataFrame) -> DataFrame:
@@ -152,9 +153,8 @@ def order_kpis(
     )
 
 
-def _category_years(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def _category_years(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Totals per year and category. An order is counted under its first category only."""
-    lines = items_with_products(regular_lines(items), product_categories(products))
     baskets = line_totals(lines, "order_id", "category")
     dated = baskets.join(orders.where(filled("order_date")), "order_id")
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
@@ -170,7 +170,9 @@ def _category_years(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     )
 
 
-def revenue_drivers(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_drivers(
+    items: DataFrame, orders: DataFrame, products: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Split each year's change in net sales into five effects that add up to it.
 
     Net sales are orders x units per order x the mix-weighted price x the share left after
@@ -183,8 +185,9 @@ def revenue_drivers(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         for name in ("orders", "units", "gross", "net")
         for when, chosen in (("now", is_now), ("before", ~is_now))
     }
+    lines = items_with_products(regular_lines(items), product_categories(products), hot_keys)
     side_by_side = (
-        _category_years(items, orders, products)
+        _category_years(lines, orders)
         .withColumn("sale_year", F.explode(F.array("own_year", F.col("own_year") + 1)))
         .groupBy("sale_year", "category")
         .agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])

@@ -2,7 +2,8 @@
 
 Products and orders grow with the business, so they are broadcast only while their files are small.
 Beyond that the join shuffles, with a best-selling product or a giant order salted over many tasks.
-All joins are inner joins, and the tables joined to have one row per key.
+Pass the ``hot_keys`` of the stored table, so that finding those reads only its key columns. All
+joins are inner joins, and the tables joined to have one row per key.
 """
 
 from pyspark.sql import DataFrame
@@ -25,24 +26,34 @@ def orders_with_geography(orders: DataFrame, geography: DataFrame) -> DataFrame:
     return join_lookup(orders, geography, "zip")
 
 
-def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
+def items_with_products(
+    items: DataFrame, products: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The lines whose product is known, with its catalogue entry."""
-    return join_lookup(items, products, "product_id")
+    return join_lookup(items, products, "product_id", hot_keys=hot_keys)
 
 
-def items_with_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
+def items_with_dates(
+    items: DataFrame, orders: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The lines whose order is known and dated, with its ``order_date``."""
     dates = orders.where(filled("order_date")).select("order_id", "order_date")
-    return join_lookup(items, dates, "order_id")
+    return join_lookup(items, dates, "order_id", hot_keys=hot_keys)
 
 
-def shipments_with_orders(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def shipments_with_orders(
+    shipments: DataFrame, orders: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The parcels whose order is known, with that order."""
-    return join_lookup(shipments, orders, "order_id")
+    return join_lookup(shipments, orders, "order_id", hot_keys=hot_keys)
 
 
 def sales_master(
-    items: DataFrame, products: DataFrame, orders: DataFrame, geography: DataFrame
+    items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    geography: DataFrame,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """One row per order line with its date, place, category, net sales and cost.
 
@@ -53,8 +64,8 @@ def sales_master(
         geography.select("zip", "region"),
     )
     costs = products.select("product_id", "category", "cogs")
+    hot_keys = hot_keys or HotKeys(items, ["order_id", "product_id"])
     # Orders come first, so that lines which are partitioned by order need no shuffle to meet them.
-    hot_keys = HotKeys(items, ["order_id", "product_id"])
     lines = hot_keys.join(items, located, ["order_id"])
     return hot_keys.join(lines, costs, ["product_id"]).select(
         "order_id",

@@ -37,7 +37,8 @@ def stockout_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's order revenue in months with a stockout against months without one."""
     catalog = Catalog(spark, data_dir)
     items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
-    return inventory.stockout_sales_impact(catalog.distinct("inventory"), items, orders)
+    stock = catalog.distinct("inventory")
+    return inventory.stockout_sales_impact(stock, items, orders, catalog.hot_keys("order_items"))
 
 
 def censored_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ def approx_line_value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of line values per category, and the exact count outside their fences."""
     catalog, keys = Catalog(spark, data_dir), ["category"]
     categories = product_categories(catalog.distinct("products"))
-    lines = items_with_products(_with_net(catalog.distinct("order_items")), categories)
+    items = _with_net(catalog.distinct("order_items"))
+    lines = items_with_products(items, categories, catalog.hot_keys("order_items"))
     counts = quantiles.outlier_counts(lines, "net", keys=keys, approx=True)
     return _as_doubles(counts, *_QUARTILES, *_FENCES).withColumnRenamed("value_count", "line_count")

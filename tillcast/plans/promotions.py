@@ -54,21 +54,25 @@ def promo_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_promo_effect(flagged, "sale_date", "revenue", "has_promo", STORE)
 
 
+def _compare_lines(catalog: Catalog, products: DataFrame, *by: Column | str) -> DataFrame:
+    items, returns = catalog.distinct("order_items"), catalog.distinct("order_returns")
+    return discounts.promo_comparison(items, products, returns, by, catalog.hot_keys("order_items"))
+
+
 def promo_vs_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with and without a promo code in each category: volume, margin and returns."""
-    table = Catalog(spark, data_dir).distinct
-    products = table("products").where(filled("category"))
-    by = ["category", (F.col("promo_id") != NO_PROMO).alias("promoted")]
-    return discounts.promo_comparison(table("order_items"), products, table("order_returns"), by)
+    catalog = Catalog(spark, data_dir)
+    products = catalog.distinct("products").where(filled("category"))
+    promoted = (F.col("promo_id") != NO_PROMO).alias("promoted")
+    return _compare_lines(catalog, products, "category", promoted)
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, margin and returns per promo code, to find campaigns that bring no profit."""
-    table = Catalog(spark, data_dir).distinct
-    scores = discounts.promo_comparison(
-        table("order_items"), table("products"), table("order_returns"), ["promo_id"]
-    )
-    return table("promotions").select("promo_id", "promo_name").join(scores, "promo_id", "right")
+    catalog = Catalog(spark, data_dir)
+    scores = _compare_lines(catalog, catalog.distinct("products"), "promo_id")
+    names = catalog.distinct("promotions").select("promo_id", "promo_name")
+    return names.join(scores, "promo_id", "right")
 
 
 def discount_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct rows each rule on prices, discounts and parcel dates checks and fails."""
     catalog = Catalog(spark, data_dir)
     products, items, orders = map(catalog.distinct, ("products", "order_items", "shop_orders"))
-    return rules.audit_rules(products, items, catalog.clustered("shipments"), orders)
+    shipments = catalog.clustered("shipments")
+    return rules.audit_rules(products, items, shipments, orders, catalog.hot_keys("shipments"))
 
 
 def products_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,5 @@ def excess_discount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct parcels that left before their order or arrived before they left."""
     catalog = Catalog(spark, data_dir)
-    return rules.parcel_violations(catalog.clustered("shipments"), catalog.distinct("shop_orders"))
+    shipments, orders = catalog.clustered("shipments"), catalog.distinct("shop_orders")
+    return rules.parcel_violations(shipments, orders, catalog.hot_keys("shipments"))

@@ -10,7 +10,9 @@ from tillcast.sources.catalog import Catalog
 def sales_lines(catalog: Catalog) -> DataFrame:
     """The sales master over the distinct rows of the raw tables."""
     dimensions = map(catalog.distinct, ("products", "shop_orders", "zip_areas"))
-    return star.sales_master(catalog.clustered("order_items"), *dimensions)
+    hot_keys = catalog.hot_keys("order_items")
+    items = hot_keys.partition_if_even(catalog.raw("order_items"), "order_id").distinct()
+    return star.sales_master(items, *dimensions, hot_keys)
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +55,5 @@ def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's change came from orders, basket size, mix, price and discount."""
     catalog = Catalog(spark, data_dir)
     items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
-    return sales.revenue_drivers(items, orders, catalog.distinct("products"))
+    products = catalog.distinct("products")
+    return sales.revenue_drivers(items, orders, products, catalog.hot_keys("order_items"))

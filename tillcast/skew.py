@@ -71,6 +71,10 @@ class HotKeys:
             return self._keys
         return materialize(self._keys.sample(1 / self._step, seed=0))
 
+    def partition_if_even(self, rows: DataFrame, key: str) -> DataFrame:
+        """Partition the rows by ``key``, unless it has a hot value."""
+        return rows if _salt_counts(self._sample, [key]) else rows.repartition(key)
+
     def balance(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -108,7 +112,8 @@ def join_lookup(
     lookup: DataFrame,
     *keys: str,
     how: str = "inner",
+    hot_keys: HotKeys | None = None,
     sample_step: int = SAMPLE_STEP,
 ) -> DataFrame:
-    """``HotKeys.join`` for a table that is joined only once."""
-    return HotKeys(facts, keys, sample_step).join(facts, lookup, keys, how)
+    """``HotKeys.join``. Without ``hot_keys`` of a stored table, ``facts`` itself is sampled."""
+    return (hot_keys or HotKeys(facts, keys, sample_step)).join(facts, lookup, keys, how)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
-from tillcast.skew import partition_if_even
+from tillcast.skew import HotKeys, partition_if_even
 from tillcast.sources import csv_files, filesystem
 from tillcast.sources.schemas import BUSINESS_TABLES, TABLES, KeyRule, TableSpec
 
@@ -77,6 +77,10 @@ class Catalog:
         rows = partition_if_even(self.raw(name), TABLES[name].key[0])
         return rows if keep_copies else _without_copies(rows, TABLES[name])
 
+    def hot_keys(self, name: str) -> HotKeys:
+        """The table's hot keys, found from its key columns alone once a join asks for them."""
+        return HotKeys(self.raw(name), TABLES[name].key)
+
     def require(self, names: Iterable[str] = BUSINESS_TABLES) -> None:
         """Fail, naming every missing table and column. Reads only footers and headers."""
         findings = for_each(self.spark, self._problem, names)
