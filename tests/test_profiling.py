@@ -67,13 +67,12 @@ def test_schema_report_counts_are_exact(spark, data_dir):
 
 def test_distinct_values_can_be_cut_to_the_first_few(spark):
     table = spark.createDataFrame([(3, "a"), (1, "z"), (2, None), (4, "z")], "id int, v string")
-    assert_rows(profiling.distinct_values(table, "v", n=2), [(1, "z"), (2, None)])
+    assert_rows(profiling.distinct_values(table, "v").where("place <= 2"), [(1, "z"), (2, None)])
 
 
 def test_a_trial_join_reports_its_shape(spark):
     left = spark.createDataFrame([(1, 7), (2, 8), (3, 7), (4, None)], "id int, zip int")
     right = spark.createDataFrame([(7, "a"), (7, "b")], "zip int, region string")
-    assert_rows(joins.join_probe(left, right, "zip", n=2, order_by=["id"]), [(2, 2, 3, 1)])
     assert_rows(joins.join_probe(left, right, "zip"), [(4, 4, 3, 2)])
 
 

@@ -32,8 +32,6 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert table.dtypes == list(zip("n x.y day at flag late none".split(), kinds, strict=True))
     first = (1, 1.0, OLD, datetime(2020, 5, 1, 10), True, "1", None)
     assert_rows(table, [first, (None,) * 7, (None, 25.0, NEW, None, False, "x", None)])
-    head = csv_files.read_head(spark, path, 1)
-    assert (head.count(), dict(head.dtypes)["late"]) == (1, "bigint")
 
 
 def test_a_declared_schema_finds_columns_by_name_and_rejects_bad_values(spark, tmp_path):

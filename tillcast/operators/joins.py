@@ -84,16 +84,9 @@ def join_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_probe(
-    left: DataFrame,
-    right: DataFrame,
-    on: str,
-    n: int | None = None,
-    order_by: Sequence[str] = (),
-) -> DataFrame:
-    """The shape that an inner join would have, for all of ``left`` or a trial of ``n`` rows."""
-    trial = left if n is None else left.orderBy(*(order_by or left.columns)).limit(n)
-    return join_coverage(trial, right, on).select(
+def join_probe(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """The shape that an inner join would have, and how many rows of ``left`` it would lose."""
+    return join_coverage(left, right, on).select(
         F.col("child_rows").alias("probed_rows"),
         "joined_rows",
         F.lit(len(left.columns) + len(right.columns) - 1).alias("joined_columns"),

@@ -130,16 +130,19 @@ def column_profile(tables: Tables) -> DataFrame:
     of a column over the cluster, and its cost grows with the cells, where one distinct count per
     column would grow with the square of the table's width. The sample is the most frequent value.
     """
+    described = _column_list(tables)
+    text_ids = [c["column_id"] for c in described.to_pylist() if c["family"] == "text"]
+    date = F.when(F.col("column_id").isin(text_ids), parse_date(F.col("text")))
     occurrences = union_all(_cells(tables)).groupBy("column_id", "text").count()
     stats = occurrences.groupBy("column_id").agg(
         F.sum("count").alias("rows"),
         F.sum(F.when(filled("text"), F.col("count"))).alias("values"),
         F.count("text").alias("distinct"),
-        F.count(parse_date(F.col("text"))).alias("dates"),
+        F.count(date).alias("dates"),
         F.sum(F.length("text") * F.col("count")).alias("characters"),
         F.max(F.when(filled("text"), F.struct("count", "text")))["text"].alias("mode"),
     )
-    columns = stats.sparkSession.createDataFrame(_column_list(tables))
+    columns = stats.sparkSession.createDataFrame(described)
     # ``stats`` has one row per column, so the schemas bound its size.
     return columns.join(F.broadcast(stats), "column_id", "left").select(
         *columns.columns,
@@ -238,11 +241,19 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
 
 
+def _with_short_texts(df: DataFrame) -> DataFrame:
+    """Long texts as their SHA-256, in more characters than any text that stays as it is."""
+    texts = {name: named(name) for name, kind in df.dtypes if kind == "string"}
+    return df.withColumns(
+        {n: F.when(F.octet_length(t) < 64, t).otherwise(F.sha2(t, 256)) for n, t in texts.items()}
+    )
+
+
 def duplicate_report(tables: Tables) -> DataFrame:
     """Surplus identical rows per table: three copies of a row count as two."""
     return per_table(
         tables,
-        lambda df: count_copies(df).agg(
+        lambda df: count_copies(_with_short_texts(df)).agg(
             total("_copies").alias("row_count"),
             total(F.col("_copies") - 1).alias("duplicate_rows"),
             F.count_if(F.col("_copies") > 1).alias("repeated_rows"),
@@ -311,16 +322,13 @@ def value_counts(columns: Tables) -> DataFrame:
     )
 
 
-def distinct_values(
-    df: DataFrame, col: str, order_by: str | None = None, n: int | None = None
-) -> DataFrame:
+def distinct_values(df: DataFrame, col: str, order_by: str | None = None) -> DataFrame:
     """The distinct values of ``col``, null included, placed in the order of their first row.
 
-    Rows are ordered by ``order_by``, the first column unless given. ``n`` keeps the first few.
+    Rows are ordered by ``order_by``, the first column unless given.
     """
     first_seen = df.groupBy(named(col).alias("value")).agg(
         F.min(named(order_by or df.columns[0])).alias("first_seen")
     )
     placed = number_rows(first_seen, [F.asc_nulls_last("first_seen"), F.asc_nulls_last("value")])
-    values = placed.select("place", F.col("value").cast("string").alias("value_text"))
-    return values if n is None else values.where(F.col("place") <= n)
+    return placed.select("place", F.col("value").cast("string").alias("value_text"))

@@ -88,11 +88,6 @@ def read_series(spark: SparkSession, path: str, date_col: str) -> DataFrame:
     return as_text.withColumn(date_col, _declared(date_col, DateType()))
 
 
-def read_head(spark: SparkSession, path: str, n: int = 1000) -> DataFrame:
-    """A quick look at a file: its first ``n`` rows, typed from those rows alone."""
-    return infer_types(read_text_columns(spark, path).limit(n))
-
-
 def find_tables(
     spark: SparkSession, folder: str, pattern: str = "*.csv", names: Sequence[str] | None = None
 ) -> dict[str, str]:
