@@ -1,8 +1,10 @@
 """CSV files, the catalog, the shared folder and stored tables."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_rows
+from tests.stops import Stopped
 from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.functions.dates import Period
 from tillcast.sources import csv_files, filesystem, scratch
@@ -100,29 +103,67 @@ def table(spark, tmp_path, amounts):
     return StoredTable(spark, tmp_path / "table").replace(rows, "day", {"step": 1})
 
 
+def data_files(table):
+    """The files that any Parquet reader would open."""
+    return {str(path) for path in Path(table.path).glob("period_*/*.parquet")}
+
+
 def test_reading_a_period_opens_only_its_years(table):
-    year = table.read(Period.of_year(2021))
-    assert_rows(year, [(NEW, 2)])
-    assert all("=2021/" in path for path in year.inputFiles())
+    for path in data_files(table):
+        if "=2021/" not in path:
+            Path(path).write_text("made unreadable for the test")
+    assert_rows(table.read(Period.of_year(2021)), [(NEW, 2)])
     assert_rows(table.read(Period.of_year(1999)), [])
     assert table.years() == [2020, 2021]
 
 
-def test_replacing_adds_no_rows_and_deletes_nothing(table, amounts):
-    earlier_reader, earlier_folders = table.read(), table.folders()
-    table.replace(amounts((NEW, 9)), "day")
+@pytest.mark.parametrize("date_column", ["day", None])
+def test_after_a_rerun_any_reader_sees_just_the_new_rows(spark, table, amounts, date_column):
+    for amount in (8, 9):
+        table.replace(amounts((NEW, amount)), date_column)
     assert_rows(table.read(), [(NEW, 9)])
-    assert earlier_reader.count() == 3
-    assert sorted(table.superseded()) == sorted(earlier_folders)
-
-
-def test_merges_rewrite_only_the_years_they_touch(table, amounts):
-    untouched = table.read(Period.of_year(2020)).inputFiles()
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", True)):
+        assert_rows(reader.parquet(table.path).select("day", "amount"), [(NEW, 9)])
+    assert pq.read_table(table.path)["amount"].to_pylist() == [9]
+    kept = spark.read.parquet(*table.superseded())
+    assert_rows(kept, [(OLD, 1), (NEW, 2), (None, 3), (NEW, 8)])
+
+
+def test_merges_rewrite_only_the_months_they_touch(spark, tmp_path, amounts):
+    table, june = StoredTable(spark, tmp_path), date(2021, 6, 1)
+    table.create_if_missing(amounts().schema, "day")
+    table.upsert(amounts((OLD, 1), (NEW, 2), (june, 4), (None, 3)), ["day"])
+    before = data_files(table)
     table.upsert(amounts((NEW, 20), (None, 30), (date(2022, 1, 1), 40)), ["day"])
     table.accumulate(amounts((NEW, 5), (None, 5)), ["day"], {"amount": F.sum})
-    assert_rows(table.read(), [(OLD, 1), (NEW, 25), (None, 35), (date(2022, 1, 1), 40)])
-    assert table.read(Period.of_year(2020)).inputFiles() == untouched
-    assert not any(folder.endswith("=2020") for folder in table.superseded())
+    assert_rows(table.read(), [(OLD, 1), (NEW, 25), (june, 4), (None, 35), (date(2022, 1, 1), 40)])
+    untouched = {Path(path).parent.name for path in before & data_files(table)}
+    assert untouched == {"period_month=202005", "period_month=202106"}
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_swap_that_stops_anywhere_is_finished_at_the_next_start(table, amounts, moves):
+    move_entries, allowed = filesystem.move_entries, iter(range(moves))
+
+    def move_some(spark, source, target, names):
+        for name in names:
+            if next(allowed, None) is None:
+                raise Stopped
+            move_entries(spark, source, target, [name])
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(filesystem, "move_entries", move_some)
+        table.replace(amounts((OLD, 8), (NEW, 9)), "day", {"step": 2})
+    with pytest.raises(RuntimeError, match="being changed"):
+        table.read()
+    assert table.notes() == {"step": 2}
+    assert_rows(table.read(), [(OLD, 8), (NEW, 9)])
+
+
+def test_a_folder_with_other_data_is_left_alone(spark, tmp_path, amounts):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(FileExistsError, match="another program"):
+        StoredTable(spark, tmp_path).replace(amounts((OLD, 1)))
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(table, amounts):

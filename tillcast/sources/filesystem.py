@@ -1,5 +1,6 @@
 """Metadata operations on any file system that the session can reach: HDFS, object stores, local."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -84,6 +85,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def move_entries(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move the named files or folders from one folder to another, which must not have them yet."""
+    system, target_folder = _resolve(spark, target)
+    system.mkdirs(target_folder)
+    path = _hadoop(spark, "Path")
+    for name in names:
+        origin, destination = path(child(source, name)), path(child(target, name))
+        if system.exists(destination) or not system.rename(origin, destination):
+            raise FileExistsError(f"{child(target, name)} was created by another writer")
+
+
 def _draft_beside(spark: SparkSession, target: Any) -> Any:
     return _hadoop(spark, "Path")(target.getParent(), f"_draft-{uuid4().hex}")
 
@@ -101,13 +113,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, path: str) -> None:
-    """Give the file at ``path`` the content of a small file, whether or not it existed."""
+    """Give the file at ``path`` the content of a small file in one step, whether or not it existed."""
     source_system, origin = _resolve(spark, source)
-    system, target = _resolve(spark, path)
+    system, target = _resolve(spark, qualified(spark, path))
     if system.exists(target) and system.getFileStatus(target).isDirectory():
         raise IsADirectoryError(f"{path} is a folder, not a file")
-    configuration = spark._jsc.hadoopConfiguration()
-    delete_source, overwrite = False, True
-    _hadoop(spark, "FileUtil").copy(
-        source_system, origin, system, target, delete_source, overwrite, configuration
-    )
+    configuration, draft = spark._jsc.hadoopConfiguration(), _draft_beside(spark, target)
+    as_move = False
+    _hadoop(spark, "FileUtil").copy(source_system, origin, system, draft, as_move, configuration)
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), configuration)
+    context.rename(draft, target, options)

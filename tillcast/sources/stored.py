@@ -1,14 +1,15 @@
-"""Output tables that change all at once or not at all.
+"""Output tables that are plain Parquet folders, and that a stopped job never leaves half changed.
 
-A write puts its Parquet files in a new subfolder and then adds one small commit file that names
-the subfolders making up the table. Readers follow the latest commit, so a job that stops halfway
-leaves the table as it was, and a job can note its progress in the same step that publishes its
-rows. Nothing is ever deleted: ``superseded`` tells a retention job what may go.
+Any Parquet reader finds exactly the current rows at the table's path. A write goes to a hidden
+draft, then records itself in one small commit file together with the job's progress, and only then
+swaps the draft's files in. A job that stops before the commit has changed nothing, and one that
+stops after it has its swap finished when it starts again. Nothing is deleted: replaced files are
+kept under ``_superseded``.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -19,13 +20,14 @@ from pyspark.sql.types import StructType
 from tillcast.functions.dates import Period
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
-from tillcast.sources.schemas import empty_frame
 from tillcast.sources.scratch import materialize
 
 Notes = Mapping[str, Any]
 
-_PERIOD = "period_year"
-_UNDATED = "undated"
+# The partition columns: a year such as 2022, or a month such as 202203. Undated rows have 0.
+YEAR, MONTH = "period_year", "period_month"
+
+_DATA = "{part-*,period_*}"
 
 
 @dataclass(frozen=True)
@@ -33,73 +35,70 @@ class _Commit:
     number: int
     schema: dict[str, Any]
     date_column: str | None
-    folders: dict[str, str]
-    notes: dict[str, Any]
-
+    partition: str | None
+    notes: dict[str, Any] = field(default_factory=dict)
+    draft: str | None = None
+    replaced: Sequence[str] = ()
 
-def _period_of(date_column: str) -> Column:
-    return F.coalesce(F.year(date_column).cast("string"), F.lit(_UNDATED))
+    def period_of(self, day: Column | str) -> Column:
+        year = F.year(day)
+        return F.zeroifnull(year if self.partition == YEAR else 100 * year + F.month(day))
 
 
 class StoredTable:
-    """A table with one writer at a time, optionally laid out in one folder per year."""
+    """A table with one writer at a time, optionally partitioned by year or by month."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
 
     def exists(self) -> bool:
-        """Whether a write has been completed."""
+        """Whether a write has been committed."""
         return filesystem.exists(self.spark, self._commit_path(1))
 
     def notes(self) -> Notes:
-        """What the last completed write noted, such as the batch it applied."""
-        commit = self._latest()
-        return commit.notes if commit else {}
+        """For the writer to resume from: what the last write noted, such as the batch it applied."""
+        return self._resume().notes if self.exists() else {}
 
     def read(self, period: Period | None = None) -> DataFrame:
-        """The table's rows; with ``period`` only those dated in it, opening no other year."""
-        commit = self._finished()
+        """The table's rows; with ``period`` only those dated in it, opening no other partition."""
+        commit = self._latest()
+        if self._is_swapping(commit):
+            raise RuntimeError(f"{self.path} is being changed; if its job has stopped, restart it")
         if period is None:
-            return self._read_periods(commit, list(commit.folders))
-        if commit.date_column is None:
+            return self._rows(commit)
+        if commit.partition is None:
             raise ValueError(f"The table at {self.path} is not laid out by date")
-        years = [str(year) for year in range(period.first.year, period.last.year + 1)]
-        in_period = F.col(commit.date_column).cast("date").between(period.first, period.last)
-        return self._read_periods(commit, years).where(in_period)
+        ends = F.lit(period.first), F.lit(period.last)
+        rows = self._rows(commit, F.col(commit.partition).between(*map(commit.period_of, ends)))
+        return rows.where(F.col(commit.date_column).cast("date").between(*ends))
 
     def years(self) -> list[int]:
-        """The years in which the table has rows, oldest first."""
-        return sorted(int(period) for period in self._finished().folders if period != _UNDATED)
-
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table, for readers outside this library."""
-        commit = self._latest()
-        return [child(self.path, folder) for folder in commit.folders.values()] if commit else []
+        """The years in which a table that ``replace`` wrote has rows, oldest first."""
+        folders = filesystem.find(self.spark, self.path, f"{YEAR}=*")
+        return sorted({int(folder.name.partition("=")[2]) for folder in folders} - {0})
 
     def superseded(self) -> list[str]:
-        """The subfolders that the table no longer uses. Ask only while no write is under way."""
-        in_use, written = set(self.folders()), []
-        for write in filesystem.find(self.spark, self.path, "data-*"):
-            written += filesystem.find(self.spark, write.path, f"{_PERIOD}=*") or [write]
-        return [folder.path for folder in written if folder.path not in in_use]
+        """The files and partitions that later writes have replaced."""
+        writes = filesystem.find(self.spark, child(self.path, "_superseded"))
+        return [old.path for w in writes for old in filesystem.find(self.spark, w.path, _DATA)]
 
     def create_if_missing(self, schema: StructType, date_column: str) -> None:
-        """Start an empty table, laid out by year, for ``upsert`` and ``accumulate`` to fill."""
+        """Start an empty table, laid out by month, for ``upsert`` and ``accumulate`` to fill."""
         if not self.exists():
-            self._commit(_Commit(1, schema.jsonValue(), date_column, folders={}, notes={}))
+            self._commit(_Commit(self._next_number(), schema.jsonValue(), date_column, MONTH))
 
     def replace(
         self, df: DataFrame, date_column: str | None = None, notes: Notes | None = None
     ) -> "StoredTable":
         """Make ``df`` the whole table, split by the year of ``date_column`` if one is given."""
-        self._publish(df, date_column, notes, previous=self._latest(), kept={})
+        self._publish(df, date_column, YEAR if date_column else None, notes, whole=True)
         return self
 
     def annotate(self, notes: Notes) -> None:
         """Replace the notes and leave the rows as they are."""
-        current = self._finished()
-        self._commit(replace(current, number=current.number + 1, notes=dict(notes)))
+        last = self._resume()
+        self._commit(replace(last, number=last.number + 1, notes=dict(notes), draft=None))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
         """Insert the rows of ``changes``, each taking the place of a stored row with its key."""
@@ -128,71 +127,77 @@ class StoredTable:
 
         self._merge(changes, combine, notes)
 
+    def _rows(self, commit: _Commit, partitions: Column | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if commit.partition is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        rows = self.spark.read.schema(schema.add(commit.partition, "integer")).parquet(self.path)
+        return (rows if partitions is None else rows.where(partitions)).drop(commit.partition)
+
     def _merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Notes | None,
     ) -> None:
-        """Rewrite the years that ``changes`` touches, and keep the folders of all others."""
-        previous, new = self._finished(), materialize(changes)
-        touched = new.agg(F.collect_set(_period_of(previous.date_column))).first()[0]
-        merged = combine(self._read_periods(previous, touched), new)
-        self._publish(merged, previous.date_column, notes, previous, kept=previous.folders)
+        """Rewrite the partitions that ``changes`` touches, and no others."""
+        last, new = self._resume(), materialize(changes)
+        (touched,) = new.agg(F.collect_set(last.period_of(last.date_column))).first()
+        merged = combine(self._rows(last, F.col(last.partition).isin(touched)), new)
+        self._publish(merged, last.date_column, last.partition, notes, whole=False)
 
     def _publish(
         self,
         df: DataFrame,
         date_column: str | None,
+        partition: str | None,
         notes: Notes | None,
-        previous: _Commit | None,
-        kept: Mapping[str, str],
+        whole: bool,
     ) -> None:
-        commit = _Commit(
-            number=previous.number + 1 if previous else 1,
-            schema=df.schema.jsonValue(),
-            date_column=date_column,
-            folders={**kept, **self._write_files(df, date_column)},
-            notes=dict(notes or {}),
-        )
-        self._commit(commit)
+        number, schema, draft = self._next_number(), df.schema.jsonValue(), f"_drafts/{uuid4().hex}"
+        commit = _Commit(number, schema, date_column, partition, dict(notes or {}), draft)
+        if partition:
+            # Rebalancing gives a small period one file and spreads a large one over many tasks.
+            df = df.withColumn(partition, commit.period_of(date_column)).hint("rebalance", partition)
+            df = df.sortWithinPartitions(partition, date_column)
+        df.write.parquet(child(self.path, draft), partitionBy=partition)
+        current, drafted = self._data_in(self.path), self._data_in(child(self.path, draft))
+        self._commit(replace(commit, replaced=sorted(current if whole else current & drafted)))
+        self._resume()
+
+    def _data_in(self, folder: str) -> set[str]:
+        return {entry.name for entry in filesystem.find(self.spark, folder, _DATA)}
+
+    def _is_swapping(self, commit: _Commit) -> bool:
+        return bool(commit.draft) and filesystem.exists(self.spark, child(self.path, commit.draft))
+
+    def _resume(self) -> _Commit:
+        """The latest commit, once its files are in place. Each step may be tried again."""
+        commit = self._latest()
+        if self._is_swapping(commit):
+            draft = child(self.path, commit.draft)
+            archive = child(self.path, "_superseded", str(commit.number))
+            outgoing = set(commit.replaced) - self._data_in(archive)
+            filesystem.move_entries(self.spark, self.path, archive, outgoing)
+            filesystem.move_entries(self.spark, draft, self.path, self._data_in(draft))
+            filesystem.publish(self.spark, draft, child(archive, "_draft"))
+        return commit
+
+    def _next_number(self) -> int:
+        if self.exists():
+            return self._resume().number + 1
+        if self._data_in(self.path):
+            raise FileExistsError(f"{self.path} holds data that another program wrote")
+        return 1
 
     def _commit(self, commit: _Commit) -> None:
         text = json.dumps(asdict(commit), indent=1)
         filesystem.create_text(self.spark, self._commit_path(commit.number), text)
 
-    def _write_files(self, df: DataFrame, date_column: str | None) -> dict[str, str]:
-        """Write into a new subfolder and return the folder of each period in it."""
-        name = f"data-{uuid4().hex}"
-        folder = child(self.path, name)
-        if date_column is None:
-            df.write.parquet(folder)
-            return {_UNDATED: name}
-        # Rebalancing gives a small year one file and spreads a large year over many tasks.
-        by_period = df.withColumn(_PERIOD, _period_of(date_column)).hint("rebalance", _PERIOD)
-        by_period.sortWithinPartitions(_PERIOD, date_column).write.parquet(
-            folder, partitionBy=_PERIOD
-        )
-        written = filesystem.find(self.spark, folder, f"{_PERIOD}=*")
-        return {entry.name.partition("=")[2]: child(name, entry.name) for entry in written}
-
-    def _read_periods(self, commit: _Commit, periods: Sequence[str]) -> DataFrame:
-        folders = [child(self.path, commit.folders[p]) for p in periods if p in commit.folders]
-        schema = StructType.fromJson(commit.schema)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def _commit_path(self, number: int) -> str:
         return child(self.path, "_commits", f"{number:010d}.json")
 
-    def _finished(self) -> _Commit:
-        commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        return commit
-
-    def _latest(self) -> _Commit | None:
+    def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last of very many."""
         number, stride = 0, 1
         while stride:
@@ -201,5 +206,5 @@ class StoredTable:
             else:
                 stride //= 2
         if number == 0:
-            return None
+            raise FileNotFoundError(f"No finished table at {self.path}")
         return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
