@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillcast.session import temporary_settings
 from tillcast.sources import filesystem
@@ -74,14 +76,6 @@ def output_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, child(output_dir, "table"))
 
 
-def fixed_at_first_start(spark: SparkSession, output_dir: str, name: str, value: int) -> int:
-    """A number that shapes a stream's state: ``value`` at the first start, and that ever after."""
-    path = child(output_dir, "settings", name)
-    if not filesystem.exists(spark, path):
-        filesystem.create_text(spark, path, str(value))
-    return int(filesystem.read_text(spark, path))
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, options: StreamOptions
 ) -> StreamingQuery:
@@ -96,6 +90,11 @@ def start(
         return writer.start()
 
 
+def _read_through(batch: DataFrame) -> None:
+    """A replayed batch may be stored already, but the stream's state advances only if it is read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _once_per_batch(
     output_dir: str, merge: Callable[[StoredTable, DataFrame, Notes], None]
 ) -> Callable[[DataFrame, int], None]:
@@ -113,8 +112,7 @@ def _once_per_batch(
             with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 merge(table, batch, {"batch_id": batch_id})
         elif batch_id == last_applied:
-            # The rows are in the table, but the stream's state advances only if they are read.
-            batch.write.format("noop").mode("append").save()
+            _read_through(batch)
         else:
             raise RuntimeError(
                 f"The table in {output_dir} is at batch {last_applied} and its checkpoint at "
@@ -139,27 +137,73 @@ def keep_upserted(
     return start(spark, writer, output_dir, options)
 
 
-def keep_summed(
+def _keep_added(
     rows: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
+    totals_of: Callable[[DataFrame, int], DataFrame],
+    schema: StructType,
     keys: Sequence[str],
     date: str,
     output_dir: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Start a stream that adds the sums per key of each batch of new rows to its table.
-
-    ``summarize`` runs as a batch query, so it may follow a join of two streams and salt the hot
-    keys of its own joins.
-    """
     spark = rows.sparkSession
-    schema = summarize(empty_frame(spark, rows.schema)).schema
     output_table(spark, output_dir).create_if_missing(schema, date)
     sums = {name: F.sum for name in schema.names if name not in keys}
 
     def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        # Reading a batch advances the stream's state, so it is read exactly once, and in full.
-        table.accumulate(summarize(materialize(batch)), keys, sums, notes)
+        table.accumulate(totals_of(batch, notes["batch_id"]), keys, sums, notes)
 
     writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
     return start(spark, writer, output_dir, options)
+
+
+def keep_summed(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    date: str,
+    output_dir: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Start a stream that adds the sums per key of each batch of new rows to its table.
+
+    ``summarize`` runs as a batch query, so it may salt the hot keys of its joins.
+    """
+
+    def totals_of(batch: DataFrame, _: int) -> DataFrame:
+        # Reading a batch advances the stream's state, so it is read exactly once, and in full.
+        return summarize(materialize(batch))
+
+    schema = summarize(empty_frame(rows.sparkSession, rows.schema)).schema
+    return _keep_added(rows, totals_of, schema, keys, date, output_dir, options)
+
+
+def keep_summed_with_history(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: Sequence[str],
+    date: str,
+    output_dir: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    """``keep_summed``, where ``summarize`` gets the new rows and also those of all earlier batches.
+
+    Each row is kept once, as Parquet in the folder ``history``.
+    """
+    history = child(output_dir, "history")
+
+    def totals_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark, folder = batch.sparkSession, child(history, f"batch={batch_id}")
+        if filesystem.exists(spark, folder):
+            _read_through(batch)
+        else:
+            draft = child(history, "_drafts", uuid4().hex)
+            batch.write.parquet(draft)
+            filesystem.publish(spark, draft, folder)
+        stored = spark.read.schema(batch.schema).parquet(history)
+        new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+        return summarize(stored.where(new).drop("batch"), stored.where(earlier).drop("batch"))
+
+    nothing = empty_frame(rows.sparkSession, rows.schema)
+    schema = summarize(nothing, nothing).schema
+    return _keep_added(rows, totals_of, schema, keys, date, output_dir, options)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.cleaning import parse_dates
-from tillcast.operators.rules import PARCEL_RULES, SHIPMENT_DATES
+from tillcast.operators.rules import PARCEL_RULES, dated_parcels
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
@@ -13,24 +12,21 @@ from tillcast.streaming.replay import replay
 from tillcast.streaming.runtime import (
     StreamOptions,
     first_arrivals,
-    fixed_at_first_start,
-    keep_summed,
+    keep_summed_with_history,
     output_table,
     read_inbox,
 )
 
-SALTS = 4
 
+def _monthly_counts(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Count the parcels that can be checked for the first time: they or their orders are new."""
+    is_order = F.col("is_order")
 
-def _salted_join(shipments: DataFrame, orders: DataFrame, salts: int) -> DataFrame:
-    """Deal each order's parcels out to ``salts`` join keys, and offer the order under each."""
-    dealt = shipments.withColumn("salt", F.pmod(F.xxhash64(*shipments.columns), salts).cast("int"))
-    offered = orders.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    parcels = parse_dates(dealt, SHIPMENT_DATES, strict=False).drop("shipping_fee")
-    return parcels.join(offered, ["order_id", "salt"])
+    def checked(parcel_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+        parcels = parcel_rows.where(~is_order).drop("order_date")
+        return dated_parcels(parcels, order_rows.where(is_order))
 
-
-def _monthly_counts(parcels: DataFrame) -> DataFrame:
+    parcels = checked(new, earlier.unionByName(new)).unionByName(checked(earlier, new))
     return parcels.groupBy(F.last_day("order_date").alias("month_end")).agg(
         F.count("*").alias("checked"),
         *[F.count_if(rule.is_broken()).alias(rule.name) for rule in PARCEL_RULES],
@@ -43,18 +39,20 @@ def start_shipment_rule_monitor(
     order_inbox: str,
     output_dir: str,
     options: StreamOptions = StreamOptions(),
-    salts: int = SALTS,
 ) -> StreamingQuery:
     """Count checked parcels and violations per order month. Either side may wait for the other.
 
-    The parcels of a giant order spread over ``salts`` tasks, at the price of keeping every order
-    that many times. Like the state partitions, the number is fixed at the first start.
+    Each batch's new rows are joined to the other side's stored ones as a batch query, so the
+    parcels of a giant order spread over as many tasks as they need.
     """
-    salts = fixed_at_first_start(spark, output_dir, "salts", salts)
     shipments = first_arrivals(read_inbox(spark, shipment_inbox, "shipments", options))
     orders = read_inbox(spark, order_inbox, "shop_orders", options).select("order_id", "order_date")
-    parcels = _salted_join(shipments, first_arrivals(orders, ["order_id"]), salts)
-    return keep_summed(parcels, _monthly_counts, ["month_end"], "month_end", output_dir, options)
+    both = shipments.withColumn("is_order", F.lit(False)).unionByName(
+        first_arrivals(orders, ["order_id"]).withColumn("is_order", F.lit(True)),
+        allowMissingColumns=True,
+    )
+    month = "month_end"
+    return keep_summed_with_history(both, _monthly_counts, [month], month, output_dir, options)
 
 
 def stream_shipment_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
