@@ -10,13 +10,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import days
 from tests.comparison import assert_rows, query
 from tillcast.business import HOLIDAYS
 from tillcast.functions.dates import Period
-from tillcast.jobs import deep_forecast, learned_forecasts
+from tillcast.jobs import deep_forecast, demand_scoring, learned_forecasts
+from tillcast.jobs.feature_table import FEATURE_TABLE, build_feature_table
 from tillcast.jobs.learned_forecasts import TEST_START
 from tillcast.models import boosted_revenue, sequence
-from tillcast.models.boosting import Boosting
+from tillcast.models.boosting import BoostedTrees, Boosting, category_codes
+from tillcast.models.daily_demand import DailyDemandModel
 from tillcast.models.network import Network
 from tillcast.models.product_demand import product_demand_forecast
 from tillcast.plans.forecasting import forecast_holdout_backtest, forecast_model_comparison
@@ -24,6 +27,7 @@ from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
 from tillcast.reports import equivalent_sql
 from tillcast.sources.catalog import Catalog
+from tillcast.sources.stored import StoredTable
 
 SMALL_ENSEMBLE = Boosting(trees=2, depth=3)
 
@@ -99,6 +103,21 @@ def test_the_long_forecast_beats_a_flat_one_and_is_exported(spark, retail_dir, t
     files = [part.read_text().splitlines() for part in tmp_path.glob("boosted_forecast-*/*.csv")]
     dates = sorted({row["forecast_date"] for lines in files for row in csv.DictReader(lines)})
     assert (len(dates), dates[0], dates[-1]) == (548, "2023-01-01", "2024-07-01")
+    stores = {(int(row["store_id"]),) for lines in files for row in csv.DictReader(lines)}
+    assert stores == set(query(retail_dir, "SELECT store_id FROM daily_ledger"))
+
+
+def test_two_months_give_each_store_its_own_week_and_a_silent_store_nulls(spark, empty_dir):
+    def revenue(store, day):
+        return None if store == 3 else 300.0 if (day.weekday() >= 5) == (store == 1) else 100.0
+
+    past, week = days(date(2022, 7, 1), date(2022, 8, 31)), Period(date(2022, 9, 1), date(2022, 9, 7))
+    rows = [(store, day, revenue(store, day)) for day in past for store in (1, 2, 3)]
+    ledger = spark.createDataFrame(rows, "store_id long, day date, y double")
+    campaigns = clean_promotions(spark, empty_dir)
+    forecast = boosted_revenue.horizon_forecast(ledger, "day", "y", campaigns, [], week, STORE)
+    expected = [(s, day, revenue(s, day)) for day in days(week.first, week.last) for s in (1, 2, 3)]
+    assert_rows(forecast.drop("flat"), expected, tolerance=0.02)
 
 
 @pytest.mark.parametrize("data_dir", ["awkward_dir", "retail_dir"], indirect=True)
@@ -109,7 +128,7 @@ def test_the_long_forecast_ignores_values_inside_its_horizon(spark, data_dir):
     def predictions(days):
         return boosted_revenue.horizon_forecast(
             days, "sale_date", "revenue", campaigns, HOLIDAYS, year, STORE, SMALL_ENSEMBLE
-        )
+        ).where("flat IS NOT NULL")
 
     changed = multiplied_from(ledger, "sale_date", year.first, ["revenue"])
     assert_same_finite_predictions(predictions(ledger), predictions(changed))
@@ -171,10 +190,35 @@ def test_product_demand_ignores_the_amounts_of_its_own_and_later_months(spark, a
     assert_same_finite_predictions(predictions(stock), predictions(changed))
 
 
-def test_with_a_handful_of_training_rows_the_first_guess_stands(spark, awkward_dir):
-    stock, products = map(Catalog(spark, awkward_dir).distinct, ("inventory", "products"))
-    rows = product_demand_forecast(stock, products, date(2020, 2, 1)).collect()
-    assert rows and all(0 <= row.predicted < math.inf for row in rows)
+@pytest.mark.parametrize("rows", [0, 1, 4])
+def test_a_handful_of_rows_gets_real_trees_and_no_rows_give_nulls(spark, rows):
+    model = BoostedTrees.fit(spark.range(rows), {"x": F.col("id")}, F.col("id") + 5.0, SMALL_ENSEMBLE)
+    expected = [(x, min(x, rows - 1) + 5.0 if rows else None) for x in range(4)]
+    assert_rows(model.predict(spark.range(4)), expected)
+
+
+def test_no_two_categories_share_a_code(spark):
+    rows = spark.range(200).selectExpr("nullif(string(id % 100), '0') AS category")
+    codes = category_codes(rows, "category", F.lit(1.0))
+    assert sorted(row.category_code for row in codes.collect()) == list(range(1, 101))
+
+
+def test_a_saved_demand_model_scores_periods_together_or_apart(spark, retail_dir, tmp_path, caplog):
+    stored = build_feature_table(spark, retail_dir, tmp_path)
+    paths = tmp_path / FEATURE_TABLE, tmp_path / "model", tmp_path / "scores"
+    demand_scoring.train_demand_model(spark, *paths[:2])
+    with caplog.at_level(logging.INFO, "tillcast"):
+        scores = demand_scoring.score_demand(spark, *paths).collect()
+    expected = stored.select("region", "category", "feature_date", "net_sales", "mean_30")
+    assert_rows(expected.where("year(feature_date) >= 2022"), [row[:5] for row in scores])
+    assert error_ratio(scores, "predicted", "naive") < 0.97 and "30-day mean" in caplog.text
+
+    demand_scoring.score_demand(spark, *paths, Period(date(2022, 3, 10), date(2022, 4, 5)))
+    assert_rows(StoredTable(spark, paths[2]).read(), scores)
+
+    unknown = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes} | {"region": F.lit("?")}
+    model = DailyDemandModel.load(spark, paths[1])
+    assert math.isfinite(model.predict(stored.limit(1).withColumns(unknown)).first().predicted)
 
 
 @pytest.mark.parametrize(
@@ -183,6 +227,7 @@ def test_with_a_handful_of_training_rows_the_first_guess_stands(spark, awkward_d
         learned_forecasts.boosted_revenue_forecast,
         learned_forecasts.boosted_horizon_forecast,
         learned_forecasts.product_demand_model,
+        demand_scoring.demand_model_train_and_score,
         deep_forecast.deep_hierarchical_forecast,
     ],
 )
@@ -205,11 +250,12 @@ def test_the_networks_gradient_agrees_with_finite_differences():
 
 def test_the_sequence_model_ignores_values_after_a_windows_origin(spark):
     series = spark.range(200).selectExpr("date '2022-01-01' + int(id) AS day", "1.0D + id % 7 AS y")
-    origin = date(2022, 5, 1)
+    origin, net = date(2022, 5, 1), sequence.SequenceModel.untrained(0).net
+    model = sequence.SequenceModel(net, net.initial_weights(seed=1))
 
     def predictions(days):
         windows = sequence.cut_windows(days, "day", "y", [], F.lit(origin), [])
-        return sequence.SequenceModel.untrained(0).predict(windows.where("week = 0"), [])
+        return model.predict(windows.where("week = 0"), [])
 
     rows = predictions(series).collect()
     assert sorted(row.forecast_date for row in rows)[::27] == [date(2022, 5, 2), date(2022, 5, 29)]
@@ -217,6 +263,29 @@ def test_the_sequence_model_ignores_values_after_a_windows_origin(spark):
     assert predictions(multiplied_from(series, "day", origin, ["y"])).collect() != rows
 
 
+def test_the_sequence_model_is_the_same_for_any_partitioning(spark, configure):
+    series = spark.range(900).selectExpr("date '2020-01-01' + int(id) AS day", "1.0D + id % 9 AS y")
+    windows = sequence.cut_windows(series, "day", "y", [], F.lit(date(2022, 5, 1)), []).checkpoint()
+    in_one = sequence.SequenceModel.untrained(0).train(windows, [0.05] * 3)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    in_eight = sequence.SequenceModel.untrained(0).train(windows, [0.05] * 3)
+    assert in_eight.weights == pytest.approx(in_one.weights, abs=1e-7)
+
+
+def test_fifteen_months_give_null_or_trained_forecasts(spark, retail_dir, tmp_path, caplog):
+    for name in ("order_items", "products", "zip_areas", "promotions", "inventory"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{retail_dir}/{name}.parquet")
+    recent = Catalog(spark, retail_dir).raw("shop_orders").where("order_date >= '2021-10-01'")
+    recent.write.parquet(f"{tmp_path}/shop_orders.parquet")
+    company = deep_forecast.deep_hierarchical_forecast(spark, tmp_path)
+    rows = company.where("region IS NULL AND category IS NULL").collect()
+    past, coming = ([row for row in rows if (row.actual is None) == ahead] for ahead in (False, True))
+    assert {(row.forecast, row.lower, row.upper) for row in past} == {(None, None, None)}
+    assert "too short to train on" in caplog.text
+    usual = np.mean([float(row.actual) for row in past])
+    assert 0.5 < np.mean([row.forecast for row in coming]) / usual < 2
+
+
 @pytest.fixture(scope="module")
 def deep(spark, retail_dir):
     return deep_forecast.deep_hierarchical_forecast(spark, retail_dir)

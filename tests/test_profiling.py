@@ -65,9 +65,9 @@ def test_schema_report_counts_are_exact(spark, data_dir):
     assert signup.inferred_type == ("Time" if signup.distinct_count else "Categorical")
 
 
-def test_distinct_values_can_be_cut_to_the_first_few(spark):
+def test_distinct_values_come_in_the_order_of_their_first_row(spark):
     table = spark.createDataFrame([(3, "a"), (1, "z"), (2, None), (4, "z")], "id int, v string")
-    assert_rows(profiling.distinct_values(table, "v").where("place <= 2"), [(1, "z"), (2, None)])
+    assert_rows(profiling.distinct_values(table, "v"), [(1, "z"), (2, None), (3, "a")])
 
 
 def test_a_trial_join_reports_its_shape(spark):

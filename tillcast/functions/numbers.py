@@ -70,6 +70,6 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     return F.when(varies(x) & varies(y), pearson)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value`` pulled into a range; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def fixed_point(value: Column | str) -> Column:
+    """A double of moderate size as a decimal, so that its sum doesn't depend on the row order."""
+    return as_column(value).cast("decimal(14,10)")

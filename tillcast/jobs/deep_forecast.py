@@ -23,9 +23,9 @@ from tillcast.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 TEST_WEEKS = 52
-LEARNING_RATES = (0.01, 0.01, 0.005, 0.002, 0.001)
+LEARNING_RATES = [0.04 * (1 - step / 36) for step in range(36)]
 # After the test, training goes on at these rates with the test weeks included.
-CATCH_UP_RATES = (0.001,)
+CATCH_UP_RATES = [0.001] * 3
 
 _KEYS = ("region", "category")
 _DATE = "forecast_date"
@@ -74,7 +74,7 @@ def _reconcile(predictions: DataFrame) -> DataFrame:
     Quantiles don't add up, so a total keeps the band that the model gave it directly.
     """
     demand = predictions.withColumns(
-        {name: F.greatest(name, F.lit(0.0)) for name in ("mean", "lower", "upper")}
+        {n: F.when(F.col(n) < 0, 0.0).otherwise(F.col(n)) for n in ("mean", "lower", "upper")}
     )
     leaves = demand.where(filled(*_KEYS))
     sums = sales.hierarchy_totals(leaves, _DATE, _KEYS, F.sum("mean").alias("forecast"))
@@ -98,7 +98,8 @@ def write_deep_forecast(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     It holds daily net sales with an 80% band for the four weeks after the last order, and for
     the year before them as a test: there, a model that has not seen that year forecasts four weeks
-    at a time. ``naive`` is the value of four weeks earlier.
+    at a time. ``naive`` is the value of four weeks earlier. Where the history before a period is
+    too short to train on, its forecasts are null.
     """
     days, last_day = _hierarchy(spark, data_dir)
     known, week = _known_ahead(), F.col("week")
@@ -108,7 +109,10 @@ def write_deep_forecast(spark: SparkSession, data_dir: str, output_dir: str) ->
         return windows.where(week + FUTURE_WEEKS <= last_week)
 
     tested = SequenceModel.untrained(len(known)).train(ending_by(-TEST_WEEKS), LEARNING_RATES)
-    final = tested.train(ending_by(0), CATCH_UP_RATES)
+    final = tested.train(ending_by(0), LEARNING_RATES if tested.weights is None else CATCH_UP_RATES)
+    for model, part in ((tested, "held-out weeks"), (final, "coming weeks")):
+        if model.weights is None:
+            log.warning("The history is too short to train on, so the %s get no forecast", part)
     test_windows = windows.where(week.isin(*range(-TEST_WEEKS, 0, FUTURE_WEEKS)))
     predictions = tested.predict(test_windows, _KEYS).unionByName(
         final.predict(windows.where(week == 0), _KEYS)

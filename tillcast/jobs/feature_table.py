@@ -12,6 +12,8 @@ from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.sources.stored import StoredTable
 
+FEATURE_TABLE = "demand_features"
+
 _KEYS = ("region", "category")
 _DATE = "feature_date"
 
@@ -42,7 +44,7 @@ def _demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Replace the table ``demand_features``, laid out by year, and return its rows."""
-    table = StoredTable(spark, child(output_dir, "demand_features"))
+    table = StoredTable(spark, child(output_dir, FEATURE_TABLE))
     return table.replace(_demand_features(spark, data_dir), _DATE).read()
 
 

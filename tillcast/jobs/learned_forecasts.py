@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.business import BASE_YEAR, HOLIDAYS, HORIZON, LEDGER_MEASURES
 from tillcast.concurrency import for_each
+from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.models import boosted_revenue, evaluation
 from tillcast.models.product_demand import product_demand_forecast
@@ -19,7 +20,7 @@ from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.promotions import campaigns_between
 from tillcast.sources import csv_files
 from tillcast.sources.catalog import Catalog
-from tillcast.sources.scratch import fresh_folder, materialize
+from tillcast.sources.scratch import fresh_folder, materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +60,11 @@ def write_boosted_forecast(
 ) -> DataFrame:
     """Forecast every store's revenue and cost into a new CSV folder in ``output_dir``.
 
-    The method is also tried on an equally long period that ends just before the horizon, with
-    models that have not seen it. Returns that trial, and logs its MAPE.
+    A store without a value in the last year is listed with empty fields. The method is also tried
+    on an equally long period that ends just before the horizon, with models that have not seen it.
+    Returns that trial for the stores that could be forecast, and logs its MAPE.
     """
-    days = materialize(clean_ledger(spark, data_dir))
+    days = staged(clean_ledger(spark, data_dir))
     first_day, _ = date_span(days, "sale_date")
     campaigns = campaigns_between(spark, data_dir, first_day, F.lit(horizon.last))
     held_out = Period(horizon.first - timedelta(horizon.length), horizon.first - timedelta(1))
@@ -87,7 +89,7 @@ def write_boosted_forecast(
         m: boosted_revenue.with_actuals(forecasts[held_out, m], actuals, "sale_date", m, STORE)
         for m in LEDGER_MEASURES
     }
-    trial = materialize(labelled_union(trials, "measure"))
+    trial = materialize(labelled_union(trials, "measure").where(filled("flat")))
     for error in evaluation.mape(trial, "actual", "predicted", ["measure"]).collect():
         log.info("Held-out MAPE of %s: %s", error.measure, error.mape)
     return trial.select(*STORE, "measure", "forecast_date", "actual", "flat", "predicted")

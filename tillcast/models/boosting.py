@@ -1,39 +1,59 @@
 """Gradient-boosted trees from Spark ML, behind an interface of column expressions."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import logging
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.layout import shuffled_for_training
+from tillcast.functions.numbers import exact_mean, fixed_point
+from tillcast.operators.ranking import number_rows
+
+log = logging.getLogger(__name__)
+
+# The named numeric inputs of a model.
+Features = Mapping[str, Column]
 
 # Stands in for a missing feature. It lies below all real values, so one split can set it apart.
-MISSING = -1e6
+MISSING = -1e30
 
-_PARTITION_ROWS = (40_000, 2_000_000)
+_MAX_PARTITION_ROWS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Features:
-    """Named inputs of a model. Each category is a code from 0 and the number of such codes."""
+def indicators(name: str, value: Column, choices: Iterable[int]) -> Features:
+    """A feature of 0 or 1 for each of a few known values."""
+    return {f"{name}_{choice}": value == choice for choice in choices}
+
+
+def category_codes(training: DataFrame, column: str, label: Column) -> DataFrame:
+    """Each value of ``column``, null too, with its own ``<column>_code``.
+
+    The codes rise with the mean label, so that one split of a tree parts the low from the high.
+    """
+    means = training.groupBy(column).agg(exact_mean(fixed_point(label)).alias("_mean"))
+    numbered = number_rows(means, ["_mean", column])
+    return numbered.select(column, F.col("place").alias(f"{column}_code"))
+
+
+def _assemble(df: DataFrame, features: Features) -> DataFrame:
+    """Add the vector column ``features``."""
+    inputs = {f"_{n}": F.coalesce(x.cast("double"), F.lit(MISSING)) for n, x in features.items()}
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    return assembler.transform(df.withColumns(inputs)).drop(*inputs)
+
 
-    numbers: Mapping[str, Column]
-    categories: Mapping[str, tuple[Column, int]] = field(default_factory=dict)
+def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
+    """Lay the rows out by their content alone, since Spark samples its split points by partition.
 
-    def assemble(self, df: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        inputs = {
-            f"_{name}": F.coalesce(value.cast("double"), F.lit(MISSING)).alias(f"_{name}")
-            for name, value in self.numbers.items()
-        }
-        for name, (code, codes) in self.categories.items():
-            metadata = {"ml_attr": {"type": "nominal", "num_vals": codes}}
-            inputs[f"_{name}"] = code.cast("double").alias(f"_{name}", metadata=metadata)
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        return assembler.transform(df.select("*", *inputs.values())).drop(*inputs)
+    Training makes many passes, so the partitions grow more slowly than the rows until they are full.
+    """
+    partitions = max(math.isqrt(count // 5000), math.ceil(count / _MAX_PARTITION_ROWS))
+    content = F.xxhash64(*examples.columns)
+    return examples.repartition(partitions, content).sortWithinPartitions(content)
 
 
 @dataclass(frozen=True)
@@ -44,47 +64,40 @@ class Boosting:
     depth: int = 5
     step: float = 0.3
     bins: int = 64
-    min_leaf_rows: int = 10
+    min_leaf_share: float = 0.0005
     seed: int = 7
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble. With too few training rows it has no trees, and predicts 0."""
+    """A fitted ensemble. Only if there was no training row at all it has none, and predicts null."""
 
     features: Features
     ensemble: GBTRegressionModel | None
 
     @classmethod
     def fit(
-        cls,
-        training: DataFrame,
-        features: Features,
-        label: Column,
-        boosting: Boosting = Boosting(),
-        weight: str | None = None,
+        cls, training: DataFrame, features: Features, label: Column, boosting: Boosting = Boosting()
     ) -> "BoostedTrees":
-        """Train on all rows that have a label, each counting ``weight`` times if that is given."""
-        targets = {"label": label, "weight": F.col(weight) if weight else F.lit(1)}
-        labelled = training.withColumns(targets).where(F.col("label").isNotNull())
-        examples = features.assemble(labelled).select("features", *targets)
-        # Spark refuses to train on fewer rows than a category has codes, and ``bins`` covers those.
-        rows = shuffled_for_training(examples, *_PARTITION_ROWS, needed_rows=boosting.bins)
-        if rows is None:
+        """Train on all rows that have a label, however few."""
+        labelled = training.withColumn("label", label).where(F.col("label").isNotNull())
+        count = labelled.count()
+        if not count:
+            log.warning("There are no training rows, so no trees were fitted")
             return cls(features, None)
         regressor = GBTRegressor(
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
             stepSize=boosting.step,
             maxBins=boosting.bins,
-            minInstancesPerNode=boosting.min_leaf_rows,
+            minWeightFractionPerNode=boosting.min_leaf_share,
             seed=boosting.seed,
-            weightCol="weight",
         )
-        return cls(features, regressor.fit(rows))
+        examples = _assemble(labelled, features).select("features", "label")
+        return cls(features, regressor.fit(_in_fixed_order(examples, count)))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``."""
         if self.ensemble is None:
-            return df.withColumn("prediction", F.lit(0.0))
-        return self.ensemble.transform(self.features.assemble(df)).drop("features")
+            return df.withColumn("prediction", F.lit(None).cast("double"))
+        return self.ensemble.transform(_assemble(df, self.features)).drop("features")

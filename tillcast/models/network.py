@@ -19,7 +19,7 @@ def _with_bias(inputs: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of the model. Its weights are one flat vector, which Spark can average."""
+    """The shape of the model. Its weights are one flat vector, whose gradients Spark can add up."""
 
     week_inputs: int
     day_inputs: int
@@ -92,14 +92,14 @@ class Network:
 class Adam:
     """The optimiser of Kingma and Ba (2015), holding the weights that it moves."""
 
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self.weights, self.rate, self.steps = weights.astype(np.float32), rate, 0
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights, self.steps = weights.copy(), 0
         self._mean, self._square = np.zeros_like(self.weights), np.zeros_like(self.weights)
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against one mini-batch's gradient."""
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Move the weights against a gradient."""
         self.steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.001 * (gradient**2 - self._square)
         spread = np.sqrt(self._square / (1 - 0.999**self.steps)) + 1e-8
-        self.weights -= self.rate * self._mean / (1 - 0.9**self.steps) / spread
+        self.weights -= rate * self._mean / (1 - 0.9**self.steps) / spread

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import days_in_month, month_index
 from tillcast.functions.numbers import ratio
-from tillcast.models.boosting import BoostedTrees, Boosting, Features
+from tillcast.models.boosting import BoostedTrees, Boosting, Features, category_codes, indicators
 from tillcast.operators.cleaning import log_transform
 from tillcast.operators.inventory import has_plausible_stockout, open_days
-from tillcast.operators.joins import scalar
-from tillcast.sources.scratch import materialize
-
-# Categories are hashed to this many codes, so that no list of them has to be gathered.
-CATEGORY_CODES = 31
+from tillcast.operators.joins import attach_stats, scalar
+from tillcast.sources.scratch import staged
 
 # The months, counted back from the predicted one, over which sales per day in stock are taken.
 _SPANS = {
@@ -52,11 +49,9 @@ def _features() -> Features:
     numbers = {name: ratio(name, "daily_rate") for name in (*_SPANS, "lifetime")}
     plain = ("daily_rate", "months_seen", "stockouts_before", "price_log", "open_days")
     numbers |= {name: F.col(name) for name in (*plain, "stockout_flag", "stockout_days")}
-    categories = {
-        "category": (F.pmod(F.xxhash64("category"), CATEGORY_CODES), CATEGORY_CODES),
-        "month": (F.month("month_end") - 1, 12),
-    }
-    return Features(numbers, categories)
+    month = F.month("month_end")
+    calendar = {"month": month, **indicators("month", month, range(1, 13))}
+    return numbers | calendar | {"category": F.col("category_code")}
 
 
 def product_demand_forecast(
@@ -65,21 +60,25 @@ def product_demand_forecast(
     """Train on the months before ``test_start``, and predict each later month from its past.
 
     Each such month has its ``actual``, ``predicted`` and ``naive`` units, the previous month's.
+    Without a single earlier month to train on, the first guess stands.
     """
     catalogue = log_transform(products.select("product_id", "category", "price"), "price")
     sold = inventory.where(F.col("units_sold") >= 0).drop("stock_on_hand", "units_received")
-    months = materialize(_with_history(sold.join(catalogue, "product_id")))
+    months = staged(_with_history(sold.join(catalogue, "product_id")))
     is_training = F.col("month_end") < test_start
     typical_rate = scalar(months.where(is_training), ratio(F.sum("units_sold"), F.sum("open_days")))
     daily_rate = F.coalesce("last_year", "lifetime", typical_rate, F.lit(0.0))
     guessed = months.withColumn("daily_rate", daily_rate)
     log_guess = F.log1p(F.col("daily_rate") * F.col("open_days"))
     label = F.log1p("units_sold") - log_guess
-    model = BoostedTrees.fit(guessed.where(is_training), _features(), label, boosting)
-    return model.predict(guessed.where(~is_training)).select(
+    codes = category_codes(guessed.where(is_training), "category", label)
+    coded = attach_stats(guessed, codes, ["category"])
+    model = BoostedTrees.fit(coded.where(is_training), _features(), label, boosting)
+    corrected = F.expm1(log_guess + F.zeroifnull("prediction"))
+    return model.predict(coded.where(~is_training)).select(
         "product_id",
         "month_end",
         F.col("units_sold").alias("actual"),
         "naive",
-        F.greatest(F.expm1(log_guess + F.col("prediction")), F.lit(0.0)).alias("predicted"),
+        F.greatest(corrected, F.lit(0.0)).alias("predicted"),
     )

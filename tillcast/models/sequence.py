@@ -1,8 +1,9 @@
 """One neural sequence model for many daily series, trained data-parallel on Spark.
 
-Spark cuts every series into windows and shuffles them over the partitions. In each epoch every
-task improves its own copy of the weights on its windows, and an aggregation averages the copies.
-Only those few thousand weights ever leave the executors, and a lost task just redoes its epoch.
+Spark cuts every series into windows. In each step every task works out the gradient of its own
+windows, and an aggregation adds these up to the gradient of all. So the model is the same for any
+number of cores and partitions, only a few thousand numbers ever leave the executors, and a lost
+task just redoes its share of one step.
 """
 
 import sys
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.models import network
-from tillcast.models.layout import shuffled_for_training
 from tillcast.sources.scratch import materialize
 
 # Tasks get this code with their work, so the executors need no installed copy of the library.
@@ -29,9 +29,7 @@ PAST_DAYS, FUTURE_DAYS = 7 * PAST_WEEKS, 7 * FUTURE_WEEKS
 BAND = (0.1, 0.9)
 
 _YEARLY_HARMONICS = np.arange(1, 5)
-_MINI_BATCH = 64
-_PASSES_PER_EPOCH = 2
-_PARTITION_WINDOWS = (4_000, 200_000)
+_WINDOWS_PER_PASS = 128
 
 
 def cut_windows(
@@ -82,39 +80,41 @@ def _tensors(figures: pd.Series, scale: pd.Series, origin: pd.Series) -> list[np
     day = origin.to_numpy()[:, None] + np.arange(1, FUTURE_DAYS + 1)
     angles = 2 * np.pi / 365.25 * day[..., None] * _YEARLY_HARMONICS
     calendar = [np.sin(angles), np.cos(angles), day[..., None] % 7 == np.arange(7)]
-    magnitude = np.broadcast_to(np.log1p(size) / 10, day.shape)
-    future = np.dstack([daily[:, PAST_DAYS:, 1:], *calendar, magnitude])
-    tensors = past.reshape(count, PAST_WEEKS, -1), future, scaled[:, PAST_DAYS:]
-    return [tensor.astype(np.float32) for tensor in tensors]
+    # How large the series is and how much its days vary, which sets its band's width.
+    traits = np.log1p(size) / 10, 2 * np.log(0.5 + past[..., 0].std(axis=1, keepdims=True))
+    constant = [np.broadcast_to(trait, day.shape) for trait in traits]
+    future = np.dstack([daily[:, PAST_DAYS:, 1:], *calendar, *constant])
+    return [past.reshape(count, PAST_WEEKS, -1), future, scaled[:, PAST_DAYS:]]
 
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """A network and its current weights."""
+    """A network and its weights, of which it has none until it has seen a window."""
 
     net: network.Network
-    weights: np.ndarray
+    weights: np.ndarray | None = None
 
     @classmethod
-    def untrained(cls, known_inputs: int, seed: int = 7) -> "SequenceModel":
-        """A model with random weights for windows with so many inputs known ahead."""
-        calendar_inputs = 2 * len(_YEARLY_HARMONICS) + 7
-        net = network.Network(7 * (1 + known_inputs), known_inputs + calendar_inputs + 1, BAND)
-        return cls(net, net.initial_weights(seed))
-
-    def train(self, windows: DataFrame, rates: Sequence[float]) -> "SequenceModel":
-        """The model after one epoch per learning rate. Windows without a scale teach nothing."""
+    def untrained(cls, known_inputs: int) -> "SequenceModel":
+        """A model for windows with so many inputs known ahead."""
+        day_inputs = known_inputs + 2 * len(_YEARLY_HARMONICS) + 7 + 2
+        return cls(network.Network(7 * (1 + known_inputs), day_inputs, BAND))
+
+    def train(self, windows: DataFrame, rates: Sequence[float], seed: int = 7) -> "SequenceModel":
+        """The model after one step per learning rate. Windows without a scale teach nothing."""
         usable = windows.where(F.col("scale") > 0).select("figures", "scale", "origin")
-        shuffled = shuffled_for_training(usable, *_PARTITION_WINDOWS)
-        if shuffled is None:
+        stored = materialize(usable.hint("rebalance"))
+        count = stored.count()
+        if not count:
             return self
-        stored, weights = materialize(shuffled), self.weights
+        start = self.net.initial_weights(seed) if self.weights is None else self.weights
+        optimiser = network.Adam(start)
         for rate in rates:
-            weights = _epoch(stored, self.net, weights, rate)
-        return replace(self, weights=weights)
+            optimiser.step(_summed_gradient(stored, self.net, optimiser.weights) / count, rate)
+        return replace(self, weights=optimiser.weights)
 
     def predict(self, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per window and future day, with its ``mean``, ``lower`` and ``upper`` value."""
+        """Per window and future day: its ``mean``, ``lower`` and ``upper`` value, null if untrained."""
         net, weights = self.net, self.weights
 
         @F.pandas_udf("array<array<double>>")
@@ -122,7 +122,11 @@ class SequenceModel:
             weeks, days, _ = _tensors(figures, scale, origin)
             return pd.Series(net.predict(weights, weeks, days).tolist())
 
-        scored = windows.withColumn("outputs", outputs("figures", "scale", "origin"))
+        if weights is None:
+            days = F.array_repeat(F.lit(None).cast("array<double>"), FUTURE_DAYS)
+        else:
+            days = outputs("figures", "scale", "origin")
+        scored = windows.withColumn("outputs", days)
         return scored.select("*", F.posexplode_outer("outputs").alias("step", "output")).select(
             *keys,
             "origin_date",
@@ -134,19 +138,15 @@ class SequenceModel:
         )
 
 
-def _epoch(
-    windows: DataFrame, net: network.Network, weights: np.ndarray, rate: float
-) -> np.ndarray:
-    def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        optimiser, seen = network.Adam(weights, rate), 0
+def _summed_gradient(windows: DataFrame, net: network.Network, weights: np.ndarray) -> np.ndarray:
+    def own_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(weights)
         for batch in batches:
-            tensors = _tensors(batch["figures"], batch["scale"], batch["origin"])
-            for start in [*range(0, len(batch), _MINI_BATCH)] * _PASSES_PER_EPOCH:
-                mini_batch = [tensor[start : start + _MINI_BATCH] for tensor in tensors]
-                optimiser.step(net.loss_and_gradient(optimiser.weights, *mini_batch)[1])
-            seen += len(batch)
-        yield pd.DataFrame({"weight": optimiser.weights, "seen": seen}).reset_index()
-
-    copies = windows.mapInPandas(improve, "index long, weight float, seen long")
-    mean = F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")
-    return np.array([weight for _, weight in sorted(copies.groupBy("index").agg(mean).collect())])
+            for start in range(0, len(batch), _WINDOWS_PER_PASS):
+                part = batch.iloc[start : start + _WINDOWS_PER_PASS]
+                tensors = _tensors(part["figures"], part["scale"], part["origin"])
+                total += len(part) * net.loss_and_gradient(weights, *tensors)[1]
+        yield pd.DataFrame({"slope": total}).reset_index()
+
+    shares = windows.mapInPandas(own_share, "index long, slope double")
+    return np.array([slope for _, slope in sorted(shares.groupBy("index").sum("slope").collect())])
