@@ -164,3 +164,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, retail_dir, configure)
     assert "GreaterThanOrEqual(sale_date,2022-01-01)" in overlay
     assert "cogs" not in plan_of(seasonality_index(spark, retail_dir))
     assert "review_text" not in plan_of(all_reports()["rating_vs_returns"](spark, retail_dir))
+
+
+@pytest.mark.parametrize("name", ["baseline_backcast_mape", "forecast_holdout_backtest"])
+def test_backtests_shuffle_only_to_gather_each_store(spark, retail_dir, configure, name):
+    configure(NO_BROADCAST)
+    assert plan_of(all_reports()[name](spark, retail_dir)).count("Exchange") <= 3

@@ -5,7 +5,7 @@ job serves the company total as well as millions of stores. A series that cannot
 null forecasts and never stops the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.functions.numbers import exact_mean, money_ratio, ratio, to_cents
 from tillcast.operators.cleaning import filter_years
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, attach_in_place
 from tillcast.operators.sales import hierarchy_totals
 from tillcast.operators.timeseries import annual_totals
 from tillcast.sources.filesystem import child
@@ -25,6 +25,9 @@ from tillcast.sources.stored import StoredTable
 # The base level divides by this in leap years too, and however many days have values.
 DAYS_PER_YEAR = 365
 
+# A way to add a row of figures to all rows with the same keys.
+Attach = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _PARTS = ("levels", "profile")
 
 
@@ -100,12 +103,12 @@ def seasonal_profile(
 
 
 def attach_profile(
-    dates: DataFrame, date: str, profile: DataFrame, keys: Sequence[str] = ()
+    dates: DataFrame, date: str, profile: DataFrame, keys: Sequence[str] = (), how: Attach = attach
 ) -> DataFrame:
     """Add the factors of each row's calendar day; a day that was never seen has factor 1."""
     day = _calendar_day(date)
     factors = [name for name in profile.columns if name not in (*keys, *day)]
-    return attach(dates.withColumns(day), profile, [*keys, *day]).fillna(1.0, factors).drop(*day)
+    return how(dates.withColumns(day), profile, [*keys, *day]).fillna(1.0, factors).drop(*day)
 
 
 @dataclass(frozen=True)
@@ -154,9 +157,9 @@ class SeasonalBaseline:
         for part, rows in zip(_PARTS, (self.levels, self.profile), strict=True):
             StoredTable(rows.sparkSession, child(model_dir, part)).replace(rows, notes=notes)
 
-    def predict(self, days: DataFrame, date: str) -> DataFrame:
+    def predict(self, days: DataFrame, date: str, how: Attach = attach) -> DataFrame:
         """Add ``<value>_predicted`` to rows of any date, before the base year or after it."""
-        predicted = self._apply(attach(days, self.levels, self.keys), date)
+        predicted = self._apply(how(days, self.levels, self.keys), date, how)
         return predicted.select(*days.columns, *[f"{value}_predicted" for value in self.values])
 
     def forecast(self, horizon: Period) -> DataFrame:
@@ -165,13 +168,13 @@ class SeasonalBaseline:
         predictions = [F.col(f"{value}_predicted").alias(value) for value in self.values]
         return self._apply(days, "forecast_date").select(*self.keys, "forecast_date", *predictions)
 
-    def _apply(self, days: DataFrame, date: str) -> DataFrame:
+    def _apply(self, days: DataFrame, date: str, how: Attach = attach) -> DataFrame:
         years_ahead = F.year(date) - self.base_year
         predictions = {}
         for value in self.values:
             level = F.col(f"{value}_base") * F.pow(f"{value}_growth", years_ahead)
             predictions[f"{value}_predicted"] = level * F.col(f"{value}_factor")
-        return attach_profile(days, date, self.profile, self.keys).withColumns(predictions)
+        return attach_profile(days, date, self.profile, self.keys, how).withColumns(predictions)
 
 
 def seasonal_forecast(model: SeasonalBaseline, horizon: Period) -> DataFrame:
@@ -183,7 +186,8 @@ def backcast(
     model: SeasonalBaseline, history: DataFrame, date: str, years: Sequence[int]
 ) -> DataFrame:
     """The history of some years beside the model's values for them: a check within the sample."""
-    return model.predict(filter_years(history, date, years), date)
+    how = attach_in_place if model.keys else attach
+    return model.predict(filter_years(history, date, years), date, how)
 
 
 def holdout_predictions(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_index
@@ -33,6 +33,20 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFra
     return df.join(stats.withColumnsRenamed(theirs), same_group, "left").drop(*theirs.values())
 
 
+def attach_in_place(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``attach`` for small groups, with both sides partitioned alike by some of the keys.
+
+    A join would shuffle both again, by all its keys in their null-safe form. A window over their
+    union needs no shuffle at all.
+    """
+    figures = [name for name in stats.columns if name not in keys]
+    packed = stats.select(*keys, F.struct(*figures).alias("_own"))
+    both = df.unionByName(packed, allowMissingColumns=True)
+    shared = F.first("_own", ignorenulls=True).over(Window.partitionBy(*keys))
+    rows = both.withColumn("_stats", shared).where(F.col("_own").isNull())
+    return rows.select(*df.columns, "_stats.*")
+
+
 def attach_stats(
     df: DataFrame, stats: DataFrame, keys: Sequence[str] = (), max_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
