@@ -14,6 +14,7 @@ from tillcast.functions.dates import Period
 from tillcast.jobs.baseline_forecast import read_horizon, write_store_forecasts, write_submission
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
+from tillcast.sources.catalog import MissingInputError
 from tillcast.sources.stored import StoredTable
 
 TEN_PERCENT_UP = [
@@ -73,13 +74,22 @@ def test_the_submission_is_one_plain_file_that_a_rerun_replaces(spark, tmp_path,
     assert_rows(rows, [(leap_day, 133100000.0, 1.33)])
 
 
-def test_a_horizon_file_must_list_days_without_gaps(spark, tmp_path):
-    path = tmp_path / "horizon.csv"
-    path.write_text("Date,Revenue\n2023-01-02,\n2023-01-01,\n")
-    assert read_horizon(spark, path) == Period(date(2023, 1, 1), date(2023, 1, 2))
-    path.write_text("Date\n2023-01-01\n2023-01-03\n")
-    with pytest.raises(ValueError, match="without gaps"):
+def test_a_horizon_file_may_list_any_days_in_any_order(spark, tmp_path):
+    history = spark.createDataFrame(TEN_PERCENT_UP, "sale_date date, revenue double")
+    horizon, output = tmp_path / "horizon.csv", tmp_path / "out.csv"
+    horizon.write_text("Date,Note\n2024-01-03,\n6/1/2021,past\n,none\n2024-01-03,again\n")
+    write_submission(spark, history.withColumn("cogs", F.lit(0)), horizon, output)
+    assert output.read_text() == "Date,Revenue,COGS\n2021-06-01,100.00,\n2024-01-03,133.10,\n"
+
+
+def test_a_missing_column_stops_the_job_before_it_writes(spark, tmp_path):
+    path = tmp_path / "input.csv"
+    path.write_text("sale_date,revenue\n2022-01-01,1\n")
+    with pytest.raises(MissingInputError, match="the history lacks cogs"):
+        write_submission(spark, path, HORIZON, tmp_path / "out.csv")
+    with pytest.raises(MissingInputError, match="the horizon lacks Date"):
         read_horizon(spark, path)
+    assert list(tmp_path.iterdir()) == [path]
 
 
 def test_a_store_that_cannot_be_fitted_is_exported_with_empty_fields(spark, awkward_dir, tmp_path):

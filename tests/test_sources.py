@@ -16,7 +16,7 @@ from tests.stops import Stopped
 from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.functions.dates import Period
 from tillcast.sources import csv_files, filesystem, scratch
-from tillcast.sources.catalog import Catalog
+from tillcast.sources.catalog import Catalog, MissingInputError
 from tillcast.sources.stored import StoredTable
 
 OLD, NEW = date(2020, 5, 1), date(2021, 5, 1)
@@ -74,6 +74,24 @@ def test_the_catalog_reads_csv_like_parquet(spark, awkward_dir, tmp_path):
     assert_rows(from_csv, orders.collect())
 
 
+def test_a_large_csv_file_is_split_unless_it_holds_free_text(spark, awkward_dir, tmp_path, configure):
+    tables = Catalog(spark, awkward_dir).raw_tables(["order_items", "product_reviews"])
+    for name, table in tables.items():
+        csv_files.write_csv(table.coalesce(1), tmp_path / f"{name}.csv")
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    lines, reviews = map(Catalog(spark, tmp_path).raw, tables)
+    assert lines.rdd.getNumPartitions() > 5 and reviews.rdd.getNumPartitions() == 1
+    assert [lines.count(), reviews.count()] == [table.count() for table in tables.values()]
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_renamed_column_is_an_error_and_not_null(spark, awkward_dir, tmp_path, kind):
+    lines = Catalog(spark, awkward_dir).raw("order_items").withColumnRenamed("unit_price", "price")
+    lines.write.save(f"{tmp_path}/my data/order_items.{kind}", kind, header=True)
+    with pytest.raises(MissingInputError, match="order_items lacks unit_price"):
+        Catalog(spark, tmp_path / "my data").raw("order_items")
+
+
 def test_a_forecast_file_never_takes_the_place_of_a_folder(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(IsADirectoryError):

@@ -1,6 +1,7 @@
 """Export the seasonal baseline's forecast, for the company as a whole and for every store."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tillcast.business import BASE_YEAR, FIRST_FULL_YEAR, HORIZON, LEDGER_MEASURES
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
+from tillcast.functions.numbers import to_cents
 from tillcast.models import baseline, evaluation
 from tillcast.models.baseline import SeasonalBaseline
-from tillcast.operators import cleaning, timeseries
+from tillcast.operators import cleaning
+from tillcast.operators.reshape import labelled_union
 from tillcast.plans.forecasting import company_days, fit_stores
 from tillcast.plans.ledger import clean_ledger
 from tillcast.sources import csv_files
-from tillcast.sources.catalog import Catalog
+from tillcast.sources.catalog import Catalog, require_columns
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 
@@ -24,11 +27,18 @@ log = logging.getLogger(__name__)
 SUBMISSION_HEADER = {"forecast_date": "Date", "revenue": "Revenue", "cogs": "COGS"}
 
 
+def _history_columns(present: Sequence[str]) -> list[str]:
+    """The date and the measures as a history names them. Fails if one is missing."""
+    needed = [*SUBMISSION_HEADER.values()] if "Date" in present else ["sale_date", *LEDGER_MEASURES]
+    require_columns("the history", present, needed)
+    return needed
+
+
 def _read_history(spark: SparkSession, path: str) -> DataFrame:
     if not path.rstrip("/").lower().endswith(".csv"):
         return spark.read.parquet(path)
-    header = csv_files.read_text_columns(spark, path).columns
-    return csv_files.read_series(spark, path, "Date" if "Date" in header else "sale_date")
+    date, *_ = _history_columns(csv_files.read_text_columns(spark, path).columns)
+    return csv_files.read_series(spark, path, date)
 
 
 def company_history(spark: SparkSession, history: DataFrame | str) -> DataFrame:
@@ -38,23 +48,25 @@ def company_history(spark: SparkSession, history: DataFrame | str) -> DataFrame:
     columns or those of the submission file.
     """
     rows = history if isinstance(history, DataFrame) else _read_history(spark, str(history))
-    names = dict(zip(SUBMISSION_HEADER.values(), ("sale_date", *LEDGER_MEASURES), strict=True))
+    names = dict(zip(_history_columns(rows.columns), ("sale_date", *LEDGER_MEASURES), strict=True))
     ledger = cleaning.parse_dates(rows.withColumnsRenamed(names), ["sale_date"])
     return company_days(cleaning.drop_duplicate_rows(ledger.where(filled("sale_date"))))
 
 
-def read_horizon(spark: SparkSession, path: str) -> Period:
-    """The period that the ``Date`` column of a CSV file lists, such as an earlier submission's."""
-    days = timeseries.date_coverage(csv_files.read_series(spark, path, "Date"), "Date").first()
-    if not days.is_complete:
-        raise ValueError(f"{path} must list a run of days without gaps")
-    return Period(days.first_date, days.last_date)
+def read_horizon(spark: SparkSession, horizon: Period | str) -> DataFrame:
+    """Each ``forecast_date`` once: a period's days, or any that a CSV file lists under ``Date``."""
+    if isinstance(horizon, Period):
+        return spark.range(1).select(horizon.each_day().alias("forecast_date"))
+    require_columns("the horizon", csv_files.read_text_columns(spark, horizon).columns, ["Date"])
+    listed = csv_files.read_series(spark, horizon, "Date").where(filled("Date"))
+    return listed.select(F.col("Date").alias("forecast_date")).distinct()
 
 
-def _report(model: SeasonalBaseline, days: DataFrame, horizon: Period) -> None:
-    extent = days.agg(F.count("*"), F.min("sale_date"), F.max("sale_date")).first()
-    log.info("History: %d days from %s to %s", *extent)
-    log.info("Horizon: %d days from %s to %s", horizon.length, horizon.first, horizon.last)
+def _report(model: SeasonalBaseline, days: DataFrame, horizon: DataFrame) -> None:
+    dates = {"History": days.select("sale_date").toDF("day"), "Horizon": horizon.toDF("day")}
+    extents = labelled_union(dates, "name").groupBy("name")
+    for extent in sorted(extents.agg(F.count("*"), F.min("day"), F.max("day")).collect()):
+        log.info("%s: %d days from %s to %s", *extent)
     years = (model.base_year - 1, model.base_year)
     fitted = baseline.backcast(model, days, "sale_date", years)
     for error in evaluation.mape_by_measure(fitted, LEDGER_MEASURES).collect():
@@ -71,17 +83,16 @@ def write_submission(
 ) -> DataFrame:
     """Forecast the company's revenue and cost into one CSV file, and return that file's rows.
 
-    ``horizon`` is a period or the path of a CSV file that lists its days. The job logs the extent
-    of history and horizon, and the model's error on the last two fitted years.
+    ``horizon`` is a period or the path of a CSV file that lists any days, past ones too. The job
+    logs the extent of history and horizon, and the model's error on the last two fitted years.
     """
-    if not isinstance(horizon, Period):
-        horizon = read_horizon(spark, horizon)
-    days = company_history(spark, history)
+    wanted, days = read_horizon(spark, horizon), company_history(spark, history)
     model = SeasonalBaseline.fit(days, "sale_date", LEDGER_MEASURES, first_year, base_year)
-    _report(model, days, horizon)
-    forecast = baseline.seasonal_forecast(model, horizon)
+    _report(model, days, wanted)
+    in_cents = {measure: to_cents(f"{measure}_predicted") for measure in LEDGER_MEASURES}
+    forecast = model.predict(wanted, "forecast_date").withColumns(in_cents)
     submission = cleaning.select_rename(forecast, SUBMISSION_HEADER)
-    csv_files.write_forecast(submission, output_path)
+    csv_files.write_forecast(csv_files.plain_numbers(submission), output_path)
     return csv_files.read_export(spark, output_path, submission.schema).toDF(*SUBMISSION_HEADER)
 
 

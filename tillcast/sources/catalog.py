@@ -8,13 +8,31 @@ from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
 from tillcast.skew import HotKeys, partition_if_even
 from tillcast.sources import csv_files, filesystem
-from tillcast.sources.schemas import BUSINESS_TABLES, TABLES, KeyRule, TableSpec
+from tillcast.sources.schemas import BUSINESS_TABLES, FREE_TEXT_TABLES, TABLES, KeyRule, TableSpec
 
 
 class MissingInputError(ValueError):
     """A table or a column that a job needs is not there."""
 
 
+def require_columns(source: str, present: Iterable[str], needed: Iterable[str]) -> None:
+    """Fail, naming every needed column that is not present. As in Spark, case doesn't count."""
+    there = {name.lower() for name in present}
+    if missing := [name for name in needed if name.lower() not in there]:
+        raise MissingInputError(f"{source} lacks {', '.join(missing)}")
+
+
+def _stored_columns(rows: DataFrame) -> list[str]:
+    """The columns in the footer of a Parquet table's first file, read without starting a job."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not files:
+        return rows.columns
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
+
+
 def _without_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.key_rule is KeyRule.UNIQUE:
         return rows
@@ -47,14 +65,15 @@ class Catalog:
         raise MissingInputError(f"table {name} is missing from {self.folder}")
 
     def raw(self, name: str) -> DataFrame:
-        """The rows as they were delivered, copies included.
-
-        Spark reads a column that a Parquet file lacks as null; ``require`` guards against that.
-        """
+        """The rows as they were delivered, copies included. A missing column is an error."""
         path, schema = self.path(name), TABLES[name].schema
         if path.endswith(".csv"):
-            return csv_files.read_table(self.spark, path, schema)
-        return self.spark.read.schema(schema).parquet(path)
+            texts = csv_files.read_text_columns(self.spark, path, name in FREE_TEXT_TABLES)
+            require_columns(f"table {name}", texts.columns, schema.names)
+            return csv_files.with_schema(texts, schema)
+        rows = self.spark.read.schema(schema).parquet(path)
+        require_columns(f"table {name}", _stored_columns(rows), schema.names)
+        return rows
 
     def raw_tables(self, names: Iterable[str] = BUSINESS_TABLES) -> dict[str, DataFrame]:
         """Several tables as delivered, by name."""
@@ -89,12 +108,7 @@ class Catalog:
 
     def _problem(self, name: str) -> str | None:
         try:
-            path = self.path(name)
+            self.raw(name)
         except MissingInputError as error:
             return str(error)
-        if path.endswith(".csv"):
-            present = csv_files.read_text_columns(self.spark, path).columns
-        else:
-            present = self.spark.read.parquet(path).columns
-        missing = [column for column in TABLES[name].schema.names if column not in present]
-        return f"table {name} lacks {', '.join(missing)}" if missing else None
+        return None

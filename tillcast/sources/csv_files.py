@@ -65,6 +65,11 @@ def _declared(name: str, data_type: DataType) -> Column:
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint))).alias(name)
 
 
+def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The text columns that the schema names, each as its declared type."""
+    return texts.select(*[_declared(field.name, field.dataType) for field in schema])
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
@@ -74,9 +79,7 @@ def read_table(
     the types from all values.
     """
     texts = read_text_columns(spark, path, multiline)
-    if schema is None:
-        return infer_types(texts)
-    return texts.select(*[_declared(field.name, field.dataType) for field in schema])
+    return infer_types(texts) if schema is None else with_schema(texts, schema)
 
 
 def read_series(spark: SparkSession, path: str, date_col: str) -> DataFrame:
@@ -130,23 +133,23 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.options(**_DIALECT, mode="FAILFAST").schema(schema).csv(str(path))
 
 
-def plain_numbers(df: DataFrame) -> DataFrame:
-    """Spell doubles with two decimals; Spark would write ten million as ``1.0E7``."""
+def plain_numbers(df: DataFrame, decimals: int = 2) -> DataFrame:
+    """Spell doubles with fixed decimals; Spark would write ten million as ``1.0E7``."""
     doubles = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]
+    layout = f"%.{decimals}f"
     return df.withColumns(
-        {c: F.when(named(c).isNotNull(), F.format_string("%.2f", named(c))) for c in doubles}
+        {c: F.when(named(c).isNotNull(), F.format_string(layout, named(c))) for c in doubles}
     )
 
 
-def write_forecast(forecast: DataFrame, path: str) -> None:
-    """Write one series as a single CSV file in the order of its first column, the date.
+def write_forecast(forecast: DataFrame, path: str, key_columns: int = 1) -> None:
+    """Write a single CSV file in the order of its first ``key_columns``, such as the date.
 
-    One task writes it, so this is for a frame with one row per day. An existing file gets the
-    new content only after the forecast has been computed in full.
+    One task writes it, so this is for one or a few series. The file is written beside its place
+    and renamed, so a stop leaves the old content or the new, and never half of one.
     """
     spark = forecast.sparkSession
     staging = fresh_folder(spark, "forecast-file")
-    in_order = plain_numbers(forecast).repartition(1).sortWithinPartitions(forecast.columns[0])
-    write_csv(in_order, staging)
+    write_csv(forecast.repartition(1).sortWithinPartitions(forecast.columns[:key_columns]), staging)
     (part,) = filesystem.find(spark, staging, "part-*.csv")
     filesystem.copy_file(spark, part.path, path)

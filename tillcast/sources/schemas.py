@@ -158,10 +158,19 @@ TABLES = {
     "traffic_csv_lines": _table(
         ("file_name", "line_no"), KeyRule.UNIQUE, file_name=TEXT, line_no=LONG, line=TEXT
     ),
+    "stockout_periods": _table(
+        ("product_id", "start_date"), KeyRule.NONE, product_id=LONG, start_date=DATE, end_date=DATE
+    ),
 }
 
-# The tables of business records; the traffic lines are raw text that still has to be parsed.
-BUSINESS_TABLES = tuple(name for name in TABLES if name != "traffic_csv_lines")
+# The records that every shop exports. Traffic lines are raw text that still has to be parsed, and
+# stockout reports are optional.
+BUSINESS_TABLES = tuple(n for n in TABLES if n not in ("traffic_csv_lines", "stockout_periods"))
+
+# Text that people type may hold line breaks. A CSV file of any other table can be split at any line.
+FREE_TEXT_TABLES = frozenset(
+    ["products", "zip_areas", "shop_customers", "order_returns", "product_reviews", "promotions"]
+)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
