@@ -147,6 +147,15 @@ def _inventory(random: Random) -> Rows:
     return rows
 
 
+def _stockout_periods(random: Random) -> Rows:
+    starts = [_any_day(random) for _ in range(60)]
+    ends = [start + timedelta(random.choice((-3, 0, 4, 45))) for start in starts]
+    return [
+        (random.randrange(30, 50), _sometimes(random, start), _sometimes(random, end))
+        for start, end in zip(starts, ends, strict=True)
+    ]
+
+
 def _ledger(random: Random) -> Rows:
     def booked(store_id: int, first: date, last: date, share: float = 1) -> Rows:
         return [
@@ -276,4 +285,5 @@ def build(seed: int = 1) -> dict[str, Rows]:
         "products": _products(random),
         "zip_areas": [(code, None, region, "Ward") for code, region in enumerate(regions, 1)],
         "traffic_csv_lines": _traffic(),
+        "stockout_periods": _with_copies(random, _stockout_periods(random)),
     }

@@ -1,6 +1,7 @@
 """Campaign effects and hidden demand, against brute force and against a known truth."""
 
 import calendar
+import csv
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -9,8 +10,8 @@ import pytest
 
 from tests import awkward_tables
 from tests.comparison import assert_rows, query
+from tillcast.jobs.stockout_forecast import write_stockout_forecast
 from tillcast.models.promo_effect import fit_promo_effect
-from tillcast.models.stockout_days import impute_stockout_days
 from tillcast.plans.inventory import censored_demand_fit, daily_stockout_imputation
 from tillcast.plans.promotions import promo_effect_regression
 from tillcast.plans.quality import clean_promotions
@@ -95,40 +96,99 @@ def test_censored_demand_agrees_with_a_plain_loop(spark, data_dir):
     assert_rows(censored_demand_fit(spark, data_dir), brute_force_demand(rows))
 
 
-def test_hidden_stockout_days_are_found_and_their_demand_recovered(spark):
+def write_shop(folder, demand, hidden, reports=()):
+    """The tables of a shop that sold its ``demand`` by product and day, but on the hidden days."""
+    days = sorted({day for _, day in demand})
+    out_days = Counter((product, day.replace(day=month_length(day))) for product, day in hidden)
+    tables = {
+        "products": [(p, None, "AB"[p % 2], *[None] * 5) for p in {p for p, _ in demand}],
+        "shop_orders": [(day.toordinal(), day, *[None] * 6) for day in days],
+        "order_items": [
+            (day.toordinal(), product, units, *[None] * 4)
+            for (product, day), units in demand.items()
+            if (product, day) not in hidden
+        ],
+        "inventory": [(*month, None, None, None, count, 1) for month, count in out_days.items()],
+    }
+    return awkward_tables.write(folder, tables | ({"stockout_periods": reports} if reports else {}))
+
+
+def test_hidden_stockout_days_are_found_and_their_demand_recovered(spark, tmp_path):
     days = list(awkward_tables.days(date(2022, 1, 1), date(2022, 3, 31)))
     demand = {(p, day): p * (3 if day.weekday() == 5 else 1) for p in range(1, 21) for day in days}
     hidden = {(1, day) for day in days[9:16]} | {(2, day) for day in days if day.month == 2}
-    out_days = Counter((product, day.month) for product, day in hidden)
-    stock = [(p, day, out_days[p, day.month]) for p, day in demand if day.day == month_length(day)]
-    lines = [(day.toordinal(), p, n) for (p, day), n in demand.items() if (p, day) not in hidden]
-    rows = impute_stockout_days(
-        spark.createDataFrame(stock, "product_id long, month_end date, stockout_days int"),
-        spark.createDataFrame(lines, "order_id long, product_id long, quantity int"),
-        spark.createDataFrame([(d.toordinal(), d) for d in days], "order_id long, order_date date"),
-    ).collect()
-    assert {row[:2]: row.certainty for row in rows if row.is_stockout} == dict.fromkeys(hidden, 1)
-    assert {row[:2]: row.adjusted_units for row in rows} == pytest.approx(demand, rel=0.02)
+    rows = daily_stockout_imputation(spark, write_shop(tmp_path, demand, hidden)).collect()
+    assert {row[:2]: row.certainty for row in rows if row.certainty} == dict.fromkeys(hidden, 1)
+    assert {row[:2]: row.demand_units for row in rows} == pytest.approx(demand, rel=0.02)
+
+
+def test_reports_fix_the_days_and_equally_quiet_runs_share_them(spark, tmp_path):
+    days = list(awkward_tables.days(date(2022, 1, 1), date(2022, 2, 28)))
+    demand = {(1, day): 10 for day in days} | {(2, days[15]): 31}
+    reports = [
+        (1, days[29], days[31]),
+        (1, days[30], days[32]),
+        (1, days[-2], None),
+        (1, date(1, 1, 1), days[0]),
+        (1, None, days[9]),
+        (1, days[9], days[5]),
+    ]
+    data_dir = write_shop(tmp_path, demand, {(2, day) for day in days[:15]}, reports)
+    rows = {row[:2]: row for row in daily_stockout_imputation(spark, data_dir).collect()}
+    sure = {(1, day): 1 for day in (days[0], *days[29:33], *days[-2:])}
+    halved = {(2, day): 0.5 for day in (*days[:15], *days[16:31])}
+    assert {key: row.certainty for key, row in rows.items() if row.certainty} == sure | halved
+    first, last = rows[2, days[0]], rows[2, days[30]]
+    assert first.demand_units == last.demand_units == last.estimated_demand / 2 > 0
 
 
 def test_imputation_keeps_every_sale_and_every_recorded_stockout_day(spark, data_dir):
     rows = daily_stockout_imputation(spark, data_dir).collect()
-    sales = query(
-        data_dir,
-        """SELECT product_id, order_date, sum(quantity)
+    sold = """SELECT product_id, order_date, sum(quantity)
         FROM (SELECT DISTINCT * FROM order_items)
         JOIN (SELECT DISTINCT * FROM shop_orders) USING (order_id)
-        WHERE quantity > 0 AND product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
-    )
-    stockouts = query(
-        data_dir,
-        """SELECT product_id, year(month_end), month(month_end), max(stockout_days) FROM inventory
-        WHERE stockout_days BETWEEN 1 AND day(last_day(month_end)) GROUP BY ALL""",
-    )
+        WHERE quantity > 0 AND product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL"""
+    stockouts = f"""WITH calendar AS (
+            SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS day
+            FROM ({sold})
+        ), reported AS (
+            SELECT product_id, last_day(day) AS month, count(DISTINCT day) AS days
+            FROM stockout_periods JOIN calendar
+                ON day BETWEEN start_date AND coalesce(end_date, DATE '9999-12-31')
+            GROUP BY ALL
+        ), counted AS (
+            SELECT product_id, last_day(month_end) AS month, max(stockout_days) AS days
+            FROM inventory WHERE stockout_days BETWEEN 1 AND day(last_day(month_end)) GROUP BY ALL
+        )
+        SELECT product_id, year(month), month(month), coalesce(reported.days, counted.days)
+        FROM reported FULL JOIN counted USING (product_id, month)"""
     assert len({row[:2] for row in rows}) == len(rows)
-    assert {(*row[:2], row.observed_units) for row in rows if row.observed_units} == set(sales)
-    marked = Counter((r[0], r.sale_date.year, r.sale_date.month) for r in rows if r.is_stockout)
-    assert {(*month, count) for month, count in marked.items()} == set(stockouts)
+    sales = {(*row[:2], row.recorded_units) for row in rows if row.recorded_units}
+    assert sales == set(query(data_dir, sold))
+    marked = Counter()
     for row in rows:
-        assert row.adjusted_units == max(row.observed_units, row.estimated_demand or 0)
-        assert 0 < row.certainty <= 1 if row.is_stockout else row.estimated_demand is None
+        marked[row.product_id, row.sale_date.year, row.sale_date.month] += row.certainty
+        highest = max(row.recorded_units, row.estimated_demand or 0)
+        assert row.recorded_units <= row.demand_units <= highest + 1e-9
+        assert 0 < row.certainty <= 1 or row.estimated_demand is None
+    assert +marked == pytest.approx({row[:3]: row[3] for row in query(data_dir, stockouts)})
+
+
+@pytest.mark.parametrize("has_stockouts", [True, False])
+def test_the_adjusted_forecast_restores_demand_and_otherwise_changes_nothing(
+    spark, tmp_path, has_stockouts
+):
+    days = list(awkward_tables.days(date(2021, 1, 1), date(2022, 12, 31)))
+    demand = {(product, day): 5 for product in range(20) for day in days}
+    june = [day for day in days if day.month == 6 and day.day <= 20 and has_stockouts]
+    data_dir = write_shop(tmp_path, demand, {(product, day) for product in (0, 2) for day in june})
+    horizon = Period(date(2023, 6, 1), date(2023, 6, 20))
+    rows = write_stockout_forecast(spark, data_dir, tmp_path, horizon).collect()
+    with (tmp_path / "stockout_totals.csv").open() as totals:
+        gaps = {row["category"]: float(row["gap"]) for row in csv.DictReader(totals)}
+    assert len(rows) == 40 == len((tmp_path / "stockout_forecast.csv").read_text().splitlines()) - 1
+    if has_stockouts:
+        recorded, adjusted = (sum(abs(row[column] - 50) for row in rows) for column in (2, 3))
+        assert adjusted < 0.15 * recorded and gaps == pytest.approx({"A": 180, "B": 0})
+    else:
+        assert {row.demand_ratio for row in rows} == {1} and gaps == {"A": 0, "B": 0}

@@ -1,18 +1,23 @@
-"""Daily sales with the stockout days replaced by demand, so that no model learns false zeros.
+"""Daily sales with the stockout days raised to demand, so that no model learns false zeros.
 
-Inventory says on how many days of a month a product was out of stock, but not on which. Stock
-runs out and stays out until a delivery comes, so the stockout is taken to be the run of that
-many days in which the fewest units were ordered.
+Where a product's stockout was reported, its days are known. Otherwise inventory says only on how
+many days of the month it was out. Stock runs out and stays out until a delivery comes, so the
+stockout is then one of the runs of that many days in which the fewest units were ordered. A slow
+seller has many such runs, and each day gets its share of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
-from tillcast.functions.dates import days_in_month
+from tillcast.functions.dates import days_in_month, month_index
 from tillcast.functions.numbers import ratio, total
 from tillcast.operators.inventory import has_plausible_stockout
 from tillcast.operators.star import items_with_dates
+from tillcast.operators.timeseries import date_span
+from tillcast.skew import HotKeys
 from tillcast.sources.scratch import materialize
 
 # A month's own rate of sales is blended with this many days at the product's long-run rate.
@@ -29,28 +34,53 @@ def _by_day(units: str) -> Column:
     return F.map_from_entries(F.collect_list(entry))
 
 
-def _every_day(by_day: str) -> Column:
-    days = F.sequence(F.lit(1), days_in_month("month_end"))
-    return F.transform(days, lambda day: F.zeroifnull(F.try_element_at(by_day, day)))
+def _every_day(figure: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(1), days_in_month("month_end")), figure)
 
 
-def _during_stockout(values: str) -> Column:
-    return F.zeroifnull(_array_sum(F.slice(values, F.col("first_day"), F.col("stockout_days"))))
+def _units_on(day: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("by_day", day))
 
 
-def _with_quietest_runs(months: DataFrame) -> DataFrame:
-    """Add ``starts``, the first days of the runs with the fewest units, and the chosen one.
+def _during_stockout(values: str) -> Column:
+    return F.zeroifnull(_array_sum(F.zip_with(values, "chances", lambda value, p: value * p)))
 
-    Of equally quiet runs the last is chosen, because stock runs out late in a month.
-    """
-    length = F.col("stockout_days")
+
+def _with_chances(months: DataFrame) -> DataFrame:
+    """Add ``chances``: for each day of a month with a stockout, the chance that it was one."""
+    length, reported = F.when(~filled("reported"), F.col("stockout_days")), F.col("reported")
     possible = F.sequence(F.lit(1), F.array_size("units") - length + 1)
     sums = F.transform(possible, lambda start: _array_sum(F.slice("units", start, length)))
     quietest = F.filter(possible, lambda start: F.element_at("sums", start) == F.array_min("sums"))
+
+    def chance(day: Column) -> Column:
+        covering = F.filter("starts", lambda start: day.between(start, start + length - 1))
+        inferred = ratio(F.array_size(covering), F.array_size("starts"))
+        return F.coalesce(F.getbit(reported, day).cast("double"), inferred)
+
     return (
         months.withColumn("sums", sums)
         .withColumn("starts", quietest)
-        .withColumn("first_day", F.array_max("starts"))
+        .withColumn("chances", F.when(filled("units"), _every_day(chance)))
+    )
+
+
+def _reported_days(periods: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Per report and month, ``reported`` has bit n set if it covers day n.
+
+    Reports count between the first and the last order, and an open one runs to the last.
+    """
+    start, end, month_end = F.col("start_date"), F.col("end_date"), F.col("month_end")
+    ends = {"start_date": F.greatest(start, first), "end_date": F.least(end, last)}
+    clipped = periods.where(start <= last).withColumns(ends).where(start <= end)
+    months = F.explode(F.sequence(F.lit(0), month_index(end) - month_index(start)))
+    first_day = F.dayofmonth(F.greatest(start, F.trunc(month_end, "month")))
+    last_day = F.dayofmonth(F.least(end, month_end))
+    bits = (F.pow(2, last_day + 1) - F.pow(2, first_day)).cast("long")
+    return (
+        clipped.withColumn("month", months)
+        .withColumn("month_end", F.last_day(F.add_months(start, F.col("month"))))
+        .select("product_id", "month_end", bits.alias("reported"))
     )
 
 
@@ -61,74 +91,83 @@ def _shop_activity(daily: DataFrame) -> DataFrame:
         .agg(F.sum("units").alias("units"))
         .groupBy(F.last_day("sale_date").alias("month_end"))
         .agg(_by_day("units").alias("by_day"))
-        .select("month_end", _every_day("by_day").alias("activity"))
+        .select("month_end", _every_day(_units_on).alias("activity"))
         .withColumn("month_activity", _array_sum(F.col("activity")))
     )
 
 
-def _product_months(daily: DataFrame, inventory: DataFrame) -> DataFrame:
+def _product_months(daily: DataFrame, inventory: DataFrame, periods: DataFrame) -> DataFrame:
     """Each listed or sold product and month. Only one with a stockout is laid out day by day."""
-    stockouts = inventory.select(
+    counted = inventory.select(
         "product_id",
         "month_end",
         F.when(has_plausible_stockout(), F.col("stockout_days")).alias("stockout_days"),
     )
+    reported = (
+        _reported_days(periods, *date_span(daily, "sale_date"))
+        .groupBy("product_id", "month_end")
+        .agg(F.bit_or("reported").alias("reported"))
+    )
+    was_out = filled("reported") | (F.col("stockout_days") > 0)
     return (
-        daily.unionByName(stockouts, allowMissingColumns=True)
-        # A product has a row or two per day at most, and all that follows is per product.
+        daily.unionByName(counted, allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
+        # A product has a few rows per day at most, and all that follows is per product.
         .repartition("product_id")
         .groupBy("product_id", F.last_day(F.coalesce("sale_date", "month_end")).alias("month_end"))
         .agg(
             _by_day("units").alias("by_day"),
             total("units").alias("month_units"),
-            F.zeroifnull(F.max("stockout_days")).alias("stockout_days"),
+            F.max("stockout_days").alias("stockout_days"),
+            F.max("reported").alias("reported"),
         )
-        .withColumn("units", F.when(F.col("stockout_days") > 0, _every_day("by_day")))
-        .transform(_with_quietest_runs)
+        .withColumn("units", F.when(was_out, _every_day(_units_on)))
+        .transform(_with_chances)
     )
 
 
 def _days_of(months: DataFrame) -> DataFrame:
     """The days with sales or a stockout, with demand at the month's ``share`` on the latter."""
-    first, day, no_days = F.col("first_day"), F.col("day"), F.array().cast("array<int>")
-    last = first + F.col("stockout_days") - 1
-    days = F.array_union(
-        F.coalesce(F.map_keys("by_day"), no_days), F.coalesce(F.sequence(first, last), no_days)
-    )
-    is_stockout = first.isNotNull() & day.between(first, last)
-    observed = F.zeroifnull(F.try_element_at("by_day", day))
-    demand = F.when(is_stockout, F.col("share") * F.element_at("activity", day))
-    covering = F.filter("starts", lambda start: day.between(start, start + last - first))
-    certainty = F.when(is_stockout, ratio(F.array_size(covering), F.array_size("starts")))
+    day, no_days = F.col("day"), F.array().cast("array<int>")
+    maybe_out = F.array_compact(F.transform("chances", lambda p, i: F.when(p > 0, i + 1)))
+    days = F.array_union(F.coalesce(F.map_keys("by_day"), no_days), F.coalesce(maybe_out, no_days))
+    certainty, recorded = F.zeroifnull(F.element_at("chances", day)), _units_on(day)
+    estimate = F.when(certainty > 0, F.col("share") * F.element_at("activity", day))
+    hidden = certainty * F.greatest(estimate - recorded, F.lit(0.0))
     return months.withColumn("day", F.explode(days)).select(
         "product_id",
         F.date_add(F.trunc("month_end", "month"), day - 1).alias("sale_date"),
-        is_stockout.alias("is_stockout"),
         certainty.alias("certainty"),
-        observed.alias("observed_units"),
-        demand.alias("estimated_demand"),
-        F.greatest(observed, demand).alias("adjusted_units"),
+        recorded.alias("recorded_units"),
+        estimate.alias("estimated_demand"),
+        (recorded + hidden).alias("demand_units"),
     )
 
 
-def impute_stockout_days(inventory: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+def impute_stockout_days(
+    inventory: DataFrame,
+    periods: DataFrame,
+    items: DataFrame,
+    orders: DataFrame,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """One row per product and ``sale_date`` with orders or a stockout; all other days are zeros.
 
-    ``adjusted_units`` is ``observed_units``, except that on a stockout day it is at least
-    ``estimated_demand``: the product's share of the shop's units on its days with stock, applied
-    to the shop's units on that day. A product that was never in stock has no estimate.
-
-    A slow seller has many quiet runs. ``certainty`` is the share of them that cover the day.
+    ``certainty`` is the chance that the product was out of stock: 1 on a reported day. Reports
+    without a start or with reversed ends are ignored. ``estimated_demand`` is the product's share
+    of the shop's units on its days with stock, applied to the shop's units on that day; a product
+    that was never in stock has none. ``demand_units`` is ``recorded_units``, raised towards a
+    higher estimate by the certainty.
     """
     daily = materialize(
         items.where(filled("product_id") & (F.col("quantity") > 0))
-        .transform(items_with_dates, orders)
+        .transform(items_with_dates, orders, hot_keys)
         .groupBy("product_id", F.col("order_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("units"))
     )
     one_per_calendar_month = F.broadcast(_shop_activity(daily))
     months = (
-        _product_months(daily, inventory)
+        _product_months(daily, inventory, periods)
         .join(one_per_calendar_month, "month_end", "left")
         .withColumn("open_units", F.col("month_units") - _during_stockout("units"))
         .withColumn("open_activity", F.col("month_activity") - _during_stockout("activity"))

@@ -47,7 +47,9 @@ def censored_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's daily ordered units, with estimated demand on its likely stockout days."""
+    """Each product's daily ordered units, and its demand had it never been out of stock."""
     catalog = Catalog(spark, data_dir)
+    periods = catalog.raw_or_empty("stockout_periods")
     items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
-    return impute_stockout_days(catalog.distinct("inventory"), items, orders)
+    stock, hot_keys = catalog.distinct("inventory"), catalog.hot_keys("order_items")
+    return impute_stockout_days(stock, periods, items, orders, hot_keys)

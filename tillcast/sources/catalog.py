@@ -8,7 +8,14 @@ from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
 from tillcast.skew import HotKeys, partition_if_even
 from tillcast.sources import csv_files, filesystem
-from tillcast.sources.schemas import BUSINESS_TABLES, FREE_TEXT_TABLES, TABLES, KeyRule, TableSpec
+from tillcast.sources.schemas import (
+    BUSINESS_TABLES,
+    FREE_TEXT_TABLES,
+    TABLES,
+    KeyRule,
+    TableSpec,
+    empty_frame,
+)
 
 
 class MissingInputError(ValueError):
@@ -75,6 +82,10 @@ class Catalog:
         require_columns(f"table {name}", _stored_columns(rows), schema.names)
         return rows
 
+    def raw_or_empty(self, name: str) -> DataFrame:
+        """``raw`` of a table that not every shop exports."""
+        return self.raw(name) if self._find(name) else empty_frame(self.spark, TABLES[name].schema)
+
     def raw_tables(self, names: Iterable[str] = BUSINESS_TABLES) -> dict[str, DataFrame]:
         """Several tables as delivered, by name."""
         return {name: self.raw(name) for name in names}
