@@ -7,7 +7,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_NAMES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def connect(data_dir: Path | str):

@@ -44,6 +44,28 @@ def promo_overlay(series: DataFrame, date: str, campaigns: DataFrame, period: Pe
     return tagged.drop("start_date", "end_date")
 
 
+def list_campaigns(series: DataFrame, date: str, campaigns: DataFrame, period: Period) -> DataFrame:
+    """The rows in ``period``, each once, with the coded campaigns that cover their day.
+
+    ``promo_ids`` lists, sorted, those that lie wholly within the period, and ``has_promo`` counts
+    the others too.
+    """
+    first, last = F.lit(period.first), F.lit(period.last)
+    is_within = (F.col("start_date") >= first) & (F.col("end_date") <= last)
+    by_day = (
+        campaigns.where(filled("promo_id"))
+        .withColumn("listed", F.when(is_within, F.col("promo_id")))
+        .transform(clip_campaigns, first, last)
+        .where(F.col("start_date") <= F.col("end_date"))
+        .withColumn(date, F.explode(F.sequence("start_date", "end_date")))
+        .groupBy(date)
+        .agg(F.sort_array(F.collect_list("listed")).alias("_listed"))
+    )
+    days = cleaning.slice_range(series, date, period.first, period.last).join(by_day, date, "left")
+    promo_ids = F.coalesce("_listed", F.array()).alias("promo_ids")
+    return days.select(*series.columns, promo_ids, filled("_listed").alias("has_promo"))
+
+
 def clip_campaigns(campaigns: DataFrame, first: Column, last: Column) -> DataFrame:
     """The part of each campaign that lies between two days.
 

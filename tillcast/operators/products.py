@@ -104,12 +104,49 @@ def return_reasons(returns: DataFrame, products: DataFrame, by: Sequence[str]) -
     )
 
 
-def rating_vs_returns(reviews: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
-    """Mean rating beside return rate for each rated product; ratings off the scale are ignored."""
+def _ratings(reviews: DataFrame) -> DataFrame:
     return (
         reviews.where(filled("product_id") & F.col("rating").between(*RATING_SCALE))
         .groupBy("product_id")
         .agg(F.count("*").alias("review_count"), F.avg("rating").alias("mean_rating"))
+    )
+
+
+def return_cost(
+    items: DataFrame, returns: DataFrame, reviews: DataFrame, products: DataFrame, by: str
+) -> DataFrame:
+    """What returns cost each group of products that has sales, beside its mean rating.
+
+    Returns and reviews count for their product's group even if that product was never sold.
+    """
+    per_product = (
+        _sales(items)
+        .unionByName(return_totals(returns, "product_id"), allowMissingColumns=True)
+        .unionByName(_ratings(reviews), allowMissingColumns=True)
+    )
+    revenue, refunds = money_total("revenue"), money_total("refunds")
+    stars = F.sum(F.col("mean_rating") * F.col("review_count"))
+    return (
+        per_product.join(products.where(filled(by)).select("product_id", by), "product_id")
+        .groupBy(by)
+        .agg(
+            F.sum("sold_units").alias("sold_units"),
+            revenue.alias("revenue"),
+            total("returned_units").alias("returned_units"),
+            refunds.alias("refunds"),
+            ratio(total("returned_units"), F.sum("sold_units")).alias("return_rate"),
+            (revenue - refunds).cast(MONEY_TOTAL).alias("kept_revenue"),
+            money_ratio(refunds, revenue).alias("refund_share"),
+            ratio(stars, F.sum("review_count")).alias("mean_rating"),
+        )
+        .where(filled("sold_units"))
+    )
+
+
+def rating_vs_returns(reviews: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """Mean rating beside return rate for each rated product; ratings off the scale are ignored."""
+    return (
+        _ratings(reviews)
         .join(_sales(items).drop("revenue"), "product_id", "left")
         .join(return_totals(returns, "product_id").drop("refunds"), "product_id", "left")
         .fillna(0, ["sold_units", "returned_units"])

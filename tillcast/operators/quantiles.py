@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from tillcast.functions.columns import filled, named
 from tillcast.functions.numbers import total
@@ -86,16 +86,22 @@ def iqr_bounds(
     return _with_fences(quartiles(df, col, keys, approx), k)
 
 
-def _is_outside(df: DataFrame, col: str) -> Column:
-    """Whether a value of ``df`` lies strictly beyond a fence.
+def _exceeds(value: Column, fence: Column, kind: DataType) -> Column:
+    """Spark would round the fence to the nearest step of a wide decimal before comparing.
 
-    Spark would round a fence to the nearest step of a wide decimal before comparing. Rounding it
-    inwards instead leaves every such value on the side where it is.
+    Rounding it down instead leaves every such value on the side where it is.
     """
-    lower, upper, kind = F.col("lower_fence"), F.col("upper_fence"), df.schema[col].dataType
-    if isinstance(kind, DecimalType):
-        lower, upper = F.ceil(lower, kind.scale), F.floor(upper, kind.scale)
-    return (F.col(col) < lower) | (F.col(col) > upper)
+    return value > (F.floor(fence, kind.scale) if isinstance(kind, DecimalType) else fence)
+
+
+def is_above_fence(df: DataFrame, col: str) -> Column:
+    """Whether a value of ``df`` lies strictly above ``upper_fence``, compared exactly."""
+    return _exceeds(F.col(col), F.col("upper_fence"), df.schema[col].dataType)
+
+
+def _is_outside(df: DataFrame, col: str) -> Column:
+    is_below = _exceeds(-F.col(col), -F.col("lower_fence"), df.schema[col].dataType)
+    return is_below | is_above_fence(df, col)
 
 
 def flag_outliers(

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.business import BASE_YEAR
+from tillcast.functions.dates import Period
 from tillcast.models.censored_demand import fit_censored_demand
 from tillcast.models.stockout_days import impute_stockout_days
 from tillcast.operators import inventory
+from tillcast.operators.allocation import allocate_stock
+from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
 
 
@@ -53,3 +57,9 @@ def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
     stock, hot_keys = catalog.distinct("inventory"), catalog.hot_keys("order_items")
     return impute_stockout_days(stock, periods, items, orders, hot_keys)
+
+
+def regional_stock_allocation(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
+    """Each product's year-end stock shared among the regions, beside next month's demand there."""
+    catalog = Catalog(spark, data_dir)
+    return allocate_stock(*stock_and_products(catalog), sales_lines(catalog), Period.of_year(year))

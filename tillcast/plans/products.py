@@ -24,6 +24,12 @@ def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.return_rate(table("order_items"), table("order_returns"), table("products"))
 
 
+def category_return_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's return rate, refunds and the revenue that is left, beside its mean rating."""
+    names = ("order_items", "order_returns", "product_reviews", "products")
+    return products.return_cost(*map(Catalog(spark, data_dir).distinct, names), by="category")
+
+
 def return_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why products come back, by category and by size."""
     table = Catalog(spark, data_dir).distinct

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillcast.business import BASE_YEAR, HOLIDAYS, NO_PROMO
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Holidays, Period
+from tillcast.functions.numbers import MONEY_TOTAL
 from tillcast.models.promo_effect import fit_promo_effect
-from tillcast.operators import campaigns, discounts
+from tillcast.operators import campaigns, cleaning, discounts, quantiles
 from tillcast.operators.timeseries import date_span
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
 from tillcast.sources.catalog import Catalog
+from tillcast.sources.scratch import materialize
 
 
 def campaigns_between(spark: SparkSession, data_dir: str, first: Column, last: Column) -> DataFrame:
@@ -33,6 +35,20 @@ def promo_revenue_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay_campaigns(days, clean_promotions(spark, data_dir))
 
 
+def company_spike_overlay(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
+    """The company's daily revenue of a year with its campaigns, and the days that stand out above."""
+    period, ledger = Period.of_year(year), Catalog(spark, data_dir).distinct("daily_ledger")
+    days = materialize(
+        cleaning.slice_range(ledger, "sale_date", period.first, period.last)
+        .groupBy("sale_date")
+        .agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"))
+    )
+    is_spike = F.coalesce(quantiles.is_above_fence(days, "revenue"), F.lit(False))
+    flagged = quantiles.flag_outliers(days, "revenue")
+    tagged = campaigns.list_campaigns(flagged, "sale_date", clean_promotions(spark, data_dir), period)
+    return tagged.select(*days.columns, "promo_ids", "has_promo", is_spike.alias("is_spike"))
+
+
 def promo_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's mean daily revenue in the two weeks before, during and after each campaign."""
     days, events = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)
