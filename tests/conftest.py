@@ -55,6 +55,8 @@ def many_partitions(configure) -> None:
 @pytest.fixture(scope="session")
 def retail_dir() -> str:
     """A realistic export."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

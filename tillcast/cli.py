@@ -17,11 +17,13 @@ from tillcast.jobs import (
     baseline_forecast,
     cleaning,
     deep_forecast,
+    demand_scoring,
     feature_table,
     incremental_sales,
     learned_forecasts,
     overview,
     sales_master,
+    stockout_forecast,
     traffic,
 )
 from tillcast.reports import all_reports
@@ -63,6 +65,9 @@ COMMANDS: dict[str, Callable] = {
     "forecast-stores": baseline_forecast.write_store_forecasts,
     "forecast-boosted": learned_forecasts.write_boosted_forecast,
     "forecast-deep": deep_forecast.write_deep_forecast,
+    "forecast-demand": stockout_forecast.write_stockout_forecast,
+    "train-demand": demand_scoring.train_demand_model,
+    "score-demand": demand_scoring.score_demand,
     "store-baseline": forecast_error.store_baseline,
     "stream-orders": order_intake.start_order_intake,
     "stream-daily-sales": daily_sales.start_daily_sales,
@@ -88,7 +93,7 @@ def _period_or_file(text: str) -> Period | str:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
     if parameter.annotation is Period:
-        command.add_argument(option, type=_period, default=HORIZON, metavar="FIRST..LAST")
+        command.add_argument(option, type=_period, default=parameter.default, metavar="FIRST..LAST")
     elif parameter.annotation == Period | str:
         metavar = "FIRST..LAST|FILE.csv"
         command.add_argument(option, type=_period_or_file, default=HORIZON, metavar=metavar)
