@@ -23,7 +23,7 @@ from tillcast.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 TEST_WEEKS = 52
-LEARNING_RATES = [0.06 * (1 - step / 40) for step in range(40)]
+LEARNING_RATES = [0.03 * (1 - step / 20) for step in range(20)]
 # After the test, training goes on at these rates with the test weeks included.
 CATCH_UP_RATES = [0.001] * 3
 

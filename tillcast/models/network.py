@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Errors of the mean count quadratically up to this many times a series' scale, then linearly.
+# Errors of the mean count quadratically up to this many times a series' spread, then linearly.
 _HUBER_LIMIT = 4.0
 
 

@@ -29,6 +29,7 @@ PAST_DAYS, FUTURE_DAYS = 7 * PAST_WEEKS, 7 * FUTURE_WEEKS
 BAND = (0.1, 0.9)
 
 _YEARLY_HARMONICS = np.arange(1, 5)
+_MIN_SPREAD = 0.1
 _WINDOWS_PER_PASS = 128
 
 
@@ -72,19 +73,22 @@ def cut_windows(
 
 
 def _tensors(figures: pd.Series, scale: pd.Series, origin: pd.Series) -> list[np.ndarray]:
-    """A batch of windows as the network's weekly inputs, daily inputs and scaled targets."""
+    """A batch of windows as the network's weekly inputs, daily inputs and targets, and a spread.
+
+    A target is a day's distance from the scale in units of that spread, the past days' typical
+    distance. So steady totals and erratic small series share the weights of the band too.
+    """
     count, size = len(figures), np.maximum(scale.to_numpy(), 1e-9)[:, None]
     daily = np.stack(figures).reshape(count, PAST_DAYS + FUTURE_DAYS, -1)
-    scaled = daily[..., 0] / size
-    past = np.dstack([np.arcsinh(scaled), daily[..., 1:]])[:, :PAST_DAYS]
+    distance = daily[..., 0] / size - 1
+    spread = np.sqrt(np.mean(distance[:, :PAST_DAYS] ** 2, axis=1, keepdims=True)) + _MIN_SPREAD
+    past = np.dstack([np.arcsinh(distance / spread), daily[..., 1:]])[:, :PAST_DAYS]
     day = origin.to_numpy()[:, None] + np.arange(1, FUTURE_DAYS + 1)
     angles = 2 * np.pi / 365.25 * day[..., None] * _YEARLY_HARMONICS
     calendar = [np.sin(angles), np.cos(angles), day[..., None] % 7 == np.arange(7)]
-    # How large the series is and how much its days vary, which sets its band's width.
-    traits = np.log1p(size) / 10, 2 * np.log(0.5 + past[..., 0].std(axis=1, keepdims=True))
-    constant = [np.broadcast_to(trait, day.shape) for trait in traits]
-    future = np.dstack([daily[:, PAST_DAYS:, 1:], *calendar, *constant])
-    return [past.reshape(count, PAST_WEEKS, -1), future, scaled[:, PAST_DAYS:]]
+    traits = [np.broadcast_to(trait, day.shape) for trait in (np.log1p(size) / 10, np.log(spread))]
+    future = np.dstack([daily[:, PAST_DAYS:, 1:], *calendar, *traits])
+    return [past.reshape(count, PAST_WEEKS, -1), future, distance[:, PAST_DAYS:] / spread, spread]
 
 
 @dataclass(frozen=True)
@@ -119,8 +123,8 @@ class SequenceModel:
 
         @F.pandas_udf("array<array<double>>")
         def outputs(figures: pd.Series, scale: pd.Series, origin: pd.Series) -> pd.Series:
-            weeks, days, _ = _tensors(figures, scale, origin)
-            return pd.Series(net.predict(weights, weeks, days).tolist())
+            weeks, days, _, spread = _tensors(figures, scale, origin)
+            return pd.Series((1 + spread[..., None] * net.predict(weights, weeks, days)).tolist())
 
         if weights is None:
             days = F.array_repeat(F.lit(None).cast("array<double>"), FUTURE_DAYS)
@@ -144,7 +148,7 @@ def _summed_gradient(windows: DataFrame, net: network.Network, weights: np.ndarr
         for batch in batches:
             for start in range(0, len(batch), _WINDOWS_PER_PASS):
                 part = batch.iloc[start : start + _WINDOWS_PER_PASS]
-                tensors = _tensors(part["figures"], part["scale"], part["origin"])
+                *tensors, _ = _tensors(part["figures"], part["scale"], part["origin"])
                 total += len(part) * net.loss_and_gradient(weights, *tensors)[1]
         yield pd.DataFrame({"slope": total}).reset_index()
 

@@ -69,7 +69,7 @@ class StoredTable:
             return self._rows(commit)
         if commit.partition is None:
             raise ValueError(f"The table at {self.path} is not laid out by date")
-        ends = F.lit(period.first), F.lit(period.last)
+        ends = [F.lit(day.isoformat()).cast("date") for day in (period.first, period.last)]
         rows = self._rows(commit, F.col(commit.partition).between(*map(commit.period_of, ends)))
         return rows.where(F.col(commit.date_column).cast("date").between(*ends))
 
