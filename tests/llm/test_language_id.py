@@ -57,7 +57,14 @@ def test_rare_languages_and_the_order_of_bytes_are_learned(spark, model):
     names = list(LANGUAGES) * 5
     docs = documents(spark, [(n, text_in(name, 8, -n)) for n, name in enumerate(names)])
     rows = model.predict(docs).collect()
-    assert all(row.lang_pred == names[row.doc_id] and 0.8 < row.score <= 1 for row in rows)
+    assert [row.lang_pred for row in sorted(rows)] == names
+    assert 0.8 < min(row.score for row in rows) and max(row.score for row in rows) <= 1
+
+
+def test_padding_changes_no_label(model):
+    alone = np.frombuffer(b"abcfed", np.uint8)[:, None]
+    pooled = model.network.probabilities(alone).mean(axis=(1, 2))
+    assert model.pooled_probabilities(pa.array(["abcfed"]))[0] == pytest.approx(pooled, abs=1e-5)
 
 
 def test_every_byte_of_a_long_text_counts(model):

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# No UTF-8 text has this byte. Its update gate is shut, so a state passes over it unchanged.
+PADDING = 0xFF
+
 _READING_ORDERS = (slice(None), slice(None, None, -1))
 
 
@@ -70,6 +73,7 @@ class ByteTagger:
         """Random weights, with update gates that start out keeping most of the state."""
         table = random.normal(0, 0.3, (2, 3, 256, hidden))
         table[:, 0] += 0.75
+        table[:, 0, PADDING] = 1e3
         recurrent = random.normal(0, 0.5 / hidden**0.5, (2, 3, hidden, hidden))
         output = random.normal(0, 1 / hidden**0.5, (2, labels, hidden))
         return cls(*(x.astype(dtype) for x in (table, recurrent, output, np.zeros((labels, 1)))))

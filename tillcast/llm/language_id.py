@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import byte_view, text_slices, unroll
 from tillcast.llm.documents import long_id, whole_text
-from tillcast.llm.gru import ByteTagger
+from tillcast.llm.gru import PADDING, ByteTagger
 from tillcast.llm.optimizer import Adam
 from tillcast.sources.literals import literal_frame
 
@@ -47,10 +47,10 @@ class Training:
 def _gather(
     data: np.ndarray, offsets: np.ndarray, text: np.ndarray, positions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes at ``positions`` of each lane's ``text``, blanks outside it, and which are inside."""
+    """The bytes at ``positions`` of each lane's ``text``, padded, and which of them lie in it."""
     positions = positions + offsets[text]
     inside = (positions >= offsets[text]) & (positions < offsets[text + 1])
-    return np.where(inside, data.take(positions, mode="clip"), ord(" ")), inside
+    return np.where(inside, data.take(positions, mode="clip"), PADDING), inside
 
 
 def _sample_passages(docs: DataFrame, training: Training) -> pa.Table:
@@ -87,7 +87,7 @@ def _train(passages: pa.Array, labels: np.ndarray, training: Training) -> ByteTa
     room = np.maximum(np.diff(offsets) - training.window_bytes, 0)
     for _ in range(training.steps):
         picked = random.choice(len(labels), training.batch, p=1 / (len(sizes) * sizes[labels]))
-        starts = random.integers(-CONTEXT_BYTES, room[picked], endpoint=True)
+        starts = random.integers(-CONTEXT_BYTES, room[picked] + CONTEXT_BYTES)
         positions = starts + np.arange(training.window_bytes)[:, None]
         windows, inside = _gather(data, offsets, picked, positions)
         optimizer.step(network.gradients(windows, np.where(inside, labels[picked], -1)))
