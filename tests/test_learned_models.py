@@ -111,7 +111,8 @@ def test_two_months_give_each_store_its_own_week_and_a_silent_store_nulls(spark,
     def revenue(store, day):
         return None if store == 3 else 300.0 if (day.weekday() >= 5) == (store == 1) else 100.0
 
-    past, week = days(date(2022, 7, 1), date(2022, 8, 31)), Period(date(2022, 9, 1), date(2022, 9, 7))
+    past = days(date(2022, 7, 1), date(2022, 8, 31))
+    week = Period(date(2022, 9, 1), date(2022, 9, 7))
     rows = [(store, day, revenue(store, day)) for day in past for store in (1, 2, 3)]
     ledger = spark.createDataFrame(rows, "store_id long, day date, y double")
     campaigns = clean_promotions(spark, empty_dir)
@@ -192,7 +193,8 @@ def test_product_demand_ignores_the_amounts_of_its_own_and_later_months(spark, a
 
 @pytest.mark.parametrize("rows", [0, 1, 4])
 def test_a_handful_of_rows_gets_real_trees_and_no_rows_give_nulls(spark, rows):
-    model = BoostedTrees.fit(spark.range(rows), {"x": F.col("id")}, F.col("id") + 5.0, SMALL_ENSEMBLE)
+    number = F.col("id")
+    model = BoostedTrees.fit(spark.range(rows), {"x": number}, number + 5.0, SMALL_ENSEMBLE)
     expected = [(x, min(x, rows - 1) + 5.0 if rows else None) for x in range(4)]
     assert_rows(model.predict(spark.range(4)), expected)
 
@@ -216,7 +218,8 @@ def test_a_saved_demand_model_scores_periods_together_or_apart(spark, retail_dir
     demand_scoring.score_demand(spark, *paths, Period(date(2022, 3, 10), date(2022, 4, 5)))
     assert_rows(StoredTable(spark, paths[2]).read(), scores)
 
-    unknown = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes} | {"region": F.lit("?")}
+    unknown = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes}
+    unknown["region"] = F.lit("Nowhere")
     model = DailyDemandModel.load(spark, paths[1])
     assert math.isfinite(model.predict(stored.limit(1).withColumns(unknown)).first().predicted)
 
@@ -279,7 +282,8 @@ def test_fifteen_months_give_null_or_trained_forecasts(spark, retail_dir, tmp_pa
     recent.write.parquet(f"{tmp_path}/shop_orders.parquet")
     company = deep_forecast.deep_hierarchical_forecast(spark, tmp_path)
     rows = company.where("region IS NULL AND category IS NULL").collect()
-    past, coming = ([row for row in rows if (row.actual is None) == ahead] for ahead in (False, True))
+    past = [row for row in rows if row.actual is not None]
+    coming = [row for row in rows if row.actual is None]
     assert {(row.forecast, row.lower, row.upper) for row in past} == {(None, None, None)}
     assert "too short to train on" in caplog.text
     usual = np.mean([float(row.actual) for row in past])

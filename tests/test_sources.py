@@ -74,7 +74,7 @@ def test_the_catalog_reads_csv_like_parquet(spark, awkward_dir, tmp_path):
     assert_rows(from_csv, orders.collect())
 
 
-def test_a_large_csv_file_is_split_unless_it_holds_free_text(spark, awkward_dir, tmp_path, configure):
+def test_a_csv_file_is_split_unless_it_holds_free_text(spark, awkward_dir, tmp_path, configure):
     tables = Catalog(spark, awkward_dir).raw_tables(["order_items", "product_reviews"])
     for name, table in tables.items():
         csv_files.write_csv(table.coalesce(1), tmp_path / f"{name}.csv")

@@ -14,7 +14,7 @@ from tillcast.sources.schemas import TABLES
 def write(folder, **tables):
     """Write tables whose rows give only their first columns."""
     width = {name: len(TABLES[name].schema) for name in tables}
-    full = {n: [row + (None,) * (width[n] - len(row)) for row in rows] for n, rows in tables.items()}
+    full = {n: [r + (None,) * (width[n] - len(r)) for r in rows] for n, rows in tables.items()}
     return awkward_tables.write(folder, full)
 
 
@@ -38,7 +38,7 @@ def test_returns_and_reviews_count_once_for_their_category(spark, tmp_path):
         products=[(1, None, "Coats"), (2, None, "Coats"), (3, None, "Never sold")],
         order_items=[(1, 1, 3, money(10), money(5)), (2, 1, 1, money(15), money(0)), (3, 1, -1)],
         order_returns=[(1, 1, 1, None, None, 1, money(8)), (2, 9, 2, None, None, 2, money(2))],
-        product_reviews=[(n, 1, p, 1, None, r) for n, (p, r) in enumerate([(1, 5), (1, 3), (2, 1)])],
+        product_reviews=[(1, 1, 1, 1, None, 5), (2, 1, 1, 1, None, 3), (3, 1, 2, 1, None, 1)],
     )
     expected = ("Coats", 4, money(40), 3, money(10), 0.75, money(30), 0.25, 3.0)
     assert_rows(category_return_cost(spark, data_dir), [expected])
@@ -54,5 +54,5 @@ def test_leftover_units_go_to_the_largest_remainders_and_then_the_first_region(s
         order_items=[(1, 1, 3), (2, 1, 1), (3, 1, 1)],
     )
     shares = {"b": (0.6, 4), "a": (0.2, 1), "Z": (0.2, 2)}
-    expected = [(1, region, s, units, 62 * s, units / (62 * s)) for region, (s, units) in shares.items()]
+    expected = [(1, region, s, n, 62 * s, n / (62 * s)) for region, (s, n) in shares.items()]
     assert_rows(regional_stock_allocation(spark, data_dir), expected)

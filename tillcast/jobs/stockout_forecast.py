@@ -37,6 +37,11 @@ def _both_forecasts(spark: SparkSession, data_dir: str, horizon: Period) -> Data
     return forecasts.withColumn("demand_ratio", ratio("adjusted_forecast", "recorded_forecast"))
 
 
+def _export(rows: DataFrame, path: str, key_columns: int) -> None:
+    csv_files.write_forecast(csv_files.plain_numbers(rows, decimals=6), path, key_columns)
+    log.info("Wrote %s", path)
+
+
 def write_stockout_forecast(
     spark: SparkSession, data_dir: str, output_dir: str, horizon: Period = HORIZON
 ) -> DataFrame:
@@ -46,12 +51,10 @@ def write_stockout_forecast(
     over the horizon and the ``gap`` between them, in ``output_dir``. Returns the daily forecasts.
     """
     forecasts = materialize(_both_forecasts(spark, data_dir, horizon))
-    totals = forecasts.groupBy(*_KEYS).agg(*[F.sum(name).alias(name) for name in _FORECASTS.values()])
-    gaps = totals.withColumn("gap", F.col("adjusted_forecast") - F.col("recorded_forecast"))
-    for name, rows, key_columns in (("stockout_forecast", forecasts, 2), ("stockout_totals", gaps, 1)):
-        path = child(output_dir, f"{name}.csv")
-        csv_files.write_forecast(csv_files.plain_numbers(rows, decimals=6), path, key_columns)
-        log.info("Wrote %s", path)
+    recorded, adjusted = (F.sum(name).alias(name) for name in _FORECASTS.values())
+    totals = forecasts.groupBy(*_KEYS).agg(recorded, adjusted, (adjusted - recorded).alias("gap"))
+    _export(forecasts, child(output_dir, "stockout_forecast.csv"), key_columns=2)
+    _export(totals, child(output_dir, "stockout_totals.csv"), key_columns=1)
     return forecasts
 
 

@@ -49,7 +49,7 @@ def _assemble(df: DataFrame, features: Features) -> DataFrame:
 def _in_fixed_order(examples: DataFrame, count: int) -> DataFrame:
     """Lay the rows out by their content alone, since Spark samples its split points by partition.
 
-    Training makes many passes, so the partitions grow more slowly than the rows until they are full.
+    Training makes many passes, so partitions grow in size as well as in number until they are full.
     """
     partitions = max(math.isqrt(count // 5000), math.ceil(count / _MAX_PARTITION_ROWS))
     content = F.xxhash64(*examples.columns)
@@ -70,7 +70,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble. Only if there was no training row at all it has none, and predicts null."""
+    """A fitted ensemble. Without any training row there is none, and predictions are null."""
 
     features: Features
     ensemble: GBTRegressionModel | None

@@ -118,7 +118,7 @@ class SequenceModel:
         return replace(self, weights=optimiser.weights)
 
     def predict(self, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per window and future day: its ``mean``, ``lower`` and ``upper`` value, null if untrained."""
+        """Per window and future day: ``mean``, ``lower`` and ``upper``, all null if untrained."""
         net, weights = self.net, self.weights
 
         @F.pandas_udf("array<array<double>>")

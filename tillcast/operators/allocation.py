@@ -37,10 +37,11 @@ def allocate_stock(
     """
     months = slice_range(plausible_months(inventory), "month_end", period.first, period.last)
     last_stock = F.max(F.when(F.col("month_end") == period.last, F.col("stock_on_hand")))
+    rate = ratio(F.sum("units_sold"), F.sum(open_days()))
     stocks = (
         months.where(F.col("stock_on_hand") >= 0)
         .groupBy("product_id")
-        .agg(last_stock.alias("stock"), ratio(F.sum("units_sold"), F.sum(open_days())).alias("rate"))
+        .agg(last_stock.alias("stock"), rate.alias("rate"))
         .where(filled("stock"))
         .transform(with_category, products)
     )

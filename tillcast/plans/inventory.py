@@ -59,7 +59,9 @@ def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_stockout_days(stock, periods, items, orders, hot_keys)
 
 
-def regional_stock_allocation(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
+def regional_stock_allocation(
+    spark: SparkSession, data_dir: str, year: int = BASE_YEAR
+) -> DataFrame:
     """Each product's year-end stock shared among the regions, beside next month's demand there."""
     catalog = Catalog(spark, data_dir)
     return allocate_stock(*stock_and_products(catalog), sales_lines(catalog), Period.of_year(year))

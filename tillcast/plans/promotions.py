@@ -36,7 +36,7 @@ def promo_revenue_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_spike_overlay(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
-    """The company's daily revenue of a year with its campaigns, and the days that stand out above."""
+    """The company's daily revenue of a year with its campaigns, and its spikes marked."""
     period, ledger = Period.of_year(year), Catalog(spark, data_dir).distinct("daily_ledger")
     days = materialize(
         cleaning.slice_range(ledger, "sale_date", period.first, period.last)
@@ -45,7 +45,8 @@ def company_spike_overlay(spark: SparkSession, data_dir: str, year: int = BASE_Y
     )
     is_spike = F.coalesce(quantiles.is_above_fence(days, "revenue"), F.lit(False))
     flagged = quantiles.flag_outliers(days, "revenue")
-    tagged = campaigns.list_campaigns(flagged, "sale_date", clean_promotions(spark, data_dir), period)
+    campaign_list = clean_promotions(spark, data_dir)
+    tagged = campaigns.list_campaigns(flagged, "sale_date", campaign_list, period)
     return tagged.select(*days.columns, "promo_ids", "has_promo", is_spike.alias("is_spike"))
 
 

@@ -113,7 +113,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, path: str) -> None:
-    """Give the file at ``path`` the content of a small file in one step, whether or not it existed."""
+    """Give the file at ``path``, new or not, the content of a small file in one step."""
     source_system, origin = _resolve(spark, source)
     system, target = _resolve(spark, qualified(spark, path))
     if system.exists(target) and system.getFileStatus(target).isDirectory():

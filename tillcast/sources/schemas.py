@@ -167,7 +167,7 @@ TABLES = {
 # stockout reports are optional.
 BUSINESS_TABLES = tuple(n for n in TABLES if n not in ("traffic_csv_lines", "stockout_periods"))
 
-# Text that people type may hold line breaks. A CSV file of any other table can be split at any line.
+# Text that people type may hold line breaks. Any other CSV file can be split at any line.
 FREE_TEXT_TABLES = frozenset(
     ["products", "zip_areas", "shop_customers", "order_returns", "product_reviews", "promotions"]
 )

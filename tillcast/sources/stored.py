@@ -57,7 +57,7 @@ class StoredTable:
         return filesystem.exists(self.spark, self._commit_path(1))
 
     def notes(self) -> Notes:
-        """For the writer to resume from: what the last write noted, such as the batch it applied."""
+        """For a writer to resume from: what the last write noted, such as the batch it applied."""
         return self._resume().notes if self.exists() else {}
 
     def read(self, period: Period | None = None) -> DataFrame:
@@ -158,8 +158,8 @@ class StoredTable:
         commit = _Commit(number, schema, date_column, partition, dict(notes or {}), draft)
         if partition:
             # Rebalancing gives a small period one file and spreads a large one over many tasks.
-            df = df.withColumn(partition, commit.period_of(date_column)).hint("rebalance", partition)
-            df = df.sortWithinPartitions(partition, date_column)
+            df = df.withColumn(partition, commit.period_of(date_column))
+            df = df.hint("rebalance", partition).sortWithinPartitions(partition, date_column)
         df.write.parquet(child(self.path, draft), partitionBy=partition)
         current, drafted = self._data_in(self.path), self._data_in(child(self.path, draft))
         self._commit(replace(commit, replaced=sorted(current if whole else current & drafted)))

@@ -91,7 +91,7 @@ def start(
 
 
 def _read_through(batch: DataFrame) -> None:
-    """A replayed batch may be stored already, but the stream's state advances only if it is read."""
+    """A replayed batch may be stored already, but the state advances only if it is read."""
     batch.write.format("noop").mode("append").save()
 
 
