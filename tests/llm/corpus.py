@@ -16,7 +16,8 @@ CLASHING = "document row digest words size node spans score kept shard start cop
 def prose(words: int, seed: object, syllables: Sequence[str] = SYLLABLES) -> str:
     """So many invented words, the same for the same seed."""
     random = Random(str(seed))
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, *positions: int, mark: object = "") -> str:

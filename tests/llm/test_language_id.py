@@ -26,7 +26,8 @@ def text_in(language, words, seed=0):
 def labelled(spark):
     names = ["up"] * 300 + ["down", "far"] * 8
     rows = [(n, text_in(name, 150, n), name) for n, name in enumerate(names)]
-    return documents(spark, [*rows, *[(*row, None) for row in ODD_ROWS], (1, "12", "digits")], SCHEMA)
+    unusable = [(1, "12", "digits"), *[(*row, None) for row in ODD_ROWS]]
+    return documents(spark, rows + unusable, SCHEMA)
 
 
 @pytest.fixture(scope="module")

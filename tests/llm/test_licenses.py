@@ -46,7 +46,7 @@ def test_every_template_is_found_at_every_offset_and_nothing_else(spark):
 
 
 def test_own_templates_can_be_probed_in_parts(spark):
-    templates = [("pair", "share alike"), ("chant", "no no no no no no"), ("word", "free"), ("", "")]
+    templates = [("pair", "share alike"), ("chant", "no " * 6), ("word", "free"), ("", "")]
     docs = documents(spark, enumerate(["x share-alike y", "oh no no no no no", "free", "no no"]))
     found = scan_licenses(docs, templates, max_broadcast_bands=400).select("doc_id", "license")
     assert_rows(found, enumerate(["pair", "chant", None, None]))

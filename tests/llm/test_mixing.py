@@ -35,7 +35,7 @@ def expected_targets():
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while True:
         level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
-        capped = {name: 2 * sizes[name] for name, w in weights.items() if w * level > 2 * sizes[name]}
+        capped = {n: 2 * sizes[n] for n, weight in weights.items() if weight * level > 2 * sizes[n]}
         if not capped:
             return sizes, targets | {name: weight * level for name, weight in weights.items()}
         targets |= capped
@@ -72,7 +72,8 @@ def test_every_source_comes_within_a_few_blocks_of_its_target(plan):
     assert Counter((r.doc_id, r.size) for r in plan) == Counter((i, size_of(t)) for i, t, _ in ROWS)
     taken = Counter()
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         words = [(s.copy, w) for s in row.spans for w in range(s.start, s.start + s.words)]
         assert len(set(words)) == len(words) == row.taken
         assert all(copy in (0, 1) and 0 <= word < row.size for copy, word in words)
@@ -97,10 +98,12 @@ def test_the_mixed_corpus_holds_the_planned_words(spark, plan):
         expected.update((row.doc_id, copy, tuple(words)) for copy, words in readings.items())
     mixed = mix_documents(docs, cyclic_weights([5, 2, 1]), MIX)
     assert mixed.columns == docs.columns
-    assert Counter((r.doc_id, r["copy"], tuple(r.text.split())) for r in mixed.collect()) == expected
+    found = Counter((row.doc_id, row["copy"], tuple(row.text.split())) for row in mixed.collect())
+    assert found == expected
 
 
 def test_a_budget_beyond_the_named_sources_takes_them_whole(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", None), (3, "d e f", "unnamed")], SCHEMA)
     planned = plan_mix(docs, named_weights({"x": 1, None: 3}), Mix(budget=9, max_repeats=3))
-    assert_rows(planned.select("doc_id", "target", "taken"), [(1, 6.0, 6), (2, 3.0, 3), (3, 0.0, 0)])
+    expected = [(1, 6.0, 6), (2, 3.0, 3), (3, 0.0, 0)]
+    assert_rows(planned.select("doc_id", "target", "taken"), expected)

@@ -45,7 +45,8 @@ def brute_force(rows):
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
 
     def is_near(a, b):
-        overlap = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys())
+        common = vectors[a].keys() & vectors[b].keys()
+        overlap = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in common)
         return overlap / (totals[a] + totals[b] - overlap) >= 0.8 - 1e-9
 
     pairs = {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}
@@ -121,9 +122,11 @@ def test_the_default_bands_hardly_ever_miss_the_threshold():
 
 
 def test_components_of_a_long_path_a_star_and_loops(spark):
-    edges = [(n, n + 1) for n in range(100)] + [(500, n) for n in range(200, 450)] + [(7, 7), (999, 999)]
+    path, star = [(n, n + 1) for n in range(100)], [(500, n) for n in range(200, 450)]
+    edges = [*path, *star, (7, 7), (999, 999)]
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, component in labels.collect():
         found[component].add(node)
     expected = merged({node for edge in edges for node in edge}, edges)
     assert len(found) == 3 and all(expected[name] == nodes for name, nodes in found.items())

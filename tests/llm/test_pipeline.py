@@ -1,6 +1,7 @@
 """Each stage removes what was planted for it and nothing else. The insults are made up."""
 
 from collections import Counter
+from itertools import cycle
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, edited, prose
@@ -22,7 +23,8 @@ CLEAN += {row for row in ODD_ROWS if row[1]}
 
 def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     left = Counter(CLEAN) + Counter(row for rows in PLANTED.values() for row in rows)
-    rows = [(*row, None, ("web", "books", None)[n % 3], None) for n, row in enumerate(left.elements())]
+    sources = cycle(["web", "books", None])
+    rows = [(*row, None, next(sources), None) for row in left.elements()]
     labels = [(n, int(n >= 200)) for n in range(0, 240, 2)]
     documents(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     benchmark = documents(spark, [(1, QUESTION)], "item_id long, text string")

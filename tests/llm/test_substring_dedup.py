@@ -16,6 +16,7 @@ from tillcast.llm.queries import read_table
 from tillcast.llm.substring_dedup import remove_repeats, repeated_spans
 
 STRINGS = st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=4)
+BYTES = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1)
 
 
 def brute_force(texts, length):
@@ -45,7 +46,8 @@ def assert_matches_brute_force(result, rows, length):
 @settings(max_examples=300, deadline=None)
 def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
     texts = [np.array([s for string in shard for s in (*string, 0)], np.uint8) for shard in shards]
-    merged = bwt.merge(list(map(bwt.transform, texts, accumulate(map(len, texts), initial=0))), depth)
+    first_positions = accumulate(map(len, texts), initial=0)
+    merged = bwt.merge(list(map(bwt.transform, texts, first_positions)), depth)
     text = np.concatenate(texts).tolist()
     suffixes = [list(takewhile(bool, text[p:]))[:depth] for p in merged.positions]
     assert sorted(merged.positions) == list(range(len(text)))
@@ -55,10 +57,7 @@ def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
         assert lcp == len(list(takewhile(lambda pair: pair[0] == pair[1], zip(before, suffix))))
 
 
-@given(
-    st.lists(st.tuples(st.lists(st.sampled_from(b"\x00a\xff"), min_size=1), st.integers(1, 2)), min_size=1),
-    st.integers(1, 6),
-)
+@given(st.lists(st.tuples(BYTES, st.integers(1, 2)), min_size=1), st.integers(1, 6))
 @settings(max_examples=200, deadline=None)
 def test_repeated_spans_count_copies_and_take_any_byte(counted, length):
     strings, copies = [bytes(string) for string, _ in counted], [n for _, n in counted]

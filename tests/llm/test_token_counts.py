@@ -43,7 +43,8 @@ def test_paragraphs_of_odd_rows(spark, tokenizer):
     counted = count_paragraph_tokens(documents(spark, rows))
     assert_rows(figures(counted), expected)
     (sections,) = counted.where("doc_id = 1").select("sections").first()
-    assert [tuple(s)[:3] for s in sections] == [("0", 0, 2), ("1", 2, 11), ("2", 11, 31), ("3", 31, 35)]
+    assert [section.name for section in sections] == ["0", "1", "2", "3"]
+    assert [(s.start, s.end) for s in sections] == [(0, 2), (2, 11), (11, 31), (31, 35)]
 
 
 @pytest.mark.parametrize(("rule", "separator"), [*[(rule, "") for rule in RULES], ("first", " | ")])

@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, prose
 from tillcast.llm.ordinal import OrdinalRegression, SparseRows
 from tillcast.llm.toxicity import fit_toxicity
 
-GRADES = {0: [], 1: ["dimwick"], 3: ["dimwick", "grubnose"], 4: ["dimwick", "grubnose", "rotspleen"]}
+INSULTS = ["dimwick", "grubnose", "rotspleen"]
+GRADES = {0: [], 1: INSULTS[:1], 3: INSULTS[:2], 4: INSULTS}
 LABELS = "doc_id long, grade int"
 
 

@@ -33,7 +33,8 @@ def expected_records():
     for row, (page_id, _, html) in enumerate(PAGES):
         payload, (response_row, response_id) = (html or "").encode(), responses[html or ""]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind = ("response", html or "", None) if row == response_row else ("revisit", None, response_id)
+        response, revisit = ("response", html or "", None), ("revisit", None, response_id)
+        kind = response if row == response_row else revisit
         yield page_id, len(payload), digest, *kind
 
 
@@ -66,7 +67,8 @@ def test_files_are_in_order_within_their_size_and_listed(spark, archive):
     page_ids = list(map(int, re.findall(r"\nWARC-Page-ID: (\S+)", text)))
     assert page_ids == sorted(page_id for page_id, *_ in PAGES if page_id is not None)
     records = re.findall(r"\nWARC-Type: (\w+)\r\nWARC-Record-ID: (\S+)", text)
-    assert len({name for _, name in records}) == text.count("\nWARC-Type") == len(PAGES) + len(files)
+    assert len({name for _, name in records}) == len(PAGES) + len(files)
+    assert text.count("\nWARC-Type") == len(records)
     referred = set(re.findall(r"\nWARC-Refers-To: (\S+)", text))
     assert len(referred) == 3 and all(("response", name) in records for name in referred)
 
@@ -98,7 +100,8 @@ def test_small_payloads_can_be_stored_again_and_damage_is_noticed(spark, tmp_pat
     # The damage is made up for the test.
     (file,) = tmp_path.glob("*.warc.gz")
     whole = gzip.decompress(file.read_bytes())
-    damages = {"is damaged": whole.replace(b"tiny", b"tidy"), "3 of 4": whole.rpartition(b"WARC/")[0]}
+    altered, cut_short = whole.replace(b"tiny", b"tidy"), whole.rpartition(b"WARC/")[0]
+    damages = {"is damaged": altered, "3 of 4": cut_short}
     for complaint, damaged in damages.items():
         file.write_bytes(gzip.compress(damaged))
         with pytest.raises(PythonException, match=complaint):

@@ -27,11 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, labels = staged(edges.select("a", "b")), None
     a, b = F.col("a"), F.col("b")
     lower = F.when(F.xxhash64(a) < F.xxhash64(b), a).otherwise(b).alias("lower")
+    lowest = F.min_by("lower", F.xxhash64("lower")).alias("component")
     while True:
         ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower)
-        moves = staged(ends.groupBy("node").agg(F.min_by("lower", F.xxhash64("lower")).alias("component")))
+        moves = staged(ends.groupBy("node").agg(lowest))
         labels = moves if labels is None else staged(relabel(labels, moves, "component"))
         moved = relabel(edges, moves, "a", "b").where(a != b)
-        edges = staged(moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        edges = staged(moved.select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct())
         if edges.isEmpty():
             return labels

@@ -17,9 +17,9 @@ from tillcast.llm.documents import (
     document_key,
     join_evenly,
     keyed_rows,
-    union_all,
     whole_text,
 )
+from tillcast.operators.reshape import union_all
 from tillcast.sources.scratch import staged
 
 WINDOW_WORDS = 10
@@ -131,10 +131,6 @@ def remove_contaminated_spans(
         F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0),
         F.array_join(F.transform(kept, lambda position: F.get("pieces", position)), ""),
     )
-    return (
-        keyed_rows(docs)
-        .join(hits, "document", "left")
-        .withColumn("pieces", pieces)
-        .select(F.col("row").withField("text", F.when(is_hit, cleaned).otherwise(text)).alias("row"))
-        .select("row.*")
-    )
+    row = F.col("row").withField("text", F.when(is_hit, cleaned).otherwise(text))
+    joined = keyed_rows(docs).join(hits, "document", "left").withColumn("pieces", pieces)
+    return joined.select(row.alias("row")).select("row.*")

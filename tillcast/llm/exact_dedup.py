@@ -10,15 +10,15 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.documents import BLANKS, document_key, join_evenly, keep_once, whole_text
+from tillcast.llm.documents import document_key, join_evenly, keep_once, whole_text
 from tillcast.session import shuffle_partitions
 from tillcast.sources import filesystem
 from tillcast.sources.scratch import staged
 
 
 def text_digest(text: Column) -> Column:
-    """The SHA-256 of a text without its ASCII white space, as 32 bytes."""
-    return F.unhex(F.sha2(F.regexp_replace(text, f"[{BLANKS}]", ""), 256))
+    """The SHA-256 of a text without blanks and the ASCII codes 9 to 13, as 32 bytes."""
+    return F.unhex(F.sha2(F.regexp_replace(text, r"\s", ""), 256))
 
 
 class DigestIndex:

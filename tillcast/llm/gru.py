@@ -39,7 +39,7 @@ def _read(
 def _backpropagate(
     recurrent: np.ndarray, sequences: np.ndarray, tape: list, by_state: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Carry the gradient of each state back through time, to the table and the recurrent weights."""
+    """Carry each state's gradient back through time, to the table and the recurrent weights."""
     by_input = np.empty((3, *by_state.shape), by_state.dtype)
     by_recurrent, carried = np.zeros_like(recurrent), 0
     transposed = recurrent.transpose(0, 2, 1).copy()

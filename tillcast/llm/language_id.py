@@ -150,4 +150,5 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageI
     if not len(sample):
         return LanguageIdentifier((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    return LanguageIdentifier(tuple(languages), _train(sample["text"].combine_chunks(), labels, training))
+    network = _train(sample["text"].combine_chunks(), labels, training)
+    return LanguageIdentifier(tuple(languages), network)

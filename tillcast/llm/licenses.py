@@ -17,8 +17,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.documents import broadcast_parts, document_key, union_all, whole_text
+from tillcast.llm.documents import broadcast_parts, document_key, whole_text
 from tillcast.llm.license_templates import LICENSE_TEMPLATES
+from tillcast.operators.reshape import union_all
 from tillcast.sources.literals import literal_frame
 from tillcast.sources.scratch import staged
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.apportionment import sainte_lague, water_level
-from tillcast.llm.documents import BLANKS, document_key, keyed_rows, whole_text, with_value
+from tillcast.llm.documents import document_key, keyed_rows, whole_text, with_value
 from tillcast.operators.joins import attach, attach_stats
 from tillcast.operators.ranking import number_rows, running_total
 from tillcast.sources.literals import literal_frame
@@ -28,7 +28,8 @@ from tillcast.sources.scratch import staged
 # Adds a non-negative ``weight`` to a frame of ``source`` and ``source_size``.
 Weights = Callable[[DataFrame], DataFrame]
 
-_WORD = f"[^{BLANKS}]+"
+# In Spark's patterns, white space is just the blank and the ASCII codes 9 to 13.
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weights by the name of the source. A source that is not named gives nothing."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        given = literal_frame(sources.sparkSession, weights.items(), source="string", weight="double")
+        spark = sources.sparkSession
+        given = literal_frame(spark, weights.items(), source="string", weight="double")
         return attach(sources, F.broadcast(given), ["source"]).fillna({"weight": 0.0})
 
     return weigh
@@ -84,9 +86,8 @@ def _source_targets(shards: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     sources = staged(weights(sizes).withColumn("cap", F.col("source_size") * mix.max_repeats))
     (words,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
     target = F.least("cap", F.col("weight") * water_level(sources, mix.budget * words))
-    return sources.select(
-        "source", "source_size", target.alias("target"), (target >= F.col("cap")).alias("everything")
-    )
+    everything = (target >= F.col("cap")).alias("everything")
+    return sources.select("source", "source_size", target.alias("target"), everything)
 
 
 def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
@@ -106,7 +107,7 @@ def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> tuple[Data
     seated = sainte_lague(claims.withColumn("votes", F.col("shard_size")), "shard", ["source"])
     others = shards.where(~contested | (F.col("shard_size") == 0))
     capacity = _div(F.col("shard_size") * mix.max_repeats + block_words - 1, block_words)
-    quota = F.when(F.col("everything"), capacity).otherwise(F.least(capacity, F.zeroifnull("seats")))
+    quota = F.least(capacity, F.when(~F.col("everything"), F.zeroifnull("seats")))
     quotas = seated.unionByName(others, allowMissingColumns=True)
     return quotas.withColumns({"capacity": capacity, "quota": quota}), block_words
 
@@ -132,7 +133,8 @@ def _taken_spans(block_words: int, mix: Mix) -> Column:
         def overlap(block: Column) -> Column:
             first = F.greatest(block * block_words, begin)
             words = F.least((block + 1) * block_words, end) - first
-            return F.struct(copy.alias("copy"), (first - begin).alias("start"), words.alias("words"))
+            start = (first - begin).alias("start")
+            return F.struct(copy.alias("copy"), start, words.alias("words"))
 
         touched = F.sequence(_div(begin, block_words), _div(end - 1, block_words))
         chosen = F.filter(touched, lambda b: _priority(b, block_words, mix) <= F.col("cutoff"))
@@ -142,6 +144,10 @@ def _taken_spans(block_words: int, mix: Mix) -> Column:
     return F.when(F.col("size") > 0, spans).otherwise(F.array())
 
 
+def _taken() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+
+
 def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     """Say for each row, which also needs a ``source``, what the mix takes of it.
 
@@ -169,15 +175,15 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     blocks = F.sequence(F.lit(0).cast("long"), F.col("capacity") - 1)
     priorities = F.sort_array(F.transform(blocks, lambda b: _priority(b, block_words, mix)))
     cutoff = F.when(F.col("quota") > 0, F.get(priorities, (F.col("quota") - 1).cast("int")))
-    choices = staged(quotas.select(*shards.columns, "source_size", "target", cutoff.alias("cutoff")))
+    figures = (*shards.columns, "source_size", "target")
+    choices = staged(quotas.select(*figures, cutoff.alias("cutoff")))
 
-    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
     return (
         attach_stats(placed, choices, ["source", "shard"])
         .withColumn("spans", _taken_spans(block_words, mix))
         .select(
             *("document", "document.doc_id", "source", "shard", "size", "source_size", "target"),
-            taken.alias("taken"),
+            _taken().alias("taken"),
             "spans",
         )
     )
@@ -196,7 +202,6 @@ def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFr
         "copy",
         F.filter("spans", lambda span: span["copy"] == F.col("copy")).alias("spans"),
     )
-    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
 
     def excerpt(words: Column) -> Column:
         parts = F.transform(
@@ -204,8 +209,9 @@ def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFr
         )
         return F.array_join(F.flatten(parts), "")
 
-    words = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{BLANKS}]*"), 0)
-    text = F.when(taken == F.col("size"), F.col("row.text")).otherwise(with_value(words, excerpt))
+    words = F.regexp_extract_all("row.text", F.lit(rf"{_WORD}\s*"), 0)
+    is_whole = _taken() == F.col("size")
+    text = F.when(is_whole, F.col("row.text")).otherwise(with_value(words, excerpt))
     row = F.col("row").withField("text", text).withField("copy", F.col("copy"))
     rows = keyed_rows(docs).dropDuplicates(["document"])
     return rows.join(staged(readings), "document").select(row.alias("row")).select("row.*")

@@ -55,7 +55,7 @@ def _weighted_sets(vectors: pa.StructArray) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per ``band`` and member, if there are several, with the bucket's ``pivot`` and ``size``.
+    """A row per shared ``band`` and member, with the bucket's ``pivot`` and ``size``.
 
     The pivot is the member with the least weight of its own: the likeliest original.
     """
@@ -63,7 +63,8 @@ def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(similarity.bands * similarity.rows, similarity.seed)
         for batch in batches:
-            bands = [sampler.bands(*own, similarity.rows) for own in _weighted_sets(batch["vector"])]
+            sets = _weighted_sets(batch["vector"])
+            bands = [sampler.bands(*weighted_set, similarity.rows) for weighted_set in sets]
             column = pa.array(bands, pa.list_(pa.int64()))
             yield batch.drop_columns("vector").append_column("bands", column)
 
@@ -118,7 +119,7 @@ def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     )
     cell = F.struct(
         (F.col("component") != F.col("home")).alias("outside"),
-        *[F.floor(F.log(_CELL_RATIO, 1 + F.col(name))).alias(name) for name in ("shared", "private")],
+        *[F.floor(F.log(_CELL_RATIO, 1 + F.col(c))).alias(c) for c in ("shared", "private")],
     )
     weights = _weight_range(F.col("shared"), F.col("shared"), F.col("private"))
     split = join_evenly(members.where(~is_pivot), spanning.where("spans"), "band")
@@ -127,12 +128,9 @@ def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The cells ``a`` and ``b`` of a bucket between which a new link may lie."""
-    cells = members.groupBy("band", "cell").agg(
-        F.ceil(F.count("*") / _TILE_NODES).alias("tiles"),
-        _weight_range(F.min("weights.low"), F.max("weights.high"), F.min("weights.private")).alias(
-            "weights"
-        ),
-    )
+    tiles = F.ceil(F.count("*") / _TILE_NODES)
+    weights = _weight_range(F.min("weights.low"), F.max("weights.high"), F.min("weights.private"))
+    cells = members.groupBy("band", "cell").agg(tiles.alias("tiles"), weights.alias("weights"))
     a, b = (cells.select("band", F.struct("cell", "tiles", "weights").alias(end)) for end in "ab")
     once = F.col("a.cell.outside") & (F.col("a.cell") >= F.col("b.cell"))
     possible = _may_match(F.col("a.weights"), F.col("b.weights"), similarity)

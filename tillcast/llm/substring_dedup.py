@@ -17,6 +17,7 @@ text. So the suffixes are partitioned by content first:
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import bwt
 from tillcast.llm.arrays import byte_view, offsets_of, run_starts, scramble, unroll
-from tillcast.llm.documents import document_key, join_evenly, union_all, whole_text, with_value
+from tillcast.llm.documents import document_key, join_evenly, whole_text, with_value
+from tillcast.operators.reshape import union_all
 from tillcast.session import shuffle_partitions
 from tillcast.sources.scratch import staged
 
@@ -56,7 +58,9 @@ def _anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _cut_batch(batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_batch(
+    batch: pa.RecordBatch, min_bytes: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Cut regions into pieces, so that every window of a region is a window of just one piece."""
     data, offsets = byte_view(batch["bytes"])
     view, region_starts = memoryview(data), batch["start"].to_numpy()
@@ -104,7 +108,8 @@ def _cut(regions: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
             yield from _cut_batch(batch, min_bytes, anchor_bytes)
 
     document = regions.schema["document"].dataType.simpleString()
-    schema = f"anchor long, digest long, document {document}, start long, size int, periodic boolean"
+    place = f"document {document}, start long, size int"
+    schema = f"anchor long, digest long, {place}, periodic boolean"
     return regions.select("document", "start", "bytes").mapInArrow(cut, schema)
 
 
@@ -122,7 +127,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("pieces", filled)
 
-    wanted = pieces.groupBy("document").agg(F.collect_set(F.struct(*pieces.columns)).alias("pieces"))
+    wanted = pieces.groupBy("document").agg(F.collect_set(F.struct("*")).alias("pieces"))
     return texts.join(wanted, "document").select(F.inline(with_value(F.col("bytes"), cut_from)))
 
 
@@ -159,7 +164,8 @@ def repeated_spans(
     owners, places = unroll(np.diff(offsets) + 1)
 
     borders = (offsets + np.arange(len(offsets)))[offsets_of(np.bincount(shard_of))]
-    index = bwt.merge([bwt.transform(text[a:b], a) for a, b in zip(borders, borders[1:])], min_bytes)
+    transforms = [bwt.transform(text[start:end], start) for start, end in pairwise(borders)]
+    index = bwt.merge(transforms, min_bytes)
     weights = copies[dealt][owners] * (places + min_bytes <= np.diff(offsets)[owners])
     edges = np.flatnonzero(np.diff(bwt.repeated_starts(index, weights, min_bytes), prepend=False))
     first, last = edges[::2], edges[1::2] - 1
@@ -169,9 +175,10 @@ def repeated_spans(
 def _repeats(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
     """``document``, ``start`` and ``end`` of spans that may overlap and cover just the repeats."""
     pieces = _candidates(texts, min_bytes, max_variants)
+    first_place = F.min(F.struct("document", "start", "size"))
     variants = staged(
         pieces.groupBy("anchor", "digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("document", "start", "size")).alias("one"))
+        .agg(F.count("*").alias("copies"), first_place.alias("one"))
         .select("anchor", "digest", "copies", "one.*")
     )
     (total,) = variants.agg(F.zeroifnull(F.sum("size"))).first()
@@ -185,7 +192,8 @@ def _repeats(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
 
     spans = (
         _with_bytes(variants, texts)
-        .select(F.pmod("anchor", F.lit(buckets)).alias("bucket"), "anchor", "digest", "copies", "bytes")
+        .select("anchor", "digest", "copies", "bytes")
+        .withColumn("bucket", F.pmod("anchor", F.lit(buckets)))
         .groupBy("bucket")
         .applyInArrow(search, "anchor long, digest long, first long, after long")
     )
@@ -202,7 +210,7 @@ def _maximal_spans(repeats: DataFrame) -> DataFrame:
     opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
     closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (F.get(starts, i + 1) > end))
     spans = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    sorted_apart = [F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
+    sorted_apart = [F.sort_array(F.collect_list(c)).alias(f"{c}s") for c in ("start", "end")]
     return repeats.groupBy("document").agg(*sorted_apart).select("document", spans.alias("spans"))
 
 

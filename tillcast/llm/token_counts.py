@@ -34,7 +34,9 @@ Spans = tuple[np.ndarray, np.ndarray]
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge. A longer run of white space is
 # taken in parts, since it would overflow the stack of the matcher.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s"
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s"
+)
 
 _SLICE_BYTES = 1 << 20
 _SCHEMA = (
@@ -101,9 +103,8 @@ def _count_slice(part: pa.RecordBatch, tokenizer: _Tokenizer, rule: Rule) -> pa.
     chosen, overlapped = allocate(tokens, (edges[filled], edges[filled + 1]), rule)
     run_tokens = np.bincount(filled[chosen[chosen >= 0]], minlength=len(runs))
     starts = edges[:-1] - edges[np.arange(len(runs)) - run_places]
-    sections = pa.record_batch(
-        {"name": runs.field("name"), "start": starts, "end": starts + lengths, "n_tokens": run_tokens}
-    ).filter(is_section)
+    figures = {"start": starts, "end": starts + lengths, "n_tokens": run_tokens}
+    sections = pa.record_batch({"name": runs.field("name"), **figures}).filter(is_section)
     section_offsets = offsets_of(np.bincount(run_docs[is_section], minlength=len(part)))
     token_docs = np.repeat(np.arange(len(part)), n_tokens)
     return pa.record_batch(

@@ -118,14 +118,14 @@ def _page_record(page: dict, repeat: int, original: dict | None, date: str) -> b
     if not original:
         return records.encode_record(fields, head + payload)
     page_id, url = original["page_id"], original["url"]
-    reference = {
+    revisit = {
         "WARC-Profile": records.IDENTICAL_PAYLOAD,
         "WARC-Refers-To": records.record_id(page_id, url, page["digest"], 0),
         "WARC-Refers-To-Target-URI": _target_uri(url),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": page_id,
     }
-    return records.encode_record(fields | reference, head)
+    return records.encode_record(fields | revisit, head)
 
 
 def _page_records(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
@@ -251,7 +251,8 @@ def _read_file(uri: str, entry: dict) -> Iterator[dict]:
                 "file": entry["file"],
             }
     if found != entry["records"]:
-        raise records.DamagedArchiveError(f"{entry['file']} has {found} of {entry['records']} pages")
+        complaint = f"{entry['file']} has {found} of {entry['records']} pages"
+        raise records.DamagedArchiveError(complaint)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
