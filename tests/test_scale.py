@@ -140,8 +140,8 @@ def test_statistics_are_broadcast_up_to_a_checked_size_and_salted_beyond(facts,
     configure(NO_BROADCAST)
     stats = facts.groupBy("key").count()
     few, many = (attach_stats(facts, stats, ["key"], max_rows) for max_rows in (1001, 1000))
-    assert "BroadcastHashJoin" in plan_of(few)
-    assert "BroadcastHashJoin" not in plan_of(many) and "_salt" in plan_of(many)
+    assert re.search("BroadcastHashJoin.*_their_key", plan_of(few))
+    assert re.search("SortMergeJoin.*_salt.*_their_key", plan_of(many))
     assert few.exceptAll(many).union(many.exceptAll(few)).isEmpty()
 
 
