@@ -93,7 +93,9 @@ def _source_targets(shards: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
 def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
     """The shards with their source's figures and their ``quota`` of blocks, and a block's words."""
     contested = ~F.col("everything") & (F.col("target") > 0)
-    smallest, total = targets.where(contested).agg(F.min("target"), F.sum("target")).first()
+    # A sum of doubles would depend on their order, and might round to another number of blocks.
+    exact_sum = F.sum(F.col("target").cast("decimal(28,6)"))
+    smallest, total = targets.where(contested).agg(F.min("target"), exact_sum).first()
     finest = max(1, int(smallest // mix.min_blocks)) if total else mix.block_words
     block_words = min(mix.block_words, finest)
 
