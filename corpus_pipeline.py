@@ -5,6 +5,8 @@ holds ``labels`` and ``benchmark``. All but the last return their input's column
 texts, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillcast.llm.mixing import mix_documents
 from tillcast.llm.near_dedup import drop_near_duplicates
 from tillcast.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, read_table
 from tillcast.llm.toxicity import fit_toxicity
+from tillcast.session import build_session
 from tillcast.sources.scratch import fresh_folder, staged
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mixed corpus, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
