@@ -66,6 +66,17 @@ def test_daily_sales_resume_after_a_stop(spark, awkward_dir, tmp_path, deliver):
     assert_matches_sql(output_table(spark, tmp_path).read(), awkward_dir, sql)
 
 
+def test_lines_wait_for_their_orders_and_products(spark, awkward_dir, tmp_path, deliver):
+    tables, inbox = awkward_tables.build(), tmp_path / "order_items"
+    early = tables | {name: tables[name][::2] for name in ("shop_orders", "products")}
+    for part, known in enumerate([early, tables]):
+        data_dir = awkward_tables.write(tmp_path / "known", known)
+        deliver("order_items", part)
+        daily_sales.start_daily_sales(spark, inbox, data_dir, tmp_path, OPTIONS).awaitTermination()
+    sql = equivalent_sql(daily_sales.stream_daily_sales)
+    assert_matches_sql(output_table(spark, tmp_path).read(), awkward_dir, sql)
+
+
 def test_a_replayed_batch_still_advances_the_state(spark, awkward_dir, tmp_path, deliver):
     def run():
         inbox = tmp_path / "daily_ledger"

@@ -1,15 +1,17 @@
 """Daily net sales per region and category, kept up to date as order lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.columns import filled
-from tillcast.operators import sales, star
-from tillcast.skew import HotKeys
+from tillcast.operators import sales
+from tillcast.skew import HotKeys, join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import StoredTable
+from tillcast.sources.scratch import fresh_folder, materialize
 from tillcast.streaming.replay import replay
 from tillcast.streaming.runtime import (
     StreamOptions,
@@ -22,12 +24,19 @@ from tillcast.streaming.runtime import (
 _KEYS = ("order_date", "region", "category")
 
 
-def _order_places(catalog: Catalog) -> DataFrame:
-    """Each order's date and region, written once so that no batch has to derive them again."""
-    located = star.orders_with_geography(catalog.distinct("shop_orders"), catalog.raw("zip_areas"))
-    places = located.select("order_id", "order_date", "region")
-    table = StoredTable(catalog.spark, fresh_folder(catalog.spark, "order-places"))
-    return table.replace(places.where(filled(*places.columns))).read()
+def _totals_and_waiting(data_dir: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals of the lines whose order and product are known by now, and the other lines."""
+    catalog = Catalog(lines.sparkSession, data_dir)
+    products = catalog.distinct("products").select("product_id", "category")
+    orders = catalog.distinct("shop_orders").select("order_id", "order_date", "zip")
+    hot_keys, joined = HotKeys(lines, ["order_id", "product_id"]), lines
+    for key, lookup in (("product_id", products), ("order_id", orders)):
+        joined = hot_keys.join(joined, lookup.withColumn(f"has_{key}", F.lit(True)), [key], "left")
+    joined = materialize(joined)
+    placed = join_lookup(joined, catalog.raw("zip_areas").select("zip", "region"), "zip")
+    totals = sales.line_totals(placed.where(filled(*_KEYS)), *_KEYS)
+    waiting = joined.where(~filled("has_product_id", "has_order_id")).select(lines.columns)
+    return totals.select(*_KEYS, "line_count", "units", "net_sales"), waiting
 
 
 def start_daily_sales(
@@ -39,18 +48,10 @@ def start_daily_sales(
 ) -> StreamingQuery:
     """Upsert the totals that each delivery of lines changes. A late line counts on its order's day.
 
-    Orders, products and zip codes are taken from ``data_dir`` as they are at the start.
+    Each batch sees the orders, products and zip codes that ``data_dir`` holds by then. A line that
+    comes before its order or its product waits, and counts in the first batch after they are there.
     """
-    catalog = Catalog(spark, data_dir)
-    categories = star.product_categories(catalog.distinct("products"))
-    places = _order_places(catalog)
-
-    def totals(lines: DataFrame) -> DataFrame:
-        hot_keys = HotKeys(lines, ["order_id", "product_id"])
-        with_category = hot_keys.join(lines, categories, ["product_id"])
-        placed = hot_keys.join(with_category, places, ["order_id"])
-        return sales.line_totals(placed, *_KEYS).select(*_KEYS, "line_count", "units", "net_sales")
-
+    totals = partial(_totals_and_waiting, data_dir)
     lines = first_arrivals(sales.valued_lines(read_inbox(spark, inbox, "order_items", options)))
     return keep_summed(lines, totals, _KEYS, "order_date", output_dir, options)
 

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillcast.session import temporary_settings
 from tillcast.sources import filesystem
@@ -137,29 +136,13 @@ def keep_upserted(
     return start(spark, writer, output_dir, options)
 
 
-def _keep_added(
-    rows: DataFrame,
-    totals_of: Callable[[DataFrame, int], DataFrame],
-    schema: StructType,
-    keys: Sequence[str],
-    date: str,
-    output_dir: str,
-    options: StreamOptions,
-) -> StreamingQuery:
-    spark = rows.sparkSession
-    output_table(spark, output_dir).create_if_missing(schema, date)
-    sums = {name: F.sum for name in schema.names if name not in keys}
-
-    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        table.accumulate(totals_of(batch, notes["batch_id"]), keys, sums, notes)
-
-    writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
-    return start(spark, writer, output_dir, options)
+def _add_sums(table: StoredTable, sums: DataFrame, keys: Sequence[str], notes: Notes) -> None:
+    table.accumulate(sums, keys, {name: F.sum for name in sums.columns if name not in keys}, notes)
 
 
 def keep_summed(
     rows: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     keys: Sequence[str],
     date: str,
     output_dir: str,
@@ -167,15 +150,24 @@ def keep_summed(
 ) -> StreamingQuery:
     """Start a stream that adds the sums per key of each batch of new rows to its table.
 
-    ``summarize`` runs as a batch query, so it may salt the hot keys of its joins.
+    ``summarize`` runs as a batch query, so it may salt the hot keys of its joins. It returns the
+    sums, and the rows that can't be counted yet; it gets those again with the next batch.
     """
+    spark = rows.sparkSession
+    no_sums, _ = summarize(empty_frame(spark, rows.schema))
+    output_table(spark, output_dir).create_if_missing(no_sums.schema, date)
 
-    def totals_of(batch: DataFrame, _: int) -> DataFrame:
+    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        if earlier := table.notes().get("waiting"):
+            batch = batch.unionByName(batch.sparkSession.read.parquet(child(output_dir, earlier)))
         # Reading a batch advances the stream's state, so it is read exactly once, and in full.
-        return summarize(materialize(batch))
+        sums, waiting = summarize(materialize(batch))
+        folder = child("waiting", uuid4().hex)
+        waiting.write.parquet(child(output_dir, folder))
+        _add_sums(table, sums, keys, {**notes, "waiting": folder})
 
-    schema = summarize(empty_frame(rows.sparkSession, rows.schema)).schema
-    return _keep_added(rows, totals_of, schema, keys, date, output_dir, options)
+    writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
+    return start(spark, writer, output_dir, options)
 
 
 def keep_summed_with_history(
@@ -186,24 +178,26 @@ def keep_summed_with_history(
     output_dir: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """``keep_summed``, where ``summarize`` gets the new rows and also those of all earlier batches.
+    """Start a stream that adds up what ``summarize`` makes of the new and of all earlier rows.
 
     Each row is kept once, as Parquet in the folder ``history``.
     """
-    history = child(output_dir, "history")
+    spark, history = rows.sparkSession, child(output_dir, "history")
+    nothing = empty_frame(spark, rows.schema)
+    output_table(spark, output_dir).create_if_missing(summarize(nothing, nothing).schema, date)
 
-    def totals_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark, folder = batch.sparkSession, child(history, f"batch={batch_id}")
+    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
+        folder = child(history, f"batch={notes['batch_id']}")
         if filesystem.exists(spark, folder):
             _read_through(batch)
         else:
             draft = child(history, "_drafts", uuid4().hex)
             batch.write.parquet(draft)
             filesystem.publish(spark, draft, folder)
-        stored = spark.read.schema(batch.schema).parquet(history)
-        new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
-        return summarize(stored.where(new).drop("batch"), stored.where(earlier).drop("batch"))
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(history)
+        is_new = F.col("batch") == notes["batch_id"]
+        sums = summarize(stored.where(is_new).drop("batch"), stored.where(~is_new).drop("batch"))
+        _add_sums(table, sums, keys, notes)
 
-    nothing = empty_frame(rows.sparkSession, rows.schema)
-    schema = summarize(nothing, nothing).schema
-    return _keep_added(rows, totals_of, schema, keys, date, output_dir, options)
+    writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
+    return start(spark, writer, output_dir, options)
