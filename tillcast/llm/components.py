@@ -13,7 +13,7 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
         joined = hot_keys.join(rows, lookup, [column], "left")
-        rows = joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+        rows = joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
     return rows
 
 
