@@ -16,18 +16,23 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
-def record_checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
-    """A list that receives every frame that is checkpointed during the test."""
-    frames, checkpoint = [], ClassicDataFrame.checkpoint
+def record_frames(monkeypatch: pytest.MonkeyPatch, action: str) -> list[DataFrame]:
+    """A list that receives every frame on which the method ``action`` is called during the test."""
+    frames, run = [], getattr(ClassicDataFrame, action)
 
-    def recording(df: DataFrame, eager: bool = True) -> DataFrame:
+    def recording(df: DataFrame, *arguments):
         frames.append(df)
-        return checkpoint(df, eager)
+        return run(df, *arguments)
 
-    monkeypatch.setattr(ClassicDataFrame, "checkpoint", recording)
+    monkeypatch.setattr(ClassicDataFrame, action, recording)
     return frames
 
 
+def record_checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that receives every frame that is checkpointed during the test."""
+    return record_frames(monkeypatch, "checkpoint")
+
+
 def unscalable_steps(plan: str) -> list[str]:
     """All-pairs joins, row-by-row Python, and windows that gather their input in one task."""
     sorting = r"(?:.*(?:Sort|ShuffleQueryStage).*\n)*"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
-from tests.plans import plan_of, record_checkpoints
+from tests.plans import plan_of, record_checkpoints, record_frames
 from tests.stops import losing_shuffles
 from tillcast.operators.joins import attach_stats
 from tillcast.plans.ledger import seasonality_index
@@ -102,9 +102,9 @@ def test_the_star_reads_whole_lines_once_and_their_keys_once(
     spark, skewed_dir, configure, monkeypatch
 ):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    checkpointed = record_checkpoints(monkeypatch)
+    checkpointed, collected = record_checkpoints(monkeypatch), record_frames(monkeypatch, "collect")
     result = all_reports()["monthly_sales_by_region"](spark, skewed_dir)
-    plans = "".join(map(plan_of, (*checkpointed, result)))
+    plans = "".join(map(plan_of, (*checkpointed, *collected, result)))
     scans = re.findall(r"FileScan parquet \[(order_id#\w+,product_id[^]]*)", plans)
     assert sorted(len(columns.split(",")) for columns in scans) == [2, 7]
 

@@ -7,7 +7,7 @@ settings. There are fewer such keys than partitions, which bounds what is collec
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import named
 from tillcast.session import shuffle_partitions
 from tillcast.sources.literals import literal_frame
-from tillcast.sources.scratch import materialize
+
+# The columns that a join matches on.
+Key = tuple[str, ...]
 
 SALT = "_salt"
 
@@ -27,20 +29,17 @@ MIN_SAMPLED_ROWS = 100
 PIECES_PER_PARTITION = 4
 
 
-def _salt_counts(sample: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key, with the number of pieces that its rows should be cut into."""
+def _salt_counts(sample: DataFrame, keys: Sequence[Key]) -> dict[Key, list[tuple[int, int]]]:
+    """For each key, the hash of every hot value and the number of pieces to cut its rows into."""
     partitions, rows = shuffle_partitions(sample.sparkSession), F.col("count")
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    average = counts.agg(F.sum(rows) / partitions).scalar()
-    loads = counts.where(rows >= MIN_SAMPLED_ROWS).select("key", (rows / average).alias("load"))
-    hot = loads.where(F.col("load") > 1).select("key", F.ceil(F.col("load") * PIECES_PER_PARTITION))
-    return [tuple(row) for row in hot.collect()]
-
-
-def partition_if_even(df: DataFrame, key: str) -> DataFrame:
-    """Partition the rows by ``key``, unless a scan of that one column finds a hot value."""
-    sample = df.select(key).sample(1 / SAMPLE_STEP, seed=0)
-    return df if _salt_counts(sample, [key]) else df.repartition(key)
+    hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "hash")
+    counts = sample.select(hashes).groupBy("key", "hash").count()
+    average = counts.agg(F.sum(rows) / (partitions * len(keys))).scalar()
+    loads = counts.where(rows >= MIN_SAMPLED_ROWS).withColumn("load", rows / average)
+    found = {key: [] for key in keys}
+    for hot in loads.where(F.col("load") > 1).collect():
+        found[keys[hot.key]].append((hot.hash, ceil(hot.load * PIECES_PER_PARTITION)))
+    return found
 
 
 def _can_be_broadcast(lookup: DataFrame) -> bool:
@@ -63,17 +62,20 @@ class HotKeys:
     def __init__(
         self, table: DataFrame, columns: Sequence[str], sample_step: int = SAMPLE_STEP
     ) -> None:
-        self._keys, self._step = table.select(*columns), sample_step
+        self._sample = table.select(*columns)
+        if sample_step > 1:
+            self._sample = self._sample.sample(1 / sample_step, seed=0)
+        self._found: dict[Key, list[tuple[int, int]]] = {}
 
-    @cached_property
-    def _sample(self) -> DataFrame:
-        if self._step == 1:
-            return self._keys
-        return materialize(self._keys.sample(1 / self._step, seed=0))
+    def _hot_values(self, key: Key) -> list[tuple[int, int]]:
+        if key not in self._found:
+            each_column = [(column,) for column in self._sample.columns]
+            self._found |= _salt_counts(self._sample, each_column if len(key) == 1 else [key])
+        return self._found[key]
 
     def partition_if_even(self, rows: DataFrame, key: str) -> DataFrame:
         """Partition the rows by ``key``, unless it has a hot value."""
-        return rows if _salt_counts(self._sample, [key]) else rows.repartition(key)
+        return rows if self._hot_values((key,)) else rows.repartition(key)
 
     def balance(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
@@ -85,11 +87,11 @@ class HotKeys:
         """
         if _can_be_broadcast(lookup):
             return rows, F.broadcast(lookup), list(keys)
-        counts = _salt_counts(self._sample, keys)
+        counts = self._hot_values(tuple(keys))
         if not counts:
             return rows, lookup, list(keys)
         hot = F.broadcast(literal_frame(rows.sparkSession, counts, _hot="long", _salts="int"))
-        key_hash = F.xxhash64(*[F.col(k).try_cast(self._keys.schema[k].dataType) for k in keys])
+        key_hash = F.xxhash64(*[F.col(k).try_cast(self._sample.schema[k].dataType) for k in keys])
         salts = F.col("_salts")
         own_salt = F.when(salts > 1, F.pmod(F.hash(*map(named, rows.columns)), salts)).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
@@ -107,6 +109,11 @@ class HotKeys:
         return left.join(right, on, how).drop(SALT)
 
 
+def partition_if_even(df: DataFrame, key: str) -> DataFrame:
+    """Partition the rows by ``key``, unless a scan of that one column finds a hot value."""
+    return HotKeys(df, [key]).partition_if_even(df, key)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
