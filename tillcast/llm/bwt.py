@@ -18,6 +18,8 @@ from tillcast.llm.arrays import has_equal_neighbour, offsets_of, run_starts
 # Two ranks and a position are packed into one 64-bit sort key.
 _BITS = 21
 MAX_SHARD_SYMBOLS = 1 << _BITS
+# The first key holds this many symbols instead of two ranks.
+_LEAD, _SYMBOL_BITS = 4, 9
 
 
 @dataclass(frozen=True)
@@ -31,30 +33,53 @@ class Transform:
 
 def _run_heads(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Of rising values, the one at the start of each element's run."""
-    return np.maximum.accumulate(values * starts)
+    heads = values * starts
+    return np.maximum.accumulate(heads, out=heads)
+
+
+def _leading_symbols(text: np.ndarray) -> np.ndarray:
+    """Each suffix's first symbols as one number, with zeros from its terminator on."""
+    padded, keys = np.pad(text, (0, _LEAD)), text.astype(np.int64)
+    following = text
+    for offset in range(1, _LEAD):
+        following = padded[offset : offset + len(text)] * (following != 0)
+        keys <<= _SYMBOL_BITS
+        keys |= following
+    return keys
 
 
 def transform(text: np.ndarray, first_position: int = 0) -> Transform:
     """The transform of one shard, by prefix doubling. Its positions count from the given one."""
     if len(text) >= MAX_SHARD_SYMBOLS:
         raise ValueError(f"a shard must have fewer than {MAX_SHARD_SYMBOLS} symbols")
-    order, tied = np.arange(len(text)), np.arange(len(text))
-    keys = np.where(text == 0, order, text + np.int64(len(text)))
-    rank, ranks_by_level = np.empty_like(order), []
+    tied = suffixes = np.arange(len(text))
+    order, rank, levels = np.empty_like(tied), np.empty_like(tied), []
+    keys, reach = _leading_symbols(text), _LEAD
     while len(tied):
-        packed = np.sort(keys << _BITS | order[tied])
-        suffixes, starts = packed & (MAX_SHARD_SYMBOLS - 1), run_starts(packed >> _BITS)
+        packed = np.sort(keys << _BITS | suffixes)
+        suffixes, keys = packed & (MAX_SHARD_SYMBOLS - 1), packed >> _BITS
+        starts = run_starts(keys)
+        if not levels:
+            starts |= keys & ((1 << _SYMBOL_BITS) - 1) == 0
         order[tied], rank[suffixes] = suffixes, _run_heads(starts, tied)
+        levels.append((reach, rank.astype(np.int32), tied.compress(~starts)))
         still = np.flatnonzero(has_equal_neighbour(starts))
-        tied, suffixes = tied[still], suffixes[still]
-        keys = rank[suffixes] << _BITS | rank[suffixes + (1 << len(ranks_by_level))]
-        ranks_by_level.append(rank.astype(np.int32))
+        tied, suffixes = tied.take(still), suffixes.take(still)
+        keys, reach = rank.take(suffixes) << _BITS | rank.take(suffixes + reach), 2 * reach
 
-    # At level k, equal ranks mean that 2^k symbols agree. The last level has no equal ranks.
+    # Equal ranks at a level mean that as many symbols agree as the level reaches.
     lcp = np.zeros_like(order)
-    for level, ranks in reversed(list(enumerate(ranks_by_level[:-1]))):
-        lcp[1:] += (ranks[order[1:] + lcp[1:]] == ranks[order[:-1] + lcp[1:]]) * (1 << level)
-    return Transform(text[order - 1], lcp, order + first_position)
+    for reach, ranks, rows in reversed(levels):
+        known = lcp.take(rows)
+        agree = ranks.take(order.take(rows) + known) == ranks.take(order.take(rows - 1) + known)
+        lcp[rows] = known + agree * reach
+    here, before, agree = order[1:] + lcp[1:], order[:-1] + lcp[1:], True
+    for offset in range(_LEAD - 1):
+        ahead = np.pad(text, (0, offset))[offset:]
+        symbols = ahead.take(here)
+        agree &= (symbols == ahead.take(before)) & (symbols != 0)
+        lcp[1:] += agree
+    return Transform(text.take(order - 1), lcp, order + first_position)
 
 
 def _last_to_first(shards: Sequence[Transform], offsets: np.ndarray) -> np.ndarray:
@@ -66,6 +91,18 @@ def _last_to_first(shards: Sequence[Transform], offsets: np.ndarray) -> np.ndarr
     return longer
 
 
+def _interleave(block_of: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The row at each place: every block is filled shard by shard, in each shard's own order."""
+    rows = np.arange(len(block_of))
+    interleave, next_free = np.empty_like(rows), rows.copy()
+    for own in map(slice, offsets, offsets[1:]):
+        blocks = block_of[own]
+        places = next_free[blocks] + rows[own] - _run_heads(run_starts(blocks), rows[own])
+        interleave[places] = rows[own]
+        np.add.at(next_free, blocks, 1)
+    return interleave
+
+
 def merge(shards: Sequence[Transform], depth: int) -> Transform:
     """The transform of all the shards' strings, ordered by ``depth`` symbols, ``lcp`` up to that.
 
@@ -76,38 +113,40 @@ def merge(shards: Sequence[Transform], depth: int) -> Transform:
     """
     offsets = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
-    shard_of = np.repeat(np.arange(len(shards), dtype=np.int32), np.diff(offsets))
+    shard_of = np.repeat(np.arange(len(shards), dtype=np.uint16), np.diff(offsets))
     longer = _last_to_first(shards, offsets)
 
-    by_symbol = np.argsort(symbols, kind="stable")
-    interleave = longer[by_symbol]
-    starts = run_starts(symbols[by_symbol]) | (symbols[by_symbol] == 0)
+    by_symbol = symbols.argsort(kind="stable")
+    rows, first_symbols = longer[by_symbol], symbols[by_symbol]
+    starts = run_starts(first_symbols) | (first_symbols == 0)
     lcp = np.where(starts, 0, depth)
     # A block is named by the place of its first row in the interleave.
-    block_of = np.empty_like(interleave)
-    block_of[interleave] = blocks = _run_heads(starts, np.arange(len(interleave)))
+    counting, block_of = np.arange(len(rows)), np.empty_like(rows)
+    block_of[rows] = blocks = _run_heads(starts, counting)
 
-    rows = interleave.copy()
     for agreed in range(1, depth):
         before = symbols[rows]
-        dealt = np.argsort(before, kind="stable")[np.count_nonzero(before == 0) :]
+        dealt = before.argsort(kind="stable")[len(before) - np.count_nonzero(before) :]
         if not len(dealt):
             break
-        rows, index = longer[rows[dealt]], np.arange(len(dealt))
-        old_blocks = block_of[rows]
-        old_starts = run_starts(old_blocks)
+        rows, index = longer[rows][dealt], counting[: len(dealt)]
+        places = block_of[rows]
+        old_starts = run_starts(places)
         old_heads = _run_heads(old_starts, index)
-        places = old_blocks + (index - old_heads)
-        splits = run_starts(blocks[dealt]) & ~old_starts
-        interleave[places], lcp[places[splits]] = rows, agreed
-        block_of[rows] = blocks = _run_heads(old_starts | splits, places)
+        places += index
+        places -= old_heads
+        starts = run_starts(blocks[dealt]) | old_starts
+        (splits,) = (starts > old_starts).nonzero()
+        lcp[places[splits]] = agreed
+        block_of[rows] = blocks = _run_heads(starts, places)
 
         has_split, is_mixed = np.zeros((2, len(rows)), bool)
         has_split[old_heads[splits]] = True
-        is_mixed[old_heads[run_starts(shard_of[rows]) & ~old_starts]] = True
-        active = np.flatnonzero((has_split & is_mixed)[old_heads])
+        is_mixed[old_heads[(run_starts(shard_of[rows]) > old_starts).nonzero()]] = True
+        active = (has_split & is_mixed)[old_heads].nonzero()
         rows, blocks = rows[active], blocks[active]
 
+    interleave = _interleave(block_of, offsets)
     # Neighbours from one shard were neighbours there too.
     own_lcp = np.minimum(np.concatenate([shard.lcp for shard in shards]), depth)[interleave]
     lcp = np.where(run_starts(shard_of[interleave]), lcp, own_lcp)

@@ -40,7 +40,7 @@ _MAX_WINDOWS_PER_PIECE = 256
 # Sizes that keep NumPy's arrays near the processor's cache.
 _WINDOWS_PER_STEP = 1 << 15
 _SHARD_BYTES = 1 << 15
-_BUCKET_BYTES = 1 << 17
+_BUCKET_BYTES = 1 << 16
 
 
 def _anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
