@@ -7,7 +7,6 @@ Jaccard similarity to every other text as it was.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +75,7 @@ def _pack(part: pa.RecordBatch, shingle_words: int, buckets: int) -> pa.RecordBa
     order = np.argsort(homes << _ROW_BITS | rows)
     used, sizes = np.unique(homes, return_counts=True)
     lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v[order]) for k, v in columns.items()}
-    return pa.record_batch({"bucket": used, **lists})
+    return pa.record_batch({"bucket": used.astype(np.int32), **lists})
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
@@ -89,15 +88,18 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
 
 def _shared_postings(texts: DataFrame, shingle_words: int, text_bytes: int) -> DataFrame:
     """``node``, ``shingle`` and ``tf`` for the shingles of several texts, and each text's sum."""
-    buckets = max(ceil(text_bytes / _BUCKET_BYTES), 4 * shuffle_partitions(texts.sparkSession))
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = partitions * (1 + text_bytes // (_BUCKET_BYTES * partitions))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, _SLICE_BYTES, 1 << _ROW_BITS):
             yield _pack(part, shingle_words, buckets)
 
     lists = "shingle array<long>, tf array<double>, known array<boolean>, node array<long>"
-    packed = texts.select("node", "text").mapInArrow(pack, f"bucket long, {lists}")
-    return packed.groupBy("bucket").applyInArrow(_keep_shared, "node long, shingle long, tf double")
+    packed = texts.select("node", "text").mapInArrow(pack, f"bucket int, {lists}")
+    # Dealt out in turn. Hashing the buckets would give some tasks several times the mean.
+    dealt = packed.repartitionById(partitions, F.col("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(_keep_shared, "node long, shingle long, tf double")
 
 
 def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
