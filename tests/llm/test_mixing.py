@@ -5,11 +5,11 @@ from fractions import Fraction
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tillcast.llm.apportionment import sainte_lague
+from tillcast.llm.documents import document_key
 from tillcast.llm.mixing import Mix, cyclic_weights, mix_documents, named_weights, plan_mix
 
 SCHEMA = "doc_id long, text string, source string"
@@ -89,7 +89,7 @@ def test_the_plan_does_not_depend_on_order_or_partitions(spark, plan, many_parti
 
 def test_the_mixed_corpus_holds_the_planned_words(spark, plan):
     docs = documents(spark, ROWS, SCHEMA)
-    keyed = docs.select(F.struct("doc_id", F.hash("text")), "text").collect()
+    keyed = docs.select(document_key(), "text").collect()
     texts, expected = {tuple(key): text for key, text in keyed}, Counter()
     for row in plan:
         readings = defaultdict(list)
@@ -107,3 +107,9 @@ def test_a_budget_beyond_the_named_sources_takes_them_whole(spark):
     planned = plan_mix(docs, named_weights({"x": 1, None: 3}), Mix(budget=9, max_repeats=3))
     expected = [(1, 6.0, 6), (2, 3.0, 3), (3, 0.0, 0)]
     assert_rows(planned.select("doc_id", "target", "taken"), expected)
+
+
+def test_a_document_of_several_sources_is_taken_under_each_name(spark):
+    rows = [(1, "a b", source) for source in ("unnamed", "x", "x", None)]
+    mixed = mix_documents(documents(spark, rows, SCHEMA), named_weights({"x": 1, None: 1}))
+    assert_rows(mixed.select("doc_id", "text", "source"), rows[1:])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.apportionment import sainte_lague, water_level
-from tillcast.llm.documents import document_key, keyed_rows, whole_text, with_value
+from tillcast.llm.documents import document_key, join_evenly, keyed_rows, whole_text, with_value
 from tillcast.operators.joins import attach, attach_stats
 from tillcast.operators.ranking import number_rows, running_total
 from tillcast.sources.literals import literal_frame
@@ -162,9 +162,11 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     of ``copy`` (the reading, from 0), ``start`` (a word position, from 0) and ``words``.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
-    sizes = staged(docs.select(document_key(), F.col("source").cast("string"), size))
-    drawn = sizes.withColumn("draw", F.xxhash64(F.lit(mix.seed), "document"))
-    lined_up = running_total(drawn, "size", ["draw", "document"], ["source"])
+    sizes = docs.select(document_key(), F.col("source").cast("string"), size)
+    # The number orders only repeats of one row, and lets a flood of them span several tasks.
+    numbered = staged(sizes.withColumn("number", F.monotonically_increasing_id()))
+    drawn = numbered.withColumn("draw", F.xxhash64(F.lit(mix.seed), "document"))
+    lined_up = running_total(drawn, "size", ["draw", "document", "number"], ["source"])
     shard = _div(F.col("preceding"), mix.shard_words).alias("shard")
     placed = staged(lined_up.select(*sizes.columns, "preceding", shard))
     shards = staged(
@@ -195,11 +197,13 @@ def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFr
     """The mixed corpus: one row for each reading in which ``plan_mix`` takes words of a row.
 
     ``text`` is unchanged if all its words are taken, and otherwise holds the taken ones, each with
-    the white space after it. ``copy`` numbers the reading and replaces a column of that name.
+    the white space after it. ``copy`` numbers the reading and replaces a column of that name. A
+    document that several sources hold is taken from each under that source's name.
     """
     plan = plan_mix(docs, weights, mix)
+    holding = F.struct("document", "source").alias("holding")
     readings = plan.withColumn("copy", F.explode(F.array_distinct("spans.copy"))).select(
-        "document",
+        holding,
         "size",
         "copy",
         F.filter("spans", lambda span: span["copy"] == F.col("copy")).alias("spans"),
@@ -215,5 +219,6 @@ def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFr
     is_whole = _taken() == F.col("size")
     text = F.when(is_whole, F.col("row.text")).otherwise(with_value(words, excerpt))
     row = F.col("row").withField("text", text).withField("copy", F.col("copy"))
-    rows = keyed_rows(docs).dropDuplicates(["document"])
-    return rows.join(staged(readings), "document").select(row.alias("row")).select("row.*")
+    sourced = keyed_rows(docs).withColumn("source", F.col("row.source").cast("string"))
+    rows = sourced.select(holding, "row").dropDuplicates(["holding"])
+    return join_evenly(staged(readings), rows, "holding").select(row.alias("row")).select("row.*")
