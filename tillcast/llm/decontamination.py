@@ -18,6 +18,7 @@ from tillcast.llm.documents import (
     join_evenly,
     keyed_rows,
     whole_text,
+    with_findings,
 )
 from tillcast.operators.reshape import union_all
 from tillcast.sources.scratch import staged
@@ -96,14 +97,10 @@ def find_contamination(
     """
     hits = _verified_hits(docs, benchmark, window_words, max_broadcast_hashes)
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    return (
-        docs.select(document_key(), n_words.alias("n_words"))
-        .join(hits, "document", "left")
-        .select(
-            "document.doc_id",
-            "n_words",
-            *[F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items")],
-        )
+    return with_findings(docs.select(document_key(), n_words.alias("n_words")), hits).select(
+        "document.doc_id",
+        "n_words",
+        *[F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items")],
     )
 
 

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.skew import join_lookup
+from tillcast.skew import HotKeys
+from tillcast.sources.scratch import staged
 
 
 def long_id() -> Column:
@@ -25,8 +26,8 @@ def valid_text() -> Column:
 
 
 def document_key() -> Column:
-    """A small ``document`` column that tells documents apart, also under null or reused ids."""
-    return F.struct(long_id(), F.hash("text").alias("text_hash")).alias("document")
+    """A small ``document`` column. Under null or reused ids, 64 bits of hash tell texts apart."""
+    return F.struct(long_id(), F.xxhash64("text").alias("text_hash")).alias("document")
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -40,14 +41,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``document`` of ``kept``."""
-    rows = keyed_rows(docs).join(kept.select("document"), "document", "left_semi")
-    return rows.dropDuplicates(["document"]).select("row.*")
+    """One row of ``docs`` for each ``document`` of ``kept``. Repeats go before the shuffle."""
+    rows = keyed_rows(docs).dropDuplicates(["document"])
+    return rows.join(kept.select("document"), "document", "left_semi").select("row.*")
 
 
 def join_evenly(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join stored ``rows`` to a lookup, splitting every key that outweighs an average partition."""
-    return join_lookup(rows, lookup, *keys, how=how, sample_step=1)
+    # A salt is a hash of the row, so repeated rows need something that tells them apart.
+    told_apart = rows.withColumn("_origin", F.spark_partition_id())
+    return HotKeys(rows, keys, sample_step=1).join(told_apart, lookup, keys, how).drop("_origin")
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Narrow ``rows``, each with the findings about its ``document`` or with nulls."""
+    return join_evenly(staged(rows), staged(findings), "document", how="left")
 
 
 def broadcast_parts(table: DataFrame, hashed: str, max_rows: int) -> list[DataFrame]:

@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.documents import broadcast_parts, document_key, whole_text
+from tillcast.llm.documents import broadcast_parts, document_key, whole_text, with_findings
 from tillcast.llm.license_templates import LICENSE_TEMPLATES
 from tillcast.operators.reshape import union_all
 from tillcast.sources.literals import literal_frame
@@ -158,5 +158,5 @@ def scan_licenses(
         .agg(F.collect_set("license").alias("licenses"), F.min(precedence).alias("best"))
     )
     licenses = F.sort_array(F.coalesce("licenses", F.array())).alias("licenses")
-    found = docs.select(document_key()).join(matches, "document", "left")
+    found = with_findings(docs.select(document_key()), matches)
     return found.select("document.doc_id", licenses, "best.license", "best.containment")
