@@ -95,6 +95,19 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, configure)
     assert_matches_brute_force(result, rows, 40)
 
 
+def test_a_flood_of_one_row_is_not_paired_with_itself(spark):
+    rows = [*[(None, prose(80, "flood"))] * 20_000, (1, prose(80, "apart"))]
+    assert_matches_brute_force(remove_repeats(documents(spark, rows)), rows, 200)
+
+
+def test_a_repeated_row_under_crowded_anchors_still_repeats(spark):
+    line = prose(4, "line")
+    rows = [(n, f"{prose(2, n)} {line} {prose(2, -n)}") for n in range(40)]
+    rows += [rows[3], *[rows[7]] * 5]
+    result = remove_repeats(documents(spark, rows), min_bytes=40, max_variants=1)
+    assert_matches_brute_force(result, rows, 40)
+
+
 def test_a_realistic_corpus(spark, corpus_dir):
     result = remove_repeats(read_table(spark, corpus_dir, "documents"))
     assert_matches_brute_force(result, query(corpus_dir, "SELECT doc_id, text FROM documents"), 200)

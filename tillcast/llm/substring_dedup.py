@@ -118,7 +118,7 @@ def _substring(data: Column, start: Column, end: Column) -> Column:
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each piece's ``bytes``. A text meets all its pieces in one row."""
+    """Add each piece's ``bytes``. A text meets all its pieces in one row, and only once."""
 
     def cut_from(text: Column) -> Column:
         def filled(piece: Column) -> Column:
@@ -128,7 +128,15 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("pieces", filled)
 
     wanted = pieces.groupBy("document").agg(F.collect_set(F.struct("*")).alias("pieces"))
-    return texts.join(wanted, "document").select(F.inline(with_value(F.col("bytes"), cut_from)))
+    met = texts.dropDuplicates(["document"]).join(wanted, "document")
+    return met.select(F.inline(with_value(F.col("bytes"), cut_from)))
+
+
+def _regions(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pieces' bytes, to cut again. Two copies show a repeated row as well as all of them."""
+    places = pieces.groupBy("document", "start", "size").count()
+    copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    return _with_bytes(places.withColumn("copy", copy), texts)
 
 
 def _candidates(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
@@ -148,7 +156,7 @@ def _candidates(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFram
         if anchor_bytes == min_bytes or crowded.isEmpty():
             break
         found.append(join_evenly(pieces, crowded, "anchor", how="left_anti"))
-        regions = _with_bytes(join_evenly(pieces, crowded, "anchor", how="left_semi"), texts)
+        regions = _regions(join_evenly(pieces, crowded, "anchor", how="left_semi"), texts)
     return union_all([*found, pieces])
 
 
@@ -210,7 +218,8 @@ def _maximal_spans(repeats: DataFrame) -> DataFrame:
     opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
     closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (F.get(starts, i + 1) > end))
     spans = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    sorted_apart = [F.sort_array(F.collect_list(c)).alias(f"{c}s") for c in ("start", "end")]
+    distinct = F.collect_set(F.struct("start", "end"))
+    sorted_apart = [F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")]
     return repeats.groupBy("document").agg(*sorted_apart).select("document", spans.alias("spans"))
 
 
