@@ -106,3 +106,13 @@ def test_small_payloads_can_be_stored_again_and_damage_is_noticed(spark, tmp_pat
         file.write_bytes(gzip.compress(damaged))
         with pytest.raises(PythonException, match=complaint):
             read_warc(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("page_id", ["bigint(null)", "7"])
+def test_pages_under_one_id_spread_over_the_shards(spark, tmp_path, page_id):
+    columns = (f"{page_id} AS page_id", "concat('urn:page:', id) AS url", "string(id % 2) AS html")
+    manifest = write_warc(spark.range(2000).selectExpr(*columns), tmp_path, Layout(min_shards=10))
+    sizes = [file.records for file in manifest.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 400
+    kinds = read_warc(spark, tmp_path).groupBy("record_type").count()
+    assert dict(kinds.collect()) == {"response": 2, "revisit": 1998}

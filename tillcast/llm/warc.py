@@ -1,8 +1,9 @@
 """Writing web pages to WARC archives, the same bytes on every run, and reading them back.
 
 Pages are range-sorted by id into shards, in the only shuffle that carries payloads. The ranges come
-from a hash sample of the ids, not from the partitioning, so they are the same on any cluster. A
-task streams its shard into files that roll over by compressed size.
+from a hash sample of the pages, not from the partitioning, so they are the same on any cluster. A
+range may end inside an id, so only repeats of one whole row must share a shard. A task streams its
+shard into files that roll over by compressed size.
 
 A file is written under a temporary name and renamed when it is whole. Its final name holds a
 digest of its content, so a retried task can only put the same bytes there. The manifest, which
@@ -11,7 +12,6 @@ lists the files, is renamed into place last. Readers see only what it lists.
 
 import hashlib
 import io
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, count, groupby
@@ -43,6 +43,7 @@ RECORD_SCHEMA = (
     " payload_digest string, refers_to long, file string"
 )
 
+_IDENTITY = ("page_id", "digest", "url")
 _SAMPLES_PER_SHARD = 20
 _HEADER_BYTES = 500
 
@@ -72,26 +73,32 @@ def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _range_borders(sizes: DataFrame, layout: Layout) -> list[int]:
-    """The first page id of every shard but the first. A page is sampled by its bytes."""
+def _position() -> Column:
+    """A short text that sorts like ``page_id``, null first, and under one id by a hash."""
+    unsigned = F.lpad(F.hex(F.col("page_id").bitwiseXOR(-(2**63))), 16, "0")
+    return F.concat(F.coalesce(unsigned, F.lit("-")), F.hex(F.hash("digest", "url")))
+
+
+def _range_borders(sizes: DataFrame, layout: Layout) -> list[str]:
+    """The first position of every shard but the first. A page is sampled by its bytes."""
     weight = F.col("size") + _HEADER_BYTES
     (total,) = sizes.agg(F.zeroifnull(F.sum(weight))).first()
     shards = min(max(ceil(total / layout.shard_bytes), layout.min_shards), layout.max_shards)
     step = max(total // (shards * _SAMPLES_PER_SHARD), 1)
-    sampled = sizes.where(F.pmod(F.xxhash64("page_id"), F.lit(step)) < weight).select("page_id")
-    ids = sorted(sampled.dropna().distinct().toArrow()["page_id"].to_pylist())
-    return sorted({ids[len(ids) * shard // shards] for shard in range(1, shards) if ids})
+    sampled = sizes.where(F.pmod(F.xxhash64(_position()), F.lit(step)) < weight).select(_position())
+    drawn = sorted(sampled.distinct().toArrow()[0].to_pylist())
+    return sorted({drawn[len(drawn) * shard // shards] for shard in range(1, shards) if drawn})
 
 
-def _shard(borders: list[int]) -> Column:
-    """The number of borders up to ``page_id``, by binary search. A null id comes first."""
+def _shard(borders: list[str]) -> Column:
+    """The number of borders up to a page's position, by binary search."""
     if not borders:
         return F.lit(0)
-    listed = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<long>")
+    listed = F.split(F.lit(",".join(borders)), ",")
     strides = F.lit([1 << power for power in reversed(range(len(borders).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(listed, passed + stride - 1) <= F.col("page_id")
+        reached = F.get(listed, passed + stride - 1) <= _position()
         return F.when(reached, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
@@ -130,14 +137,13 @@ def _page_record(page: dict, repeat: int, original: dict | None, date: str) -> b
 
 def _page_records(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
     """Encode sorted pages. A row without a payload names the original of the pages after it."""
-    for _, alike in groupby(rows, itemgetter("page_id", "digest")):
-        original, seen = None, Counter()
+    for _, alike in groupby(rows, itemgetter(*_IDENTITY)):
+        original, repeats = None, count()
         for row in alike:
             if row["payload"] is None:
                 original = row["original"]
                 continue
-            repeat = seen[row["url"]]
-            seen[row["url"]] += 1
+            repeat = next(repeats)
             is_original = not repeat and original == {"page_id": row["page_id"], "url": row["url"]}
             yield row["page_id"], _page_record(row, repeat, None if is_original else original, date)
 
@@ -187,13 +193,13 @@ def _sorted_shards(pages: DataFrame, layout: Layout) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
     )
-    notes = join_evenly(sizes, originals, "digest").select("page_id", "digest", "original")
+    notes = join_evenly(sizes, originals, "digest").select(*_IDENTITY, "original")
     borders = _range_borders(sizes, layout)
     return (
         content.unionByName(staged(notes), allowMissingColumns=True)
         .withColumn("shard", _shard(borders))
         .repartitionById(len(borders) + 1, F.col("shard"))
-        .sortWithinPartitions("page_id", "digest", F.col("original").isNull(), "url")
+        .sortWithinPartitions(*_IDENTITY, F.col("original").isNull())
     )
 
 
