@@ -27,7 +27,9 @@ def valid_text() -> Column:
 
 def document_key() -> Column:
     """A small ``document`` column. Under null or reused ids, 64 bits of hash tell texts apart."""
-    return F.struct(long_id(), F.xxhash64("text").alias("text_hash")).alias("document")
+    # Nullable, as it comes back from Parquet. A join would otherwise cast it and shuffle again.
+    text_hash = F.nullif(F.xxhash64("text"), F.lit(0)).alias("text_hash")
+    return F.struct(long_id(), text_hash).alias("document")
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,11 +48,16 @@ def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(kept.select("document"), "document", "left_semi").select("row.*")
 
 
-def join_evenly(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join stored ``rows`` to a lookup, splitting every key that outweighs an average partition."""
+def join_evenly(
+    rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner", sample_step: int = 1
+) -> DataFrame:
+    """Join stored ``rows`` to a lookup, splitting every key that outweighs an average partition.
+
+    Those keys are found by counting one row in ``sample_step``. All rows are joined.
+    """
     # A salt is a hash of the row, so repeated rows need something that tells them apart.
     told_apart = rows.withColumn("_origin", F.spark_partition_id())
-    return HotKeys(rows, keys, sample_step=1).join(told_apart, lookup, keys, how).drop("_origin")
+    return HotKeys(rows, keys, sample_step).join(told_apart, lookup, keys, how).drop("_origin")
 
 
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:

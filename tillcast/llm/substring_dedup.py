@@ -117,8 +117,8 @@ def _substring(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each piece's ``bytes``. A text meets all its pieces in one row, and only once."""
+def _with_bytes(pieces: DataFrame, distinct_texts: DataFrame) -> DataFrame:
+    """Add each piece's ``bytes``. A text meets all its pieces in one row."""
 
     def cut_from(text: Column) -> Column:
         def filled(piece: Column) -> Column:
@@ -128,15 +128,16 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("pieces", filled)
 
     wanted = pieces.groupBy("document").agg(F.collect_set(F.struct("*")).alias("pieces"))
-    met = texts.dropDuplicates(["document"]).join(wanted, "document")
+    met = distinct_texts.join(wanted, "document")
     return met.select(F.inline(with_value(F.col("bytes"), cut_from)))
 
 
 def _regions(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """The pieces' bytes, to cut again. Two copies show a repeated row as well as all of them."""
-    places = pieces.groupBy("document", "start", "size").count()
+    places = staged(pieces.groupBy("document", "start", "size").count())
+    holders = texts.dropDuplicates(["document"]).join(places, "document", "left_semi")
     copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
-    return _with_bytes(places.withColumn("copy", copy), texts)
+    return _with_bytes(places.withColumn("copy", copy), holders)
 
 
 def _candidates(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
@@ -150,7 +151,9 @@ def _candidates(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFram
             .where((F.col("pieces") > 1) | F.col("periodic"))
             .select("anchor")
         )
-        pieces = staged(join_evenly(pieces.drop("periodic"), shared, "anchor", how="left_semi"))
+        # Nearly all anchors differ, so counting them all would shuffle them once more.
+        pieces = join_evenly(pieces, shared, "anchor", how="left_semi", sample_step=10)
+        pieces = staged(pieces.drop("periodic"))
         variants = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
         crowded = staged(variants.where(F.col("variants") > max_variants).select("anchor"))
         if anchor_bytes == min_bytes or crowded.isEmpty():
@@ -199,7 +202,7 @@ def _repeats(texts: DataFrame, min_bytes: int, max_variants: int) -> DataFrame:
         return pa.table({**keys, "first": starts, "after": ends})
 
     spans = (
-        _with_bytes(variants, texts)
+        _with_bytes(variants, texts.dropDuplicates(["document"]))
         .select("anchor", "digest", "copies", "bytes")
         .withColumn("bucket", F.pmod("anchor", F.lit(buckets)))
         .groupBy("bucket")
