@@ -20,6 +20,8 @@ _BITS = 21
 MAX_SHARD_SYMBOLS = 1 << _BITS
 # The first key holds this many symbols instead of two ranks.
 _LEAD, _SYMBOL_BITS = 4, 9
+# A merge takes its first passes, which touch nearly every row, in one step.
+_FIRST_PASSES = 63 // _SYMBOL_BITS
 
 
 @dataclass(frozen=True)
@@ -82,13 +84,48 @@ def transform(text: np.ndarray, first_position: int = 0) -> Transform:
     return Transform(text.take(order - 1), lcp, order + first_position)
 
 
-def _last_to_first(shards: Sequence[Transform], offsets: np.ndarray) -> np.ndarray:
-    """For each row of each shard, the row of the suffix that is one symbol longer."""
-    longer = np.empty(offsets[-1], np.int64)
-    for shard, first in zip(shards, offsets):
-        by_symbol = np.argsort(shard.symbols, kind="stable")
-        longer[first + by_symbol] = np.arange(first, first + len(by_symbol))
-    return longer
+def _first_to_last(shards: Sequence[Transform], offsets: np.ndarray) -> np.ndarray:
+    """For each row of each shard, the row of the suffix that is one symbol shorter."""
+    own = [shard.symbols.argsort(kind="stable") + first for shard, first in zip(shards, offsets)]
+    return np.concatenate(own)
+
+
+def _coarse_interleave(
+    symbols: np.ndarray, shorter: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in the order of their first ``depth`` symbols, and their ``lcp`` up to that.
+
+    Those symbols rise within each shard, so the stable sort only merges runs.
+    """
+    first = symbols[shorter].astype(np.int64) << _SYMBOL_BITS * (depth - 1)
+    goes_on = first != 0
+    # The first row is a terminator, so leading to it ends a suffix.
+    following, keys, lengths = shorter * goes_on, first, goes_on.view(np.uint8)
+    for _ in range(1, depth):
+        keys, lengths = first | keys[following] >> _SYMBOL_BITS, lengths[following] + goes_on
+    rows = keys.argsort(kind="stable")
+    keys, lcp = keys[rows], np.zeros_like(lengths)
+    differing = keys[1:] ^ keys[:-1]
+    for trailing in range(depth):
+        lcp[1:] += differing < 1 << _SYMBOL_BITS * trailing
+    return rows, np.minimum(lcp, lengths[rows]).astype(np.int64)
+
+
+def _borders(values: np.ndarray) -> np.ndarray:
+    """Whether a run of equal values begins or ends before each one, and after the last."""
+    borders = np.empty(len(values) + 1, bool)
+    borders[0] = borders[-1] = True
+    np.not_equal(values[1:], values[:-1], out=borders[1:-1])
+    return borders
+
+
+def _split_and_mixed(edges: np.ndarray, blocks: np.ndarray, shard_of: np.ndarray) -> np.ndarray:
+    """Whether each row's former block, between two ``edges``, has several blocks and shards."""
+    firsts, ends = edges[:-1], edges[1:]
+    shard_changes = _borders(shard_of)
+    shard_changes[edges] = False
+    is_mixed = np.logical_or.reduceat(shard_changes, firsts)
+    return (is_mixed & (blocks[firsts] != blocks[ends - 1])).repeat(ends - firsts)
 
 
 def _interleave(block_of: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -114,37 +151,33 @@ def merge(shards: Sequence[Transform], depth: int) -> Transform:
     offsets = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
     shard_of = np.repeat(np.arange(len(shards), dtype=np.uint16), np.diff(offsets))
-    longer = _last_to_first(shards, offsets)
-
-    by_symbol = symbols.argsort(kind="stable")
-    rows, first_symbols = longer[by_symbol], symbols[by_symbol]
-    starts = run_starts(first_symbols) | (first_symbols == 0)
-    lcp = np.where(starts, 0, depth)
+    shorter, counting = _first_to_last(shards, offsets), np.arange(len(symbols))
+    longer, block_of = np.empty_like(shorter), np.empty_like(shorter)
+    longer[shorter] = counting
+
+    lead = min(depth, _FIRST_PASSES)
+    rows, lcp = _coarse_interleave(symbols, shorter, lead)
+    starts, (edges,) = lcp < lead, np.append(lcp < lead - 1, True).nonzero()
+    lcp += (depth - lead) * ~starts
     # A block is named by the place of its first row in the interleave.
-    counting, block_of = np.arange(len(rows)), np.empty_like(rows)
     block_of[rows] = blocks = _run_heads(starts, counting)
 
-    for agreed in range(1, depth):
-        before = symbols[rows]
+    for agreed in range(lead, depth):
+        active = _split_and_mixed(edges, blocks, shard_of.take(rows))
+        rows, blocks = rows[active], blocks[active]
+        before = symbols.take(rows)
         dealt = before.argsort(kind="stable")[len(before) - np.count_nonzero(before) :]
         if not len(dealt):
             break
-        rows, index = longer[rows][dealt], counting[: len(dealt)]
-        places = block_of[rows]
-        old_starts = run_starts(places)
-        old_heads = _run_heads(old_starts, index)
-        places += index
-        places -= old_heads
-        starts = run_starts(blocks[dealt]) | old_starts
-        (splits,) = (starts > old_starts).nonzero()
-        lcp[places[splits]] = agreed
-        block_of[rows] = blocks = _run_heads(starts, places)
-
-        has_split, is_mixed = np.zeros((2, len(rows)), bool)
-        has_split[old_heads[splits]] = True
-        is_mixed[old_heads[(run_starts(shard_of[rows]) > old_starts).nonzero()]] = True
-        active = (has_split & is_mixed)[old_heads].nonzero()
-        rows, blocks = rows[active], blocks[active]
+        rows = longer.take(rows.take(dealt))
+        former = block_of.take(rows)
+        old_borders = _borders(former)
+        (edges,), (cuts,) = old_borders.nonzero(), (old_borders | _borders(blocks[dealt])).nonzero()
+        firsts = cuts[:-1]
+        is_old = old_borders[firsts]
+        places = former[firsts] + firsts - _run_heads(is_old, firsts)
+        lcp[places[~is_old]] = agreed
+        block_of[rows] = blocks = places.repeat(cuts[1:] - firsts)
 
     interleave = _interleave(block_of, offsets)
     # Neighbours from one shard were neighbours there too.
