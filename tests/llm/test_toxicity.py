@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows
-from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, edited, prose
+from tillcast.llm import toxicity
 from tillcast.llm.ordinal import OrdinalRegression, SparseRows
 from tillcast.llm.toxicity import fit_toxicity
 
@@ -49,6 +50,33 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_is_seen(spark, model)
     assert_keeps(model.drop_toxic(docs), docs, ODD_ROWS)
 
 
+def test_near_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
+    # A made-up rant with an insult of its own. Its near copies are a third of the labelled rows.
+    rant = f"{prose(800, 'rant', 'ag ob ix eth um yl osk ir'.split())} snarfgut snarfgut"
+    rows = [(n, graded_text(n, grade_of(n)), grade_of(n)) for n in range(400)]
+    rows += [(n, edited(rant, n), 1) for n in range(400, 600)]
+    labelled = documents(spark, rows, "doc_id long, text string, grade int")
+    fitted = fit_toxicity(labelled, labelled)
+    held_out = [(n, graded_text(n, grade_of(n))) for n in range(1000, 1200)]
+    docs = documents(spark, [*held_out, (1, edited(rant, 1))])
+    caught = {row.doc_id for row in fitted.score(docs).collect() if row.toxic}
+    assert caught == {1} | {n for n, _ in held_out if grade_of(n) > 0}
+
+
+def test_a_matrix_left_on_the_executors_gives_the_same_model(spark, many_partitions, monkeypatch):
+    rows = [(n, graded_text(n, grade_of(n)), grade_of(n)) for n in range(200)] + [(200, "", 0)]
+    labelled = documents(spark, rows, "doc_id long, text string, grade int")
+    # Each step is a Spark job, and a few of them show whether the two descents agree.
+    descend = OrdinalRegression.descend
+    monkeypatch.setattr(OrdinalRegression, "descend", lambda *given: descend(*given[:4], steps=8))
+    collected = fit_toxicity(labelled, labelled).regression
+    monkeypatch.setattr(toxicity, "_COLLECTED_ENTRIES", 0)
+    monkeypatch.delattr(OrdinalRegression, "fit")
+    spread = fit_toxicity(labelled, labelled).regression
+    assert collected.weights.any() and spread.weights == pytest.approx(collected.weights)
+    assert spread.thresholds == pytest.approx(collected.thresholds)
+
+
 def test_a_single_grade_is_predicted_for_everything(spark):
     docs = documents(spark, [(1, "one text"), (2, None)])
     scores = fit_toxicity(docs, documents(spark, [(1, 2)], LABELS)).score(docs)

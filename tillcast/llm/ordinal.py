@@ -4,12 +4,15 @@ One weight vector gives each example a score. Ordered thresholds cut the score i
 ``P(grade > k) = sigmoid(score - thresholds[k])``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from tillcast.llm.optimizer import Adam
 
+STEPS = 600
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -56,14 +59,27 @@ class OrdinalRegression:
 
     @classmethod
     def fit(
-        cls, features: SparseRows, grades: np.ndarray, l1: float, steps: int = 600
+        cls, features: SparseRows, grades: np.ndarray, l1: float, steps: int = STEPS
+    ) -> "OrdinalRegression":
+        """Maximise the likelihood of grades 0, 1, ... less ``l1`` times the summed weights."""
+        width, top = features.shape[1], grades.max(initial=0)
+        return cls.descend(lambda model: model.gradients(features, grades), width, top, l1, steps)
+
+    @classmethod
+    def descend(
+        cls,
+        gradients: Callable[["OrdinalRegression"], tuple[np.ndarray, np.ndarray]],
+        width: int,
+        top_grade: int,
+        l1: float,
+        steps: int = STEPS,
     ) -> "OrdinalRegression":
-        """Maximise the likelihood of grades 0, 1, ... less ``l1`` times the summed weights.
+        """Like ``fit``, from a function that sums a model's gradients wherever the examples lie.
 
         Weights stay at 0 or above, so a feature can only raise the grade. The thresholds are kept
         as the first one and the logarithms of the gaps, so that they can't cross.
         """
-        weights, gaps = np.zeros(features.shape[1]), np.zeros(grades.max(initial=0))
+        weights, gaps = np.zeros(width), np.zeros(top_grade)
         if not len(gaps):
             return cls(weights, gaps)
 
@@ -72,7 +88,7 @@ class OrdinalRegression:
 
         optimizer = Adam([weights, gaps], rate=0.3, steps=steps)
         for _ in range(steps):
-            by_weight, by_threshold = model().gradients(features, grades)
+            by_weight, by_threshold = gradients(model())
             by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(gaps[1:]))
             optimizer.step([by_weight + l1, by_gap])
             np.maximum(weights, 0, out=weights)

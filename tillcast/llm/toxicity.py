@@ -1,12 +1,13 @@
 """Grading how toxic a text is, by ordinal regression on sparse word features.
 
 The features are hashed words and word stems. Spark counts them over the labelled texts and keeps
-as cues those that are clearly more common in toxic ones. The regression sees how often each cue
+as cues all that are clearly more common in toxic ones. The regression sees how often each cue
 occurs, and is fitted on a bounded sample. Scoring reads whole texts and shuffles nothing.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import Words, text_slices, unroll
 from tillcast.llm.documents import long_id, valid_text
 from tillcast.llm.ordinal import OrdinalRegression, SparseRows
-from tillcast.sources.scratch import staged
+from tillcast.sources.scratch import materialize, staged
 
 STEM_BYTES = (4, 6)
 # In a text of this many words, an occurrence of a cue counts exactly once.
@@ -26,6 +27,8 @@ TYPICAL_WORDS = 150
 MIN_EVIDENCE = 10.83
 
 _SLICE_BYTES = 2 << 20
+# A training matrix with more entries stays on the executors. The model is the same either way.
+_COLLECTED_ENTRIES = 4 << 20
 _GRADING = "severity double, grade int, toxic_probability double"
 
 
@@ -59,14 +62,18 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from counts.aggregate([("row", "count"), ("toxic", "sum")]).to_batches()
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose texts are most clearly toxic more often than texts at large."""
+def _select_cues(examples: DataFrame) -> np.ndarray:
+    """Every feature whose texts are clearly toxic more often than texts at large.
+
+    Near copies of one toxic text give its ordinary words more evidence than any insult has, so
+    the evidence can't rank the cues. Weighing them is left to the regression.
+    """
     flagged = examples.select("text", (F.col("grade") > 0).cast("long").alias("toxic"))
     (base_rate,) = flagged.agg(F.avg("toxic")).first()
     if base_rate in (None, 0, 1):
         return np.empty(0, np.int64)
-    partial = flagged.mapInArrow(_count_features, "feature long, row_count long, toxic_sum long")
-    counts = partial.groupBy("feature").agg(
+    sliced = flagged.mapInArrow(_count_features, "feature long, row_count long, toxic_sum long")
+    counts = sliced.groupBy("feature").agg(
         F.sum("row_count").alias("texts"), F.sum("toxic_sum").alias("toxic")
     )
     texts, toxic = F.col("texts"), F.col("toxic")
@@ -76,8 +83,7 @@ def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 
     evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
     telling = counts.where((toxic > texts * base_rate) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").take(max_cues)
-    return np.array([row.feature for row in best], np.int64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
@@ -89,7 +95,9 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int)
     return staged(texts.groupBy("text").agg(F.max("grade").alias("grade")))
 
 
-def _training_set(examples: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _training_set(examples: DataFrame, cues: np.ndarray) -> DataFrame:
+    """Each example's grade and its row of the cue matrix."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, _SLICE_BYTES):
             matrix = _cue_matrix(part["text"], cues)
@@ -99,11 +107,45 @@ def _training_set(examples: DataFrame, cues: np.ndarray) -> tuple[SparseRows, np
             yield pa.record_batch([part["order"], part["grade"], *lists], names)
 
     schema = "order long, grade int, columns array<long>, values array<double>"
-    encoded = examples.withColumn("order", F.xxhash64("text")).mapInArrow(encode, schema)
-    table = encoded.toArrow().sort_by("order")
-    rows, _ = unroll(pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(rows, columns, values, (len(table), len(cues))), table["grade"].to_numpy()
+    return materialize(examples.withColumn("order", F.xxhash64("text")).mapInArrow(encode, schema))
+
+
+def _decode(
+    part: pa.Table | pa.RecordBatch, width: int, grades: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
+    """Rows of the training set as a matrix, and the place of each one's grade in ``grades``."""
+    rows, _ = unroll(pc.list_value_length(part["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(part[name]).to_numpy() for name in ("columns", "values"))
+    ranks = np.searchsorted(grades, part["grade"].to_numpy())
+    return SparseRows(rows, columns, values, (len(part), width)), ranks
+
+
+def _summed_gradients(
+    training: DataFrame, grades: np.ndarray, model: OrdinalRegression
+) -> tuple[np.ndarray, np.ndarray]:
+    """The model's gradients over the whole training set, from one partial sum per task."""
+    width = len(model.weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width + len(model.thresholds))
+        for batch in batches:
+            total += np.concatenate(model.gradients(*_decode(batch, width, grades)))
+        yield pa.record_batch({"total": [total]})
+
+    totals = training.mapInArrow(add_up, "total array<double>").toArrow()["total"]
+    summed = pc.list_flatten(totals).to_numpy().reshape(len(totals), -1).sum(axis=0)
+    return summed[:width], summed[width:]
+
+
+def _regress(training: DataFrame, width: int, l1: float) -> tuple[np.ndarray, OrdinalRegression]:
+    """The grades that occur in the training set, rising, and the regression between them."""
+    entries, seen = training.agg(F.sum(F.size("columns")), F.collect_set("grade")).first()
+    grades = np.array(sorted(seen) or [0], np.int32)
+    if (entries or 0) <= _COLLECTED_ENTRIES:
+        features, ranks = _decode(training.toArrow().sort_by("order"), width, grades)
+        return grades, OrdinalRegression.fit(features, ranks, l1)
+    gradients = partial(_summed_gradients, training, grades)
+    return grades, OrdinalRegression.descend(gradients, width, len(grades) - 1, l1)
 
 
 @dataclass(frozen=True)
@@ -155,7 +197,6 @@ def fit_toxicity(
     labels: DataFrame,
     grade: str = "grade",
     max_examples: int = 30_000,
-    max_cues: int = 512,
     l1: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a row in ``labels``.
@@ -165,8 +206,5 @@ def fit_toxicity(
     counts. Without any usable label, every text gets grade 0.
     """
     examples = _examples(docs, labels, grade, max_examples)
-    cues = _select_cues(examples, max_cues)
-    features, given = _training_set(examples, cues)
-    grades, ranks = np.unique(given, return_inverse=True)
-    regression = OrdinalRegression.fit(features, ranks, l1)
-    return ToxicityModel(cues, grades if len(grades) else np.zeros(1, np.int32), regression)
+    cues = _select_cues(examples)
+    return ToxicityModel(cues, *_regress(_training_set(examples, cues), len(cues), l1))
