@@ -1,5 +1,6 @@
 """NumPy views of Arrow text, so that tasks work on whole batches and not row by row."""
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -59,6 +60,32 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def names_of(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Numbers from 0 on that are equal exactly where the values are."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 byte values, whether it matches the pattern."""
+    return np.array([bool(re.match(pattern, bytes([value]))) for value in range(256)])
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of a ``byte_class`` in all texts, in order, and their number per text.
+
+    The class must hold all bytes from 128 on or none, so that no character is cut.
+    """
+    data, offsets = byte_view(texts)
+    inside = word_bytes[data]
+    after_gap = np.append(True, ~inside)
+    after_gap[offsets] = True
+    begins, letters = inside & after_gap[:-1], data[inside]
+    borders = np.append(np.flatnonzero(begins[inside]), len(letters))
+    buffers = map(pa.py_buffer, (borders, letters))
+    words = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers)
+    return words, np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
+
+
 def _is_word_byte(data: np.ndarray) -> np.ndarray:
     inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
     # The Latin-1 signs start with the byte C2, and general punctuation with E2 80.
@@ -69,6 +96,10 @@ def _is_word_byte(data: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _loads(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
 @dataclass(frozen=True)
 class Words:
     """The lower-cased words of some texts: what stands between white space and punctuation."""
@@ -85,8 +116,7 @@ class Words:
         data, offsets = byte_view(pc.binary_join_element_wise(pc.utf8_lower(texts), empty, blank))
         edges = np.flatnonzero(np.diff(_is_word_byte(data), prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2]
-        loads = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-        return cls(loads, starts, ends - starts, np.diff(np.searchsorted(starts, offsets)))
+        return cls(_loads(data), starts, ends - starts, np.diff(np.searchsorted(starts, offsets)))
 
     def _load(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         unused_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
@@ -105,3 +135,11 @@ class Words:
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of each word's first ``size`` bytes, up to seven. It is no whole word's hash."""
         return scramble(self._load(self.starts, np.minimum(self.lengths, size)) | size)
+
+
+def content_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some non-empty strings, the same on every machine."""
+    data, offsets = byte_view(values)
+    lengths = np.diff(offsets)
+    as_words = Words(_loads(data), offsets[:-1], lengths, np.ones_like(lengths))
+    return scramble(as_words.hashes() + lengths.astype(np.uint64))
