@@ -28,6 +28,40 @@ def edited(text: str, *positions: int, mark: object = "") -> str:
     return " ".join(words)
 
 
+def family(name: str, members: int, words: int = 150) -> list[str]:
+    """Texts that each differ from an absent original in a few words, so that only some are near."""
+    random, original = Random(name), prose(words, name)
+    return [
+        edited(original, *random.sample(range(words), random.randint(1, 3)), mark=n % 3)
+        for n in range(members)
+    ]
+
+
+def chain(length: int) -> list[str]:
+    """Each text is near the next, and far from those some steps on."""
+    return [edited(prose(200, "chain"), *range(0, 12 * n, 6)) for n in range(length)]
+
+
+def templated(pages: int, words: int = 800, slots: int = 25) -> list[str]:
+    """Pages of one template whose slots each hold one of three values, so that few are near."""
+    random, template = Random(pages), prose(words, "template").split(" ")
+    is_slot = set(range(words // slots // 2, words, words // slots)).__contains__
+    return [
+        " ".join(f"{w}{random.choice('xyz')}" if is_slot(n) else w for n, w in enumerate(template))
+        for _ in range(pages)
+    ]
+
+
+def merged(groups: Iterable, links: Iterable[tuple]) -> dict:
+    """Each member's set once the linked ones are joined."""
+    sets = {member: {member} for member in groups}
+    for a, b in links:
+        if sets[a] is not sets[b]:
+            both = sets[a] | sets[b]
+            sets.update(dict.fromkeys(both, both))
+    return sets
+
+
 ODD_ROWS = [
     (900, None),
     (901, ""),

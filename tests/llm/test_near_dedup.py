@@ -3,14 +3,13 @@
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
-from random import Random
 
 import numpy as np
 import pytest
 import regex
 
 from tests.comparison import assert_rows, query
-from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, edited, prose
+from tests.llm.corpus import ODD_ROWS, assert_keeps, chain, documents, edited, family, merged, prose
 from tillcast.llm import near_dedup
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -23,16 +22,6 @@ def shingles_of(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)) if words)
 
 
-def merged(groups, links):
-    """Each member's set once the linked ones are joined."""
-    sets = {member: {member} for member in groups}
-    for a, b in links:
-        if sets[a] is not sets[b]:
-            both = sets[a] | sets[b]
-            sets.update(dict.fromkeys(both, both))
-    return sets
-
-
 def brute_force(rows):
     """``doc_id``, ``class_id``, ``class_size`` and ``kept`` of each row."""
     counts = {text: shingles_of(text) for text in {text or "" for _, text in rows}}
@@ -57,20 +46,6 @@ def brute_force(rows):
         yield doc_id, best[0], len(members), (doc_id, text) == best
 
 
-def family(name, members, words=150):
-    """Texts that each differ from an absent original in a few words, so that only some are near."""
-    random, original = Random(name), prose(words, name)
-    return [
-        edited(original, *random.sample(range(words), random.randint(1, 3)), mark=n % 3)
-        for n in range(members)
-    ]
-
-
-def chain(length):
-    """Each text is near the next, and far from those some steps on."""
-    return [edited(prose(200, "chain"), *range(0, 12 * n, 6)) for n in range(length)]
-
-
 TEXTS = [
     *family("large", 120),
     *family("small", 8, words=90),

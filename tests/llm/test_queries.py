@@ -25,7 +25,9 @@ REPORTS = [
     queries.near_duplicates,
     queries.paragraph_token_counts,
     queries.document_languages,
+    queries.shingle_components,
 ]
+WITH_SQL = [queries.exact_duplicates, queries.benchmark_overlap, queries.source_divergences]
 
 
 @pytest.fixture
@@ -41,7 +43,7 @@ def written_plans(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("report", [queries.exact_duplicates, queries.benchmark_overlap])
+@pytest.mark.parametrize("report", WITH_SQL)
 def test_report_matches_its_sql(spark, corpus_dir, report):
     assert_matches_sql(report(spark, corpus_dir), corpus_dir, equivalent_sql(report))
 

@@ -1,14 +1,19 @@
 """The corpus reports: each operator with its production settings, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import find_contamination
 from tillcast.llm.exact_dedup import DigestIndex
+from tillcast.llm.jaccard_join import Jaccard, jaccard_components
 from tillcast.llm.language_id import fit_languages
 from tillcast.llm.licenses import scan_licenses
 from tillcast.llm.mixing import Mix, cyclic_weights, plan_mix
 from tillcast.llm.near_dedup import near_duplicate_classes
+from tillcast.llm.periodic_runs import find_runs
+from tillcast.llm.source_divergence import audit_sources
 from tillcast.llm.substring_dedup import remove_repeats
 from tillcast.llm.token_counts import count_paragraph_tokens
 from tillcast.llm.toxicity import fit_toxicity
@@ -18,6 +23,7 @@ from tillcast.sources.scratch import fresh_folder
 
 SOURCE_WEIGHTS = cyclic_weights([5, 2, 1])
 TRAINING_MIX = Mix(budget=1.5, max_repeats=2)
+CLOSE_WORDING = Jaccard(threshold=Fraction(85, 100), shingle_words=4)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +109,42 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of similar texts, and whether it is the one that stays."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that mark it."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of texts that share nearly all their four-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), CLOSE_WORDING)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's run with the most periods, and digests of all runs and the collapsed text.
+
+    Ties go to the earliest run. A document without runs has nulls in place of one.
+    """
+
+    def with_more_periods(best: Column, run: Column) -> Column:
+        is_better = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(is_better, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    best = F.aggregate("runs", F.get("runs", 0), with_more_periods)
+    exponent = F.call_function("div", 1000 * F.col("best.length"), F.col("best.period"))
+    return (
+        find_runs(docs)
+        .withColumn("best", best)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.*",
+            exponent.alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )

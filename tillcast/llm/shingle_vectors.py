@@ -6,36 +6,18 @@ private shingles become a single feature with their summed weight, which leaves
 Jaccard similarity to every other text as it was.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import (
-    Words,
-    has_equal_neighbour,
-    offsets_of,
-    run_starts,
-    scramble,
-    text_slices,
-    unroll,
-)
+from tillcast.llm.arrays import Words, scramble, unroll
 from tillcast.llm.documents import join_evenly
-from tillcast.session import shuffle_partitions
+from tillcast.llm.shared_shingles import ROW_MASK, WHOLE_TEXT, shared_postings
 from tillcast.sources.scratch import staged
 
-_SLICE_BYTES = 4 << 20
-# The shingles of this much text are compared in one piece.
-_BUCKET_BYTES = 4 << 20
-# A shingle's hash leaves these low bits free for the number of a row within a slice.
-_ROW_BITS = 12
-_ROW_MASK = (1 << _ROW_BITS) - 1
-# No shingle has this hash. Its posting carries the text's summed term frequencies.
-_WHOLE_TEXT = 1
-
 
 def _postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, hash and damped frequency of each text's distinct shingles, sorted by hash."""
@@ -50,56 +32,9 @@ def _postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarr
         hashes *= 0x9E3779B97F4A7C15
         hashes += padded[offset : offset + len(hashes)]
     starts = places <= np.maximum(words.counts - shingle_words, 0)[rows]
-    keys = scramble(hashes[slots[starts]]).view(np.int64) & ~_ROW_MASK | rows[starts]
+    keys = scramble(hashes[slots[starts]]).view(np.int64) & ~ROW_MASK | rows[starts]
     keys, counts = np.unique(keys, return_counts=True)
-    return keys & _ROW_MASK, keys & ~_ROW_MASK, 1 + np.log(counts)
-
-
-def _pack(part: pa.RecordBatch, shingle_words: int, buckets: int) -> pa.RecordBatch:
-    """A slice's postings as one row per bucket.
-
-    Only one posting per shingle goes to the shingle's own bucket. Any others are ``known`` to be
-    shared and go anywhere, so a very common shingle loads no bucket.
-    """
-    rows, shingles, tf = _postings(part["text"], shingle_words)
-    first, every = run_starts(shingles), np.arange(len(part))
-    homes = np.append((shingles >> _ROW_BITS) + np.where(first, 0, rows), every) % buckets
-    columns = {
-        "shingle": np.append(shingles, np.full(len(part), _WHOLE_TEXT)),
-        "tf": np.append(tf, np.bincount(rows, tf, len(part))),
-        "known": np.append(has_equal_neighbour(first), np.ones(len(part), bool)),
-    }
-    rows = np.append(rows, every)
-    columns["node"] = part["node"].to_numpy()[rows]
-    # In the order of their texts, the postings' nodes compress to almost nothing.
-    order = np.argsort(homes << _ROW_BITS | rows)
-    used, sizes = np.unique(homes, return_counts=True)
-    lists = {k: pa.ListArray.from_arrays(offsets_of(sizes), v[order]) for k, v in columns.items()}
-    return pa.record_batch({"bucket": used.astype(np.int32), **lists})
-
-
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    flat = {name: pc.list_flatten(bucket[name]) for name in ("node", "shingle", "tf")}
-    shingles, keep = flat["shingle"].to_numpy(), pc.list_flatten(bucket["known"]).to_numpy()
-    order = np.argsort(shingles)
-    keep[order[has_equal_neighbour(run_starts(shingles[order]))]] = True
-    return pa.table(flat).filter(keep).combine_chunks()
-
-
-def _shared_postings(texts: DataFrame, shingle_words: int, text_bytes: int) -> DataFrame:
-    """``node``, ``shingle`` and ``tf`` for the shingles of several texts, and each text's sum."""
-    partitions = shuffle_partitions(texts.sparkSession)
-    buckets = partitions * (1 + text_bytes // (_BUCKET_BYTES * partitions))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, _SLICE_BYTES, 1 << _ROW_BITS):
-            yield _pack(part, shingle_words, buckets)
-
-    lists = "shingle array<long>, tf array<double>, known array<boolean>, node array<long>"
-    packed = texts.select("node", "text").mapInArrow(pack, f"bucket int, {lists}")
-    # Dealt out in turn. Hashing the buckets would give some tasks several times the mean.
-    dealt = packed.repartitionById(partitions, F.col("bucket"))
-    return dealt.groupBy("bucket").applyInArrow(_keep_shared, "node long, shingle long, tf double")
+    return keys & ROW_MASK, keys & ~ROW_MASK, 1 + np.log(counts)
 
 
 def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
@@ -114,8 +49,9 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
     def idf(frequency: Column) -> Column:
         return 1 + F.log((1 + count) / (1 + frequency))
 
-    stored = staged(_shared_postings(texts, shingle_words, text_bytes))
-    postings = stored.where(F.col("shingle") != _WHOLE_TEXT)
+    weighted = partial(_postings, shingle_words=shingle_words)
+    stored = staged(shared_postings(texts, weighted, text_bytes))
+    postings = stored.where(F.col("shingle") != WHOLE_TEXT)
     frequencies = staged(postings.groupBy("shingle").count())
     weight = (F.col("tf") * idf(F.col("count"))).alias("weight")
     gathered = (
@@ -134,7 +70,7 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
     entries = F.when(private > 0, F.array_append("entries", own)).otherwise(F.col("entries"))
     vector = F.struct(entries["shingle"].alias("features"), entries["weight"].alias("weights"))
     return (
-        gathered.join(stored.where(F.col("shingle") == _WHOLE_TEXT), "node")
+        gathered.join(stored.where(F.col("shingle") == WHOLE_TEXT), "node")
         .where(F.col("shared") >= min_shared * (F.col("shared") + private))
         .join(texts.select("node", "fingerprint"), "node")
         .select("node", "shared", private.alias("private"), vector.alias("vector"))
