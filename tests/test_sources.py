@@ -74,13 +74,13 @@ def test_the_catalog_reads_csv_like_parquet(spark, awkward_dir, tmp_path):
     assert_rows(from_csv, orders.collect())
 
 
-def test_a_csv_file_is_split_unless_it_holds_free_text(spark, awkward_dir, tmp_path, configure):
+def test_a_large_csv_file_is_split(spark, awkward_dir, tmp_path, configure, many_partitions):
     tables = Catalog(spark, awkward_dir).raw_tables(["order_items", "product_reviews"])
     for name, table in tables.items():
         csv_files.write_csv(table.coalesce(1), tmp_path / f"{name}.csv")
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     lines, reviews = map(Catalog(spark, tmp_path).raw, tables)
-    assert lines.rdd.getNumPartitions() > 5 and reviews.rdd.getNumPartitions() == 1
+    assert lines.rdd.getNumPartitions() > 5 and reviews.rdd.getNumPartitions() > 5
     assert [lines.count(), reviews.count()] == [table.count() for table in tables.values()]
 
 

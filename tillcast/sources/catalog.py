@@ -51,11 +51,15 @@ def _without_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 class Catalog:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
+    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder.
+
+    Each table is opened once, so a catalog keeps seeing the files that were there at that time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def _find(self, name: str) -> str | None:
         paths = (filesystem.child(self.folder, f"{name}.{kind}") for kind in ("parquet", "csv"))
@@ -73,6 +77,11 @@ class Catalog:
 
     def raw(self, name: str) -> DataFrame:
         """The rows as they were delivered, copies included. A missing column is an error."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
         path, schema = self.path(name), TABLES[name].schema
         if path.endswith(".csv"):
             texts = csv_files.read_text_columns(self.spark, path, name in FREE_TEXT_TABLES)
@@ -119,7 +128,11 @@ class Catalog:
 
     def _problem(self, name: str) -> str | None:
         try:
-            self.raw(name)
+            if (path := self.path(name)).endswith(".csv"):
+                header = csv_files.read_header(self.spark, path)
+                require_columns(f"table {name}", header, TABLES[name].schema.names)
+            else:
+                self.raw(name)
         except MissingInputError as error:
             return str(error)
         return None

@@ -12,7 +12,7 @@ from tillcast.concurrency import for_each
 from tillcast.functions import csv_text
 from tillcast.functions.columns import named
 from tillcast.functions.dates import parse_date
-from tillcast.sources import filesystem
+from tillcast.sources import csv_records, filesystem
 from tillcast.sources.scratch import fresh_folder
 
 # RFC 4180: quotes are doubled, and blanks and backslashes are ordinary characters.
@@ -31,14 +31,39 @@ _INFERRED_TYPES = (
 )
 
 
+def _built_in_reader(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Spark's own reader, which splits a file only if no value holds a line break."""
+    return spark.read.options(**_DIALECT, multiLine=multiline).csv(str(path))
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a file or folder, from its first record alone."""
+    return _built_in_reader(spark, path, multiline=True).columns
+
+
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a file is larger than what the session gives one task to read."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not filesystem.list_files(spark, str(path)).where(F.col("length") > limit).isEmpty()
+
+
+def with_nulls(texts: DataFrame) -> DataFrame:
+    """Every column as text, those of partition folders too, with missing values as null."""
+    as_text = [csv_text.missing_to_null(named(name).cast("string")) for name in texts.columns]
+    return texts.select(*as_text).toDF(*texts.columns)
+
+
 def read_text_columns(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column as text, with the markers for a missing value turned into null.
 
-    A file whose values may hold line breaks has to be read by one task. Pass ``multiline=False``
-    for large files without them, and Spark splits each file over many tasks.
+    A large file is read by many tasks. If its values hold line breaks, that takes a stored copy of
+    its lines and a shuffle. Pass ``multiline=False`` if they can't, to save the search for them.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multiline).csv(str(path))
-    return raw.select(*[csv_text.missing_to_null(named(name)).alias(name) for name in raw.columns])
+    if multiline and _needs_splitting(spark, path):
+        multiline = csv_records.has_quoted_line_breaks(spark, path)
+        if multiline:
+            return with_nulls(csv_records.read_records(spark, path, read_header(spark, path)))
+    return with_nulls(_built_in_reader(spark, path, multiline))
 
 
 def infer_types(texts: DataFrame) -> DataFrame:
