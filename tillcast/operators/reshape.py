@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import filled
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name. ``fill_missing`` adds lacking ones."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

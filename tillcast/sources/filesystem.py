@@ -68,6 +68,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    system, folder = _resolve(spark, path)
+    system.mkdirs(folder)
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent``. It alone is removed when the application ends."""
     path = child(parent, f"stage-{uuid4().hex}")

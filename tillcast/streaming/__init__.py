@@ -1,8 +1,9 @@
 """Structured Streaming jobs over folders in which Parquet exports arrive.
 
-Exports repeat rows and come over a year late, and the books must still add up. So these streams
-use no watermark: they remember every row they have seen, on disk in RocksDB, and their results
-don't depend on how the rows were split into files or in which order those came.
+Exports repeat rows and come over a year late, and the books must still add up. So the streams
+that keep totals use no watermark: they remember every row they have seen, on disk in RocksDB, and
+their results don't depend on how the rows were split into files or in which order those came. The
+stream of alerts has deadlines instead, and forgets what they have settled.
 
 Each module has a function that starts its stream, and a function of ``(spark, data_dir)`` that
 replays a stored table through that stream and returns the final table.

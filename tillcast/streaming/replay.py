@@ -1,11 +1,13 @@
 """Backfill: feed a stored table, rows unchanged, to a stream as a series of deliveries."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import shuffle_partitions
+from tillcast.sources import filesystem
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.streaming.runtime import StreamOptions
@@ -22,16 +24,41 @@ def deliver(rows: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> None:
     rows.withColumn("delivery", delivery).write.parquet(str(inbox), partitionBy="delivery")
 
 
+def state_partitions_for(table: DataFrame) -> int:
+    """How many state partitions a backfill of this table is worth."""
+    wanted = math.ceil(table.count() / ROWS_PER_STATE_PARTITION)
+    return min(max(wanted, 1), shuffle_partitions(table.sparkSession))
+
+
 def replay(catalog: Catalog, tables: Sequence[str], folder: str) -> StreamOptions:
     """Deliver each table to the inbox ``<folder>/<table>``, and return options that suit them."""
-    spark, files, rows = catalog.spark, 1, 1
+    files, partitions = 1, 1
     for name in tables:
         table, inbox = catalog.raw(name), child(folder, name)
         deliver(table, inbox)
-        delivered = spark.read.schema(table.schema).parquet(inbox)
-        files, rows = max(files, len(delivered.inputFiles())), max(rows, delivered.count())
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return StreamOptions(
-        files_per_batch=min(math.ceil(files / DELIVERIES), StreamOptions.files_per_batch),
-        state_partitions=min(math.ceil(rows / ROWS_PER_STATE_PARTITION), most_partitions),
-    )
+        delivered = catalog.spark.read.schema(table.schema).parquet(inbox)
+        files = max(files, len(delivered.inputFiles()))
+        partitions = max(partitions, state_partitions_for(delivered))
+    per_batch = min(math.ceil(files / DELIVERIES), StreamOptions.files_per_batch)
+    return StreamOptions(files_per_batch=per_batch, state_partitions=partitions)
+
+
+def deliveries_in_time(catalog: Catalog, days: Mapping[str, Column], folder: str) -> Iterator[bool]:
+    """At each step, give every inbox ``<folder>/<table>`` the next stretch of its ``days``.
+
+    The stretches hold about equal parts of the first table, and rows without a day come first.
+    Yields whether the delivery was the last.
+    """
+    spark, (leading, day) = catalog.spark, next(iter(days.items()))
+    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
+    (cuts,) = catalog.raw(leading).agg(F.percentile_approx(F.unix_date(day), shares)).first()
+    for name, day in days.items():
+        passed = [F.when(F.unix_date(day) > cut, 1).otherwise(0) for cut in cuts or []]
+        rows = catalog.raw(name).withColumn("delivery", sum(passed, F.lit(0)))
+        rows.write.parquet(child(folder, "outbox", name), partitionBy="delivery")
+    for number in range(DELIVERIES):
+        for name in days:
+            outbox = child(folder, "outbox", name)
+            due = [entry.name for entry in filesystem.find(spark, outbox, f"delivery={number}")]
+            filesystem.move_entries(spark, outbox, child(folder, name), due)
+        yield number == DELIVERIES - 1

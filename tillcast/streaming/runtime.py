@@ -55,11 +55,10 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, options: StreamOptio
     )
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """The rows of a stream that have not come before, judged by ``key`` or by all columns.
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of them stays spread.
 
-    Unlike its batch form, streaming deduplication shuffles every copy to the task that holds its
-    state. So copies are first dropped within each Arrow batch, and a flood of them stays spread.
+    Unlike its batch form, streaming deduplication shuffles every copy to the task with its state.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +66,13 @@ def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFra
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(list(key or rows.columns))
+    # Nullable, or the layout of the state would depend on which inputs a batch happens to have.
+    return rows.mapInArrow(without_copies, rows.schema.toNullable())
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream that have not come before, judged by ``key`` or by all columns."""
+    return without_nearby_copies(rows).dropDuplicates(list(key or rows.columns))
 
 
 def output_table(spark: SparkSession, output_dir: str) -> StoredTable:
