@@ -8,6 +8,8 @@ from tillcast.models.censored_demand import fit_censored_demand
 from tillcast.models.stockout_days import impute_stockout_days
 from tillcast.operators import inventory
 from tillcast.operators.allocation import allocate_stock
+from tillcast.operators.asof import stock_at_order
+from tillcast.operators.stock_age import match_fifo
 from tillcast.plans.sales import sales_lines
 from tillcast.sources.catalog import Catalog
 
@@ -65,3 +67,16 @@ def regional_stock_allocation(
     """Each product's year-end stock shared among the regions, beside next month's demand there."""
     catalog = Catalog(spark, data_dir)
     return allocate_stock(*stock_and_products(catalog), sales_lines(catalog), Period.of_year(year))
+
+
+def order_line_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the last stock count before it, to find sales made on low stock."""
+    catalog = Catalog(spark, data_dir)
+    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    stock, hot_keys = catalog.distinct("inventory"), catalog.hot_keys("order_items")
+    return stock_at_order(items, orders, stock, hot_keys)
+
+
+def stock_age_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's units waited to be sold, and how old the unsold ones are."""
+    return match_fifo(Catalog(spark, data_dir).clustered("inventory"))
