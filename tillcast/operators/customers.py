@@ -42,6 +42,12 @@ def customer_value(items: DataFrame, orders: DataFrame) -> DataFrame:
     return rank_rows(customer_totals(items, orders), {"spend_rank": "total_spend"}, "customer_id")
 
 
+def purchase_days(orders: DataFrame) -> DataFrame:
+    """Each ``customer_id`` with each ``order_date`` on which they ordered, once."""
+    columns = ("customer_id", "order_date")
+    return orders.where(filled(*columns)).select(*columns).distinct()
+
+
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Each dated order's number in its customer's history, and the days since the one before."""
     columns = ("order_id", "customer_id", "order_date")

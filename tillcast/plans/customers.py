@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models import survival
 from tillcast.operators import customers, star
 from tillcast.sources.catalog import Catalog
 
 SEGMENT_DIMENSIONS = ("age_group", "gender", "acquisition_channel")
 
+_SEGMENT = ("dimension", "segment")
+
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's orders, spend and average order value, ranked by spend."""
@@ -20,6 +23,25 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.order_gaps(Catalog(spark, data_dir).distinct("shop_orders"))
 
 
+def _reorder_curves(catalog: Catalog) -> DataFrame:
+    waits = survival.reorder_waits(catalog.raw("shop_orders"))
+    segmented = survival.by_segment(waits, catalog.distinct("shop_customers"), SEGMENT_DIMENSIONS)
+    return survival.kaplan_meier(segmented, "wait_days", "reordered", _SEGMENT)
+
+
+def reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the share of customers who haven't ordered again so many days after an order."""
+    curves = _reorder_curves(Catalog(spark, data_dir))
+    return curves.drop("lower", "upper").withColumnRenamed("events", "reorders")
+
+
+def reorder_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's median days to the next order with a 95% interval, and its mean in a year."""
+    curves = _reorder_curves(Catalog(spark, data_dir))
+    summary = survival.summarize_curves(curves, "wait_days", 365, _SEGMENT)
+    return summary.withColumnRenamed("events", "reorders")
+
+
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of orders per customer."""
     return customers.order_frequency(Catalog(spark, data_dir).distinct("shop_orders"))
