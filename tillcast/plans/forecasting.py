@@ -14,7 +14,7 @@ from tillcast.business import (
 )
 from tillcast.functions.dates import Period
 from tillcast.functions.numbers import MONEY
-from tillcast.models import baseline, evaluation
+from tillcast.models import baseline, evaluation, reconciliation
 from tillcast.models.baseline import SeasonalBaseline
 from tillcast.models.boosted_revenue import horizon_forecast
 from tillcast.operators.reshape import stack
@@ -126,3 +126,13 @@ def hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         panel, "order_date", ["net_sales"], FIRST_FULL_YEAR, BASE_YEAR, keys
     )
     return baseline.bottom_up_forecast(model, HORIZON).withColumnRenamed("net_sales", "forecast")
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales forecast at every level of region and category, then weighted to add up."""
+    keys = ("region", "category")
+    panel = daily_panel(sales_lines(Catalog(spark, data_dir)), *keys)
+    own = reconciliation.forecast_every_level(
+        panel, "order_date", keys, "net_sales", FIRST_FULL_YEAR, BASE_YEAR, HORIZON
+    )
+    return reconciliation.reconcile(own, "forecast_date", keys, "base_forecast", "error_variance")
