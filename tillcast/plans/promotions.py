@@ -7,8 +7,9 @@ from tillcast.business import BASE_YEAR, HOLIDAYS, NO_PROMO
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Holidays, Period
 from tillcast.functions.numbers import MONEY_TOTAL
+from tillcast.models.controlled_lift import controlled_lift
 from tillcast.models.promo_effect import fit_promo_effect
-from tillcast.operators import campaigns, cleaning, discounts, quantiles
+from tillcast.operators import campaigns, cleaning, discounts, quantiles, sales, star
 from tillcast.operators.timeseries import date_span
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
@@ -71,6 +72,18 @@ def promo_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_promo_effect(flagged, "sale_date", "revenue", "has_promo", STORE)
 
 
+def campaign_controlled_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category campaign's lift in units and net sales over the untargeted categories."""
+    catalog = Catalog(spark, data_dir)
+    items, hot_keys = catalog.clustered("order_items"), catalog.hot_keys("order_items")
+    dated = star.items_with_dates(items, catalog.distinct("shop_orders"), hot_keys)
+    categories = star.product_categories(catalog.distinct("products"))
+    lines = star.items_with_products(dated, categories, hot_keys)
+    days = sales.line_totals(lines, "order_date", "category")
+    campaign_list = clean_promotions(spark, data_dir)
+    return controlled_lift(days, "order_date", ["units", "net_sales"], campaign_list)
+
+
 def _compare_lines(catalog: Catalog, products: DataFrame, *by: Column | str) -> DataFrame:
     items, returns = catalog.distinct("order_items"), catalog.distinct("order_returns")
     return discounts.promo_comparison(items, products, returns, by, catalog.hot_keys("order_items"))
