@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.business import LEDGER_MEASURES
+from tillcast.models.change_points import margin_periods
 from tillcast.operators import ordering, sales, seasonality, timeseries
 from tillcast.sources.catalog import Catalog
 
@@ -79,3 +80,8 @@ def revenue_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the last 30 days says about a store's revenue, to choose lag features."""
     days = clean_ledger(spark, data_dir)
     return seasonality.autocorrelation(days, "sale_date", "revenue", keys=STORE)
+
+
+def margin_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between the days on which each store's gross margin shifted."""
+    return margin_periods(Catalog(spark, data_dir).distinct("daily_ledger"), "sale_date", STORE)
