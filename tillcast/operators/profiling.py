@@ -241,7 +241,7 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
 
 
-def _with_short_texts(df: DataFrame) -> DataFrame:
+def with_short_texts(df: DataFrame) -> DataFrame:
     """Long texts as their SHA-256, in more characters than any text that stays as it is."""
     texts = {name: named(name) for name, kind in df.dtypes if kind == "string"}
     return df.withColumns(
@@ -253,7 +253,7 @@ def duplicate_report(tables: Tables) -> DataFrame:
     """Surplus identical rows per table: three copies of a row count as two."""
     return per_table(
         tables,
-        lambda df: count_copies(_with_short_texts(df)).agg(
+        lambda df: count_copies(with_short_texts(df)).agg(
             total("_copies").alias("row_count"),
             total(F.col("_copies") - 1).alias("duplicate_rows"),
             F.count_if(F.col("_copies") > 1).alias("repeated_rows"),

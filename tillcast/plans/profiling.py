@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.concurrency import for_each
-from tillcast.operators import cleaning, joins, profiling, quantiles
+from tillcast.operators import cleaning, discovery, joins, profiling, quantiles
 from tillcast.operators.reshape import labelled_union, union_all
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import BUSINESS_TABLES, TABLES
@@ -55,6 +55,20 @@ def table_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.grain_report(tables, {name: TABLES[name].key for name in tables})
 
 
+def _record_tables(catalog: Catalog) -> dict[str, DataFrame]:
+    return catalog.raw_tables() | {"stockout_periods": catalog.raw_or_empty("stockout_periods")}
+
+
+def discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a table's rows, found from the data alone."""
+    return discovery.discover_keys(_record_tables(Catalog(spark, data_dir)))
+
+
+def discovered_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that refer to another table, and how many of their values lead nowhere."""
+    return discovery.discover_references(_record_tables(Catalog(spark, data_dir)))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of the large tables, for the price of one scan each."""
     tables = Catalog(spark, data_dir).raw_tables(LARGE_TABLES)
