@@ -1,13 +1,13 @@
-"""Load the web sites' traffic files, and set aside the lines that break their layout."""
+"""Load the web sites' traffic files, set aside their bad lines, and relate the rest to sales."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import DATE, FLOAT, INTEGER, TEXT
-from tillcast.operators import csv_lines
+from tillcast.operators import csv_lines, traffic
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder
+from tillcast.sources.scratch import fresh_folder, materialize, staged
 from tillcast.sources.stored import StoredTable
 
 TRAFFIC_COLUMNS = {
@@ -19,6 +19,7 @@ TRAFFIC_COLUMNS = {
     "bounce_rate": FLOAT,
     "avg_seconds": FLOAT,
 }
+MAX_LAG_DAYS = 14
 
 
 def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -44,3 +45,28 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 def traffic_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traffic line with its typed values, or with the reason why it was set aside."""
     return load_traffic(spark, data_dir, fresh_folder(spark, "traffic"))
+
+
+def analyse_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str, max_lag_days: int = MAX_LAG_DAYS
+) -> DataFrame:
+    """Put the good traffic lines beside the orders, and measure how far sessions lead sales.
+
+    Writes the tables ``traffic_days``, with each day's sessions, orders and net sales, and
+    ``traffic_leads``, with a row per source and lag. Returns the latter.
+    """
+    catalog = Catalog(spark, data_dir)
+    parsed = csv_lines.parse_lines(catalog.raw("traffic_csv_lines"), TRAFFIC_COLUMNS)
+    # A bad line has only nulls. Stored, so that no filter parses a line once for each value.
+    visits = staged(parsed.select("file_name", *TRAFFIC_COLUMNS))
+    sessions = materialize(traffic.daily_sessions(visits))
+    trade = traffic.daily_trade(catalog.clustered("order_items"), catalog.distinct("shop_orders"))
+    days = traffic.traffic_beside_trade(sessions, trade)
+    StoredTable(spark, child(output_dir, "traffic_days")).replace(days)
+    leads = traffic.sales_after_traffic(sessions, trade, range(max_lag_days + 1))
+    return StoredTable(spark, child(output_dir, "traffic_leads")).replace(leads).read()
+
+
+def traffic_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the net sales of the same day and the next two weeks follow each source's sessions."""
+    return analyse_traffic(spark, data_dir, fresh_folder(spark, "traffic-analysis"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.business import REGIONS
-from tillcast.operators import reshape, sales, star
+from tillcast.operators import delivery, reshape, rules, sales, star
+from tillcast.operators.cleaning import parse_dates
 from tillcast.sources.catalog import Catalog
 
 
@@ -44,6 +45,15 @@ def region_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.region_comovement(sales_lines(Catalog(spark, data_dir)))
 
 
+def regional_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels, fees and days to delivery per region and month, to see where capacity is short."""
+    catalog = Catalog(spark, data_dir)
+    orders = star.orders_with_geography(*map(catalog.distinct, ("shop_orders", "zip_areas")))
+    parcels = parse_dates(catalog.clustered("shipments"), rules.SHIPMENT_DATES, strict=False)
+    located = star.shipments_with_orders(parcels, orders, catalog.hot_keys("shipments"))
+    return delivery.delivery_performance(located, ["region"])
+
+
 def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, average order value and discount rate per month."""
     catalog = Catalog(spark, data_dir)
