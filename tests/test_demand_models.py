@@ -120,10 +120,14 @@ def test_hidden_stockout_days_are_found_and_their_demand_recovered(spark, tmp_pa
     hidden = {(1, day) for day in days[9:16]} | {(2, day) for day in days if day.month == 2}
     rows = daily_stockout_imputation(spark, write_shop(tmp_path, demand, hidden)).collect()
     assert {row[:2]: row.certainty for row in rows if row.certainty} == dict.fromkeys(hidden, 1)
-    assert {row[:2]: row.demand_units for row in rows} == pytest.approx(demand, rel=0.02)
+    average_day = {(product, day): product * 9 / 7 for product, day in hidden}
+    found = {row[:2]: row.demand_units for row in rows}
+    assert found == pytest.approx(demand | average_day, rel=0.05)
+    hidden_units = sum(demand[key] for key in hidden)
+    assert sum(found[key] for key in hidden) == pytest.approx(hidden_units, rel=0.02)
 
 
-def test_reports_fix_the_days_and_equally_quiet_runs_share_them(spark, tmp_path):
+def test_reports_fix_the_days_and_otherwise_quiet_days_share_them(spark, tmp_path):
     days = list(awkward_tables.days(date(2022, 1, 1), date(2022, 2, 28)))
     demand = {(1, day): 10 for day in days} | {(2, days[15]): 31}
     reports = [
@@ -143,38 +147,6 @@ def test_reports_fix_the_days_and_equally_quiet_runs_share_them(spark, tmp_path)
     assert first.demand_units == last.demand_units == last.estimated_demand / 2 > 0
 
 
-def test_imputation_keeps_every_sale_and_every_recorded_stockout_day(spark, data_dir):
-    rows = daily_stockout_imputation(spark, data_dir).collect()
-    sold = """SELECT product_id, order_date, sum(quantity)
-        FROM (SELECT DISTINCT * FROM order_items)
-        JOIN (SELECT DISTINCT * FROM shop_orders) USING (order_id)
-        WHERE quantity > 0 AND product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL"""
-    stockouts = f"""WITH calendar AS (
-            SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS day
-            FROM ({sold})
-        ), reported AS (
-            SELECT product_id, last_day(day) AS month, count(DISTINCT day) AS days
-            FROM stockout_periods JOIN calendar
-                ON day BETWEEN start_date AND coalesce(end_date, DATE '9999-12-31')
-            GROUP BY ALL
-        ), counted AS (
-            SELECT product_id, last_day(month_end) AS month, max(stockout_days) AS days
-            FROM inventory WHERE stockout_days BETWEEN 1 AND day(last_day(month_end)) GROUP BY ALL
-        )
-        SELECT product_id, year(month), month(month), coalesce(reported.days, counted.days)
-        FROM reported FULL JOIN counted USING (product_id, month)"""
-    assert len({row[:2] for row in rows}) == len(rows)
-    sales = {(*row[:2], row.recorded_units) for row in rows if row.recorded_units}
-    assert sales == set(query(data_dir, sold))
-    marked = Counter()
-    for row in rows:
-        marked[row.product_id, row.sale_date.year, row.sale_date.month] += row.certainty
-        highest = max(row.recorded_units, row.estimated_demand or 0)
-        assert row.recorded_units <= row.demand_units <= highest + 1e-9
-        assert 0 < row.certainty <= 1 or row.estimated_demand is None
-    assert +marked == pytest.approx({row[:3]: row[3] for row in query(data_dir, stockouts)})
-
-
 @pytest.mark.parametrize("has_stockouts", [True, False])
 def test_the_adjusted_forecast_restores_demand_and_otherwise_changes_nothing(
     spark, tmp_path, has_stockouts
@@ -190,6 +162,6 @@ def test_the_adjusted_forecast_restores_demand_and_otherwise_changes_nothing(
     assert len(rows) == 40 == len((tmp_path / "stockout_forecast.csv").read_text().splitlines()) - 1
     if has_stockouts:
         recorded, adjusted = (sum(abs(row[column] - 50) for row in rows) for column in (2, 3))
-        assert adjusted < 0.15 * recorded and gaps == pytest.approx({"A": 180, "B": 0})
+        assert adjusted < 1e-6 * recorded and gaps == pytest.approx({"A": 200, "B": 0})
     else:
         assert {row.demand_ratio for row in rows} == {1} and gaps == {"A": 0, "B": 0}

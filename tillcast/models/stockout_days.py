@@ -1,147 +1,105 @@
 """Daily sales with the stockout days raised to demand, so that no model learns false zeros.
 
 Where a product's stockout was reported, its days are known. Otherwise inventory says only on how
-many days of the month it was out. Stock runs out and stays out until a delivery comes, so the
-stockout is then one of the runs of that many days in which the fewest units were ordered. A slow
-seller has many such runs, and each day gets its share of them.
+many days of the month it was out, and each day without an order gets an equal share of them.
+Demand is then read from the nearby days on which the product was in stock.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
-from tillcast.functions.dates import days_in_month, month_index
-from tillcast.functions.numbers import ratio, total
+from tillcast.functions.dates import month_index
+from tillcast.functions.numbers import ratio
 from tillcast.operators.inventory import has_plausible_stockout
 from tillcast.operators.star import items_with_dates
 from tillcast.operators.timeseries import date_span
 from tillcast.skew import HotKeys
-from tillcast.sources.scratch import materialize
-
-# A month's own rate of sales is blended with this many days at the product's long-run rate.
-PRIOR_DAYS = 14
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _by_day(units: str) -> Column:
-    """Aggregate: a map from the day of the month to its units, so of at most 31 entries."""
-    entry = F.when(filled("sale_date"), F.struct(F.dayofmonth("sale_date"), units))
-    return F.map_from_entries(F.collect_list(entry))
-
 
-def _every_day(figure: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(1), days_in_month("month_end")), figure)
+# Days at most this far away tell a day's demand.
+NEARBY_DAYS = 30
 
 
-def _units_on(day: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("by_day", day))
-
-
-def _during_stockout(values: str) -> Column:
-    return F.zeroifnull(_array_sum(F.zip_with(values, "chances", lambda value, p: value * p)))
-
-
-def _with_chances(months: DataFrame) -> DataFrame:
-    """Add ``chances``: for each day of a month with a stockout, the chance that it was one."""
-    length, reported = F.when(~filled("reported"), F.col("stockout_days")), F.col("reported")
-    possible = F.sequence(F.lit(1), F.array_size("units") - length + 1)
-    sums = F.transform(possible, lambda start: _array_sum(F.slice("units", start, length)))
-    quietest = F.filter(possible, lambda start: F.element_at("sums", start) == F.array_min("sums"))
-
-    def chance(day: Column) -> Column:
-        covering = F.filter("starts", lambda start: day.between(start, start + length - 1))
-        inferred = ratio(F.array_size(covering), F.array_size("starts"))
-        return F.coalesce(F.getbit(reported, day).cast("double"), inferred)
-
-    return (
-        months.withColumn("sums", sums)
-        .withColumn("starts", quietest)
-        .withColumn("chances", F.when(filled("units"), _every_day(chance)))
-    )
+def _month_days(start: Column, end: Column) -> tuple[Column, Column]:
+    """The numbers of the first and the last day of ``month_end``'s month within a period."""
+    first, last = F.greatest(start, F.trunc("month_end", "month")), F.least(end, "month_end")
+    return F.dayofmonth(first), F.dayofmonth(last)
 
 
 def _reported_days(periods: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Per report and month, ``reported`` has bit n set if it covers day n.
+    """Per product and month, ``reported`` has bit n set if a report covers day n.
 
     Reports count between the first and the last order, and an open one runs to the last.
     """
-    start, end, month_end = F.col("start_date"), F.col("end_date"), F.col("month_end")
+    start, end = F.col("start_date"), F.col("end_date")
     ends = {"start_date": F.greatest(start, first), "end_date": F.least(end, last)}
     clipped = periods.where(start <= last).withColumns(ends).where(start <= end)
     months = F.explode(F.sequence(F.lit(0), month_index(end) - month_index(start)))
-    first_day = F.dayofmonth(F.greatest(start, F.trunc(month_end, "month")))
-    last_day = F.dayofmonth(F.least(end, month_end))
+    first_day, last_day = _month_days(start, end)
     bits = (F.pow(2, last_day + 1) - F.pow(2, first_day)).cast("long")
     return (
         clipped.withColumn("month", months)
         .withColumn("month_end", F.last_day(F.add_months(start, F.col("month"))))
-        .select("product_id", "month_end", bits.alias("reported"))
+        .groupBy("product_id", "month_end")
+        .agg(F.bit_or(bits).alias("reported"))
     )
 
 
-def _shop_activity(daily: DataFrame) -> DataFrame:
-    """Per month, the units of all products on each day: weekday, season and campaigns in one."""
-    return (
-        daily.groupBy("sale_date")
-        .agg(F.sum("units").alias("units"))
-        .groupBy(F.last_day("sale_date").alias("month_end"))
-        .agg(_by_day("units").alias("by_day"))
-        .select("month_end", _every_day(_units_on).alias("activity"))
-        .withColumn("month_activity", _array_sum(F.col("activity")))
-    )
+def _counted_days(inventory: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The months between two days in which flag and count agree that a product was out."""
+    was_out = (F.col("stockout_flag") == 1) & (F.col("stockout_days") > 0)
+    in_time = month_index("month_end").between(month_index(first), month_index(last))
+    counted = inventory.where(was_out & has_plausible_stockout() & in_time)
+    return counted.select("product_id", "month_end", "stockout_days")
 
 
-def _product_months(daily: DataFrame, inventory: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each listed or sold product and month. Only one with a stockout is laid out day by day."""
-    counted = inventory.select(
-        "product_id",
-        "month_end",
-        F.when(has_plausible_stockout(), F.col("stockout_days")).alias("stockout_days"),
+def _days_with_certainty(facts: DataFrame, first: Column, last: Column) -> DataFrame:
+    """From daily ``units`` and monthly stockouts to the days with orders or a possible stockout."""
+    entry = F.when(filled("sale_date"), F.struct(F.dayofmonth("sale_date"), "units"))
+    month_end = F.last_day(F.coalesce("sale_date", "month_end")).alias("month_end")
+    months = facts.groupBy("product_id", month_end).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_day"),
+        F.max("stockout_days").alias("stockout_days"),
+        F.max("reported").alias("reported"),
     )
-    reported = (
-        _reported_days(periods, *date_span(daily, "sale_date"))
-        .groupBy("product_id", "month_end")
-        .agg(F.bit_or("reported").alias("reported"))
-    )
-    was_out = filled("reported") | (F.col("stockout_days") > 0)
+    first_day, last_day = _month_days(first, last)
+    was_out = filled("reported") | filled("stockout_days")
+    days = F.when(was_out, F.sequence(first_day, last_day)).otherwise(F.map_keys("by_day"))
+    recorded = F.zeroifnull(F.try_element_at("by_day", "day"))
+    quiet_days = last_day - first_day + 1 - F.size("by_day")
+    share = F.least(ratio(F.zeroifnull("stockout_days"), quiet_days), F.lit(1.0))
+    certainty = F.coalesce(F.getbit("reported", "day"), F.when(recorded == 0, share), F.lit(0.0))
     return (
-        daily.unionByName(counted, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
-        # A product has a few rows per day at most, and all that follows is per product.
-        .repartition("product_id")
-        .groupBy("product_id", F.last_day(F.coalesce("sale_date", "month_end")).alias("month_end"))
-        .agg(
-            _by_day("units").alias("by_day"),
-            total("units").alias("month_units"),
-            F.max("stockout_days").alias("stockout_days"),
-            F.max("reported").alias("reported"),
+        months.withColumn("day", F.explode(days))
+        .select(
+            "product_id",
+            F.date_add(F.trunc("month_end", "month"), F.col("day") - 1).alias("sale_date"),
+            certainty.alias("certainty"),
+            recorded.alias("recorded_units"),
         )
-        .withColumn("units", F.when(was_out, _every_day(_units_on)))
-        .transform(_with_chances)
+        .where((F.col("certainty") > 0) | (F.col("recorded_units") > 0))
     )
 
 
-def _days_of(months: DataFrame) -> DataFrame:
-    """The days with sales or a stockout, with demand at the month's ``share`` on the latter."""
-    day, no_days = F.col("day"), F.array().cast("array<int>")
-    maybe_out = F.array_compact(F.transform("chances", lambda p, i: F.when(p > 0, i + 1)))
-    days = F.array_union(F.coalesce(F.map_keys("by_day"), no_days), F.coalesce(maybe_out, no_days))
-    certainty, recorded = F.zeroifnull(F.element_at("chances", day)), _units_on(day)
-    estimate = F.when(certainty > 0, F.col("share") * F.element_at("activity", day))
-    hidden = certainty * F.greatest(estimate - recorded, F.lit(0.0))
-    return months.withColumn("day", F.explode(days)).select(
-        "product_id",
-        F.date_add(F.trunc("month_end", "month"), day - 1).alias("sale_date"),
-        certainty.alias("certainty"),
-        recorded.alias("recorded_units"),
-        estimate.alias("estimated_demand"),
-        (recorded + hidden).alias("demand_units"),
+def _with_demand(days: DataFrame) -> DataFrame:
+    """A product's days without a row had stock and no orders, so they are only counted."""
+    product, day = Window.partitionBy("product_id"), F.unix_date("sale_date")
+    first, last = F.min(day).over(product), F.max(day).over(product)
+    recorded, in_stock = F.col("recorded_units"), 1 - F.col("certainty")
+
+    def mean_in_stock(rows: WindowSpec, start: Column, end: Column) -> Column:
+        without_row = end - start + 1 - F.count("*").over(rows)
+        return ratio(F.sum(recorded * in_stock).over(rows), F.sum(in_stock).over(rows) + without_row)
+
+    nearby = product.orderBy(day).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    estimate = F.coalesce(
+        mean_in_stock(nearby, F.greatest(first, day - NEARBY_DAYS), F.least(last, day + NEARBY_DAYS)),
+        mean_in_stock(product, first, last),
+        F.lit(0.0),
     )
+    hidden = F.col("certainty") * F.greatest(F.col("estimated_demand") - recorded, F.lit(0.0))
+    estimated = days.withColumn("estimated_demand", estimate)
+    return estimated.withColumn("demand_units", recorded + hidden)
 
 
 def impute_stockout_days(
@@ -153,27 +111,22 @@ def impute_stockout_days(
 ) -> DataFrame:
     """One row per product and ``sale_date`` with orders or a stockout; all other days are zeros.
 
-    ``certainty`` is the chance that the product was out of stock: 1 on a reported day. Reports
-    without a start or with reversed ends are ignored. ``estimated_demand`` is the product's share
-    of the shop's units on its days with stock, applied to the shop's units on that day; a product
-    that was never in stock has none. ``demand_units`` is ``recorded_units``, raised towards a
-    higher estimate by the certainty.
+    Only the days from the first to the last order exist. ``certainty`` is the chance that the
+    product was out of stock: 1 on a reported day. Reports without a start or with reversed ends are
+    ignored. ``estimated_demand`` is the mean of the units within 30 days, each day weighted by its
+    chance of stock. If none had any, it is that mean from the product's first to its last row, or
+    else 0. ``demand_units`` is ``recorded_units``, raised towards a higher estimate by the
+    certainty.
     """
-    daily = materialize(
+    span = date_span(orders, "order_date")
+    facts = (
         items.where(filled("product_id") & (F.col("quantity") > 0))
         .transform(items_with_dates, orders, hot_keys)
         .groupBy("product_id", F.col("order_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("units"))
+        .unionByName(_counted_days(inventory, *span), allowMissingColumns=True)
+        .unionByName(_reported_days(periods, *span), allowMissingColumns=True)
+        # A product has a few rows per day at most, and all that follows is per product.
+        .repartition("product_id")
     )
-    one_per_calendar_month = F.broadcast(_shop_activity(daily))
-    months = (
-        _product_months(daily, inventory, periods)
-        .join(one_per_calendar_month, "month_end", "left")
-        .withColumn("open_units", F.col("month_units") - _during_stockout("units"))
-        .withColumn("open_activity", F.col("month_activity") - _during_stockout("activity"))
-    )
-    product = Window.partitionBy("product_id")
-    long_run_share = ratio(F.sum("open_units").over(product), F.sum("open_activity").over(product))
-    prior = F.col("month_activity") * PRIOR_DAYS / days_in_month("month_end")
-    share = ratio(F.col("open_units") + prior * long_run_share, F.col("open_activity") + prior)
-    return _days_of(months.withColumn("share", share))
+    return _with_demand(_days_with_certainty(facts, *span))
