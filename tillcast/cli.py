@@ -16,6 +16,8 @@ from tillcast.jobs import (
     analysis_run,
     baseline_forecast,
     cleaning,
+    csv_ingest,
+    customer_forecast,
     deep_forecast,
     demand_scoring,
     feature_table,
@@ -34,6 +36,7 @@ from tillcast.streaming import (
     daily_sales,
     forecast_error,
     order_intake,
+    overdue_alerts,
     shipment_rules,
     weekly_revenue,
 )
@@ -58,6 +61,8 @@ COMMANDS: dict[str, Callable] = {
     "analyse": analysis_run.run_analysis,
     "sales-master": sales_master.build_sales_master,
     "load-traffic": traffic.load_traffic,
+    "analyse-traffic": traffic.analyse_traffic,
+    "load-csv": csv_ingest.load_csv,
     "merge-load": incremental_sales.merge_load,
     "backfill-loads": incremental_sales.backfill_by_year,
     "features": feature_table.build_feature_table,
@@ -66,6 +71,7 @@ COMMANDS: dict[str, Callable] = {
     "forecast-boosted": learned_forecasts.write_boosted_forecast,
     "forecast-deep": deep_forecast.write_deep_forecast,
     "forecast-demand": stockout_forecast.write_stockout_forecast,
+    "forecast-customers": customer_forecast.write_customer_forecast,
     "train-demand": demand_scoring.train_demand_model,
     "score-demand": demand_scoring.score_demand,
     "store-baseline": forecast_error.store_baseline,
@@ -73,6 +79,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-daily-sales": daily_sales.start_daily_sales,
     "stream-weekly-revenue": weekly_revenue.start_weekly_revenue,
     "stream-shipment-rules": shipment_rules.start_shipment_rule_monitor,
+    "stream-overdue-alerts": overdue_alerts.start_overdue_alerts,
     "stream-forecast-error": forecast_error.start_forecast_error_monitor,
 }
 
