@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from threading import Event, Thread
 
 import pytest
@@ -15,18 +16,19 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
-    """Within the block, raise ``Stopped`` at every commit whose path holds ``path_part``."""
-    create_text = filesystem.create_text
-
-    def interrupted(spark, path: str, text: str) -> None:
-        if path_part not in path or after:
-            create_text(spark, path, text)
-        if path_part in path:
+def stop_at_commit(path_end: str, after: bool = False, skip: int = 0) -> Iterator[None]:
+    """Raise ``Stopped`` when a draft is to get a name that ends so, but for the first ``skip``."""
+    publish, seen = filesystem.publish, count()
+
+    def interrupted(spark, draft: str, path: str) -> None:
+        stops = path.endswith(path_end) and next(seen) >= skip
+        if after or not stops:
+            publish(spark, draft, path)
+        if stops:
             raise Stopped(path)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "create_text", interrupted)
+        patch.setattr(filesystem, "publish", interrupted)
         yield
 
 

@@ -136,8 +136,7 @@ def test_a_stopped_run_resumes_and_new_inputs_redo_it(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_a_load_stopped_around_its_commit_counts_once(spark, awkward_dir, tmp_path, after):
-    second_load = "monthly_sales/_commits/0000000003"
-    with stop_at_commit(second_load, after), pytest.raises(Stopped):
+    with stop_at_commit("monthly_sales/_pending", after, skip=1), pytest.raises(Stopped):
         incremental_sales.backfill_by_year(spark, awkward_dir, tmp_path)
     table = incremental_sales.monthly_sales_table(spark, tmp_path)
     assert table.notes()["loads"] == (["2020", "2022"] if after else ["2020"])

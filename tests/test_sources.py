@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_rows
-from tests.stops import Stopped
+from tests.stops import Stopped, stop_at_commit
 from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.functions.dates import Period
 from tillcast.sources import csv_files, filesystem, scratch
 from tillcast.sources.catalog import Catalog, MissingInputError
-from tillcast.sources.stored import StoredTable
+from tillcast.sources.stored import MergedTable, StoredTable
 
 OLD, NEW = date(2020, 5, 1), date(2021, 5, 1)
 
@@ -148,7 +148,7 @@ def test_after_a_rerun_any_reader_sees_just_the_new_rows(spark, table, amounts,
 
 
 def test_merges_rewrite_only_the_months_they_touch(spark, tmp_path, amounts):
-    table, june = StoredTable(spark, tmp_path), date(2021, 6, 1)
+    table, june = MergedTable(spark, tmp_path), date(2021, 6, 1)
     table.create_if_missing(amounts().schema, "day")
     table.upsert(amounts((OLD, 1), (NEW, 2), (june, 4), (None, 3)), ["day"])
     before = data_files(table)
@@ -159,8 +159,18 @@ def test_merges_rewrite_only_the_months_they_touch(spark, tmp_path, amounts):
     assert untouched == {"period_month=202005", "period_month=202106"}
 
 
+def test_a_stop_between_the_two_renames_leaves_no_table_and_a_rerun_mends_it(table, amounts):
+    with stop_at_commit("/table"), pytest.raises(Stopped):
+        table.replace(amounts((OLD, 8)), "day", {"step": 2})
+    assert not table.exists() and table.notes() == {} and len(table.superseded()) == 3
+    assert_rows(table.replace(amounts((OLD, 8))).read(), [(OLD, 8)])
+
+
 @pytest.mark.parametrize("moves", range(5))
-def test_a_swap_that_stops_anywhere_is_finished_at_the_next_start(table, amounts, moves):
+def test_a_merge_that_stops_anywhere_is_finished_at_the_next_start(spark, tmp_path, amounts, moves):
+    table = MergedTable(spark, tmp_path / "table")
+    table.create_if_missing(amounts().schema, "day")
+    table.upsert(amounts((OLD, 1), (NEW, 2)), ["day"], {"step": 1})
     move_entries, allowed = filesystem.move_entries, iter(range(moves))
 
     def move_some(spark, source, target, names):
@@ -171,11 +181,11 @@ def test_a_swap_that_stops_anywhere_is_finished_at_the_next_start(table, amounts
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(filesystem, "move_entries", move_some)
-        table.replace(amounts((OLD, 8), (NEW, 9)), "day", {"step": 2})
+        table.upsert(amounts((OLD, 8), (NEW, 9), (None, 7)), ["day"], {"step": 2})
     with pytest.raises(RuntimeError, match="being changed"):
         table.read()
     assert table.notes() == {"step": 2}
-    assert_rows(table.read(), [(OLD, 8), (NEW, 9)])
+    assert_rows(table.read(), [(OLD, 8), (NEW, 9), (None, 7)])
 
 
 def test_a_folder_with_other_data_is_left_alone(spark, tmp_path, amounts):
@@ -191,14 +201,15 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(table, amounts):
     assert (table.read().count(), table.notes()) == (3, {"step": 1})
 
 
-def test_the_latest_of_many_commits_is_found(table):
-    for step in range(2, 21):
+def test_new_notes_leave_the_rows(table):
+    for step in (2, 3):
         table.annotate({"step": step})
-        assert table.notes() == {"step": step}
+        assert (table.read().count(), table.notes()) == (3, {"step": step})
 
 
-def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
-    filesystem.create_text(spark, tmp_path / "commit", "first")
+def test_a_second_writer_cannot_take_the_same_name(spark, tmp_path):
+    for name in ("first", "second"):
+        filesystem.write_text(spark, tmp_path / name, name)
     with pytest.raises(FileExistsError):
-        filesystem.create_text(spark, tmp_path / "commit", "second")
-    assert filesystem.read_text(spark, tmp_path / "commit") == "first"
+        filesystem.publish(spark, tmp_path / "second", tmp_path / "first")
+    assert filesystem.read_text(spark, tmp_path / "first") == "first"

@@ -13,7 +13,7 @@ from tillcast.models.daily_demand import SERIES, DailyDemandModel
 from tillcast.models.evaluation import versus_benchmark
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import StoredTable
+from tillcast.sources.stored import MergedTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def score_demand(
     scored = DailyDemandModel.load(spark, model_dir).predict(rows)
     actual, naive = F.col("net_sales").alias("actual"), F.col("mean_30").alias("naive")
     scores = scored.select(*SERIES, _DATE, actual, naive, "predicted")
-    table = StoredTable(spark, scores_path)
+    table = MergedTable(spark, scores_path)
     table.create_if_missing(scores.schema, _DATE)
     table.upsert(scores, [*SERIES, _DATE])
 

@@ -17,7 +17,7 @@ from tillcast.skew import join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
-from tillcast.sources.stored import StoredTable
+from tillcast.sources.stored import MergedTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,9 @@ _COLUMNS = """month_end date, region string, order_count bigint, net_sales decim
 _FOLDS = {"order_count": F.sum, "net_sales": F.sum, "load_count": F.sum, "last_loaded_at": F.max}
 
 
-def monthly_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def monthly_sales_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that loads are merged into, empty at first. Its notes list the applied loads."""
-    table = StoredTable(spark, child(output_dir, "monthly_sales"))
+    table = MergedTable(spark, child(output_dir, "monthly_sales"))
     table.create_if_missing(StructType.fromDDL(_COLUMNS), "month_end")
     return table
 
@@ -53,7 +53,7 @@ def _load_totals(
 
 
 def apply_load(
-    table: StoredTable,
+    table: MergedTable,
     load_id: str,
     orders: DataFrame,
     items: DataFrame,

@@ -86,7 +86,8 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name; fail if that is taken."""
     system, source = _resolve(spark, draft)
-    _, target = _resolve(spark, path)
+    _, target = _resolve(spark, qualified(spark, path))
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(source, target):
         raise FileExistsError(f"{path} was created by another writer")
 
@@ -106,16 +107,25 @@ def _draft_beside(spark: SparkSession, target: Any) -> Any:
     return _hadoop(spark, "Path")(target.getParent(), f"_draft-{uuid4().hex}")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all; fail if it is already there."""
-    system, target = _resolve(spark, path)
+def _rename_over(spark: SparkSession, draft: Any, target: Any) -> None:
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    configuration = spark._jsc.hadoopConfiguration()
+    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), configuration)
+    context.rename(draft, target, options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file, new or not, its whole content in one step."""
+    system, target = _resolve(spark, qualified(spark, path))
     draft = _draft_beside(spark, target)
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    publish(spark, draft.toString(), path)
+    _rename_over(spark, draft, target)
 
 
 def copy_file(spark: SparkSession, source: str, path: str) -> None:
@@ -127,8 +137,4 @@ def copy_file(spark: SparkSession, source: str, path: str) -> None:
     configuration, draft = spark._jsc.hadoopConfiguration(), _draft_beside(spark, target)
     as_move = False
     _hadoop(spark, "FileUtil").copy(source_system, origin, system, draft, as_move, configuration)
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), configuration)
-    context.rename(draft, target, options)
+    _rename_over(spark, draft, target)

@@ -1,15 +1,13 @@
 """Output tables that are plain Parquet folders, and that a stopped job never leaves half changed.
 
-Any Parquet reader finds exactly the current rows at the table's path. A write goes to a hidden
-draft, then records itself in one small commit file together with the job's progress, and only then
-swaps the draft's files in. A job that stops before the commit has changed nothing, and one that
-stops after it has its swap finished when it starts again. Nothing is deleted: replaced files are
-kept under ``_superseded``.
+A table is written as a hidden draft beside its place and then takes that place by renaming the
+folder. One small file in it says how it is laid out and how far its job had come. Nothing is
+deleted: earlier versions are kept in ``_superseded``, beside the table.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
@@ -27,51 +25,52 @@ Notes = Mapping[str, Any]
 # The partition columns: a year such as 2022, or a month such as 202203. Undated rows have 0.
 YEAR, MONTH = "period_year", "period_month"
 
+_MARKER, _PENDING = "_table.json", "_pending"
 _DATA = "{part-*,period_*}"
 
 
 @dataclass(frozen=True)
-class _Commit:
-    number: int
+class _Marker:
     schema: dict[str, Any]
     date_column: str | None
     partition: str | None
-    notes: dict[str, Any] = field(default_factory=dict)
-    draft: str | None = None
-    replaced: Sequence[str] = ()
+    notes: dict[str, Any]
 
     def period_of(self, day: Column | str) -> Column:
         year = F.year(day)
         return F.zeroifnull(year if self.partition == YEAR else 100 * year + F.month(day))
 
+    def put_into(self, spark: SparkSession, folder: str) -> None:
+        filesystem.write_text(spark, child(folder, _MARKER), json.dumps(asdict(self), indent=1))
+
 
 class StoredTable:
-    """A table with one writer at a time, optionally partitioned by year or by month."""
+    """A table that one writer at a time replaces as a whole, optionally partitioned by year."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
 
     def exists(self) -> bool:
-        """Whether a write has been committed."""
-        return filesystem.exists(self.spark, self._commit_path(1))
+        """Whether a write has been finished."""
+        return filesystem.exists(self.spark, child(self.path, _MARKER))
 
     def notes(self) -> Notes:
         """For a writer to resume from: what the last write noted, such as the batch it applied."""
-        return self._resume().notes if self.exists() else {}
+        return self._marker(self.path).notes if self.exists() else {}
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows; with ``period`` only those dated in it, opening no other partition."""
-        commit = self._latest()
-        if self._is_swapping(commit):
+        marker = self._marker(self.path)
+        if filesystem.exists(self.spark, child(self.path, _PENDING)):
             raise RuntimeError(f"{self.path} is being changed; if its job has stopped, restart it")
         if period is None:
-            return self._rows(commit)
-        if commit.partition is None:
+            return self._rows(marker)
+        if marker.partition is None:
             raise ValueError(f"The table at {self.path} is not laid out by date")
         ends = [F.lit(day.isoformat()).cast("date") for day in (period.first, period.last)]
-        rows = self._rows(commit, F.col(commit.partition).between(*map(commit.period_of, ends)))
-        return rows.where(F.col(commit.date_column).cast("date").between(*ends))
+        rows = self._rows(marker, F.col(marker.partition).between(*map(marker.period_of, ends)))
+        return rows.where(F.col(marker.date_column).cast("date").between(*ends))
 
     def years(self) -> list[int]:
         """The years in which a table that ``replace`` wrote has rows, oldest first."""
@@ -80,25 +79,78 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The files and partitions that later writes have replaced."""
-        writes = filesystem.find(self.spark, child(self.path, "_superseded"))
+        writes = filesystem.find(self.spark, self._beside("_superseded"))
         return [old.path for w in writes for old in filesystem.find(self.spark, w.path, _DATA)]
 
-    def create_if_missing(self, schema: StructType, date_column: str) -> None:
-        """Start an empty table, laid out by month, for ``upsert`` and ``accumulate`` to fill."""
-        if not self.exists():
-            self._commit(_Commit(self._next_number(), schema.jsonValue(), date_column, MONTH))
-
     def replace(
         self, df: DataFrame, date_column: str | None = None, notes: Notes | None = None
     ) -> "StoredTable":
-        """Make ``df`` the whole table, split by the year of ``date_column`` if one is given."""
-        self._publish(df, date_column, YEAR if date_column else None, notes, whole=True)
+        """Make ``df`` the whole table, split by the year of ``date_column`` if one is given.
+
+        A job that stops leaves the old table, the new one or, between two renames, none.
+        """
+        self._refuse_other_content()
+        partition = YEAR if date_column else None
+        marker = _Marker(df.schema.jsonValue(), date_column, partition, dict(notes or {}))
+        draft = self._draft(df, marker)
+        if filesystem.exists(self.spark, self.path):
+            filesystem.publish(self.spark, self.path, self._beside("_superseded", uuid4().hex))
+        filesystem.publish(self.spark, draft, self.path)
         return self
 
     def annotate(self, notes: Notes) -> None:
         """Replace the notes and leave the rows as they are."""
-        last = self._resume()
-        self._commit(replace(last, number=last.number + 1, notes=dict(notes), draft=None))
+        replace(self._marker(self.path), notes=dict(notes)).put_into(self.spark, self.path)
+
+    def _refuse_other_content(self) -> None:
+        if not self.exists() and filesystem.find(self.spark, self.path, "[!_.]*"):
+            raise FileExistsError(f"{self.path} holds data that another program wrote")
+
+    def _beside(self, kind: str, *names: str) -> str:
+        parent, _, name = filesystem.qualified(self.spark, self.path).rpartition("/")
+        return child(parent, kind, name, *names)
+
+    def _marker(self, folder: str) -> _Marker:
+        if not filesystem.exists(self.spark, child(folder, _MARKER)):
+            raise FileNotFoundError(f"No finished table at {folder}")
+        return _Marker(**json.loads(filesystem.read_text(self.spark, child(folder, _MARKER))))
+
+    def _rows(self, marker: _Marker, partitions: Column | None = None) -> DataFrame:
+        schema = StructType.fromJson(marker.schema)
+        if marker.partition is None:
+            return self.spark.read.schema(schema).parquet(self.path)
+        rows = self.spark.read.schema(schema.add(marker.partition, "integer")).parquet(self.path)
+        return (rows if partitions is None else rows.where(partitions)).drop(marker.partition)
+
+    def _draft(self, df: DataFrame, marker: _Marker) -> str:
+        draft, partition = self._beside("_drafts", uuid4().hex), marker.partition
+        if partition:
+            # Rebalancing gives a small period one file and spreads a large one over many tasks.
+            df = df.withColumn(partition, marker.period_of(marker.date_column))
+            df = df.hint("rebalance", partition).sortWithinPartitions(partition, marker.date_column)
+        df.write.parquet(draft, partitionBy=partition)
+        marker.put_into(self.spark, draft)
+        return draft
+
+
+class MergedTable(StoredTable):
+    """A table, laid out by month, into which streams and loads merge their changes.
+
+    A merge rewrites only the months that it touches. Its draft is first renamed into the table as
+    ``_pending``, which makes rows and notes count in one step, and then each month takes its place.
+    If the job stops meanwhile, its next start moves the rest.
+    """
+
+    def notes(self) -> Notes:
+        """What the last merge noted, once its months are in place."""
+        self._finish()
+        return super().notes()
+
+    def create_if_missing(self, schema: StructType, date_column: str) -> None:
+        """Start an empty table for ``upsert`` and ``accumulate`` to fill."""
+        self._refuse_other_content()
+        if not self.exists():
+            _Marker(schema.jsonValue(), date_column, MONTH, {}).put_into(self.spark, self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
         """Insert the rows of ``changes``, each taking the place of a stored row with its key."""
@@ -127,84 +179,28 @@ class StoredTable:
 
         self._merge(changes, combine, notes)
 
-    def _rows(self, commit: _Commit, partitions: Column | None = None) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        if commit.partition is None:
-            return self.spark.read.schema(schema).parquet(self.path)
-        rows = self.spark.read.schema(schema.add(commit.partition, "integer")).parquet(self.path)
-        return (rows if partitions is None else rows.where(partitions)).drop(commit.partition)
-
     def _merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Notes | None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches, and no others."""
-        last, new = self._resume(), materialize(changes)
-        (touched,) = new.agg(F.collect_set(last.period_of(last.date_column))).first()
-        merged = combine(self._rows(last, F.col(last.partition).isin(touched)), new)
-        self._publish(merged, last.date_column, last.partition, notes, whole=False)
-
-    def _publish(
-        self,
-        df: DataFrame,
-        date_column: str | None,
-        partition: str | None,
-        notes: Notes | None,
-        whole: bool,
-    ) -> None:
-        number, schema, draft = self._next_number(), df.schema.jsonValue(), f"_drafts/{uuid4().hex}"
-        commit = _Commit(number, schema, date_column, partition, dict(notes or {}), draft)
-        if partition:
-            # Rebalancing gives a small period one file and spreads a large one over many tasks.
-            df = df.withColumn(partition, commit.period_of(date_column))
-            df = df.hint("rebalance", partition).sortWithinPartitions(partition, date_column)
-        df.write.parquet(child(self.path, draft), partitionBy=partition)
-        current, drafted = self._data_in(self.path), self._data_in(child(self.path, draft))
-        self._commit(replace(commit, replaced=sorted(current if whole else current & drafted)))
-        self._resume()
-
-    def _data_in(self, folder: str) -> set[str]:
-        return {entry.name for entry in filesystem.find(self.spark, folder, _DATA)}
-
-    def _is_swapping(self, commit: _Commit) -> bool:
-        return bool(commit.draft) and filesystem.exists(self.spark, child(self.path, commit.draft))
-
-    def _resume(self) -> _Commit:
-        """The latest commit, once its files are in place. Each step may be tried again."""
-        commit = self._latest()
-        if self._is_swapping(commit):
-            draft = child(self.path, commit.draft)
-            archive = child(self.path, "_superseded", str(commit.number))
-            outgoing = set(commit.replaced) - self._data_in(archive)
-            filesystem.move_entries(self.spark, self.path, archive, outgoing)
-            filesystem.move_entries(self.spark, draft, self.path, self._data_in(draft))
-            filesystem.publish(self.spark, draft, child(archive, "_draft"))
-        return commit
-
-    def _next_number(self) -> int:
-        if self.exists():
-            return self._resume().number + 1
-        if self._data_in(self.path):
-            raise FileExistsError(f"{self.path} holds data that another program wrote")
-        return 1
-
-    def _commit(self, commit: _Commit) -> None:
-        text = json.dumps(asdict(commit), indent=1)
-        filesystem.create_text(self.spark, self._commit_path(commit.number), text)
-
-    def _commit_path(self, number: int) -> str:
-        return child(self.path, "_commits", f"{number:010d}.json")
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so a few probes find the last of very many."""
-        number, stride = 0, 1
-        while stride:
-            if filesystem.exists(self.spark, self._commit_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number == 0:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
+        self._finish()
+        marker, new = self._marker(self.path), materialize(changes)
+        (touched,) = new.agg(F.collect_set(marker.period_of(marker.date_column))).first()
+        merged = combine(self._rows(marker, F.col(marker.partition).isin(touched)), new)
+        marker = replace(marker, schema=merged.schema.jsonValue(), notes=dict(notes or {}))
+        filesystem.publish(self.spark, self._draft(merged, marker), child(self.path, _PENDING))
+        self._finish()
+
+    def _finish(self) -> None:
+        spark, pending = self.spark, child(self.path, _PENDING)
+        if not filesystem.exists(spark, pending):
+            return
+        old = {entry.name for entry in filesystem.find(spark, self.path, _DATA)}
+        new = {entry.name for entry in filesystem.find(spark, pending, _DATA)}
+        archive = self._beside("_superseded", uuid4().hex)
+        filesystem.move_entries(spark, self.path, archive, old & new)
+        filesystem.move_entries(spark, pending, self.path, new)
+        self._marker(pending).put_into(spark, self.path)
+        filesystem.publish(spark, pending, child(archive, "_merge"))
