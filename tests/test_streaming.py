@@ -1,12 +1,14 @@
 """Streams give the same table however their rows arrive, and wherever they are stopped."""
 
+from datetime import date, datetime
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
-from tests.comparison import assert_matches_sql
+from tests.awkward_tables import money
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.stops import stop_at_commit
 from tillcast.reports import equivalent_sql
 from tillcast.sources.schemas import TABLES
@@ -39,7 +41,7 @@ def run_with_a_stop(start, deliver_next, after):
     """Take in one delivery, be stopped while publishing the next, and start again."""
     start().awaitTermination()
     deliver_next()
-    with stop_at_commit("table/_commits", after), pytest.raises(StreamingQueryException):
+    with stop_at_commit("table/_pending", after), pytest.raises(StreamingQueryException):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -77,14 +79,51 @@ def test_lines_wait_for_their_orders_and_products(spark, awkward_dir, tmp_path,
     assert_matches_sql(output_table(spark, tmp_path).read(), awkward_dir, sql)
 
 
+def order_of(order_id):
+    return order_id, date(2022, 1, 5), 1, 1, None, None, None, datetime(2022, 1, 5)
+
+
+def test_waiting_lines_are_written_once_until_one_of_them_can_count(spark, tmp_path):
+    known = {"products": [(1, None, "A", *[None] * 5)], "zip_areas": [(1, None, "North", None)]}
+
+    def run(number, order_ids, lines):
+        data_dir, inbox = tmp_path / "known", tmp_path / "order_items"
+        awkward_tables.write(data_dir, known | {"shop_orders": list(map(order_of, order_ids))})
+        items = [(*line, 1, money(10), money(0), None, None) for line in lines]
+        awkward_tables.write(inbox / str(number), {"order_items": items})
+        daily_sales.start_daily_sales(spark, inbox, data_dir, tmp_path, OPTIONS).awaitTermination()
+        return sorted(row.order_id for row in spark.read.parquet(f"{tmp_path}/waiting").collect())
+
+    assert run(0, [1], [(1, 1), (1, None), (99, 1)]) == [99]
+    assert run(1, [1], [(2, 1)]) == [2, 99]
+    assert run(2, [1, 2, 3], [(3, 1)]) == [2, 99]
+    assert_rows(output_table(spark, tmp_path).read().select("line_count"), [(3,)])
+    assert len(output_table(spark, tmp_path).notes()["waiting"]) == 1
+
+
+def test_a_small_batch_opens_only_the_history_of_its_own_orders(spark, tmp_path):
+    def run(number, order_ids, parcel_ids):
+        parcels = [(order_id, "2022-01-04", None, None) for order_id in parcel_ids]
+        tables = {"shipments": parcels, "shop_orders": list(map(order_of, order_ids))}
+        for name, rows in tables.items():
+            awkward_tables.write(tmp_path / name / str(number), {name: rows})
+        folders = *(tmp_path / name for name in tables), tmp_path
+        shipment_rules.start_shipment_rule_monitor(spark, *folders, OPTIONS, 100).awaitTermination()
+
+    run(0, [5, 105, 205], [106, 206])
+    for path in tmp_path.glob("history/key_range=[02]/*/*.parquet"):
+        path.write_text("made unreadable for the test")
+    run(1, [106], [105])
+    assert_rows(output_table(spark, tmp_path).read(), [(date(2022, 1, 31), 2, 2, 0)])
+
+
 def test_a_replayed_batch_still_advances_the_state(spark, awkward_dir, tmp_path, deliver):
     def run():
         inbox = tmp_path / "daily_ledger"
         weekly_revenue.start_weekly_revenue(spark, inbox, tmp_path, OPTIONS).awaitTermination()
 
     deliver("daily_ledger", 0)
-    first_batch = "table/_commits/0000000002"
-    with stop_at_commit(first_batch, after=True), pytest.raises(StreamingQueryException):
+    with stop_at_commit("table/_pending", after=True), pytest.raises(StreamingQueryException):
         run()
     deliver("daily_ledger", 1)
     run()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_index
 from tillcast.functions.numbers import total
-from tillcast.skew import SALT, HotKeys
+from tillcast.skew import SALT, HotKeys, join_lookup
 from tillcast.sources.scratch import materialize
 
 # Rows of a key and a few statistics: this many come to some tens of megabytes.
@@ -63,6 +63,18 @@ def attach_stats(
     return attach(*HotKeys(df, keys).balance(df, stored, keys)).drop(SALT)
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large stored table whose ``key`` occurs in some stored rows, such as a batch.
+
+    The range of those keys reaches the scan. If they are few, the table is not shuffled either.
+    """
+    lowest, highest, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range, keys = table.where(F.col(key).between(lowest, highest)), rows.select(key)
+    if count <= BROADCAST_ROWS:
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return join_lookup(in_range, keys.distinct(), key, how="left_semi")
+
+
 def join_intervals(
     df: DataFrame, date: str, intervals: DataFrame, start: str, end: str, how: str = "inner"
 ) -> DataFrame:

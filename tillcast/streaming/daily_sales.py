@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.columns import filled
 from tillcast.operators import sales
+from tillcast.operators.joins import with_keys_of
 from tillcast.skew import HotKeys, join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
@@ -22,17 +23,28 @@ from tillcast.streaming.runtime import (
 )
 
 _KEYS = ("order_date", "region", "category")
+_LINKS = ("order_id", "product_id")
+
+
+def _with_lookups(catalog: Catalog, lines: DataFrame, how: str) -> DataFrame:
+    """Join stored lines to their products and orders. Only those orders are searched for copies."""
+    products = catalog.distinct("products").select("product_id", "category")
+    orders = catalog.raw("shop_orders").select("order_id", "order_date", "zip")
+    orders = with_keys_of(orders, lines, "order_id").distinct()
+    hot_keys = HotKeys(lines, _LINKS)
+    for key, lookup in zip(_LINKS, (orders, products), strict=True):
+        lines = hot_keys.join(lines, lookup.withColumn(f"has_{key}", F.lit(True)), [key], how)
+    return lines
+
+
+def _countable(data_dir: str, lines: DataFrame) -> DataFrame:
+    return _with_lookups(Catalog(lines.sparkSession, data_dir), lines, "inner")
 
 
 def _totals_and_waiting(data_dir: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The totals of the lines whose order and product are known by now, and the other lines."""
     catalog = Catalog(lines.sparkSession, data_dir)
-    products = catalog.distinct("products").select("product_id", "category")
-    orders = catalog.distinct("shop_orders").select("order_id", "order_date", "zip")
-    hot_keys, joined = HotKeys(lines, ["order_id", "product_id"]), lines
-    for key, lookup in (("product_id", products), ("order_id", orders)):
-        joined = hot_keys.join(joined, lookup.withColumn(f"has_{key}", F.lit(True)), [key], "left")
-    joined = materialize(joined)
+    joined = materialize(_with_lookups(catalog, lines, "left"))
     placed = join_lookup(joined, catalog.raw("zip_areas").select("zip", "region"), "zip")
     totals = sales.line_totals(placed.where(filled(*_KEYS)), *_KEYS)
     waiting = joined.where(~filled("has_product_id", "has_order_id")).select(lines.columns)
@@ -50,10 +62,12 @@ def start_daily_sales(
 
     Each batch sees the orders, products and zip codes that ``data_dir`` holds by then. A line that
     comes before its order or its product waits, and counts in the first batch after they are there.
+    A line without an order or product id can never count, and doesn't wait.
     """
-    totals = partial(_totals_and_waiting, data_dir)
-    lines = first_arrivals(sales.valued_lines(read_inbox(spark, inbox, "order_items", options)))
-    return keep_summed(lines, totals, _KEYS, "order_date", output_dir, options)
+    totals, countable = partial(_totals_and_waiting, data_dir), partial(_countable, data_dir)
+    arriving = read_inbox(spark, inbox, "order_items", options).where(filled(*_LINKS))
+    lines = first_arrivals(sales.valued_lines(arriving))
+    return keep_summed(lines, totals, countable, _KEYS, "order_date", output_dir, options)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ _FIRST_DAY, _LAST_DAY = 1, 100_000_000
 
 def _moment(day_number: Column | int) -> Column:
     """Midnight in UTC. All days before Spark's first watermark count as one."""
-    return F.timestamp_seconds(F.greatest(F.lit(day_number), F.lit(_FIRST_DAY)).cast("long") * 86400)
+    day = F.greatest(F.lit(day_number), F.lit(_FIRST_DAY))
+    return F.timestamp_seconds(day.cast("long") * 24 * 60 * 60)
 
 
 def _watched(orders: DataFrame, due_days: int, late_days: int) -> DataFrame:
@@ -142,7 +143,8 @@ def start_overdue_alerts(
     parcels = _shipped(read_inbox(spark, shipment_inbox, "shipments", options))
 
     waiting = clocked(without_nearby_copies(orders.drop("loaded")), "waits_from")
-    alerts = _alerts(waiting, clocked(without_nearby_copies(parcels), "shipped"), due_days, late_days)
+    shipped = clocked(without_nearby_copies(parcels), "shipped")
+    alerts = _alerts(waiting, shipped, due_days, late_days)
     # The slowest watermark counts, so this third one keeps an order dated ahead from moving time.
     arrivals = [
         clocked(orders, "loaded").select(*alerts.columns[:3], F.col("waits_from").alias("time")),

@@ -1,21 +1,22 @@
 """What all streams share: reading an inbox, durable state, and applying each batch once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.operators.joins import with_keys_of
 from tillcast.session import temporary_settings
 from tillcast.sources import filesystem
 from tillcast.sources.filesystem import child
 from tillcast.sources.schemas import TABLES, empty_frame
 from tillcast.sources.scratch import materialize
-from tillcast.sources.stored import Notes, StoredTable
+from tillcast.sources.stored import MergedTable, Notes
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +27,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Beyond this many parts, the waiting rows are gathered into one.
+MAX_WAITING_PARTS = 64
+# Ranges of keys this far apart share a folder, so that scattered keys can't make endless folders.
+HISTORY_FOLDERS = 4096
+
 _starting = Lock()
 
 
@@ -75,9 +81,9 @@ def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFra
     return without_nearby_copies(rows).dropDuplicates(list(key or rows.columns))
 
 
-def output_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def output_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """The table that the stream writing to ``output_dir`` keeps up to date."""
-    return StoredTable(spark, child(output_dir, "table"))
+    return MergedTable(spark, child(output_dir, "table"))
 
 
 def start(
@@ -100,7 +106,7 @@ def _read_through(batch: DataFrame) -> None:
 
 
 def _once_per_batch(
-    output_dir: str, merge: Callable[[StoredTable, DataFrame, Notes], None]
+    output_dir: str, merge: Callable[[MergedTable, DataFrame, Notes], None]
 ) -> Callable[[DataFrame, int], None]:
     """Wrap ``merge`` so that it applies each batch to the table exactly once.
 
@@ -133,7 +139,7 @@ def keep_upserted(
     spark = totals.sparkSession
     output_table(spark, output_dir).create_if_missing(totals.schema, date)
 
-    def upsert(table: StoredTable, changed: DataFrame, notes: Notes) -> None:
+    def upsert(table: MergedTable, changed: DataFrame, notes: Notes) -> None:
         table.upsert(changed, keys, notes)
 
     apply_batch = _once_per_batch(output_dir, upsert)
@@ -141,13 +147,23 @@ def keep_upserted(
     return start(spark, writer, output_dir, options)
 
 
-def _add_sums(table: StoredTable, sums: DataFrame, keys: Sequence[str], notes: Notes) -> None:
+def _add_sums(table: MergedTable, sums: DataFrame, keys: Sequence[str], notes: Notes) -> None:
     table.accumulate(sums, keys, {name: F.sum for name in sums.columns if name not in keys}, notes)
 
 
+def _read_folders(like: DataFrame, root: str, column: str, values: Iterable[object]) -> DataFrame:
+    """The rows in some folders ``<column>=<value>`` of ``root``, without listing any other."""
+    spark, schema = like.sparkSession, like.withColumn(column, F.lit("")).schema
+    paths = [child(root, f"{column}={value}") for value in values]
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
 def keep_summed(
     rows: DataFrame,
     summarize: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    countable: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     date: str,
     output_dir: str,
@@ -156,52 +172,80 @@ def keep_summed(
     """Start a stream that adds the sums per key of each batch of new rows to its table.
 
     ``summarize`` runs as a batch query, so it may salt the hot keys of its joins. It returns the
-    sums, and the rows that can't be counted yet; it gets those again with the next batch.
+    sums, and the rows that can't be counted yet, which are stored as a part of the folder
+    ``waiting``. A part is left alone until ``countable``, a filter, lets one of its rows through.
     """
-    spark = rows.sparkSession
+    spark, waiting = rows.sparkSession, child(output_dir, "waiting")
     no_sums, _ = summarize(empty_frame(spark, rows.schema))
     output_table(spark, output_dir).create_if_missing(no_sums.schema, date)
 
-    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        if earlier := table.notes().get("waiting"):
-            batch = batch.unionByName(batch.sparkSession.read.parquet(child(output_dir, earlier)))
+    def add(table: MergedTable, batch: DataFrame, notes: Notes) -> None:
+        parts = due = set(table.notes().get("waiting", []))
+        if 0 < len(parts) < MAX_WAITING_PARTS:
+            ready = countable(_read_folders(batch, waiting, "part", parts))
+            due = {part for (part,) in ready.select("part").distinct().collect()}
+        again = _read_folders(batch, waiting, "part", due).drop("part")
         # Reading a batch advances the stream's state, so it is read exactly once, and in full.
-        sums, waiting = summarize(materialize(batch))
-        folder = child("waiting", uuid4().hex)
-        waiting.write.parquet(child(output_dir, folder))
-        _add_sums(table, sums, keys, {**notes, "waiting": folder})
+        sums, left = summarize(materialize(batch.unionByName(again)))
+        kept = sorted(parts - due)
+        if not left.isEmpty():
+            kept.append(uuid4().hex)
+            left.write.parquet(child(waiting, f"part={kept[-1]}"))
+        _add_sums(table, sums, keys, {**notes, "waiting": kept})
 
     writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))
     return start(spark, writer, output_dir, options)
 
 
+@dataclass(frozen=True)
+class History:
+    """The distinct rows of earlier batches, laid out by ranges of an integer key and by side."""
+
+    folder: str
+    key: str
+    side: str
+    keys_per_range: int
+
+    def _range(self) -> Column:
+        number = F.call_function("div", F.col(self.key), F.lit(self.keys_per_range))
+        return F.pmod(number, F.lit(HISTORY_FOLDERS)).alias("key_range")
+
+    def before(self, batch_id: int, new: DataFrame) -> DataFrame:
+        """The earlier rows that share a key with the new ones. No other range is opened."""
+        (touched,) = new.agg(F.collect_set(self._range())).first()
+        stored = {entry.name for entry in filesystem.find(new.sparkSession, self.folder)}
+        ranges = [number for number in touched if f"key_range={number}" in stored]
+        rows = _read_folders(new.withColumn("batch", F.lit(0)), self.folder, "key_range", ranges)
+        earlier = rows.where(F.col("batch") < batch_id).select(new.columns)
+        # A batch that was stopped and replayed has appended its rows twice.
+        return with_keys_of(earlier, new, self.key).distinct()
+
+    def append(self, batch_id: int, new: DataFrame) -> None:
+        """Add the rows of a batch."""
+        layout = ["key_range", self.side]
+        rows = new.select("*", self._range(), F.lit(batch_id).alias("batch"))
+        in_order = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.key)
+        in_order.write.parquet(self.folder, mode="append", partitionBy=layout)
+
+
 def keep_summed_with_history(
     rows: DataFrame,
     summarize: Callable[[DataFrame, DataFrame], DataFrame],
+    history: History,
     keys: Sequence[str],
     date: str,
     output_dir: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Start a stream that adds up what ``summarize`` makes of the new and of all earlier rows.
-
-    Each row is kept once, as Parquet in the folder ``history``.
-    """
-    spark, history = rows.sparkSession, child(output_dir, "history")
+    """Start a stream that adds up what ``summarize`` makes of new rows and their keys' history."""
+    spark = rows.sparkSession
     nothing = empty_frame(spark, rows.schema)
     output_table(spark, output_dir).create_if_missing(summarize(nothing, nothing).schema, date)
 
-    def add(table: StoredTable, batch: DataFrame, notes: Notes) -> None:
-        folder = child(history, f"batch={notes['batch_id']}")
-        if filesystem.exists(spark, folder):
-            _read_through(batch)
-        else:
-            draft = child(history, "_drafts", uuid4().hex)
-            batch.write.parquet(draft)
-            filesystem.publish(spark, draft, folder)
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(history)
-        is_new = F.col("batch") == notes["batch_id"]
-        sums = summarize(stored.where(is_new).drop("batch"), stored.where(~is_new).drop("batch"))
+    def add(table: MergedTable, batch: DataFrame, notes: Notes) -> None:
+        new = materialize(batch)
+        sums = summarize(new, materialize(history.before(notes["batch_id"], new)))
+        history.append(notes["batch_id"], new)
         _add_sums(table, sums, keys, notes)
 
     writer = rows.writeStream.foreachBatch(_once_per_batch(output_dir, add))

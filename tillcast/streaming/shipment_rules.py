@@ -10,6 +10,7 @@ from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
 from tillcast.streaming.replay import replay
 from tillcast.streaming.runtime import (
+    History,
     StreamOptions,
     first_arrivals,
     keep_summed_with_history,
@@ -39,11 +40,13 @@ def start_shipment_rule_monitor(
     order_inbox: str,
     output_dir: str,
     options: StreamOptions = StreamOptions(),
+    orders_per_range: int = 1_000_000,
 ) -> StreamingQuery:
     """Count checked parcels and violations per order month. Either side may wait for the other.
 
     Each batch's new rows are joined to the other side's stored ones as a batch query, so the
-    parcels of a giant order spread over as many tasks as they need.
+    parcels of a giant order spread over as many tasks as they need. They are stored by ranges of
+    ``orders_per_range`` ids, and a batch opens only the ranges in which it has rows.
     """
     shipments = first_arrivals(read_inbox(spark, shipment_inbox, "shipments", options))
     orders = read_inbox(spark, order_inbox, "shop_orders", options).select("order_id", "order_date")
@@ -51,8 +54,10 @@ def start_shipment_rule_monitor(
         first_arrivals(orders, ["order_id"]).withColumn("is_order", F.lit(True)),
         allowMissingColumns=True,
     )
-    month = "month_end"
-    return keep_summed_with_history(both, _monthly_counts, [month], month, output_dir, options)
+    history = History(child(output_dir, "history"), "order_id", "is_order", orders_per_range)
+    return keep_summed_with_history(
+        both, _monthly_counts, history, ["month_end"], "month_end", output_dir, options
+    )
 
 
 def stream_shipment_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
