@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import NO_DATES
 from tests.comparison import assert_rows
+from tillcast.business import BLACK_FRIDAY
 from tillcast.functions import csv_text, numbers
-from tillcast.functions.dates import Period, parse_date
+from tillcast.functions.dates import Period, is_holiday, parse_date
 from tillcast.operators import cleaning
 from tillcast.plans.quality import shipment_date_parsing
 
@@ -116,3 +117,11 @@ def test_period_filters_include_their_ends(spark):
     assert_rows(cleaning.filter_years(table, "end", [2021, 2023]).select("id"), [(2,)])
     assert_rows(cleaning.filter_years(table, "end", []), [])
     assert_rows(cleaning.intervals_within(table, "start", "end", first, last).select("id"), [(1,)])
+
+
+def test_black_friday_follows_the_fourth_thursday_of_november(spark):
+    years = Period(date(2018, 1, 2), date(2020, 12, 31))
+    days = spark.range(1).select(years.each_day().alias("day"))
+    fridays = [date(2018, 11, 23), date(2019, 11, 29), date(2020, 11, 27)]
+    found = days.where(is_holiday("day", [(1, 1), BLACK_FRIDAY]))
+    assert_rows(found, zip([date(2019, 1, 1), date(2020, 1, 1), *fridays]))

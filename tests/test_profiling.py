@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.comparison import assert_rows, connect, query
+from tillcast.functions.dates import TIME_FORMATS
 from tillcast.operators import joins, profiling
 from tillcast.plans.customers import approx_active_customers
 from tillcast.plans.pricing import approx_line_value_fences
@@ -121,3 +122,13 @@ def test_sketched_quartiles_are_near_their_positions_and_outliers_are_exact(spar
             assert any(abs(position - p * n) <= 0.001 * n + 1 for position in positions)
         assert (row.lower_fence, row.upper_fence) == pytest.approx((row.q1 - reach, row.q3 + reach))
         assert row.outlier_count == sum(not row.lower_fence <= x <= row.upper_fence for x in nets)
+
+
+def test_timestamp_text_is_a_time_column_only_with_the_formats_for_it(spark):
+    zoned = ("2022-01-06T23:59Z",) * 3
+    rows = [("2022-01-05 10:30:00", "1/5/2022 9:05", "2022-01-05 24:00"), zoned]
+    table = spark.createDataFrame(rows, "iso string, mixed string, broken string")
+    assert profiling.detect_time_columns(table) == []
+    assert profiling.detect_time_columns(table, formats=TIME_FORMATS) == ["iso", "mixed"]
+    roles = profiling.classify_columns({"t": table}, TIME_FORMATS).where("inferred_type = 'Time'")
+    assert_rows(roles.select("column_name"), [("iso",), ("mixed",)])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tillcast.functions.dates import Period
+from tillcast.functions.dates import MovingHoliday, Period
 
 FIRST_TRADING_DAY = date(2012, 7, 1)
 
@@ -15,6 +15,9 @@ HORIZON = Period(date(2023, 1, 1), date(2024, 7, 1))
 
 # Month and day of the holidays that move sales.
 HOLIDAYS = ((1, 1), (5, 1), (11, 11), (12, 25))
+# The day after the fourth Thursday of November. The learned forecasts see it beside the holidays.
+BLACK_FRIDAY = MovingHoliday(month=11, weekday=3, nth=4, days_after=1)
+PEAK_DAYS = (*HOLIDAYS, BLACK_FRIDAY)
 
 REGIONS = ("Coast", "Delta", "Highland")
 LEDGER_MEASURES = ("revenue", "cogs")

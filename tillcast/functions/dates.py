@@ -3,19 +3,45 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[-+]\d\d:?\d\d)?"
+
 # Each accepted layout: a pattern for the whole text, and how its groups read as year-month-day.
 _LAYOUTS = {
     "yyyy-MM-dd": (r"\A(?!0000)\d{4}-\d\d-\d\d\z", None),
     "M/d/yyyy": (r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z", "$3-$1-$2"),
     "d/M/yyyy": (r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z", "$3-$2-$1"),
+    "yyyy-MM-dd HH:mm": (rf"\A((?!0000)\d{{4}}-\d\d-\d\d)[T ]{_TIME_OF_DAY}\z", "$1"),
+    "M/d/yyyy HH:mm": (rf"\A(\d\d?)/(\d\d?)/((?!0000)\d{{4}}) {_TIME_OF_DAY}\z", "$3-$1-$2"),
 }
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+# These also take a time, with or without seconds and a zone. The day is the one that is written.
+TIME_FORMATS = (*DATE_FORMATS, "yyyy-MM-dd HH:mm", "M/d/yyyy HH:mm")
+
+
+@dataclass(frozen=True)
+class MovingHoliday:
+    """The day that lies ``days_after`` the ``nth`` ``weekday`` of a month; Monday is 0."""
+
+    month: int
+    weekday: int
+    nth: int
+    days_after: int = 0
+
+    def falls_on(self, day: Column | str) -> Column:
+        """Whether ``day`` is this holiday."""
+        anchor = F.date_sub(day, self.days_after)
+        in_week = F.dayofmonth(anchor).between(7 * self.nth - 6, 7 * self.nth)
+        return (F.month(anchor) == self.month) & (F.weekday(anchor) == self.weekday) & in_week
+
 
-Holidays = Sequence[tuple[int, int]]
+# A yearly holiday is a month and a day, or one that moves.
+Holidays = Sequence[tuple[int, int] | MovingHoliday]
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -49,9 +75,11 @@ def month_index(day: Column | str) -> Column:
 
 
 def is_holiday(day: Column | str, holidays: Holidays) -> Column:
-    """Whether ``day`` falls on one of the yearly ``(month, day)`` holidays."""
-    codes = [100 * month + day_of_month for month, day_of_month in holidays]
-    return (100 * F.month(day) + F.dayofmonth(day)).isin(codes)
+    """Whether ``day`` falls on one of the yearly holidays."""
+    moving = [holiday for holiday in holidays if isinstance(holiday, MovingHoliday)]
+    codes = [100 * holiday[0] + holiday[1] for holiday in holidays if holiday not in moving]
+    is_fixed = (100 * F.month(day) + F.dayofmonth(day)).isin(codes)
+    return reduce(or_, [holiday.falls_on(day) for holiday in moving], is_fixed)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.business import HOLIDAYS
+from tillcast.business import PEAK_DAYS
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import DAY, is_holiday
 from tillcast.models import sequence
@@ -64,7 +64,7 @@ def _hierarchy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
 
 
 def _known_ahead() -> list[Column]:
-    holidays = [is_holiday(_DATE, [holiday]) for holiday in HOLIDAYS]
+    holidays = [is_holiday(_DATE, [holiday]) for holiday in PEAK_DAYS]
     return [F.col("promoted"), F.col("discount"), F.col("known_stockouts"), *holidays]
 
 

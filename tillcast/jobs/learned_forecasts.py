@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.business import BASE_YEAR, HOLIDAYS, HORIZON, LEDGER_MEASURES
+from tillcast.business import BASE_YEAR, HORIZON, LEDGER_MEASURES, PEAK_DAYS
 from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
@@ -33,7 +33,7 @@ def boosted_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     campaigns = campaigns_between(spark, data_dir, *date_span(days, "sale_date"))
     tested = materialize(
         boosted_revenue.next_day_forecast(
-            days, "sale_date", "revenue", campaigns, HOLIDAYS, TEST_START, STORE
+            days, "sale_date", "revenue", campaigns, PEAK_DAYS, TEST_START, STORE
         )
     )
     error = evaluation.mape(tested, "actual", "predicted").first()
@@ -72,7 +72,7 @@ def write_boosted_forecast(
     def forecast(task: tuple[Period, str]) -> DataFrame:
         period, measure = task
         return boosted_revenue.horizon_forecast(
-            days, "sale_date", measure, campaigns, HOLIDAYS, period, STORE
+            days, "sale_date", measure, campaigns, PEAK_DAYS, period, STORE
         )
 
     tasks = [(period, measure) for period in (held_out, horizon) for measure in LEDGER_MEASURES]

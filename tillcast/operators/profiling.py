@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 
 from tillcast.concurrency import for_each
 from tillcast.functions.columns import any_null, filled, named
-from tillcast.functions.dates import parse_date
+from tillcast.functions.dates import DATE_FORMATS, parse_date
 from tillcast.functions.numbers import percent, ratio, total
 from tillcast.operators.ordering import sort_rows
 from tillcast.operators.ranking import number_rows
@@ -123,7 +123,7 @@ def _cells(tables: Tables) -> Iterator[DataFrame]:
         first_id += len(df.columns)
 
 
-def column_profile(tables: Tables) -> DataFrame:
+def column_profile(tables: Tables, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Exact statistics of every column of every table, one row per column.
 
     All cells go through one aggregation as (column, text) pairs. That spreads the distinct values
@@ -132,7 +132,7 @@ def column_profile(tables: Tables) -> DataFrame:
     """
     described = _column_list(tables)
     text_ids = [c["column_id"] for c in described.to_pylist() if c["family"] == "text"]
-    date = F.when(F.col("column_id").isin(text_ids), parse_date(F.col("text")))
+    date = F.when(F.col("column_id").isin(text_ids), parse_date(F.col("text"), formats))
     occurrences = union_all(_cells(tables)).groupBy("column_id", "text").count()
     stats = occurrences.groupBy("column_id").agg(
         F.sum("count").alias("rows"),
@@ -160,40 +160,43 @@ def detect_time_columns(
     cols: Sequence[str] | None = None,
     order_by: str | None = None,
     sample: int = TIME_SAMPLE,
+    formats: Sequence[str] = DATE_FORMATS,
 ) -> list[str]:
     """The text columns, of ``cols`` or of all, whose first ``sample`` values are all dates.
 
-    Rows are ordered by ``order_by``, the first column unless given, and then by the value.
+    Rows are ordered by ``order_by``, the first column unless given, and then by the value. With
+    ``dates.TIME_FORMATS``, dates with a time of day count too.
     """
     position = named(order_by or df.columns[0])
 
     def starts_with_dates(name: str) -> bool | None:
         values = df.where(filled(name)).select(position.alias("at"), named(name).alias("text"))
         first = values.orderBy(F.asc_nulls_last("at"), "text").limit(sample)
-        return first.agg(F.bool_and(parse_date(F.col("text")).isNotNull())).first()[0]
+        return first.agg(F.bool_and(parse_date(F.col("text"), formats).isNotNull())).first()[0]
 
     texts = [name for name, kind in df.dtypes if kind == "string"] if cols is None else cols
     verdicts = for_each(df.sparkSession, starts_with_dates, texts)
     return [name for name in texts if verdicts[name]]
 
 
-def _mixed_time_columns(tables: Tables, profile: DataFrame) -> list[int]:
+def _mixed_time_columns(tables: Tables, profile: DataFrame, formats: Sequence[str]) -> list[int]:
     """Row order matters only in columns that mix dates with other text; only those are reread."""
 
     def is_time(column: Row) -> bool:
-        return bool(detect_time_columns(tables[column.table_name], [column.column_name]))
+        table = tables[column.table_name]
+        return bool(detect_time_columns(table, [column.column_name], formats=formats))
 
     mixed = profile.where(F.col("distinct_dates").between(1, F.col("distinct_count") - 1)).collect()
     verdicts = for_each(profile.sparkSession, is_time, mixed)
     return [column.column_id for column in mixed if verdicts[column]]
 
 
-def classify_columns(tables: Tables) -> DataFrame:
+def classify_columns(tables: Tables, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """``column_profile`` with ``null_pct`` and ``inferred_type``, the role of each column."""
-    profile = materialize(column_profile(tables))
+    profile = materialize(column_profile(tables, formats))
     family, distinct = F.col("family"), F.col("distinct_count")
     only_dates = (distinct > 0) & (F.col("distinct_dates") == distinct)
-    starts_with_dates = F.col("column_id").isin(_mixed_time_columns(tables, profile))
+    starts_with_dates = F.col("column_id").isin(_mixed_time_columns(tables, profile, formats))
     free_text = (distinct > MAX_TEXT_CATEGORIES) | (F.col("mean_length") > MAX_CATEGORY_LENGTH)
     role = (
         F.when((family == "time") | only_dates | starts_with_dates, "Time")

@@ -8,9 +8,9 @@ from tillcast.business import (
     BASE_YEAR,
     FIRST_FULL_YEAR,
     HOLDOUT_YEARS,
-    HOLIDAYS,
     HORIZON,
     LEDGER_MEASURES,
+    PEAK_DAYS,
 )
 from tillcast.functions.dates import Period
 from tillcast.functions.numbers import MONEY
@@ -107,7 +107,7 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         days, "sale_date", ["revenue"], FIRST_FULL_YEAR, [BASE_YEAR], STORE
     )
     campaigns = campaigns_between(spark, data_dir, *date_span(days, "sale_date"))
-    boosted = horizon_forecast(days, "sale_date", "revenue", campaigns, HOLIDAYS, year, STORE)
+    boosted = horizon_forecast(days, "sale_date", "revenue", campaigns, PEAK_DAYS, year, STORE)
     columns = {"seasonal": "revenue_predicted", "boosted": "predicted", "flat": "flat"}
     by_model = stack("model", {name: {"forecast": F.col(c)} for name, c in columns.items()})
     forecasts = seasonal.join(
