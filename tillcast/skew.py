@@ -93,7 +93,8 @@ class HotKeys:
         hot = F.broadcast(literal_frame(rows.sparkSession, counts, _hot="long", _salts="int"))
         key_hash = F.xxhash64(*[F.col(k).try_cast(self._sample.schema[k].dataType) for k in keys])
         salts = F.col("_salts")
-        own_salt = F.when(salts > 1, F.pmod(F.hash(*map(named, rows.columns)), salts)).otherwise(0)
+        hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+        own_salt = F.when(salts > 1, F.pmod(F.hash(*hashable), salts)).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
         left, right = (
             side.join(hot, key_hash == F.col("_hot"), "left").withColumn(SALT, salt)
