@@ -1,4 +1,4 @@
-"""Campaign lifts: planted and placebo effects, exact totals, and the bootstrap's own distribution."""
+"""Campaign lifts: planted and placebo effects, exact totals, and the resampling."""
 
 from datetime import date, timedelta
 from itertools import product
@@ -37,7 +37,8 @@ def test_a_planted_lift_is_found_through_the_season_and_placebos_find_none(spark
         *[(f"placebo {n}", "A", day(100 * n + 50), day(100 * n + 91)) for n in range(1, 41)],
     ]
     sales = spark.createDataFrame(rows, "day_of_sale date, category string, units long")
-    lifts = controlled_lift(sales, "day_of_sale", ["units"], spark.createDataFrame(campaigns, CAMPAIGN))
+    campaign_list = spark.createDataFrame(campaigns, CAMPAIGN)
+    lifts = controlled_lift(sales, "day_of_sale", ["units"], campaign_list)
     found = {row.promo_id: row[2:] for row in lifts.collect()}
     assert len(found) == 43 and found["never sold"] == (None, None, None)
     lift, lower, upper = found["planted"]
@@ -54,7 +55,8 @@ def test_resampled_totals_follow_all_possible_choices_of_blocks(length):
     resampled = (choices[:, :, None] + np.arange(7)).reshape(len(choices), -1)[:, :length] % length
     exact, sold = series[resampled].sum(axis=1), np.flatnonzero(series)
     drawn = Bootstrap().totals(sold, series[sold, None], length, np.random.default_rng(0))
-    assert all(abs((drawn <= value).mean() - (exact <= value).mean()) < 0.012 for value in set(exact))
+    for value in set(exact):
+        assert (drawn <= value).mean() == pytest.approx((exact <= value).mean(), abs=0.012)
 
 
 def test_the_report_has_the_exact_lifts_and_repeats_itself(spark, data_dir, configure):

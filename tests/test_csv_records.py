@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import TEXTS
 from tests.comparison import assert_rows
+from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.jobs.csv_ingest import load_csv
 from tillcast.sources import csv_files, csv_records
 from tillcast.sources.catalog import Catalog, MissingInputError
@@ -89,16 +90,19 @@ def test_many_tasks_load_one_file_of_reviews_as_one_task_would(
     assert_rows(loaded, by_one_task.collect())
 
 
-def test_only_large_files_with_line_breaks_are_reassembled(spark, tmp_path, configure, block_counts):
+def test_only_large_files_with_line_breaks_are_stitched(spark, tmp_path, configure, block_counts):
     plain = [(n, f"text, {n}", 'say "hi"') for n in range(300)]
     for name, rows in (("plain", plain), ("broken", tricky_rows(3))):
         (tmp_path / name / "year=2022").mkdir(parents=True)
         (tmp_path / name / "year=2022" / "t.csv").write_bytes(as_csv([COLUMNS, *rows]))
-    whole = csv_files.read_text_columns(spark, tmp_path / "broken").collect()
+    written = [
+        (*(None if text in MISSING_MARKERS else text for text in row), "2022")
+        for row in tricky_rows(3)
+    ]
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     assert csv_files.read_table(spark, tmp_path / "plain").rdd.getNumPartitions() > 5
     assert block_counts == []
-    assert_rows(csv_files.read_text_columns(spark, tmp_path / "broken"), whole)
+    assert_rows(csv_files.read_text_columns(spark, tmp_path / "broken"), written)
     assert block_counts[0] > 3
 
 

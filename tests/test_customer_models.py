@@ -28,7 +28,8 @@ def test_the_curve_of_four_customers_by_hand(spark):
 
 def test_the_interval_of_a_textbook_sample(spark):
     # Weeks in remission of the treated group in Freireich and others (1963).
-    ended, still_open = [6, 6, 6, 7, 10, 13, 16, 22, 23], [6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35]
+    ended = [6, 6, 6, 7, 10, 13, 16, 22, 23]
+    still_open = [6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35]
     rows = [(weeks, True) for weeks in ended] + [(weeks, False) for weeks in still_open]
     curve = survival.kaplan_meier(spark.createDataFrame(rows, "t int, ended boolean"), "t", "ended")
     shown = curve.where("t IN (6, 23)").select("t", "survival", "lower", "upper")

@@ -92,7 +92,8 @@ def test_uneven_deliveries_give_the_batch_answer_from_a_steady_state(spark, shop
     deliver(range(550, 999), range(550, 999))
     assert len(so_far) > 0.8 * len(shop.run(closing=True))
     tables = awkward_tables.write(tmp_path / "all", {"shop_orders": orders, "shipments": parcels})
-    assert_matches_sql(stored_alerts(spark, tmp_path), tables, equivalent_sql(stream_overdue_alerts))
+    in_one_batch = equivalent_sql(stream_overdue_alerts)
+    assert_matches_sql(stored_alerts(spark, tmp_path), tables, in_one_batch)
     assert shop.state_rows() == rows_set_aside(spark, tmp_path).count() == 0
 
 

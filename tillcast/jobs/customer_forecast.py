@@ -23,7 +23,8 @@ DAYS_AHEAD = 365
 def holdout_errors(tested: DataFrame) -> DataFrame:
     """The model's errors in purchases per customer, beside those of keeping up the past pace."""
     pace = F.zeroifnull(ratio(F.col("frequency") * DAYS_AHEAD, "age_days"))
-    forecasts = {"model": {"forecast": F.col("expected_purchases")}, "past_pace": {"forecast": pace}}
+    expected = F.col("expected_purchases")
+    forecasts = {"model": {"forecast": expected}, "past_pace": {"forecast": pace}}
     error = F.col("forecast") - F.col("actual_purchases")
     return (
         tested.select("actual_purchases", stack("method", forecasts))

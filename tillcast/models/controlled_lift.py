@@ -95,12 +95,9 @@ def _with_targeted(campaigns: DataFrame) -> DataFrame:
     def years(first: str) -> Column:
         return F.explode(F.sequence(F.year(first), F.year("end_date"))).alias("year")
 
-    running = campaigns.select(
-        F.struct("applicable_category", "start_date", "end_date").alias("other"), years("start_date")
-    )
-    overlaps = (F.col("other.start_date") <= F.col("end_date")) & (
-        F.col("other.end_date") >= F.col("first_day")
-    )
+    period = F.struct("applicable_category", "start_date", "end_date").alias("other")
+    running, other = campaigns.select(period, years("start_date")), F.col("other")
+    overlaps = (other.start_date <= F.col("end_date")) & (other.end_date >= F.col("first_day"))
     return (
         campaigns.select("*", years("first_day"))
         .join(running.distinct(), "year")

@@ -58,14 +58,14 @@ def purchase_histories(purchases: DataFrame, cutoff: date, days_ahead: int) -> D
     ``days_ahead``, is the only column that depends on later rows.
     """
     days_after = F.datediff("order_date", F.lit(cutoff.isoformat()).cast("date"))
-    known = F.when(days_after <= 0, days_after)
+    known, spend = (F.when(days_after <= 0, value) for value in (days_after, F.col("spend")))
     return (
         purchases.groupBy("customer_id")
         .agg(
             (F.count(known) - 1).alias("frequency"),
             (F.max(known) - F.min(known)).alias("recency_days"),
             (-F.min(known)).alias("age_days"),
-            ratio(F.sum(F.when(days_after <= 0, F.col("spend"))), F.count(known)).alias("mean_spend"),
+            ratio(F.sum(spend), F.count(known)).alias("mean_spend"),
             F.count_if(days_after.between(1, days_ahead)).alias("actual_purchases"),
         )
         .where(F.col("frequency") >= 0)

@@ -88,12 +88,13 @@ def _with_demand(days: DataFrame) -> DataFrame:
     recorded, in_stock = F.col("recorded_units"), 1 - F.col("certainty")
 
     def mean_in_stock(rows: WindowSpec, start: Column, end: Column) -> Column:
-        without_row = end - start + 1 - F.count("*").over(rows)
-        return ratio(F.sum(recorded * in_stock).over(rows), F.sum(in_stock).over(rows) + without_row)
+        without_row = F.least(last, end) - F.greatest(first, start) + 1 - F.count("*").over(rows)
+        weight = F.sum(in_stock).over(rows) + without_row
+        return ratio(F.sum(recorded * in_stock).over(rows), weight)
 
     nearby = product.orderBy(day).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     estimate = F.coalesce(
-        mean_in_stock(nearby, F.greatest(first, day - NEARBY_DAYS), F.least(last, day + NEARBY_DAYS)),
+        mean_in_stock(nearby, day - NEARBY_DAYS, day + NEARBY_DAYS),
         mean_in_stock(product, first, last),
         F.lit(0.0),
     )

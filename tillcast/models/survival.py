@@ -62,12 +62,13 @@ def kaplan_meier(waits: DataFrame, length: str, ended: str, keys: Sequence[str]
     )
     group, events, at_risk = Window.partitionBy(*keys), F.col("events"), F.col("at_risk")
     so_far, survival = group.orderBy(length), F.col("survival")
+    still_waiting = F.product(1 - events / at_risk).over(so_far)
     variance = F.sum(ratio(events / at_risk, at_risk - events)).over(so_far)
     spread = ratio(_Z * F.sqrt("variance"), -F.log(survival))
     waiting = F.sum(events + F.col("censored")).over(group.orderBy(F.desc(length)))
     return (
         counts.withColumn("at_risk", waiting)
-        .withColumns({"survival": F.product(1 - events / at_risk).over(so_far), "variance": variance})
+        .withColumns({"survival": still_waiting, "variance": variance})
         .select(
             *(*keys, length, "at_risk", "events", "censored", "survival"),
             F.pow(survival, F.exp(spread)).alias("lower"),

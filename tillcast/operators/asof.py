@@ -34,7 +34,8 @@ def asof_join(
         raise ValueError(f"Both frames have {', '.join(clashes)}")
 
     def in_line(rows: DataFrame, time: str, comes_last: bool, content: Column) -> DataFrame:
-        return rows.select(*keys, F.col(time).alias("_time"), F.lit(comes_last).alias("_last"), content)
+        place = F.col(time).alias("_time"), F.lit(comes_last).alias("_last")
+        return rows.select(*keys, *place, content)
 
     asking = in_line(events, event_time, not strictly_before, F.struct("*").alias("_event"))
     state = F.struct(state_time, *details).alias("_state")

@@ -138,7 +138,7 @@ def _linkable(df: DataFrame) -> list[str]:
 
 
 def _values(df: DataFrame, first_number: int) -> DataFrame:
-    """Each linkable value of the distinct rows: its ``column``, and an ``integer`` or a ``text``."""
+    """Each linkable value of the distinct rows: its ``column``, and ``integer`` or ``text``."""
     kind, types = "struct<column: int, integer: long, text: string>", dict(df.dtypes)
 
     def cell(number: int, name: str) -> Column:
@@ -177,7 +177,8 @@ def discover_references(tables: Tables, min_coverage: Fraction = Fraction(95, 10
     )
     sums = F.sum("rows").alias("rows"), F.sum("values").alias("values")
     numbered = [(number, *column) for number, column in enumerate(columns)]
-    names = literal_frame(values.sparkSession, numbered, column="int", table="string", name="string")
+    types = {"column": "int", "table": "string", "name": "string"}
+    names = literal_frame(values.sparkSession, numbered, **types)
     totals = sharing.groupBy("column").agg(*sums).join(names, "column")
     child, parent = F.col("child"), F.col("parent")
     part, whole = min_coverage.as_integer_ratio()

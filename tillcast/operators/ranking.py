@@ -76,7 +76,8 @@ def running_total(
 def running_max(df: DataFrame, value: str, order_by: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``highest``, the greatest non-null value of the group's rows up to and with this one."""
     sliced = _cut_into_slices(df, keys, order_by)
-    seams = _seams(sliced, _GROUP, F.max(value), _before=F.max(_PIECE).over(_earlier_slices(_GROUP)))
+    before = F.max(_PIECE).over(_earlier_slices(_GROUP))
+    seams = _seams(sliced, _GROUP, F.max(value), _before=before)
     so_far = _within_slice().orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     stitched = _one_task_per_slice(sliced).join(seams, [_GROUP, _SLICE], "left")
     highest = F.greatest("_before", F.max(value).over(so_far)).alias("highest")

@@ -20,15 +20,16 @@ def _units(name: str) -> Column:
 
 
 def _ranges(inventory: DataFrame) -> DataFrame:
-    """Per month and ``kind``, the number of its ``units`` and the number of the ``last`` of them."""
+    """Per month and ``kind``: how many ``units`` it has, and the number of the ``last``."""
     in_time = Window.partitionBy("product_id").orderBy("month_end")
     received, sold = _units("units_received"), _units("units_sold")
     # Sales without stock are lost for good, so they add up to the deepest shortfall so far.
     lost = F.greatest(F.max(F.col("all_sold") - F.col("all_received")).over(in_time), F.lit(0))
     unmatched = F.col("lost") - F.zeroifnull(F.lag("lost").over(in_time))
+    all_matched = F.col("all_sold") - F.col("lost")
     kinds = {
         "received_month": {"units": received, "last": F.col("all_received")},
-        "sold_month": {"units": sold - F.col("unmatched"), "last": F.col("all_sold") - F.col("lost")},
+        "sold_month": {"units": sold - F.col("unmatched"), "last": all_matched},
         # These have no place among the received units, and get distinct numbers below them.
         "unmatched": {"units": F.col("unmatched"), "last": -F.col("lost")},
     }
