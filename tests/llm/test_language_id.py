@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import query
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -15,7 +16,7 @@ from tillcast.llm.queries import document_languages
 # Made-up languages. The first two have the same letters, and differ only in their order.
 LANGUAGES = {"up": ["abc", "def", "ghi"], "down": ["cba", "fed", "ihg"], "far": ["да", "нет", "語"]}
 SCHEMA = "doc_id long, text string, lang string"
-QUICK = Training(steps=60, max_passages=60)
+QUICK = Training(steps=60, max_texts=60)
 
 
 def text_in(language, words, seed=0):
@@ -62,6 +63,25 @@ def test_rare_languages_and_the_order_of_bytes_are_learned(spark, model):
     assert 0.8 < min(row.score for row in rows) and max(row.score for row in rows) <= 1
 
 
+def test_a_flood_of_copies_loses_no_language(spark):
+    rare = [(n, text_in("up", 30, n), "up") for n in range(300)]
+    copied = documents(spark, [(n, text_in("far", 30, n), "far") for n in range(10)], SCHEMA)
+    flood = copied.withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    fitted = fit_languages(flood.unionByName(documents(spark, rare, SCHEMA)), Training(steps=60))
+    unseen = pa.array([text_in(name, 8, "unseen") for name in fitted.languages])
+    assert fitted.languages == ("far", "up")
+    assert fitted.pooled_probabilities(unseen).argmax(axis=1).tolist() == [0, 1]
+
+
+def test_training_reads_from_the_whole_of_a_long_text(spark):
+    # Each made-up language writes every part of its one text with other letters.
+    letters = {"one": ["ab", "cd", "ef", "gh"], "two": ["mn", "op", "qr", "st"]}
+    rows = [(1, " ".join(prose(2000, 0, part) for part in letters[name]), name) for name in letters]
+    fitted = fit_languages(documents(spark, rows, SCHEMA), QUICK)
+    unseen = pa.array([prose(9, 1, part) for parts in letters.values() for part in parts])
+    assert fitted.pooled_probabilities(unseen)[:, 0] == pytest.approx([1] * 4 + [0] * 4, abs=0.1)
+
+
 def test_padding_changes_no_label(model):
     alone = np.frombuffer(b"abcfed", np.uint8)[:, None]
     pooled = model.network.probabilities(alone).mean(axis=(1, 2))

@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import byte_view, text_slices, unroll
 from tillcast.llm.documents import long_id, whole_text
 from tillcast.llm.gru import PADDING, ByteTagger
 from tillcast.llm.optimizer import Adam
-from tillcast.sources.literals import literal_frame
+from tillcast.operators.ranking import number_rows
+from tillcast.sources.scratch import staged
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -32,10 +33,9 @@ _SLICE_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has one passage of ``passage_chars`` from each of ``max_passages`` texts."""
+    """The network learns from ``steps`` batches of windows from at most ``max_texts`` texts."""
 
-    max_passages: int = 4000
-    passage_chars: int = 1000
+    max_texts: int = 4000
     hidden: int = 16
     steps: int = 250
     batch: int = 64
@@ -53,44 +53,54 @@ def _gather(
     return np.where(inside, data.take(positions, mode="clip"), PADDING), inside
 
 
-def _sample_passages(docs: DataFrame, training: Training) -> pa.Table:
-    """Passages from anywhere in their texts, about equally many per language where there are."""
+def _sample_texts(docs: DataFrame, training: Training) -> DataFrame:
+    """Whole distinct texts, each with its seeded ``draw`` and the ``windows`` that it should give.
+
+    The languages take turns, so each gets its share or all that it has, however many rows it fills.
+    """
     usable = F.col("lang").isNotNull() & whole_text().rlike(_LETTER)
-    labelled = docs.where(usable).select(F.col("lang").cast("string"), whole_text())
-    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    sizes = literal_frame(docs.sparkSession, counts, lang="string", texts="long")
-
-    draw = F.xxhash64(F.lit(training.seed), "text")
-    # About the text's rank in a random order of its language, so sorting by it takes turns.
-    turn = (draw / 2.0**64 + 0.5) * F.col("texts")
-    start = F.pmod(draw, F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1)))
-    passage = F.substring("text", start.cast("int") + 1, training.passage_chars)
-    return (
-        labelled.join(F.broadcast(sizes), "lang")
-        .where(turn < training.max_passages)
-        .select(turn.alias("turn"), "lang", passage.cast("binary").alias("text"))
-        .distinct()
-        .orderBy("turn", "lang")
-        .limit(training.max_passages)
-        .toArrow()
+    draw = F.xxhash64(F.lit(training.seed), whole_text()).alias("draw")
+    labelled = docs.where(usable).select(F.col("lang").cast("string"), draw, whole_text())
+    turns = number_rows(staged(labelled.select("lang", "draw").distinct()), ["draw"], ["lang"])
+    languages = turns.where(F.col("place") == 1).count()
+    if languages > min(MAX_LANGUAGES, training.max_texts):
+        raise ValueError(f"lang has {languages} values, too many to learn from this sample")
+
+    in_language = F.count("*").over(Window.partitionBy("lang"))
+    windows = F.ceil(training.steps * training.batch / (max(languages, 1) * in_language))
+    first_turns = staged(turns.orderBy("place", "lang").limit(training.max_texts))
+    chosen = first_turns.select("lang", "draw", windows.alias("windows"))
+    return labelled.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+
+
+def _sample_windows(docs: DataFrame, training: Training) -> pa.Table:
+    """Windows from anywhere in the sampled texts. One that starts before a text has a ``lead``."""
+    width, texts = training.window_bytes, _sample_texts(docs, training)
+    numbered = texts.select(
+        "lang",
+        "draw",
+        F.col("text").cast("binary"),
+        F.explode(F.sequence(F.lit(1), "windows")).alias("number"),
     )
+    room = F.greatest(F.length("text") - width, F.lit(0)) + 2 * CONTEXT_BYTES
+    start = (F.pmod(F.xxhash64("draw", "number"), room) - CONTEXT_BYTES).cast("int")
+    lead = F.greatest(-start, F.lit(0))
+    window = F.substring("text", start + lead + 1, width - lead)
+    windows = numbered.withColumns({"lead": lead, "text": window}).toArrow()
+    return windows.sort_by([(name, "ascending") for name in ("lang", "draw", "number")])
 
 
-def _train(passages: pa.Array, labels: np.ndarray, training: Training) -> ByteTagger:
-    """Backpropagate through random windows of the passages, every language equally often."""
+def _train(windows: pa.Table, labels: np.ndarray, training: Training) -> ByteTagger:
+    """Backpropagate through randomly picked windows, every language equally often."""
     random, sizes = np.random.default_rng(training.seed), np.bincount(labels)
     network = ByteTagger.untrained(len(sizes), training.hidden, random)
     optimizer = Adam(network.parameters(), training.rate, training.steps)
-    data, offsets = byte_view(passages)
-    room = np.maximum(np.diff(offsets) - training.window_bytes, 0)
+    (data, offsets), leads = byte_view(windows["text"].combine_chunks()), windows["lead"].to_numpy()
     for _ in range(training.steps):
         picked = random.choice(len(labels), training.batch, p=1 / (len(sizes) * sizes[labels]))
-        starts = random.integers(-CONTEXT_BYTES, room[picked] + CONTEXT_BYTES)
-        positions = starts + np.arange(training.window_bytes)[:, None]
-        windows, inside = _gather(data, offsets, picked, positions)
-        optimizer.step(network.gradients(windows, np.where(inside, labels[picked], -1)))
+        positions = np.arange(training.window_bytes)[:, None] - leads[picked]
+        padded, inside = _gather(data, offsets, picked, positions)
+        optimizer.step(network.gradients(padded, np.where(inside, labels[picked], -1)))
     return network
 
 
@@ -143,12 +153,12 @@ class LanguageIdentifier:
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageIdentifier:
     """Learn from a bounded sample of the rows that have a ``lang`` and a letter in ``text``.
 
-    The sample depends on texts and languages alone, and holds copies of a text once. Without
-    such rows the model knows no language and calls every text undetermined.
+    The sample depends on texts and languages alone, holds copies of a text once, and has every
+    language. Without such rows the model knows no language and calls every text undetermined.
     """
-    sample = _sample_passages(docs, training)
+    sample = _sample_windows(docs, training)
     if not len(sample):
         return LanguageIdentifier((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    network = _train(sample["text"].combine_chunks(), labels, training)
+    network = _train(sample, labels, training)
     return LanguageIdentifier(tuple(languages), network)
