@@ -17,6 +17,12 @@ def corpus_dir(retail_dir: str) -> str:
     return retail_dir
 
 
+@pytest.fixture(scope="session")
+def large_corpus_dir(corpus_dir: str) -> str:
+    """The same ten times as large, with enough labels to learn from."""
+    return str(Path(corpus_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session", params=[0, 2], ids=["no rows", "only nulls"])
 def hollow_dir(request, corpus_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
     """The same tables with further columns, and without any value."""

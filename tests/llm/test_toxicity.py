@@ -1,14 +1,19 @@
 """Severity grades on held-out texts. The insults are made up for the tests."""
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, edited, prose
 from tillcast.llm import toxicity
 from tillcast.llm.ordinal import OrdinalRegression, SparseRows
+from tillcast.llm.queries import read_table, toxicity_grades
 from tillcast.llm.toxicity import fit_toxicity
 
 INSULTS = ["dimwick", "grubnose", "rotspleen"]
@@ -45,11 +50,72 @@ def test_held_out_texts_get_their_grade_and_a_severity_near_it(spark, model):
 
 
 def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_is_seen(spark, model):
-    tirade = f"{prose(50_000, 'calm')} {'dimwick grubnose ' * 300}"
+    tirade = f"{prose(50_000, 'calm')} {graded_text(2, 1)}"
     docs = documents(spark, [*ODD_ROWS, (1, tirade), (None, graded_text(1, 1))])
     assert_keeps(model.drop_toxic(docs), docs, ODD_ROWS)
 
 
+def test_scores_agree_with_a_plain_pass_over_every_passage(spark, model):
+    weights = dict(zip(model.cues.tolist(), model.regression.weights, strict=True))
+
+    def score(words, length):
+        counts = Counter(toxicity._features(pa.array([" ".join(words)]))[1].tolist())
+        scale = math.sqrt(2 / (1 + length / 150))
+        return sum(weights.get(cue, 0) * math.log1p(n * scale) for cue, n in counts.items())
+
+    def brute_force(words):
+        passages = [words[start : start + 200] for start in range(0, len(words), 100)]
+        worst = max([score(words, len(words)), *(score(p, 200) for p in passages)])
+        above = [1 / (1 + math.exp(edge - worst)) for edge in model.regression.thresholds]
+        return float(np.diff(list(GRADES)) @ above), above[0]
+
+    random, texts = Random(0), []
+    for length in (0, 1, 199, 200, 201, 299, 300, 301, 400, 2000) * 4:
+        words = prose(length, random.random()).split()
+        texts.append([random.choice(INSULTS) if random.random() < 0.01 else w for w in words])
+    scored = model.score(documents(spark, enumerate(map(" ".join, texts))))
+    expected = [(n, *brute_force(words)) for n, words in enumerate(texts)]
+    assert_rows(scored.select("doc_id", "severity", "toxic_probability"), expected)
+
+
+def test_labels_without_documents_and_copies_use_up_none_of_the_sample(spark):
+    rows = [(n, graded_text(n, grade_of(n)), grade_of(n)) for n in range(300)]
+    docs = documents(spark, rows, "doc_id long, text string, grade int")
+    strays = spark.range(10**6, 2 * 10**6).selectExpr("id AS doc_id", "0 AS grade")
+    copies = strays.where("doc_id % 100 = 0").withColumn("text", F.lit(rows[0][1]))
+    labels = docs.select("doc_id", "grade").union(strays)
+    plain = fit_toxicity(docs, docs, max_examples=250)
+    crowded = fit_toxicity(docs.unionByName(copies, True), labels, max_examples=250)
+    assert len(plain.cues) and np.array_equal(plain.cues, crowded.cues)
+    assert np.array_equal(plain.regression.weights, crowded.regression.weights)
+
+
+def test_held_out_abuse_is_caught_even_among_5000_clean_words(spark, large_corpus_dir):
+    docs, labels = (read_table(spark, large_corpus_dir, name) for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64(F.left("text", F.lit(40))), F.lit(4)) == 0
+    fitted = fit_toxicity(docs.where(~held_out), labels, grade="toxic")
+    tested = docs.where(held_out).join(labels, "doc_id").orderBy("doc_id").collect()
+    toxic, clean = ([row.text for row in tested if row.toxic == label] for label in (1, 0))
+    words = " ".join(clean).split()
+    long = [" ".join(words[start : start + 5000]) for start in range(0, len(words) - 5000, 5000)]
+
+    def rejected(texts):
+        scores = fitted.score(documents(spark, enumerate(texts)))
+        return np.mean([row.toxic for row in scores.collect()])
+
+    padded = [f"{text} {long[n % len(long)]}" for n, text in enumerate(toxic)]
+    assert rejected(toxic) >= 0.9 and rejected(padded) >= 0.9
+    assert rejected(clean) < 0.01 and rejected(long) < 0.1
+
+
+def test_the_report_agrees_with_the_labels_that_it_learned_from(spark, corpus_dir):
+    rows = {row.doc_id: row for row in toxicity_grades(spark, corpus_dir).collect()}
+    assert set(rows) == {doc_id for (doc_id,) in query(corpus_dir, "SELECT doc_id FROM documents")}
+    assert all(row.toxic == row.grade == (row.severity > 0.5) for row in rows.values())
+    labels = query(corpus_dir, "SELECT doc_id, toxic FROM labels")
+    assert np.mean([rows[doc_id].grade == toxic for doc_id, toxic in labels]) > 0.95
+
+
 def test_near_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
     # A made-up rant with an insult of its own. Its near copies are a third of the labelled rows.
     rant = f"{prose(800, 'rant', 'ag ob ix eth um yl osk ir'.split())} snarfgut snarfgut"
@@ -77,10 +143,11 @@ def test_a_matrix_left_on_the_executors_gives_the_same_model(spark, many_partiti
     assert spread.thresholds == pytest.approx(collected.thresholds)
 
 
-def test_a_single_grade_is_predicted_for_everything(spark):
+def test_a_single_grade_is_predicted_for_everything_with_a_warning(spark, caplog):
     docs = documents(spark, [(1, "one text"), (2, None)])
     scores = fit_toxicity(docs, documents(spark, [(1, 2)], LABELS)).score(docs)
     assert_rows(scores, [(doc_id, 2.0, 2, 1.0, True) for doc_id in (1, 2)])
+    assert "every text gets grade 2" in caplog.text
 
 
 def test_the_regression_recovers_the_weights_and_thresholds_behind_its_data():

@@ -1,9 +1,13 @@
-"""The gradient descent that the small text models share."""
+"""The two kinds of gradient descent that fit the small text models."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+# The quasi-Newton descent remembers this many steps, and judges its progress over as many.
+_MEMORY = 10
+
 
 class Adam:
     """Updates ``parameters`` in place, at a ``rate`` that falls to zero over ``steps``."""
@@ -21,3 +25,48 @@ class Adam:
             square += 0.02 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.98**self._done)) + 1e-8
             value -= rate * mean / (1 - 0.9**self._done) / scale
+
+
+def _newton_direction(slope: np.ndarray, steps: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The way down, under the curvature that the last moves and their changes of slope showed."""
+    usable = [(move, change) for move, change in steps if move @ change > 1e-12]
+    direction, shares = -slope, []
+    for move, change in reversed(usable):
+        shares.append(move @ direction / (move @ change))
+        direction = direction - shares[-1] * change
+    if not usable:
+        return direction / max(np.abs(slope).max(), 1)
+    direction *= usable[-1][0] @ usable[-1][1] / (usable[-1][1] @ usable[-1][1])
+    for move, change in usable:
+        direction += (shares.pop() - change @ direction / (move @ change)) * move
+    return direction
+
+
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    floor: np.ndarray,
+    max_evaluations: int,
+    tolerance: float = 1e-3,
+) -> np.ndarray:
+    """The point above ``floor`` where a function that gives its value and its slope is lowest.
+
+    This is limited-memory BFGS from zero, projected onto the bounds. It stops once ten steps
+    together have gained less than the share ``tolerance`` of the value.
+    """
+    point, length, steps = np.zeros(len(floor)), 1.0, deque(maxlen=_MEMORY)
+    value, slope = objective(point)
+    values = deque([np.inf, value], _MEMORY + 1)
+    for _ in range(max_evaluations - 1):
+        free = (point > floor) | (slope < 0)
+        direction = _newton_direction(slope * free, [(a * free, b * free) for a, b in steps])
+        trial = np.maximum(point + length * direction, floor)
+        if values[0] - values[-1] < tolerance * values[-1] or np.allclose(trial, point):
+            break
+        value, trial_slope = objective(trial)
+        if value < values[-1]:
+            steps.append((trial - point, trial_slope - slope))
+            values.append(value)
+            point, slope, length = trial, trial_slope, 1.0
+        else:
+            length /= 3
+    return point

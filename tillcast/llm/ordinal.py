@@ -9,9 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillcast.llm.optimizer import Adam
+from tillcast.llm.optimizer import minimize
 
-STEPS = 600
+MAX_STEPS = 600
 
 
 @dataclass(frozen=True)
@@ -47,49 +47,53 @@ class OrdinalRegression:
         """Per row and threshold, the probability of a grade above it."""
         return _sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
-    def gradients(self, features: SparseRows, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed negative log-likelihood, by the weights and by the thresholds."""
+    def misfit(self, features: SparseRows, grades: np.ndarray) -> np.ndarray:
+        """The summed negative log-likelihood, then its slopes by the weights and the thresholds."""
         edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
         lower, upper, scores = edges[grades], edges[grades + 1], features.times(self.weights)
         reached, exceeded = _sigmoid(scores - lower), _sigmoid(scores - upper)
-        squeeze = 1 / np.expm1(upper - lower)
-        by_edge = np.bincount(grades, 1 - reached + squeeze, len(edges))
-        by_edge -= np.bincount(grades + 1, exceeded + squeeze, len(edges))
-        return features.transposed().times(reached + exceeded - 1), by_edge[1:-1]
+        width = -np.expm1(lower - upper)
+        loss = np.logaddexp(0, lower - scores) + np.logaddexp(0, scores - upper) - np.log(width)
+        by_edge = np.bincount(grades, 1 / width - reached, len(edges))
+        by_edge -= np.bincount(grades + 1, exceeded + 1 / width - 1, len(edges))
+        by_weight = features.transposed().times(reached + exceeded - 1)
+        return np.concatenate([[loss.sum()], by_weight, by_edge[1:-1]])
 
     @classmethod
     def fit(
-        cls, features: SparseRows, grades: np.ndarray, l1: float, steps: int = STEPS
+        cls, features: SparseRows, grades: np.ndarray, l1: float, steps: int = MAX_STEPS
     ) -> "OrdinalRegression":
         """Maximise the likelihood of grades 0, 1, ... less ``l1`` times the summed weights."""
         width, top = features.shape[1], grades.max(initial=0)
-        return cls.descend(lambda model: model.gradients(features, grades), width, top, l1, steps)
+        return cls.descend(lambda model: model.misfit(features, grades), width, top, l1, steps)
 
     @classmethod
     def descend(
         cls,
-        gradients: Callable[["OrdinalRegression"], tuple[np.ndarray, np.ndarray]],
+        misfit: Callable[["OrdinalRegression"], np.ndarray],
         width: int,
         top_grade: int,
         l1: float,
-        steps: int = STEPS,
+        steps: int = MAX_STEPS,
     ) -> "OrdinalRegression":
-        """Like ``fit``, from a function that sums a model's gradients wherever the examples lie.
+        """Like ``fit``, from a function that sums a model's ``misfit`` wherever the examples lie.
 
         Weights stay at 0 or above, so a feature can only raise the grade. The thresholds are kept
-        as the first one and the logarithms of the gaps, so that they can't cross.
+        as the first one and the softened gaps, so that they can't cross. The descent ends when it
+        has converged, or after ``steps``.
         """
-        weights, gaps = np.zeros(width), np.zeros(top_grade)
-        if not len(gaps):
-            return cls(weights, gaps)
-
-        def model() -> "OrdinalRegression":
-            return cls(weights, np.cumsum(np.append(gaps[0], np.exp(gaps[1:]))))
-
-        optimizer = Adam([weights, gaps], rate=0.3, steps=steps)
-        for _ in range(steps):
-            by_weight, by_threshold = gradients(model())
-            by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(gaps[1:]))
-            optimizer.step([by_weight + l1, by_gap])
-            np.maximum(weights, 0, out=weights)
-        return model()
+        if not top_grade:
+            return cls(np.zeros(width), np.zeros(0))
+
+        def model(point: np.ndarray) -> "OrdinalRegression":
+            gaps = np.logaddexp(0, point[width + 1 :]) + 1e-9
+            return cls(point[:width], np.cumsum(np.append(point[width], gaps)))
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            (loss,), by_weight, by_threshold = np.split(misfit(model(point)), [1, 1 + width])
+            by_gap = np.cumsum(by_threshold[::-1])[::-1]
+            by_gap[1:] *= _sigmoid(point[width + 1 :])
+            return loss + l1 * point[:width].sum(), np.append(by_weight + l1, by_gap)
+
+        floor = np.append(np.zeros(width), np.full(top_grade, -np.inf))
+        return model(minimize(objective, floor, steps))

@@ -2,9 +2,11 @@
 
 The features are hashed words and word stems. Spark counts them over the labelled texts and keeps
 as cues all that are clearly more common in toxic ones. The regression sees how often each cue
-occurs, and is fitted on a bounded sample. Scoring reads whole texts and shuffles nothing.
+occurs, and is fitted on a bounded sample. A text gets the grade of its worst part: the whole of it
+or one of its overlapping passages, so abuse can't hide in a long text. Scoring shuffles nothing.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import Words, text_slices, unroll
-from tillcast.llm.documents import long_id, valid_text
+from tillcast.llm.arrays import Words, offsets_of, text_slices, unroll
+from tillcast.llm.documents import join_evenly, long_id, valid_text
 from tillcast.llm.ordinal import OrdinalRegression, SparseRows
 from tillcast.sources.scratch import materialize, staged
 
+log = logging.getLogger(__name__)
+
 STEM_BYTES = (4, 6)
+# A passage starts at every half of this length, so a stretch of that half lies whole in one.
+PASSAGE_WORDS = 200
 # In a text of this many words, an occurrence of a cue counts exactly once.
 TYPICAL_WORDS = 150
 # The value of the G statistic that chance exceeds once in a thousand times.
@@ -29,6 +35,8 @@ MIN_EVIDENCE = 10.83
 _SLICE_BYTES = 2 << 20
 # A training matrix with more entries stays on the executors. The model is the same either way.
 _COLLECTED_ENTRIES = 4 << 20
+# Gradients are added up on the executors in pieces of this many values.
+_PIECE_VALUES = 1 << 14
 _GRADING = "severity double, grade int, toxic_probability double"
 
 
@@ -39,16 +47,40 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(unroll(words.counts)[0], len(hashes)), np.concatenate(hashes).view(np.int64)
 
 
-def _cue_matrix(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    """``log(1 + occurrences)`` per text and cue, where an occurrence counts less in a long text."""
-    rows, features = _features(texts)
-    columns = pc.index_in(features, pa.array(cues)).fill_null(-1).to_numpy()
-    found = columns >= 0
-    cells, counts = np.unique(rows[found] * len(cues) + columns[found], return_counts=True)
-    words = np.bincount(rows, minlength=len(texts)) / (1 + len(STEM_BYTES))
-    rows, columns = np.divmod(cells, len(cues))
-    values = np.log1p(counts * np.sqrt(2 / (1 + words[rows] / TYPICAL_WORDS)))
-    return SparseRows(rows, columns, values, (len(texts), len(cues)))
+@dataclass(frozen=True)
+class _Occurrences:
+    """The ``row``, word ``place`` and number of each ``cue`` in texts of so many ``words``."""
+
+    row: np.ndarray
+    place: np.ndarray
+    cue: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, cues: np.ndarray) -> "_Occurrences":
+        rows, features = _features(texts)
+        numbers = pc.index_in(features, pa.array(cues)).fill_null(-1).to_numpy()
+        found, kinds = np.flatnonzero(numbers >= 0), 1 + len(STEM_BYTES)
+        words = np.bincount(rows, minlength=len(texts)) // kinds
+        places = found % max(words.sum(), 1) - offsets_of(words)[rows[found]]
+        return cls(rows[found], places, numbers[found], words)
+
+    def matrix(self, cues: int) -> SparseRows:
+        """``log(1 + occurrences)`` per text and cue, where one counts less in a long text."""
+        cells, counts = np.unique(self.row * cues + self.cue, return_counts=True)
+        rows, columns = np.divmod(cells, cues)
+        values = np.log1p(counts * np.sqrt(2 / (1 + self.words[rows] / TYPICAL_WORDS)))
+        return SparseRows(rows, columns, values, (len(self.words), cues))
+
+    def in_passages(self) -> tuple["_Occurrences", np.ndarray]:
+        """The same for the passages of the longer texts, and each passage's text."""
+        half = PASSAGE_WORDS // 2
+        counts = np.where(self.words > PASSAGE_WORDS, (self.words - 1) // half, 0)
+        passage = self.place // half - np.array([[0], [1]])
+        row, cue, place = np.broadcast_arrays(self.row, self.cue, self.place - passage * half)
+        held, owners = (passage >= 0) & (passage < counts[row]), unroll(counts)[0]
+        rows, words = offsets_of(counts)[row] + passage, np.full(len(owners), PASSAGE_WORDS)
+        return _Occurrences(rows[held], place[held], cue[held], words), owners
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +122,11 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int)
     """``text`` and ``grade`` of a seeded sample. Copies count once, with their highest grade."""
     graded = labels.select(long_id(), F.col(grade).cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    sample = staged(graded.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    texts = docs.select(long_id(), valid_text()).join(F.broadcast(sample), "doc_id")
-    return staged(texts.groupBy("text").agg(F.max("grade").alias("grade")))
+    texts = docs.select(long_id(), valid_text()).withColumn("draw", F.xxhash64("text"))
+    labelled = join_evenly(staged(texts.drop("text")), graded, "doc_id")
+    distinct = labelled.groupBy("draw").agg(F.max("grade").alias("grade"))
+    sample = F.broadcast(staged(distinct.orderBy("draw").limit(max_examples)))
+    return staged(texts.join(sample, "draw").select("text", "grade").distinct())
 
 
 def _training_set(examples: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -100,7 +134,7 @@ def _training_set(examples: DataFrame, cues: np.ndarray) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, _SLICE_BYTES):
-            matrix = _cue_matrix(part["text"], cues)
+            matrix = _Occurrences.of(part["text"], cues).matrix(len(cues))
             offsets = np.searchsorted(matrix.rows, np.arange(len(part) + 1))
             lists = [pa.ListArray.from_arrays(offsets, x) for x in (matrix.columns, matrix.values)]
             names = ["order", "grade", "columns", "values"]
@@ -120,32 +154,39 @@ def _decode(
     return SparseRows(rows, columns, values, (len(part), width)), ranks
 
 
-def _summed_gradients(
-    training: DataFrame, grades: np.ndarray, model: OrdinalRegression
-) -> tuple[np.ndarray, np.ndarray]:
-    """The model's gradients over the whole training set, from one partial sum per task."""
+def _summed_misfit(training: DataFrame, grades: np.ndarray, model: OrdinalRegression) -> np.ndarray:
+    """The model's ``misfit`` over the whole training set. Only the total leaves the executors."""
     width = len(model.weights)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width + len(model.thresholds))
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + width + len(model.thresholds))
         for batch in batches:
-            total += np.concatenate(model.gradients(*_decode(batch, width, grades)))
-        yield pa.record_batch({"total": [total]})
+            total += model.misfit(*_decode(batch, width, grades))
+        for start in range(0, len(total), _PIECE_VALUES):
+            yield pa.record_batch({"start": [start], "sums": [total[start:][:_PIECE_VALUES]]})
 
-    totals = training.mapInArrow(add_up, "total array<double>").toArrow()["total"]
-    summed = pc.list_flatten(totals).to_numpy().reshape(len(totals), -1).sum(axis=0)
-    return summed[:width], summed[width:]
+    def per_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += batch["sums"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+        yield pa.record_batch({"start": batch["start"][:1], "sums": [total]})
+
+    schema = "start long, sums array<double>"
+    pieces = training.mapInArrow(per_task, schema).groupBy("start").applyInArrow(per_piece, schema)
+    return pc.list_flatten(pieces.toArrow().sort_by("start")["sums"]).to_numpy()
 
 
 def _regress(training: DataFrame, width: int, l1: float) -> tuple[np.ndarray, OrdinalRegression]:
     """The grades that occur in the training set, rising, and the regression between them."""
     entries, seen = training.agg(F.sum(F.size("columns")), F.collect_set("grade")).first()
     grades = np.array(sorted(seen) or [0], np.int32)
+    if len(grades) < 2:
+        log.warning("The labelled texts have no two grades, so every text gets grade %d", grades[0])
     if (entries or 0) <= _COLLECTED_ENTRIES:
         features, ranks = _decode(training.toArrow().sort_by("order"), width, grades)
         return grades, OrdinalRegression.fit(features, ranks, l1)
-    gradients = partial(_summed_gradients, training, grades)
-    return grades, OrdinalRegression.descend(gradients, width, len(grades) - 1, l1)
+    misfit = partial(_summed_misfit, training, grades)
+    return grades, OrdinalRegression.descend(misfit, width, len(grades) - 1, l1)
 
 
 @dataclass(frozen=True)
@@ -157,7 +198,10 @@ class ToxicityModel:
     regression: OrdinalRegression
 
     def _grade_slice(self, texts: pa.Array) -> pa.StructArray:
-        above = self.regression.exceedance(_cue_matrix(texts, self.cues))
+        whole = _Occurrences.of(texts, self.cues)
+        passages, owners = whole.in_passages()
+        above = self.regression.exceedance(whole.matrix(len(self.cues)))
+        np.maximum.at(above, owners, self.regression.exceedance(passages.matrix(len(self.cues))))
         probabilities = -np.diff(above, prepend=1, append=0)
         columns = {
             "severity": probabilities @ self.grades,
@@ -177,7 +221,10 @@ class ToxicityModel:
         return grade_texts(valid_text())
 
     def score(self, docs: DataFrame, max_probability: float = 0.5) -> DataFrame:
-        """Grade every row. A null or empty text has no cues, like any harmless one.
+        """Grade every row by the worst of its whole text and its passages of 200 words.
+
+        So abuse counts the same however much harmless text surrounds it. A null or empty text has
+        no cues, like any harmless one.
 
         Returns ``doc_id``, ``severity`` (the expected grade), ``grade`` (the median one),
         ``toxic_probability`` (of a grade above 0) and ``toxic``: whether that probability is above
@@ -199,11 +246,12 @@ def fit_toxicity(
     max_examples: int = 30_000,
     l1: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` documents that have a row in ``labels``.
+    """Learn from at most ``max_examples`` distinct texts whose documents have a row in ``labels``.
 
     The column ``grade`` holds 0 for a clean text and any number of higher integers for toxic
-    ones. Labels with a null id or grade are ignored, and of several for one id the highest
-    counts. Without any usable label, every text gets grade 0.
+    ones. Labels with a null id or grade, or without a document, are ignored and use up nothing of
+    the bound. Of several for one id or text the highest counts. Without any usable label, every
+    text gets grade 0.
     """
     examples = _examples(docs, labels, grade, max_examples)
     cues = _select_cues(examples)
