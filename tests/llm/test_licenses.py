@@ -1,36 +1,120 @@
-"""The license scan, against exact containment in the whole text."""
+"""The license scan, against notices with known answers and against a plain search."""
 
 import pytest
 import regex
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tillcast.llm.license_templates import LICENSE_TEMPLATES
 from tillcast.llm.licenses import bands_needed, miss_probability, scan_licenses
+from tillcast.llm.queries import license_notices
 
 GRANT = max((text for name, text in LICENSE_TEMPLATES if name == "MIT"), key=len)
 
 
-def spelled_out(words):
-    return f" {' '.join(words)} "
-
-
 def words_of(text):
     return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
 
 
+def shingles_of(text):
+    words = words_of(text)
+    return [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))]
+
+
+TEMPLATES = [(name, shingles_of(wording)) for name, wording in LICENSE_TEMPLATES]
+
+
+def notices_in(words, name, shingles):
+    """The span and the containment of each place where a template matches."""
+    own, width = set(shingles), len(shingles[0])
+    at = {i: tuple(words[i : i + width]) for i in range(len(words))}
+    hits = [(i, i - n) for i in at if at[i] in own for n, s in enumerate(shingles) if s == at[i]]
+    for begin in {begin for _, begin in hits}:
+        others = [set(other) for its_name, other in TEMPLATES if its_name != name]
+        siblings = [other for other in others if 2 * len(own & other) >= len(own)]
+        telling = own - own.intersection(*siblings)
+        places = [i for i, other in hits if 0 <= other - begin <= len(own) // 5]
+        found = {at[i] for i in places}
+        if telling <= found and len(found) / len(own) >= 0.8:
+            yield set(range(min(places), max(places) + width)), len(found) / len(own)
+
+
 def brute_force(text):
-    whole, matches = spelled_out(words_of(text)), []
-    for name, wording in LICENSE_TEMPLATES:
-        words = words_of(wording)
-        shingles = {spelled_out(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
-        containment = sum(shingle in whole for shingle in shingles) / len(shingles)
-        if containment >= 0.8:
-            matches.append((-containment, -len(shingles), name))
+    words = words_of(text)
+    notices = [
+        (span, (-containment, -len(set(shingles)), name))
+        for name, shingles in TEMPLATES
+        for span, containment in notices_in(words, name, shingles)
+    ]
+    matches = [match for span, match in notices if not any(span < other for other, _ in notices)]
     best = (min(matches)[2], -min(matches)[0]) if matches else (None, None)
     return sorted({name for *_, name in matches}), *best
 
 
+def gnu_header(title, version):
+    return (
+        "This program is free software: you can redistribute it and/or modify it under the terms of"
+        f" the GNU {title} Public License as published by the Free Software Foundation, either"
+        f" version {version} of the License, or (at your option) any later version. See the GNU"
+        f" {title} Public License for more details."
+    )
+
+
+def test_sibling_licenses_are_told_apart(spark):
+    bsd = (
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials"
+        " provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    )
+    third_clause = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used"
+        " to endorse or promote products derived from this software without specific prior written"
+        " permission."
+    )
+    answers = {
+        gnu_header("General", 2): ["GPL-2.0"],
+        gnu_header("General", 3): ["GPL-3.0"],
+        gnu_header("General", 3).replace("can", "may well"): ["GPL-3.0"],
+        gnu_header("General", 4): [],
+        gnu_header("Lesser General", 3): ["LGPL-3.0"],
+        gnu_header("Lesser General", 2.1): ["LGPL-2.1"],
+        gnu_header("Affero General", 3): ["AGPL-3.0"],
+        gnu_header("General", 2) + gnu_header("Lesser General", 3): ["GPL-2.0", "LGPL-3.0"],
+        "GNU General Public License version 2; GNU Lesser General Public License version 3": [
+            "GPL-2.0",
+            "LGPL-3.0",
+        ],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT-0\nSPDX-License-Identifier: MIT": ["MIT", "MIT-0"],
+        "SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+        "CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(third_clause): ["BSD-3-Clause"],
+        GRANT.replace("any person", "any natural or legal person"): ["MIT"],
+    }
+    found = scan_licenses(documents(spark, enumerate(answers))).select("doc_id", "licenses")
+    assert_rows(found, enumerate(answers.values()))
+
+
+def test_the_report_on_a_realistic_corpus(spark, corpus_dir):
+    lines = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0": "GNU General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "under the MIT License",
+    }
+    expected = []
+    for doc_id, text in query(corpus_dir, "SELECT doc_id, text FROM documents"):
+        plain = " ".join(words_of(text))
+        held = [name for name, line in lines.items() if " ".join(words_of(line)) in plain]
+        expected.append((doc_id, ",".join(held), *(brute_force(text)[1:] if held else [None] * 2)))
+    assert any(row[1] for row in expected)
+    assert_rows(license_notices(spark, corpus_dir), expected)
+
+
 def test_every_template_is_found_at_every_offset_and_nothing_else(spark):
     texts = [
         f"{prose(before, wording)}\n{wording.upper()} {prose(after, before)}"

@@ -1,11 +1,56 @@
-"""The wordings that the license scan looks for unless it is given others."""
+"""The wordings that the license scan looks for unless it is given others.
 
-# SPDX identifiers, each with a short notice or a passage of its public standard text. A license
-# may have several wordings. Case and punctuation don't count.
-LICENSE_TEMPLATES = (
+Each is an SPDX identifier with a short notice or a passage of the license's public standard text.
+A license may have several wordings. Case and punctuation don't count.
+"""
+
+# The GNU licenses, each with the words of its title and its version as the notices spell them.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+_GNU_NOTICES = (
+    "GNU {} Public License, version {}",
+    "you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+    " published by the Free Software Foundation, either version {} of the License",
+)
+
+# The Creative Commons licenses, each with the terms in its title.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+_BSD_CLAUSE = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution."
+)
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
+    " without fee is hereby granted"
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    ' and associated documentation files (the "Software"), to deal in the Software without'
+    " restriction, including without limitation the rights to use, copy, modify, merge, publish,"
+    " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the"
+    " Software is furnished to do so"
+)
+
+_WORDINGS = (
+    ("0BSD", f'{_ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS"'),
     ("AGPL-3.0", "GNU Affero General Public License"),
     ("Apache-2.0", "Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     (
         "Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the"
@@ -13,53 +58,37 @@ LICENSE_TEMPLATES = (
         " either express or implied. See the License for the specific language governing"
         " permissions and limitations under the License.",
     ),
-    (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
-    ),
+    ("BSD-2-Clause", f"{_BSD_CLAUSE} THIS SOFTWARE IS PROVIDED"),
+    ("BSD-3-Clause", f"{_BSD_CLAUSE} Neither the name"),
     (
         "BSD-3-Clause",
         "nor the names of its contributors may be used to endorse or promote products derived from"
         " this software without specific prior written permission.",
     ),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License"
-        " as published by the Free Software Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License"
-        " as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted, provided that the above copyright notice and this"
-        " permission notice appear in all copies.",
-    ),
+    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction, including without limitation the rights to use, copy, modify,"
-        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
-        " persons to whom the Software is furnished to do so, subject to the following conditions",
-    ),
+    ("MIT", f"{_MIT_GRANT}, subject to the following conditions"),
+    ("MIT-0", "MIT No Attribution"),
+    ("MIT-0", f'{_MIT_GRANT}. THE SOFTWARE IS PROVIDED "AS IS"'),
     ("MPL-2.0", "Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[
+        (name, notice.format(*spelled))
+        for name, spelled in _GNU_LICENSES.items()
+        for notice in _GNU_NOTICES
+    ],
+    *[
+        (f"CC-{code}-{version}", f"{title} {version}")
+        for code, terms in _COMMONS_TERMS.items()
+        for version in ("3.0", "4.0")
+        for title in (f"CC {code}", f"Creative Commons {terms}")
+    ],
+)
+
+LICENSE_TEMPLATES = (
+    *_WORDINGS,
+    *[(name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS)],
 )

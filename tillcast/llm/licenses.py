@@ -8,16 +8,25 @@ counts only if the window holds its very words. No text is shuffled.
 The windows overlap so far that every shingle of a text lies whole in one of them. That window then
 has all the shingle's word pairs among its own, which bounds their Jaccard similarity from below,
 whatever stands around the notice. The number of bands follows from that bound.
+
+Licenses of one family differ in a word or two, such as a version. So shingles count together only
+where they stand as in the template, and those that tell it from its siblings must all be there.
 """
 
 import random
 from collections.abc import Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.documents import broadcast_parts, document_key, whole_text, with_findings
+from tillcast.llm.documents import (
+    broadcast_parts,
+    document_key,
+    join_evenly,
+    whole_text,
+    with_findings,
+)
 from tillcast.llm.license_templates import LICENSE_TEMPLATES
 from tillcast.operators.reshape import union_all
 from tillcast.sources.literals import literal_frame
@@ -26,6 +35,8 @@ from tillcast.sources.scratch import staged
 SHINGLE_WORDS = 5
 WINDOW_WORDS = 7
 ROWS_PER_BAND = 2
+# A wording of another license that has this share of a template's shingles is its sibling.
+SIBLING_SHARE = 0.5
 # Some tens of megabytes. A larger index is probed in parts, with one scan for each.
 MAX_BROADCAST_BANDS = 400_000
 
@@ -53,11 +64,11 @@ def _words() -> Column:
 
 
 def _windows(texts: DataFrame, size: int, stride: int) -> DataFrame:
-    """Turn ``words`` into rows of a ``window`` each. The last one may be short."""
+    """Turn ``words`` into rows of a ``window`` and its ``start``. The last one may be short."""
     last = F.greatest(F.size("words") - size + stride - 1, F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
     window = F.slice("words", F.col("start") + 1, size)
-    return starts.withColumn("window", window).drop("words", "start")
+    return starts.withColumn("window", window).drop("words")
 
 
 def _with_pair_hashes(windows: DataFrame) -> DataFrame:
@@ -86,27 +97,55 @@ def _with_bands(windows: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _spelled_out(words: str) -> Column:
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-
-
 def _template_shingles(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """A row per ``template`` and ``start`` in it, with its ``license`` and the ``window`` there."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wordings = literal_frame(spark, numbered, template="int", license="string", text="string")
     worded = wordings.select("template", "license", _words()).where(F.size("words") > 1)
-    return staged(_with_pair_hashes(_windows(worded, SHINGLE_WORDS, 1).distinct()))
+    return staged(_with_pair_hashes(_windows(worded, SHINGLE_WORDS, 1)))
 
 
-def _template_index(shingles: DataFrame, max_miss: float) -> tuple[DataFrame, DataFrame, int]:
-    """The bands of all templates' shingles, each template's shingle count, and the band count."""
+def _template_index(shingles: DataFrame, max_miss: float) -> tuple[DataFrame, int]:
+    """The bands of each distinct ``shingle``, and their number."""
     pairs = F.size(F.array_distinct(F.array_compact(F.array(*_PAIRS))))
-    shapes = shingles.groupBy("template", "license").agg(F.collect_list(pairs).alias("pairs"))
+    shapes = shingles.groupBy("template").agg(F.collect_list(pairs).alias("pairs"))
     bands = bands_needed([shape.pairs for shape in shapes.collect()], max_miss)
-    index = _with_bands(shingles, bands).select(
-        "band", "template", _spelled_out("window").alias("shingle")
+    distinct = shingles.select(F.col("window").alias("shingle"), *_PAIRS).distinct()
+    return staged(_with_bands(distinct, bands)), bands
+
+
+def _template_parts(shingles: DataFrame) -> DataFrame:
+    """Each ``shingle`` with its ``offset``, whether it is ``telling``, and its ``template``.
+
+    A shingle is telling if a sibling lacks it. The template is a struct with its counts of both.
+    """
+    own = shingles.select("template", "license", "window").distinct()
+    sizes = own.groupBy("template").agg(F.count("*").alias("size"))
+    shared = own.join(own.toDF("other", "its_license", "window"), "window")
+    siblings = (
+        shared.where(F.col("license") != F.col("its_license"))
+        .groupBy("template", "other")
+        .agg(F.collect_list("window").alias("common"))
+        .join(sizes, "template")
+        .where(F.size("common") >= SIBLING_SHARE * F.col("size"))
+        .select("template", "common")
+    )
+    lacking = F.coalesce(F.bool_or(~F.array_contains("common", F.col("window"))), F.lit(False))
+    compared = own.join(siblings, "template", "left")
+    marked = compared.groupBy(*own.columns).agg(lacking.alias("telling"))
+    whole = Window.partitionBy("template")
+    described = F.struct(
+        F.col("template").alias("number"),
+        "license",
+        F.count("*").over(whole).alias("shingles"),
+        F.count_if("telling").over(whole).alias("telling"),
+    )
+    return (
+        marked.withColumn("described", described)
+        .join(shingles, ["template", "window"])
+        .select("window", "start", "telling", "described")
+        .toDF("shingle", "offset", "telling", "template")
     )
-    sizes = shapes.select("template", "license", F.size("pairs").alias("shingles"))
-    return staged(index), sizes, bands
 
 
 def _can_collide(shingles: DataFrame) -> Column:
@@ -116,6 +155,56 @@ def _can_collide(shingles: DataFrame) -> Column:
     return F.expr(" OR ".join(f"{name} IN ({listed})" for name in _PAIRS))
 
 
+def _occurrences(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``position`` in a ``document`` of each retrieved ``shingle`` that really stands there."""
+    skipped = F.explode(F.lit(list(range(WINDOW_WORDS - 1)))).alias("skipped")
+    return (
+        probes.join(index, "band")
+        .where(F.contains(F.array_join("window", " "), F.array_join("shingle", " ")))
+        .select("*", skipped)
+        .where(F.slice("window", F.col("skipped") + 1, F.size("shingle")) == F.col("shingle"))
+        .select("document", "shingle", (F.col("start") + F.col("skipped")).alias("position"))
+        .distinct()
+    )
+
+
+def _notices(hits: DataFrame, min_containment: float) -> DataFrame:
+    """The places where a template is contained, from word ``first`` to before word ``after``.
+
+    Each hit says where the template would begin. Words that were added or left out move that place,
+    and it may move by as many words as the template may lose shingles.
+    """
+    template, position = F.col("template"), F.col("position")
+    begins = hits.groupBy("document", "template", (position - F.col("offset")).alias("begin")).agg(
+        F.collect_set(F.struct(F.xxhash64("shingle"), "telling")).alias("found"),
+        F.min(position).alias("first"),
+        F.max(position + F.size("shingle")).alias("after"),
+    )
+    leeway = F.floor((1 - min_containment) * template["shingles"] + 1e-9)
+    in_leeways = F.col("begin") / (leeway + 0.5)
+    nearby = Window.partitionBy("document", "template").orderBy(in_leeways).rangeBetween(0, 1)
+    found = F.col("found")
+    return (
+        begins.withColumns(
+            {
+                "found": F.array_distinct(F.flatten(F.collect_list("found").over(nearby))),
+                "first": F.min("first").over(nearby),
+                "after": F.max("after").over(nearby),
+            }
+        )
+        .withColumn("containment", F.size(found) / template["shingles"])
+        .where(F.col("containment") >= min_containment)
+        .where(F.size(F.filter(found, lambda shingle: shingle["telling"])) == template["telling"])
+    )
+
+
+def _outermost(notices: DataFrame) -> DataFrame:
+    """Drop the notices that are just a part of a longer one, as ``MIT`` is of ``MIT-0``."""
+    reach = F.struct("after", -F.col("first"))
+    furthest = F.max(reach).over(Window.partitionBy("document").orderBy("first"))
+    return notices.withColumn("is_outermost", reach == furthest).where("is_outermost")
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
@@ -125,37 +214,31 @@ def scan_licenses(
 ) -> DataFrame:
     """Say for each row which of the ``templates``, pairs of a license and a wording, it holds.
 
-    A template matches if the text has at least ``min_containment`` of its distinct five-word
-    shingles. A shorter template is one shingle, and one of under two words never matches. Words
-    are runs of letters and digits, in lower case. No match is ever false, and the chance that a
-    template's containment in a text comes out too low is at most ``max_miss``.
+    A template matches where one place in the text has at least ``min_containment`` of its distinct
+    five-word shingles, and among them all that tell it from the wordings of sibling licenses. A
+    match that lies inside a longer one doesn't count. A shorter template is one shingle, and one of
+    under two words never matches. Words are runs of letters and digits, in lower case. The chance
+    that a containment comes out too low is at most ``max_miss``. A text that merely names a license
+    in a template's words matches too.
 
     Returns ``doc_id``, ``licenses`` (sorted; empty for null and empty texts), and the ``license``
     and ``containment`` of the best match, or nulls. Ties go to the longer template, then to the
     first name.
     """
     shingles = _template_shingles(docs.sparkSession, templates)
-    index, sizes, bands = _template_index(shingles, max_miss)
+    index, bands = _template_index(shingles, max_miss)
 
     windows = _windows(docs.select(document_key(), _words()), WINDOW_WORDS, _STRIDE)
     probes = _with_bands(_with_pair_hashes(windows).where(_can_collide(shingles)), bands)
-    contained = union_all(
-        staged(
-            probes.join(part, "band")
-            .where(F.contains(_spelled_out("window"), "shingle"))
-            .select("document", "template", "shingle")
-            .distinct()
-        )
-        for part in broadcast_parts(index, "band", max_broadcast_bands)
-    )
-    counted = contained.groupBy("document", "template").agg(F.count_distinct("shingle").alias("n"))
-    containment = (F.col("n") / F.col("shingles")).alias("containment")
-    precedence = F.struct(-containment, -F.col("shingles"), "license", containment)
+    parts = broadcast_parts(index, "band", max_broadcast_bands)
+    occurrences = union_all(staged(_occurrences(probes, part)) for part in parts)
+    hits = join_evenly(occurrences, staged(_template_parts(shingles)), "shingle")
+    name, containment = F.col("template.license"), F.col("containment")
+    precedence = F.struct(-containment, -F.col("template.shingles"), name, containment)
     matches = (
-        counted.join(F.broadcast(sizes), "template")
-        .where(containment >= min_containment)
+        _outermost(_notices(hits, min_containment))
         .groupBy("document")
-        .agg(F.collect_set("license").alias("licenses"), F.min(precedence).alias("best"))
+        .agg(F.collect_set(name).alias("licenses"), F.min(precedence).alias("best"))
     )
     licenses = F.sort_array(F.coalesce("licenses", F.array())).alias("licenses")
     found = with_findings(docs.select(document_key()), matches)
