@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba ke li mo nu pra sté tor ul ven wyx zö".split()
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "document row digest words size node spans score kept shard start copy a.b".split()
+CLASHING = [
+    *"document row digest words size node spans score kept shard start copy first_word".split(),
+    *"batch draw term counts runs group a.b".split(),
+]
 
 
 def prose(words: int, seed: object, syllables: Sequence[str] = SYLLABLES) -> str:

@@ -1,9 +1,13 @@
 """The digest index: who stays, what later batches see, and how the index is joined."""
 
 import re
+from collections import defaultdict
 from hashlib import sha256
+from random import Random
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, assert_keeps, documents
@@ -43,7 +47,57 @@ def test_a_later_session_deduplicates_against_the_index_and_may_repeat_a_batch(s
     assert_rows(index.entries().select("keep_id"), [(10,), (11,), (2,)])
 
 
-def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path, configure):
+def test_a_known_text_never_comes_out_again_whatever_its_id(spark, tmp_path):
+    index, first = DigestIndex(spark, tmp_path), [(1, "alpha"), (None, "beta")]
+    batches = [
+        ("monday", first, first),
+        (None, [(1, "alpha"), (None, "be ta"), (7, "gamma")], [(7, "gamma")]),
+        ("monday", first, first),
+        ("friday", first, []),
+    ]
+    for name, rows, expected in batches:
+        docs = documents(spark, rows)
+        assert_keeps(drop_exact_duplicates(docs, index, name), docs, expected)
+
+
+def test_batches_agree_with_a_plain_dictionary_across_a_compaction(spark, tmp_path, configure):
+    random, seen, index = Random(0), {}, DigestIndex(spark, tmp_path / "first", buckets=2)
+    for number in range(3):
+        texts = ["".join(random.choices("ab \t", k=random.randint(0, 7))) for _ in range(80)]
+        rows, groups = list(zip(random.sample(range(100), 80), texts)), defaultdict(list)
+        for row in sorted(rows, key=lambda row: (-len(row[1]), row[0])):
+            groups["".join(row[1].split())].append(row[0])
+        expected = [
+            (doc_id, seen.get(text, ids[0]), len(ids), text not in seen and doc_id == ids[0])
+            for text, ids in groups.items()
+            for doc_id in ids
+        ]
+        seen = {text: ids[0] for text, ids in groups.items()} | seen
+        assert_rows(decisions(index, documents(spark, rows)), expected)
+        if number == 1:
+            index = index.compacted(tmp_path / "second")
+            assert len(list(tmp_path.glob("second/*.parquet"))) == 2
+            configure({"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+            merging = index.lookup(spark.range(9).selectExpr("binary(string(id)) AS digest"))
+            assert plan_of(merging).count("Sort [") == 1
+
+
+def test_of_rows_with_one_id_and_text_that_with_the_first_other_columns_stays(spark, tmp_path):
+    rows = [(1, "a", "web", 9), (1, "a", "books", 10), (1, "a", "books", 9), (2, "b", None, 1)]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string, source string, year int")
+    tagged = docs.withColumn("tags", F.create_map("year", "source"))
+    kept = drop_exact_duplicates(tagged, DigestIndex(spark, tmp_path))
+    assert_rows(kept.drop("tags"), rows[2:])
+
+
+def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path, configure, monkeypatch):
+    appended, insert = [], DataFrameWriter.insertInto
+
+    def recording(writer, table):
+        appended.append(plan_of(writer._df))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = spark.range(3000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
     index = DigestIndex(spark, tmp_path, buckets=4)
@@ -55,5 +109,6 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path, conf
     files = [pq.read_table(part)["digest"].to_pylist() for part in tmp_path.glob("*.parquet")]
     assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
 
-    plan = plan_of(index.unseen(docs.selectExpr("binary(text) AS digest")))
-    assert re.search("SortMergeJoin.*LeftAnti", plan) and plan.count("Exchange") == 1
+    plan = plan_of(index.lookup(docs.selectExpr("binary(text) AS digest")))
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+    assert re.search("SortMergeJoin.*LeftAnti", appended[0])

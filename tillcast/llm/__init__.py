@@ -7,7 +7,8 @@ otherwise, these rules hold for all of them:
 - A document is a ``doc_id`` together with a text. So a null id is an id like any other, and two
   texts under one id are judged apart.
 - A report has one row per input row, repeated rows included, and ignores all other columns.
-- A filter returns the input's own columns, whatever they are called.
+- A filter returns the input's own columns, whatever they are called. If it keeps one of several
+  rows of a document, that is the row whose other columns sort first.
 - An empty input gives an empty result with the usual columns.
 
 Intermediate results go to the folder that ``spark.checkpoint.dir`` names, so a lost executor costs

@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from tillcast.skew import HotKeys
 from tillcast.sources.scratch import staged
@@ -42,9 +43,20 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def first_row(docs: DataFrame) -> Column:
+    """Aggregate over ``keyed_rows``: of a document's rows, that whose other columns sort first.
+
+    Columns count in the table's order with nulls first, and all but numbers and times as text.
+    """
+    ordered = [f.name for f in docs.schema if isinstance(f.dataType, NumericType | DatetimeType)]
+    values = {name: F.col("row")[name] for name in docs.columns if name != "text"}
+    others = [value if name in ordered else value.cast("string") for name, value in values.items()]
+    return F.min_by("row", F.struct(*others)).alias("row")
+
+
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``document`` of ``kept``. Repeats go before the shuffle."""
-    rows = keyed_rows(docs).dropDuplicates(["document"])
+    """The ``first_row`` of each ``document`` of ``kept``. Repeats go before the shuffle."""
+    rows = keyed_rows(docs).groupBy("document").agg(first_row(docs))
     return rows.join(kept.select("document"), "document", "left_semi").select("row.*")
 
 

@@ -1,8 +1,9 @@
 """Exact deduplication of each new batch against a persistent index of digests.
 
 The index is a Parquet table, bucketed and sorted by digest. A batch is reduced to one row per
-digest and meets the index in a sort-merge anti-join, for which the index is never shuffled. What
-is new is appended, one sorted file per bucket. Texts are read once and never move.
+digest and merged with it, for which the index is read once and never shuffled. A sort-merge
+anti-join with the entries found leaves what is new, and that is appended, one sorted file per
+bucket. Texts are read once and never move.
 """
 
 from hashlib import sha256
@@ -11,18 +12,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import document_key, join_evenly, keep_once, whole_text
-from tillcast.session import shuffle_partitions
+from tillcast.session import shuffle_partitions, temporary_settings
 from tillcast.sources import filesystem
 from tillcast.sources.scratch import staged
 
+_ENTRY = "digest BINARY, keep_id BIGINT, batch STRING"
+# With this, Spark merges a bucket that is a single sorted file without sorting it again.
+_TRUST_SORTED_FILES = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text without blanks and the ASCII codes 9 to 13, as 32 bytes."""
     return F.unhex(F.sha2(F.regexp_replace(text, r"\s", ""), 256))
 
 
+def _content_name(rows: DataFrame) -> str:
+    """A name that depends on the documents alone, and not on their order."""
+    hashes = F.xxhash64("document", "digest").cast("decimal(20,0)")
+    return "{}-rows-{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 class DigestIndex:
-    """The digests of all texts seen so far, each with the id of the document that stays.
+    """The digests of all texts seen so far, each with the document and batch that brought it.
 
     The index lives in ``folder`` and can be opened again by any later session. ``buckets`` counts
     only when it is created and defaults to the session's shuffle partitions. It takes one writer
@@ -32,39 +43,55 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         layout = filesystem.child(folder, "_buckets")
         if not filesystem.exists(spark, layout):
-            filesystem.create_text(spark, layout, str(buckets or shuffle_partitions(spark)))
+            filesystem.write_text(spark, layout, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(filesystem.read_text(spark, layout))
         location = filesystem.qualified(spark, folder)
-        self._spark = spark
+        self._spark, self._location = spark, location
         self._table = f"digest_index_{sha256(location.encode()).hexdigest()[:24]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT)"
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_ENTRY})"
             f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
             f" LOCATION '{quoted}'"
         )
 
     def entries(self) -> DataFrame:
-        """``digest`` and ``keep_id``, one row per distinct text."""
+        """``digest``, ``keep_id`` and ``batch``, one row per distinct text."""
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def _merge_join(self, digests: DataFrame, how: str) -> DataFrame:
-        in_buckets = digests.repartition(self.buckets, "digest")
-        return in_buckets.join(self.entries().hint("merge"), "digest", how)
+    def _in_buckets(self, digests: DataFrame) -> DataFrame:
+        return digests.repartition(self.buckets, "digest").hint("merge")
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose ``digest`` is not in the index, partitioned like its buckets."""
-        return self._merge_join(digests, "left_anti")
+    def lookup(self, digests: DataFrame) -> DataFrame:
+        """The entries for a frame of distinct values of ``digest``."""
+        return self._in_buckets(digests.select("digest")).join(self.entries(), "digest")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder with one file per bucket, which a batch then needn't sort.
+
+        Each batch adds a file to every bucket, so make one now and then, with more ``buckets`` if
+        they have grown large. This index is left as it is.
+        """
+        if filesystem.find(self._spark, folder):
+            raise FileExistsError(f"{folder} is not empty")
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        # Read as plain files. From the table, Spark would drop the shuffle and write file by file.
+        entries = self._spark.read.schema(_ENTRY).parquet(self._location)
+        copy._in_buckets(entries).write.insertInto(copy._table)
+        return copy
+
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Add a batch to the index, and say for each of its rows which document stays.
 
         Texts are equal if they differ only in ASCII white space, so null, empty and blank texts
         form one group. A text that the index holds keeps its earlier document. Otherwise the row
         with the most code points stays, then that with the smallest id, null last. Of repeated
-        rows exactly one stays. Adding a batch again, say after a crash, appends nothing twice and
-        gives the same answer.
+        rows exactly one stays.
+
+        A row stays only in the ``batch`` that brought its text, whatever its id. Adding a batch
+        again under its name, say after a crash, appends nothing twice and gives the same answer.
+        Without a name, a batch is named after its content, so the very same rows count as a retry.
 
         Returns ``document``, ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with this
         text), ``kept`` and ``text_sha256``.
@@ -85,10 +112,21 @@ class DigestIndex:
             .select("digest", "group_size", "best.document.doc_id", "best.row")
             .toDF("digest", "group_size", "best_id", "best_row")
         )
-        self.unseen(groups.select("digest", "best_id")).write.insertInto(self._table)
-
-        decided = join_evenly(rows, staged(self._merge_join(groups, "inner")), "digest")
-        kept = (F.col("row") == F.col("best_row")) & doc_id.eqNullSafe(F.col("keep_id"))
+        batch = _content_name(rows) if batch is None else batch
+        with temporary_settings(self._spark, _TRUST_SORTED_FILES):
+            known = staged(self.lookup(groups))
+        offered = self._in_buckets(groups.select("digest", "best_id", F.lit(batch)))
+        offered.join(self._in_buckets(known), "digest", "left_anti").write.insertInto(self._table)
+
+        is_new = F.col("is_known").isNull()
+        settled = groups.join(known.withColumn("is_known", F.lit(True)), "digest", "left").select(
+            "digest",
+            "group_size",
+            F.when(is_new, F.col("best_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            F.when(is_new | (F.col("batch") == batch), F.col("best_row")).alias("kept_row"),
+        )
+        decided = join_evenly(rows, staged(settled), "digest")
+        kept = F.col("row").eqNullSafe(F.col("kept_row")) & doc_id.eqNullSafe(F.col("keep_id"))
         return decided.select(
             "document",
             doc_id,
@@ -99,6 +137,8 @@ class DigestIndex:
         )
 
 
-def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, index: DigestIndex, batch: str | None = None
+) -> DataFrame:
     """Add ``docs`` to the index and return the rows that stay, as ``DigestIndex.add`` decides."""
-    return keep_once(docs, index.add(docs).where("kept"))
+    return keep_once(docs, index.add(docs, batch).where("kept"))
