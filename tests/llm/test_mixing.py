@@ -1,16 +1,17 @@
 """Targets, seats and blocks of a mix, against their textbook definitions."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from random import Random
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tillcast.llm.apportionment import sainte_lague
 from tillcast.llm.documents import document_key
 from tillcast.llm.mixing import Mix, cyclic_weights, mix_documents, named_weights, plan_mix
+from tillcast.llm.queries import source_mix
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot"] * 12 + ["B", "B", "a", "é", "é", "é", "😀", "😀", "￮", None, None]
@@ -27,9 +28,9 @@ def size_of(text):
     return len((text or "").encode().split())
 
 
-def expected_targets():
+def expected_targets(rows=ROWS):
     sizes = Counter()
-    for _, text, source in ROWS:
+    for _, text, source in rows:
         sizes[source] += size_of(text)
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
@@ -87,19 +88,38 @@ def test_the_plan_does_not_depend_on_order_or_partitions(spark, plan, many_parti
     assert_rows(plan_mix(docs, cyclic_weights([5, 2, 1]), MIX), plan)
 
 
-def test_the_mixed_corpus_holds_the_planned_words(spark, plan):
+def test_the_mixed_corpus_has_a_row_for_each_unbroken_run(spark, plan):
     docs = documents(spark, ROWS, SCHEMA)
     keyed = docs.select(document_key(), "text").collect()
     texts, expected = {tuple(key): text for key, text in keyed}, Counter()
     for row in plan:
-        readings = defaultdict(list)
-        for span in row.spans:
-            readings[span.copy] += texts[tuple(row.document)].split()[span.start :][: span.words]
-        expected.update((row.doc_id, copy, tuple(words)) for copy, words in readings.items())
+        words = texts[tuple(row.document)].split() if row.spans else []
+        for copy, start, count in row.spans:
+            expected[row.doc_id, copy, start, *words[start : start + count]] += 1
     mixed = mix_documents(docs, cyclic_weights([5, 2, 1]), MIX)
     assert mixed.columns == docs.columns
-    found = Counter((row.doc_id, row["copy"], tuple(row.text.split())) for row in mixed.collect())
+    found = Counter((r.doc_id, r["copy"], r.first_word, *r.text.split()) for r in mixed.collect())
     assert found == expected
+    cut = Counter((r.source, r.shard) for r in plan if any(s.words < r.size for s in r.spans))
+    assert 0 < max(cut.values()) <= 2
+
+
+def test_a_run_that_wraps_around_one_document_comes_as_two_rows(spark):
+    docs = documents(spark, [(1, " ".join(map(str, range(1600))), "x")], SCHEMA)
+    runs = mix_documents(docs, named_weights({"x": 1}), Mix(budget=0.99)).collect()
+    numbers = sorted([int(word) for word in row.text.split()] for row in runs)
+    assert [len(numbers), numbers[1][0] - numbers[0][-1] - 1] == [2, 16]
+    assert all(run == list(range(run[0], run[-1] + 1)) for run in numbers)
+
+
+def test_the_report_meets_its_targets_on_a_realistic_corpus(spark, corpus_dir):
+    rows = query(corpus_dir, "SELECT doc_id, text, source FROM documents")
+    (sizes, targets), mix = expected_targets(rows), source_mix(spark, corpus_dir)
+    expected = [(n, size_of(text), sizes[name], float(targets[name])) for n, text, name in rows]
+    assert_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
+    assert mix.where("taken > 2 * size").isEmpty()
+    taken = dict(mix.groupBy("source").sum("taken").collect())
+    assert taken == pytest.approx(targets, abs=2 * Mix.block_words)
 
 
 def test_a_budget_beyond_the_named_sources_takes_them_whole(spark):

@@ -5,11 +5,12 @@
    as it may be repeated, and the others share the rest.
 3. Sainte-Laguë apportionment turns those targets into whole blocks per source, and again into an
    integer quota per shard.
-4. A shard is read as a stream, once per allowed repeat, and cut into blocks. It gives those with
-   the lowest seeded priority, a first reading before any second.
+4. A shard is read as a ring of blocks. It gives its quota from a seeded block on, going round once
+   more for each repeat. Its documents lie in a seeded order, so that is a random choice of them,
+   and at most two are cut.
 
-A shard's choice is one number, the priority of its last block, so blocks are never shuffled. The
-plan is made from word counts alone, and neither a source nor the list of sources must fit a task.
+A shard's choice is two numbers, so blocks are never listed or shuffled and may be small. The plan
+is made from word counts alone, and neither a source nor the list of sources must fit a task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.apportionment import sainte_lague, water_level
-from tillcast.llm.documents import document_key, join_evenly, keyed_rows, whole_text, with_value
+from tillcast.llm.documents import document_key, first_row, join_evenly, keyed_rows, whole_text
 from tillcast.operators.joins import attach, attach_stats
 from tillcast.operators.ranking import number_rows, running_total
 from tillcast.sources.literals import literal_frame
@@ -37,19 +38,17 @@ class Mix:
     """How large a mix is and how finely it is cut.
 
     ``budget`` is a multiple of all words, and no word is taken more than ``max_repeats`` times.
-    Blocks have ``block_words`` words, or fewer if the smallest target that has to be rounded would
-    otherwise get under ``min_blocks`` of them.
+    Targets are rounded to blocks of ``block_words`` words.
     """
 
     budget: float = 1.0
     max_repeats: int = 1
-    block_words: int = 1024
-    min_blocks: int = 200
+    block_words: int = 16
     shard_words: int = 250_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        counts = (self.max_repeats, self.block_words, self.min_blocks, self.shard_words)
+        counts = (self.max_repeats, self.block_words, self.shard_words)
         if self.budget < 0 or min(counts) < 1:
             raise ValueError("a mix needs a budget of 0 or more and positive counts")
 
@@ -90,16 +89,12 @@ def _source_targets(shards: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"), everything)
 
 
-def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
-    """The shards with their source's figures and their ``quota`` of blocks, and a block's words."""
+def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
+    """The shards with their source's figures and their ``quota`` of words, in whole blocks."""
     contested = ~F.col("everything") & (F.col("target") > 0)
     # A sum of doubles would depend on their order, and might round to another number of blocks.
-    exact_sum = F.sum(F.col("target").cast("decimal(28,6)"))
-    smallest, total = targets.where(contested).agg(F.min("target"), exact_sum).first()
-    finest = max(1, int(smallest // mix.min_blocks)) if total else mix.block_words
-    block_words = min(mix.block_words, finest)
-
-    house = F.lit(round((total or 0) / block_words))
+    (total,) = targets.where(contested).agg(F.sum(F.col("target").cast("decimal(28,6)"))).first()
+    house = F.lit(round((total or 0) / mix.block_words))
     claims = targets.where(contested).withColumns({"votes": F.col("target"), "house": house})
     seated = sainte_lague(claims, "source").select(*targets.columns, F.col("seats").alias("house"))
     sources = seated.unionByName(targets.where(~contested), allowMissingColumns=True)
@@ -108,42 +103,32 @@ def _shard_quotas(shards: DataFrame, targets: DataFrame, mix: Mix) -> tuple[Data
     claims = shards.where(contested & (F.col("shard_size") > 0))
     seated = sainte_lague(claims.withColumn("votes", F.col("shard_size")), "shard", ["source"])
     others = shards.where(~contested | (F.col("shard_size") == 0))
-    capacity = _div(F.col("shard_size") * mix.max_repeats + block_words - 1, block_words)
-    quota = F.least(capacity, F.when(~F.col("everything"), F.zeroifnull("seats")))
-    quotas = seated.unionByName(others, allowMissingColumns=True)
-    return quotas.withColumns({"capacity": capacity, "quota": quota}), block_words
-
-
-def _priority(block: Column, block_words: int, mix: Mix) -> Column:
-    """Orders a shard's blocks by the reading in which they end, then by a seeded hash.
-
-    A short last block ends beyond the last reading, so it is taken only after all full ones.
-    """
-    reading = _div((block + 1) * block_words - 1, F.col("shard_size"))
-    span = 2**62 // (mix.max_repeats + 1)
-    draw = F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard", block), F.lit(span))
-    return F.least(reading, F.lit(mix.max_repeats)) * span + draw
+    won = F.when(~F.col("everything"), F.zeroifnull("seats") * mix.block_words)
+    quota = F.least(F.col("shard_size") * mix.max_repeats, won)
+    return seated.unionByName(others, allowMissingColumns=True).withColumn("quota", quota)
 
 
-def _taken_spans(block_words: int, mix: Mix) -> Column:
-    """The parts of a document that lie in its shard's chosen blocks."""
+def _taken_spans(mix: Mix) -> Column:
+    """The unbroken parts of a document that its shard's quota covers, reading by reading."""
+    ring, size = F.greatest("shard_size", F.lit(1)), F.col("size")
+    draw = F.pmod(F.xxhash64(F.lit(mix.seed), "source", "shard"), ring)
+    first_block = draw - draw % mix.block_words
+    # Seen from the document's first word, a reading starts here and, if it wraps, a ring earlier.
+    start = first_block - (F.col("preceding") - F.col("shard_start"))
 
     def in_reading(copy: Column) -> Column:
-        begin = copy * F.col("shard_size") + F.col("preceding") - F.col("shard_start")
-        end = begin + F.col("size")
+        length = F.col("quota") - copy * ring
 
-        def overlap(block: Column) -> Column:
-            first = F.greatest(block * block_words, begin)
-            words = F.least((block + 1) * block_words, end) - first
-            start = (first - begin).alias("start")
-            return F.struct(copy.alias("copy"), start, words.alias("words"))
+        def span(first: Column, after: Column) -> Column:
+            begin = F.greatest(first, F.lit(0).cast("long"))
+            words = F.least(after, size) - begin
+            return F.struct(copy.alias("copy"), begin.alias("start"), words.alias("words"))
 
-        touched = F.sequence(_div(begin, block_words), _div(end - 1, block_words))
-        chosen = F.filter(touched, lambda b: _priority(b, block_words, mix) <= F.col("cutoff"))
-        return F.transform(chosen, overlap)
+        parts = [span(first, first + length) for first in (start - ring, start)]
+        return F.when(length >= ring, F.array(span(F.lit(0), size))).otherwise(F.array(*parts))
 
     spans = F.flatten(F.transform(F.lit(list(range(mix.max_repeats))), in_reading))
-    return F.when(F.col("size") > 0, spans).otherwise(F.array())
+    return F.filter(spans, lambda span: span["words"] > 0)
 
 
 def _taken() -> Column:
@@ -175,16 +160,12 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
         )
     )
 
-    quotas, block_words = _shard_quotas(shards, _source_targets(shards, weights, mix), mix)
-    blocks = F.sequence(F.lit(0).cast("long"), F.col("capacity") - 1)
-    priorities = F.sort_array(F.transform(blocks, lambda b: _priority(b, block_words, mix)))
-    cutoff = F.when(F.col("quota") > 0, F.get(priorities, (F.col("quota") - 1).cast("int")))
-    figures = (*shards.columns, "source_size", "target")
-    choices = staged(quotas.select(*figures, cutoff.alias("cutoff")))
+    quotas = _shard_quotas(shards, _source_targets(shards, weights, mix), mix)
+    choices = staged(quotas.select(*shards.columns, "source_size", "target", "quota"))
 
     return (
         attach_stats(placed, choices, ["source", "shard"])
-        .withColumn("spans", _taken_spans(block_words, mix))
+        .withColumn("spans", _taken_spans(mix))
         .select(
             *("document", "document.doc_id", "source", "shard", "size", "source_size", "target"),
             _taken().alias("taken"),
@@ -194,31 +175,22 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: one row for each reading in which ``plan_mix`` takes words of a row.
+    """The mixed corpus: one row for each unbroken run of words that ``plan_mix`` takes.
 
-    ``text`` is unchanged if all its words are taken, and otherwise holds the taken ones, each with
-    the white space after it. ``copy`` numbers the reading and replaces a column of that name. A
-    document that several sources hold is taken from each under that source's name.
+    ``text`` is unchanged if all its words are taken. Otherwise it holds the run, each word with the
+    white space after it, so no row joins words that were not neighbours. ``copy`` numbers the
+    reading and ``first_word`` is the run's place in its document; both replace columns of those
+    names. A document that several sources hold is taken from each under that source's name, with
+    the other columns of its ``first_row`` there.
     """
-    plan = plan_mix(docs, weights, mix)
     holding = F.struct("document", "source").alias("holding")
-    readings = plan.withColumn("copy", F.explode(F.array_distinct("spans.copy"))).select(
-        holding,
-        "size",
-        "copy",
-        F.filter("spans", lambda span: span["copy"] == F.col("copy")).alias("spans"),
-    )
-
-    def excerpt(words: Column) -> Column:
-        parts = F.transform(
-            "spans", lambda s: F.slice(words, (s["start"] + 1).cast("int"), s["words"].cast("int"))
-        )
-        return F.array_join(F.flatten(parts), "")
-
+    runs = plan_mix(docs, weights, mix).select(holding, "size", F.inline("spans"))
     words = F.regexp_extract_all("row.text", F.lit(rf"{_WORD}\s*"), 0)
-    is_whole = _taken() == F.col("size")
-    text = F.when(is_whole, F.col("row.text")).otherwise(with_value(words, excerpt))
-    row = F.col("row").withField("text", text).withField("copy", F.col("copy"))
+    run = F.slice(words, (F.col("start") + 1).cast("int"), F.col("words").cast("int"))
+    is_whole = F.col("words") == F.col("size")
+    text = F.when(is_whole, F.col("row.text")).otherwise(F.array_join(run, ""))
+    row = F.col("row").withField("text", text)
+    row = row.withField("copy", F.col("copy")).withField("first_word", F.col("start"))
     sourced = keyed_rows(docs).withColumn("source", F.col("row.source").cast("string"))
-    rows = sourced.select(holding, "row").dropDuplicates(["holding"])
-    return join_evenly(staged(readings), rows, "holding").select(row.alias("row")).select("row.*")
+    rows = sourced.select(holding, "row").groupBy("holding").agg(first_row(docs))
+    return join_evenly(staged(runs), rows, "holding").select(row.alias("row")).select("row.*")
