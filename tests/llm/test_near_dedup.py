@@ -9,12 +9,22 @@ import pytest
 import regex
 
 from tests.comparison import assert_rows, query
-from tests.llm.corpus import ODD_ROWS, assert_keeps, chain, documents, edited, family, merged, prose
-from tillcast.llm import near_dedup
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_keeps,
+    chain,
+    documents,
+    edited,
+    family,
+    merged,
+    prose,
+    templated,
+)
+from tillcast.llm import linking
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillcast.llm.queries import near_duplicates
-from tillcast.llm.weighted_minhash import WeightedSampler, collision_probability, weighted_jaccard
+from tillcast.llm.weighted_minhash import WeightedSampler, collision_probability
 
 
 def shingles_of(text):
@@ -22,6 +32,11 @@ def shingles_of(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)) if words)
 
 
+def weighted_jaccard(*vectors):
+    one, other = (Counter(dict(zip(*vector))) for vector in vectors)
+    return (one & other).total() / (one | other).total()
+
+
 def brute_force(rows):
     """``doc_id``, ``class_id``, ``class_size`` and ``kept`` of each row."""
     counts = {text: shingles_of(text) for text in {text or "" for _, text in rows}}
@@ -60,7 +75,7 @@ ROWS = [*ODD_ROWS, *enumerate(TEXTS)]
 
 def test_classes_agree_with_comparing_all_pairs(spark, configure, many_partitions, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(near_dedup, "_TILE_NODES", 4)
+    monkeypatch.setattr(linking, "SLICE_NODES", 16)
     assert_rows(near_duplicate_classes(documents(spark, ROWS)), brute_force(ROWS))
 
 
@@ -69,6 +84,16 @@ def test_no_link_inside_a_bucket_is_lost_to_a_poor_pivot(spark, monkeypatch):
     assert_rows(near_duplicate_classes(documents(spark, ROWS)), brute_force(ROWS))
 
 
+def test_templated_pages_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    rows, sent, links = list(enumerate(templated(300, words=160, slots=8))), [], linking._links
+    monkeypatch.setattr(linking, "SLICE_NODES", 128)
+    monkeypatch.setattr(linking, "_links", lambda *a: sent.append(a[0].count()) or links(*a))
+    expected = list(brute_force(rows))
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert 1 < len({row[1] for row in expected}) < len(rows)
+    assert sum(sent) < 20 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, *enumerate(chain(4) * 2)]
     kept = {row for row, (*_, is_kept) in zip(rows, brute_force(rows)) if is_kept}
@@ -88,7 +113,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(features
     others = [(hashes[::-1], weights[::-1]), (hashes, 2 * weights), (hashes[1:], weights[:-1])]
     for other in others:
         agreed = sampler.sample(hashes, weights) == sampler.sample(*map(np.copy, other))
-        assert agreed.mean() == pytest.approx(weighted_jaccard(hashes, weights, *other), abs=0.03)
+        assert agreed.mean() == pytest.approx(weighted_jaccard((hashes, weights), other), abs=0.03)
 
 
 def test_the_default_bands_hardly_ever_miss_the_threshold():

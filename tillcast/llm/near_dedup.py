@@ -2,11 +2,12 @@
 
 1. Identical texts collapse into one node, and each node becomes a TF-IDF vector.
 2. Consistent weighted samples of the vectors are banded. Nodes that agree on a band share a bucket.
-3. Each node is compared with its buckets' pivots only, by exact weighted Jaccard similarity. That
-   links a group of any size with about one comparison per member.
-4. Where a bucket still spans several classes, its remaining pairs across classes are compared too,
-   unless their weights alone rule out a match. So the classes are those that comparing all pairs
-   of every bucket would give, and no bucket is capped or gathered in one task.
+3. The nodes of a bucket are compared by exact weighted Jaccard similarity, unless their weights
+   alone rule out a match or they are known to be in one class.
+
+The comparing is done in the tiles of ``linking``, which get each vector once and work on all their
+pairs as matrices. The classes are those that comparing all pairs of every bucket would give, but
+no pair becomes a row, and no bucket is capped or gathered in one task.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import connected_components, relabel
+from tillcast.llm.components import relabel
 from tillcast.llm.documents import document_key, join_evenly, keep_once, valid_text
+from tillcast.llm.linking import Tile, linked_components, neighbourhoods
+from tillcast.llm.overlaps import WeightedSets, overlaps
 from tillcast.llm.shingle_vectors import shingle_vectors
-from tillcast.llm.weighted_minhash import WeightedSampler, weighted_jaccard
-from tillcast.skew import HotKeys
+from tillcast.llm.weighted_minhash import WeightedSampler
 from tillcast.sources.scratch import staged
 
-# A task pairs about this many nodes of a bucket with as many others.
-_TILE_NODES = 200
-# The weights of the nodes in one cell of a bucket differ by less than this factor.
-_CELL_RATIO = 1.05
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,119 +45,48 @@ class Similarity:
         """The threshold less a margin for rounding, so that a pair exactly at it counts."""
         return self.threshold - 1e-9
 
+    def verify(self, tile: Tile, pairs: np.ndarray) -> np.ndarray:
+        """Those of a tile's open pairs that share a band and are similar enough."""
+        bands = WeightedSets.of(tile.nodes["bands"])
+        pairs = pairs & (overlaps(bands.take(tile.left), bands.take(tile.right)) > 0)
+        if not pairs.any():
+            return pairs
+        vectors = WeightedSets.of(*tile.nodes["vector"].flatten())
+        smaller = overlaps(vectors.take(tile.left), vectors.take(tile.right))
+        larger = np.add(*tile.across(vectors.sizes())) - smaller
+        return pairs & (smaller >= self.lowest * larger)
 
-def _weighted_sets(vectors: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for features, weights in zip(vectors.field("features"), vectors.field("weights")):
-        yield features.values.to_numpy(), weights.values.to_numpy()
-
-
-def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per shared ``band`` and member, with the bucket's ``pivot`` and ``size``.
-
-    The pivot is the member with the least weight of its own: the likeliest original.
-    """
 
+def _with_bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler(similarity.bands * similarity.rows, similarity.seed)
         for batch in batches:
-            sets = _weighted_sets(batch["vector"])
-            bands = [sampler.bands(*weighted_set, similarity.rows) for weighted_set in sets]
-            column = pa.array(bands, pa.list_(pa.int64()))
-            yield batch.drop_columns("vector").append_column("bands", column)
-
-    signed = vectors.mapInArrow(sign, "node long, shared double, private double, bands array<long>")
-    members = staged(signed).select(F.explode("bands").alias("band"), "node", "shared", "private")
-    pivot = F.min(F.struct(F.col("private") / F.col("shared"), "node"))["node"]
-    buckets = members.groupBy("band").agg(pivot.alias("pivot"), F.count("*").alias("size"))
-    return staged(join_evenly(members, buckets.where(F.col("size") > 1), "band"))
-
-
-def _verified(pairs: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the stored pairs of nodes ``a`` and ``b`` that are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = zip(_weighted_sets(batch["vector_a"]), _weighted_sets(batch["vector_b"]))
-            near = [weighted_jaccard(*a, *b) >= similarity.lowest for a, b in sets]
-            yield batch.select(["a", "b"]).filter(np.array(near, bool))
+            bands = [
+                sampler.bands(*(part.values.to_numpy() for part in vector), similarity.rows)
+                for vector in zip(*batch["vector"].flatten())
+            ]
+            yield batch.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
-    hot_keys = HotKeys(pairs, ["a", "b"], sample_step=1)
-    for end in ("a", "b"):
-        lookup = vectors.select(F.col("node").alias(end), F.col("vector").alias(f"vector_{end}"))
-        pairs = hot_keys.join(pairs, lookup, [end])
-    return pairs.mapInArrow(verify, "a long, b long")
+    return vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, bands array<long>")
 
 
-def _weight_range(low: Column, high: Column, private: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), private.alias("private"))
+def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``component`` of the texts that are near another.
 
-
-def _may_match(one: Column, other: Column, similarity: Similarity) -> Column:
-    """Whether nodes with shared weights from ``low`` to ``high`` could match at the very best.
-
-    Their overlap is at most the smaller shared weight, and private weight never overlaps.
-    """
-    overlap = F.least(one["high"], other["high"])
-    union = F.greatest(one["low"], other["low"], overlap) + one["private"] + other["private"]
-    return overlap >= similarity.lowest * union
-
-
-def _split_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members but the pivot of buckets that span classes, each with its class and ``cell``.
-
-    A cell holds members of about equal weights, all in the pivot's class or all outside it.
+    Private weight never overlaps, so a node's shared weight bounds the nodes that it can match.
     """
-    larger = buckets.where(F.col("size") > 2).withColumn("component", F.col("node"))
-    members = staged(relabel(larger, labels, "component"))
-    is_pivot = F.col("node") == F.col("pivot")
-    spanning = members.groupBy("band").agg(
-        F.max(F.when(is_pivot, F.col("component"))).alias("home"),
-        (F.min("component") < F.max("component")).alias("spans"),
-    )
-    cell = F.struct(
-        (F.col("component") != F.col("home")).alias("outside"),
-        *[F.floor(F.log(_CELL_RATIO, 1 + F.col(c))).alias(c) for c in ("shared", "private")],
-    )
-    weights = _weight_range(F.col("shared"), F.col("shared"), F.col("private"))
-    split = join_evenly(members.where(~is_pivot), spanning.where("spans"), "band")
-    return split.select("band", cell.alias("cell"), "node", "component", weights.alias("weights"))
-
-
-def _cell_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The cells ``a`` and ``b`` of a bucket between which a new link may lie."""
-    tiles = F.ceil(F.count("*") / _TILE_NODES)
-    weights = _weight_range(F.min("weights.low"), F.max("weights.high"), F.min("weights.private"))
-    cells = members.groupBy("band", "cell").agg(tiles.alias("tiles"), weights.alias("weights"))
-    a, b = (cells.select("band", F.struct("cell", "tiles", "weights").alias(end)) for end in "ab")
-    once = F.col("a.cell.outside") & (F.col("a.cell") >= F.col("b.cell"))
-    possible = _may_match(F.col("a.weights"), F.col("b.weights"), similarity)
-    return a.join(b, "band").where(once & possible)
-
-
-def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs across classes that may still match. A grid of tiles spreads large cells."""
-    cell_pairs = staged(_cell_pairs(members, similarity))
-
-    def in_tiles(end: str, other: str) -> DataFrame:
-        paired = cell_pairs.withColumn("cell", F.col(f"{end}.cell"))
-        return join_evenly(members, paired, "band", "cell").select(
-            "band",
-            F.col("a.cell").alias("cell_a"),
-            F.col("b.cell").alias("cell_b"),
-            F.pmod(F.xxhash64("node"), F.col(f"{end}.tiles")).alias(f"tile_{end}"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}.tiles") - 1)).alias(f"tile_{other}"),
-            F.struct("node", "component", "weights").alias(end),
-        )
-
-    tile = ["band", "cell_a", "cell_b", "tile_a", "tile_b"]
-    return (
-        in_tiles("a", "b")
-        .join(in_tiles("b", "a"), tile)
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(_may_match(F.col("a.weights"), F.col("b.weights"), similarity))
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        .distinct()
+    signed = _with_bands(vectors, similarity).withColumn("features", F.size("vector.features"))
+    signed, size = staged(signed), F.col("shared") + F.col("private")
+    entries = signed.select(
+        F.explode("bands").alias("bucket"),
+        "node",
+        size.alias("size"),
+        (F.col("shared") * (1 + 1 / similarity.lowest) - size).alias("room"),
+        F.lit(1).alias("members"),
+        (F.col("private") / size).alias("oddness"),
     )
+    contents = signed.select("node", "features", "vector", "bands")
+    return linked_components(neighbourhoods(entries), contents, similarity.verify)
 
 
 def _digest() -> Column:
@@ -178,17 +104,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         .withColumns({"size": F.octet_length("text"), "fingerprint": F.xxhash64("digest")})
     )
     vectors = staged(shingle_vectors(texts, similarity.shingle_words, similarity.lowest))
-    buckets = _buckets(vectors, similarity)
-
-    spokes = buckets.select(F.col("node").alias("a"), F.col("pivot").alias("b")).where("a != b")
-    labels = connected_components(_verified(staged(spokes.distinct()), vectors, similarity))
     nodes = texts.select("digest", "best", "rows", F.col("node").alias("component"))
-    nodes = staged(relabel(nodes, labels, "component"))
-
-    open_pairs = staged(_open_pairs(staged(_split_buckets(buckets, labels)), similarity))
-    if not open_pairs.isEmpty():
-        links = relabel(staged(_verified(open_pairs, vectors, similarity)), labels, "a", "b")
-        nodes = staged(relabel(nodes, connected_components(links), "component"))
+    nodes = staged(relabel(nodes, _labels(vectors, similarity), "component"))
 
     best, size = F.min("best")["document"].alias("document"), F.sum("rows").alias("class_size")
     return nodes.select("digest", "component"), staged(nodes.groupBy("component").agg(best, size))

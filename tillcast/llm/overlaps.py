@@ -16,7 +16,7 @@ _STEP = 1 << 20
 
 @dataclass(frozen=True)
 class WeightedSets:
-    """``count`` sets, as the ``owner``, ``feature`` number and positive ``weight`` of each entry."""
+    """``count`` sets, as each entry's ``owner``, ``feature`` number and positive ``weight``."""
 
     owner: np.ndarray
     feature: np.ndarray
@@ -24,7 +24,9 @@ class WeightedSets:
     count: int
 
     @classmethod
-    def of(cls, features: pa.ChunkedArray, weights: pa.ChunkedArray | None = None) -> "WeightedSets":
+    def of(
+        cls, features: pa.ChunkedArray, weights: pa.ChunkedArray | None = None
+    ) -> "WeightedSets":
         """From a column of lists, and one of their weights unless all are 1."""
         owner, _ = unroll(pc.list_value_length(features).to_numpy())
         weight = np.ones(len(owner)) if weights is None else pc.list_flatten(weights).to_numpy()

@@ -1,4 +1,4 @@
-"""Improved consistent weighted sampling (Ioffe, 2010), and the similarity that it estimates.
+"""Improved consistent weighted sampling (Ioffe, 2010).
 
 A weighted set is an array of distinct, well-mixed 64-bit feature hashes and one of positive
 weights. Two sets agree on a sample with a probability equal to their weighted Jaccard similarity.
@@ -11,15 +11,6 @@ from tillcast.llm.arrays import scramble
 _FEATURES_PER_STEP = 128
 
 
-def weighted_jaccard(
-    features: np.ndarray, weights: np.ndarray, other_features: np.ndarray, other_weights: np.ndarray
-) -> float:
-    """The summed smaller weight of each feature over the summed larger one."""
-    _, here, there = np.intersect1d(features, other_features, True, return_indices=True)
-    overlap = np.minimum(weights[here], other_weights[there]).sum()
-    return overlap / (weights.sum() + other_weights.sum() - overlap)
-
-
 def collision_probability(similarity: float, bands: int, rows: int) -> float:
     """The chance that two sets agree on all ``rows`` samples of at least one band."""
     return 1 - (1 - similarity**rows) ** bands
