@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import prose
+from tillcast.llm.decontamination import drop_contaminated, remove_contaminated_spans
 from tillcast.llm.documents import document_key, keep_once, with_findings
+from tillcast.llm.substring_dedup import remove_repeats
 
 
 def test_texts_without_ids_are_all_told_apart(spark):
@@ -26,3 +29,18 @@ def test_repeats_of_one_row_get_their_findings_in_many_tasks(spark, configure):
     loads = [task[1] for task in found.groupBy(F.spark_partition_id()).sum("finding").collect()]
     assert sum(loads) == 30_000
     assert max(loads) < 4_000
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "operator", [drop_contaminated, remove_contaminated_spans, lambda docs, _: remove_repeats(docs)]
+)
+def test_a_flood_of_one_row_passes_through_many_tasks_with_its_text(spark, configure, operator):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    passage = prose(60, "passage")
+    ids = spark.range(0, 6000, 1, 24).selectExpr("if(id % 3 > 0, id, null) AS doc_id")
+    text = F.when(F.col("doc_id") < 9, passage).otherwise("short")
+    docs = ids.withColumns({"text": text, "tags": F.create_map(F.lit("a"), F.lit(1))})
+    result = operator(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) > 5990 and max(tasks.value_counts().field("counts").to_pylist()) < 1000

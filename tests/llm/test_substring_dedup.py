@@ -1,6 +1,7 @@
 """Merged transforms against sorted suffixes, and removed spans against counting every window."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import accumulate, groupby, takewhile
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tillcast.llm import bwt
-from tillcast.llm.queries import read_table
+from tillcast.llm.queries import repeated_passages
 from tillcast.llm.substring_dedup import remove_repeats, repeated_spans
 
 STRINGS = st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=4)
@@ -108,9 +109,14 @@ def test_a_repeated_row_under_crowded_anchors_still_repeats(spark):
     assert_matches_brute_force(result, rows, 40)
 
 
-def test_a_realistic_corpus(spark, corpus_dir):
-    result = remove_repeats(read_table(spark, corpus_dir, "documents"))
-    assert_matches_brute_force(result, query(corpus_dir, "SELECT doc_id, text FROM documents"), 200)
+def test_the_report_on_a_realistic_corpus(spark, corpus_dir):
+    rows = query(corpus_dir, "SELECT doc_id, encode(coalesce(text, '')) FROM documents")
+    results = brute_force([text for _, text in rows], 200)
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for (doc_id, _), (size, spans, kept) in zip(rows, results, strict=True)
+    ]
+    assert_rows(repeated_passages(spark, corpus_dir), expected)
 
 
 def test_a_window_needs_a_length(spark):

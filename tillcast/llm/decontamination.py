@@ -52,7 +52,11 @@ def _benchmark_ngrams(benchmark: DataFrame, window_words: int) -> DataFrame:
     item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
     length = F.least(F.size("words"), F.lit(window_words))
     windows = _windows(benchmark.select(item, _words()), "item", F.array(length))
-    return windows.select("ngram", "item").distinct()
+    return windows.groupBy("ngram").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _sorted_union(arrays: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
 
 def _verified_hits(
@@ -74,8 +78,8 @@ def _verified_hits(
         join_evenly(candidates, ngrams, "ngram")
         .groupBy("document")
         .agg(
-            F.sort_array(F.collect_set("item")).alias("items"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(positions)))).alias("hit_words"),
+            _sorted_union(F.col("items")).alias("items"),
+            _sorted_union(positions).alias("hit_words"),
         )
     )
 
@@ -110,7 +114,7 @@ def drop_contaminated(
     """The rows in which ``find_contamination`` finds nothing, repeated ones included."""
     hits = _verified_hits(docs, benchmark, window_words, MAX_BROADCAST_HASHES)
     contaminated = staged(hits.select("document"))
-    return keyed_rows(docs).join(contaminated, "document", "left_anti").select("row.*")
+    return join_evenly(keyed_rows(docs), contaminated, "document", how="left_anti").select("row.*")
 
 
 def remove_contaminated_spans(
@@ -129,5 +133,5 @@ def remove_contaminated_spans(
         F.array_join(F.transform(kept, lambda position: F.get("pieces", position)), ""),
     )
     row = F.col("row").withField("text", F.when(is_hit, cleaned).otherwise(text))
-    joined = keyed_rows(docs).join(hits, "document", "left").withColumn("pieces", pieces)
-    return joined.select(row.alias("row")).select("row.*")
+    joined = join_evenly(keyed_rows(docs), hits, "document", how="left")
+    return joined.withColumn("pieces", pieces).select(row.alias("row")).select("row.*")

@@ -251,5 +251,6 @@ def remove_repeats(
 
     n_bytes, spans = F.length("bytes").cast("long"), F.coalesce("spans", F.array())
     kept = with_value(F.col("bytes"), between_spans).alias("kept")
-    rows = texts.join(removed, "document", "left").withColumns({"n_bytes": n_bytes, "spans": spans})
+    joined = join_evenly(texts, removed, "document", how="left")
+    rows = joined.withColumns({"n_bytes": n_bytes, "spans": spans})
     return rows.select("document.doc_id", "n_bytes", "spans", kept)
