@@ -3,13 +3,15 @@
 import os
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents
+from tillcast.llm.queries import paragraph_token_counts
 from tillcast.llm.token_counts import allocate, count_field_tokens, count_paragraph_tokens
 
 RULES = {"first": min, "last": max, "largest": lambda shares: max(shares, key=shares.get)}
@@ -75,3 +77,18 @@ def test_endless_white_space_is_counted_too(spark):
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(ValueError, match="rule must be"):
         count_paragraph_tokens(documents(spark, []), rule="halves")
+
+
+def test_the_report_on_a_realistic_corpus(spark, tokenizer, corpus_dir):
+    expected = []
+    for doc_id, text in query(corpus_dir, "SELECT doc_id, coalesce(text, '') FROM documents"):
+        paragraphs = re.findall(r"[^\n]+\n*|\n+", text)
+        tokens, crossing, _, shares = brute_force(tokenizer, paragraphs, "", "largest")
+        expected.append((doc_id, tokens, crossing, list(accumulate(map(len, paragraphs))), shares))
+    assert_rows(paragraph_token_counts(spark, corpus_dir), expected)
+
+
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        count_paragraph_tokens(documents(spark, [(1, "text")]))

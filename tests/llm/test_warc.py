@@ -8,10 +8,12 @@ import re
 import pytest
 from pyspark.errors import PythonException
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import documents, prose
 from tests.stops import Stopped
+from tillcast.llm.queries import warc_round_trip
 from tillcast.llm.warc import Layout, read_manifest, read_warc, write_warc
+from tillcast.llm.warc_records import DamagedArchiveError, check_payload, labelled_digest
 from tillcast.sources import filesystem
 
 SCHEMA = "page_id long, url string, html string"
@@ -116,3 +118,20 @@ def test_pages_under_one_id_spread_over_the_shards(spark, tmp_path, page_id):
     assert sum(sizes) == 2000 and max(sizes) < 400
     kinds = read_warc(spark, tmp_path).groupBy("record_type").count()
     assert dict(kinds.collect()) == {"response": 2, "revisit": 1998}
+
+
+def test_the_report_on_realistic_pages(spark, corpus_dir):
+    pages = """SELECT page_id, encode(coalesce(html, '')) AS payload,
+        nullif(max(page_id) OVER (PARTITION BY payload), page_id) FROM pages"""
+    expected = []
+    for page_id, payload, response in query(corpus_dir, pages):
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = "response" if response is None else "revisit"
+        expected.append((page_id, len(payload), digest, kind, response))
+    assert_rows(warc_round_trip(spark, corpus_dir).drop("file"), expected)
+
+
+@pytest.mark.parametrize(("length", "digested"), [(5, b"page"), (4, b"other")])
+def test_headers_that_misstate_their_payload_are_noticed(length, digested):
+    with pytest.raises(DamagedArchiveError):
+        check_payload(b"page", length, labelled_digest(digested))

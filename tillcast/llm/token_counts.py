@@ -121,6 +121,8 @@ def _count_slice(part: pa.RecordBatch, tokenizer: _Tokenizer, rule: Rule) -> pa.
 def _count(laid_out: DataFrame, vocabulary: str | None, rule: Rule, pattern: str) -> DataFrame:
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}")
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Pass a vocabulary, or set TOKENIZER_DIR to find {DEFAULT_VOCABULARY}")
     spark = laid_out.sparkSession
     path = vocabulary or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
     lines = filesystem.read_text(spark, path)
@@ -147,7 +149,8 @@ def count_paragraph_tokens(
 
     ``vocabulary`` is the path of a rank file, by default one in the folder ``TOKENIZER_DIR``.
     Strings that look like special tokens are ordinary text. A null or empty text has no tokens and
-    no sections.
+    no sections. A run of over 500,000 white space characters is encoded in parts, which may add a
+    token at each cut.
 
     Returns ``doc_id``, ``n_tokens``, ``n_crossing`` (tokens that overlap several sections),
     ``n_outside`` (tokens that overlap none) and ``sections``: structs of ``name`` (here a number

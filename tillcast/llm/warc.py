@@ -245,14 +245,18 @@ def _read_file(uri: str, entry: dict) -> Iterator[dict]:
             message.readline()
             http = records.read_fields(message)
             page_id, refers_to = fields.get("WARC-Page-ID"), fields.get("WARC-Refers-To-Page-ID")
+            payload = message.read() if fields["WARC-Type"] == "response" else None
+            length, digest = int(http["Content-Length"]), fields["WARC-Payload-Digest"]
+            if payload is not None:
+                records.check_payload(payload, length, digest)
             found += 1
             yield {
                 "page_id": page_id and int(page_id),
                 "url": fields["WARC-Target-URI"],
                 "record_type": fields["WARC-Type"],
-                "payload": message.read() if fields["WARC-Type"] == "response" else None,
-                "payload_bytes": int(http["Content-Length"]),
-                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                "payload": payload,
+                "payload_bytes": length,
+                "payload_digest": digest.removeprefix("sha1:"),
                 "refers_to": refers_to and int(refers_to),
                 "file": entry["file"],
             }
@@ -265,7 +269,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of an archive from ``write_warc``, with the columns of ``RECORD_SCHEMA``.
 
     A revisit has a null ``payload``, but the length and digest of the full one. Files are streamed,
-    and reading fails if a block's digest or a file's number of records is wrong.
+    and reading fails if a digest, a payload's length or a file's number of records is wrong.
     """
     uri, schema = filesystem.qualified(spark, folder), StructType.fromDDL(RECORD_SCHEMA)
 

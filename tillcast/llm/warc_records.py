@@ -22,6 +22,12 @@ def labelled_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def check_payload(payload: bytes, length: int, digest: str) -> None:
+    """Fail unless a payload has the length and the digest that its headers claim."""
+    if (len(payload), labelled_digest(payload)) != (length, digest):
+        raise DamagedArchiveError(f"A payload is not the {length} bytes with the digest {digest}")
+
+
 def record_id(*identity: object) -> str:
     """A record id that depends only on what identifies the record."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
