@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables that
 holds ``labels`` and ``benchmark``. All but the last return their input's columns. Nulls, empty
-texts, repeated rows and empty tables are treated as each stage's operator describes.
+texts, repeated rows and empty tables are treated as each stage's operator describes. Of rows with
+the same id and text, the two deduplications keep the one whose other columns sort first.
 """
 
 import argparse
@@ -41,7 +42,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's share of the mix, with one row per ``copy`` of a document."""
+    """Take each source's share of the mix, with one row per unbroken run of a document's words.
+
+    Sets ``copy``, ``first_word`` and ``n_chars``, in place of any input columns of those names.
+    """
     return mix_documents(docs, SOURCE_WEIGHTS, TRAINING_MIX).withColumn(
         "n_chars", F.length("text").cast("long")
     )
