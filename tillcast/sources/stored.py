@@ -79,7 +79,7 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The files and partitions that later writes have replaced."""
-        writes = filesystem.find(self.spark, self._beside("_superseded"))
+        writes = filesystem.find(self.spark, self._archive())
         return [old.path for w in writes for old in filesystem.find(self.spark, w.path, _DATA)]
 
     def replace(
@@ -94,7 +94,7 @@ class StoredTable:
         marker = _Marker(df.schema.jsonValue(), date_column, partition, dict(notes or {}))
         draft = self._draft(df, marker)
         if filesystem.exists(self.spark, self.path):
-            filesystem.publish(self.spark, self.path, self._beside("_superseded", uuid4().hex))
+            filesystem.publish(self.spark, self.path, self._archive(uuid4().hex))
         filesystem.publish(self.spark, draft, self.path)
         return self
 
@@ -106,9 +106,12 @@ class StoredTable:
         if not self.exists() and filesystem.find(self.spark, self.path, "[!_.]*"):
             raise FileExistsError(f"{self.path} holds data that another program wrote")
 
-    def _beside(self, kind: str, *names: str) -> str:
-        parent, _, name = filesystem.qualified(self.spark, self.path).rpartition("/")
-        return child(parent, kind, name, *names)
+    def _parent_and_name(self) -> list[str]:
+        return filesystem.qualified(self.spark, self.path).rsplit("/", 1)
+
+    def _archive(self, *names: str) -> str:
+        parent, name = self._parent_and_name()
+        return child(parent, "_superseded", name, *names)
 
     def _marker(self, folder: str) -> _Marker:
         if not filesystem.exists(self.spark, child(folder, _MARKER)):
@@ -123,7 +126,8 @@ class StoredTable:
         return (rows if partitions is None else rows.where(partitions)).drop(marker.partition)
 
     def _draft(self, df: DataFrame, marker: _Marker) -> str:
-        draft, partition = self._beside("_drafts", uuid4().hex), marker.partition
+        (parent, _), partition = self._parent_and_name(), marker.partition
+        draft = child(parent, f"_draft-{uuid4().hex}")
         if partition:
             # Rebalancing gives a small period one file and spreads a large one over many tasks.
             df = df.withColumn(partition, marker.period_of(marker.date_column))
@@ -199,7 +203,7 @@ class MergedTable(StoredTable):
             return
         old = {entry.name for entry in filesystem.find(spark, self.path, _DATA)}
         new = {entry.name for entry in filesystem.find(spark, pending, _DATA)}
-        archive = self._beside("_superseded", uuid4().hex)
+        archive = self._archive(uuid4().hex)
         filesystem.move_entries(spark, self.path, archive, old & new)
         filesystem.move_entries(spark, pending, self.path, new)
         self._marker(pending).put_into(spark, self.path)
