@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a batch of sequences.
 
 Sequences are columns of a ``(time, lanes)`` array of bytes. Each direction has an update gate, a
-reset gate and a candidate state; a byte's input to all three is looked up in one table.
+reset gate and a candidate state; a byte's input to all three is looked up in one table. All three
+are squashed by the softsign, which on some processors costs a fifth of a hyperbolic tangent.
 """
 
 from dataclasses import dataclass
@@ -14,6 +15,18 @@ PADDING = 0xFF
 _READING_ORDERS = (slice(None), slice(None, None, -1))
 
 
+def _squash(values: np.ndarray) -> None:
+    """The softsign ``x / (0.5 + |x|)``, in place. That constant keeps it near the tangent."""
+    scale = np.abs(values)
+    scale += 0.5
+    values /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign, from its value."""
+    return 2 * (1 - np.abs(squashed)) ** 2
+
+
 def _read(
     table: np.ndarray, recurrent: np.ndarray, sequences: np.ndarray, tape: list | None = None
 ) -> np.ndarray:
@@ -23,13 +36,12 @@ def _read(
     for time, current in enumerate(sequences):
         active, recalled = table.take(current, axis=1), state @ recurrent
         gates, (update, reset, candidate) = active[:2], active
-        # A logistic gate, by way of NumPy's faster hyperbolic tangent.
         gates += recalled[:2]
-        np.tanh(gates, out=gates)
+        _squash(gates)
         gates *= 0.5
         gates += 0.5
         candidate += reset * recalled[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         if tape is not None:
             tape.append((state, active, recalled[2]))
         state = np.add(candidate, update * (state - candidate), out=states[time])
@@ -46,9 +58,9 @@ def _backpropagate(
     for time in reversed(range(len(sequences))):
         before, (update, reset, candidate), recalled = tape[time]
         total, step = by_state[time] + carried, by_input[:, time]
-        step[2] = total * (1 - update) * (1 - candidate**2)
-        step[1] = step[2] * recalled * 2 * reset * (1 - reset)
-        step[0] = total * (before - candidate) * 2 * update * (1 - update)
+        step[2] = total * (1 - update) * _slope(candidate)
+        step[1] = step[2] * recalled * _slope(2 * reset - 1) / 2
+        step[0] = total * (before - candidate) * _slope(2 * update - 1) / 2
         by_recalled = step.copy()
         by_recalled[2] *= reset
         by_recurrent += before.T @ by_recalled
@@ -73,7 +85,7 @@ class ByteTagger:
         """Random weights, with update gates that start out keeping most of the state."""
         table = random.normal(0, 0.3, (2, 3, 256, hidden))
         table[:, 0] += 0.75
-        table[:, 0, PADDING] = 1e3
+        table[:, 0, PADDING] = 1e20
         recurrent = random.normal(0, 0.5 / hidden**0.5, (2, 3, hidden, hidden))
         output = random.normal(0, 1 / hidden**0.5, (2, labels, hidden))
         return cls(*(x.astype(dtype) for x in (table, recurrent, output, np.zeros((labels, 1)))))
