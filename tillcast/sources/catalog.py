@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.concurrency import for_each
 from tillcast.functions.columns import filled
 from tillcast.skew import HotKeys, partition_if_even
-from tillcast.sources import csv_files, filesystem
+from tillcast.sources import csv_files, filesystem, parquet_files
 from tillcast.sources.schemas import (
     BUSINESS_TABLES,
     FREE_TEXT_TABLES,
@@ -29,17 +29,6 @@ def require_columns(source: str, present: Iterable[str], needed: Iterable[str])
         raise MissingInputError(f"{source} lacks {', '.join(missing)}")
 
 
-def _stored_columns(rows: DataFrame) -> list[str]:
-    """The columns in the footer of a Parquet table's first file, read without starting a job."""
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    if not files:
-        return rows.columns
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
-
-
 def _without_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.key_rule is KeyRule.UNIQUE:
         return rows
@@ -76,7 +65,7 @@ class Catalog:
         raise MissingInputError(f"table {name} is missing from {self.folder}")
 
     def raw(self, name: str) -> DataFrame:
-        """The rows as they were delivered, copies included. A missing column is an error."""
+        """The rows as delivered, copies included. A file found to lack a column is an error."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -88,7 +77,9 @@ class Catalog:
             require_columns(f"table {name}", texts.columns, schema.names)
             return csv_files.with_schema(texts, schema)
         rows = self.spark.read.schema(schema).parquet(path)
-        require_columns(f"table {name}", _stored_columns(rows), schema.names)
+        for file in parquet_files.doubtful_files(rows, path):
+            stored = parquet_files.stored_columns(self.spark, file)
+            require_columns(f"in {file}, table {name}", stored, schema.names)
         return rows
 
     def raw_or_empty(self, name: str) -> DataFrame:
