@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,11 @@ MAX_CONCURRENT_ACTIONS = 8
 def for_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run ``action`` on every item, under the caller's job group, and map each to its result."""
+    """Map every item to the result of ``action``, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Wrapped per item: each thread needs its own copy of Spark's local properties.
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
         return {item: future.result() for item, future in futures.items()}

@@ -74,13 +74,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(folder)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. It alone is removed when the application ends."""
-    path = child(parent, f"stage-{uuid4().hex}")
-    system, made = _resolve(spark, path)
-    system.mkdirs(made)
-    system.deleteOnExit(made)
-    return path
+class TemporaryFolder:
+    """A new folder inside ``parent``. It alone is removed, at the latest with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = child(parent, f"stage-{uuid4().hex}")
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        recursive = True
+        if self._system.delete(self._made, recursive):
+            self._system.cancelDeleteOnExit(self._made)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

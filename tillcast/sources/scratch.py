@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -9,33 +12,64 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import temporary_settings
-from tillcast.sources.filesystem import child, temporary_folder
+from tillcast.sources.filesystem import TemporaryFolder, child, find, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ADVICE = f"Set {CHECKPOINT_SETTING} to a folder that all executors share"
 
 _choosing_folder = Lock()
+# Pairs of an application and a folder that is known to be shared in it.
+_trusted: set[tuple[str, str]] = set()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless the files that tasks write to the folder are there for the driver as well.
+
+    A ``file:`` path may be a network mount, or each machine's own disk. In the second case Spark
+    reports every write as done, and the table just lacks the rows of the other machines.
+    """
+    if _is_one_machine(spark) or not qualified(spark, folder).startswith("file:"):
+        return
+    trial, tasks = TemporaryFolder(spark, folder), spark.sparkContext.defaultParallelism
+    spark.range(0, tasks, 1, tasks).write.parquet(trial.path, mode="append")
+    arrived = len(find(spark, trial.path, "part-*"))
+    trial.remove()
+    if arrived < tasks:
+        raise RuntimeError(f"Only {arrived} of {tasks} tasks' files arrived in {folder}. {_ADVICE}")
+
+
+def _chosen_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured, registered = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not registered or urlsplit(configured).path.strip("./") not in registered:
+            context.setCheckpointDir(configured)
+        return configured
+    if not registered:
+        if not _is_one_machine(spark):
+            raise RuntimeError(_ADVICE)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
+    return context.getCheckpointDir()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach, also registered as Spark's checkpoint folder.
 
-    A cluster must name it. Only a local session, whose executors share one machine, falls back
-    to a temporary folder.
+    A cluster must name it, and a ``file:`` path is tried out there before its first use. Only a
+    local session, whose executors share one machine, falls back to a temporary folder.
     """
-    context = spark.sparkContext
     with _choosing_folder:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        registered = context.getCheckpointDir()
-        if configured:
-            if not registered or urlsplit(configured).path.strip("./") not in registered:
-                context.setCheckpointDir(configured)
-            return configured
-        if not registered:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-        return context.getCheckpointDir()
+        folder = _chosen_folder(spark)
+        if (use := (spark.sparkContext.applicationId, folder)) not in _trusted:
+            _require_shared(spark, folder)
+            _trusted.add(use)
+        return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,13 +84,55 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet files that outlive any executor, but not the application.
+    """Compute ``df`` once into Parquet files that outlive any executor.
 
     Unlike a checkpoint, the files are compact, can be read column by column and have a size that
-    Spark knows. The shuffles that led to them are released at once.
+    Spark knows. The shuffles that led to them are released at once. The files themselves last to
+    the end of the innermost ``scratch_scope``, or else of the application.
     """
     spark = df.sparkSession
-    folder = temporary_folder(spark, shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if removals := _scope.get():
+        removals.callback(folder.remove)
     with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
-        df.write.parquet(folder, mode="append", compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+        df.write.parquet(folder.path, mode="append", compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def _staging_for(removals: ExitStack) -> Iterator[None]:
+    token = _scope.set(removals)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the space of all that is ``staged`` in a ``with`` block, when it ends or fails.
+
+    A session that runs many jobs puts each in a scope. Frames made in the block can't be read after
+    it, so results must be written or collected inside. Other threads' files are not touched, unless
+    they work for the block through ``for_each``.
+    """
+    with ExitStack() as removals, _staging_for(removals):
+        yield
+
+
+def staged_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass ``rows`` through the steps, each ``staged`` and read by the next, and return the last.
+
+    Once a step's result is stored, its intermediates and the result before it are removed. So the
+    chain needs the space of its largest step, and not the sum over all.
+    """
+    with ExitStack() as latest:
+        for step in steps:
+            with latest.pop_all(), scratch_scope():
+                result = step(rows)
+                with _staging_for(latest):
+                    rows = staged(result)
+        kept = latest.pop_all()
+    if removals := _scope.get():
+        removals.enter_context(kept)
+    return rows
