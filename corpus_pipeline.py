@@ -7,6 +7,7 @@ the same id and text, the two deduplications keep the one whose other columns so
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillcast.llm.near_dedup import drop_near_duplicates
 from tillcast.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, read_table
 from tillcast.llm.toxicity import fit_toxicity
 from tillcast.session import build_session
-from tillcast.sources.scratch import fresh_folder, staged
+from tillcast.sources.scratch import fresh_folder, staged_chain
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass ``documents`` through all stages, each written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Pass ``documents`` through all stages, each written as Parquet and read by the next.
+
+    A stage's files are removed once no later stage needs them.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return staged_chain(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:

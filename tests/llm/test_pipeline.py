@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import cycle
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, edited, prose
@@ -42,5 +43,13 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in mixed)
 
 
+def test_a_whole_run_leaves_no_staged_table_but_its_result(spark, corpus_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+    mixed = corpus_pipeline.run(spark, corpus_dir)
+    (left,) = set(shared.glob("stage-*")) - before
+    assert mixed.count() == spark.read.parquet(str(left)).count() > 0
+
+
 def test_tables_without_values_give_an_empty_mix(spark, hollow_dir):
     assert corpus_pipeline.run(spark, hollow_dir).collect() == []
