@@ -64,6 +64,16 @@ def test_hits_agree_with_brute_force_in_one_broadcast_or_several(
     assert_rows(found, [(doc_id, *brute_force(text)) for doc_id, text in ROWS])
 
 
+def test_a_passage_of_thousands_of_items_may_be_hit_thousands_of_times(spark):
+    items = [(n, f"{QUESTION} answer{n}") for n in range(5000)] + [(5000, "two words")]
+    rows = [(1, f"{QUESTION} and " * 4000), (2, f"{QUESTION} answer7 two words"), (3, "clean")]
+    docs, shared = documents(spark, rows), documents(spark, items, "item_id long, text string")
+    found = {row.doc_id: row for row in find_contamination(docs, shared).collect()}
+    assert [len(found[doc_id].hit_words) for doc_id in (1, 2, 3)] == [14 * 4000, 17, 0]
+    for doc_id, count in {1: 5000, 2: 5001, 3: 0}.items():
+        assert found[doc_id]["items"] == sorted(map(str, range(count)))
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     docs = documents(spark, ROWS)
     clean = [row for row in ROWS if not brute_force(row[1])[1]]

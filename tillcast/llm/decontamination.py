@@ -4,6 +4,9 @@ The benchmark's word n-grams are broadcast as a set of 64-bit hashes. Every wind
 document probes that set during the scan, so only hits are stored and shuffled. A hit counts once
 its words have been compared with the n-gram's own.
 
+Thousands of items may share an n-gram, such as the wording of a question's instructions. So a hit
+carries only a digest of its n-gram's set of items, and a document looks up each such set once.
+
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
@@ -49,10 +52,12 @@ def _windows(texts: DataFrame, owner: str, lengths: Column) -> DataFrame:
 
 
 def _benchmark_ngrams(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``ngram`` with its sorted ``items``, and their digest ``item_set``."""
     item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
     length = F.least(F.size("words"), F.lit(window_words))
     windows = _windows(benchmark.select(item, _words()), "item", F.array(length))
-    return windows.groupBy("ngram").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    ngrams = windows.groupBy("ngram").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return staged(ngrams.withColumn("item_set", F.sha2(F.to_json("items"), 256)))
 
 
 def _sorted_union(arrays: Column) -> Column:
@@ -60,30 +65,41 @@ def _sorted_union(arrays: Column) -> Column:
 
 
 def _verified_hits(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_hashes: int
+    docs: DataFrame, ngrams: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
-    """Per contaminated ``document``: its sorted ``items`` and the positions of ``hit_words``."""
-    ngrams = staged(_benchmark_ngrams(benchmark, window_words))
+    """Per contaminated ``document``: its ``item_sets`` and the positions of its ``hit_words``."""
     (lengths,) = ngrams.agg(F.collect_set(F.size("ngram"))).first()
     hashes = staged(ngrams.select(F.xxhash64("ngram").alias("hash")).distinct())
 
     texts = docs.select(document_key(), _words())
-    windows = _windows(texts, "document", F.lit(lengths or [window_words]))
+    windows = _windows(texts, "document", F.lit(lengths or [0]))
     candidates = union_all(
         staged(windows.join(part, F.xxhash64("ngram") == F.col("hash"), "left_semi"))
         for part in broadcast_parts(hashes, "hash", max_broadcast_hashes)
     )
     positions = F.sequence("start", F.col("start") + F.size("ngram") - 1)
     return (
-        join_evenly(candidates, ngrams, "ngram")
+        join_evenly(candidates, ngrams.drop("items"), "ngram")
         .groupBy("document")
         .agg(
-            _sorted_union(F.col("items")).alias("items"),
+            F.collect_set("item_set").alias("item_sets"),
             _sorted_union(positions).alias("hit_words"),
         )
     )
 
 
+def _with_items(hits: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Stored hits, with the sorted ``items`` of a document in place of its ``item_sets``."""
+    named = hits.select("document", F.explode("item_sets").alias("item_set"))
+    sets = ngrams.select("item_set", "items").distinct()
+    items = (
+        join_evenly(named, sets, "item_set")
+        .groupBy("document")
+        .agg(_sorted_union(F.col("items")).alias("items"))
+    )
+    return hits.drop("item_sets").join(items, "document")
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -99,7 +115,8 @@ def find_contamination(
     Returns ``doc_id``, ``n_words``, ``hit_words`` (positions from 0) and ``items``. Both arrays
     are sorted, and empty for a clean document.
     """
-    hits = _verified_hits(docs, benchmark, window_words, max_broadcast_hashes)
+    ngrams = _benchmark_ngrams(benchmark, window_words)
+    hits = _with_items(staged(_verified_hits(docs, ngrams, max_broadcast_hashes)), ngrams)
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     return with_findings(docs.select(document_key(), n_words.alias("n_words")), hits).select(
         "document.doc_id",
@@ -112,7 +129,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, repeated ones included."""
-    hits = _verified_hits(docs, benchmark, window_words, MAX_BROADCAST_HASHES)
+    hits = _verified_hits(docs, _benchmark_ngrams(benchmark, window_words))
     contaminated = staged(hits.select("document"))
     return join_evenly(keyed_rows(docs), contaminated, "document", how="left_anti").select("row.*")
 
@@ -124,7 +141,7 @@ def remove_contaminated_spans(
 
     Hits are judged on the input, and a clean text, a null one too, stays as it is.
     """
-    hits = staged(_verified_hits(docs, benchmark, window_words, MAX_BROADCAST_HASHES))
+    hits = staged(_verified_hits(docs, _benchmark_ngrams(benchmark, window_words)))
     text, is_hit = F.col("row.text"), F.col("hit_words").isNotNull()
     pieces = F.when(is_hit, F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
     kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "hit_words")
