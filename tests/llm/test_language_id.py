@@ -1,4 +1,4 @@
-"""The byte network's gradients, and its accuracy on held-out texts."""
+"""The byte network against a plain version, its gradients, and its accuracy on held-out texts."""
 
 import zlib
 
@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import query
+from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tillcast.llm.gru import ByteTagger
-from tillcast.llm.language_id import Training, fit_languages
+from tillcast.llm.language_id import CONTEXT_BYTES, STRETCH_BYTES, Training, fit_languages
 from tillcast.llm.queries import document_languages
 
 # Made-up languages. The first two have the same letters, and differ only in their order.
@@ -36,6 +36,51 @@ def model(labelled):
     return fit_languages(labelled, QUICK)
 
 
+def plain_states(network, side, data):
+    """One direction's state after each byte, by the equations of a gated recurrent unit."""
+
+    def softsign(x):
+        return x / (0.5 + abs(x))
+
+    state = np.zeros(network.recurrent.shape[-1])
+    for byte in data:
+        given, recalled = network.table[side, :, byte], [state @ w for w in network.recurrent[side]]
+        update, reset = ((1 + softsign(given[gate] + recalled[gate])) / 2 for gate in (0, 1))
+        state = update * state + (1 - update) * softsign(given[2] + reset * recalled[2])
+        yield state
+
+
+def plain_probabilities(network, data, stretch):
+    """The mean over a text's bytes, one at a time and without any padding."""
+    labelled = []
+    for start in range(0, len(data), stretch):
+        before = min(start, CONTEXT_BYTES)
+        read = data[start - before : start + stretch + CONTEXT_BYTES]
+        backward = reversed(list(plain_states(network, 1, read[::-1])))
+        both = list(zip(plain_states(network, 0, read), backward, strict=True))
+        for left, right in both[before : before + stretch]:
+            odds = np.exp(network.output[0] @ left + network.output[1] @ right + network.bias[:, 0])
+            labelled.append(odds / odds.sum())
+    assert len(labelled) == len(data)
+    return np.mean(labelled, axis=0)
+
+
+def test_predictions_agree_with_a_plain_network(spark, model):
+    mixed = " ".join(text_in(name, 9, n) for n, name in enumerate([*LANGUAGES] * 7))
+    borders = [times * STRETCH_BYTES + off for times in (1, 2) for off in (-1, 0, 1, CONTEXT_BYTES)]
+    texts = [mixed, "a", *(text_in("down", 200)[:length] for length in borders)]
+    rows = [*(row for row in ODD_ROWS if len(row[1] or "") < 5000), *enumerate(texts)]
+
+    def plain(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0.0
+        pooled = plain_probabilities(model.network, text.encode(), STRETCH_BYTES)
+        return model.languages[pooled.argmax()], float(pooled.max())
+
+    expected = [(doc_id, *plain(text)) for doc_id, text in rows]
+    assert_rows(model.predict(documents(spark, rows)), expected, tolerance=1e-4)
+
+
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = ByteTagger.untrained(3, 4, random, np.float64)

@@ -2,7 +2,8 @@
 
 The network labels every byte, and a document's probabilities are the mean over all its bytes. A
 text is read in overlapping stretches of equal length, so that stretches of many texts run side by
-side and memory doesn't depend on a text's length. Prediction shuffles nothing.
+side and memory doesn't depend on a text's length. Each stretch starts afresh, which also keeps the
+network from holding on to one language of a mixed text. Prediction shuffles nothing.
 """
 
 from collections.abc import Iterator
