@@ -10,18 +10,22 @@ from tests.plans import record_checkpoints
 from tillcast.operators.asof import asof_join
 
 
-def latest(event, states, strict, max_age):
+def closest(event, states, strict, max_gap, forward):
     key, time, _ = event
+    pick, sign = (min, -1) if forward else (max, 1)
     usable = [
         (since, level)
         for other, since, level in states
-        if None not in (key, time, since) and key == other and strict <= time - since <= max_age
+        if None not in (key, time, since) and key == other
+        if strict <= sign * (time - since) <= max_gap
     ]
-    return max(usable, default=(None, None))
+    return pick(usable, default=(None, None))
 
 
-@pytest.mark.parametrize(("strict", "max_age"), [(False, None), (True, None), (False, 3)])
-def test_the_latest_state_with_ties_gaps_and_nulls(spark, many_partitions, strict, max_age):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("forward", [False, True])
+@pytest.mark.parametrize(("strict", "max_gap"), [(False, None), (True, None), (False, 3)])
+def test_the_closest_state_with_ties_gaps_and_nulls(spark, strict, max_gap, forward):
     random, times = Random(0), [None, *range(60)]
     keys = ["hot"] * 12 + ["a", "b", None]
     events = [(random.choice([*keys, "new"]), random.choice(times), n % 7) for n in range(800)]
@@ -34,16 +38,17 @@ def test_the_latest_state_with_ties_gaps_and_nulls(spark, many_partitions, stric
         "since",
         ["key"],
         strict,
-        max_age and F.lit(max_age),
+        max_gap and F.lit(max_gap),
+        forward,
     )
-    assert_rows(joined, [(*e, *latest(e, states, strict, max_age or 99)) for e in events])
+    assert_rows(joined, [(*e, *closest(e, states, strict, max_gap or 99, forward)) for e in events])
 
 
 def test_one_moment_of_one_key_is_spread_over_the_tasks(spark, many_partitions, monkeypatch):
     stored = record_checkpoints(monkeypatch)
     events = spark.range(40_000).select(F.lit(1).alias("key"), F.lit(50).alias("time"))
     states = spark.range(100).select(F.lit(1).alias("key"), F.col("id").cast("int").alias("since"))
-    joined = asof_join(events, "time", states, "since", ["key"], strictly_before=True)
+    joined = asof_join(events, "time", states, "since", ["key"], strict=True)
     assert_rows(joined.groupBy("since").count(), [(49, 40_000)])
     assert max(row["count"] for row in stored[0].groupBy("_slice").count().collect()) < 10_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import filled
-from tillcast.operators.ranking import running_max
+from tillcast.operators.ranking import running_max, running_min
 from tillcast.skew import HotKeys, join_lookup
 
 
@@ -16,14 +16,18 @@ def asof_join(
     states: DataFrame,
     state_time: str,
     keys: Sequence[str] = (),
-    strictly_before: bool = False,
-    max_age: Column | None = None,
+    strict: bool = False,
+    max_gap: Column | None = None,
+    forward: bool = False,
 ) -> DataFrame:
     """Add to each event the columns of the latest row of ``states`` with its keys, up to its time.
 
     Every event stays. It gets nulls if it has a null key or time, if there is no such state, or if
-    that is older than ``max_age``. Of states with the same keys and time, that with the greatest
-    other columns wins. But for the keys, the two frames need distinct column names.
+    that is more than ``max_gap`` away. If ``strict``, a state of the event's own time doesn't
+    count. Of states with the same keys and time, that with the greatest other columns is the
+    latest. But for the keys, the two frames need distinct column names.
+
+    ``forward`` mirrors all this: an event gets the earliest state from its time on.
 
     No event is paired with the states before it. Both are sorted into one line, along which the
     latest state is carried. The line is cut into even slices, so one key, or even one moment of
@@ -37,18 +41,23 @@ def asof_join(
         place = F.col(time).alias("_time"), F.lit(comes_last).alias("_last")
         return rows.select(*keys, *place, content)
 
-    asking = in_line(events, event_time, not strictly_before, F.struct("*").alias("_event"))
+    asking = in_line(events, event_time, not strict, F.struct("*").alias("_event"))
     state = F.struct(state_time, *details).alias("_state")
-    telling = in_line(states.where(filled(*keys, state_time)), state_time, strictly_before, state)
+    telling = in_line(states.where(filled(*keys, state_time)), state_time, strict, state)
     # The number only lets the events of one moment spread over slices. It decides no result.
     line = asking.unionByName(telling, allowMissingColumns=True).withColumns(
         {"_number": F.monotonically_increasing_id()}
     )
-    carried = running_max(line, "_state", ["_time", "_last", "_number"], keys)
-    latest = F.col("highest")
-    if max_age is not None:
-        latest = F.when(latest[state_time] >= F.col("_time") - max_age, latest)
-    found = carried.where(F.col("_event").isNotNull()).withColumn("_state", latest)
+    time, ties = F.col("_time"), ("_last", "_number")
+    if forward:
+        carried = running_min(line, "_state", [time.desc_nulls_first(), *ties], keys)
+    else:
+        carried = running_max(line, "_state", [time, *ties], keys)
+    closest = F.col("lowest" if forward else "highest")
+    if max_gap is not None:
+        ends = time, closest[state_time]
+        closest = F.when(F.least(*ends) >= F.greatest(*ends) - max_gap, closest)
+    found = carried.where(F.col("_event").isNotNull()).withColumn("_state", closest)
     return found.select("_event.*", "_state.*")
 
 
@@ -71,5 +80,5 @@ def stock_at_order(
         "exceeds_stock": F.col("quantity") > F.col("stock_on_hand"),
     }
     return asof_join(
-        lines, "order_date", counts, "snapshot_date", ["product_id"], strictly_before=True
+        lines, "order_date", counts, "snapshot_date", ["product_id"], strict=True
     ).withColumns(figures)

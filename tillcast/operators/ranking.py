@@ -8,7 +8,7 @@ into the next. Only the first and the last group of a slice can cross its border
 at most two seams per slice, however large the input is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,15 +73,28 @@ def running_total(
     )
 
 
-def running_max(df: DataFrame, value: str, order_by: Order, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``highest``, the greatest non-null value of the group's rows up to and with this one."""
+def _running_extreme(
+    df: DataFrame, value: str, order_by: Order, keys: Sequence[str], pick: Callable[[str], Column]
+) -> DataFrame:
+    """Add the ``pick`` of the group's values ``_before`` this slice, and so far ``_within`` it."""
     sliced = _cut_into_slices(df, keys, order_by)
-    before = F.max(_PIECE).over(_earlier_slices(_GROUP))
-    seams = _seams(sliced, _GROUP, F.max(value), _before=before)
+    before = pick(_PIECE).over(_earlier_slices(_GROUP))
+    seams = _seams(sliced, _GROUP, pick(value), _before=before)
     so_far = _within_slice().orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     stitched = _one_task_per_slice(sliced).join(seams, [_GROUP, _SLICE], "left")
-    highest = F.greatest("_before", F.max(value).over(so_far)).alias("highest")
-    return stitched.select(*df.columns, highest)
+    return stitched.withColumn("_within", pick(value).over(so_far))
+
+
+def running_max(df: DataFrame, value: str, order_by: Order, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``highest``, the greatest non-null value of the group's rows up to and with this one."""
+    highest = F.greatest("_before", "_within").alias("highest")
+    return _running_extreme(df, value, order_by, keys, F.max).select(*df.columns, highest)
+
+
+def running_min(df: DataFrame, value: str, order_by: Order, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``lowest``, the least non-null value of the group's rows up to and with this one."""
+    lowest = F.least("_before", "_within").alias("lowest")
+    return _running_extreme(df, value, order_by, keys, F.min).select(*df.columns, lowest)
 
 
 def number_rows(df: DataFrame, order_by: Order, keys: Sequence[str] = ()) -> DataFrame:
