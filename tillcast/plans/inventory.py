@@ -11,6 +11,7 @@ from tillcast.operators.allocation import allocate_stock
 from tillcast.operators.asof import stock_at_order
 from tillcast.operators.stock_age import match_fifo
 from tillcast.plans.sales import sales_lines
+from tillcast.operators.stockout_spells import sales_around, stockout_spells
 from tillcast.sources.catalog import Catalog
 
 
@@ -77,6 +78,14 @@ def order_line_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_at_order(items, orders, stock, hot_keys)
 
 
+def stockout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell without stock, and how many days after it the product sold again."""
+    catalog = Catalog(spark, data_dir)
+    spells = stockout_spells(catalog.distinct("stockout_periods"))
+    items, orders = catalog.raw("order_items"), catalog.distinct("shop_orders")
+    return sales_around(spells, items, orders, catalog.hot_keys("order_items"))
+
+
 def stock_age_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each product's units waited to be sold, and how old the unsold ones are."""
     return match_fifo(Catalog(spark, data_dir).clustered("inventory"))
