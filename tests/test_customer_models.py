@@ -26,16 +26,38 @@ def test_the_curve_of_four_customers_by_hand(spark):
     assert_rows(summary, [(7, 3, 30, 10, None, 10 + 20 * 2 / 3 + 6 / 3)])
 
 
+# Weeks in remission, and whether it ended, in the trial of Freireich and others (1963).
+TREATED = [
+    *((weeks, True) for weeks in (6, 6, 6, 7, 10, 13, 16, 22, 23)),
+    *((weeks, False) for weeks in (6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35)),
+]
+UNTREATED = [
+    (weeks, True)
+    for weeks in (1, 1, 2, 2, 3, 4, 4, 5, 5, 8, 8, 8, 8, 11, 11, 12, 12, 15, 17, 22, 23)
+]
+
+
 def test_the_interval_of_a_textbook_sample(spark):
-    # Weeks in remission of the treated group in Freireich and others (1963).
-    ended = [6, 6, 6, 7, 10, 13, 16, 22, 23]
-    still_open = [6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35]
-    rows = [(weeks, True) for weeks in ended] + [(weeks, False) for weeks in still_open]
-    curve = survival.kaplan_meier(spark.createDataFrame(rows, "t int, ended boolean"), "t", "ended")
+    waits = spark.createDataFrame(TREATED, "t int, ended boolean")
+    curve = survival.kaplan_meier(waits, "t", "ended")
     shown = curve.where("t IN (6, 23)").select("t", "survival", "lower", "upper")
     assert_rows(shown, [(6, 0.857, 0.620, 0.952), (23, 0.448, 0.188, 0.680)], tolerance=1e-3)
 
 
+def test_the_log_rank_test_of_a_textbook_sample_and_of_a_lone_group(spark):
+    arms = {("trial", "drug"): TREATED, ("trial", "placebo"): UNTREATED, ("lone", "drug"): TREATED}
+    rows = [(*labels, *wait) for labels, waits in arms.items() for wait in waits]
+    waits = spark.createDataFrame(rows, "study string, arm string, t int, ended boolean")
+    curves = survival.kaplan_meier(waits, "t", "ended", ["study", "arm"])
+    # The published chi-square is 16.79.
+    expected = [
+        ("trial", "drug", 21, 9, 19.25, 9 / 19.25, -math.sqrt(16.79), True),
+        ("trial", "placebo", 21, 21, 10.75, 21 / 10.75, math.sqrt(16.79), True),
+        ("lone", "drug", 21, 9, 9.0, 1.0, None, False),
+    ]
+    assert_rows(survival.log_rank(curves, "t", "arm", ["study"]), expected, tolerance=1e-3)
+
+
 def simulate(model, customers, days_ahead=365):
     """Histories and later purchases of customers who behave just as the model says."""
     random = np.random.default_rng(0)

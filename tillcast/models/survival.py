@@ -19,23 +19,28 @@ EVERYONE = "all"
 
 # The quantile of the normal distribution behind a 95% interval.
 _Z = 1.959964
+# Two sums that differ by less than this share are equal but for rounding.
+_ROUNDING = 1e-12
 
 
 def reorder_waits(orders: DataFrame) -> DataFrame:
     """One row per customer and day with an order: ``wait_days``, and whether they ``reordered``.
 
     A wait ends on the customer's next such day, or else on the last day of all customers.
+    ``is_first`` marks the wait after a customer's first order.
     """
     last_day = scalar(orders.where(filled("customer_id")), F.max("order_date"))
     # Even a reseller has only one row per day here.
-    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    in_order = Window.partitionBy("customer_id").orderBy("order_date")
+    following, is_first = F.lead("order_date").over(in_order), F.row_number().over(in_order) == 1
     return (
         purchase_days(orders)
-        .withColumn("following", following)
+        .withColumns({"following": following, "is_first": is_first})
         .select(
             "customer_id",
             F.datediff(F.coalesce("following", last_day), "order_date").alias("wait_days"),
             F.col("following").isNotNull().alias("reordered"),
+            "is_first",
         )
     )
 
@@ -104,3 +109,51 @@ def summarize_curves(
             (horizon - F.sum(saved)).alias("restricted_mean"),
         )
     )
+
+
+def log_rank(curves: DataFrame, length: str, group: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Test each ``group``'s curve of ``kaplan_meier`` against all the others with the same keys.
+
+    Returns its ``waits`` and ``events``, the events ``expected`` if all groups were alike, their
+    ratio ``pace``, and ``z_score``, which is positive if its waits end sooner. ``differs`` is the
+    verdict at the 5% level, for each group by itself. A group that never waits beside another when
+    a wait ends has no score and doesn't differ. The waits must be independent of each other.
+
+    The test sums over the lengths of all groups, but a group's number at risk changes only at its
+    own. So the pooled terms are accumulated, and no group is spread out over all lengths.
+    """
+    pool, leaving = Window.partitionBy(*keys), F.col("events") + F.col("censored")
+    pooled = {
+        "waiting": F.sum(leaving).over(pool.orderBy(F.desc(length))),
+        "ending": F.sum("events").over(Window.partitionBy(*keys, length)),
+    }
+    waiting, ending, so_far = F.col("waiting"), F.col("ending"), pool.orderBy(length)
+    hazard = F.col("events") / waiting
+    spread = hazard * F.zeroifnull(ratio(waiting - ending, waiting - 1))
+    accumulated = {
+        "hazard": F.sum(hazard).over(so_far),
+        "linear": F.sum(spread).over(so_far),
+        "square": F.sum(spread / waiting).over(so_far),
+    }
+    fall_of_square = leaving * (2.0 * F.col("at_risk") - leaving)
+    sums = (
+        curves.withColumns(pooled)
+        .withColumns(accumulated)
+        .groupBy(*keys, group)
+        .agg(
+            F.max("at_risk").alias("waits"),
+            F.sum("events").alias("events"),
+            F.sum(leaving * F.col("hazard")).alias("expected"),
+            F.sum(leaving * F.col("linear")).alias("linear"),
+            F.sum(fall_of_square * F.col("square")).alias("square"),
+        )
+    )
+    variance = F.col("linear") - F.col("square")
+    deviation = F.when(variance > _ROUNDING * F.col("linear"), F.sqrt(variance))
+    z_score = (F.col("events") - F.col("expected")) / deviation
+    return sums.select(
+        *(*keys, group, "waits", "events", "expected"),
+        ratio("events", "expected").alias("pace"),
+        z_score.alias("z_score"),
+        F.coalesce(F.abs(z_score) > _Z, F.lit(False)).alias("differs"),
+    )

@@ -1,6 +1,7 @@
 """Who buys, how often and for how much. Copies count once, and every order status counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.models import survival
 from tillcast.operators import customers, star
@@ -23,8 +24,10 @@ def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.order_gaps(Catalog(spark, data_dir).distinct("shop_orders"))
 
 
-def _reorder_curves(catalog: Catalog) -> DataFrame:
+def _reorder_curves(catalog: Catalog, first_only: bool = False) -> DataFrame:
     waits = survival.reorder_waits(catalog.raw("shop_orders"))
+    if first_only:
+        waits = waits.where("is_first")
     segmented = survival.by_segment(waits, catalog.distinct("shop_customers"), SEGMENT_DIMENSIONS)
     return survival.kaplan_meier(segmented, "wait_days", "reordered", _SEGMENT)
 
@@ -42,6 +45,17 @@ def reorder_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnRenamed("events", "reorders")
 
 
+def second_order_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each segment's new buyers order again sooner or later than those of the others.
+
+    Only a customer's first wait counts, since the test needs waits that are independent.
+    """
+    curves = _reorder_curves(Catalog(spark, data_dir), first_only=True)
+    segments = curves.where(F.col("dimension") != survival.EVERYONE)
+    tested = survival.log_rank(segments, "wait_days", "segment", ["dimension"])
+    return tested.withColumnsRenamed({"waits": "customers", "events": "reorders"})
+
+
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of orders per customer."""
     return customers.order_frequency(Catalog(spark, data_dir).distinct("shop_orders"))
