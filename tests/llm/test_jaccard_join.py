@@ -1,6 +1,6 @@
 """The shingle join against comparing all pairs of sets."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -10,13 +10,13 @@ import pytest
 
 from tests.comparison import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, chain, documents, family, merged, prose, templated
-from tillcast.llm import jaccard_join, linking
+from tillcast.llm import jaccard_join, link_counts, linking
 from tillcast.llm.jaccard_join import Jaccard, jaccard_components
 from tillcast.llm.queries import CLOSE_WORDING, shingle_components
 
 
-def brute_force(rows, rule=CLOSE_WORDING):
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` of each row."""
+def sets_and_links(rows, rule):
+    """Each distinct text's set of shingles, and all pairs of those texts that link."""
     sets, holders, width = {}, defaultdict(list), rule.shingle_words
     for text in {text for _, text in rows}:
         words = (text or "").encode().lower().split()
@@ -29,12 +29,28 @@ def brute_force(rows, rule=CLOSE_WORDING):
         return Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= rule.threshold
 
     pairs = {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}
-    components = merged(sets, (pair for pair in pairs if links(*pair)))
+    return sets, [pair for pair in pairs if links(*pair)]
+
+
+def brute_force(rows, rule=CLOSE_WORDING):
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` of each row."""
+    sets, links = sets_and_links(rows, rule)
+    components = merged(sets, links)
     for doc_id, text in rows:
         ids = [n for n, other in rows if other in components[text]] if sets[text] else [doc_id]
         yield doc_id, len(sets[text]), min(set(ids) - {None}, default=None), len(ids)
 
 
+def with_link_counts(rows, rule):
+    """The rows of ``brute_force``, each with the number of other rows that it links with."""
+    (sets, links), copies = sets_and_links(rows, rule), Counter(text for _, text in rows)
+    counts = {text: copies[text] - 1 if sets[text] else 0 for text in sets}
+    for a, b in links:
+        counts[a] += copies[b]
+        counts[b] += copies[a]
+    return [(*found, counts[text]) for found, (_, text) in zip(brute_force(rows, rule), rows)]
+
+
 def excerpts(count):
     """Stretches of one text, so that sizes differ and no shingle is private."""
     random, words = Random(1), prose(120, "excerpts").split()
@@ -66,6 +82,18 @@ def test_tiny_slices_and_colliding_hashes_change_nothing(spark, configure, monke
     assert_rows(jaccard_components(documents(spark, ROWS), CLOSE_WORDING), brute_force(ROWS))
 
 
+@pytest.mark.parametrize(("rule", "slice_nodes"), [(CLOSE_WORDING, 1024), (Jaccard(), 16)])
+def test_every_link_is_counted_once(spark, monkeypatch, rule, slice_nodes):
+    monkeypatch.setattr(link_counts, "SLICE_NODES", slice_nodes)
+    expected = with_link_counts(ROWS, rule)
+    assert any(0 < n_links < size - 1 for *_, size, n_links in expected)
+    assert_rows(jaccard_components(documents(spark, ROWS), rule, count_links=True), expected)
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    assert_rows(jaccard_components(documents(spark, []), count_links=True), [])
+
+
 def test_a_pair_right_at_the_threshold_links(spark):
     def first_words(count, name):
         return " ".join(f"{name}{n}" for n in range(count))

@@ -34,6 +34,7 @@ from tillcast.llm.arrays import (
 )
 from tillcast.llm.components import relabel
 from tillcast.llm.documents import join_evenly, long_id, valid_text
+from tillcast.llm.link_counts import linked_rows
 from tillcast.llm.linking import Tile, linked_components, neighbourhoods
 from tillcast.llm.overlaps import WeightedSets, overlaps
 from tillcast.llm.shared_shingles import ROW_MASK, WHOLE_TEXT, shared_postings
@@ -156,8 +157,10 @@ def _index(groups: DataFrame, rule: Jaccard) -> DataFrame:
     return listed.withColumns({"room": room, "oddness": 1 - F.col("shared") / size})
 
 
-def _labels(texts: DataFrame, postings: DataFrame, rule: Jaccard) -> DataFrame:
-    """``node`` and ``component`` of the texts that link with another."""
+def _candidates(
+    texts: DataFrame, postings: DataFrame, rule: Jaccard
+) -> tuple[DataFrame, DataFrame]:
+    """The members of all neighbourhoods, and the contents on which they are verified."""
     prefixes = staged(_prefixes(postings, rule))
     leader, members = F.min("node").alias("group"), F.count("*").alias("members")
     groups = staged(prefixes.groupBy("size", "prefix").agg(leader, members))
@@ -168,10 +171,12 @@ def _labels(texts: DataFrame, postings: DataFrame, rule: Jaccard) -> DataFrame:
     )
     near = staged(neighbourhoods(_index(groups, rule)).withColumnRenamed("node", "group"))
     expanded = join_evenly(contents.select("node", "group"), near, "group").drop("group")
-    return linked_components(expanded, contents, rule.verify)
+    return expanded, contents
 
 
-def jaccard_components(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, rule: Jaccard = Jaccard(), *, count_links: bool = False
+) -> DataFrame:
     """Put each row in a component with all rows that a chain of links leads to.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with too
@@ -179,7 +184,9 @@ def jaccard_components(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     rows. A null or blank text has no shingles and links with nothing, not even with its like.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the component, null
-    only if it has no other) and ``component_size`` in rows.
+    only if it has no other) and ``component_size`` in rows. ``count_links`` adds ``n_links``, the
+    other rows that a row links with directly. It tells a tight family from a loose chain, and
+    costs a comparison for all candidates among the distinct texts of a component.
     """
     digest = F.unhex(F.sha2(valid_text(), 256)).alias("digest")
     texts = staged(
@@ -192,20 +199,29 @@ def jaccard_components(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum("bytes"))).first()
     postings = staged(shared_postings(texts, rule.postings, text_bytes))
     sizes = postings.where(F.col("shingle") == WHOLE_TEXT)
+    members, contents = _candidates(texts, postings, rule)
+    labels = linked_components(members, contents, rule.verify)
+    counts = []
+    if count_links:
+        linked = labels.join(texts.select("node", "rows"), "node")
+        texts = texts.join(linked_rows(members, linked, contents, rule.verify), "node", "left")
+        counts = [(F.zeroifnull("linked_rows") + F.col("rows") - 1).alias("n_links")]
     nodes = texts.join(sizes, "node").select(
-        *("digest", "first_id", "rows"),
+        *("digest", "first_id", "rows", *counts),
         F.col("tf").cast("long").alias("n_shingles"),
         F.col("node").alias("component"),
     )
-    nodes = staged(relabel(staged(nodes), _labels(texts, postings, rule), "component"))
+    nodes = staged(relabel(staged(nodes), labels, "component"))
     components = nodes.groupBy("component").agg(
         F.min("first_id").alias("smallest_id"), F.sum("rows").alias("all_rows")
     )
     named = join_evenly(nodes, components, "component")
     is_empty = F.col("n_shingles") == 0
+    n_links = F.when(is_empty, 0).otherwise(F.col("n_links")).alias("n_links")
     return join_evenly(staged(docs.select(long_id(), digest)), named, "digest").select(
         "doc_id",
         "n_shingles",
         F.when(is_empty, F.col("doc_id")).otherwise(F.col("smallest_id")).alias("component_id"),
         F.when(is_empty, 1).otherwise(F.col("all_rows")).alias("component_size"),
+        *([n_links] if count_links else []),
     )
