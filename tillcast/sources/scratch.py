@@ -28,7 +28,9 @@ def _is_one_machine(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
-def _require_shared(spark: SparkSession, folder: str) -> None:
+def require_shared(
+    spark: SparkSession, folder: str, advice: str = "Choose a folder that all executors share"
+) -> None:
     """Fail unless the files that tasks write to the folder are there for the driver as well.
 
     A ``file:`` path may be a network mount, or each machine's own disk. In the second case Spark
@@ -41,7 +43,7 @@ def _require_shared(spark: SparkSession, folder: str) -> None:
     arrived = len(find(spark, trial.path, "part-*"))
     trial.remove()
     if arrived < tasks:
-        raise RuntimeError(f"Only {arrived} of {tasks} tasks' files arrived in {folder}. {_ADVICE}")
+        raise RuntimeError(f"Only {arrived} of {tasks} tasks' files arrived in {folder}. {advice}")
 
 
 def _chosen_folder(spark: SparkSession) -> str:
@@ -67,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = _chosen_folder(spark)
         if (use := (spark.sparkContext.applicationId, folder)) not in _trusted:
-            _require_shared(spark, folder)
+            require_shared(spark, folder, _ADVICE)
             _trusted.add(use)
         return folder
 
