@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_rows, query
 from tests.llm.corpus import documents, prose
@@ -14,7 +15,7 @@ from tests.stops import Stopped
 from tillcast.llm.queries import warc_round_trip
 from tillcast.llm.warc import Layout, read_manifest, read_warc, write_warc
 from tillcast.llm.warc_records import DamagedArchiveError, check_payload, labelled_digest
-from tillcast.sources import filesystem
+from tillcast.sources import filesystem, scratch
 
 SCHEMA = "page_id long, url string, html string"
 LAYOUT = Layout(max_file_bytes=20_000, min_shards=4)
@@ -93,6 +94,18 @@ def test_a_stopped_writer_shows_nothing_and_any_rerun_gives_the_same_bytes(
         write_warc(pages, tmp_path, LAYOUT)
 
 
+def test_a_cluster_writes_only_to_a_folder_that_its_machines_share(spark, monkeypatch, tmp_path):
+    pages, folder = documents(spark, PAGES[:3], SCHEMA), tmp_path / "archive"
+    write, own_disk = DataFrameWriter.parquet, str(tmp_path / "own-disk")
+    monkeypatch.setattr(scratch, "_is_one_machine", lambda spark: False)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Only 0 .*/archive"):
+        patch.setattr(DataFrameWriter, "parquet", lambda to, path, mode: write(to, own_disk, mode))
+        write_warc(pages, folder, LAYOUT)
+    assert not list(folder.iterdir())
+    write_warc(pages, folder, LAYOUT)
+    assert read_warc(spark, folder).count() == 3
+
+
 def test_small_payloads_can_be_stored_again_and_damage_is_noticed(spark, tmp_path):
     pages = documents(spark, [(n, None, ("tiny", "larger")[n % 2]) for n in range(4)], SCHEMA)
     write_warc(pages, tmp_path, Layout(min_shards=1, min_revisit_bytes=6))

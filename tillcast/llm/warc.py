@@ -32,7 +32,7 @@ from tillcast.llm import warc_records as records
 from tillcast.llm.documents import join_evenly
 from tillcast.session import shuffle_partitions
 from tillcast.sources import filesystem
-from tillcast.sources.scratch import staged
+from tillcast.sources.scratch import require_shared, staged
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = (
@@ -216,10 +216,12 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     ``about:blank``, and a null id is the smallest. Other columns are ignored, and no rows give an
     archive without files. A committed archive is never replaced; one that was stopped half-way can
     be written again. ``folder`` must be on a file system that PyArrow reaches from every executor.
+    On a cluster, a ``file:`` folder is tried out first, and refused if the machines don't share it.
     """
     spark, manifest = pages.sparkSession, filesystem.child(folder, MANIFEST)
     if filesystem.exists(spark, manifest):
         raise FileExistsError(f"{folder} already holds an archive")
+    require_shared(spark, folder)
     uri, schema = filesystem.qualified(spark, folder), StructType.fromDDL(MANIFEST_SCHEMA)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
