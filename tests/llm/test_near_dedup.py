@@ -45,13 +45,17 @@ def brute_force(rows):
         for shingle in shingles:
             holders[shingle].append(text)
     idf = {s: 1 + math.log((1 + len(counts)) / (1 + len(texts))) for s, texts in holders.items()}
-    vectors = {t: {s: (1 + math.log(n)) * idf[s] for s, n in c.items()} for t, c in counts.items()}
-    totals = {text: sum(vector.values()) for text, vector in vectors.items()}
+    plain = {t: {s: 1 + math.log(n) for s, n in c.items()} for t, c in counts.items()}
+    weighted = {t: {s: tf * idf[s] for s, tf in tfs.items()} for t, tfs in plain.items()}
+    weightings = [(v, {text: sum(v[text].values()) for text in v}) for v in (weighted, plain)]
 
-    def is_near(a, b):
+    def similarity(a, b, vectors, totals):
         common = vectors[a].keys() & vectors[b].keys()
         overlap = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in common)
-        return overlap / (totals[a] + totals[b] - overlap) >= 0.8 - 1e-9
+        return overlap / (totals[a] + totals[b] - overlap)
+
+    def is_near(a, b):
+        return any(similarity(a, b, *weighting) >= 0.8 - 1e-9 for weighting in weightings)
 
     pairs = {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}
     classes = merged(counts, (pair for pair in pairs if is_near(*pair)))
@@ -90,10 +94,28 @@ def test_templated_pages_are_compared_without_a_row_for_each_pair(spark, monkeyp
     monkeypatch.setattr(linking, "_links", lambda *a: sent.append(a[0].count()) or links(*a))
     expected = list(brute_force(rows))
     assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
-    assert 1 < len({row[1] for row in expected}) < len(rows)
+    assert len({row[1] for row in expected}) == 1
     assert sum(sent) < 20 * len(rows)
 
 
+def test_templated_pages_that_differ_in_many_slots_stay_apart(spark, monkeypatch):
+    rows = list(enumerate(templated(300, words=160, slots=13)))
+    monkeypatch.setattr(linking, "SLICE_NODES", 128)
+    expected = list(brute_force(rows))
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert 1 < len({row[1] for row in expected}) < len(rows)
+
+
+def test_near_copies_are_found_however_many_there_are(spark):
+    def copies(name, count):
+        original = prose(100, name)
+        return [original, *(edited(original, 10 + n % 30, 60, mark=n) for n in range(count - 1))]
+
+    rows = enumerate([*copies("few", 3), *copies("many", 400)])
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert_rows(classes.where("kept").select("class_size"), [(3,), (400,)])
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, *enumerate(chain(4) * 2)]
     kept = {row for row, (*_, is_kept) in zip(rows, brute_force(rows)) if is_kept}

@@ -121,6 +121,24 @@ def test_two_months_give_each_store_its_own_week_and_a_silent_store_nulls(spark,
     assert_rows(forecast.drop("flat"), expected, tolerance=0.02)
 
 
+def test_many_stores_are_learned_from_few_examples_in_which_every_day_counts(
+    spark, empty_dir, monkeypatch
+):
+    revenue = "(1 + store_id % 7) * if((weekday({}) >= 5) = (store_id % 2 = 0), 300D, 100D)"
+    cells = spark.range(600 * 62).selectExpr(
+        "id % 600 AS store_id", "date '2022-07-01' + int(id div 600) AS day"
+    )
+    ledger = cells.withColumn("y", F.expr(revenue.format("day")))
+    trained, fit = [], BoostedTrees.fit
+    monkeypatch.setattr(BoostedTrees, "fit", lambda *a: trained.append(a[0]) or fit(*a))
+    week, campaigns = Period(date(2022, 9, 1), date(2022, 9, 7)), clean_promotions(spark, empty_dir)
+    forecast = boosted_revenue.horizon_forecast(ledger, "day", "y", campaigns, [], week, STORE)
+    assert trained[0].count() <= 62 * 256
+    assert_rows(trained[0].agg(F.sum("weight")), [(600 * 62,)])
+    is_close = F.abs(F.col("predicted") / F.expr(revenue.format("forecast_date")) - 1) < 0.02
+    assert_rows(forecast.groupBy(is_close).count(), [(True, 600 * 7)])
+
+
 @pytest.mark.parametrize("data_dir", ["awkward_dir", "retail_dir"], indirect=True)
 def test_the_long_forecast_ignores_values_inside_its_horizon(spark, data_dir):
     ledger, campaigns = clean_ledger(spark, data_dir), clean_promotions(spark, data_dir)

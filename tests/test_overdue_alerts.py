@@ -13,6 +13,7 @@ from tests.stops import Stopped
 from tillcast.reports import equivalent_sql
 from tillcast.sources import filesystem
 from tillcast.streaming.overdue_alerts import (
+    remembered_rows,
     rows_set_aside,
     start_overdue_alerts,
     stored_alerts,
@@ -54,10 +55,9 @@ class Shop:
         return sorted(row.order_id for row in stored_alerts(self.spark, self.folder).collect())
 
     def state_rows(self):
-        """The rows that the join and the two searches for copies remember."""
-        stores = [{"joinSide": "left"}, {"joinSide": "right"}, {"operatorId": 1}, {"operatorId": 2}]
-        path = str(self.folder / "checkpoint")
-        return sum(self.spark.read.load(path, "statestore", **store).count() for store in stores)
+        """The orders and parcels in all the state's files, those of earlier batches included."""
+        path = str(self.folder / "state")
+        return self.spark.read.parquet(path, recursiveFileLookup=True).count()
 
 
 @pytest.fixture
@@ -113,3 +113,11 @@ def test_a_stop_repeats_nothing_and_rows_behind_time_are_set_aside(spark, shop,
         shop.run()
     assert shop.run(closing=True) == [1, 3, 4, 6]
     assert_rows(rows_set_aside(spark, tmp_path), [(5, 7, day(10), None), (1, None, None, day(2))])
+
+
+def test_a_settled_backlog_never_enters_the_state(spark, shop, tmp_path):
+    orders = [order(n, 0, 0) for n in range(500)] + [order(500, 200, 200)]
+    parcels = [parcel(n, 2) for n in range(1, 500)] + [parcel(501, 200)]
+    assert shop.deliver(orders, parcels).run() == [0]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert_rows(remembered_rows(spark, tmp_path).select("order_id"), [(500,), (501,)])

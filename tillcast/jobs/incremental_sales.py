@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import Period
 from tillcast.operators import sales, star
-from tillcast.skew import join_lookup
+from tillcast.skew import HotKeys, join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
 from tillcast.sources.scratch import fresh_folder
@@ -36,7 +36,8 @@ def monthly_sales_table(spark: SparkSession, output_dir: str) -> MergedTable:
 def _load_totals(
     orders: DataFrame, items: DataFrame, products: DataFrame, geography: DataFrame
 ) -> DataFrame:
-    lines = star.items_with_products(items.distinct(), products.select("product_id"))
+    hot_keys = HotKeys(items, ["product_id"])
+    lines = star.items_with_products(items.distinct(), products.select("product_id"), hot_keys)
     regions = geography.select("zip", "region")
     located = star.orders_with_geography(orders.dropDuplicates(["order_id"]), regions)
     return (
@@ -98,7 +99,8 @@ def backfill_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     needed = ("order_id", "order_date", "zip", "loaded_at")
     orders.replace(catalog.distinct("shop_orders").select(*needed), "loaded_at")
     load_times = orders.read().select("order_id", "loaded_at")
-    lines.replace(join_lookup(catalog.distinct("order_items"), load_times, "order_id"), "loaded_at")
+    items, hot_keys = catalog.clustered("order_items"), catalog.hot_keys("order_items")
+    lines.replace(join_lookup(items, load_times, "order_id", hot_keys=hot_keys), "loaded_at")
     for year in orders.years():
         period = Period.of_year(year)
         apply_load(table, str(year), orders.read(period), lines.read(period), *dimensions)

@@ -5,6 +5,10 @@
 3. The nodes of a bucket are compared by exact weighted Jaccard similarity, unless their weights
    alone rule out a match or they are known to be in one class.
 
+IDF lets texts match in spite of different boilerplate, but it also makes the wording of a large
+family of near copies look like boilerplate. So every node goes through these steps with its term
+frequencies alone as well, and two texts are near if they are so under either weighting.
+
 The comparing is done in the tiles of ``linking``, which get each vector once and work on all their
 pairs as matrices. The classes are those that comparing all pairs of every bucket would give, but
 no pair becomes a row, and no bucket is capped or gathered in one task.
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import relabel
+from tillcast.llm.components import connected_components, relabel
 from tillcast.llm.documents import document_key, join_evenly, keep_once, valid_text
 from tillcast.llm.linking import Tile, linked_components, neighbourhoods
 from tillcast.llm.overlaps import WeightedSets, overlaps
@@ -74,11 +78,13 @@ def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` of the texts that are near another.
 
     Private weight never overlaps, so a node's shared weight bounds the nodes that it can match.
+    A text's two vectors are nodes of their own, in separate buckets, until their links are merged.
     """
-    signed = _with_bands(vectors, similarity).withColumn("features", F.size("vector.features"))
+    apart = vectors.withColumn("node", 2 * F.col("node") + F.col("with_idf").cast("long"))
+    signed = _with_bands(apart, similarity).withColumn("features", F.size("vector.features"))
     signed, size = staged(signed), F.col("shared") + F.col("private")
-    entries = signed.select(
-        F.explode("bands").alias("bucket"),
+    entries = signed.withColumn("band", F.explode("bands")).select(
+        F.xxhash64("band", "with_idf").alias("bucket"),
         "node",
         size.alias("size"),
         (F.col("shared") * (1 + 1 / similarity.lowest) - size).alias("room"),
@@ -86,7 +92,9 @@ def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("private") / size).alias("oddness"),
     )
     contents = signed.select("node", "features", "vector", "bands")
-    return linked_components(neighbourhoods(entries), contents, similarity.verify)
+    linked = linked_components(neighbourhoods(entries), contents, similarity.verify)
+    texts = [F.shiftright(end, 1) for end in ("node", "component")]
+    return connected_components(linked.select(*texts).toDF("a", "b"))
 
 
 def _digest() -> Column:

@@ -4,6 +4,9 @@ A shingle weighs ``(1 + ln tf) * (1 + ln((1 + texts) / (1 + df)))``. Most shingl
 only. They are told from the others in one shuffle of packed hashes and go no further: a text's
 private shingles become a single feature with their summed weight, which leaves its weighted
 Jaccard similarity to every other text as it was.
+
+The more near copies a text has, the less their common shingles weigh against their edits. So each
+text also gets a vector without the second factor, on which no other text has any bearing.
 """
 
 from functools import partial
@@ -42,7 +45,8 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
 
     ``texts`` is a stored table of distinct ``text``, each with a ``node`` number, its ``size`` in
     bytes and a 64-bit ``fingerprint``. Returns ``node``, the ``shared`` and the ``private`` weight,
-    and ``vector``: a struct of the arrays ``features`` and ``weights``.
+    and ``vector``: a struct of the arrays ``features`` and ``weights``. A text has up to two rows,
+    told apart by ``with_idf``.
     """
     count, text_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
 
@@ -58,20 +62,39 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
         join_evenly(postings, frequencies, "shingle")
         .groupBy("node")
         .agg(
-            F.collect_list(F.struct("shingle", weight)).alias("entries"),
+            F.collect_list(F.struct("shingle", "tf", weight)).alias("entries"),
             F.sum(weight).alias("shared"),
             F.sum("tf").alias("shared_tf"),
         )
     )
     # A term frequency is at least 1, so a smaller remainder is a rounding error.
     remainder = F.col("tf") - F.col("shared_tf")
-    private = F.when(remainder > 0.5, remainder * idf(F.lit(1))).otherwise(0.0)
-    own = F.struct(F.col("fingerprint").alias("shingle"), private.alias("weight"))
-    entries = F.when(private > 0, F.array_append("entries", own)).otherwise(F.col("entries"))
-    vector = F.struct(entries["shingle"].alias("features"), entries["weight"].alias("weights"))
+    private_tf = F.when(remainder > 0.5, remainder).otherwise(0.0)
+
+    def weighting(with_idf: bool, weights: str, shared: str, private: Column) -> Column:
+        def with_own(entries: str, own: Column) -> Column:
+            return F.when(private > 0, F.array_append(entries, own)).otherwise(F.col(entries))
+
+        vector = F.struct(
+            with_own("entries.shingle", F.col("fingerprint")).alias("features"),
+            with_own(weights, private).alias("weights"),
+        )
+        return F.struct(
+            F.lit(with_idf).alias("with_idf"),
+            F.col(shared).alias("shared"),
+            private.alias("private"),
+            vector.alias("vector"),
+        )
+
+    both = F.array(
+        weighting(True, "entries.weight", "shared", private_tf * idf(F.lit(1))),
+        weighting(False, "entries.tf", "shared_tf", private_tf),
+    )
     return (
         gathered.join(stored.where(F.col("shingle") == WHOLE_TEXT), "node")
-        .where(F.col("shared") >= min_shared * (F.col("shared") + private))
+        # Private shingles have the highest IDF, so a text never shares more with it than without.
+        .where(F.col("shared_tf") >= min_shared * (F.col("shared_tf") + private_tf))
         .join(texts.select("node", "fingerprint"), "node")
-        .select("node", "shared", private.alias("private"), vector.alias("vector"))
+        .select("node", F.inline(both))
+        .where(F.col("shared") >= min_shared * (F.col("shared") + F.col("private")))
     )

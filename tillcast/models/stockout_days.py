@@ -14,7 +14,7 @@ from tillcast.functions.numbers import ratio
 from tillcast.operators.inventory import has_plausible_stockout
 from tillcast.operators.star import items_with_dates
 from tillcast.operators.timeseries import date_span
-from tillcast.skew import HotKeys
+from tillcast.skew import HotKeys, in_bounded_parts
 
 # Days at most this far away tell a day's demand.
 NEARBY_DAYS = 30
@@ -119,7 +119,7 @@ def impute_stockout_days(
     else 0. ``demand_units`` is ``recorded_units``, raised towards a higher estimate by the
     certainty.
     """
-    span = date_span(orders, "order_date")
+    span, hot_keys = date_span(orders, "order_date"), hot_keys or HotKeys(items, ["order_id"])
     facts = (
         items.where(filled("product_id") & (F.col("quantity") > 0))
         .transform(items_with_dates, orders, hot_keys)
@@ -127,7 +127,7 @@ def impute_stockout_days(
         .agg(F.sum("quantity").alias("units"))
         .unionByName(_counted_days(inventory, *span), allowMissingColumns=True)
         .unionByName(_reported_days(periods, *span), allowMissingColumns=True)
-        # A product has a few rows per day at most, and all that follows is per product.
-        .repartition("product_id")
     )
-    return _with_demand(_days_with_certainty(facts, *span))
+    # A product has a few rows per day at most, and all that follows is per product.
+    by_product = in_bounded_parts(facts, hot_keys.row_count(), "product_id")
+    return _with_demand(_days_with_certainty(by_product, *span))

@@ -26,6 +26,9 @@ Columns = frozenset[int]
 TRIAL_ROWS = 20_000
 # One pass tries this many sets of columns, and looks at the rows behind this many repeats of each.
 _SETS_PER_PASS, _EXAMPLES = 64, 200
+# Before their proof, candidates are tried on one hash in this many. Unlike a sample of rows, that
+# keeps both rows of a repeat, so nearly all false candidates fall without a full shuffle.
+_SCREENING_STEP = 32
 
 
 def _smallest_outside(candidates: set[Columns], agreeing: Columns, width: int) -> set[Columns]:
@@ -67,13 +70,15 @@ def _agreements(rows: DataFrame, candidates: Sequence[Columns], repeats: DataFra
     return {frozenset(n for n, agree in enumerate(flags) if agree) for (flags,) in found.collect()}
 
 
-def _refutations(rows: DataFrame, candidates: Sequence[Columns]) -> set[Columns]:
+def _refutations(rows: DataFrame, candidates: Sequence[Columns], step: int = 1) -> set[Columns]:
     """Sets of columns in which two rows agree. Each candidate that is not unique lies in one.
 
     Only hashes are shuffled, and a candidate without a repeated hash is unique. For the others, a
     few repeats nearly always give real examples. If they were all collisions, all are looked at.
+    With a ``step`` only the hashes that it divides are compared, so repeats may be missed.
     """
-    counts = _hashed(rows, candidates).groupBy("candidate", "hash").count()
+    hashes = _hashed(rows, candidates).where(F.col("hash") % step == 0)
+    counts = hashes.groupBy("candidate", "hash").count()
     repeats = counts.where(F.col("count") > 1).drop("count")
     turn = F.row_number().over(Window.partitionBy("candidate").orderBy("hash")).alias("turn")
     examples = repeats.select("*", turn).where(F.col("turn") <= _EXAMPLES).drop("turn").collect()
@@ -87,7 +92,7 @@ def _refutations(rows: DataFrame, candidates: Sequence[Columns]) -> set[Columns]
     return found
 
 
-def _search(rows: DataFrame, candidates: set[Columns]) -> set[Columns]:
+def _search(rows: DataFrame, candidates: set[Columns], step: int = 1) -> set[Columns]:
     """Grow the candidates, level by level, until all are unique among these distinct rows.
 
     Two rows that refute one candidate refute every set within the columns that they agree in, so
@@ -97,7 +102,7 @@ def _search(rows: DataFrame, candidates: set[Columns]) -> set[Columns]:
     tried = {frozenset(range(width))}
     while untried := sorted(candidates - tried, key=sorted):
         for some in batched(untried, _SETS_PER_PASS):
-            for agreeing in sorted(_refutations(rows, some), key=len, reverse=True):
+            for agreeing in sorted(_refutations(rows, some, step), key=len, reverse=True):
                 candidates = _smallest_outside(candidates, agreeing, width)
         tried.update(untried)
     return candidates
@@ -115,6 +120,7 @@ def minimal_keys(df: DataFrame, trial_rows: int = TRIAL_ROWS) -> DataFrame:
     count, keys = rows.count(), {frozenset([place]) for place in range(len(df.columns))}
     if count > 2 * trial_rows:
         keys = _search(staged(rows.sample(trial_rows / count, seed=0).hint("rebalance")), keys)
+        keys = _search(rows, keys, _SCREENING_STEP)
     described = {
         ",".join(df.columns[place] for place in key): {
             "column_count": F.lit(len(key)),

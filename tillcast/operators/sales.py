@@ -185,9 +185,10 @@ def revenue_drivers(
         for name in ("orders", "units", "gross", "net")
         for when, chosen in (("now", is_now), ("before", ~is_now))
     }
+    hot_keys = hot_keys or HotKeys(items, ["order_id", "product_id"])
     lines = items_with_products(regular_lines(items), product_categories(products), hot_keys)
     side_by_side = (
-        _category_years(lines, orders)
+        _category_years(hot_keys.partition_if_even(lines, "order_id"), orders)
         .withColumn("sale_year", F.explode(F.array("own_year", F.col("own_year") + 1)))
         .groupBy("sale_year", "category")
         .agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])

@@ -1,52 +1,91 @@
 """Alert on orders that no parcel has left for in time, while orders and parcels arrive.
 
-The two streams meet in an outer join with watermarks. An order waits in the state until both
-streams have passed its due date, and comes out without a parcel if it is overdue. A parcel waits
-for as long as its order may still be exported in time. Then both are forgotten, so the state holds
-some weeks of trade however long the stream runs.
+An order waits in the state until both streams have passed its due date, and is overdue if it has
+met no parcel by then. A parcel waits for as long as its order may still be exported in time. Then
+both are forgotten, so the state holds some weeks of trade however long the stream runs.
+
+Each batch is joined with the state as a whole, and only what is still open afterwards is stored.
+Spark's join of two streams would write, look up and evict every row of a backlog one by one.
 
 For that each inbox must advance in time: orders by ``loaded_at``, parcels by ``ship_date``. Either
 may run ahead of the other. Rows that come behind both are not lost but set aside.
 """
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import parse_date
 from tillcast.operators.reshape import union_all
 from tillcast.sources import filesystem
 from tillcast.sources.catalog import Catalog
-from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder
+from tillcast.sources.filesystem import TemporaryFolder, child
+from tillcast.sources.schemas import empty_frame
+from tillcast.sources.scratch import fresh_folder, scratch_scope, staged
 from tillcast.streaming.replay import deliveries_in_time, state_partitions_for
-from tillcast.streaming.runtime import StreamOptions, read_inbox, start, without_nearby_copies
+from tillcast.streaming.runtime import StreamOptions, read_inbox, start
 
 DUE_DAYS = 7
 LATE_DAYS = 30
 UNWATCHED_STATUSES = ("cancelled", "unpaid")
 
-_ALERTS, _SET_ASIDE, _CLOSING = "alerts", "set_aside", "closing"
+_ALERTS, _SET_ASIDE, _CLOSING, _STATE = "alerts", "set_aside", "closing", "state"
+_PROGRESS = "progress.json"
 _ORDER = "order_id bigint, customer_id bigint, order_date date"
 _SCHEMAS = {
     _ALERTS: f"{_ORDER}, due_date date, alert string",
     _SET_ASIDE: f"{_ORDER}, ship_date date",
+    _STATE: f"{_ORDER}, due_date date, is_late boolean, day int, alerted boolean, ship_date date",
 }
 
-# Days since 1970. Spark's first watermark is that year's start, and the last day is beyond all.
-_FIRST_DAY, _LAST_DAY = 1, 100_000_000
+# Days are counted from 1970, and this one is beyond all.
+_LAST_DAY = 100_000_000
+
+# Per output folder, the last state that this process has written. No other is ever removed.
+_own_states: dict[str, TemporaryFolder] = {}
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The last finished batch, the name of the state that it left, and each inbox's newest day."""
+
+    batch_id: int = -1
+    state: str | None = None
+    loaded: int = -_LAST_DAY
+    shipped: int = -_LAST_DAY
+
+
+def _progress(spark: SparkSession, output_dir: str) -> _Progress:
+    if not filesystem.exists(spark, path := child(output_dir, _PROGRESS)):
+        return _Progress()
+    return _Progress(**json.loads(filesystem.read_text(spark, path)))
+
+
+def remembered_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The state: orders that wait or whose copies may still come, and recent parcels."""
+    if name := _progress(spark, output_dir).state:
+        return spark.read.schema(_SCHEMAS[_STATE]).parquet(child(output_dir, _STATE, name))
+    return empty_frame(spark, StructType.fromDDL(_SCHEMAS[_STATE]))
 
 
-def _moment(day_number: Column | int) -> Column:
-    """Midnight in UTC. All days before Spark's first watermark count as one."""
-    day = F.greatest(F.lit(day_number), F.lit(_FIRST_DAY))
-    return F.timestamp_seconds(day.cast("long") * 24 * 60 * 60)
+def _remember(rows: DataFrame, output_dir: str, progress: _Progress) -> None:
+    """Finish a batch: its progress is noted, and its rows become the state, in one step."""
+    folder = TemporaryFolder(rows.sparkSession, child(output_dir, _STATE))
+    rows.write.parquet(folder.path, mode="append")
+    folder.keep()
+    name = folder.path.rpartition("/")[2]
+    text = json.dumps(asdict(replace(progress, state=name)))
+    filesystem.write_text(rows.sparkSession, child(output_dir, _PROGRESS), text)
+    if earlier := _own_states.get(str(output_dir)):
+        earlier.remove()
+    _own_states[str(output_dir)] = folder
 
 
 def _watched(orders: DataFrame, due_days: int, late_days: int) -> DataFrame:
@@ -57,60 +96,80 @@ def _watched(orders: DataFrame, due_days: int, late_days: int) -> DataFrame:
         *("order_id", "customer_id", "order_date"),
         F.date_add("order_date", due_days).alias("due_date"),
         F.coalesce(F.datediff(loaded, "order_date") > late_days, F.lit(False)).alias("is_late"),
-        _moment(F.unix_date(loaded)).alias("loaded"),
-        _moment(F.unix_date(F.greatest(loaded, "order_date"))).alias("waits_from"),
+        F.unix_date(F.greatest(loaded, "order_date")).alias("day"),
+        F.lit(False).alias("alerted"),
+        F.unix_date(loaded).alias("loaded"),
     )
 
 
 def _shipped(shipments: DataFrame) -> DataFrame:
     days = shipments.select("order_id", parse_date(F.col("ship_date")).alias("ship_date"))
-    return days.where(filled("ship_date")).withColumn("shipped", _moment(F.unix_date("ship_date")))
+    return days.withColumns(dict.fromkeys(("day", "shipped"), F.unix_date("ship_date")))
 
 
-def _clocked(rows: DataFrame, time: str, closing: DataFrame, grace_days: int) -> DataFrame:
-    """The rows with a watermark that the closing mark moves as well. A day may come in parts."""
-    marked = rows.unionByName(closing.toDF(time), allowMissingColumns=True)
-    watermarked = marked.withWatermark(time, f"{grace_days} days 1 hour")
-    return watermarked.where(F.col(time) < _moment(_LAST_DAY))
-
-
-def _alerts(orders: DataFrame, parcels: DataFrame, due_days: int, late_days: int) -> DataFrame:
-    """The orders that match no parcel. A late one can't, so it comes out at once."""
-    orders = orders.dropDuplicates(["order_id", "waits_from"])
-    parcels = parcels.dropDuplicates().withColumnRenamed("order_id", "parcel_of")
-    # This range only tells Spark what it may forget. A day more covers any change of the clocks.
-    earliest = F.col("waits_from") - F.expr(f"INTERVAL {late_days + 1} DAYS")
-    latest = F.col("waits_from") + F.expr(f"INTERVAL {due_days + 1} DAYS")
+def _unsettled(orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each order that matches no parcel, once. A late one can't match any."""
+    shipped = parcels.select(F.col("order_id").alias("parcel_of"), "ship_date")
     in_time = [
         F.col("order_id") == F.col("parcel_of"),
         ~F.col("is_late"),
-        F.col("shipped").between(earliest, latest),
-        F.datediff("ship_date", "order_date").isin(list(range(due_days + 1))),
+        F.col("ship_date").between(F.col("order_date"), F.col("due_date")),
     ]
-    alert = F.when(F.col("is_late"), "late_order").otherwise("overdue").alias("alert")
-    unmatched = orders.join(parcels, in_time, "left").where(F.col("parcel_of").isNull())
-    return unmatched.select("order_id", "customer_id", "order_date", "due_date", alert)
-
-
-def _forgotten_until(spark: SparkSession, output_dir: str, batch_id: int) -> Column:
-    """The moment up to which a batch ignores rows: the watermark of the batch before it."""
-    if batch_id == 0:
-        return F.timestamp_millis(F.lit(0))
-    offsets = filesystem.read_text(spark, child(output_dir, f"checkpoint/offsets/{batch_id - 1}"))
-    return F.timestamp_millis(F.lit(json.loads(offsets.splitlines()[1])["batchWatermarkMs"]))
+    # Of an order's copies, the one that has been alerted on is the greatest.
+    details = F.max(F.struct("alerted", "customer_id", "order_date", "due_date", "is_late"))
+    return (
+        orders.drop("ship_date")
+        .join(shipped, in_time, "left_anti")
+        .groupBy("order_id", "day")
+        .agg(details.alias("details"))
+        .select("order_id", "day", "details.*")
+    )
 
 
-def _append(output_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Give each table one folder for the batch, unless an earlier attempt has done so."""
-    spark, draft = batch.sparkSession, child(output_dir, "_drafts", uuid4().hex)
-    too_late = F.col("time") <= _forgotten_until(spark, output_dir, batch_id)
-    table = F.when(filled("alert"), _ALERTS).when(too_late, _SET_ASIDE)
-    rows = batch.withColumn("table", table).where(filled("table")).drop("time")
-    rows.write.parquet(draft, partitionBy="table")
-    for part in filesystem.find(spark, draft, "table=*"):
-        target = child(output_dir, part.name.partition("=")[2], f"batch={batch_id}")
-        if not filesystem.exists(spark, target):
-            filesystem.publish(spark, part.path, target)
+def _append(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> None:
+    """Give the table one folder for the batch, unless an earlier attempt has done so."""
+    spark, target = rows.sparkSession, child(output_dir, table, f"batch={batch_id}")
+    if not filesystem.exists(spark, target) and not rows.isEmpty():
+        draft = child(output_dir, "_drafts", uuid4().hex)
+        rows.select(StructType.fromDDL(_SCHEMAS[table]).names).write.parquet(draft)
+        filesystem.publish(spark, draft, target)
+
+
+def _settle(
+    output_dir: str, late_days: int, grace_days: int, batch: DataFrame, batch_id: int
+) -> None:
+    """Join a batch with the state, append what is decided, and remember what is not."""
+    spark, day = batch.sparkSession, F.col("day")
+    before = _progress(spark, output_dir)
+    if batch_id == before.batch_id:
+        return
+    if batch_id != before.batch_id + 1:
+        raise RuntimeError(
+            f"The state in {output_dir} is at batch {before.batch_id} and its checkpoint at "
+            f"{batch_id}; they don't belong together"
+        )
+    with scratch_scope():
+        new = staged(batch.distinct())
+        newest = {"loaded": before.loaded, "shipped": before.shipped}
+        clocks = new.agg(*[F.greatest(F.max(name), F.lit(n)) for name, n in newest.items()]).first()
+        was_open, is_open = (min(days) - grace_days for days in (newest.values(), clocks))
+
+        state = remembered_rows(spark, output_dir)
+        rows = state.unionByName(new.where(day >= was_open).select(state.columns))
+        parcels = rows.where(filled("ship_date"))
+        orders = staged(_unsettled(rows.where(filled("order_date")), parcels))
+        is_decided = F.col("is_late") | (F.unix_date("due_date") < is_open)
+        alert = F.when(F.col("is_late"), "late_order").otherwise("overdue")
+        alerts = orders.where(is_decided & ~F.col("alerted")).withColumn("alert", alert)
+        _append(alerts, output_dir, _ALERTS, batch_id)
+        _append(new.where(day < was_open), output_dir, _SET_ASIDE, batch_id)
+
+        kept = [
+            orders.where(~is_decided | (day >= is_open)).withColumn("alerted", is_decided),
+            parcels.where(day >= is_open - late_days).distinct(),
+        ]
+        after = _Progress(batch_id, None, *clocks)
+        _remember(union_all(kept, fill_missing=True), output_dir, after)
 
 
 def start_overdue_alerts(
@@ -137,26 +196,17 @@ def start_overdue_alerts(
     for name in (*_SCHEMAS, _CLOSING):
         filesystem.make_folder(spark, child(output_dir, name))
     options = replace(options, files_per_batch=2**31 - 1)
-    marks = spark.readStream.schema("time timestamp").parquet(child(output_dir, _CLOSING))
-    clocked = partial(_clocked, closing=marks, grace_days=grace_days)
-    orders = _watched(read_inbox(spark, order_inbox, "shop_orders", options), due_days, late_days)
-    parcels = _shipped(read_inbox(spark, shipment_inbox, "shipments", options))
-
-    waiting = clocked(without_nearby_copies(orders.drop("loaded")), "waits_from")
-    shipped = clocked(without_nearby_copies(parcels), "shipped")
-    alerts = _alerts(waiting, shipped, due_days, late_days)
-    # The slowest watermark counts, so this third one keeps an order dated ahead from moving time.
-    arrivals = [
-        clocked(orders, "loaded").select(*alerts.columns[:3], F.col("waits_from").alias("time")),
-        parcels.withColumnRenamed("shipped", "time"),
-    ]
-    rows = union_all([alerts, *arrivals], fill_missing=True)
-    writer = rows.writeStream.foreachBatch(partial(_append, output_dir))
     if closing:
         options = replace(options, interval=None)
-        start(spark, writer, output_dir, options).awaitTermination()
-        mark = spark.range(0, 1, 1, 1).select(_moment(_LAST_DAY).alias("time"))
-        mark.write.parquet(child(output_dir, _CLOSING), mode="append")
+        mark = spark.range(0, 1, 1, 1).select(F.lit(_LAST_DAY), F.lit(_LAST_DAY))
+        mark.toDF("loaded", "shipped").write.parquet(child(output_dir, _CLOSING), mode="append")
+    arrivals = [
+        _watched(read_inbox(spark, order_inbox, "shop_orders", options), due_days, late_days),
+        _shipped(read_inbox(spark, shipment_inbox, "shipments", options)),
+        spark.readStream.schema("loaded int, shipped int").parquet(child(output_dir, _CLOSING)),
+    ]
+    settle = partial(_settle, output_dir, late_days, grace_days)
+    writer = union_all(arrivals, fill_missing=True).writeStream.foreachBatch(settle)
     return start(spark, writer, output_dir, options)
 
 
