@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import days
 from tests.comparison import assert_rows, query
+from tests.plans import plan_of
 from tillcast.business import HOLIDAYS
 from tillcast.functions.dates import Period
 from tillcast.jobs import deep_forecast, demand_scoring, learned_forecasts
@@ -348,3 +349,18 @@ def test_the_deep_forecast_adds_up_beats_naive_and_has_honest_bands(deep):
     assert error_ratio(rows, "forecast", "naive") < 0.85
     covered = [row.lower <= row.actual <= row.upper for row in totals if row.actual is not None]
     assert 0.7 < np.mean(covered) < 0.9
+
+
+def test_the_long_forecast_sorts_no_series_by_window(spark, empty_dir, monkeypatch):
+    ledger = spark.range(120).selectExpr(
+        "id % 2 AS store_id", "date '2022-07-01' + int(id div 2) AS day", "id + 1D AS y"
+    )
+    stored, staged = [], boosted_revenue.staged
+    monkeypatch.setattr(
+        boosted_revenue, "staged", lambda df, **how: stored.append(df) or staged(df, **how)
+    )
+    week, campaigns = Period(date(2022, 9, 1), date(2022, 9, 7)), clean_promotions(spark, empty_dir)
+    forecast = boosted_revenue.horizon_forecast(ledger, "day", "y", campaigns, [], week, STORE)
+    assert not any("Window" in plan_of(df) for df in (*stored, forecast))
+    assert {df.count() for df in stored} == {2}
+    assert forecast.where("predicted > 0").count() == 14
