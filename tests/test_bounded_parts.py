@@ -13,6 +13,7 @@ from tillcast.sources.catalog import Catalog
 # Each report, the table and key that its parts follow, and how many of its frames get those parts.
 CASES = [
     ("ledger_head_and_tail", "daily_ledger", "store_id", 1),
+    ("revenue_drivers", "order_items", "order_id", 3),
 ]
 
 

@@ -64,6 +64,6 @@ def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's change came from orders, basket size, mix, price and discount."""
     catalog = Catalog(spark, data_dir)
-    items, orders = catalog.clustered("order_items"), catalog.distinct("shop_orders")
+    items, orders = catalog.lines_and_orders()
     products = catalog.distinct("products")
     return sales.revenue_drivers(items, orders, products, catalog.hot_keys("order_items"))
