@@ -14,6 +14,7 @@ from tillcast.sources.catalog import Catalog
 CASES = [
     ("ledger_head_and_tail", "daily_ledger", "store_id", 1),
     ("revenue_drivers", "order_items", "order_id", 3),
+    ("table_grain_report", "daily_ledger", "store_id", 1),
 ]
 
 
