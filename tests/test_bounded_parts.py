@@ -15,6 +15,7 @@ CASES = [
     ("ledger_head_and_tail", "daily_ledger", "store_id", 1),
     ("revenue_drivers", "order_items", "order_id", 3),
     ("table_grain_report", "daily_ledger", "store_id", 1),
+    ("boosted_revenue_forecast", "daily_ledger", "store_id", 1),
 ]
 
 
