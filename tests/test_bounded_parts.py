@@ -16,6 +16,7 @@ CASES = [
     ("revenue_drivers", "order_items", "order_id", 3),
     ("table_grain_report", "daily_ledger", "store_id", 1),
     ("boosted_revenue_forecast", "daily_ledger", "store_id", 1),
+    ("monthly_order_kpis", "order_items", "order_id", 2),
 ]
 
 
