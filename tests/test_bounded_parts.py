@@ -17,6 +17,7 @@ CASES = [
     ("table_grain_report", "daily_ledger", "store_id", 1),
     ("boosted_revenue_forecast", "daily_ledger", "store_id", 1),
     ("monthly_order_kpis", "order_items", "order_id", 2),
+    ("stockout_sales_impact", "order_items", "order_id", 2),
 ]
 
 
