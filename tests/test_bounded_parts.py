@@ -18,6 +18,7 @@ CASES = [
     ("boosted_revenue_forecast", "daily_ledger", "store_id", 1),
     ("monthly_order_kpis", "order_items", "order_id", 2),
     ("stockout_sales_impact", "order_items", "order_id", 2),
+    ("customer_future_value", "order_items", "order_id", 2),
 ]
 
 
