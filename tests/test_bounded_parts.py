@@ -19,6 +19,7 @@ CASES = [
     ("monthly_order_kpis", "order_items", "order_id", 2),
     ("stockout_sales_impact", "order_items", "order_id", 2),
     ("customer_future_value", "order_items", "order_id", 2),
+    ("daily_stockout_imputation", "order_items", "order_id", 2),
 ]
 
 
