@@ -20,6 +20,7 @@ CASES = [
     ("stockout_sales_impact", "order_items", "order_id", 2),
     ("customer_future_value", "order_items", "order_id", 2),
     ("daily_stockout_imputation", "order_items", "order_id", 2),
+    ("stockout_adjusted_forecast", "order_items", "order_id", 2),
 ]
 
 
