@@ -21,6 +21,7 @@ CASES = [
     ("customer_future_value", "order_items", "order_id", 2),
     ("daily_stockout_imputation", "order_items", "order_id", 2),
     ("stockout_adjusted_forecast", "order_items", "order_id", 2),
+    ("campaign_controlled_lift", "order_items", "order_id", 2),
 ]
 
 
