@@ -22,6 +22,7 @@ CASES = [
     ("daily_stockout_imputation", "order_items", "order_id", 2),
     ("stockout_adjusted_forecast", "order_items", "order_id", 2),
     ("campaign_controlled_lift", "order_items", "order_id", 2),
+    ("customer_value", "order_items", "order_id", 2),
 ]
 
 
