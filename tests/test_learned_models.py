@@ -23,6 +23,7 @@ from tillcast.models.boosting import BoostedTrees, Boosting, category_codes
 from tillcast.models.daily_demand import DailyDemandModel
 from tillcast.models.network import Network
 from tillcast.models.product_demand import product_demand_forecast
+from tillcast.plans import forecasting
 from tillcast.plans.forecasting import forecast_holdout_backtest, forecast_model_comparison
 from tillcast.plans.ledger import STORE, clean_ledger
 from tillcast.plans.quality import clean_promotions
@@ -364,3 +365,10 @@ def test_the_long_forecast_sorts_no_series_by_window(spark, empty_dir, monkeypat
     assert not any("Window" in plan_of(df) for df in (*stored, forecast))
     assert {df.count() for df in stored} == {2}
     assert forecast.where("predicted > 0").count() == 14
+
+
+def test_the_comparison_hands_the_trees_a_stored_ledger(spark, empty_dir, monkeypatch):
+    given, forecast = [], forecasting.horizon_forecast
+    monkeypatch.setattr(forecasting, "horizon_forecast", lambda *a: given.append(a) or forecast(*a))
+    assert forecasting.forecast_model_comparison(spark, empty_dir).isEmpty()
+    assert "Exchange" not in plan_of(given[0][0])
