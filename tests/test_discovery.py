@@ -94,3 +94,17 @@ def test_coverage_right_at_the_limit_and_types_that_never_match(spark):
         ("parent", "id", "child", "just", 19, 19, 0, 1.0),
     ]
     assert_rows(discover_references(tables), both_ways)
+
+
+def test_false_keys_fall_before_all_hashes_are_shuffled(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr("id", "id % 99000 AS nearly")
+    passes, refutations = [], discovery._refutations
+
+    def recording(df, candidates, step=1):
+        passes.append((df.count(), step, list(candidates)))
+        return refutations(df, candidates, step)
+
+    monkeypatch.setattr(discovery, "_refutations", recording)
+    assert [key.key_columns for key in discovery.minimal_keys(rows, 200).collect()] == ["id"]
+    in_full = [sets for count, step, sets in passes if (count, step) == (100_000, 1)]
+    assert in_full == [[frozenset([0])]]
