@@ -23,6 +23,7 @@ CASES = [
     ("stockout_adjusted_forecast", "order_items", "order_id", 2),
     ("campaign_controlled_lift", "order_items", "order_id", 2),
     ("customer_value", "order_items", "order_id", 2),
+    ("data_cleaning_job", "daily_ledger", "store_id", 1),
 ]
 
 

@@ -82,7 +82,8 @@ def clean_tables(
     def clean(name: str) -> DataFrame:
         table, repairs = cleaned_table(spark, output_dir, name), REPAIRS.get(name, Repairs())
         if run_id is None or table.notes().get("run_id") != run_id:
-            counts = _write_cleaned(catalog.raw(name), repairs, table)
+            # In bounded parts, the search for copies needs no disk beyond its one shuffle.
+            counts = _write_cleaned(catalog.clustered(name, keep_copies=True), repairs, table)
             table.annotate({"run_id": run_id, **counts})
         return _audit(table, repairs)
 
