@@ -24,6 +24,7 @@ CASES = [
     ("campaign_controlled_lift", "order_items", "order_id", 2),
     ("customer_value", "order_items", "order_id", 2),
     ("data_cleaning_job", "daily_ledger", "store_id", 1),
+    ("traffic_sales_analysis", "order_items", "order_id", 2),
 ]
 
 

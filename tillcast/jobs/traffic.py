@@ -60,7 +60,7 @@ def analyse_traffic(
     # A bad line has only nulls. Stored, so that no filter parses a line once for each value.
     visits = staged(parsed.select("file_name", *TRAFFIC_COLUMNS))
     sessions = materialize(traffic.daily_sessions(visits))
-    trade = traffic.daily_trade(catalog.clustered("order_items"), catalog.distinct("shop_orders"))
+    trade = traffic.daily_trade(*catalog.lines_and_orders())
     days = traffic.traffic_beside_trade(sessions, trade)
     StoredTable(spark, child(output_dir, "traffic_days")).replace(days)
     leads = traffic.sales_after_traffic(sessions, trade, range(max_lag_days + 1))
