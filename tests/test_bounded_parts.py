@@ -25,6 +25,7 @@ CASES = [
     ("customer_value", "order_items", "order_id", 2),
     ("data_cleaning_job", "daily_ledger", "store_id", 1),
     ("traffic_sales_analysis", "order_items", "order_id", 2),
+    ("segment_performance", "order_items", "order_id", 2),
 ]
 
 
