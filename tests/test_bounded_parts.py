@@ -26,6 +26,7 @@ CASES = [
     ("data_cleaning_job", "daily_ledger", "store_id", 1),
     ("traffic_sales_analysis", "order_items", "order_id", 2),
     ("segment_performance", "order_items", "order_id", 2),
+    ("revenue_autocorrelation", "daily_ledger", "store_id", 1),
 ]
 
 
