@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of, record_checkpoints, record_frames
 from tests.stops import losing_shuffles
+from tillcast.jobs import incremental_sales
 from tillcast.operators.joins import attach_stats
 from tillcast.plans.ledger import seasonality_index
 from tillcast.plans.promotions import promo_revenue_overlay
@@ -170,3 +171,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, retail_dir, configure)
 def test_backtests_shuffle_only_to_gather_each_store(spark, retail_dir, configure, name):
     configure(NO_BROADCAST)
     assert plan_of(all_reports()[name](spark, retail_dir)).count("Exchange") <= 3
+
+
+def test_a_load_shuffles_its_lines_by_order_alone(spark, awkward_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    names = "shop_orders", "order_items", "products", "zip_areas"
+    totals = incremental_sales._load_totals(*Catalog(spark, awkward_dir).raw_tables(names).values())
+    assert not re.search(r"hashpartitioning\([^)]*product_id", plan_of(totals))

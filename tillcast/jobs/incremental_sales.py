@@ -16,7 +16,7 @@ from tillcast.operators import sales, star
 from tillcast.skew import HotKeys, join_lookup
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child
-from tillcast.sources.scratch import fresh_folder
+from tillcast.sources.scratch import fresh_folder, staged
 from tillcast.sources.stored import MergedTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,9 @@ def monthly_sales_table(spark: SparkSession, output_dir: str) -> MergedTable:
 def _load_totals(
     orders: DataFrame, items: DataFrame, products: DataFrame, geography: DataFrame
 ) -> DataFrame:
-    hot_keys = HotKeys(items, ["product_id"])
-    lines = star.items_with_products(items.distinct(), products.select("product_id"), hot_keys)
+    hot_keys = HotKeys(items, ["order_id", "product_id"])
+    by_order = hot_keys.partition_if_even(items, "order_id").distinct()
+    lines = star.items_with_products(by_order, products.select("product_id"), hot_keys)
     regions = geography.select("zip", "region")
     located = star.orders_with_geography(orders.dropDuplicates(["order_id"]), regions)
     return (
@@ -90,16 +91,17 @@ def merge_load(
 def backfill_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Apply a whole history, oldest first, with one load per year in which orders were exported.
 
-    Orders and lines are first laid out by load, so that each load reads only its own rows.
+    Orders and lines are first laid out by load, so that each load reads only its own rows. The
+    lines keep their copies until then, and the product ids are stored apart for all loads to share.
     """
     catalog, table = Catalog(spark, data_dir), monthly_sales_table(spark, output_dir)
-    dimensions = catalog.raw("products"), catalog.raw("zip_areas")
+    dimensions = staged(catalog.raw("products").select("product_id")), catalog.raw("zip_areas")
     staging = fresh_folder(spark, "loads")
     orders, lines = (StoredTable(spark, child(staging, name)) for name in ("orders", "lines"))
     needed = ("order_id", "order_date", "zip", "loaded_at")
     orders.replace(catalog.distinct("shop_orders").select(*needed), "loaded_at")
     load_times = orders.read().select("order_id", "loaded_at")
-    items, hot_keys = catalog.clustered("order_items"), catalog.hot_keys("order_items")
+    items, hot_keys = catalog.raw("order_items"), catalog.hot_keys("order_items")
     lines.replace(join_lookup(items, load_times, "order_id", hot_keys=hot_keys), "loaded_at")
     for year in orders.years():
         period = Period.of_year(year)
