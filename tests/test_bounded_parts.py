@@ -27,6 +27,7 @@ CASES = [
     ("traffic_sales_analysis", "order_items", "order_id", 2),
     ("segment_performance", "order_items", "order_id", 2),
     ("revenue_autocorrelation", "daily_ledger", "store_id", 1),
+    ("lag_features", "daily_ledger", "store_id", 1),
 ]
 
 
