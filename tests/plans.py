@@ -33,6 +33,19 @@ def record_checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
     return record_frames(monkeypatch, "checkpoint")
 
 
+def record_repartitions(monkeypatch: pytest.MonkeyPatch) -> list[tuple]:
+    """A list that receives the arguments of every ``repartition`` by named columns."""
+    asked, repartition = [], ClassicDataFrame.repartition
+
+    def recording(df: DataFrame, *layout):
+        if isinstance(layout[-1], str):
+            asked.append(layout)
+        return repartition(df, *layout)
+
+    monkeypatch.setattr(ClassicDataFrame, "repartition", recording)
+    return asked
+
+
 def unscalable_steps(plan: str) -> list[str]:
     """All-pairs joins, row-by-row Python, and windows that gather their input in one task."""
     sorting = r"(?:.*(?:Sort|ShuffleQueryStage).*\n)*"
