@@ -35,7 +35,7 @@ def flooded_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["ledger_head_and_tail", "revenue_autocorrelation"])
+@pytest.mark.parametrize("name", ["ledger_head_and_tail", "revenue_autocorrelation", "lag_features"])
 def test_a_flood_of_copies_leaves_the_stores_in_bounded_parts(
     spark, flooded_dir, monkeypatch, name
 ):
