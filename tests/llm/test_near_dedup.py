@@ -152,3 +152,12 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
         found[component].add(node)
     expected = merged({node for edge in edges for node in edge}, edges)
     assert len(found) == 3 and all(expected[name] == nodes for name, nodes in found.items())
+
+
+def test_a_linked_family_is_not_compared_under_the_second_weighting(spark, monkeypatch):
+    original, seats, links = prose(400, "family"), [], linking._links
+    rows = list(enumerate([original, *(edited(original, 200, mark=n) for n in range(39))]))
+    monkeypatch.setattr(linking, "_links", lambda *a: seats.append(a[0]) or links(*a))
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert_rows(classes.where("kept").select("class_size"), [(len(rows),)])
+    assert [seated.select("node").distinct().count() for seated in seats] == [len(rows)]

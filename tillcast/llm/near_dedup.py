@@ -74,27 +74,51 @@ def _with_bands(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     return vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, bands array<long>")
 
 
-def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` of the texts that are near another.
+def _candidates(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``neighbourhoods`` of the vectors of one weighting.
 
     Private weight never overlaps, so a node's shared weight bounds the nodes that it can match.
-    A text's two vectors are nodes of their own, in separate buckets, until their links are merged.
     """
-    apart = vectors.withColumn("node", 2 * F.col("node") + F.col("with_idf").cast("long"))
-    signed = _with_bands(apart, similarity).withColumn("features", F.size("vector.features"))
-    signed, size = staged(signed), F.col("shared") + F.col("private")
-    entries = signed.withColumn("band", F.explode("bands")).select(
-        F.xxhash64("band", "with_idf").alias("bucket"),
+    size = F.col("shared") + F.col("private")
+    entries = signed.withColumn("bucket", F.explode("bands")).select(
+        "bucket",
         "node",
         size.alias("size"),
         (F.col("shared") * (1 + 1 / similarity.lowest) - size).alias("room"),
         F.lit(1).alias("members"),
         (F.col("private") / size).alias("oddness"),
     )
-    contents = signed.select("node", "features", "vector", "bands")
-    linked = linked_components(neighbourhoods(entries), contents, similarity.verify)
-    texts = [F.shiftright(end, 1) for end in ("node", "component")]
-    return connected_components(linked.select(*texts).toDF("a", "b"))
+    return neighbourhoods(entries)
+
+
+def _still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The stored neighbourhoods whose nodes don't all lie in one component of ``labels``."""
+    placed = join_evenly(members, labels, "node", how="left")
+    component = F.coalesce("component", "node")
+    pivots = placed.groupBy("pivot").agg((F.min(component) != F.max(component)).alias("is_open"))
+    return join_evenly(members, pivots.where("is_open").select("pivot"), "pivot", how="left_semi")
+
+
+def _labels(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``component`` of the texts that are near another under either weighting.
+
+    Term frequencies alone come first. They link the large families, which then take no seats in
+    the tiles of the second weighting.
+    """
+    signed = _with_bands(vectors, similarity).withColumn("features", F.size("vector.features"))
+    signed = staged(signed)
+    plain, with_idf = signed.where(~F.col("with_idf")), signed.where("with_idf")
+
+    def linked(members: DataFrame, nodes: DataFrame) -> DataFrame:
+        contents = nodes.select("node", "features", "vector", "bands")
+        return linked_components(members, contents, similarity.verify)
+
+    labels = linked(_candidates(plain, similarity), plain)
+    members = staged(_still_open(staged(_candidates(with_idf, similarity)), labels))
+    if members.isEmpty():
+        return labels
+    links = labels.unionByName(linked(members, with_idf))
+    return connected_components(links.select("node", "component").toDF("a", "b"))
 
 
 def _digest() -> Column:
