@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.plans import plan_of
 from tests.stops import Stopped
 from tillcast.reports import equivalent_sql
 from tillcast.sources import filesystem
+from tillcast.streaming import overdue_alerts
 from tillcast.streaming.overdue_alerts import (
     remembered_rows,
     rows_set_aside,
@@ -121,3 +123,12 @@ def test_a_settled_backlog_never_enters_the_state(spark, shop, tmp_path):
     assert shop.deliver(orders, parcels).run() == [0]
     assert not (tmp_path / "checkpoint" / "state").exists()
     assert_rows(remembered_rows(spark, tmp_path).select("order_id"), [(500,), (501,)])
+
+
+def test_one_shuffle_of_a_batch_serves_its_copies_and_its_join(shop, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, staged = [], overdue_alerts.staged
+    monkeypatch.setattr(overdue_alerts, "staged", lambda d: plans.append(plan_of(d)) or staged(d))
+    orders, parcels = [order(1, 0, 0), order(2, 0, 0)] * 2, [parcel(2, 7), parcel(1, 8)] * 2
+    assert shop.deliver(orders, parcels).run(closing=True) == [1]
+    assert [plan.count("Exchange") for plan in plans] == [0, 2]

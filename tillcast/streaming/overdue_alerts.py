@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions.columns import filled
 from tillcast.functions.dates import parse_date
 from tillcast.operators.reshape import union_all
+from tillcast.skew import partition_if_even
 from tillcast.sources import filesystem
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import TemporaryFolder, child
@@ -107,9 +108,15 @@ def _shipped(shipments: DataFrame) -> DataFrame:
     return days.withColumns(dict.fromkeys(("day", "shipped"), F.unix_date("ship_date")))
 
 
-def _unsettled(orders: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Each order that matches no parcel, once. A late one can't match any."""
-    shipped = parcels.select(F.col("order_id").alias("parcel_of"), "ship_date")
+def _unsettled(rows: DataFrame) -> DataFrame:
+    """Of stored orders and parcels, each order that matches no parcel, once. A late one can't.
+
+    Unless an order is hot, one shuffle into bounded parts serves to drop the copies and to join.
+    """
+    by_order = partition_if_even(rows, "order_id")
+    orders = by_order.where(filled("order_date")).drop("ship_date").distinct()
+    parcels = by_order.where(filled("ship_date")).select("order_id", "ship_date").distinct()
+    shipped = parcels.withColumnRenamed("order_id", "parcel_of")
     in_time = [
         F.col("order_id") == F.col("parcel_of"),
         ~F.col("is_late"),
@@ -118,8 +125,7 @@ def _unsettled(orders: DataFrame, parcels: DataFrame) -> DataFrame:
     # Of an order's copies, the one that has been alerted on is the greatest.
     details = F.max(F.struct("alerted", "customer_id", "order_date", "due_date", "is_late"))
     return (
-        orders.drop("ship_date")
-        .join(shipped, in_time, "left_anti")
+        orders.join(shipped, in_time, "left_anti")
         .groupBy("order_id", "day")
         .agg(details.alias("details"))
         .select("order_id", "day", "details.*")
@@ -149,24 +155,23 @@ def _settle(
             f"{batch_id}; they don't belong together"
         )
     with scratch_scope():
-        new = staged(batch.distinct())
+        new = staged(batch)
         newest = {"loaded": before.loaded, "shipped": before.shipped}
         clocks = new.agg(*[F.greatest(F.max(name), F.lit(n)) for name, n in newest.items()]).first()
         was_open, is_open = (min(days) - grace_days for days in (newest.values(), clocks))
 
         state = remembered_rows(spark, output_dir)
         rows = state.unionByName(new.where(day >= was_open).select(state.columns))
-        parcels = rows.where(filled("ship_date"))
-        orders = staged(_unsettled(rows.where(filled("order_date")), parcels))
+        orders = staged(_unsettled(rows))
         is_decided = F.col("is_late") | (F.unix_date("due_date") < is_open)
         alert = F.when(F.col("is_late"), "late_order").otherwise("overdue")
         alerts = orders.where(is_decided & ~F.col("alerted")).withColumn("alert", alert)
         _append(alerts, output_dir, _ALERTS, batch_id)
-        _append(new.where(day < was_open), output_dir, _SET_ASIDE, batch_id)
+        _append(new.where(day < was_open).distinct(), output_dir, _SET_ASIDE, batch_id)
 
         kept = [
             orders.where(~is_decided | (day >= is_open)).withColumn("alerted", is_decided),
-            parcels.where(day >= is_open - late_days).distinct(),
+            rows.where(filled("ship_date") & (day >= is_open - late_days)).distinct(),
         ]
         after = _Progress(batch_id, None, *clocks)
         _remember(union_all(kept, fill_missing=True), output_dir, after)
