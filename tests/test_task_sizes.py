@@ -45,3 +45,13 @@ def test_a_flood_of_copies_leaves_the_stores_in_bounded_parts(
     assert asked == [(parts, "store_id")]
     if sql := equivalent_sql(report):
         assert_matches_sql(result, flooded_dir, sql)
+
+
+def test_the_grain_groups_long_texts_by_their_digests(spark, monkeypatch):
+    long, grouped, count_copies = "x" * 5000, [], profiling.count_copies
+    monkeypatch.setattr(profiling, "count_copies", lambda d: grouped.append(d) or count_copies(d))
+    rows = [(1, long + "a"), (1, long + "a"), (1, long + "b"), (2, "2020-01-01"), (None, long)]
+    table = spark.createDataFrame(rows, "id long, note string")
+    report = profiling.grain_report({"notes": table}, {"notes": ["id"]})
+    assert_rows(report, [("notes", 5, 1, 3, 1, 1, False, "")])
+    assert grouped[0].agg(F.max(F.length("note"))).first()[0] == 64

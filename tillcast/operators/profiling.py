@@ -277,8 +277,9 @@ def _grain(df: DataFrame, key: Sequence[str]) -> DataFrame:
             vote = F.when(parse_date(text).isNotNull(), copies).when(text.isNotNull(), -copies)
             votes[f"_votes_{position}"] = vote
             time_columns.append(F.when(F.sum(f"_votes_{position}") > 0, field.name))
+    # A long text is no date, and neither is its digest, which keeps the grouped rows narrow.
     per_key = (
-        count_copies(df)
+        count_copies(with_short_texts(df))
         .groupBy(*map(named, key))
         .agg(
             F.sum(copies).alias("_rows"),
