@@ -55,3 +55,11 @@ def test_the_grain_groups_long_texts_by_their_digests(spark, monkeypatch):
     report = profiling.grain_report({"notes": table}, {"notes": ["id"]})
     assert_rows(report, [("notes", 5, 1, 3, 1, 1, False, "")])
     assert grouped[0].agg(F.max(F.length("note"))).first()[0] == 64
+
+
+def test_campaign_features_move_no_row_of_a_series(spark, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ends = F.lit("2012-01-01").cast("date"), F.lit("2022-12-31").cast("date")
+    campaigns = campaigns_between(spark, awkward_dir, *ends)
+    plan = plan_of(promo_features(clean_ledger(spark, awkward_dir), "sale_date", campaigns))
+    assert "BroadcastHashJoin [sale_date" in plan and "SortMergeJoin [sale_date" not in plan
