@@ -63,3 +63,13 @@ def test_campaign_features_move_no_row_of_a_series(spark, awkward_dir, configure
     campaigns = campaigns_between(spark, awkward_dir, *ends)
     plan = plan_of(promo_features(clean_ledger(spark, awkward_dir), "sale_date", campaigns))
     assert "BroadcastHashJoin [sale_date" in plan and "SortMergeJoin [sale_date" not in plan
+
+
+def test_the_imputation_drops_stock_copies_in_bounded_parts(spark, awkward_dir, monkeypatch):
+    parts = parts_for(Catalog(spark, awkward_dir).raw("inventory"), monkeypatch)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", float("inf"))
+    asked = record_repartitions(monkeypatch)
+    result = daily_stockout_imputation(spark, awkward_dir)
+    assert [layout[-1] for layout in asked].count("product_id") == 2
+    assert (parts, "product_id") in asked
+    assert_matches_sql(result, awkward_dir, equivalent_sql(daily_stockout_imputation))

@@ -58,7 +58,7 @@ def daily_stockout_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     periods = catalog.raw_or_empty("stockout_periods")
     items, orders = catalog.lines_and_orders()
-    stock, hot_keys = catalog.distinct("inventory"), catalog.hot_keys("order_items")
+    stock, hot_keys = catalog.clustered("inventory"), catalog.hot_keys("order_items")
     return impute_stockout_days(stock, periods, items, orders, hot_keys)
 
 
