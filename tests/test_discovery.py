@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, connect
+from tests.plans import record_repartitions
+from tillcast import skew
 from tillcast.operators import discovery
 from tillcast.operators.discovery import discover_references, minimal_keys
 from tillcast.plans.profiling import discovered_keys, discovered_references
@@ -108,3 +110,12 @@ def test_false_keys_fall_before_all_hashes_are_shuffled(spark, monkeypatch):
     assert [key.key_columns for key in discovery.minimal_keys(rows, 200).collect()] == ["id"]
     in_full = [sets for count, step, sets in passes if (count, step) == (100_000, 1)]
     assert in_full == [[frozenset([0])]]
+
+
+def test_rows_and_hashes_are_grouped_in_bounded_parts(spark, monkeypatch):
+    parts = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50_000)
+    rows, asked = spark.range(50_000 * parts).selectExpr("id"), record_repartitions(monkeypatch)
+    keys = minimal_keys(rows.selectExpr("id", "id % 7 AS weekday"))
+    assert_rows(keys, [("id", 1, 50_000 * parts, 0)])
+    assert {(parts, "c0"), (parts, "candidate", "hash")} <= set(asked)

@@ -16,6 +16,7 @@ from tillcast.functions.columns import any_null, filled, named
 from tillcast.functions.numbers import ratio
 from tillcast.operators.profiling import Tables, with_short_texts
 from tillcast.operators.reshape import labelled_union, stack, union_all
+from tillcast.skew import in_bounded_parts, partition_if_even
 from tillcast.sources.literals import literal_frame
 from tillcast.sources.scratch import staged
 
@@ -78,6 +79,9 @@ def _refutations(rows: DataFrame, candidates: Sequence[Columns], step: int = 1)
     With a ``step`` only the hashes that it divides are compared, so repeats may be missed.
     """
     hashes = _hashed(rows, candidates).where(F.col("hash") % step == 0)
+    # After the trial hardly a hash repeats, so counting before the shuffle would only spill.
+    if (count := rows.count()) > 2 * TRIAL_ROWS:
+        hashes = in_bounded_parts(hashes, count * len(candidates) // step, "candidate", "hash")
     counts = hashes.groupBy("candidate", "hash").count()
     repeats = counts.where(F.col("count") > 1).drop("count")
     turn = F.row_number().over(Window.partitionBy("candidate").orderBy("hash")).alias("turn")
@@ -116,7 +120,7 @@ def minimal_keys(df: DataFrame, trial_rows: int = TRIAL_ROWS) -> DataFrame:
     null in the key. An empty table has no key, and in a table of one row each column is one.
     """
     numbered = with_short_texts(df).toDF(*[f"c{place}" for place in range(len(df.columns))])
-    rows = staged(numbered.distinct())
+    rows = staged(partition_if_even(numbered, "c0").distinct())
     count, keys = rows.count(), {frozenset([place]) for place in range(len(df.columns))}
     if count > 2 * trial_rows:
         keys = _search(staged(rows.sample(trial_rows / count, seed=0).hint("rebalance")), keys)
