@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import PurePosixPath
 
 import pytest
 from pyspark.sql import DataFrame
@@ -46,6 +47,23 @@ def record_repartitions(monkeypatch: pytest.MonkeyPatch) -> list[tuple]:
     return asked
 
 
+def record_reads(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that receives a folder's name for every action or write whose plan scans it."""
+    folders = []
+
+    def recording(run):
+        def action(df: DataFrame, *arguments):
+            folders.extend({PurePosixPath(file).parent.name for file in df.inputFiles()})
+            return run(df, *arguments)
+
+        return action
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
+    monkeypatch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+    return folders
+
+
 def unscalable_steps(plan: str) -> list[str]:
     """All-pairs joins, row-by-row Python, and windows that gather their input in one task."""
     sorting = r"(?:.*(?:Sort|ShuffleQueryStage).*\n)*"

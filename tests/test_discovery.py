@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, connect
-from tests.plans import record_repartitions
+from tests.plans import record_reads, record_repartitions
 from tillcast import skew
 from tillcast.operators import discovery
 from tillcast.operators.discovery import discover_references, minimal_keys
 from tillcast.plans.profiling import discovered_keys, discovered_references
-from tillcast.sources.schemas import BUSINESS_TABLES
+from tillcast.sources.schemas import BUSINESS_TABLES, TABLES, empty_frame
 
 
 def tables_in(data_dir):
@@ -119,3 +119,31 @@ def test_rows_and_hashes_are_grouped_in_bounded_parts(spark, monkeypatch):
     keys = minimal_keys(rows.selectExpr("id", "id % 7 AS weekday"))
     assert_rows(keys, [("id", 1, 50_000 * parts, 0)])
     assert {(parts, "c0"), (parts, "candidate", "hash")} <= set(asked)
+
+
+def test_the_stored_rows_are_not_read_for_a_count(spark, monkeypatch):
+    table = spark.range(5_000).selectExpr("id", "nullif(id % 7, 0) AS weekday")
+    reads = record_reads(monkeypatch)
+    assert minimal_keys(table, trial_rows=200).collect() == [("id", 1, 5_000, 0)]
+    # For the first rows, the screening and the proof.
+    assert reads.count(reads[0]) == 3
+
+
+def test_a_table_that_was_not_delivered_has_no_keys(spark):
+    assert minimal_keys(empty_frame(spark, TABLES["stockout_periods"].schema)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(None, None, None)],
+        [(n or None, n % 2 or None, n % 3 or None) for n in range(30)],
+        [(n // 5 or None, n % 5 or None, n % 2 or None) for n in range(30)],
+        [(n % 2 or None, n % 3 or None, n % 5) for n in range(30)],
+    ],
+    ids=["empty", "only nulls", "in one column", "in some columns", "in all that have nulls"],
+)
+def test_null_key_rows_count_once_despite_copies_and_several_nulls(spark, rows):
+    table = spark.createDataFrame(rows * 2, "rows int, c0 int, other int")
+    assert_rows(minimal_keys(table, trial_rows=5), all_keys(table.columns, set(rows)))

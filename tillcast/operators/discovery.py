discovered_keys: stop rereading the stored distinct rows

Symptom: Finding the keys read each table about eleven times, mostly for figures that one pass can give.
Evidence: The stored distinct rows were counted again in every search pass, scanned whole to draw 20,000 trial rows, and scanned once more for the report. On 0.01 GB that came to 17,127,595 rows read in 181 scans and 467 stages.
Fix: Rows and nulls are counted while the distinct rows are written, and the trial takes the first stored rows. The report scans only where those counts cannot settle a key's nulls. Keys are still proven on all rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 1363 s, shuffle 4.58 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 6058 -> 5327 s, shuffle 28.46 -> 27.78 GB, spill 0.00 -> 0.00 GB, read 46.97 -> 20.93 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1454 -> 1393 s, shuffle 4.56 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.59 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate, batched, starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -23,7 +23,7 @@ from tillcast.sources.scratch import staged
 # Some columns of a table, by their positions.
 Columns = frozenset[int]
 
-# The search starts on about this many rows. That only saves passes: keys are proven on all rows.
+# The search starts on this many rows. That only saves passes: keys are proven on all rows.
 TRIAL_ROWS = 20_000
 # One pass tries this many sets of columns, and looks at the rows behind this many repeats of each.
 _SETS_PER_PASS, _EXAMPLES = 64, 200
@@ -32,6 +32,34 @@ _SETS_PER_PASS, _EXAMPLES = 64, 200
 _SCREENING_STEP = 32
 
 
+class _StoredRows:
+    """Rows that are ``staged`` and counted as they are written, so that no count rereads them."""
+
+    def __init__(self, df: DataFrame) -> None:
+        written = Observation()
+        counted = df.observe(
+            written,
+            F.count("*").alias("rows"),
+            F.count(F.when(any_null(df.columns), 1)).alias("rows_with_nulls"),
+            *[F.count(F.when(F.isnull(name), 1)).alias(name) for name in df.columns],
+        )
+        self.frame = staged(counted)
+        self._counts = written.get
+
+    def count(self) -> int:
+        """The number of rows."""
+        return self._counts["rows"]
+
+    def null_rows(self, names: Sequence[str]) -> int | None:
+        """The number of rows with a null in these columns, or None if only a scan can tell."""
+        with_nulls = {name for name in self.frame.columns if self._counts[name]}
+        if with_nulls.issubset(names):
+            return self._counts["rows_with_nulls"]
+        if len(with_nulls.intersection(names)) <= 1:
+            return sum(self._counts[name] for name in names)
+        return None
+
+
 def _smallest_outside(candidates: set[Columns], agreeing: Columns, width: int) -> set[Columns]:
     """The smallest sets that may still be unique, once two rows agree in some columns."""
     standing = {columns for columns in candidates if not columns <= agreeing}
@@ -71,14 +99,14 @@ def _agreements(rows: DataFrame, candidates: Sequence[Columns], repeats: DataFra
     return {frozenset(n for n, agree in enumerate(flags) if agree) for (flags,) in found.collect()}
 
 
-def _refutations(rows: DataFrame, candidates: Sequence[Columns], step: int = 1) -> set[Columns]:
+def _refutations(rows: _StoredRows, candidates: Sequence[Columns], step: int = 1) -> set[Columns]:
     """Sets of columns in which two rows agree. Each candidate that is not unique lies in one.
 
     Only hashes are shuffled, and a candidate without a repeated hash is unique. For the others, a
     few repeats nearly always give real examples. If they were all collisions, all are looked at.
     With a ``step`` only the hashes that it divides are compared, so repeats may be missed.
     """
-    hashes = _hashed(rows, candidates).where(F.col("hash") % step == 0)
+    hashes = _hashed(rows.frame, candidates).where(F.col("hash") % step == 0)
     # After the trial hardly a hash repeats, so counting before the shuffle would only spill.
     if (count := rows.count()) > 2 * TRIAL_ROWS:
         hashes = in_bounded_parts(hashes, count * len(candidates) // step, "candidate", "hash")
@@ -88,21 +116,21 @@ def _refutations(rows: DataFrame, candidates: Sequence[Columns], step: int = 1)
     examples = repeats.select("*", turn).where(F.col("turn") <= _EXAMPLES).drop("turn").collect()
     if not examples:
         return set()
-    chosen = F.broadcast(literal_frame(rows.sparkSession, examples, candidate="int", hash="long"))
-    found = _agreements(rows, candidates, chosen)
+    chosen = literal_frame(rows.frame.sparkSession, examples, candidate="int", hash="long")
+    found = _agreements(rows.frame, candidates, F.broadcast(chosen))
     doubted = {example.candidate for example in examples}
     if unsure := [n for n in doubted if not any(candidates[n] <= agreeing for agreeing in found)]:
-        found |= _agreements(rows, candidates, repeats.where(F.col("candidate").isin(unsure)))
+        found |= _agreements(rows.frame, candidates, repeats.where(F.col("candidate").isin(unsure)))
     return found
 
 
-def _search(rows: DataFrame, candidates: set[Columns], step: int = 1) -> set[Columns]:
+def _search(rows: _StoredRows, candidates: set[Columns], step: int = 1) -> set[Columns]:
     """Grow the candidates, level by level, until all are unique among these distinct rows.
 
     Two rows that refute one candidate refute every set within the columns that they agree in, so
     most sets are never tried.
     """
-    width = len(rows.columns)
+    width = len(rows.frame.columns)
     tried = {frozenset(range(width))}
     while untried := sorted(candidates - tried, key=sorted):
         for some in batched(untried, _SETS_PER_PASS):
@@ -112,6 +140,26 @@ def _search(rows: DataFrame, candidates: set[Columns], step: int = 1) -> set[Col
     return candidates
 
 
+def _describe(rows: _StoredRows, keys: set[Columns], labels: Sequence[str]) -> DataFrame:
+    """One row per key, in which ``labels`` name the columns."""
+    described, to_scan = {}, set()
+    for key in sorted(map(sorted, keys)):
+        names = [rows.frame.columns[place] for place in key]
+        if (known := rows.null_rows(names)) is None:
+            to_scan.update(names)
+            null_rows = F.count_if(any_null(names))
+        else:
+            null_rows = F.lit(known).cast("long")
+        described[",".join(labels[place] for place in key)] = {
+            "column_count": F.lit(len(key)),
+            "distinct_rows": F.lit(rows.count()).cast("long"),
+            "null_key_rows": null_rows,
+        }
+    # Where all counts are known, the filter is a constant and no file is opened.
+    incomplete = rows.frame.where(any_null(sorted(to_scan)))
+    return incomplete.agg(stack("key_columns", described)).where(F.col("distinct_rows") > 0)
+
+
 def minimal_keys(df: DataFrame, trial_rows: int = TRIAL_ROWS) -> DataFrame:
     """Every set of columns that tells the table's rows apart while no part of it does.
 
@@ -120,20 +168,13 @@ def minimal_keys(df: DataFrame, trial_rows: int = TRIAL_ROWS) -> DataFrame:
     null in the key. An empty table has no key, and in a table of one row each column is one.
     """
     numbered = with_short_texts(df).toDF(*[f"c{place}" for place in range(len(df.columns))])
-    rows = staged(partition_if_even(numbered, "c0").distinct())
-    count, keys = rows.count(), {frozenset([place]) for place in range(len(df.columns))}
-    if count > 2 * trial_rows:
-        keys = _search(staged(rows.sample(trial_rows / count, seed=0).hint("rebalance")), keys)
+    rows = _StoredRows(partition_if_even(numbered, "c0").distinct())
+    keys = {frozenset([place]) for place in range(len(df.columns))}
+    if rows.count() > 2 * trial_rows:
+        # One task reads just these rows. Neighbours also agree more often than a sample's rows.
+        keys = _search(_StoredRows(rows.frame.coalesce(1).limit(trial_rows)), keys)
         keys = _search(rows, keys, _SCREENING_STEP)
-    described = {
-        ",".join(df.columns[place] for place in key): {
-            "column_count": F.lit(len(key)),
-            "distinct_rows": F.count("*"),
-            "null_key_rows": F.count_if(any_null(rows.columns[place] for place in key)),
-        }
-        for key in sorted(map(sorted, _search(rows, keys)))
-    }
-    return rows.agg(stack("key_columns", described)).where(F.col("distinct_rows") > 0)
+    return _describe(rows, _search(rows, keys), df.columns)
 
 
 def discover_keys(tables: Tables) -> DataFrame:
