@@ -47,13 +47,17 @@ def record_repartitions(monkeypatch: pytest.MonkeyPatch) -> list[tuple]:
     return asked
 
 
+def _table_folder(file: str) -> str:
+    return next(folder.name for folder in PurePosixPath(file).parents if "=" not in folder.name)
+
+
 def record_reads(monkeypatch: pytest.MonkeyPatch) -> list[str]:
-    """A list that receives a folder's name for every action or write whose plan scans it."""
+    """A list that receives a table's folder for every action or write whose plan scans it."""
     folders = []
 
     def recording(run):
         def action(df: DataFrame, *arguments):
-            folders.extend({PurePosixPath(file).parent.name for file in df.inputFiles()})
+            folders.extend(set(map(_table_folder, df.inputFiles())))
             return run(df, *arguments)
 
         return action

@@ -10,6 +10,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, query
+from tests.plans import record_reads
 from tests.stops import Stopped, stop_at_commit
 from tillcast import cli
 from tillcast.functions.csv_text import MISSING_MARKERS
@@ -134,6 +135,31 @@ def test_a_stopped_run_resumes_and_new_inputs_redo_it(spark, tmp_path, caplog):
     assert_complete(analysis_run.run_analysis(spark, data_dir, out))
 
 
+@pytest.mark.parametrize(("tables", "master_reads"), [("awkward_dir", 1), ("empty_dir", 0)])
+def test_the_run_rereads_the_master_once_and_no_table_for_the_audit(
+    spark, tables, master_reads, request, tmp_path, monkeypatch
+):
+    data_dir, reads = request.getfixturevalue(tables), record_reads(monkeypatch)
+    summary = analysis_run.run_analysis(spark, data_dir, tmp_path).collect()
+    assert reads.count("sales_master_build") == master_reads
+    assert not {"shop_customers", "order_returns", "product_reviews", "inventory"} & set(reads)
+    for name in ("data_cleaning_job", "monthly_sales_by_region", "monthly_sales_by_category"):
+        assert_matches_sql(StoredTable(spark, tmp_path / name).read(), data_dir, sql_of(name))
+    measures = "'sales_master_build', count(*), coalesce(sum(sales_amount), 0)"
+    (master,) = query(data_dir, f"SELECT {measures} FROM ({sql_of('sales_master_build')})")
+    assert master in summary
+
+
+def test_a_restart_cleans_only_the_table_whose_notes_lack_counts(spark, awkward_dir, tmp_path):
+    cleaning.clean_tables(spark, awkward_dir, tmp_path, "run")
+    tables = {name: cleaning.cleaned_table(spark, tmp_path, name) for name in BUSINESS_TABLES}
+    notes = tables["shipments"].notes()
+    tables["shipments"].annotate({name: notes[name] for name in notes.keys() - {"nulls_left"}})
+    audit = cleaning.clean_tables(spark, awkward_dir, tmp_path, "run")
+    assert_matches_sql(audit, awkward_dir, sql_of("data_cleaning_job"))
+    assert [name for name, table in tables.items() if table.superseded()] == ["shipments"]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_load_stopped_around_its_commit_counts_once(spark, awkward_dir, tmp_path, after):
     with stop_at_commit("monthly_sales/_pending", after, skip=1), pytest.raises(Stopped):

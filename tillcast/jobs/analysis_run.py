quality_and_analysis_run: stop rereading written tables for totals

Symptom: The run read its own outputs again just to count and sum them.
Evidence: The cleaning audit rescanned all eleven cleaned tables, and the sales master was scanned three times: by region, by category and for its control total. On 0.01 GB the run read 10,327,287 rows in 71 scans and 164 stages.
Fix: Rows and nulls are counted as each cleaned table is written and kept in its notes, which data_cleaning_job shares. The stored master is summed once per month, region and category for both reports and its control total.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1982 -> 1721 s, shuffle 9.06 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8300 -> 6978 s, shuffle 57.91 -> 57.92 GB, spill 0.00 -> 0.00 GB, read 39.37 -> 25.55 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1725 -> 1611 s, shuffle 9.10 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.85 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.concurrency import for_each
-from tillcast.functions.numbers import money_total
+from tillcast.functions.dates import MONTH
+from tillcast.functions.numbers import money_total, total
 from tillcast.jobs.cleaning import clean_tables, cleaned_table
 from tillcast.operators import campaigns, rules, sales, star
 from tillcast.operators.reshape import labelled_union
@@ -18,11 +20,13 @@ from tillcast.plans.promotions import overlay_campaigns
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.filesystem import child, list_files
 from tillcast.sources.schemas import BUSINESS_TABLES
-from tillcast.sources.scratch import fresh_folder
+from tillcast.sources.scratch import fresh_folder, materialize
 from tillcast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_MASTER = "sales_master_build"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -41,6 +45,18 @@ class Run:
         """A table as the cleaning stage left it."""
         return cleaned_table(self.spark, self.output_dir, name).read()
 
+    @cached_property
+    def master_totals(self) -> DataFrame:
+        """The stored sales master's ``line_count`` and sales per month, region and category.
+
+        One read serves its control total and both monthly reports. Null is a group like any other,
+        and ``order_date`` holds the last day of the month.
+        """
+        month = MONTH.label(F.col("order_date")).alias("order_date")
+        groups = self.output(_MASTER).read().groupBy(month, "region", "category")
+        sums = F.count("*").alias("line_count"), F.sum("sales_amount").alias("sales_amount")
+        return materialize(groups.agg(*sums))
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -80,7 +96,7 @@ def _overlay(run: Run) -> DataFrame:
 
 
 def _monthly_by(dimension: str) -> Callable[[Run], DataFrame]:
-    return lambda run: sales.monthly_sales(run.output("sales_master_build").read(), dimension)
+    return lambda run: sales.monthly_sales(run.master_totals, dimension)
 
 
 # The stages of a phase run side by side, and may read the outputs of earlier phases.
@@ -90,7 +106,7 @@ PHASES = (
         Stage("price_outlier_review", _review_prices, "price"),
         Stage("business_rule_audit", _audit_rules, "violations"),
         Stage("weekly_revenue_decomposition", _decompose, "observed"),
-        Stage("sales_master_build", _join_master, "sales_amount", date_column="order_date"),
+        Stage(_MASTER, _join_master, "sales_amount", date_column="order_date"),
         Stage("promo_revenue_overlay", _overlay, "revenue"),
     ),
     (
@@ -105,6 +121,15 @@ def _fingerprint(catalog: Catalog) -> str:
     return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
+def _measure(run: Run, stage: Stage) -> DataFrame:
+    if stage.name == _MASTER:
+        stored, rows = run.master_totals, total("line_count")
+    else:
+        stored, rows = run.output(stage.name).read(), F.count("*")
+    control_total = money_total(stage.control_column)
+    return stored.agg(rows.alias("row_count"), control_total.alias("control_total"))
+
+
 def _finish(run: Run, stage: Stage) -> DataFrame:
     """Write the stage's output unless this run already has, and measure what is stored."""
     table = run.output(stage.name)
@@ -113,9 +138,7 @@ def _finish(run: Run, stage: Stage) -> DataFrame:
     else:
         table.replace(stage.compute(run), stage.date_column, notes={"run_id": run.run_id})
         log.info("Finished %s", stage.name)
-    return table.read().agg(
-        F.count("*").alias("row_count"), money_total(stage.control_column).alias("control_total")
-    )
+    return _measure(run, stage)
 
 
 def run_analysis(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

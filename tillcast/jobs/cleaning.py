@@ -36,6 +36,7 @@ REPAIRS = {
 }
 
 _STEP_COUNTS = ("rows_in", "duplicates_removed", "empty_rows_removed", "cells_filled")
+_WRITTEN_COUNTS = ("rows_out", "nulls_left")
 
 
 def cleaned_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
@@ -44,8 +45,8 @@ def cleaned_table(spark: SparkSession, output_dir: str, name: str) -> StoredTabl
 
 
 def _write_cleaned(raw: DataFrame, repairs: Repairs, target: StoredTable) -> dict[str, int]:
-    """Clean and write a table, counting what each step does in the same pass."""
-    steps, is_empty = Observation(), all_null(raw.columns)
+    """Clean and write a table, counting what each step does and what is left in the same pass."""
+    steps, written, is_empty = Observation(), Observation(), all_null(raw.columns)
     distinct = profiling.count_copies(raw).observe(
         steps,
         F.sum("_copies").alias("rows_in"),
@@ -55,17 +56,26 @@ def _write_cleaned(raw: DataFrame, repairs: Repairs, target: StoredTable) -> dic
     )
     present = cleaning.drop_empty_rows(distinct.drop("_copies"))
     narrowed = cleaning.drop_sparse_columns(present, repairs.dropped)
-    target.replace(cleaning.fill_defaults(narrowed, repairs.defaults))
-    return {name: steps.get.get(name) or 0 for name in _STEP_COUNTS}
+    cleaned = cleaning.fill_defaults(narrowed, repairs.defaults)
+    nulls_left = total(null_fields(cleaned.columns)).alias("nulls_left")
+    target.replace(cleaned.observe(written, F.count("*").alias("rows_out"), nulls_left))
+    return {name: steps.get.get(name) or 0 for name in _STEP_COUNTS} | written.get
+
+
+def _is_cleaned(table: StoredTable, run_id: str | None) -> bool:
+    """Whether this run has written the table and noted all that its audit needs."""
+    if run_id is None:
+        return False
+    notes = table.notes()
+    return notes.get("run_id") == run_id and all(name in notes for name in _WRITTEN_COUNTS)
 
 
 def _audit(table: StoredTable, repairs: Repairs) -> DataFrame:
-    counts, written = table.notes(), table.read()
-    return written.agg(
+    counts = table.notes()
+    return table.spark.range(0, 1, 1, 1).select(
         *[F.lit(counts[name]).cast("long").alias(name) for name in _STEP_COUNTS],
         F.lit(len(repairs.dropped)).alias("columns_dropped"),
-        F.count("*").alias("rows_out"),
-        total(null_fields(written.columns)).alias("nulls_left"),
+        *[F.lit(counts[name]).cast("long").alias(name) for name in _WRITTEN_COUNTS],
     )
 
 
@@ -81,7 +91,7 @@ def clean_tables(
 
     def clean(name: str) -> DataFrame:
         table, repairs = cleaned_table(spark, output_dir, name), REPAIRS.get(name, Repairs())
-        if run_id is None or table.notes().get("run_id") != run_id:
+        if not _is_cleaned(table, run_id):
             # In bounded parts, the search for copies needs no disk beyond its one shuffle.
             counts = _write_cleaned(catalog.clustered(name, keep_copies=True), repairs, table)
             table.annotate({"run_id": run_id, **counts})
