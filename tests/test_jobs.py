@@ -10,13 +10,14 @@ import pytest
 
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, query
-from tests.plans import record_reads
+from tests.plans import plan_of, record_reads
 from tests.stops import Stopped, stop_at_commit
 from tillcast import cli
 from tillcast.functions.csv_text import MISSING_MARKERS
 from tillcast.functions.dates import Period
 from tillcast.jobs import analysis_run, cleaning, incremental_sales, overview, sales_master, traffic
 from tillcast.reports import all_reports, equivalent_sql
+from tillcast.sources import csv_files
 from tillcast.sources.catalog import MissingInputError
 from tillcast.sources.schemas import BUSINESS_TABLES, TABLES
 from tillcast.sources.stored import StoredTable
@@ -54,6 +55,21 @@ def test_the_overview_of_exported_tables_has_the_tables_own_counts(spark, awkwar
     assert {tuple(row.values())[:3] for row in read_report(reports / "missing_values")} == missing
 
 
+def test_a_preview_takes_one_task_however_few_rows_each_file_holds(spark, tmp_path, monkeypatch):
+    folder, written, write_csv = tmp_path / "csv" / "numbers.csv", {}, csv_files.write_csv
+    write_csv(spark.range(0, 5, 1, 8), folder)
+
+    def recording(df, path):
+        written[Path(path).parent.name] = df
+        write_csv(df, path)
+
+    monkeypatch.setattr(csv_files, "write_csv", recording)
+    overview.describe_folder(spark, folder.parent, tmp_path / "out")
+    (preview,) = tmp_path.glob("out/*/previews/numbers")
+    assert len({row["id"] for row in read_report(preview)} & set("01234")) == 3
+    assert "Coalesce 1" in plan_of(written["previews"])
+
+
 def test_cleaning_twice_replaces_the_tables_and_leaves_the_inputs(spark, awkward_dir, tmp_path):
     inputs = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
     first = cleaning.run_cleaning(spark, awkward_dir, tmp_path).collect()

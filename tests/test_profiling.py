@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.comparison import assert_rows, connect, query
+from tests.plans import record_reads
 from tillcast.functions.dates import TIME_FORMATS
 from tillcast.operators import joins, profiling
 from tillcast.plans.customers import approx_active_customers
@@ -132,3 +133,41 @@ def test_timestamp_text_is_a_time_column_only_with_the_formats_for_it(spark):
     assert profiling.detect_time_columns(table, formats=TIME_FORMATS) == ["iso", "mixed"]
     roles = profiling.classify_columns({"t": table}, TIME_FORMATS).where("inferred_type = 'Time'")
     assert_rows(roles.select("column_name"), [("iso",), ("mixed",)])
+
+
+def test_the_mixed_columns_of_a_table_share_one_pass(spark, tmp_path, monkeypatch):
+    texts = [f"if(id = {n}, 'unknown', '2022-01-05') AS bad_at_{n}" for n in (0, 9, 10, 1500)]
+    spark.range(2000).selectExpr("id", *texts).write.parquet(path := str(tmp_path / "parcels"))
+    reads = record_reads(monkeypatch)
+    roles = profiling.classify_columns({"parcels": spark.read.parquet(path)})
+    times = roles.where("inferred_type = 'Time'").select("column_name")
+    assert_rows(times, [("bad_at_10",), ("bad_at_1500",)])
+    # For the profile, and for the first values.
+    assert reads.count("parcels") == 2
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[], [7], range(60), [0] * 40 + [1] * 20, [n // 8 for n in range(60)], [None] * 59 + [1]],
+    ids=["empty", "one row", "unique", "hot", "repeated", "null"],
+)
+def test_first_values_stay_exact_with_ties_nulls_and_sparse_columns(spark, monkeypatch, ids):
+    monkeypatch.setattr(profiling, "_ROWS_PER_VALUE", 4)
+    day = "2022-01-05"
+    # "-" sorts before a date and "x" after it.
+    columns = {
+        "at": lambda n: day if n < 30 else "x",
+        "text": lambda n: "-" if n == 35 else day,
+        "name": lambda n: "x" if n == 1 else day,
+        "a.b": lambda n: {0: day, 20: day, 50: "x"}.get(n),
+        "late": lambda n: None if n < 8 else "-" if n == 15 else day,
+        "none": lambda n: None,
+    }
+    rows = [(key, *[value(n) for value in columns.values()]) for n, key in enumerate(ids)]
+    expected = []
+    for place, name in enumerate(columns, 1):
+        first = sorted((row[0] is None, row[0] or 0, row[place]) for row in rows if row[place])[:3]
+        if {value for *_, value in first} == {day}:
+            expected.append(name)
+    table = spark.createDataFrame(rows, "id int," + ",".join(f"`{c}` string" for c in columns))
+    assert profiling.detect_time_columns(table, sample=3) == expected

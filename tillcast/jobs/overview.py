@@ -42,7 +42,8 @@ def _detail_reports(tables: profiling.Tables, columns: DataFrame) -> dict[str, D
     reports = {"missing_values": profiling.missing_columns(in_order)}
     for name, table in tables.items():
         reports[f"schemas/{name}"] = schemas.where(schemas.table_name == name)
-        reports[f"previews/{name}"] = table.limit(PREVIEW_ROWS)
+        # One task stops after the first rows, where a bare limit would start on every file.
+        reports[f"previews/{name}"] = table.coalesce(1).limit(PREVIEW_ROWS)
     return reports
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from tillcast.concurrency import for_each
-from tillcast.functions.columns import any_null, filled, named
+from tillcast.functions.columns import all_null, any_null, filled, named
 from tillcast.functions.dates import DATE_FORMATS, parse_date
 from tillcast.functions.numbers import percent, ratio, total
 from tillcast.operators.ordering import sort_rows
@@ -33,6 +33,9 @@ MAX_CATEGORY_LENGTH = 50
 TIME_SAMPLE = 10
 SAMPLE_LENGTH = 40
 
+# The first values of several columns are sought together, in this many rows per value.
+_ROWS_PER_VALUE = 100
+
 # 2**14 registers give a standard error of 0.8% in 16 KB per sketch.
 SKETCH_BITS = 14
 
@@ -155,6 +158,26 @@ def column_profile(tables: Tables, formats: Sequence[str] = DATE_FORMATS) -> Dat
     )
 
 
+def _shared_verdicts(
+    df: DataFrame, cols: Sequence[str], position: Column, sample: int, formats: Sequence[str]
+) -> dict[str, bool]:
+    """Whether a column starts with dates, for those with ``sample`` values in the first rows."""
+    rows, in_order = sample * _ROWS_PER_VALUE, position.asc_nulls_last()
+    head = df.where(~all_null(cols)).orderBy(in_order, named(cols[0]).asc_nulls_last()).limit(rows)
+    placed = head.withColumn("_rows_so_far", F.count("*").over(Window.orderBy(in_order)))
+
+    def verdict(name: str) -> Column:
+        # The limit may cut through the last position, whose rows are in order only for one column.
+        is_sure = (F.col("_rows_so_far") < rows) | F.lit(name == cols[0])
+        is_date = parse_date(named(name), formats).isNotNull()
+        value = F.struct("_rows_so_far", named(name).alias("text"), is_date.alias("is_date"))
+        values = F.sort_array(F.collect_list(F.when(is_sure & filled(name), value)))
+        return F.when(F.size(values) >= sample, F.array_min(F.slice(values["is_date"], 1, sample)))
+
+    found = zip(cols, placed.agg(*map(verdict, cols)).first(), strict=True)
+    return {name: all_dates for name, all_dates in found if all_dates is not None}
+
+
 def detect_time_columns(
     df: DataFrame,
     cols: Sequence[str] | None = None,
@@ -165,7 +188,8 @@ def detect_time_columns(
     """The text columns, of ``cols`` or of all, whose first ``sample`` values are all dates.
 
     Rows are ordered by ``order_by``, the first column unless given, and then by the value. With
-    ``dates.TIME_FORMATS``, dates with a time of day count too.
+    ``dates.TIME_FORMATS``, dates with a time of day count too. The columns share one pass; only
+    one with too few values in the table's first rows needs a pass of its own.
     """
     position = named(order_by or df.columns[0])
 
@@ -175,20 +199,21 @@ def detect_time_columns(
         return first.agg(F.bool_and(parse_date(F.col("text"), formats).isNotNull())).first()[0]
 
     texts = [name for name, kind in df.dtypes if kind == "string"] if cols is None else cols
-    verdicts = for_each(df.sparkSession, starts_with_dates, texts)
+    verdicts = _shared_verdicts(df, texts, position, sample, formats) if len(texts) > 1 else {}
+    verdicts |= for_each(df.sparkSession, starts_with_dates, set(texts) - verdicts.keys())
     return [name for name in texts if verdicts[name]]
 
 
 def _mixed_time_columns(tables: Tables, profile: DataFrame, formats: Sequence[str]) -> list[int]:
     """Row order matters only in columns that mix dates with other text; only those are reread."""
+    mixed = profile.where(F.col("distinct_dates").between(1, F.col("distinct_count") - 1)).collect()
 
-    def is_time(column: Row) -> bool:
-        table = tables[column.table_name]
-        return bool(detect_time_columns(table, [column.column_name], formats=formats))
+    def time_columns(table: str) -> list[str]:
+        names = [column.column_name for column in mixed if column.table_name == table]
+        return detect_time_columns(tables[table], names, formats=formats)
 
-    mixed = profile.where(F.col("distinct_dates").between(1, F.col("distinct_count") - 1)).collect()
-    verdicts = for_each(profile.sparkSession, is_time, mixed)
-    return [column.column_id for column in mixed if verdicts[column]]
+    found = for_each(profile.sparkSession, time_columns, {column.table_name for column in mixed})
+    return [column.column_id for column in mixed if column.column_name in found[column.table_name]]
 
 
 def classify_columns(tables: Tables, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
